@@ -34,3 +34,8 @@ def repeatable_sum(value: Column) -> Column:
 def cents(money: Column) -> Column:
     """An amount as a whole number of cents."""
     return (money * 100).cast("bigint")
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """A non-null value, moved to the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

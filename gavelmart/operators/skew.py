@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.nulls import certainly
 
 HOT_KEY_SETTING = "spark.gavelmart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 500_000
 
 _PROBES_PER_SEGMENT = 200
 

@@ -1,7 +1,7 @@
 """Session settings that suit the jobs, and a way to run independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 12
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,14 +31,39 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent actions at once, so one job's last tasks don't leave the cluster idle.
+class BackgroundActions:
+    """Independent Spark actions that run at once, so that none leaves the cluster idle.
 
-    Results come in the order of `actions`. A failure is raised once all of them have ended.
+    Leaving the `with` block waits for all of them and raises the first failure.
     """
-    actions = list(actions)
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [job.result() for job in running]
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._pool = ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS)
+        self._started: list[Future] = []
+
+    def __enter__(self) -> "BackgroundActions":
+        return self
+
+    def __exit__(self, failure, *_details) -> None:
+        self._pool.shutdown(cancel_futures=failure is not None)
+        if failure is None:
+            self.wait()
+
+    def start(self, action: Callable[[], T]) -> Future[T]:
+        """Begin an action under the caller's job group and other local properties."""
+        future = self._pool.submit(inheritable_thread_target(self._spark)(action))
+        self._started.append(future)
+        return future
+
+    def wait(self) -> None:
+        """Block until every action begun so far has succeeded."""
+        for future in self._started:
+            future.result()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of independent actions, in their order."""
+    with BackgroundActions(spark) as background:
+        started = [background.start(action) for action in actions]
+    return [future.result() for future in started]

@@ -37,6 +37,12 @@ class Folder:
         entries = self._fs.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def empty_files(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob and hold nothing, which Spark's scans omit."""
+        matches = self._fs.globStatus(self._at(pattern)) or []
+        entries = (matches[at] for at in range(len(matches)))
+        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -1,6 +1,6 @@
 """The input tables: one Parquet file or folder named `<table>.parquet` for each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,5 +36,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(columns).where(F.lit(False))
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """A select list without a table."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

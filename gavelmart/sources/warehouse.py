@@ -11,7 +11,7 @@ warehouse takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import reduce
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gavelmart.session import run_together
+from gavelmart.session import BackgroundActions
 from gavelmart.sources.files import Folder
 from gavelmart.sources.tables import empty_table
 
@@ -62,13 +62,17 @@ class Warehouse:
 
     def paths(self, table: str) -> list[str]:
         """The folders that hold a table, oldest first."""
-        return _paths(self.folder, self._entry(table))
+        return [f"{self.folder.uri}/{name}" for name in self._entry(table)["folders"]]
+
+    def schema(self, table: str) -> StructType:
+        """A table's columns, without a look at its files."""
+        return StructType.fromDDL(_ddl(self._entry(table)))
 
     def read(self, table: str, if_missing: StructType | None = None) -> DataFrame:
         """A published table, or no rows of the schema `if_missing` until it is first written."""
         if if_missing is not None and table not in self:
             return empty_table(self.spark, if_missing)
-        return _read(self.spark, self.folder, self._entry(table))
+        return _read(self, self._entry(table))
 
     def seed(self, **tables: DataFrame) -> "Warehouse":
         """Publish a copy of each table that isn't here yet."""
@@ -95,9 +99,8 @@ class Warehouse:
         manifest["version"] += 1
         if source is not None:
             manifest["applied"][source] = batch
-        change = Change(self.spark, self.folder, manifest)
-        yield change
-        change.flush()
+        with BackgroundActions(self.spark) as writes:
+            yield Change(self, manifest, writes)
         name = f"{_MANIFESTS}/{manifest['version']:012d}.json"
         self.folder.write_text(name, json.dumps(manifest))
         self._manifest = manifest
@@ -109,20 +112,19 @@ class Warehouse:
 
 
 class Change:
-    """Writes that are published together. They wait until needed, then run side by side.
+    """Writes that run side by side and are published together.
 
     Where a write names a `quarantine` table, its rows carry a `reason` column. Those with a reason
     go there, and the others go to the table itself without that column, all in one pass.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
+    def __init__(self, warehouse: Warehouse, manifest: dict, writes: BackgroundActions):
         self.properties: dict[str, str] = manifest["properties"]
-        self._spark = spark
-        self._folder = folder
+        self._warehouse = warehouse
         self._version = manifest["version"]
         self._tables = manifest["tables"]
+        self._writes = writes
         self._added: dict[str, list[str]] = {}
-        self._waiting: list[Callable[[], None]] = []
 
     def replace(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
         """Make `rows` the whole table."""
@@ -132,24 +134,23 @@ class Change:
 
     def append(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
         """Add `rows`, leaving the stored files as they are."""
-        folder = self._new_folder(table)
-        path = f"{self._folder.uri}/{folder}"
+        folder, path = self._new_folder(table)
         if quarantine is None:
-            self._declare(table, rows.schema)
+            self._declare(table, rows.dtypes)
             self._attach(table, folder)
-            self._waiting.append(lambda: rows.write.parquet(path))
+            self._writes.start(lambda: rows.write.parquet(path))
             return
 
         def write_both() -> None:
             routed = rows.withColumn("refused", F.col("reason").isNotNull())
             routed.write.partitionBy("refused").parquet(path)
             for name, part in ((table, "refused=false"), (quarantine, "refused=true")):
-                if self._folder.has(f"{folder}/{part}"):
+                if self._warehouse.folder.has(f"{folder}/{part}"):
                     self._attach(name, f"{folder}/{part}")
 
-        self._declare(table, rows.drop("reason").schema)
-        self._declare(quarantine, rows.schema)
-        self._waiting.append(write_both)
+        self._declare(table, [column for column in rows.dtypes if column[0] != "reason"])
+        self._declare(quarantine, rows.dtypes)
+        self._writes.start(write_both)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Let `rows` supersede all stored rows that have one of their keys, which aren't null.
@@ -157,80 +158,77 @@ class Change:
         Only `rows` are written; reads leave the superseded ones out.
         """
         stored = self._tables.get(table)
-        if stored is not None and "key" not in stored:
-            stored.update(key=list(key), settled=len(stored["folders"]))
-        if stored is not None and len(stored["folders"]) < MAX_UPSERT_FOLDERS:
+        if stored is None:
+            self.replace(table, rows)
+        elif len(stored["folders"]) >= MAX_UPSERT_FOLDERS:
+            untouched = self.read(table).join(rows, list(key), "left_anti")
+            self.replace(table, rows.unionByName(untouched))
+        else:
+            stored.setdefault("settled", len(stored["folders"]))
+            stored["key"] = list(key)
             self.append(table, rows)
-            return
-        if stored is not None:
-            rows = rows.unionByName(self.read(table).join(rows, list(key), "left_anti"))
-        self.replace(table, rows)
 
     def export(self, table: str, lines: DataFrame) -> None:
-        """Replace a table by text files with one value of `lines` each line, for other programs."""
-        folder = self._new_folder(table)
-        self._tables.pop(table, None)
-        self._declare(table, lines.schema, file_format="text")
-        self._attach(table, folder)
-        self._waiting.append(lambda: lines.write.text(f"{self._folder.uri}/{folder}"))
+        """Replace a table by text files of the one column of `lines`, for other programs."""
+        folder, path = self._new_folder(table)
+        self._tables[table] = {"format": "text", "columns": lines.dtypes, "folders": [folder]}
+        self._writes.start(lambda: lines.write.text(path))
+
+    def project(self, table: str, source: str, columns: Sequence[str]) -> None:
+        """Replace a table by some columns of a newly replaced one, sharing its files."""
+        self._writes.wait()
+        entry = deepcopy(self._tables[source])
+        entry["columns"] = [column for column in entry["columns"] if column[0] in columns]
+        self._tables[table] = entry
 
     def read(self, table: str) -> DataFrame:
         """The whole table as this change would publish it."""
-        self.flush()
-        return _read(self._spark, self._folder, self._tables[table])
+        self._writes.wait()
+        return _read(self._warehouse, self._tables[table])
 
     def written(self, table: str) -> DataFrame:
         """Just the rows that this change wrote to the table."""
-        self.flush()
-        entry = self._tables[table]
-        added = self._added.get(table, [])
-        return _scan(self._spark, entry, [f"{self._folder.uri}/{name}" for name in added])
-
-    def flush(self) -> None:
-        """Run the waiting writes."""
-        waiting, self._waiting = self._waiting, []
-        run_together(self._spark, waiting)
-
-    def _new_folder(self, table: str) -> str:
-        return f"{table}/{self._version:06d}-{uuid.uuid4().hex[:12]}"
-
-    def _declare(self, table: str, schema: StructType, file_format: str = "parquet") -> None:
-        columns = [[column.name, column.dataType.simpleString()] for column in schema]
-        entry = self._tables.setdefault(
-            table, {"format": file_format, "columns": columns, "folders": []}
-        )
-        if sorted(entry["columns"]) != sorted(columns):
-            raise ValueError(f"{table} has the columns {entry['columns']}, not {columns}")
+        self._writes.wait()
+        return _scan(self._warehouse, self._tables[table], self._added.get(table, []))
+
+    def _new_folder(self, table: str) -> tuple[str, str]:
+        folder = f"{table}/{self._version:06d}-{uuid.uuid4().hex[:12]}"
+        return folder, f"{self._warehouse.folder.uri}/{folder}"
+
+    def _declare(self, table: str, columns: list[tuple[str, str]]) -> None:
+        new = {"format": "parquet", "columns": columns, "folders": []}
+        declared = self._tables.setdefault(table, new)["columns"]
+        if dict(declared) != dict(columns):
+            raise ValueError(f"{table} has the columns {dict(declared)}, not {dict(columns)}")
 
     def _attach(self, table: str, folder: str) -> None:
         self._tables[table]["folders"].append(folder)
         self._added.setdefault(table, []).append(folder)
 
 
-def _paths(root: Folder, entry: dict) -> list[str]:
-    return [f"{root.uri}/{name}" for name in entry["folders"]]
+def _ddl(entry: dict) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"])
 
 
-def _scan(spark: SparkSession, entry: dict, paths: list[str]) -> DataFrame:
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"])
-    if not paths:
-        return empty_table(spark, StructType.fromDDL(columns))
-    return spark.read.load(paths, format=entry["format"], schema=columns)
+def _scan(warehouse: Warehouse, entry: dict, folders: list[str]) -> DataFrame:
+    if not folders:
+        return empty_table(warehouse.spark, StructType.fromDDL(_ddl(entry)))
+    paths = [f"{warehouse.folder.uri}/{name}" for name in folders]
+    return warehouse.spark.read.load(paths, format=entry["format"], schema=_ddl(entry))
 
 
-def _read(spark: SparkSession, root: Folder, entry: dict) -> DataFrame:
+def _read(warehouse: Warehouse, entry: dict) -> DataFrame:
     """The settled folders, overlaid with the newest upserted rows of each key."""
-    paths = _paths(root, entry)
-    settled = entry.get("settled", len(paths))
-    base = _scan(spark, entry, paths[:settled])
-    upserts = [_scan(spark, entry, [path]) for path in paths[settled:]]
+    folders = entry["folders"]
+    settled = entry.get("settled", len(folders))
+    base = _scan(warehouse, entry, folders[:settled])
+    upserts = [_scan(warehouse, entry, [folder]) for folder in folders[settled:]]
     if not upserts:
         return base
-    key = entry["key"]
     newest = changed = upserts[0]
     if len(upserts) > 1:
         numbered = (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(upserts))
         changed = reduce(DataFrame.unionByName, numbered)
-        rank = F.rank().over(Window.partitionBy(*key).orderBy("_age"))
+        rank = F.rank().over(Window.partitionBy(*entry["key"]).orderBy("_age"))
         newest = changed.withColumn("_rank", rank).where(F.col("_rank") == 1)
-    return newest.select(base.columns).unionByName(base.join(changed, key, "left_anti"))
+    return newest.select(base.columns).unionByName(base.join(changed, entry["key"], "left_anti"))

@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gavelmart import schemas
+from gavelmart.sources.files import Folder
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
@@ -40,10 +42,47 @@ def typed(schema: StructType, rows) -> list[tuple]:
     ]
 
 
+def arrow_table(schema: StructType, rows) -> pa.Table:
+    """An Arrow table of `typed` rows."""
+    records = [dict(zip(schema.names, row)) for row in typed(schema, rows)]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def table(spark: SparkSession, schema: StructType, rows) -> DataFrame:
     """A DataFrame of `typed` rows."""
-    records = [dict(zip(schema.names, row)) for row in typed(schema, rows)]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that last for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publishing(monkeypatch):
+    """Let jobs write all their files, and then fail just before they would publish them."""
+
+    def stop(*_arguments):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "write_text", stop)
+        yield
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
