@@ -74,11 +74,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_publishing(monkeypatch):
-    """Let jobs write all their files, and then fail just before they would publish them."""
-
-    def stop(*_arguments):
-        raise Stopped
+def stopping_before_publishing(monkeypatch, after: int = 0):
+    """Let jobs write their files, but fail just before publishing any but the first `after`."""
+    publish, allowed = Folder.write_text, iter(range(after))
+
+    def stop(*arguments):
+        if next(allowed, None) is None:
+            raise Stopped
+        publish(*arguments)
 
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "write_text", stop)
