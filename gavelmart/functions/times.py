@@ -4,13 +4,15 @@ Spark's `date_trunc`, `date_format` and `timestamp_diff` pass through the sessio
 moves times that fall into a daylight-saving gap. Nothing here does.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gavelmart.schemas import TIME
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def time_literal(moment: datetime) -> Column:
     """A naive `datetime` as a zoneless timestamp."""
@@ -27,9 +29,14 @@ def whole_seconds(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Seconds since the start of 1970, with their fraction."""
-    return (time - time_literal(datetime(1970, 1, 1))).cast("decimal(20,6)")
+def as_instant(time: Column) -> Column:
+    """A zoneless time read as UTC, for what takes only instants, such as a watermark."""
+    return F.timestamp_seconds((time - time_literal(_EPOCH)).cast("decimal(18,6)"))
+
+
+def as_zoneless(instant: Column) -> Column:
+    """The reverse of `as_instant`."""
+    return time_literal(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
 
 
 def time_text(time: Column) -> Column:

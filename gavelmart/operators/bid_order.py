@@ -17,7 +17,7 @@ from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
@@ -144,7 +144,7 @@ def _values(column: pa.Array) -> list:
     return values.tolist()
 
 
-def _is_undecided():
+def _is_undecided() -> Column:
     return F.col("reason").isNull() & F.col("item_id").isNotNull()
 
 
@@ -216,8 +216,7 @@ def _walk_from(
 
 
 def _openings(inherited: DataFrame) -> DataFrame:
-    # One row for each stretch of a hot auction: at most the segments plus the hot auctions.
-    return F.broadcast(inherited.where(F.col("_claim").isNull()).drop("_claim"))
+    return inherited.where(F.col("_claim").isNull()).drop("_claim")
 
 
 def _claims(bids: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
+from gavelmart.operators.skew import lookup
 
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -34,7 +35,7 @@ def orphans(children: DataFrame, column: str, parent_keys: DataFrame) -> DataFra
     Unlike SQL's NOT IN, a null among the parents hides nothing.
     """
     linked = children.where(F.col(column).isNotNull())
-    return linked.join(parent_keys.toDF(column), column, "left_anti").select(children.columns)
+    return lookup(linked, parent_keys.toDF(column), column, "left_anti").select(children.columns)
 
 
 def check_violations(rows: DataFrame, check: Column) -> DataFrame:

@@ -1,35 +1,38 @@
 """Connected components and PageRank over an edge table with the columns `source` and `target`.
 
 Both are loops of joins and aggregates. A node's neighbours are never gathered in one place, so a
-hub costs no more than its edges. Progress is written to shared storage as the loops go.
+hub costs no more than its edges. Several steps run as one query, in which Spark shuffles the edges
+only once, and then progress is written to shared storage.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import materialize, materialize_measured
 
-_STEPS_BETWEEN_WRITES = 6
+_HOPS_PER_PASS = 4
+_STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of an edge a `component`, which is one of the nodes it is connected to.
 
-    Every pass merges each node into the neighbour that ranks first under a fresh hash, and keeps
-    only the edges between different merged nodes. The graph shrinks by a constant factor on average,
-    so even a long chain needs few passes (Bögeholz, Brand and Todor, ICDE 2020).
+    Every pass merges each node into the nearby node that ranks first under a fresh hash, and keeps
+    only the edges between different merged nodes. The graph shrinks by a constant factor on
+    average, so even a long chain needs few passes (Bögeholz, Brand and Todor, ICDE 2020).
     """
     merges = []
     remaining = None
     while remaining != 0:
-        merge = materialize(_first_neighbours(edges, salt=len(merges)))
+        merge = materialize(_first_nearby(edges, salt=len(merges)))
         merges.append(merge)
-        edges, remaining = materialize_measured(_contract(edges, merge), F.count("*"))
+        edges, remaining = materialize_measured(_merge_nodes(edges, merge), F.count("*"))
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "final")
-        labels = merge.join(later, "component", "left").select(
+        labels = lookup(merge, later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
@@ -42,36 +45,32 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     so the loop leaves it out and the scores are scaled at the end. It stops once every score is
     sure to be within the relative `tolerance` of the exact solution.
     """
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(1).alias("leaves")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("leaves")),
-    )
-    nodes = materialize(
-        edges.select(F.inline(ends))
-        .groupBy("node")
-        .agg(F.sum("leaves").alias("out_degree"), F.sum(1 - F.col("leaves")).alias("in_degree"))
-    )
+    nodes = materialize(_degrees(edges))
+    shares = nodes.select("node", F.try_divide(F.lit(damping), "out_degree").alias("weight"))
+    # A weightless link to itself keeps a node without incoming edges in the result of each step.
     links = materialize(
-        edges.join(nodes, F.col("source") == F.col("node")).select(
-            "node", "target", (damping / F.col("out_degree")).alias("weight")
+        lookup(edges.select("source", "target").toDF("node", "target"), shares, "node").union(
+            nodes.select("node", "node", F.lit(0.0))
         )
     )
-    base = nodes.select("node", F.lit(1 - damping).alias("score"))
-
-    def step(scores: DataFrame) -> DataFrame:
-        sent = links.join(scores, "node").select("target", F.col("score") * F.col("weight"))
-        return base.union(sent).groupBy("node").agg(F.sum("score").alias("score"))
-
-    # If no score moves by more than m in a step, none is off by more than m / (1 - damping) of
-    # itself. Scaling by their sum can double that.
-    settled = (1 - damping) * tolerance / (2 + tolerance)
-    scores, moved = nodes.select("node", F.lit(1.0).alias("score")), 1.0
-    while moved is not None and moved > settled:
-        for _ in range(_STEPS_BETWEEN_WRITES - 1):
-            scores = step(scores)
-        compared = step(scores).join(scores.toDF("node", "before"), "node")
-        scores, moved = materialize_measured(compared, F.max(F.abs(F.col("score") - F.col("before"))))
-        scores = scores.drop("before")
+
+    def advance(scores: DataFrame) -> DataFrame:
+        names = scores.columns[1:]
+        sums = [(1 - damping + F.sum(F.col("weight") * F.col(name))).alias(name) for name in names]
+        for _ in range(_STEPS_PER_PASS):
+            scores = lookup(links, scores, "node").groupBy(F.col("target").alias("node")).agg(*sums)
+        return scores
+
+    # `floor` is what one pass makes of all zeros. If no score moves by more than some share of its
+    # floor in a pass, none is off by more than that share. Scaling by their sum can double that.
+    start = nodes.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("floor"))
+    scores, moved = materialize(advance(start)), 1.0
+    while moved is not None and moved > tolerance / (2 + tolerance):
+        before = scores.select("node", "floor", F.col("score").alias("before"))
+        scores, moved = materialize_measured(
+            advance(scores.select("node", "score")).join(before, "node"),
+            F.max(F.abs(F.col("score") - F.col("before")) / F.col("floor")),
+        )
 
     mean = scores.agg(F.avg("score")).scalar()
     return scores.join(nodes, "node").select(
@@ -79,22 +78,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     )
 
 
-def _first_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """For each node, the first among itself and its neighbours in an order that `salt` picks."""
-    source, target = (
-        F.struct(F.xxhash64(end, F.lit(salt)).alias("rank"), F.col(end).alias("node"))
-        for end in ("source", "target")
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+    return ends.groupBy("node").agg(
+        F.count_if(F.col("end") == 0).alias("out_degree"),
+        F.count_if(F.col("end") == 1).alias("in_degree"),
     )
-    offers = edges.select(
-        F.explode(F.array("source", "target")).alias("node"), F.least(source, target).alias("first")
+
+
+def _first_nearby(edges: DataFrame, salt: int) -> DataFrame:
+    """For each node, the first within a few hops in an order that `salt` picks."""
+    both_ways = edges.select(
+        F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
     )
-    return offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
+
+    def rank(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(salt)).alias("hash"), F.col(node).alias("node"))
+
+    def first_offers(offers: DataFrame) -> DataFrame:
+        return offers.toDF("node", "first").groupBy("node").agg(F.min("first").alias("first"))
+
+    firsts = first_offers(both_ways.select("node", F.least(rank("node"), rank("neighbour"))))
+    for _ in range(_HOPS_PER_PASS - 1):
+        passed_on = lookup(both_ways, firsts, "node").select("neighbour", "first")
+        firsts = first_offers(passed_on)
+    return firsts.select("node", F.col("first.node").alias("component"))
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    one_end = lookup(edges, merge.toDF("source", "one"), "source")
     return (
-        edges.join(merge.toDF("source", "one"), "source")
-        .join(merge.toDF("target", "other"), "target")
+        lookup(one_end, merge.toDF("target", "other"), "target")
         .where(F.col("one") != F.col("other"))
         .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
         .distinct()

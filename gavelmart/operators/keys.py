@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_of
+from gavelmart.operators.skew import lookup
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
@@ -32,7 +33,7 @@ def mark_first(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
         .where(F.col("_variants") > 1)
     )
     competes = rank.isNotNull() & F.col("_first").isNotNull()
-    return rows.join(contested, list(key), "left").select(
+    return lookup(rows, contested, key, "left").select(
         *rows.columns,
         F.when(competes, F.col("_variants")).otherwise(1).alias("variants"),
         (~competes | (rank == F.col("_first"))).alias("kept"),
@@ -45,6 +46,6 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
     `identity` is a column that is never null. Stored rows are first narrowed to its incoming
     values, so that a small delivery doesn't shuffle a large table.
     """
-    related = stored.join(rows.select(identity).distinct(), identity, "left_semi").alias("stored")
+    related = lookup(stored, rows.select(identity).distinct(), identity, "left_semi")
     same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns)
-    return rows.alias("new").join(related, same, "left_anti")
+    return rows.alias("new").join(related.alias("stored"), same, "left_anti")

@@ -1,7 +1,7 @@
 """Means and covariances over all pairs of a many-to-many join, without forming the pairs.
 
-Each side is reduced to its count, means and covariances for every join key. Those combine exactly
-into the figures of the pairs, so a key that repeats on both sides costs no more than any other.
+One side is reduced to sums for each join key, and the other side's rows look those up. A key that
+repeats on both sides therefore costs no more than its rows.
 """
 
 from collections.abc import Sequence
@@ -18,54 +18,57 @@ def covariance_name(first: str, second: str) -> str:
     return "cov_" + "_".join(sorted((first, second)))
 
 
+def overall_means(rows: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
+    """Each measure's mean over the whole table, as a scalar subquery."""
+    means = (F.avg(F.col(name).cast("double")).alias(name) for name in measures)
+    together = rows.agg(F.struct(*means)).scalar()
+    return {name: together[name] for name in measures}
+
+
+def centred(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The measures less their overall means, so that sums of squares keep a small spread."""
+    means = overall_means(rows, measures)
+    return rows.withColumns({name: F.col(name).cast("double") - means[name] for name in measures})
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One side of the join: per key, the `weight` and moments of the rows that have all measures."""
-    complete = rows.where(all_present(*measures))
-    values = complete.select(*keys, *(F.col(name).cast("double") for name in measures))
+    """For each key, the count, sums, products and range of the rows that have all measures."""
     figures = [F.count("*").alias("weight")]
     for name in measures:
         figures += [
-            F.avg(name).alias(f"mean_{name}"),
+            F.sum(name).alias(f"sum_{name}"),
             F.min(name).alias(f"min_{name}"),
             F.max(name).alias(f"max_{name}"),
         ]
     for first, second in combinations_with_replacement(measures, 2):
-        figures.append(F.covar_pop(first, second).alias(covariance_name(first, second)))
-    return values.groupBy(*keys).agg(*figures)
+        figures.append(F.sum(F.col(first) * F.col(second)).alias(f"sum_{first}_{second}"))
+    return rows.where(all_present(*measures)).groupBy(*keys).agg(*figures)
 
 
 def pair_moments(
-    left: DataFrame, right: DataFrame, on: Sequence[str], group: str, measures: Sequence[str]
+    joined: DataFrame, group: str, own: Sequence[str], summarized: Sequence[str]
 ) -> DataFrame:
-    """Join two results of `summarize`, and give the moments of the pairs in each `group`.
+    """The moments of each `group`, from rows with `own` measures joined to a `summarize` result.
 
     The columns are `pairs`, `mean_<measure>` and a population covariance for every two measures. A
     measure that never varies has covariances of exactly zero.
     """
-    cells = (
-        left.withColumnRenamed("weight", "_left")
-        .join(right.withColumnRenamed("weight", "_right"), list(on))
-        .withColumn("weight", F.col("_left") * F.col("_right"))
-    )
-
-    def average(value: Column) -> Column:
-        return F.sum(F.col("weight") * value) / F.sum("weight")
-
-    # Sums are taken about a typical value, so that large measures with a small spread keep it.
-    origins = {}
-    for side in (left, right):
-        own = [name for name in measures if f"mean_{name}" in side.columns]
-        typical = side.agg(F.struct(*(F.avg(f"mean_{name}").alias(name) for name in own))).scalar()
-        origins.update({f"origin_{name}": typical[name] for name in own})
-    offset = {name: F.col(f"mean_{name}") - F.col(f"origin_{name}") for name in measures}
-    varies = {name: F.min(f"min_{name}") < F.max(f"max_{name}") for name in measures}
-
-    figures = [F.sum("weight").alias("pairs")]
-    figures += [average(F.col(f"mean_{name}")).alias(f"mean_{name}") for name in measures]
+
+    def mean_of_product(*names: str) -> Column:
+        theirs = [name for name in names if name in summarized]
+        product = F.col("_".join(["sum", *theirs]) if theirs else "weight")
+        for name in names:
+            product = product * F.col(name) if name in own else product
+        return F.sum(product) / F.sum("weight")
+
+    measures = [*own, *summarized]
+    means = {name: mean_of_product(name) for name in measures}
+    varies = {name: F.min(name) < F.max(name) for name in own}
+    varies |= {name: F.min(f"min_{name}") < F.max(f"max_{name}") for name in summarized}
+    figures = [mean.alias(f"mean_{name}") for name, mean in means.items()]
     for first, second in combinations_with_replacement(measures, 2):
-        name = covariance_name(first, second)
-        within = F.col(name) if name in cells.columns else F.lit(0.0)
-        product = average(within + offset[first] * offset[second])
-        covariance = product - average(offset[first]) * average(offset[second])
-        figures.append(F.when(varies[first] & varies[second], covariance).otherwise(0.0).alias(name))
-    return cells.withColumns(origins).groupBy(group).agg(*figures)
+        covariance = mean_of_product(first, second) - means[first] * means[second]
+        exact = F.when(varies[first] & varies[second], covariance).otherwise(0.0)
+        figures.append(exact.alias(covariance_name(first, second)))
+    complete = joined.where(all_present(*own))
+    return complete.groupBy(group).agg(F.sum("weight").alias("pairs"), *figures)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.operators import running
+from gavelmart.operators.skew import lookup
 
 
 def extremes(rows: DataFrame, measure: str) -> DataFrame:
@@ -34,16 +35,16 @@ def medians(histogram: DataFrame, key: str, value: str, weight: str) -> DataFram
     sizes = counted.groupBy(key).agg(F.sum(weight).alias("_size"))
     ranked = running.with_earlier(counted, key, [value], {"below": running.total(F.col(weight))})
     in_middle = F.col("_size").between(2 * F.col("below"), 2 * (F.col("below") + F.col(weight)))
-    middle = ranked.join(sizes, key).where(in_middle)
+    middle = lookup(ranked, sizes, key).where(in_middle)
     return middle.groupBy(key).agg(
         ((F.min(value) + F.max(value)).cast("double") / 2).alias("median")
     )
 
 
 def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add the column `name`: one plus the number of rows with a lower `value`, a non-null number."""
+    """Add `name`: one plus the number of rows with a lower `value`, which is a non-null number."""
     histogram = rows.groupBy(value).count()
     ranks = running.with_earlier(
         histogram, None, [value], {"below": running.total(F.col("count"))}, sized_by=rows
     )
-    return rows.join(ranks.select(value, (F.col("below") + 1).alias(name)), value)
+    return lookup(rows, ranks.select(value, (F.col("below") + 1).alias(name)), value)

@@ -8,13 +8,16 @@ it inherits from the segments before it, which takes just one summary row for ea
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gavelmart.functions.times import epoch_seconds
+from gavelmart.functions.times import as_instant
 from gavelmart.operators import skew
 from gavelmart.schemas import TIME
 
+# This bounds both the cut points in the plan and the summary rows that one key can have.
+_MAX_SEGMENTS = 2**16
+
 
 @dataclass(frozen=True)
 class Running:
@@ -99,7 +102,7 @@ def with_earlier(
     )
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -107,7 +110,7 @@ def _with_segments(
     rows: DataFrame, key: str | None, order: str, sized_by: DataFrame
 ) -> DataFrame | None:
     """`rows` with a `_segment` that rises with `order` in hot groups; None if no group is hot."""
-    position = epoch_seconds(F.col(order)) if rows.schema[order].dataType == TIME else F.col(order)
+    position = as_instant(F.col(order)) if rows.schema[order].dataType == TIME else F.col(order)
     if key is None:
         row_count = sized_by.count()
     else:
@@ -115,5 +118,7 @@ def _with_segments(
         if hot is None:
             return None
         row_count, position = hot.rows, F.when(hot.mask, position)
-    cuts = skew.cut_points(sized_by, position, skew.max_segments(rows.sparkSession), row_count)
+    # Segments are hashed to tasks, which evens out only if each task gets several.
+    parts = min(4 * skew.segment_count(rows.sparkSession, row_count), _MAX_SEGMENTS)
+    cuts = skew.cut_points(sized_by, position, parts, row_count)
     return skew.with_range_number(rows, "_segment", position, cuts)

@@ -1,10 +1,11 @@
-"""Finding the keys that are too large for one task, and cutting ordered rows into segments.
+"""Keeping hot keys out of single tasks: joins that can be split, and segments of ordered rows.
 
 Sizes and cut points are estimated from a sample, as for any range partitioning. They decide only
 how work is spread over tasks: every row is processed, and results are the same for any estimate.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
@@ -35,6 +36,22 @@ class HotKeys:
         return known | key.isNull() if None in self.values else known
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, in which a key may be hot, to a `table` that has few rows for any key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. An aggregate on the same key, before or after the
+    join, would silently rule that out. Joining on the key's hash as well gives the join a
+    partitioning of its own. A table that Spark measures to be small is still broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    route = F.hash(*keys).alias("_route")
+    joined = rows.select("*", route).join(table.select("*", route), ["_route", *keys], how)
+    return joined.drop("_route")
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows up to which a key is always left to one task."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.market import filings
 from gavelmart.sources.scratch import materialize_measured
 
@@ -23,7 +24,7 @@ def frequent_category_sets(
     needed = max(min_items, math.ceil(items / one_item_in))
     frequent = filed.groupBy("category").count().where(F.col("count") >= needed)
     baskets, basket_count = materialize_measured(
-        filed.join(frequent, "category", "left_semi")
+        lookup(filed, frequent, "category", "left_semi")
         .groupBy("item_id")
         .agg(F.collect_list("category").alias("items"))
         .where(F.size("items") > 1)

@@ -1,7 +1,7 @@
 """The seven headline figures of the marketplace.
 
-Each side of a join is first reduced to distinct keys, so a seller with very many auctions or an
-auction with very many bids reaches the join as one row.
+Auctions and bids are first reduced to distinct keys, so a seller with very many auctions or an
+auction with very many bids reaches a join as one row.
 """
 
 from decimal import Decimal
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
+from gavelmart.operators.skew import lookup
 from gavelmart.sources.tables import one_row
 
 
@@ -57,7 +58,7 @@ def categories_with_high_bid(
 ) -> DataFrame:
     """The number of categories in which some item drew a bid above the amount."""
     items = bids.where(F.col("amount") > amount).select("item_id").distinct()
-    filed = categories.join(items, "item_id", "left_semi")
+    filed = lookup(categories, items, "item_id", "left_semi")
     return filed.agg(F.count_distinct("category").alias("categories"))
 
 

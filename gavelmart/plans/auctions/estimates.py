@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.functions.numbers import cents
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.market import filings
 from gavelmart.schemas import MONEY
 
@@ -31,7 +32,7 @@ def approx_bidders_per_category(attempts: DataFrame, categories: DataFrame) -> D
         .agg(F.hll_sketch_agg(F.xxhash64("user_id"), _HLL_BITS).alias("users"))
     )
     return (
-        per_item.join(filings(categories), "item_id")
+        lookup(filings(categories), per_item, "item_id")
         .groupBy("category")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("bidders"))
     )
@@ -50,7 +51,7 @@ def approx_bid_quantiles(
         )
     )
     per_category = (
-        per_item.join(filings(categories), "item_id")
+        lookup(filings(categories), per_item, "item_id")
         .groupBy("category")
         .agg(
             F.sum("offers").alias("offers"),
@@ -85,7 +86,9 @@ def approx_heavy_hitters(attempts: DataFrame, share: float = 0.001) -> DataFrame
             F.expr(f"approx_top_k(key_text, {math.ceil(2 / share)}, {tracked})").alias("top"),
         )
     )
-    totals = lanes.groupBy("kind").agg(F.sum("rows").alias("total"), F.collect_list("top").alias("tops"))
+    totals = lanes.groupBy("kind").agg(
+        F.sum("rows").alias("total"), F.collect_list("top").alias("tops")
+    )
     return (
         totals.select("kind", "total", F.inline(F.flatten("tops")).alias("key_text", "attempts"))
         .where(F.col("attempts") >= F.col("total") * (0.75 * share))

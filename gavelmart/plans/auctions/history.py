@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.operators import running
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.schemas import AUCTION_BIDS
 
 
 def audit_loaded_bids(bids: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Stored bids that break a rule, with a flag for each. Bids at one instant don't see each other."""
-    placed = _complete(bids).distinct().join(auctions, "item_id")
+    """Stored bids with a flag for each rule they break. Simultaneous bids don't see each other."""
+    placed = lookup(_complete(bids).distinct(), auctions, "item_id")
     amount = F.col("amount")
     instants = placed.groupBy("item_id", "bid_time").agg(
         F.max(amount).alias("top"), F.max(amount == F.col("buy_price")).alias("buys")
@@ -31,7 +32,8 @@ def audit_loaded_bids(bids: DataFrame, auctions: DataFrame) -> DataFrame:
         "not_rising": amount <= F.col("best"),
         "after_purchase": F.col("bought"),
     }
-    return guards.flagged(placed.join(before, ["item_id", "bid_time"]), AUCTION_BIDS.names, tests)
+    in_context = lookup(placed, before, ["item_id", "bid_time"])
+    return guards.flagged(in_context, AUCTION_BIDS.names, tests)
 
 
 def reconcile_auction_counters(auctions: DataFrame, bids: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from gavelmart.functions.nulls import all_present
 from gavelmart.functions.times import time_literal
 from gavelmart.operators.keys import first_per_key
 from gavelmart.operators.ranking import medians, top_per_group
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.schemas import AUCTION_BIDS, MONEY_TOTAL
@@ -56,11 +57,9 @@ def seller_scorecard(auctions: DataFrame, bids: DataFrame, users: DataFrame) ->
             F.sum("top").cast(MONEY_TOTAL).alias("top_bid_total"),
         )
     )
+    bidders = bids.select("item_id", "user_id").where(all_present("user_id")).distinct()
     audience = (
-        bids.select("item_id", "user_id")
-        .where(all_present("user_id"))
-        .distinct()
-        .join(listed, "item_id")
+        lookup(bidders, listed, "item_id")
         .groupBy("seller_id", "user_id")
         .count()
         .groupBy("seller_id")
@@ -80,7 +79,7 @@ def category_market_summary(
 ) -> DataFrame:
     """Each category's supply, sellers, share of auctions with bids, and median and top price."""
     bid_on = bids.select("item_id").distinct().withColumn("has_bids", F.lit(True))
-    listed = filings(categories).join(auctions.join(bid_on, "item_id", "left"), "item_id")
+    listed = lookup(filings(categories), auctions.join(bid_on, "item_id", "left"), "item_id")
     # One pass counts each category's auctions both by price and by seller.
     by_price, by_seller = ["category", "currently"], ["category", "seller_id"]
     tallies = materialize(
@@ -107,7 +106,7 @@ def top_auctions_per_category(
     categories: DataFrame, auctions: DataFrame, places: int = 10
 ) -> DataFrame:
     """The highest-priced auctions of every category; ties go to the lower id."""
-    priced = filings(categories).join(auctions.select("item_id", "currently"), "item_id")
+    priced = lookup(filings(categories), auctions.select("item_id", "currently"), "item_id")
     order = [F.desc_nulls_last("currently"), F.asc("item_id")]
     ranked = top_per_group(priced, "category", order, places)
     return ranked.select("category", "place", "item_id", "currently")

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import all_present
 from gavelmart.operators.graph import connected_components, page_rank
+from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import materialize
 
 
 def dealings(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """The `item_id`, `user_id` and `seller_id` of every bid on another user's auction."""
-    return (
-        bids.select("item_id", "user_id")
-        .join(auctions.select("item_id", "seller_id"), "item_id")
-        .where(F.col("user_id") != F.col("seller_id"))
-    )
+    sellers = auctions.select("item_id", "seller_id")
+    placed = lookup(bids.select("item_id", "user_id"), sellers, "item_id")
+    return placed.where(F.col("user_id") != F.col("seller_id"))
 
 
 def mutual_bidding_pairs(bids: DataFrame, auctions: DataFrame) -> DataFrame:
@@ -27,8 +25,8 @@ def mutual_bidding_pairs(bids: DataFrame, auctions: DataFrame) -> DataFrame:
             F.least("user_id", "seller_id").alias("user_a"),
             F.greatest("user_id", "seller_id").alias("user_b"),
         )
-        .agg(F.sum(F.when(lower_bids, 1)).alias("a_on_b"), F.sum(F.when(~lower_bids, 1)).alias("b_on_a"))
-        .where(all_present("a_on_b", "b_on_a"))
+        .agg(F.count_if(lower_bids).alias("a_on_b"), F.count_if(~lower_bids).alias("b_on_a"))
+        .where((F.col("a_on_b") > 0) & (F.col("b_on_a") > 0))
     )
 
 
@@ -38,7 +36,7 @@ def trading_communities(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     communities = labels.groupBy("component").agg(
         F.min("node").alias("community_id"), F.count("*").alias("members")
     )
-    return labels.join(communities, "component").select(
+    return lookup(labels, communities, "component").select(
         F.col("node").alias("user_id"), "community_id", "members"
     )
 

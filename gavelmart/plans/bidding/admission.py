@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, first_true
 from gavelmart.operators.bid_order import PriceRules, decide_in_order
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.plans.bidding.clock import CLOCK_START, with_clock_time
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, struct_of
@@ -91,7 +92,7 @@ def decide(
         ["seq"],
         rules.on_price,
         sized_by=attempts.select("item_id").union(stored.bids.select("item_id")),
-        stored_bids=stored.bids.select(AUCTION_BIDS.names).join(bid_on, "item_id", "left_semi"),
+        stored_bids=lookup(stored.bids.select(AUCTION_BIDS.names), bid_on, "item_id", "left_semi"),
     )
     accepted = F.col("reason").isNull()
     count = F.col("number_of_bids") + (F.col("nth") if rules.count_bids else 0)
@@ -141,8 +142,7 @@ def _screen(
     users = stored.users.select("user_id", F.lit(True).alias("registered"))
     auctions = stored.auctions.withColumn("listed", F.lit(True))
     return (
-        attempts.join(users, "user_id", "left")
-        .join(auctions, "item_id", "left")
+        lookup(lookup(attempts, users, "user_id", "left"), auctions, "item_id", "left")
         .withColumn("reason", first_true(tests))
         .select(*BID_ATTEMPTS.names, "currently", "number_of_bids", "buy_price", "reason")
     )

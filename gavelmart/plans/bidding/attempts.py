@@ -1,14 +1,11 @@
-"""Views of the incoming bids before any of them is accepted or refused.
-
-The joins here match each attempt with at most one row and feed no aggregate on the same key, which
-leaves Spark free to split the partitions of a hot auction or user.
-"""
+"""Views of the incoming bids before any of them is accepted or refused."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.operators import running
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.schemas import MONEY_TOTAL
 
@@ -22,19 +19,18 @@ def screen_attempts(attempts: DataFrame, auctions: DataFrame) -> DataFrame:
         "closed": guards.closed(),
         "too_low": guards.too_low(),
     }
-    return guards.flagged(attempts.join(auctions, "item_id"), ["seq", "item_id"], tests)
+    return guards.flagged(lookup(attempts, auctions, "item_id"), ["seq", "item_id"], tests)
 
 
 def attempts_with_auction_details(
     attempts: DataFrame, auctions: DataFrame, users: DataFrame
 ) -> DataFrame:
     """Every attempt with its auction's seller and period and both parties' ratings, where known."""
-    sellers = users.select(F.col("user_id").alias("seller_id"), F.col("rating").alias("seller_rating"))
-    bidders = users.select("user_id", F.col("rating").alias("bidder_rating"))
-    return (
-        attempts.join(bidders, "user_id", "left")
-        .join(auctions.join(sellers, "seller_id", "left"), "item_id", "left")
-        .select("seq", "item_id", "seller_id", "started", "ends", "bidder_rating", "seller_rating")
+    ratings = users.select("user_id", "rating")
+    listings = lookup(auctions, ratings.toDF("seller_id", "seller_rating"), "seller_id", "left")
+    rated = lookup(attempts, ratings.toDF("user_id", "bidder_rating"), "user_id", "left")
+    return lookup(rated, listings, "item_id", "left").select(
+        "seq", "item_id", "seller_id", "started", "ends", "bidder_rating", "seller_rating"
     )
 
 
@@ -47,9 +43,9 @@ def new_bidder_attempts(attempts: DataFrame, bids: DataFrame) -> DataFrame:
     bidders = bids.select("item_id", "user_id").distinct()
     bid_on = bids.groupBy("item_id").agg(F.max(F.isnull("user_id")).alias("has_unknown"))
     no_bids = F.col("has_unknown").isNull()
+    unmatched = lookup(attempts, bidders, ["item_id", "user_id"], "left_anti")
     return (
-        attempts.join(bidders, ["item_id", "user_id"], "left_anti")
-        .join(bid_on, "item_id", "left")
+        lookup(unmatched, bid_on, "item_id", "left")
         .where(no_bids | (~F.col("has_unknown") & all_present("user_id")))
         .select("seq", "item_id", "user_id")
     )

@@ -1,12 +1,13 @@
 """Jobs that decide incoming bids and publish what follows from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import admission
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
-from gavelmart.plans.bidding.clock import CLOCK_START, final_clock
+from gavelmart.plans.bidding.clock import final_clock
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
@@ -62,7 +63,8 @@ def bidding_summary(database: Warehouse) -> DataFrame:
     summary = database.read("auctions").select("item_id", "currently", "number_of_bids")
     for name, table in counts.items():
         rows = database.read(table, if_missing=AUCTION_BIDS)
-        summary = summary.join(rows.groupBy("item_id").agg(F.count("*").alias(name)), "item_id", "left")
+        per_item = rows.groupBy("item_id").agg(F.count("*").alias(name))
+        summary = summary.join(per_item, "item_id", "left")
     return summary.fillna(0, list(counts))
 
 
@@ -90,7 +92,7 @@ def admit_atomically(
     )
     committed = F.col("failure").isNull()
 
-    def new_or_stored(new: str, old: str):
+    def new_or_stored(new: str, old: str) -> Column:
         return F.when(committed, F.col(new)).otherwise(F.col(old)).alias(old)
 
     transactions = outcomes.join(stored.auctions, "item_id", "left").select(
@@ -106,7 +108,7 @@ def admit_atomically(
     with warehouse.change() as change:
         change.replace("transactions", transactions)
         passed = change.read("transactions").where("committed")
-        bids = decided.where(~refused).join(passed, "item_id", "left_semi")
+        bids = lookup(decided.where(~refused), passed, "item_id", "left_semi")
         change.replace("committed_bids", bids.select(AUCTION_BIDS.names))
         change.replace("auction_updates", passed.select("item_id", "currently", "number_of_bids"))
     return warehouse.read("transactions")

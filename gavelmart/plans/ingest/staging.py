@@ -10,6 +10,7 @@ from gavelmart.functions.nulls import all_of, all_present, first_true
 from gavelmart.functions.records import DIALECTS, V2, Dialect, dialect_named, entity_schema
 from gavelmart.operators import constraints
 from gavelmart.operators.keys import first_per_key, mark_first
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.integrity import LINKS, PRIMARY_KEYS, ends_after_start
 from gavelmart.plans.ingest import shredding
 from gavelmart.plans.ingest.loading import refuse_key_conflicts
@@ -179,7 +180,7 @@ def _check_additions(records: DataFrame, stored: DataFrame, entity: str) -> Data
         keys["dup_time"] = ["item_id", "bid_time"]
     for name, key in keys.items():
         taken = stored.select(key).distinct().withColumn(name, F.lit(True))
-        records = records.join(taken, key, "left")
+        records = lookup(records, taken, key, "left")
     tests = {"no_key": ~all_present(*PRIMARY_KEYS[entity]), **{name: F.col(name) for name in keys}}
     checked = records.select("record_id", *stored.columns, first_true(tests).alias("reason"))
     return refuse_key_conflicts(checked, entity, ["record_id"]).drop("record_id")

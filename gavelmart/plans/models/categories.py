@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.text import distinct_words
 from gavelmart.functions.times import time_literal
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.market import filings
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
@@ -26,7 +27,7 @@ def main_categories(categories: DataFrame) -> DataFrame:
     """Each item's `main_category`: the one of its categories that holds the most items."""
     filed = filings(categories)
     return (
-        filed.join(filed.groupBy("category").count(), "category")
+        lookup(filed, filed.groupBy("category").count(), "category")
         .groupBy("item_id")
         .agg(_category_with_most("count").alias("main_category"))
     )
@@ -49,8 +50,7 @@ def fit_word_rules(training: DataFrame) -> DataFrame:
 def suggest_categories(rules: DataFrame, auctions: DataFrame) -> DataFrame:
     """Add a `suggested_category` to rows with an `item_name`; null only if there are no rules."""
     suggestions = (
-        auctions.select("item_id", _words())
-        .join(rules, "word")
+        lookup(auctions.select("item_id", _words()), rules, "word")
         .groupBy("item_id")
         .agg(_category_with_most("confidence").alias("suggested_category"))
     )

@@ -7,7 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.operators.moments import covariance_name, pair_moments, summarize
+from gavelmart.operators.moments import (
+    centred,
+    covariance_name,
+    overall_means,
+    pair_moments,
+    summarize,
+)
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.retail.reports import CONDITIONS
 
 _TARGET = "weeklysales"
@@ -24,12 +31,12 @@ def fit_conditions(sales: DataFrame, store_weeks: DataFrame, min_pairs: int = 10
     Spark reduces the pairs to their covariances, which leaves a four-by-four system for each
     department. If that has no unique solution, the coefficients and `rmse` are null.
     """
-    moments = pair_moments(
-        summarize(sales, ["store", "weekdate", "dept"], [_TARGET]),
-        summarize(store_weeks, ["store", "weekdate"], _INPUTS),
-        on=["store", "weekdate"],
-        group="dept",
-        measures=[*_INPUTS, _TARGET],
+    week = ["store", "weekdate"]
+    conditions = summarize(centred(store_weeks, _INPUTS), week, _INPUTS)
+    joined = lookup(centred(sales, [_TARGET]), conditions, week)
+    origins = overall_means(sales, [_TARGET]) | overall_means(store_weeks, _INPUTS)
+    moments = pair_moments(joined, "dept", [_TARGET], _INPUTS).withColumns(
+        {f"mean_{name}": F.col(f"mean_{name}") + origin for name, origin in origins.items()}
     )
     schema = ", ".join(["dept bigint", "pairs bigint", *(f"{name} double" for name in _RESULTS)])
     return moments.where(F.col("pairs") >= min_pairs).mapInPandas(_solve_all, schema)

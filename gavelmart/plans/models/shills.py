@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.functions.numbers import clamp
+from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
 
@@ -28,18 +29,18 @@ def bidder_traits(
 ) -> DataFrame:
     """Each bidder's traits with the seller to whom they are most unusually loyal."""
     columns = ["item_id", "user_id", "amount"]
-    entries = materialize(
+    per_auction = (
         attempts.select(columns)
         .union(bids.select(columns))
         .where(all_present(*columns))
         .groupBy("item_id", "user_id")
         .agg(F.count("*").alias("bids"), F.max("amount").alias("own_top"))
-        .join(auctions.select("item_id", "seller_id"), "item_id")
-        .where(F.col("user_id") != F.col("seller_id"))
     )
+    with_seller = lookup(per_auction, auctions.select("item_id", "seller_id"), "item_id")
+    entries = materialize(with_seller.where(F.col("user_id") != F.col("seller_id")))
     tops = entries.groupBy("item_id").agg(F.max("own_top").alias("top"))
     dealings = (
-        entries.join(tops, "item_id")
+        lookup(entries, tops, "item_id")
         .groupBy("user_id", "seller_id")
         .agg(
             F.count("*").alias("seller_auctions"),
@@ -60,8 +61,7 @@ def bidder_traits(
     )
     newness = -F.log1p(F.greatest("rating", F.lit(0)))
     return (
-        dealings.join(bidders, "user_id")
-        .join(sellers, "seller_id")
+        lookup(lookup(dealings, bidders, "user_id"), sellers, "seller_id")
         .groupBy("user_id")
         .agg(F.max(traits).alias("traits"))
         .join(users, "user_id", "left")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.numbers import ratio, repeatable_sum, rounded_percent
-from gavelmart.operators.moments import covariance_name, pair_moments, summarize
+from gavelmart.operators.moments import centred, covariance_name, pair_moments, summarize
 from gavelmart.operators.ranking import extremes
+from gavelmart.operators.skew import lookup
 from gavelmart.schemas import MONEY_TOTAL
 
 # The label that the correlation report gives to each column of store_weeks.
@@ -112,19 +113,15 @@ def sales_correlations(
     `attributes` maps labels to columns of `store_weeks`. The correlation is null, and its sign `-`,
     where there are no pairs or one side never varies.
     """
-    readings = store_weeks.unpivot(
-        ["store", "weekdate"],
+    week = ["store", "weekdate"]
+    sold = summarize(centred(sales, ["weeklysales"]), week, ["weeklysales"])
+    readings = lookup(centred(store_weeks, sorted(set(attributes.values()))), sold, week).unpivot(
+        sold.columns,
         [F.col(column).alias(label) for label, column in attributes.items()],
         "attribute",
         "reading",
     )
-    moments = pair_moments(
-        summarize(sales, ["store", "weekdate"], ["weeklysales"]),
-        summarize(readings, ["store", "weekdate", "attribute"], ["reading"]),
-        on=["store", "weekdate"],
-        group="attribute",
-        measures=["reading", "weeklysales"],
-    )
+    moments = pair_moments(readings, "attribute", ["reading"], ["weeklysales"])
     spreads = [F.sqrt(covariance_name(name, name)) for name in ("reading", "weeklysales")]
     correlation = F.try_divide(covariance_name("reading", "weeklysales"), spreads[0] * spreads[1])
     # A global aggregate always gives a row, so attributes without any pairs are reported too.
@@ -151,7 +148,7 @@ def major_departments(
         .withColumn("store_sales", F.sum(own).over(Window.partitionBy("store")).cast(MONEY_TOTAL))
         .where(own.isNotNull() & (whole != 0))
     )
-    # Decimals decide a share that lies exactly on the bound; a negative total turns the test around.
+    # Decimals decide a share that lies exactly on the bound; a negative total reverses the test.
     is_major = F.when(whole > 0, own >= whole * min_share).otherwise(own <= whole * min_share)
     return (
         shares.groupBy("dept")

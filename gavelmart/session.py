@@ -1,7 +1,9 @@
 """Session settings that suit the jobs, and a way to run independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,11 +11,17 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results never depend on these settings; they only make skewed joins and small plans faster.
+# Without this, Spark starts a task for every single file that a micro-batch has to look up.
+MANY_SMALL_FILES = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
+# Results never depend on these settings, only speed and memory.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    **MANY_SMALL_FILES,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -31,6 +39,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that last for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 class BackgroundActions:
     """Independent Spark actions that run at once, so that none leaves the cluster idle.
 
@@ -52,7 +76,9 @@ class BackgroundActions:
 
     def start(self, action: Callable[[], T]) -> Future[T]:
         """Begin an action under the caller's job group and other local properties."""
-        future = self._pool.submit(inheritable_thread_target(self._spark)(action))
+        future = self._pool.submit(
+            copy_context().run, inheritable_thread_target(self._spark)(action)
+        )
         self._started.append(future)
         return future
 

@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions import records
+from gavelmart.functions.nulls import certainly
 from gavelmart.functions.parsing import parse_integer
-from gavelmart.functions.records import Dialect
+from gavelmart.functions.records import FIELD, OPEN_QUOTE, Dialect
+from gavelmart.operators import running
 from gavelmart.schemas import ID, TEXT, struct_of
+from gavelmart.sources.files import input_bytes
+from gavelmart.sources.scratch import materialize
 from gavelmart.sources.tables import empty_table
 from gavelmart.sources.warehouse import Warehouse
 
 RECORDS = struct_of(record_id=ID, payload=TEXT)
 
+# A plain file up to this size is read whole by one task; a larger one is split.
+WHOLE_FILE_BYTES = 128 * 2**20
+
 # A record is any run of proper fields up to a line end. Failing that it is one line, so that bad
 # quoting costs no more than the lines it is on.
-_PLAIN_RECORD = rf"\G({records.FIELD}(?:\|{records.FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
+_PLAIN_RECORD = rf"\G({FIELD}(?:\|{FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
+_ENDS_IN_QUOTES = rf"\A(?:{FIELD}\|)*+{OPEN_QUOTE}\z"
 
 
 def read_records(
@@ -43,7 +51,7 @@ def read_records(
 
 
 def parse_records(rows: DataFrame, entity: str, dialect: Dialect) -> DataFrame:
-    """Add `well_formed` and the entity's typed columns, which are null for a malformed `payload`."""
+    """Add `well_formed` and the entity's typed columns, all null for a malformed `payload`."""
     payload = F.col("payload")
     fields = F.when(records.is_well_formed(payload, entity), records.split_fields(payload))
     # Filters can't be pushed through a generator, so none of them repeats the splitting.
@@ -65,15 +73,52 @@ def _entity_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
     exported = Warehouse(spark, folder)
     if entity in exported:
         return exported.paths(entity)
+    if not exported.folder.has(""):
+        raise FileNotFoundError(folder)
     return [f"{exported.folder.uri}/{entity}"] if exported.folder.has(entity) else []
 
 
 def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    texts = spark.read.text(paths, wholetext=True)
-    found = texts.select(
-        F.col("_metadata.file_name"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(_PLAIN_RECORD), 1)).alias("at", "payload"),
-    )
+    files = spark.read.text(paths, wholetext=True)
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    texts = files.where(~is_large).select(F.xxhash64("_metadata.file_name").alias("origin"), "value")
+    if input_bytes(files) > WHOLE_FILE_BYTES:
+        texts = texts.union(_whole_records(spark.read.text(paths, lineSep="\n").where(is_large)))
+    in_text = F.regexp_extract_all("value", F.lit(_PLAIN_RECORD), 1)
+    found = texts.select("origin", F.posexplode(in_text).alias("at", "payload"))
     return found.where(F.col("payload") != "").select(
-        F.xxhash64("file_name", "at").alias("record_id"), "payload"
+        F.xxhash64("origin", "at").alias("record_id"), "payload"
+    )
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Put lines that were read in parallel together again wherever a record might span them.
+
+    A line with quotes surely ends a record if it leaves none open, whether it began inside quotes
+    or not. Nearly all do. Lines without quotes are as sure as the last line with some.
+    """
+    line = F.col("value")
+    stays_open = line.rlike(_ENDS_IN_QUOTES) | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    numbered = materialize(
+        lines.select(
+            "_metadata.file_name",
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.concat(line, F.lit("\n")).alias("value"),
+            F.when(line.contains('"'), stays_open).alias("open"),
+        )
+    )
+    place = F.struct("block", "line_no")
+    earlier = {
+        "was_open": running.latest(F.col("open")),
+        "last_sure": running.latest(F.when(~F.col("open"), place)),
+    }
+    in_doubt = certainly(F.col("open") | F.col("was_open"))
+    piece = F.struct("file_name", in_doubt, F.when(in_doubt, F.col("last_sure")).otherwise(place))
+    in_order = F.sort_array(F.collect_list(F.struct(place, "value")))["value"]
+    return (
+        running.with_earlier(numbered, "file_name", ["block", "line_no"], earlier)
+        .groupBy(piece.alias("piece"))
+        .agg(F.array_join(in_order, "").alias("value"))
+        .select(F.xxhash64("piece").alias("origin"), "value")
     )

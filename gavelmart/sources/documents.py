@@ -13,12 +13,14 @@ from pyspark.sql.types import ArrayType
 
 from gavelmart.functions.parsing import parse_integer
 from gavelmart.schemas import ID, TEXT, struct_of
-from gavelmart.session import run_together
-from gavelmart.sources.files import Folder
+from gavelmart.session import BackgroundActions
+from gavelmart.sources.files import Folder, input_bytes
 from gavelmart.sources.scratch import materialize
 
 DOCUMENT_NAMES = "?*.json"
 
+_BYTES_PER_TASK = 32 * 2**20
+
 BIDDER = struct_of(UserID=TEXT, Rating=TEXT, Location=TEXT, Country=TEXT)
 LISTING = struct_of(
     ItemID=TEXT,
@@ -64,11 +66,10 @@ def read_delivery(spark: SparkSession, folder: str) -> Delivery:
     As in any Spark scan, names that begin with a dot or an underscore count as hidden.
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=DOCUMENT_NAMES)
-    parsed, empty = run_together(
-        spark,
-        [lambda: materialize(parse_documents(_named(files))), lambda: empty_documents(spark, folder)],
-    )
-    return Delivery(listings_of(parsed), broken_documents(parsed).unionByName(empty))
+    with BackgroundActions(spark) as background:
+        empty = background.start(lambda: empty_documents(spark, folder))
+        parsed = parse_files(_named(files))
+    return Delivery(listings_of(parsed), broken_documents(parsed).unionByName(empty.result()))
 
 
 def watch_documents(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -77,6 +78,14 @@ def watch_documents(spark: SparkSession, folder: str, files_per_batch: int = 100
     return _named(reader.text(folder, wholetext=True, pathGlobFilter=DOCUMENT_NAMES))
 
 
+def parse_files(documents: DataFrame) -> DataFrame:
+    """`parse_documents` for documents that come straight from files, into a working table."""
+    # Spark packs just a few dozen files into a task, however small they are.
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, min(input_bytes(documents) // _BYTES_PER_TASK, 2**20))
+    return materialize(parse_documents(documents).coalesce(tasks))
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Give each `file_name` a `status` of skipped, broken or read, and the `items` of those read."""
     is_json = F.col("file_name").like("_%.json")
@@ -116,7 +125,8 @@ def broken_documents(parsed: DataFrame) -> DataFrame:
 def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The `.json` files without any content, for quarantine."""
     names = pa.array(Folder(spark, folder).empty_files(DOCUMENT_NAMES), pa.string())
-    return spark.createDataFrame(pa.table({"file_name": names})).withColumn("reason", F.lit("empty"))
+    listed = spark.createDataFrame(pa.table({"file_name": names})).coalesce(1)
+    return listed.withColumn("reason", F.lit("empty"))
 
 
 def _named(files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -19,13 +19,6 @@ class Folder:
         """Make the folder if it isn't there."""
         self._fs.mkdirs(self._at(""))
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a subfolder under a new name, to be removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.uri}/{name}"
-
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._at(name))
@@ -70,3 +63,23 @@ class Folder:
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A folder made under a new name, which goes when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.create()
+        self._fs.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put into it."""
+        self._fs.delete(self._at(""), True)
+        self._fs.cancelDeleteOnExit(self._at(""))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind a DataFrame's first scan, as Spark found it on listing them."""
+    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(scan.stats().sizeInBytes()))

@@ -37,6 +37,9 @@ def unpack_documents(documents: DataFrame, folder: str, subfolder: Column | None
 
     place = F.lit("") if subfolder is None else F.concat(F.lit("/"), subfolder)
     files = documents.select("file_name", F.col("body").cast("binary"), place.alias("place"))
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    if len(documents.inputFiles()) < cores:
+        files = files.repartition(cores, "file_name")
     files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
     return folder
 

@@ -1,16 +1,22 @@
 """Working space under `spark.checkpoint.dir`, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from gavelmart.sources.files import Folder
+from gavelmart.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
+    """The folder that the cluster names for checkpoints; only a local session may name none."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -23,7 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"gavelmart-{purpose}")
+    folder = TemporaryFolder(spark, shared_folder(spark), f"gavelmart-{purpose}")
+    _short_lived.get([]).append(folder)
+    return folder.uri
+
+
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Remove the working folders made within a block at its end, as an endless stream must."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        for folder in _short_lived.get():
+            folder.remove()
+        _short_lived.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, also returning an aggregate of the rows that is taken as they are written."""
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")))

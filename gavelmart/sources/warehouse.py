@@ -24,8 +24,8 @@ from gavelmart.session import BackgroundActions
 from gavelmart.sources.files import Folder
 from gavelmart.sources.tables import empty_table
 
-# An upserted table is rewritten as one folder once it has this many, to keep reads cheap.
-MAX_UPSERT_FOLDERS = 16
+# A table is rewritten as one folder after this many upserts, to keep reads cheap.
+MAX_UPSERTS = 16
 
 _MANIFESTS = "_manifests"
 
@@ -134,12 +134,11 @@ class Change:
 
     def append(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
         """Add `rows`, leaving the stored files as they are."""
-        folder, path = self._new_folder(table)
         if quarantine is None:
             self._declare(table, rows.dtypes)
-            self._attach(table, folder)
-            self._writes.start(lambda: rows.write.parquet(path))
+            self._write(table, rows)
             return
+        folder, path = self._new_folder(table)
 
         def write_both() -> None:
             routed = rows.withColumn("refused", F.col("reason").isNotNull())
@@ -152,27 +151,36 @@ class Change:
         self._declare(quarantine, rows.dtypes)
         self._writes.start(write_both)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let `rows` supersede all stored rows that have one of their keys, which aren't null.
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None
+    ) -> None:
+        """Let `rows` supersede the stored rows with one of their keys or a key in `removing`.
 
-        Only `rows` are written; reads leave the superseded ones out.
+        Keys aren't null. Only the changes are written; reads leave the superseded rows out.
         """
         stored = self._tables.get(table)
         if stored is None:
             self.replace(table, rows)
-        elif len(stored["folders"]) >= MAX_UPSERT_FOLDERS:
-            untouched = self.read(table).join(rows, list(key), "left_anti")
-            self.replace(table, rows.unionByName(untouched))
-        else:
-            stored.setdefault("settled", len(stored["folders"]))
-            stored["key"] = list(key)
-            self.append(table, rows)
+            return
+        self._declare(table, rows.dtypes)
+        stored.setdefault("settled", len(stored["folders"]))
+        stored["key"] = list(key)
+        if removing is not None:
+            marks = removing.select(*key, F.lit(True).alias("_removed"))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        self._write(table, rows)
+        if len(stored["folders"]) - stored["settled"] >= MAX_UPSERTS:
+            self.compact(table)
+
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small changes have built up as one folder."""
+        self.replace(table, self.read(table))
 
     def export(self, table: str, lines: DataFrame) -> None:
         """Replace a table by text files of the one column of `lines`, for other programs."""
         folder, path = self._new_folder(table)
         self._tables[table] = {"format": "text", "columns": lines.dtypes, "folders": [folder]}
-        self._writes.start(lambda: lines.write.text(path))
+        self._writes.start(lambda: lines.write.option("maxRecordsPerFile", 250_000).text(path))
 
     def project(self, table: str, source: str, columns: Sequence[str]) -> None:
         """Replace a table by some columns of a newly replaced one, sharing its files."""
@@ -191,6 +199,11 @@ class Change:
         self._writes.wait()
         return _scan(self._warehouse, self._tables[table], self._added.get(table, []))
 
+    def _write(self, table: str, rows: DataFrame) -> None:
+        folder, path = self._new_folder(table)
+        self._attach(table, folder)
+        self._writes.start(lambda: rows.write.parquet(path))
+
     def _new_folder(self, table: str) -> tuple[str, str]:
         folder = f"{table}/{self._version:06d}-{uuid.uuid4().hex[:12]}"
         return folder, f"{self._warehouse.folder.uri}/{folder}"
@@ -222,13 +235,16 @@ def _read(warehouse: Warehouse, entry: dict) -> DataFrame:
     folders = entry["folders"]
     settled = entry.get("settled", len(folders))
     base = _scan(warehouse, entry, folders[:settled])
-    upserts = [_scan(warehouse, entry, [folder]) for folder in folders[settled:]]
-    if not upserts:
+    if settled == len(folders):
         return base
-    newest = changed = upserts[0]
+    marked = {**entry, "columns": [*entry["columns"], ("_removed", "boolean")]}
+    upserts = [
+        _scan(warehouse, marked, [folder]).withColumn("_age", F.lit(-at))
+        for at, folder in enumerate(folders[settled:])
+    ]
+    newest = changed = reduce(DataFrame.union, upserts)
     if len(upserts) > 1:
-        numbered = (rows.withColumn("_age", F.lit(-at)) for at, rows in enumerate(upserts))
-        changed = reduce(DataFrame.unionByName, numbered)
-        rank = F.rank().over(Window.partitionBy(*entry["key"]).orderBy("_age"))
-        newest = changed.withColumn("_rank", rank).where(F.col("_rank") == 1)
-    return newest.select(base.columns).unionByName(base.join(changed, entry["key"], "left_anti"))
+        youngest = F.min("_age").over(Window.partitionBy(*entry["key"]))
+        newest = changed.withColumn("_newest", F.col("_age") == youngest).where("_newest")
+    untouched = base.join(changed, entry["key"], "left_anti")
+    return newest.where(F.isnull("_removed")).select(base.columns).unionByName(untouched)

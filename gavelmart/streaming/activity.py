@@ -1,11 +1,12 @@
-"""Live figures on the incoming bids, whatever order they arrive in and however late."""
+"""Live figures on each auction's incoming bids, in whatever order and however late they arrive."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present, certainly
-from gavelmart.functions.times import epoch_seconds, hour_start
+from gavelmart.functions.times import hour_start
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.schemas import BID_ATTEMPTS, COUNT, ID, MONEY, TEXT, TIME, struct_of
 from gavelmart.sources.scratch import materialize
@@ -16,9 +17,6 @@ LEADING_BIDS = struct_of(item_id=ID, offers=COUNT, top_amount=MONEY, leader_id=T
 HOURLY_ACTIVITY = struct_of(
     item_id=ID, hour_start=TIME, attempts=COUNT, bidders=COUNT, top_amount=MONEY
 )
-SESSIONS = struct_of(
-    user_id=TEXT, session_start=TIME, session_end=TIME, attempts=COUNT, item_count=COUNT
-)
 
 _HOUR = ["item_id", "hour_start"]
 _HOUR_BIDDERS = struct_of(item_id=ID, hour_start=TIME, user_id=TEXT)
@@ -30,26 +28,28 @@ def leading_bids(
     """Keep `leading_bids`: each auction's number of offers, its best one and who made that first.
 
     An offer is a complete attempt within the auction's period by someone other than the seller.
-    This is a streaming aggregate, with one row of Spark's state for each auction.
+    The join runs inside the batch, since Spark doesn't split skewed joins in a stateful stream.
     """
-    best = F.min(F.struct((-F.col("amount")).alias("minus_amount"), "seq", "user_id"))
-    leaders = (
-        attempts.where(all_present(*BID_ATTEMPTS.names))
-        .join(auctions, "item_id")
-        .where(~certainly(guards.before_start() | guards.after_end() | guards.self_bid()))
-        .groupBy("item_id")
-        .agg(
-            F.count("*").alias("offers"),
-            (-best["minus_amount"]).alias("top_amount"),
-            best["user_id"].alias("leader_id"),
-            best["seq"].alias("leader_seq"),
-        )
-    )
+    excluded = certainly(guards.before_start() | guards.after_end() | guards.self_bid())
+    best_first = F.struct((-F.col("top_amount")).alias("minus_amount"), "leader_seq", "leader_id")
+    as_leader = {"amount": "top_amount", "seq": "leader_seq", "user_id": "leader_id"}
 
-    def step(changed: DataFrame, _tables: Warehouse, change: Change) -> None:
-        change.upsert("leading_bids", changed, ["item_id"])
+    def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
+        partials = (
+            lookup(batch.where(all_present(*BID_ATTEMPTS.names)), auctions, "item_id")
+            .where(~excluded)
+            .withColumnsRenamed(as_leader)
+            .groupBy("item_id")
+            .agg(F.count("*").alias("offers"), F.min(best_first).alias("best"))
+        )
+        stored = tables.read("leading_bids", LEADING_BIDS).withColumn("best", best_first)
+        merges = {"offers": plus, "best": F.least}
+        leaders = with_stored_totals(partials, stored, ["item_id"], merges).select(
+            "item_id", "offers", (-F.col("best.minus_amount")).alias("top_amount"), "best.*"
+        )
+        change.upsert("leading_bids", leaders.select(LEADING_BIDS.names), ["item_id"])
 
-    return start_stream(leaders, output_dir, step, every, mode="update")
+    return start_stream(attempts, output_dir, step, every)
 
 
 def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None) -> StreamingQuery:
@@ -60,12 +60,11 @@ def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None)
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.where(all_present("item_id", "bid_time"))
-        hour = hour_start(F.col("bid_time"))
         # Stored files cover narrow spans of hours, so this bound lets the scans skip most of them.
-        in_reach = F.col("hour_start") >= timed.agg(F.min(hour)).scalar()
+        in_reach = F.col("hour_start") >= timed.agg(hour_start(F.min("bid_time"))).scalar()
         counted = tables.read("hour_bidders", _HOUR_BIDDERS).where(in_reach)
         by_user = materialize(
-            timed.groupBy("item_id", hour.alias("hour_start"), "user_id")
+            timed.groupBy("item_id", hour_start(F.col("bid_time")).alias("hour_start"), "user_id")
             .agg(F.count("*").alias("attempts"), F.max("amount").alias("top_amount"))
             .join(counted.withColumn("counted", F.lit(True)), _HOUR_BIDDERS.names, "left")
         )
@@ -81,74 +80,3 @@ def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None)
         change.upsert("hourly_activity", with_stored_totals(partials, stored, _HOUR, merges), _HOUR)
 
     return start_stream(attempts, output_dir, step, every)
-
-
-def bidder_sessions(
-    attempts: DataFrame, output_dir: str, gap_minutes: int = 30, every: str | None = None
-) -> StreamingQuery:
-    """Keep `sessions`: each user's runs of attempts without a pause longer than the gap.
-
-    Attempts are first reduced to slots as long as the gap, since one slot can't hold two sessions.
-    A user thus has at most one row for each slot of the calendar, however much they bid. A late
-    attempt may join two stored sessions; `slot_items` lets their different items be counted anew.
-    """
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-
-    def slot_of(time: str) -> Column:
-        return F.floor(F.floor(epoch_seconds(F.col(time))).cast("bigint") / (60 * gap_minutes))
-
-    def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
-        reduced = (
-            batch.where(all_present("user_id", "bid_time"))
-            .groupBy("user_id", slot_of("bid_time").alias("slot"), "item_id")
-            .agg(*_span("bid_time", "bid_time", F.count("*")))
-        )
-        change.append("slot_items", reduced)
-        slots = (
-            change.written("slot_items")
-            .groupBy("user_id", "slot")
-            .agg(*_span("session_start", "session_end", F.sum("attempts")))
-            .drop("slot")
-        )
-        users = slots.select("user_id").distinct()
-        stored = tables.read("sessions", SESSIONS).join(users, "user_id", "left_semi")
-        spans = slots.unionByName(stored, allowMissingColumns=True)
-        sessions = materialize(_join_spans(spans, gap))
-
-        covered = F.explode(F.sequence(slot_of("session_start"), slot_of("session_end")))
-        grown = sessions.where(F.isnull("item_count")).withColumn("slot", covered)
-        items = change.read("slot_items").where(F.col("slot") >= grown.agg(F.min("slot")).scalar())
-        recounted = (
-            items.select("user_id", "slot", "item_id")
-            .join(grown, ["user_id", "slot"])
-            .groupBy(*SESSIONS.names[:-1])
-            .agg(F.count_distinct("item_id").alias("item_count"))
-        )
-        unchanged = sessions.where(all_present("item_count"))
-        change.upsert("sessions", unchanged.unionByName(recounted), ["user_id"])
-
-    return start_stream(attempts, output_dir, step, every)
-
-
-def _span(start: str, end: str, attempts: Column) -> list[Column]:
-    return [
-        F.min(start).alias("session_start"),
-        F.max(end).alias("session_end"),
-        attempts.alias("attempts"),
-    ]
-
-
-def _join_spans(spans: DataFrame, gap: Column) -> DataFrame:
-    """Merge each user's spans that lie within the gap. Only untouched ones keep `item_count`."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", certainly(F.col("session_start") > reached + gap).cast("int"))
-        .withColumn("session", F.sum("opens").over(in_order))
-        .groupBy("user_id", "session")
-        .agg(
-            *_span("session_start", "session_end", F.sum("attempts")),
-            F.when(F.count("*") == 1, F.max("item_count")).alias("item_count"),
-        )
-        .drop("session")
-    )

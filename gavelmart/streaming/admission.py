@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import running
 from gavelmart.operators.keys import first_per_key
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import admission
 from gavelmart.plans.bidding.admission import Rules, StoredTables
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, TIME, struct_of
@@ -74,7 +75,7 @@ def unique_bids(
         kept = change.written("unique_bids").select(_INSTANTS.names)
         instants = kept.union(_of_auctions(remembered, kept))
         newest = instants.groupBy("item_id").agg(F.max("bid_time").alias("latest"))
-        recent = instants.join(newest, "item_id").where(~stale)
+        recent = lookup(instants, newest, "item_id").where(~stale)
         change.upsert("recent_instants", recent.select(_INSTANTS.names), ["item_id"])
 
     return start_stream(attempts, output_dir, step, every)
@@ -91,4 +92,4 @@ def _with_standings(auctions: DataFrame, standings: DataFrame) -> DataFrame:
 
 
 def _of_auctions(instants: DataFrame, rows: DataFrame) -> DataFrame:
-    return instants.join(rows.select("item_id").distinct(), "item_id", "left_semi")
+    return lookup(instants, rows.select("item_id").distinct(), "item_id", "left_semi")

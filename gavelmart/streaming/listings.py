@@ -9,7 +9,6 @@ from gavelmart.operators.keys import unseen_rows
 from gavelmart.plans.ingest import shredding
 from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.sources import documents
-from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
 
@@ -26,7 +25,7 @@ def ingest_listings(
     Warehouse(spark, output_dir).publish("empty_files", documents.empty_documents(spark, input_dir))
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
-        parsed = materialize(documents.parse_documents(batch))
+        parsed = documents.parse_files(batch)
         listings = documents.listings_of(parsed)
         change.append("unreadable_files", documents.broken_documents(parsed))
         change.append("set_aside_listings", shredding.set_aside(listings))

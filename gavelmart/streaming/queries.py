@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.operators.skew import cut_points, with_range_number
 from gavelmart.plans.bidding.admission import StoredTables, verdicts
+from gavelmart.session import MANY_SMALL_FILES, temporary_settings
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
-from gavelmart.streaming import activity, admission, clock, listings, sales
+from gavelmart.streaming import activity, admission, clock, listings, sales, sessions, surges
 from gavelmart.streaming.runner import watch_table
 
 DELIVERIES = 3
@@ -61,8 +62,14 @@ def stream_bid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of bidding without a pause of more than 30 minutes."""
     replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    tables = _run(spark, replay, partial(activity.bidder_sessions, attempts))
-    return tables.read("sessions", activity.SESSIONS)
+    tables = _run(spark, replay, partial(sessions.bidder_sessions, attempts))
+    return tables.read("sessions", sessions.SESSIONS)
+
+
+def stream_bid_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-minute windows in which an auction drew five or more bids."""
+    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
+    return _run(spark, replay, partial(surges.bid_surges, attempts)).read("surges", surges.SURGES)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +86,8 @@ def stream_ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = replay.add_documents(
         "documents", files.withColumn("delivery", F.pmod(F.hash("file_name"), DELIVERIES))
     )
-    tables = _run(spark, replay, partial(listings.ingest_listings, spark, inbox))
+    with temporary_settings(spark, MANY_SMALL_FILES):
+        tables = _run(spark, replay, partial(listings.ingest_listings, spark, inbox))
     return listings.ingested_items(tables)
 
 

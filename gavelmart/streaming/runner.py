@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gavelmart.sources.scratch import short_lived_folders
 from gavelmart.sources.warehouse import Change, Warehouse
 
 BatchStep = Callable[[DataFrame, Warehouse, Change], None]
 
+# Every batch adds a folder to an appended table; at this many they are rewritten as one.
+MAX_FOLDERS = 256
+
 _SOURCE = "stream"
 
 
@@ -43,15 +47,18 @@ def start_stream(
     With an interval such as "1 minute" in `every` the stream keeps running; otherwise it ends once
     it has caught up. Its checkpoint lies in `output_dir`, so starting it again resumes it.
     """
+    tables = Warehouse(stream.sparkSession, output_dir)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        tables = Warehouse(batch.sparkSession, output_dir)
         if tables.has_applied(_SOURCE, number):
             # Spark's own state only advances when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with tables.change(_SOURCE, number) as change:
+        with short_lived_folders(), tables.change(_SOURCE, number) as change:
             step(batch, tables, change)
+            for table in tables.tables:
+                if len(tables.paths(table)) >= MAX_FOLDERS:
+                    change.compact(table)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

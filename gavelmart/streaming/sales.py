@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present
+from gavelmart.operators.skew import lookup
 from gavelmart.schemas import COUNT, DATE, ID, MONEY_TOTAL, TEXT, WEEKLY_SALES, struct_of
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import plus, start_stream, with_stored_totals
@@ -40,7 +41,7 @@ def monthly_sales(
     }
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
-        placed = batch.join(stores.withColumn("listed", F.lit(True)), "store", "left")
+        placed = lookup(batch, stores.withColumn("listed", F.lit(True)), "store", "left")
         reason = F.when(F.col("listed"), "untyped_store").otherwise("unknown_store").alias("reason")
         unplaced = placed.where(F.isnull("store_type")).select(*WEEKLY_SALES.names, reason)
         change.append("unplaced_sales", unplaced)

@@ -57,6 +57,15 @@ FROM numbered
 GROUP BY user_id, session_no
 """
 
+STREAM_BID_SURGES = """
+SELECT item_id, time_bucket(INTERVAL 10 MINUTES, bid_time) AS window_start, count(*) AS attempts,
+       min(amount) AS low_amount, max(amount) AS top_amount
+FROM bid_attempts
+WHERE item_id IS NOT NULL AND bid_time IS NOT NULL
+GROUP BY item_id, window_start
+HAVING attempts >= 5
+"""
+
 STREAM_MONTHLY_SALES = """
 SELECT store_type, dept, date_trunc('month', weekdate)::DATE AS month_start,
        count(*) AS sales_rows, sum(weeklysales)::DECIMAL(28, 2) AS total_sales,

@@ -3,9 +3,9 @@
 import pytest
 
 from gavelmart.operators.skew import HOT_KEY_SETTING
-from gavelmart.session import build_session
+from gavelmart.session import build_session, temporary_settings
 from tests import rough_tables
-from tests.support import DATA_ROOT, settings
+from tests.support import DATA_ROOT
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +17,8 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+            "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -48,7 +50,7 @@ def data_dir(request) -> str:
 @pytest.fixture
 def splitting(spark):
     """Treat keys with only a few rows as hot, so that small tables are cut into segments."""
-    with settings(spark, {HOT_KEY_SETTING: "40"}):
+    with temporary_settings(spark, {HOT_KEY_SETTING: "40"}):
         yield
 
 

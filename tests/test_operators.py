@@ -77,16 +77,13 @@ def test_a_null_parent_hides_no_orphan(spark):
 def test_moments_keep_a_small_spread_around_a_large_mean(spark):
     left = [(n % 5, 1e9 + n % 7) for n in range(60)]
     right = [(n % 4, -1e9 + n % 4 + n % 3) for n in range(30)]
-    sides = (
-        moments.summarize(
-            table(spark, schemas.struct_of(key=schemas.ID, **{name: schemas.DOUBLE}), rows),
-            ["key"],
-            [name],
-        )
-        for name, rows in (("x", left), ("y", right))
-    )
-    one, other = next(sides).withColumn("everything", F.lit(0)), next(sides)
-    found = moments.pair_moments(one, other, ["key"], "everything", ["x", "y"]).first()
+
+    def side(name, rows):
+        schema = schemas.struct_of(key=schemas.ID, **{name: schemas.DOUBLE})
+        return moments.centred(table(spark, schema, rows), [name])
+
+    joined = side("x", left).join(moments.summarize(side("y", right), ["key"], ["y"]), "key")
+    found = moments.pair_moments(joined.withColumn("all", F.lit(0)), "all", ["x"], ["y"]).first()
     xs, ys = zip(*((x, y) for key, x in left for match, y in right if key == match))
     assert found.pairs == len(xs)
     assert found.cov_x_x == pytest.approx(statistics.pvariance(xs), rel=1e-6)

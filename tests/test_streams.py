@@ -12,7 +12,17 @@ from gavelmart.plans.bidding.admission import StoredTables, verdicts
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.tables import load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
-from gavelmart.streaming import activity, admission, clock, listings, queries, sales, sql
+from gavelmart.streaming import (
+    activity,
+    admission,
+    clock,
+    listings,
+    queries,
+    sales,
+    sessions,
+    sql,
+    surges,
+)
 from gavelmart.streaming.runner import watch_table
 from tests import by_hand
 from tests.support import (
@@ -55,15 +65,21 @@ def run_with_stops(spark, replay, folder, monkeypatch):
                     with pytest.raises(StreamingQueryException, match="Stopped"):
                         start(folder).awaitTermination()
                 start(folder).awaitTermination()
-                for name in ("1", ".1.crc"):
-                    Path(folder, "_checkpoint", "commits", name).unlink()
+                _forget_last_batch(Path(folder, "_checkpoint", "commits"))
             start(folder).awaitTermination()
         return Warehouse(spark, folder)
 
     return run
 
 
+def _forget_last_batch(commits: Path) -> None:
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink()
+
+
 def _preludes(start) -> int:
+    """How often a job publishes before its first batch."""
     return int(start.func is listings.ingest_listings)
 
 
@@ -106,9 +122,14 @@ def test_hourly_activity_in_any_order(rough_dir, stream_of, run_with_stops):
     assert_matches_sql(tables.read("hourly_activity"), rough_dir, sql.STREAM_BID_ACTIVITY)
 
 
+def test_surges_keep_sparks_state_across_stops(rough_dir, stream_of, run_with_stops):
+    tables = run_with_stops(partial(surges.bid_surges, stream_of("bid_attempts", IN_SEQ_ORDER)))
+    assert_matches_sql(tables.read("surges"), rough_dir, sql.STREAM_BID_SURGES)
+
+
 def test_sessions_in_any_order(rough_dir, stream_of, run_with_stops):
     attempts = stream_of("bid_attempts", IN_ANY_ORDER)
-    tables = run_with_stops(partial(activity.bidder_sessions, attempts))
+    tables = run_with_stops(partial(sessions.bidder_sessions, attempts))
     assert_matches_sql(tables.read("sessions"), rough_dir, sql.STREAM_BIDDER_SESSIONS)
 
 
@@ -117,7 +138,7 @@ def test_a_late_bid_joins_two_sessions_of_a_running_stream(spark, replay, folder
     attempts = table(spark, schemas.BID_ATTEMPTS, [(n, 7, "u", t) for n, t in enumerate(times)])
     path = replay.add_table("attempts", attempts.withColumn("delivery", F.expr("seq DIV 2")))
     stream = watch_table(spark, path, schemas.BID_ATTEMPTS)
-    running, seen = activity.bidder_sessions(stream, folder, every="100 milliseconds"), []
+    running, seen = sessions.bidder_sessions(stream, folder, every="100 milliseconds"), []
     try:
         for _ in replay.release():
             running.processAllAvailable()
@@ -126,7 +147,7 @@ def test_a_late_bid_joins_two_sessions_of_a_running_stream(spark, replay, folder
     finally:
         running.stop()
     assert len(seen[0]) == 2
-    assert seen[1] == typed(activity.SESSIONS, [("u", times[0], times[1], 3, 1)])
+    assert seen[1] == typed(sessions.SESSIONS, [("u", times[0], times[1], 3, 1)])
 
 
 def test_monthly_sales_in_any_order(spark, rough_dir, stream_of, run_with_stops):

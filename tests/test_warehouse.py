@@ -39,7 +39,7 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, folder)
 
 
 def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, folder, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(warehouse, "MAX_UPSERTS", 3)
     tables, expected = Warehouse(spark, folder), []
     steps = [[(1, "a"), (1, "b"), (2, "c")], [(1, None)], [(1, "d"), (1, "e"), (3, "f")], [], [(2, "g")]]
     for rows in steps:
