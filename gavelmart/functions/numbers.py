@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gavelmart.schemas import MONEY_TOTAL
+from gavelmart.schemas import MONEY, MONEY_TOTAL
 
 
 def ratio(part: Column, whole: Column) -> Column:
@@ -17,7 +17,7 @@ def ratio(part: Column, whole: Column) -> Column:
 def rounded_percent(part: Column, whole: Column) -> Column:
     """`100 * part / whole` for two money totals, to two places with halves away from zero.
 
-    Rounding a decimal quotient would round twice, so this works in whole hundredths of a percent.
+    A decimal quotient is rounded already, so this works in whole hundredths of a percent instead.
     """
     dividend = F.abs(part) * 20000 + F.abs(whole)
     divisor = F.abs(whole) * 2
@@ -36,6 +36,11 @@ def cents(money: Column) -> Column:
     return (money * 100).cast("bigint")
 
 
+def from_cents(number: Column) -> Column:
+    """The reverse of `cents`."""
+    return (number.cast("decimal(20,0)") / 100).cast(MONEY)
+
+
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     """A non-null value, moved to the nearer bound if it lies outside them."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -1,46 +1,31 @@
-"""Deciding bids one after another, where each depends on those accepted before it.
-
-Whether a bid stands depends on the auction's price and on the times and keys that are taken, and
-refused bids take nothing. That can't be written as a window, so each auction's bids are sorted by
-Spark and walked once by a small Arrow function.
+"""Deciding bids in order, even for an auction with too many of them for one task.
 
 A hot auction is cut into consecutive segments, which are walked side by side from a guess at what
 they inherit: the price, the bid count, and those of their times and keys that are taken earlier.
 What they really inherit follows from the outcome, and segments that guessed wrong are walked again
-until none did. Each pass settles at least one more segment, so the result is that of a single walk.
-In practice two or three passes settle all of them, however many there are.
+until none did. Each pass settles at least one more segment, so the result is exactly that of one
+walk. In practice a few passes settle all segments, however many there are.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import all_present
-from gavelmart.functions.numbers import cents
+from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import skew
+from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, is_undecided, walk, with_placed
+from gavelmart.operators.running import earlier_rows
 from gavelmart.schemas import AUCTION_BIDS, MONEY, TEXT, TIME
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.tables import empty_table
 
 _SEGMENT = ["item_id", "_segment"]
+_CLAIM = [*_SEGMENT, "_claim"]
 _STORED_SEGMENT = -1
 
 
-@dataclass(frozen=True)
-class PriceRules:
-    """The rules that read or change an auction's price and count. The two keys always apply."""
-
-    min_amount: bool = False
-    buy_price_closes: bool = False
-    count_bids: bool = False
-    set_price: bool = False
-
-
 def decide_in_order(
     offers: DataFrame,
     order: Sequence[str],
@@ -53,215 +38,119 @@ def decide_in_order(
     Beside a bid's columns, offers carry their auction's stored `currently`, `number_of_bids` and
     `buy_price`, and a `reason` that is set if they are refused already. The reasons given here are
     closed, too_low, dup_time and dup_key; a key that holds a null collides with nothing. `order`
-    names the columns that rank an auction's offers, nulls last. `sized_by` is a cheap table with
-    an `item_id` for every offer and stored bid, from which the hot auctions are found.
+    names the columns that rank an auction's offers, nulls last. Segments are planned from
+    `sized_by`, a cheap table with `item_id` and the first of those for every offer and stored bid.
     """
     if stored_bids is None:
         stored_bids = empty_table(offers.sparkSession, AUCTION_BIDS)
+    as_stored = {"_price": F.col("currently"), "_count": F.col("number_of_bids")}
     hot = skew.find_hot_keys(sized_by, "item_id")
     if hot is None:
-        return _walk_groups(_from_stored_state(offers), stored_bids, ["item_id"], order, rules)
-
-    offers = materialize(offers)
-    undecided = offers.where(_is_undecided())
-    quiet = _from_stored_state(undecided.where(~hot.mask))
-    parts = [
-        offers.where(~_is_undecided()).withColumn("nth", F.lit(None).cast("bigint")),
-        _walk_groups(quiet, stored_bids.where(~hot.mask), ["item_id"], order, rules),
-        _walk_segments(undecided.where(hot.mask), stored_bids.where(hot.mask), hot, order, rules),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-class _Auction:
-    """One auction's state during a walk. Amounts are in cents."""
-
-    def __init__(self, rules: PriceRules):
-        self.rules = rules
-        self.times, self.keys = set(), set()
-        self.accepted = 0
-        self.last_amount = None
-
-    def take(self, user, amount, time) -> None:
-        if time is not None:
-            self.times.add(time)
-        if user is not None and amount is not None:
-            self.keys.add((user, amount))
-
-    def offer(self, user, amount, time, price, count, buy_price) -> str | None:
-        """Accept a bid, or say why not. `price` and `count` are those the walk began with."""
-        rules = self.rules
-        if rules.set_price and self.accepted:
-            price = self.last_amount
-        if price is not None and count is not None:
-            if rules.count_bids:
-                count += self.accepted
-            if rules.buy_price_closes and count != 0 and price == buy_price:
-                return "closed"
-            if rules.min_amount and count >= 0 and (amount <= price if count else amount < price):
-                return "too_low"
-        if time in self.times:
-            return "dup_time"
-        if (user, amount) in self.keys:
-            return "dup_key"
-        self.take(user, amount, time)
-        self.accepted += 1
-        self.last_amount = amount
-        return None
-
-
-def _walk(
-    rules: PriceRules, columns: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    auction = None
-    for batch in batches:
-        reasons, places = [None] * len(batch), [None] * len(batch)
-        flags = (_values(batch[name]) for name in ("_opens", "_taken", "_undecided"))
-        bids = zip(*(_values(batch[name]) for name in ("user_id", "_amount", "bid_time")))
-        states = zip(*(_values(batch[name]) for name in ("_price", "_count", "_buy_price")))
-        for at, (opens, taken, undecided, bid, state) in enumerate(zip(*flags, bids, states)):
-            if opens:
-                auction = _Auction(rules)
-            if taken:
-                auction.take(*bid)
-            elif undecided:
-                reasons[at] = reason = auction.offer(*bid, *state)
-                places[at] = None if reason else auction.accepted
-        decided = {name: batch[name] for name in columns}
-        decided["reason"] = pc.coalesce(batch["reason"], pa.array(reasons, batch["reason"].type))
-        decided["nth"] = pa.array(places, pa.int64())
-        yield pa.record_batch(decided).filter(pc.invert(batch["_taken"]))
-
-
-def _values(column: pa.Array) -> list:
-    """Like `to_pylist`, but many times faster, and with times as integers."""
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.int64())
-    if not (pa.types.is_integer(column.type) and column.null_count):
-        return column.to_numpy(zero_copy_only=False).tolist()
-    values = column.fill_null(0).to_numpy().astype(object)
-    values[column.is_null().to_numpy(zero_copy_only=False)] = None
-    return values.tolist()
-
-
-def _is_undecided() -> Column:
-    return F.col("reason").isNull() & F.col("item_id").isNotNull()
-
-
-def _from_stored_state(offers: DataFrame) -> DataFrame:
-    return offers.withColumns({"_price": F.col("currently"), "_count": F.col("number_of_bids")})
-
-
-def _walk_groups(
-    offers: DataFrame, taken: DataFrame, group: list[str], order: Sequence[str], rules: PriceRules
-) -> DataFrame:
-    """Walk each group from its `_price` and `_count`, with the bids in `taken` already placed."""
-    result = offers.drop("_price", "_count")
-    rows = offers.withColumn("_taken", F.lit(False)).unionByName(
-        taken.withColumn("_taken", F.lit(True)), allowMissingColumns=True
+        rows = with_placed(offers.withColumns(as_stored), stored_bids)
+        return walk(rows, ["item_id"], order, rules)
+
+    # The first walk is final for ordinary auctions, and a first guess for the hot ones.
+    segmented = skew.with_segments(offers, order, sized_by, hot)
+    rows = with_placed(
+        segmented.withColumns({**as_stored, "_guessed": hot.mask & is_undecided()}),
+        stored_bids.where(~hot.mask).withColumn("_segment", F.lit(0)),
     )
-    # The window makes Spark bring each group together, in order, right before the walk.
-    in_order = Window.partitionBy(*group).orderBy(F.desc("_taken"), *map(F.asc_nulls_last, order))
-    prepared = rows.withColumns(
-        {
-            "_opens": F.row_number().over(in_order) == 1,
-            "_undecided": _is_undecided(),
-            "_amount": cents(F.col("amount")),
-            "_price": cents(F.col("_price")),
-            "_buy_price": cents(F.col("buy_price")),
-        }
-    )
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*result.dtypes, ("nth", "bigint")])
-    return prepared.mapInArrow(partial(_walk, rules, result.columns), schema)
+    walked = materialize(walk(rows, _SEGMENT, order, rules))
+    corrected = _correct(walked.where("_guessed"), stored_bids.where(hot.mask), order, rules)
+    return walked.where(~F.col("_guessed")).unionByName(corrected).drop("_segment", "_guessed")
 
 
-def _walk_segments(
-    offers: DataFrame,
-    stored_bids: DataFrame,
-    hot: skew.HotKeys,
-    order: Sequence[str],
-    rules: PriceRules,
+def _correct(
+    guessed: DataFrame, stored_bids: DataFrame, order: Sequence[str], rules: PriceRules
 ) -> DataFrame:
-    count = skew.segment_count(offers.sparkSession, hot.rows)
-    ranges = offers.repartitionByRange(count, "item_id", *map(F.asc_nulls_last, order))
-    segments = materialize(ranges.withColumn("_segment", F.spark_partition_id()))
-    contested = materialize(_contested_claims(segments, stored_bids))
-
-    nothing_accepted = segments.withColumn("nth", F.lit(None).cast("bigint"))
-    inherited = materialize(_inheritance(nothing_accepted, contested, rules))
-    walks: list[tuple[DataFrame, set[int]]] = []
-    stale = set(range(count))
+    """Walk segments again until each has begun from what the ones before it really leave."""
+    offers = guessed.drop("nth").withColumn("reason", F.lit(None).cast(TEXT))
+    contested = materialize(_contested_claims(guessed, stored_bids))
+    decided, walks = guessed, []
+    inherited = materialize(_inheritance(decided, contested, rules))
+    stale = _segments_of(inherited)
     while stale:
-        walked = _walk_from(_only(segments, stale), _only(inherited, stale), order, rules)
+        walked = materialize(_walk_again(offers, inherited, stale, order, rules))
         walks = [(rows, valid - stale) for rows, valid in walks if valid - stale]
-        walks.append((materialize(walked), stale))
+        walks.append((walked, stale))
         decided = reduce(DataFrame.unionByName, (_only(rows, valid) for rows, valid in walks))
-        guessed, inherited = inherited, materialize(_inheritance(decided, contested, rules))
-        stale = _segments_that_differ(guessed, inherited)
+        assumed, inherited = inherited, materialize(_inheritance(decided, contested, rules))
+        stale = _segments_of(_wrong_assumptions(assumed, inherited))
+    numbered = decided.join(inherited.where(F.isnull("_claim")), _SEGMENT)
+    return numbered.withColumn("nth", F.col("nth") + F.col("_before")).select(guessed.columns)
+
 
-    numbered = decided.join(_openings(inherited), _SEGMENT)
-    return numbered.select(*offers.columns, (F.col("nth") + F.col("_before")).alias("nth"))
+def _segments_of(rows: DataFrame) -> set[int]:
+    return {segment for (segment,) in rows.select("_segment").distinct().collect()}
 
 
 def _only(rows: DataFrame, segments: set[int]) -> DataFrame:
     return rows.where(f"_segment IN ({', '.join(map(str, sorted(segments)))})")
 
 
-def _walk_from(
-    segments: DataFrame, inherited: DataFrame, order: Sequence[str], rules: PriceRules
+def _walk_again(
+    offers: DataFrame,
+    inherited: DataFrame,
+    segments: set[int],
+    order: Sequence[str],
+    rules: PriceRules,
 ) -> DataFrame:
-    taken = inherited.where(F.col("_claim").isNotNull()).select(*_SEGMENT, "_claim.*")
-    offers = segments.join(_openings(inherited).drop("_before"), _SEGMENT)
-    return _walk_groups(offers, taken, _SEGMENT, order, rules)
-
-
-def _openings(inherited: DataFrame) -> DataFrame:
-    return inherited.where(F.col("_claim").isNull()).drop("_claim")
+    inherited = _only(inherited, segments)
+    openings = inherited.where(F.isnull("_claim")).select(*_SEGMENT, "_price", "_count")
+    rows = with_placed(
+        _only(offers, segments).join(openings, _SEGMENT),
+        inherited.where("_taken").select(*_SEGMENT, "_claim.*"),
+    )
+    return walk(rows.repartitionById(max(segments) + 1, F.col("_segment")), _SEGMENT, order, rules)
 
 
 def _claims(bids: DataFrame) -> DataFrame:
-    """What each bid would take: its time, and its user with its amount."""
+    """Each bid twice, with a `_claim` on its time and one on its user and amount."""
     no_user, no_amount = F.lit(None).cast(TEXT), F.lit(None).cast(MONEY)
     on_time = F.struct(no_user.alias("user_id"), no_amount.alias("amount"), "bid_time")
     on_key = F.struct("user_id", "amount", F.lit(None).cast(TIME).alias("bid_time"))
     both = F.array(
         F.when(all_present("bid_time"), on_time), F.when(all_present("user_id", "amount"), on_key)
     )
-    return bids.select(*_SEGMENT, F.explode(both).alias("_claim")).where(all_present("_claim"))
+    return bids.withColumn("_claim", F.explode(both)).where(all_present("_claim"))
 
 
-def _contested_claims(segments: DataFrame, stored_bids: DataFrame) -> DataFrame:
-    """The claims of each segment that a stored bid or an earlier segment makes too."""
+def _contested_claims(offers: DataFrame, stored_bids: DataFrame) -> DataFrame:
+    """The claims that several segments make, or one segment and a `stored` bid."""
     stored = stored_bids.withColumn("_segment", F.lit(_STORED_SEGMENT))
     return (
-        _claims(segments)
-        .union(_claims(stored))
-        .distinct()
-        .withColumn("_first", F.min("_segment").over(Window.partitionBy("item_id", "_claim")))
-        .where(F.col("_segment") > F.col("_first"))
+        _claims(offers.select(stored.columns).union(stored))
+        .groupBy("item_id", "_claim")
+        .agg(F.min("_segment").alias("first"), F.max("_segment").alias("last"))
+        .where(F.col("first") < F.col("last"))
+        .select("item_id", "_claim", (F.col("first") == _STORED_SEGMENT).alias("stored"))
     )
 
 
 def _inheritance(decided: DataFrame, contested: DataFrame, rules: PriceRules) -> DataFrame:
-    """For each segment, a row with its opening state and one for each `_claim` taken before it."""
-    claim = ["item_id", "_claim"]
-    holders = (
-        _claims(decided.where(F.col("nth").isNotNull()))
-        .join(contested, claim, "left_semi")
-        .groupBy(*claim)
-        .agg(F.min("_segment").alias("_holder"))
+    """For each segment a row with its opening state, and one for each of its contested claims.
+
+    A claim is `_taken` if it was won before the segment, and `_tried` if the segment had a bid with
+    it whose price was good.
+    """
+    price_was_good = ~certainly(F.col("reason").isin(*PRICE_REASONS))
+    won_before = F.max(F.count("nth") > 0).over(earlier_rows(["item_id", "_claim"], ["_segment"]))
+    claims = (
+        skew.lookup(_claims(decided), contested, ["item_id", "_claim"])
+        .groupBy(_CLAIM)
+        .agg(
+            certainly(F.max("stored") | won_before).alias("_taken"),
+            F.max(price_was_good).alias("_tried"),
+        )
     )
-    is_taken = (F.col("_first") == _STORED_SEGMENT) | (F.col("_holder") < F.col("_segment"))
-    taken = contested.join(holders, claim, "left").where(is_taken).select(*_SEGMENT, "_claim")
-    return _opening_states(decided, rules).unionByName(taken, allowMissingColumns=True)
+    return _openings(decided, rules).unionByName(claims, allowMissingColumns=True)
 
 
-def _opening_states(decided: DataFrame, rules: PriceRules) -> DataFrame:
+def _openings(decided: DataFrame, rules: PriceRules) -> DataFrame:
     outcomes = decided.groupBy(*_SEGMENT, "currently", "number_of_bids", "buy_price").agg(
         F.count("nth").alias("accepted"), F.max_by("amount", "nth").alias("last")
     )
-    earlier = Window.partitionBy("item_id").orderBy("_segment")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_rows(["item_id"], ["_segment"])
     step = int(rules.count_bids)
     opening_count = F.col("number_of_bids") + step * F.col("_before")
     closing_count = opening_count + step * F.col("accepted")
@@ -284,7 +173,8 @@ def _opening_states(decided: DataFrame, rules: PriceRules) -> DataFrame:
     )
 
 
-def _segments_that_differ(guessed: DataFrame, inherited: DataFrame) -> set[int]:
-    rows = guessed.unionByName(inherited).drop("_before")
-    unmatched = rows.groupBy(rows.columns).count().where(F.col("count") == 1)
-    return {segment for (segment,) in unmatched.select("_segment").distinct().collect()}
+def _wrong_assumptions(assumed: DataFrame, inherited: DataFrame) -> DataFrame:
+    """What segments inherit but didn't assume, where that can change their outcome."""
+    compared = [*_CLAIM, "_price", "_count", "_taken"]
+    relevant = inherited.where(F.isnull("_claim") | F.col("_tried"))
+    return relevant.select(compared).subtract(assumed.select(compared))

@@ -1,6 +1,6 @@
-"""Choosing one row for each key.
+"""Choosing one row for each key, and comparing a delivery's keys with stored ones.
 
-The choice is an aggregate rather than a window, so each task reduces its share of a hot key to one
+A choice is an aggregate rather than a window, so each task reduces its share of a hot key to one
 candidate before anything is shuffled.
 """
 
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_of
 from gavelmart.operators.skew import lookup
+from gavelmart.sources.files import input_bytes
+
+_MUCH_LARGER = 4
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
@@ -40,12 +43,19 @@ def mark_first(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
     )
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
-    """The rows that equal no stored row, two nulls counting as equal.
+def narrowed_to(table: DataFrame, delivery: DataFrame, column: str) -> DataFrame:
+    """At least those rows of a stored table whose `column` occurs in a delivery.
 
-    `identity` is a column that is never null. Stored rows are first narrowed to its incoming
-    values, so that a small delivery doesn't shuffle a large table.
+    Spark can't broadcast the preserved side of an outer join, so even a tiny delivery would make it
+    shuffle the whole table. A table that is much the larger is therefore filtered first.
     """
-    related = lookup(stored, rows.select(identity).distinct(), identity, "left_semi")
+    if input_bytes(table) <= _MUCH_LARGER * input_bytes(delivery):
+        return table
+    return lookup(table, delivery.select(column).distinct(), column, "left_semi")
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
+    """The rows that equal no stored row, two nulls counting as equal. `identity` is never null."""
     same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns)
-    return rows.alias("new").join(related.alias("stored"), same, "left_anti")
+    related = narrowed_to(stored, rows, identity).alias("stored")
+    return rows.alias("new").join(related, same, "left_anti")

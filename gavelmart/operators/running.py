@@ -11,12 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gavelmart.functions.times import as_instant
 from gavelmart.operators import skew
-from gavelmart.schemas import TIME
-
-# This bounds both the cut points in the plan and the summary rows that one key can have.
-_MAX_SEGMENTS = 2**16
 
 
 @dataclass(frozen=True)
@@ -28,6 +23,14 @@ class Running:
     over_segment: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def so_far(self, inherited: Column, frame: WindowSpec) -> Column:
+        """The figure over the rows of a window frame and those that `inherited` stands for."""
+        return self.combine(inherited, self.over_frame(self.value).over(frame))
+
+    def handed_on(self, order: Column, frame: WindowSpec) -> Column:
+        """In an aggregate by segment: the figure over the segments of a window frame."""
+        return self.over_frame(self.over_segment(self.value, order)).over(frame)
+
 
 def greatest(value: Column) -> Running:
     """The greatest non-null value; null if there is none."""
@@ -63,62 +66,35 @@ def with_earlier(
 ) -> DataFrame:
     """Add to each row the `figures` of the rows before it that have its `key`.
 
-    `order` must tell a key's rows apart and start with a number or a time; neither may be null.
+    `order` must tell a key's rows apart, and neither of them may be null.
     Without a key, the whole table is one sequence. Segments are planned from a scan of `rows`, or
     of `sized_by`, a cheaper table with at least the same values of the key and first order column.
     """
-    keys = [] if key is None else [key]
-    segmented = _with_segments(rows, key, order[0], rows if sized_by is None else sized_by)
-    if segmented is None:
-        frame = _earlier(keys, order)
+    sized_by = rows if sized_by is None else sized_by
+    hot = None if key is None else skew.find_hot_keys(sized_by, key)
+    if key is not None and hot is None:
+        frame = earlier_rows([key], order)
         return rows.withColumns(
-            {
-                name: figure.combine(F.lit(None), figure.over_frame(figure.value).over(frame))
-                for name, figure in figures.items()
-            }
+            {name: figure.so_far(F.lit(None), frame) for name, figure in figures.items()}
         )
 
+    keys = [] if key is None else [key]
     segment = [*keys, "_segment"]
+    segmented = skew.with_segments(rows, order, sized_by, hot)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    summaries = segmented.groupBy(*segment).agg(
-        *(figure.over_segment(figure.value, place).alias(name) for name, figure in figures.items())
-    )
-    inherited = summaries.select(
-        *segment,
-        *(
-            figure.over_frame(F.col(name)).over(_earlier(keys, ["_segment"])).alias(f"_{name}")
-            for name, figure in figures.items()
-        ),
+    before = earlier_rows(keys, ["_segment"])
+    inherited = segmented.groupBy(*segment).agg(
+        *(figure.handed_on(place, before).alias(f"_{name}") for name, figure in figures.items())
     )
-    frame = _earlier(segment, order)
+    if hot is not None:
+        inherited = inherited.where(hot.mask)
+    frame = earlier_rows(segment, order)
     return segmented.join(inherited, segment, "left").select(
         *rows.columns,
-        *(
-            figure.combine(F.col(f"_{name}"), figure.over_frame(figure.value).over(frame)).alias(
-                name
-            )
-            for name, figure in figures.items()
-        ),
+        *(figure.so_far(F.col(f"_{name}"), frame).alias(name) for name, figure in figures.items()),
     )
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window of all rows before the current one that share its keys."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_segments(
-    rows: DataFrame, key: str | None, order: str, sized_by: DataFrame
-) -> DataFrame | None:
-    """`rows` with a `_segment` that rises with `order` in hot groups; None if no group is hot."""
-    position = as_instant(F.col(order)) if rows.schema[order].dataType == TIME else F.col(order)
-    if key is None:
-        row_count = sized_by.count()
-    else:
-        hot = skew.find_hot_keys(sized_by, key)
-        if hot is None:
-            return None
-        row_count, position = hot.rows, F.when(hot.mask, position)
-    # Segments are hashed to tasks, which evens out only if each task gets several.
-    parts = min(4 * skew.segment_count(rows.sparkSession, row_count), _MAX_SEGMENTS)
-    cuts = skew.cut_points(sized_by, position, parts, row_count)
-    return skew.with_range_number(rows, "_segment", position, cuts)

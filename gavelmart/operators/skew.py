@@ -11,13 +11,20 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from gavelmart.functions.nulls import certainly
+from gavelmart.functions.times import as_instant
+from gavelmart.schemas import TIME
+from gavelmart.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.gavelmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
 
-_PROBES_PER_SEGMENT = 200
+# This bounds the hot keys, the cut points in a plan and the summary rows of one key.
+MAX_SEGMENTS = 2**17
+
+_PROBES_PER_SEGMENT = 100
 
 
 @dataclass(frozen=True)
@@ -52,31 +59,14 @@ def lookup(
     return joined.drop("_route")
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows up to which a key is always left to one task."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def max_segments(spark: SparkSession) -> int:
-    """The most segments worth making: several for each task of a shuffle."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return 8 * max(partitions, spark.sparkContext.defaultParallelism)
-
-
-def segment_count(spark: SparkSession, rows: int) -> int:
-    """Enough segments to keep each small and every core busy."""
-    wanted = max(math.ceil(rows / hot_key_rows(spark)), spark.sparkContext.defaultParallelism)
-    return min(wanted, max_segments(spark))
-
-
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     """The values of `column`, null included, that need splitting; None if there are none.
 
-    A hot value holds more than one part in `max_segments` of the rows, so fewer than that many
-    values are ever collected, however large the input.
+    A hot value has more rows than the setting `spark.gavelmart.hotKeyRows`, and more than one
+    segment's share of all rows. So fewer than `MAX_SEGMENTS` values are ever collected.
     """
     spark = rows.sparkSession
-    floor = hot_key_rows(spark)
+    floor = _hot_key_rows(spark)
     fraction = min(1.0, _PROBES_PER_SEGMENT / floor)
     sizes = (
         rows.select(column)
@@ -84,7 +74,7 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
         .groupBy(column)
         .agg((F.count("*") / fraction).alias("size"))
     )
-    fair_share = sizes.agg(F.sum("size") / max_segments(spark)).scalar()
+    fair_share = sizes.agg(F.sum("size") / _most_segments(spark)).scalar()
     hot = sizes.where(F.col("size") > F.greatest(F.lit(floor), fair_share)).collect()
     if not hot:
         return None
@@ -92,6 +82,28 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     return HotKeys(column, values, math.ceil(sum(counts)))
 
 
+def with_segments(
+    rows: DataFrame, order: Sequence[str], sized_by: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add a `_segment` that never falls as `order` rises, and cuts the rows into small parts.
+
+    Given `hot` keys, only their rows are cut, and all others are in segment 0. An order that starts
+    with a number or a time is cut at values found in `sized_by`, which costs no shuffle. Any other
+    is range-partitioned once.
+    """
+    row_count = sized_by.count() if hot is None else hot.rows
+    is_cut = F.lit(True) if hot is None else hot.mask
+    parts = _segment_count(rows.sparkSession, row_count)
+    first, kind = F.col(order[0]), rows.schema[order[0]].dataType
+    if kind == TIME or isinstance(kind, NumericType):
+        position = F.when(is_cut, as_instant(first) if kind == TIME else first)
+        cuts = cut_points(sized_by, position, parts, row_count)
+        return with_range_number(rows, "_segment", position, cuts)
+    ranges = rows.where(is_cut).repartitionByRange(parts, *map(F.asc_nulls_last, order))
+    numbered = materialize(ranges.withColumn("_segment", F.spark_partition_id()))
+    return numbered.union(rows.where(~is_cut).withColumn("_segment", F.lit(0)))
+
+
 def cut_points(rows: DataFrame, position: Column, parts: int, row_count: int) -> list[float]:
     """Rising values of the number `position` that cut the rows into about equal parts."""
     if parts < 2:
@@ -99,7 +111,7 @@ def cut_points(rows: DataFrame, position: Column, parts: int, row_count: int) ->
     fraction = min(1.0, _PROBES_PER_SEGMENT * parts / max(row_count, 1))
     shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
     probes = rows.select(position.cast("double").alias("position")).sample(fraction, seed=0)
-    cuts = probes.agg(F.percentile_approx("position", shares, 20 * parts)).first()[0]
+    cuts = probes.agg(F.percentile_approx("position", shares, 10 * parts)).first()[0]
     return sorted({cut for cut in cuts or [] if math.isfinite(cut)})
 
 
@@ -115,3 +127,19 @@ def with_range_number(rows: DataFrame, name: str, position: Column, cuts: list[f
     )
     placed = rows.withColumn("_position", F.coalesce(position.cast("double"), F.lit(-math.inf)))
     return ranges.transform(placed).select(*rows.columns, F.col("_range").cast("int").alias(name))
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _most_segments(spark: SparkSession) -> int:
+    """Several segments for each task of a shuffle; more would gain nothing."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(8 * max(partitions, spark.sparkContext.defaultParallelism), MAX_SEGMENTS)
+
+
+def _segment_count(spark: SparkSession, rows: int) -> int:
+    """Segments are hashed to tasks, which evens out only if each core gets several."""
+    wanted = max(math.ceil(rows / _hot_key_rows(spark)), 4 * spark.sparkContext.defaultParallelism)
+    return min(wanted, _most_segments(spark))

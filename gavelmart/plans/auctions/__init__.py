@@ -1 +1 @@
-"""Questions about the stored auction tables: counts, market reports, audits and the trade network."""
+"""The stored auction tables: headline figures, market reports, audits and the trade network."""

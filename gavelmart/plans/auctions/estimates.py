@@ -1,4 +1,4 @@
-"""Estimates over the incoming bids from mergeable sketches, whose size doesn't follow the data's."""
+"""Estimates over the incoming bids from mergeable sketches of a bounded size."""
 
 import math
 from collections.abc import Mapping
@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
-from gavelmart.functions.numbers import cents
+from gavelmart.functions.numbers import cents, from_cents
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.market import filings
-from gavelmart.schemas import MONEY
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2**14 registers give a HyperLogLog sketch a standard error of about 0.8%.
 _HLL_BITS = 14
-# A KLL sketch of this size misplaces a value by about a thousandth of the rows.
+# KLL sketches of these sizes rarely misplace a value by more than 0.1% and 0.04% of the rows.
 _KLL_SIZE = 2400
+_FINE_KLL_SIZE = 8000
 
 
 def approx_bidders_per_category(attempts: DataFrame, categories: DataFrame) -> DataFrame:
@@ -58,51 +58,52 @@ def approx_bid_quantiles(
             F.kll_merge_agg_bigint("amounts", _KLL_SIZE).alias("amounts"),
         )
     )
-    found = {
-        name: F.kll_sketch_get_quantile_bigint("amounts", F.lit(share)).cast("decimal(20,0)") / 100
+    found = (
+        from_cents(F.kll_sketch_get_quantile_bigint("amounts", F.lit(share))).alias(name)
         for name, share in quantiles.items()
-    }
-    return per_category.select(
-        "category", "offers", *(amount.cast(MONEY).alias(name) for name, amount in found.items())
     )
+    return per_category.select("category", "offers", *found)
 
 
 def approx_heavy_hitters(attempts: DataFrame, share: float = 0.001) -> DataFrame:
-    """The auctions and users with about `share` or more of all attempts, and their estimated counts.
+    """The auctions and users with about `share` or more of all attempts, with estimated counts.
 
-    Every key with that share appears, none with less than half of it, and a count is off by less
-    than half the share. Keys are hashed into lanes, each with a frequent-items sketch of its own,
-    so neither the keys nor the merging of sketches end up in one place.
+    Each input partition reports only its most frequent keys, and those counts are added up. What
+    that and the sketch miss is less than a quarter of `share`, so every key with the share appears
+    and none with under half of it.
     """
-    tracked = math.ceil(16 / share)
     keys = attempts.select(
         F.col("item_id").cast("string").alias("item"), F.col("user_id").alias("user")
-    ).unpivot([], ["item", "user"], "kind", "key_text")
-    lanes = (
-        keys.where(all_present("key_text"))
-        .groupBy("kind", F.shiftright(F.hash("key_text"), 28).alias("lane"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k(key_text, {math.ceil(2 / share)}, {tracked})").alias("top"),
-        )
-    )
-    totals = lanes.groupBy("kind").agg(
-        F.sum("rows").alias("total"), F.collect_list("top").alias("tops")
     )
+    totals = keys.agg(F.map_from_arrays(F.lit(keys.columns), F.array(*map(F.count, keys.columns))))
+    frequent = F.expr(f"approx_top_k(key_text, {math.ceil(8 / share)}, {math.ceil(24 / share)})")
     return (
-        totals.select("kind", "total", F.inline(F.flatten("tops")).alias("key_text", "attempts"))
-        .where(F.col("attempts") >= F.col("total") * (0.75 * share))
-        .drop("total")
+        keys.unpivot([], keys.columns, "kind", "key_text")
+        .where(all_present("key_text"))
+        .groupBy("kind", F.spark_partition_id())
+        .agg(frequent.alias("frequent"))
+        .select("kind", F.inline("frequent").alias("key_text", "seen"))
+        .groupBy("kind", "key_text")
+        .agg(F.sum("seen").alias("attempts"))
+        .where(F.col("attempts") >= 0.75 * share * totals.scalar()[F.col("kind")])
     )
 
 
 def approx_range_boundaries(attempts: DataFrame, ranges: int = 16) -> DataFrame:
     """Amounts that cut the attempts into nearly equal ranges, and the exact rows up to each."""
     amounts = attempts.select("amount").where(all_present("amount"))
-    shares = [number / ranges for number in range(1, ranges)]
-    cuts = amounts.agg(F.percentile_approx("amount", shares, 4000)).scalar()
-    rows_up_to = [F.count_if(F.col("amount") <= cuts[at]) for at in range(ranges - 1)]
-    counted = amounts.agg(F.array(rows_up_to).alias("counts"))
+    shares = F.lit([number / ranges for number in range(1, ranges)])
+    # Sketches are merged in two steps, so that no task has to take one from every input partition.
+    merged = (
+        amounts.groupBy(F.shiftright(F.spark_partition_id(), 10))
+        .agg(F.kll_sketch_agg_bigint(cents(F.col("amount")), _FINE_KLL_SIZE).alias("sketch"))
+        .agg(F.kll_merge_agg_bigint("sketch", _FINE_KLL_SIZE).alias("sketch"))
+        .where(F.kll_sketch_get_n_bigint("sketch") > 0)
+    )
+    in_cents = F.kll_sketch_get_quantile_bigint("sketch", shares)
+    cuts = merged.select(F.transform(in_cents, from_cents)).scalar()
+    rows_up_to = [F.count_if(F.col("amount") <= F.col("cuts")[at]) for at in range(ranges - 1)]
+    counted = amounts.withColumn("cuts", cuts).agg(F.array(rows_up_to).alias("counts"))
     return counted.select("counts", F.posexplode(cuts).alias("at", "amount")).select(
         (F.col("at") + 1).alias("boundary_no"), "amount", F.get("counts", "at").alias("rows_up_to")
     )

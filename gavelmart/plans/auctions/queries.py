@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelmart.plans.auctions import baskets, counts, estimates, history, integrity, market, network
-from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.sources.scratch import working_folder
-from gavelmart.sources.tables import load_table, load_tables
+from gavelmart.sources.tables import load_entities, load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
 
 
@@ -46,9 +45,14 @@ def categories_with_high_bid(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.categories_with_high_bid(*tables)
 
 
+def marketplace_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All seven headline figures of the stored tables in one row."""
+    return counts.headline_report(*load_entities(spark, data_dir).values())
+
+
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated or incomplete primary keys in the four auction tables."""
-    return integrity.audit_primary_keys(_entities(spark, data_dir))
+    return integrity.audit_primary_keys(load_entities(spark, data_dir))
 
 
 def audit_unique_bid_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def audit_unique_bid_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the orphan rows on the four links between the auction tables, and return them."""
-    violations = integrity.audit_foreign_keys(_entities(spark, data_dir))
+    violations = integrity.audit_foreign_keys(load_entities(spark, data_dir))
     return Warehouse(spark, working_folder(spark, "audit")).publish("orphans", violations)
 
 
@@ -141,7 +145,3 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_range_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts that cut the incoming bids into sixteen nearly equal ranges."""
     return estimates.approx_range_boundaries(load_table(spark, data_dir, "bid_attempts"))
-
-
-def _entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {entity: load_table(spark, data_dir, table) for entity, table in ENTITY_TABLES.items()}

@@ -2,7 +2,7 @@
 
 USER_COUNT = "SELECT count(*) AS users FROM auction_users"
 
-USERS_IN_LOCATION = "SELECT count(*) FILTER (user_location = 'New York') AS users FROM auction_users"
+USERS_IN_LOCATION = f"{USER_COUNT} WHERE user_location = 'New York'"
 
 ITEMS_WITH_N_CATEGORIES = """
 WITH filed AS (SELECT item_id, count(DISTINCT category) AS n FROM auction_categories GROUP BY ALL)
@@ -32,6 +32,14 @@ SELECT count(DISTINCT category) AS categories
 FROM auction_categories SEMI JOIN (FROM auction_bids WHERE amount > 100) USING (item_id)
 """
 
+MARKETPLACE_REPORT = f"""
+SELECT ({USER_COUNT}) AS users, ({USERS_IN_LOCATION}) AS users_in_location,
+       ({ITEMS_WITH_N_CATEGORIES}) AS four_category_items,
+       (SELECT item_id FROM ({HIGHEST_PRICED_ITEM})) AS top_item_id,
+       ({HIGH_RATED_SELLERS}) AS high_rated_sellers, ({SELLERS_WHO_BID}) AS sellers_who_bid,
+       ({CATEGORIES_WITH_HIGH_BID}) AS high_bid_categories
+"""
+
 AUDIT_PRIMARY_KEYS = """
 WITH keyed AS (
     SELECT 'item' AS entity, item_id, item_id IS NULL AS has_null FROM auctions
@@ -93,7 +101,8 @@ WITH bids AS ({_COMPLETE_BIDS}), flags AS (
     LEFT JOIN bids AS earlier ON earlier.item_id = bid.item_id AND earlier.bid_time < bid.bid_time
     GROUP BY ALL
 )
-FROM flags WHERE before_start OR after_end OR self_bid OR below_opening OR not_rising OR after_purchase
+FROM flags
+WHERE before_start OR after_end OR self_bid OR below_opening OR not_rising OR after_purchase
 """
 
 RECONCILE_AUCTION_COUNTERS = f"""

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, first_true
-from gavelmart.operators.bid_order import PriceRules, decide_in_order
+from gavelmart.operators.bid_order import decide_in_order
+from gavelmart.operators.bid_walk import PriceRules
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.plans.bidding.clock import CLOCK_START, with_clock_time
@@ -74,6 +76,15 @@ class StoredTables:
         time = database.read("clock").first()[0] if "clock" in database else CLOCK_START
         return cls(*map(database.read, _STORED), time)
 
+    def concerning(self, attempts: DataFrame) -> "StoredTables":
+        """The part of the state that can matter to some attempts, or more."""
+        return StoredTables(
+            narrowed_to(self.auctions, attempts, "item_id"),
+            narrowed_to(self.users, attempts, "user_id"),
+            narrowed_to(self.bids, attempts, "item_id"),
+            self.clock_time,
+        )
+
 
 def decide(
     attempts: DataFrame, ticks: DataFrame | None, stored: StoredTables, rules: Rules = ALL_RULES
@@ -86,13 +97,13 @@ def decide(
     bids needn't match the clock.
     """
     attempts = attempts.select(BID_ATTEMPTS.names)
-    bid_on = attempts.select("item_id").distinct()
+    stored = stored.concerning(attempts)
     decided = decide_in_order(
         _screen(attempts, ticks, stored, rules),
         ["seq"],
         rules.on_price,
-        sized_by=attempts.select("item_id").union(stored.bids.select("item_id")),
-        stored_bids=lookup(stored.bids.select(AUCTION_BIDS.names), bid_on, "item_id", "left_semi"),
+        sized_by=attempts.unionByName(stored.bids, allowMissingColumns=True),
+        stored_bids=stored.bids.select(AUCTION_BIDS.names),
     )
     accepted = F.col("reason").isNull()
     count = F.col("number_of_bids") + (F.col("nth") if rules.count_bids else 0)

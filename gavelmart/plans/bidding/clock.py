@@ -49,7 +49,8 @@ def with_clock_time(
     merged = events.withColumn("is_tick", F.lit(False)).unionByName(
         ticks.select("seq", "tick_time", F.lit(True).alias("is_tick")), allowMissingColumns=True
     )
-    figure, or_start = (running.greatest, F.greatest) if forward_only else (running.latest, F.coalesce)
+    figure = running.greatest if forward_only else running.latest
+    or_start = F.greatest if forward_only else F.coalesce
     stamped = running.with_earlier(
         merged, None, ["seq", "is_tick"], {"set_to": figure(F.col("tick_time"))}
     )

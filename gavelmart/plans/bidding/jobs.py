@@ -1,10 +1,12 @@
 """Jobs that decide incoming bids and publish what follows from them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
-from gavelmart.operators.skew import lookup
+from gavelmart.operators.skew import cut_points, lookup
 from gavelmart.plans.bidding import admission
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
 from gavelmart.plans.bidding.clock import final_clock
@@ -29,22 +31,28 @@ def admit_bids(
 
 
 def apply_delivery(
-    database: Warehouse,
-    delivery: str,
-    attempts: DataFrame,
-    ticks: DataFrame,
-    rules: Rules = ALL_RULES,
+    database: Warehouse, attempts: DataFrame, ticks: DataFrame, rules: Rules = ALL_RULES
 ) -> bool:
-    """Decide a named delivery against a database, and apply it unless that was done before.
+    """Decide the next attempts and ticks against a database, and apply them to it.
 
     The new bids, the auctions' prices and counts, the clock and the refused attempts are published
-    in one step with the delivery's name. Returns whether there was anything to do.
+    in one step with the greatest `seq` so far. A delivery that is repeated, in whole or in part,
+    thus places no bid twice. Returns whether there was anything new, and raises `ValueError` if
+    the delivery has undecided attempts that later ones have overtaken.
     """
-    source = f"bid delivery {delivery}"
-    if database.has_applied(source):
+    if "last_seq" in database.properties:
+        is_new = F.col("seq") > int(database.properties["last_seq"])
+        repeated = attempts.where(~is_new)
+        overtaken = repeated.join(admission.verdicts(database), "seq", "left_anti")
+        if not (repeated.isEmpty() or overtaken.isEmpty()):
+            raise ValueError("deliveries must be applied in the order of their seq")
+        attempts, ticks = attempts.where(is_new), ticks.where(is_new)
+    last_seq = attempts.select("seq").union(ticks.select("seq")).agg(F.max("seq")).first()[0]
+    if last_seq is None:
         return False
     stored = StoredTables.published(database)
-    with database.change(source) as change:
+    with database.change() as change:
+        change.properties["last_seq"] = str(last_seq)
         decided = admission.decide(attempts, ticks, stored, rules)
         change.append("accepted_bids", decided, quarantine="refused_attempts")
         change.replace("clock", final_clock(ticks, stored.clock_time, rules.forward_only_clock))
@@ -57,6 +65,25 @@ def apply_delivery(
     return True
 
 
+def apply_in_deliveries(
+    database: Warehouse,
+    attempts: DataFrame,
+    ticks: DataFrame,
+    deliveries: int,
+    rules: Rules = ALL_RULES,
+) -> None:
+    """Apply a backlog in consecutive ranges of `seq` of about equal size.
+
+    Each range is published on its own, so a rerun after a stop goes on where that left off.
+    """
+    seq = F.col("seq")
+    for cut in cut_points(attempts, seq, deliveries, attempts.count()):
+        arrived = seq <= math.floor(cut)
+        apply_delivery(database, attempts.where(arrived), ticks.where(arrived), rules)
+        attempts, ticks = attempts.where(~arrived), ticks.where(~arrived)
+    apply_delivery(database, attempts, ticks, rules)
+
+
 def bidding_summary(database: Warehouse) -> DataFrame:
     """Each auction's price and count, with the bids admitted to it and all bids it now holds."""
     counts = {"accepted": "accepted_bids", "bid_rows": "auction_bids"}

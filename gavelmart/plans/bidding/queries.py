@@ -1,15 +1,10 @@
 """The bidding jobs, run on a folder of tables."""
 
-import math
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gavelmart.operators.skew import cut_points
 from gavelmart.plans.bidding import attempts as incoming
-from gavelmart.plans.bidding import clock, jobs
-from gavelmart.plans.bidding.admission import Rules, StoredTables
+from gavelmart.plans.bidding import clock, jobs, oversight
+from gavelmart.plans.bidding.admission import Rules, StoredTables, decide
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
@@ -44,14 +39,24 @@ def apply_admitted_bids(spark: SparkSession, data_dir: str, deliveries: int = 2)
     database = Warehouse(spark, working_folder(spark, "database")).seed(
         auctions=stored.auctions, auction_users=stored.users, auction_bids=stored.bids
     )
-    seq = F.col("seq")
-    cuts = [math.floor(cut) for cut in cut_points(attempts, seq, deliveries, attempts.count())]
-    for first, end in pairwise([None, *cuts, None]):
-        within = (F.lit(True) if first is None else seq >= first) & (end is None or seq < end)
-        jobs.apply_delivery(database, f"{first} to {end}", attempts.where(within), ticks.where(within))
+    jobs.apply_in_deliveries(database, attempts, ticks, deliveries)
     return jobs.bidding_summary(database)
 
 
+def daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's incoming bids divide among the verdicts."""
+    attempts, ticks = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")
+    return oversight.daily_verdicts(decide(attempts, ticks, StoredTables.load(spark, data_dir)))
+
+
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts that would change if the clock could go back and buy prices closed nothing."""
+    attempts, ticks = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")
+    stored = StoredTables.load(spark, data_dir)
+    proposed = Rules.without(["forward_only_clock", "buy_price_closes"])
+    return oversight.rule_change_impact(attempts, ticks, stored, proposed)
+
+
 def update_price_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the auctions with all complete attempts rolled in, and return prices and counts."""
     updated = jobs.roll_in_bids(*load_tables(spark, data_dir, "auctions", "bid_attempts"))

@@ -20,34 +20,38 @@ from gavelmart.plans.ingest import shredding
 from gavelmart.plans.ingest.loading import refuse_key_conflicts
 from gavelmart.plans.ingest.merging import merge_rows
 from gavelmart.schemas import ENTITY_TABLES, MONEY_TOTAL
-from gavelmart.sources.documents import read_delivery
+from gavelmart.sources.documents import Documents, read_delivery
 from gavelmart.sources.tables import one_row
 from gavelmart.sources.warehouse import Change, Warehouse
 
 
-def build_auction_tables(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
-    """Replace the tables in `output_dir` by those of the documents in `input_dir`."""
-    delivery = read_delivery(spark, input_dir)
+def build_auction_tables(spark: SparkSession, documents: Documents, output_dir: str) -> Warehouse:
+    """Replace the tables in `output_dir` by those of a folder or table of documents."""
+    delivery = read_delivery(spark, documents)
     database = Warehouse(spark, output_dir)
     with database.change() as change:
+        change.clear()
         change.replace("unreadable_files", delivery.unreadable_files)
         change.replace("set_aside_listings", shredding.set_aside(delivery.listings))
         _load(change, delivery.listings, refusals={})
     return database
 
 
-def build_constrained_database(spark: SparkSession, input_dir: str, output_dir: str) -> Warehouse:
+def build_constrained_database(
+    spark: SparkSession, documents: Documents, output_dir: str
+) -> Warehouse:
     """A stricter build that is ready for bidding, with a `clock` and a table of `orphans`.
 
     A listing must say where its seller is, an auction must end after it starts, and a stated bid
     count of zero is believed. Orphans are reported but stay loaded.
     """
-    delivery = read_delivery(spark, input_dir)
+    delivery = read_delivery(spark, documents)
     located = all_present("Location", "Country")
     unplaced = shredding.set_aside(delivery.listings, F.when(~located, "no_location"))
     bids = F.when(~F.col("Number_of_Bids").eqNullSafe("0"), F.col("Bids"))
     database = Warehouse(spark, output_dir)
     with database.change() as change:
+        change.clear()
         change.replace("unreadable_files", delivery.unreadable_files)
         change.replace("set_aside_listings", unplaced)
         change.replace("clock", one_row(spark, time_literal(CLOCK_START).alias("clock_time")))
@@ -61,19 +65,19 @@ def build_constrained_database(spark: SparkSession, input_dir: str, output_dir:
     return database
 
 
-def report_from_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def report_from_files(spark: SparkSession, documents: Documents, output_dir: str) -> DataFrame:
     """Build the tables, then publish and return the marketplace's `headline_report`."""
-    database = build_auction_tables(spark, input_dir, output_dir)
+    database = build_auction_tables(spark, documents, output_dir)
     report = counts.headline_report(*(database.read(table) for table in ENTITY_TABLES.values()))
     return database.publish("headline_report", report)
 
 
-def merge_listings(database: Warehouse, input_dir: str) -> DataFrame:
+def merge_listings(database: Warehouse, documents: Documents) -> DataFrame:
     """Upsert a delivery into `auctions`, and return that table with each row's `outcome`.
 
     Listings carry no date of their own, so a snapshot counts as newer only if it has more bids.
     """
-    delivery = read_delivery(database.spark, input_dir)
+    delivery = read_delivery(database.spark, documents)
     snapshots = shredding.shred_items(delivery.listings)
     most_bids = [F.isnull("number_of_bids"), -F.col("number_of_bids").cast("bigint")]
     newest = first_per_key(

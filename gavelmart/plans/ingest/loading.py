@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import nulls_last
-from gavelmart.operators.bid_order import PriceRules, decide_in_order
+from gavelmart.operators.bid_order import decide_in_order
+from gavelmart.operators.bid_walk import PriceRules
 from gavelmart.operators.keys import mark_first
 from gavelmart.plans.auctions.integrity import PRIMARY_KEYS
 from gavelmart.schemas import AUCTIONS

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
 
@@ -26,7 +27,8 @@ def merge_rows(
     or kept.
     """
     current = database.read(table)
-    stored = current.select(key, F.struct(*current.columns).alias("stored"))
+    whole_row = F.struct(*current.columns).alias("stored")
+    stored = narrowed_to(current, incoming, key).select(key, whole_row)
     outcome = F.when(F.isnull(f"stored.{key}"), "inserted").when(supersedes, "updated")
     with database.change() as change:
         for name, rows in quarantine.items():

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.records import DIALECTS
-from gavelmart.plans.ingest import database, intake, shredding, staging
+from gavelmart.plans.bidding.jobs import apply_delivery, bidding_summary
+from gavelmart.plans.ingest import database, intake, repair, shredding, staging
 from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.session import run_together
 from gavelmart.sources import replay
 from gavelmart.sources.delimited import read_records
 from gavelmart.sources.documents import listings_of, parse_documents, read_delivery
 from gavelmart.sources.scratch import working_folder
-from gavelmart.sources.tables import load_table
+from gavelmart.sources.tables import load_entities, load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
 
 
@@ -34,6 +35,19 @@ def build_constrained_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.load_summary(database.build_constrained_database(spark, *folders))
 
 
+def bid_on_built_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the strict database from the documents, then apply all incoming bids to it."""
+    folders = _document_folder(spark, data_dir), working_folder(spark, "database")
+    built = database.build_constrained_database(spark, *folders)
+    apply_delivery(built, *load_tables(spark, data_dir, "bid_attempts", "clock_ticks"))
+    return bidding_summary(built)
+
+
+def repair_auction_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write copies of the stored tables that meet every constraint, and count what was refused."""
+    return repair.repair_tables(load_entities(spark, data_dir), working_folder(spark, "database"))
+
+
 def auction_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the documents to the seven headline figures in one run."""
     folders = _document_folder(spark, data_dir), working_folder(spark, "database")

@@ -17,14 +17,16 @@ from gavelmart.plans.ingest.loading import refuse_key_conflicts
 from gavelmart.plans.ingest.merging import merge_rows
 from gavelmart.schemas import AUCTION_USERS, ENTITY_TABLES, STAGING_RECORDS
 from gavelmart.sources.delimited import format_records, parse_records, read_records
-from gavelmart.sources.documents import read_delivery
+from gavelmart.sources.documents import Documents, read_delivery
 from gavelmart.sources.warehouse import Warehouse
 
 
-def convert_documents(spark: SparkSession, input_dir: str, output_dir: str, dialect: str) -> None:
+def convert_documents(
+    spark: SparkSession, documents: Documents, output_dir: str, dialect: str
+) -> None:
     """Replace the load files in `output_dir` by the sorted, distinct records of the documents."""
     form = dialect_named(dialect)
-    delivery = read_delivery(spark, input_dir)
+    delivery = read_delivery(spark, documents)
     with Warehouse(spark, output_dir).change() as change:
         change.replace("unreadable_files", delivery.unreadable_files)
         for entity, rows in shredding.shred(delivery.listings).items():
@@ -64,6 +66,7 @@ def load_files(
     form = dialect_named(dialect)
     database = Warehouse(spark, output_dir)
     with database.change() as change:
+        change.clear()
         for entity, table in ENTITY_TABLES.items():
             records = read_records(spark, input_dir, entity, terminator)
             checked = _check_records(records, entity, form)

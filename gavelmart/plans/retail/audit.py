@@ -15,7 +15,7 @@ def audit_retail_tables(
         F.count_distinct("dept").alias("departments"),
         F.count_if(F.col("weeklysales").isNull()).alias("nulls"),
     )
-    measured = store_weeks.select("store", "weekdate").distinct().withColumn("measured", F.lit(True))
+    measured = store_weeks.groupBy("store", "weekdate").agg(F.lit(True).alias("measured"))
 
     def rows_without(column: str) -> Column:
         return F.sum(F.when(F.col(column).isNull(), F.col("rows")).otherwise(0))

@@ -39,11 +39,23 @@ def full_coverage_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.full_coverage_stores(load_table(spark, data_dir, "weekly_sales"))
 
 
+def full_coverage_stores_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coverage report in its first layout, where `store` is a row's number of full months."""
+    sales = load_table(spark, data_dir, "weekly_sales")
+    return reports.full_coverage_stores(sales, as_written=True)
+
+
 def sales_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How temperature, fuel price, price index and unemployment each go with sales."""
     return reports.sales_correlations(*load_tables(spark, data_dir, "weekly_sales", "store_weeks"))
 
 
+def sales_correlations_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation report as it was first issued, with fuel price under the label CPI too."""
+    sales, store_weeks = load_tables(spark, data_dir, "weekly_sales", "store_weeks")
+    return reports.sales_correlations(sales, store_weeks, reports.CONDITIONS_AS_WRITTEN)
+
+
 def major_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments that make at least 5% of sales in at least three stores."""
     return reports.major_departments(load_table(spark, data_dir, "weekly_sales"))

@@ -15,7 +15,7 @@ from gavelmart.functions.numbers import ratio, repeatable_sum, rounded_percent
 from gavelmart.operators.moments import centred, covariance_name, pair_moments, summarize
 from gavelmart.operators.ranking import extremes
 from gavelmart.operators.skew import lookup
-from gavelmart.schemas import MONEY_TOTAL
+from gavelmart.schemas import COUNT, MONEY_TOTAL
 
 # The label that the correlation report gives to each column of store_weeks.
 CONDITIONS = {
@@ -24,6 +24,8 @@ CONDITIONS = {
     "CPI": "cpi",
     "UnemploymentRate": "unemploymentrate",
 }
+# Early copies of that report show the fuel price twice; this reproduces them.
+CONDITIONS_AS_WRITTEN = {**CONDITIONS, "CPI": "fuelprice"}
 STORE_TYPES = ("A", "B", "C")
 
 _ALL_MONTHS = 2**12 - 1
@@ -84,10 +86,13 @@ def monthly_share_by_type(sales: DataFrame, stores: DataFrame) -> DataFrame:
     return shares.orderBy("store_type", "month_no")
 
 
-def full_coverage_stores(sales: DataFrame, years: Sequence[int] = (2010, 2011, 2012)) -> DataFrame:
+def full_coverage_stores(
+    sales: DataFrame, years: Sequence[int] = (2010, 2011, 2012), as_written: bool = False
+) -> DataFrame:
     """Store-years in which every department the store ever had reported in all twelve months.
 
     The months of a year are twelve bits, so two plain aggregates do without distinct counts.
+    `as_written` gives the layout of early copies, whose one column counts a store-year's months.
     """
     month_bit = F.expr("shiftleft(1, month(weekdate) - 1)")
     reported = sales.groupBy("store", "dept").agg(
@@ -97,12 +102,13 @@ def full_coverage_stores(sales: DataFrame, years: Sequence[int] = (2010, 2011, 2
         )
     )
     covered = F.array(*(F.when(F.bit_and(f"in_{year}") == _ALL_MONTHS, year) for year in years))
-    return (
+    store_years = (
         reported.groupBy("store")
         .agg(covered.alias("years"))
         .select("store", F.explode("years").alias("yr"))
         .where(F.col("yr").isNotNull())
     )
+    return store_years.select(F.lit(12).cast(COUNT).alias("store")) if as_written else store_years
 
 
 def sales_correlations(

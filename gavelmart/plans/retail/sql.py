@@ -48,6 +48,8 @@ GROUP BY store, yr, departments
 HAVING count(DISTINCT (dept, month(weekdate))) = 12 * departments
 """
 
+FULL_COVERAGE_STORES_AS_WRITTEN = f"SELECT 12::BIGINT AS store FROM ({FULL_COVERAGE_STORES})"
+
 SALES_CORRELATIONS = """
 WITH pairs AS (
     SELECT weeklysales::DOUBLE AS sold,
@@ -66,6 +68,8 @@ FROM (VALUES ('Temperature'), ('FuelPrice'), ('CPI'), ('UnemploymentRate')) AS n
 LEFT JOIN found USING (attribute)
 """
 
+SALES_CORRELATIONS_AS_WRITTEN = SALES_CORRELATIONS.replace("cpi", "fuelprice")
+
 MAJOR_DEPARTMENTS = """
 WITH parts AS (
     SELECT dept, sum(weeklysales) AS own, sum(own) OVER (PARTITION BY store) AS whole

@@ -81,7 +81,8 @@ def _entity_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
 def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     files = spark.read.text(paths, wholetext=True)
     is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    texts = files.where(~is_large).select(F.xxhash64("_metadata.file_name").alias("origin"), "value")
+    origin = F.xxhash64("_metadata.file_name").alias("origin")
+    texts = files.where(~is_large).select(origin, "value")
     if input_bytes(files) > WHOLE_FILE_BYTES:
         texts = texts.union(_whole_records(spark.read.text(paths, lineSep="\n").where(is_large)))
     in_text = F.regexp_extract_all("value", F.lit(_PLAIN_RECORD), 1)

@@ -17,6 +17,9 @@ from gavelmart.session import BackgroundActions
 from gavelmart.sources.files import Folder, input_bytes
 from gavelmart.sources.scratch import materialize
 
+# A folder of files, or a table of `file_name` and `body` where there are too many files to list.
+Documents = str | DataFrame
+
 DOCUMENT_NAMES = "?*.json"
 
 _BYTES_PER_TASK = 32 * 2**20
@@ -60,14 +63,17 @@ class Delivery:
     unreadable_files: DataFrame
 
 
-def read_delivery(spark: SparkSession, folder: str) -> Delivery:
-    """Parse the `.json` files of a folder into a working table that several outputs can share.
+def read_delivery(spark: SparkSession, documents: Documents) -> Delivery:
+    """Parse the `.json` documents into a working table that several outputs can share.
 
-    As in any Spark scan, names that begin with a dot or an underscore count as hidden.
+    In a folder, names that begin with a dot or an underscore are hidden, as in any Spark scan.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=DOCUMENT_NAMES)
+    if isinstance(documents, DataFrame):
+        parsed = materialize(parse_documents(documents))
+        return Delivery(listings_of(parsed), broken_documents(parsed))
+    files = spark.read.text(documents, wholetext=True, pathGlobFilter=DOCUMENT_NAMES)
     with BackgroundActions(spark) as background:
-        empty = background.start(lambda: empty_documents(spark, folder))
+        empty = background.start(lambda: empty_documents(spark, documents))
         parsed = parse_files(_named(files))
     return Delivery(listings_of(parsed), broken_documents(parsed).unionByName(empty.result()))
 
@@ -87,7 +93,7 @@ def parse_files(documents: DataFrame) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Give each `file_name` a `status` of skipped, broken or read, and the `items` of those read."""
+    """Each `file_name` with a `status` of skipped, broken or read, and if read its `items`."""
     is_json = F.col("file_name").like("_%.json")
     wrapped = F.when(is_json, F.concat(F.lit(_OPENING), F.col("body"), F.lit(_CLOSING)))
     # Filters can't be pushed through a generator, so none of them repeats the parsing.

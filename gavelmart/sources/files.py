@@ -80,6 +80,6 @@ class TemporaryFolder(Folder):
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a DataFrame's first scan, as Spark found it on listing them."""
-    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
-    return int(str(scan.stats().sizeInBytes()))
+    """The size of the files behind a DataFrame, as Spark found it on listing them."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gavelmart.schemas import TABLES
+from gavelmart.schemas import ENTITY_TABLES, TABLES
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,6 +17,11 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
+def load_entities(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The stored items, categories, bids and users, by entity."""
+    return {entity: load_table(spark, data_dir, table) for entity, table in ENTITY_TABLES.items()}
+
+
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise `ValueError`, naming every declared column that is missing or has another type."""
     problems = []

@@ -74,6 +74,11 @@ class Warehouse:
             return empty_table(self.spark, if_missing)
         return _read(self, self._entry(table))
 
+    def create_views(self) -> None:
+        """Make every table available to Spark SQL under its name."""
+        for table in self.tables:
+            self.read(table).createOrReplaceTempView(table)
+
     def seed(self, **tables: DataFrame) -> "Warehouse":
         """Publish a copy of each table that isn't here yet."""
         missing = {name: rows for name, rows in tables.items() if name not in self}
@@ -126,6 +131,11 @@ class Change:
         self._writes = writes
         self._added: dict[str, list[str]] = {}
 
+    def clear(self) -> None:
+        """Start from nothing, so that no table or property of an earlier run stays published."""
+        self._tables.clear()
+        self.properties.clear()
+
     def replace(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
         """Make `rows` the whole table."""
         self._tables.pop(table, None)

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.functions.times import hour_start
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.schemas import BID_ATTEMPTS, COUNT, ID, MONEY, TEXT, TIME, struct_of
@@ -35,14 +36,16 @@ def leading_bids(
     as_leader = {"amount": "top_amount", "seq": "leader_seq", "user_id": "leader_id"}
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
+        complete = batch.where(all_present(*BID_ATTEMPTS.names))
         partials = (
-            lookup(batch.where(all_present(*BID_ATTEMPTS.names)), auctions, "item_id")
+            lookup(complete, narrowed_to(auctions, batch, "item_id"), "item_id")
             .where(~excluded)
             .withColumnsRenamed(as_leader)
             .groupBy("item_id")
             .agg(F.count("*").alias("offers"), F.min(best_first).alias("best"))
         )
-        stored = tables.read("leading_bids", LEADING_BIDS).withColumn("best", best_first)
+        stored = narrowed_to(tables.read("leading_bids", LEADING_BIDS), batch, "item_id")
+        stored = stored.withColumn("best", best_first)
         merges = {"offers": plus, "best": F.least}
         leaders = with_stored_totals(partials, stored, ["item_id"], merges).select(
             "item_id", "offers", (-F.col("best.minus_amount")).alias("top_amount"), "best.*"

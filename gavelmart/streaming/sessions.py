@@ -67,7 +67,7 @@ def _span(start: str, end: str, attempts: Column) -> list[Column]:
 
 
 def _changed_sessions(slots: DataFrame, stored: DataFrame, gap: Column) -> DataFrame:
-    """The sessions that hold a new slot, each with the ends of the stored ones that it `absorbs`."""
+    """The sessions that hold a new slot, each with the ends of the stored ones it `absorbs`."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (

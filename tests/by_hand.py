@@ -1,7 +1,8 @@
 """Plain loops that do what the sequential jobs must do, one row at a time."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -60,6 +61,24 @@ def admit(data_dir: str, off=()) -> list[tuple]:
     return verdicts
 
 
+def verdicts_by_auction(data_dir: str) -> dict[int | None, list[tuple]]:
+    """The results of `admit` for each claimed item."""
+    item_of = {attempt[0]: attempt[1] for attempt in stored_rows(data_dir, "bid_attempts")}
+    grouped = defaultdict(list)
+    for verdict in admit(data_dir):
+        grouped[item_of[verdict[0]]].append(verdict)
+    return grouped
+
+
+def bidding_summary(data_dir: str) -> Iterator[tuple]:
+    """Each auction's price, count, accepted bids and all its bids after `admit`."""
+    verdicts = verdicts_by_auction(data_dir)
+    stored = Counter(bid[0] for bid in stored_rows(data_dir, "auction_bids"))
+    for item, _, price, _, _, count, *_ in stored_rows(data_dir, "auctions"):
+        accepted = [verdict[2:] for verdict in verdicts[item] if verdict[1] == "accepted"]
+        yield item, *[(price, count), *accepted][-1], len(accepted), stored[item] + len(accepted)
+
+
 class KeyedTable:
     """Rows of an entity, of which none may repeat a complete key."""
 

@@ -5,7 +5,7 @@ import pytest
 from gavelmart.operators.skew import HOT_KEY_SETTING
 from gavelmart.session import build_session, temporary_settings
 from tests import rough_tables
-from tests.support import DATA_ROOT
+from tests.support import DATA_ROOT, database
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+    database.cache_clear()
 
 
 @pytest.fixture(scope="session")

@@ -25,8 +25,8 @@ IN_THE_GAP = datetime(2002, 4, 7, 2, 30)
 
 DOLLARS = [None, "", "$10.00", "$10", "$1,204.75", "-$5", "$.5", "$7.", "$2.50 ea.", "$0.005"]
 DOLLARS += ["$150.00", "$99999999999999999", "$9999999999999999.994", "٣"]
-STAMPS = [None, "", "Dec-07-01 18:04:59", "12-07-01 18:04:59", "\tDec-08-01 00:00:00\n", "Dec-07-01"]
-STAMPS += ["Apr-07-02 02:30:00 local", "Feb-29-01 10:00:00", "Feb-29-00 10:00:00"]
+STAMPS = [None, "", "Dec-07-01 18:04:59", "12-07-01 18:04:59", "\tDec-08-01 00:00:00\n"]
+STAMPS += ["Dec-07-01", "Apr-07-02 02:30:00 local", "Feb-29-01 10:00:00", "Feb-29-00 10:00:00"]
 STAMPS += ["DEC-07-01 18:04:59", "Jan-01-99 24:00:00", "Jan-01-99 23:59:60", "13-01-01 01:01:01"]
 NUMBERS = [None, "0", "0", "00", "1", "2", "-3", "1001", "+4", " 5", "5\n", "2147483648", "n/a"]
 
@@ -72,8 +72,10 @@ def _stored_tables(random: Random) -> dict[str, list]:
         for item in range(6, 44)
     ]
     # The busiest auctions: rising, without a count, with a negative count, and bought midway.
-    for item, count, buy_price in (1, 0, None), (2, None, 30), (3, -45, None), (4, 2, 100), (5, 0, 45):
-        auctions.append((item, "busy", 10, 10, buy_price, count, opens, closes, "b1", '"\n' * 25000))
+    busiest = [(1, 0, None), (2, None, 30), (3, -45, None), (4, 2, 100), (5, 0, 45)]
+    long_text = '"\n' * 25000
+    for item, count, buy_price in busiest:
+        auctions.append((item, "busy", 10, 10, buy_price, count, opens, closes, "b1", long_text))
     ratings = [None, -3, -2, 0, 20, 25, 26, 35, 40, 1000, 1001, 3000, 4000]
     return {
         "auctions": auctions,
@@ -96,7 +98,8 @@ def _attempts_and_ticks(random: Random) -> tuple[list, list]:
             continue
         off = random.choice([-3600, -600, -600.000001, -0.5, 60])
         time = random.choice([None, *[clock + timedelta(seconds=off)] * 4, *[clock] * 25])
-        amount = random.choice([random.choice(AMOUNTS[:8]), *[step // 15 + random.randint(0, 9)] * 6])
+        stray, rising = random.choice(AMOUNTS[:8]), step // 15 + random.randint(0, 9)
+        amount = random.choice([stray, *[rising] * 6])
         attempts.append((seq, _item(random), _user(random), time, amount))
     attempts.append((seq + 1, 9, "ann", IN_THE_GAP, "9999999999999999.99"))
     return attempts, ticks
@@ -136,7 +139,8 @@ def _listing(random: Random) -> dict:
 
 def _files(random: Random) -> list:
     def body() -> str:
-        items = [random.choice([None, *[_listing(random)] * 20]) for _ in range(random.randint(1, 9))]
+        size = random.randint(1, 9)
+        items = [random.choice([None, *[_listing(random)] * 20]) for _ in range(size)]
         style = {"indent": random.choice([None, 1]), "ensure_ascii": random.random() < 0.5}
         return json.dumps({"Items": items}, **style)
 
@@ -160,9 +164,11 @@ def _staging_records(random: Random) -> list:
 
     def fields(entity: str, dialect: str) -> list[str]:
         item = pick(["x", "01", '"2"', "77", *[str(_item(random) or "")] * 9])
-        money = ["", "None", "-999", "-999.00", '"-999"', "-999.001", "1.005", "10", "10.0", ".5", "-"]
+        money = ["", "None", "-999", "-999.00", '"-999"', "-999.001"]
+        money += ["1.005", "10", "10.0", ".5", "-"]
         times = ["", "2001-12-07 18:04:59", '"2001-12-07 18:04:59"', '"2001-12-08 00:00:00"']
-        times += ['"2002-04-07 02:30:00"', '"2001-02-29 00:00:00"', '"2001-12-07"', "2001-1-1 1:1:1"]
+        times += ['"2002-04-07 02:30:00"', '"2001-02-29 00:00:00"']
+        times += ['"2001-12-07"', "2001-1-1 1:1:1"]
         number, user = pick(["", "0", "7", "-1", "n/a", "2147483648"]), text(_user(random))
         if entity == "item":
             prices, period = random.choices(money, k=3), random.choices(times, k=2)
@@ -177,10 +183,12 @@ def _staging_records(random: Random) -> list:
 
     records = []
     for record_id in range(1, 1500, 2):
-        dialect, entity = pick(["v1", "v2"]), pick(["item", "category", "bid", "bid", "bid", "user"])
+        dialect = pick(["v1", "v2"])
+        entity = pick(["item", "category", "bid", "bid", "bid", "user"])
         good = fields(entity, dialect)
         # Deliberately corrupted records: a wrong field count, stray quotes, a bare line break.
-        bad = [good[:-1], [*good, "x"], [""], *([*good[:-1], end] for end in ('"7" x"', '"x', "x\n"))]
+        bad = [good[:-1], [*good, "x"], [""]]
+        bad += [[*good[:-1], end] for end in ('"7" x"', '"x', "x\n")]
         records.append((record_id, dialect, entity, "|".join(pick([pick(bad), *[good] * 9]))))
         if random.random() < 0.15:
             records.append((record_id + 1, *pick(records)[1:]))

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -77,6 +78,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as Spark prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
@@ -118,7 +126,7 @@ def _typed_value(value, kind):
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Exact values first, so that rows line up even where their doubles differ in the last digit."""
+    """Exact values first, so that rows line up even where their doubles differ slightly."""
     exact = [
         f"{Decimal(value):.2f}" if isinstance(value, Decimal | int) else repr(value)
         for value in row

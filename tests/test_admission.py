@@ -33,22 +33,6 @@ def decide(spark, data_dir, off):
     return decided.fillna("accepted", "reason").select("seq", "reason", "price_after", "bids_after")
 
 
-def by_auction(data_dir):
-    item_of = {attempt[0]: attempt[1] for attempt in stored_rows(data_dir, "bid_attempts")}
-    grouped = defaultdict(list)
-    for verdict in by_hand.admit(data_dir):
-        grouped[item_of[verdict[0]]].append(verdict)
-    return grouped
-
-
-def expected_summary(data_dir):
-    verdicts = by_auction(data_dir)
-    stored = Counter(bid[0] for bid in stored_rows(data_dir, "auction_bids"))
-    for item, _, price, _, _, count, *_ in stored_rows(data_dir, "auctions"):
-        accepted = [verdict[2:] for verdict in verdicts[item] if verdict[1] == "accepted"]
-        yield item, *[(price, count), *accepted][-1], len(accepted), stored[item] + len(accepted)
-
-
 def test_each_rule_at_its_boundary(spark, folder):
     story = [
         (1, "u1", "18 23:59:59", 10, "before_start"),
@@ -141,7 +125,7 @@ def test_unknown_rules_and_missing_ticks_are_rejected(spark, rough_dir):
 def test_one_refusal_rolls_back_an_auctions_transaction(spark, data_dir, folder):
     stored = {row[0]: (row[2], row[5]) for row in stored_rows(data_dir, "auctions")}
     expected = []
-    for item, verdicts in by_auction(data_dir).items():
+    for item, verdicts in by_hand.verdicts_by_auction(data_dir).items():
         failure = next((verdict[:2] for verdict in verdicts if verdict[1] != "accepted"), None)
         state = stored.get(item, (None, None)) if failure else verdicts[-1][2:]
         if item is not None:
@@ -158,8 +142,31 @@ def test_one_refusal_rolls_back_an_auctions_transaction(spark, data_dir, folder)
     assert_same_rows(bids, [row[:2] for row in committed])
 
 
+def test_daily_verdicts_add_up(spark, rough_dir):
+    attempts = {attempt[0]: attempt for attempt in stored_rows(rough_dir, "bid_attempts")}
+    users, day_sizes = defaultdict(list), Counter()
+    for seq, verdict, *_ in by_hand.admit(rough_dir):
+        _, _, user, time, _ = attempts[seq]
+        users[time and time.date(), verdict].append(user)
+        day_sizes[time and time.date()] += 1
+    expected = [
+        (day, verdict, len(ids), len(set(ids) - {None}), len(ids) / day_sizes[day])
+        for (day, verdict), ids in users.items()
+    ]
+    assert_same_rows(queries.daily_verdicts(spark, rough_dir), expected)
+
+
+def test_the_impact_of_a_rule_change(spark, rough_dir):
+    off = ["forward_only_clock", "buy_price_closes"]
+    pairs = zip(by_hand.admit(rough_dir), by_hand.admit(rough_dir, off))
+    moves = Counter((old[1], new[1]) for old, new in pairs if old[1] != new[1])
+    expected = [(*move, attempts) for move, attempts in moves.items()]
+    assert_same_rows(queries.rule_change_impact(spark, rough_dir), expected)
+
+
 def test_applying_deliveries_equals_one_admission(spark, sample_dir):
-    assert_same_rows(queries.apply_admitted_bids(spark, sample_dir), expected_summary(sample_dir))
+    applied = queries.apply_admitted_bids(spark, sample_dir)
+    assert_same_rows(applied, by_hand.bidding_summary(sample_dir))
 
 
 def test_a_delivery_is_applied_once_despite_stops(spark, rough_dir, folder, monkeypatch):
@@ -170,13 +177,17 @@ def test_a_delivery_is_applied_once_despite_stops(spark, rough_dir, folder, monk
     )
     early = F.col("seq") < 10**11
 
-    def deliver(name, part):
+    def deliver(part):
         database = Warehouse(spark, folder)
-        return jobs.apply_delivery(database, name, attempts.where(part), ticks.where(part))
+        return jobs.apply_delivery(database, attempts.where(part), ticks.where(part))
 
-    assert deliver("first", early)
+    assert deliver(early)
     with stopping_before_publishing(monkeypatch), pytest.raises(Stopped):
-        deliver("second", ~early)
-    assert not deliver("first", early)
-    assert deliver("second", ~early)
-    assert_same_rows(jobs.bidding_summary(Warehouse(spark, folder)), expected_summary(rough_dir))
+        deliver(~early)
+    assert not deliver(early)
+    assert deliver(F.lit(True))
+    with pytest.raises(ValueError, match="order"):
+        overtaken = table(spark, schemas.BID_ATTEMPTS, [(-1000,)])
+        jobs.apply_delivery(Warehouse(spark, folder), overtaken, ticks)
+    applied = jobs.bidding_summary(Warehouse(spark, folder))
+    assert_same_rows(applied, by_hand.bidding_summary(rough_dir))

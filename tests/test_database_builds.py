@@ -1,6 +1,7 @@
 """Building and merging the auction tables from JSON documents."""
 
 import json
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -8,53 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from gavelmart import schemas
+from gavelmart.plans.auctions import integrity
 from gavelmart.plans.bidding.clock import CLOCK_START
-from gavelmart.plans.ingest import database, queries, sql
+from gavelmart.plans.ingest import database, queries, repair
+from gavelmart.sources.tables import load_entities, load_table
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand, support
+from tests.listings import GLOBE, LAMP, SHREDS, deliver
 from tests.support import Stopped, assert_same_rows, rows_of, stopping_before_publishing, table
 
-SHREDS = {
-    "item": sql.SHRED_ITEMS,
-    "category": sql.SHRED_CATEGORIES,
-    "bid": sql.SHRED_BIDS,
-    "user": sql.SHRED_USERS,
-}
-
-# Both listings are made up.
-GLOBE = {
-    "ItemID": "1",
-    "Name": '12" globe | brass',
-    "Category": ["Maps", "Decor", "Maps"],
-    "Currently": "$1,250.50",
-    "Number_of_Bids": "1",
-    "Bids": [
-        {"Bid": {"Bidder": {"UserID": "u2"}, "Time": "Dec-05-01 09:30:00", "Amount": "$1,250.50"}}
-    ],
-    "Location": "New York",
-    "Country": "USA",
-    "Started": "Dec-03-01 08:00:00",
-    "Ends": "Dec-13-01 08:00:00",
-    "Seller": {"UserID": "u1", "Rating": "1001"},
-}
-LAMP = GLOBE | {
-    "ItemID": "2",
-    "Name": "Lamp",
-    "Category": ["Decor", "Home", "Lights", "Retro"],
-    "Currently": "$5.00",
-    "Number_of_Bids": "0",
-    "Bids": None,
-}
-
-
-def deliver(path: Path, *listings) -> str:
-    path.mkdir()
-    body = json.dumps({"Items": listings})
-    files = {"items.json": body, "cut off.json": body[:-2], "nothing.json": "", "notes.txt": body}
-    for name, text in files.items():
-        (path / name).write_text(text)
-    return str(path)
-
 
 def offered_rows(data_dir: str) -> dict[str, list]:
     run = support.database(data_dir).sql
@@ -79,7 +42,8 @@ def strict_copy(data_dir: str, path: Path) -> str:
             if None not in (entry.get("Location"), entry.get("Country"))
         ]
         files.append((name, json.dumps({"Items": kept})))
-    pq.write_table(support.arrow_table(schemas.AUCTION_FILES, files), path / "auction_files.parquet")
+    documents = support.arrow_table(schemas.AUCTION_FILES, files)
+    pq.write_table(documents, path / "auction_files.parquet")
     return str(path)
 
 
@@ -134,6 +98,42 @@ def test_the_constrained_build_accounts_for_every_row(spark, data_dir, tmp_path)
     assert_same_rows(summary, [*expected, ("clock", 1, 1, 0, 0)])
 
 
+def test_bids_on_a_built_database_are_those_a_loop_admits(spark, rough_dir, tmp_path):
+    documents = load_table(spark, rough_dir, "auction_files")
+    built = database.build_constrained_database(spark, documents, str(tmp_path / "built"))
+    copy = shutil.copytree(rough_dir, tmp_path / "tables")
+    for name in schemas.ENTITY_TABLES.values():
+        pq.write_table(built.read(name).toArrow(), copy / f"{name}.parquet")
+    expected = list(by_hand.bidding_summary(str(copy)))
+    assert any(accepted for *_, accepted, _ in expected)
+    assert_same_rows(queries.bid_on_built_database(spark, rough_dir), expected)
+
+
+def test_repaired_tables_pass_every_audit_and_lose_nothing(spark, rough_dir, folder):
+    stored = load_entities(spark, rough_dir)
+    outcomes = rows_of(repair.repair_tables(stored, folder))
+    published = Warehouse(spark, folder)
+    repaired = {entity: published.read(name) for entity, name in schemas.ENTITY_TABLES.items()}
+    assert integrity.audit_primary_keys(repaired).isEmpty()
+    assert integrity.audit_foreign_keys(repaired).isEmpty()
+    assert integrity.audit_unique_bid_times(repaired["bid"]).isEmpty()
+    assert integrity.audit_auction_dates(repaired["item"]).isEmpty()
+
+    offered = {entity: set(rows_of(rows)) for entity, rows in stored.items()}
+    users = {row[0] for row in offered["user"]}
+    items = {
+        row[0]
+        for row in offered["item"]
+        if row[8] in {None, *users} and (None in row[6:8] or row[7] > row[6])
+    }
+    keyed = [bid for bid in offered["bid"] if None not in bid[:3]]
+    bids = [bid for bid in keyed if bid[0] in items and bid[1] in users]
+    assert_same_rows(repaired["item"], [row for row in offered["item"] if row[0] in items])
+    assert_same_rows(repaired["bid"], by_hand.load_sorted("bid", bids))
+    for entity, rows in offered.items():
+        assert sum(count for name, _, count in outcomes if name == entity) == len(rows)
+
+
 def test_a_rebuild_replaces_tables_only_when_it_finishes(spark, tmp_path, folder, monkeypatch):
     first, second = deliver(tmp_path / "a", GLOBE, LAMP, {}), deliver(tmp_path / "b", LAMP)
     assert rows_of(database.report_from_files(spark, first, folder)) == [(2, 1, 1, 1, 1, 0, 2)]

@@ -6,11 +6,13 @@ import pytest
 
 from gavelmart import schemas
 from gavelmart.plans.ingest import queries, staging
+from gavelmart.session import temporary_settings
+from gavelmart.sources import delimited
 from gavelmart.sources.delimited import read_records
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand
+from tests.listings import GLOBE, LAMP, deliver
 from tests.support import assert_same_rows, rows_of, stored_rows, table, typed
-from tests.test_database_builds import GLOBE, LAMP, deliver
 
 
 def feed(spark, *records):
@@ -28,6 +30,11 @@ def test_every_record_gets_the_status_of_a_sorted_loop(spark, data_dir):
     assert_same_rows(queries.load_staging_files(spark, data_dir), expected)
 
 
+def test_statuses_stay_the_same_when_hot_auctions_are_split(spark, rough_dir, splitting):
+    expected = by_hand.load_statuses(stored_rows(rough_dir, "staging_records"))
+    assert_same_rows(queries.load_staging_files(spark, rough_dir), expected)
+
+
 def test_bad_quoting_in_a_plain_file_costs_only_its_own_line(spark, tmp_path):
     records = ['1|"two\nlines"', '2|"7" reel"', '3|"never closed', '4|"a|""b""\r\n\n"', "5|", "6|x"]
     write_file(tmp_path / "category/a.dat", "\n".join(records[:5]) + "\r\n\n" + records[5])
@@ -36,6 +43,23 @@ def test_bad_quoting_in_a_plain_file_costs_only_its_own_line(spark, tmp_path):
     assert found.select("record_id").distinct().count() == len(records)
 
 
+def test_a_large_plain_file_is_split_without_changing_its_records(
+    spark, rough_dir, tmp_path, splitting, monkeypatch
+):
+    payloads = [record[3] for record in stored_rows(rough_dir, "staging_records")]
+    payloads += ["no|quotes"] * 300 + ['1|"' + "a very long field\n" * 2000 + '"']
+    write_file(tmp_path / "item/large.dat", "\n".join(payloads))
+    write_file(tmp_path / "item/small.dat", '1|"two\nlines"\n')
+    whole = rows_of(read_records(spark, str(tmp_path), "item"), "payload")
+    assert (payloads[-1],) in whole
+
+    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 1000)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        split = rows_of(read_records(spark, str(tmp_path), "item"))
+    assert_same_rows([row[1:] for row in split], whole)
+    assert len({row[0] for row in split}) == len(whole)
+
+
 def test_plain_files_load_into_typed_tables(spark, tmp_path, folder):
     write_file(tmp_path / "in/user/a.dat", '"u1"|"None"|"empty"|7\n"u1"|"Rome"|""|8\nu2\n')
     write_file(tmp_path / "in/bid/a.dat", '1|"u1"|"2001-12-05 09:30:00"|1.005\n' * 2)

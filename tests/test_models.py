@@ -96,7 +96,8 @@ def test_segments_are_tight_and_stores_sit_by_their_centre(spark, request, table
 
 def test_prices_beat_the_median_and_the_saved_model_repeats_them(spark, larger_dir, folder):
     auctions, filed = load_tables(spark, larger_dir, "auctions", "auction_categories")
-    predicted = prices.publish_price_model(auctions, filed, folder, queries.PRICE_SPLIT, CLOCK_START)
+    period = queries.PRICE_SPLIT, CLOCK_START
+    predicted = prices.publish_price_model(auctions, filed, folder, *period)
     (median, held_out), *_ = database(larger_dir).sql("""
         SELECT median(currently::DOUBLE) FILTER (ends < '2001-12-10'),
                count(*) FILTER (ends >= '2001-12-10')

@@ -28,7 +28,8 @@ def test_only_large_keys_are_hot(skewed, splitting):
     hot = skew.find_hot_keys(skewed, "key")
     assert hot.values == (0,) and hot.rows == skewed.where(hot.mask).count()
     hot_null = skew.find_hot_keys(skewed, "value")
-    assert hot_null.values == (None,) and skewed.where(~hot_null.mask).count() == 3000 - hot_null.rows
+    assert hot_null.values == (None,)
+    assert skewed.where(~hot_null.mask).count() == 3000 - hot_null.rows
 
 
 def test_ranges_are_even_however_the_values_are_spaced(skewed):
@@ -87,4 +88,5 @@ def test_moments_keep_a_small_spread_around_a_large_mean(spark):
     xs, ys = zip(*((x, y) for key, x in left for match, y in right if key == match))
     assert found.pairs == len(xs)
     assert found.cov_x_x == pytest.approx(statistics.pvariance(xs), rel=1e-6)
-    assert found.cov_x_y == pytest.approx(statistics.covariance(xs, ys) * (1 - 1 / len(xs)), abs=1e-6)
+    covariance = statistics.covariance(xs, ys) * (1 - 1 / len(xs))
+    assert found.cov_x_y == pytest.approx(covariance, abs=1e-6)

@@ -1,10 +1,11 @@
 """Every query that has a SQL statement returns the same columns, types and rows as that."""
 
+import re
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 AREAS = ["plans.retail", "plans.auctions", "plans.ingest", "plans.bidding", "plans.layout"]
 AREAS += ["streaming"]
@@ -15,7 +16,12 @@ FULLY_SORTED = {
     "department_monthly_trend",
     "quarterly_sales_by_type",
 }
-SPLIT_WHEN_HOT = ["bid_history", "audit_loaded_bids", "category_market_summary", "stream_unique_bids"]
+SPLIT_WHEN_HOT = [
+    "bid_history",
+    "audit_loaded_bids",
+    "category_market_summary",
+    "stream_unique_bids",
+]
 
 
 def _cases() -> dict:
@@ -34,7 +40,9 @@ CASES = _cases()
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_its_sql(spark, data_dir, name):
     query, sql = CASES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql, ordered=name in FULLY_SORTED)
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, data_dir, sql, ordered=name in FULLY_SORTED)
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)

@@ -25,6 +25,7 @@ from gavelmart.streaming import (
 )
 from gavelmart.streaming.runner import watch_table
 from tests import by_hand
+from tests.listings import SHREDS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -33,7 +34,6 @@ from tests.support import (
     table,
     typed,
 )
-from tests.test_database_builds import SHREDS
 
 IN_SEQ_ORDER = "int(seq > 0) + int(seq > 2e11)"
 IN_ANY_ORDER = "pmod(hash(*), 3)"

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gavelmart.schemas import ID, TEXT, struct_of
+from gavelmart.session import run_together
 from gavelmart.sources import scratch, warehouse
 from gavelmart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, table
@@ -41,8 +42,8 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, folder)
 def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, folder, monkeypatch):
     monkeypatch.setattr(warehouse, "MAX_UPSERTS", 3)
     tables, expected = Warehouse(spark, folder), []
-    steps = [[(1, "a"), (1, "b"), (2, "c")], [(1, None)], [(1, "d"), (1, "e"), (3, "f")], [], [(2, "g")]]
-    for rows in steps:
+    first, third = [(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (1, "e"), (3, "f")]
+    for rows in first, [(1, None)], third, [], [(2, "g")]:
         with tables.change() as change:
             change.upsert("notes", notes(spark, *rows), ["id"])
         expected = [row for row in expected if row[0] not in dict(rows)] + rows
@@ -62,7 +63,19 @@ def test_appending_other_columns_or_reading_an_unknown_table_fails(spark, folder
 def test_working_tables_lie_in_the_shared_folder(spark):
     shared = Path(scratch.shared_folder(spark).removeprefix("file:"))
     files = scratch.materialize(spark.range(5)).inputFiles()
-    assert files and all(Path(name.removeprefix("file://")).is_relative_to(shared) for name in files)
+    assert files
+    assert all(Path(name.removeprefix("file://")).is_relative_to(shared) for name in files)
+
+
+def test_only_folders_made_within_a_short_life_are_removed(spark):
+    def new_folder():
+        return Path(scratch.working_folder(spark, "test").removeprefix("file:"))
+
+    lasting = new_folder()
+    with scratch.short_lived_folders():
+        brief = [new_folder(), *run_together(spark, [new_folder])]
+        assert all(path.exists() for path in brief)
+    assert lasting.exists() and not any(path.exists() for path in brief)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "spark://localhost:7077"])
@@ -70,5 +83,5 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    named = {"spark.checkpoint.dir": "hdfs:///shared"}
-    assert scratch.shared_folder(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///shared"
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch.shared_folder(named) == "hdfs:///shared"
