@@ -15,9 +15,9 @@ class Folder:
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
 
-    def create(self) -> None:
-        """Make the folder if it isn't there."""
-        self._fs.mkdirs(self._at(""))
+    def create(self, subfolder: str = "") -> None:
+        """Make the folder or a subfolder, if it isn't there."""
+        self._fs.mkdirs(self._at(subfolder))
 
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""

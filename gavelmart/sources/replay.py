@@ -13,6 +13,7 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavelmart.functions.records import DIALECTS
 from gavelmart.sources.files import Folder
 from gavelmart.sources.scratch import working_folder
 
@@ -55,10 +56,10 @@ def unpack_records(records: DataFrame, folder: str) -> str:
     lines = records.select("dialect", "entity", F.concat_ws("|", "record_id", "payload"))
     lines.write.mode("append").partitionBy("dialect", "entity").text(folder, lineSep=terminator)
     root = Folder(records.sparkSession, folder)
-    for dialect in _partitions(root, "", "dialect"):
-        root.move(f"dialect={dialect}", dialect)
-        for entity in _partitions(root, dialect, "entity"):
-            root.move(f"{dialect}/entity={entity}", f"{dialect}/{entity}")
+    for dialect in DIALECTS:
+        root.create(dialect)
+        for entity in _partitions(root, f"dialect={dialect}", "entity"):
+            root.move(f"dialect={dialect}/entity={entity}", f"{dialect}/{entity}")
     return terminator
 
 
@@ -67,7 +68,6 @@ class Replay:
 
     def __init__(self, spark: SparkSession):
         self._root = Folder(spark, working_folder(spark, "replay"))
-        self._spark = spark
         self._feeds: list[str] = []
 
     def add_table(self, feed: str, rows: DataFrame) -> str:
@@ -92,7 +92,7 @@ class Replay:
 
     def _open(self, feed: str) -> str:
         self._feeds.append(feed)
-        Folder(self._spark, f"{self._root.uri}/{feed}").create()
+        self._root.create(feed)
         return f"{self._root.uri}/{feed}/*"
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gavelmart.functions.nulls import all_present
 from gavelmart.functions.times import as_instant, as_zoneless
 from gavelmart.schemas import COUNT, ID, MONEY, TIME, struct_of
+from gavelmart.session import temporary_settings
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
 
@@ -47,4 +48,8 @@ def bid_surges(
     def step(changed: DataFrame, _tables: Warehouse, change: Change) -> None:
         change.upsert("surges", changed, ["item_id", "window_start"])
 
-    return start_stream(surges, output_dir, step, every, mode="update")
+    # The state's partitions are never coalesced and each is saved in every batch, so keep them few.
+    spark = attempts.sparkSession
+    one_for_each_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, one_for_each_core):
+        return start_stream(surges, output_dir, step, every, mode="update")
