@@ -43,15 +43,15 @@ def mark_first(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
     )
 
 
-def narrowed_to(table: DataFrame, delivery: DataFrame, column: str) -> DataFrame:
-    """At least those rows of a stored table whose `column` occurs in a delivery.
+def narrowed_to(table: DataFrame, delivery: DataFrame, *key: str) -> DataFrame:
+    """At least those rows of a stored table whose `key` occurs in a delivery.
 
     Spark can't broadcast the preserved side of an outer join, so even a tiny delivery would make it
     shuffle the whole table. A table that is much the larger is therefore filtered first.
     """
     if input_bytes(table) <= _MUCH_LARGER * input_bytes(delivery):
         return table
-    return lookup(table, delivery.select(column).distinct(), column, "left_semi")
+    return lookup(table, delivery.select(*key).distinct(), key, "left_semi")
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:

@@ -82,6 +82,7 @@ def with_earlier(
     segment = [*keys, "_segment"]
     segmented = skew.with_segments(rows, order, sized_by, hot)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    # Without a key this window has a single partition, of at most `skew.MAX_SEGMENTS` rows.
     before = earlier_rows(keys, ["_segment"])
     inherited = segmented.groupBy(*segment).agg(
         *(figure.handed_on(place, before).alias(f"_{name}") for name, figure in figures.items())

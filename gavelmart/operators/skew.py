@@ -16,6 +16,7 @@ from pyspark.sql.types import NumericType
 from gavelmart.functions.nulls import certainly
 from gavelmart.functions.times import as_instant
 from gavelmart.schemas import TIME
+from gavelmart.sources.files import input_bytes
 from gavelmart.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.gavelmart.hotKeyRows"
@@ -25,6 +26,8 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 MAX_SEGMENTS = 2**17
 
 _PROBES_PER_SEGMENT = 100
+# About what a narrow row takes in Parquet; an input too small for one hot key isn't even scanned.
+_BYTES_PER_ROW = 10
 
 
 @dataclass(frozen=True)
@@ -67,6 +70,8 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     """
     spark = rows.sparkSession
     floor = _hot_key_rows(spark)
+    if input_bytes(rows) < floor * _BYTES_PER_ROW:
+        return None
     fraction = min(1.0, _PROBES_PER_SEGMENT / floor)
     sizes = (
         rows.select(column)

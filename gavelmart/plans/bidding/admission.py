@@ -16,7 +16,7 @@ from gavelmart.operators.bid_walk import PriceRules
 from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
-from gavelmart.plans.bidding.clock import CLOCK_START, with_clock_time
+from gavelmart.plans.bidding.clock import CLOCK_START, clock_table, with_clock_time
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, struct_of
 from gavelmart.sources.tables import load_tables
 from gavelmart.sources.warehouse import Warehouse
@@ -76,6 +76,13 @@ class StoredTables:
         time = database.read("clock").first()[0] if "clock" in database else CLOCK_START
         return cls(*map(database.read, _STORED), time)
 
+    def copy_to(self, output_dir: str) -> Warehouse:
+        """A database that starts with these tables, unless the folder holds one already."""
+        copies = dict(zip(_STORED, (self.auctions, self.users, self.bids)))
+        return Warehouse(self.auctions.sparkSession, output_dir).seed(
+            **copies, clock=clock_table(self.auctions.sparkSession, self.clock_time)
+        )
+
     def concerning(self, attempts: DataFrame) -> "StoredTables":
         """The part of the state that can matter to some attempts, or more."""
         return StoredTables(

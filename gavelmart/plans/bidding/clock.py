@@ -2,17 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import certainly
 from gavelmart.functions.times import time_literal
 from gavelmart.operators import running
+from gavelmart.sources.tables import one_row
 
 # The moment that the stored tables describe, and where the clock of a new database starts.
 CLOCK_START = datetime(2001, 12, 20, 0, 0, 1)
 
 
+def clock_table(spark: SparkSession, time: datetime = CLOCK_START) -> DataFrame:
+    """The one-row table of a clock that stands at the given time."""
+    return one_row(spark, time_literal(time).alias("clock_time"))
+
+
 def advance_clock(ticks: DataFrame, start: datetime = CLOCK_START) -> DataFrame:
     """For each tick, whether it moved the clock forward and where the clock then stood."""
     tick = F.col("tick_time")
@@ -38,6 +44,13 @@ def final_clock(
     return ticks.where(tick.isNotNull()).agg(time.alias("clock_time"))
 
 
+def with_ticks(events: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Events and ticks as one feed, told apart by `is_tick`."""
+    return events.withColumn("is_tick", F.lit(False)).unionByName(
+        ticks.select("seq", "tick_time", F.lit(True).alias("is_tick")), allowMissingColumns=True
+    )
+
+
 def with_clock_time(
     events: DataFrame, ticks: DataFrame, start: datetime = CLOCK_START, forward_only: bool = True
 ) -> DataFrame:
@@ -46,9 +59,7 @@ def with_clock_time(
     This is an as-of join: events and ticks are merged into one sequence, which is cut into ranges
     of `seq`. Unless the clock is `forward_only`, a tick may also set it back.
     """
-    merged = events.withColumn("is_tick", F.lit(False)).unionByName(
-        ticks.select("seq", "tick_time", F.lit(True).alias("is_tick")), allowMissingColumns=True
-    )
+    merged = with_ticks(events, ticks)
     figure = running.greatest if forward_only else running.latest
     or_start = F.greatest if forward_only else F.coalesce
     stamped = running.with_earlier(

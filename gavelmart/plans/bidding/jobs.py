@@ -9,10 +9,12 @@ from gavelmart.functions.nulls import all_present
 from gavelmart.operators.skew import cut_points, lookup
 from gavelmart.plans.bidding import admission
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
-from gavelmart.plans.bidding.clock import final_clock
+from gavelmart.plans.bidding.clock import final_clock, with_ticks
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS
 from gavelmart.sources.scratch import materialize
-from gavelmart.sources.warehouse import Warehouse
+from gavelmart.sources.warehouse import Change, Warehouse
+
+_LAST_SEQ = "last_seq"
 
 
 def admit_bids(
@@ -40,31 +42,47 @@ def apply_delivery(
     thus places no bid twice. Returns whether there was anything new, and raises `ValueError` if
     the delivery has undecided attempts that later ones have overtaken.
     """
-    if "last_seq" in database.properties:
-        is_new = F.col("seq") > int(database.properties["last_seq"])
-        repeated = attempts.where(~is_new)
-        overtaken = repeated.join(admission.verdicts(database), "seq", "left_anti")
-        if not (repeated.isEmpty() or overtaken.isEmpty()):
-            raise ValueError("deliveries must be applied in the order of their seq")
-        attempts, ticks = attempts.where(is_new), ticks.where(is_new)
-    last_seq = attempts.select("seq").union(ticks.select("seq")).agg(F.max("seq")).first()[0]
-    if last_seq is None:
+    attempts, ticks = unapplied(database, attempts, ticks)
+    if attempts.isEmpty() and ticks.isEmpty():
         return False
-    stored = StoredTables.published(database)
     with database.change() as change:
-        change.properties["last_seq"] = str(last_seq)
-        decided = admission.decide(attempts, ticks, stored, rules)
-        change.append("accepted_bids", decided, quarantine="refused_attempts")
-        change.replace("clock", final_clock(ticks, stored.clock_time, rules.forward_only_clock))
-        accepted = change.written("accepted_bids")
-        changed = stored.auctions.drop("currently", "number_of_bids").join(
-            admission.standings(accepted), "item_id"
-        )
-        change.append("auction_bids", accepted.select(AUCTION_BIDS.names))
-        change.upsert("auctions", changed.select(AUCTIONS.names), ["item_id"])
+        write_delivery(database, change, attempts, ticks, rules)
     return True
 
 
+def unapplied(
+    database: Warehouse, attempts: DataFrame, ticks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The attempts and ticks after the last applied one. All earlier attempts must be repeats."""
+    if _LAST_SEQ not in database.properties:
+        return attempts, ticks
+    is_new = F.col("seq") > int(database.properties[_LAST_SEQ])
+    repeated = attempts.where(~is_new)
+    if not repeated.isEmpty():
+        overtaken = repeated.join(admission.verdicts(database), "seq", "left_anti")
+        if not overtaken.isEmpty():
+            raise ValueError("deliveries must be applied in the order of their seq")
+    return attempts.where(is_new), ticks.where(is_new)
+
+
+def write_delivery(
+    database: Warehouse, change: Change, attempts: DataFrame, ticks: DataFrame, rules: Rules
+) -> None:
+    """Add to a change everything that follows from `unapplied` attempts and ticks."""
+    stored = StoredTables.published(database)
+    decided = admission.decide(attempts, ticks, stored, rules)
+    change.append("accepted_bids", decided, quarantine="refused_attempts")
+    change.replace("clock", final_clock(ticks, stored.clock_time, rules.forward_only_clock))
+    last_seq = with_ticks(attempts, ticks).agg(F.max("seq")).first()[0]
+    if last_seq is not None:
+        change.properties[_LAST_SEQ] = str(last_seq)
+    accepted = change.written("accepted_bids")
+    listed = stored.auctions.drop("currently", "number_of_bids")
+    changed = listed.join(admission.standings(accepted), "item_id")
+    change.append("auction_bids", accepted.select(AUCTION_BIDS.names))
+    change.upsert("auctions", changed.select(AUCTIONS.names), ["item_id"])
+
+
 def apply_in_deliveries(
     database: Warehouse,
     attempts: DataFrame,

@@ -35,10 +35,7 @@ def admit_bids_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_admitted_bids(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
     """Every auction after the incoming bids were applied to a copy, delivery by delivery."""
     attempts, ticks = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")
-    stored = StoredTables.load(spark, data_dir)
-    database = Warehouse(spark, working_folder(spark, "database")).seed(
-        auctions=stored.auctions, auction_users=stored.users, auction_bids=stored.bids
-    )
+    database = StoredTables.load(spark, data_dir).copy_to(working_folder(spark, "database"))
     jobs.apply_in_deliveries(database, attempts, ticks, deliveries)
     return jobs.bidding_summary(database)
 

@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, nulls_last
-from gavelmart.functions.times import time_literal
 from gavelmart.operators.keys import first_per_key, mark_first
 from gavelmart.plans.auctions import counts, integrity
-from gavelmart.plans.bidding.clock import CLOCK_START
+from gavelmart.plans.bidding.clock import clock_table
 from gavelmart.plans.ingest import shredding
 from gavelmart.plans.ingest.loading import refuse_key_conflicts
 from gavelmart.plans.ingest.merging import merge_rows
@@ -54,7 +53,7 @@ def build_constrained_database(
         change.clear()
         change.replace("unreadable_files", delivery.unreadable_files)
         change.replace("set_aside_listings", unplaced)
-        change.replace("clock", one_row(spark, time_literal(CLOCK_START).alias("clock_time")))
+        change.replace("clock", clock_table(spark))
         _load(
             change,
             delivery.listings.where(located).withColumn("Bids", bids),

@@ -30,6 +30,11 @@ class Folder:
         entries = self._fs.listStatus(self._at(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def empty_files(self, pattern: str) -> list[str]:
         """The names of the files that match a glob and hold nothing, which Spark's scans omit."""
         matches = self._fs.globStatus(self._at(pattern)) or []

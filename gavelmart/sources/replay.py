@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.records import DIALECTS
-from gavelmart.sources.files import Folder
+from gavelmart.sources.files import Folder, input_bytes
 from gavelmart.sources.scratch import working_folder
 
 
@@ -39,7 +39,8 @@ def unpack_documents(documents: DataFrame, folder: str, subfolder: Column | None
     place = F.lit("") if subfolder is None else F.concat(F.lit("/"), subfolder)
     files = documents.select("file_name", F.col("body").cast("binary"), place.alias("place"))
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) < cores:
+    # Creating files is slow, and Spark would read a small archive in very few tasks.
+    if input_bytes(documents) < cores * 2**24:
         files = files.repartition(cores, "file_name")
     files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
     return folder

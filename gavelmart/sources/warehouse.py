@@ -36,10 +36,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        versions = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
+        newest = self.folder.last_name(f"{_MANIFESTS}/*.json")
         self._manifest = (
-            json.loads(self.folder.read_text(f"{_MANIFESTS}/{versions[-1]}"))
-            if versions
+            json.loads(self.folder.read_text(f"{_MANIFESTS}/{newest}"))
+            if newest
             else {"version": 0, "tables": {}, "applied": {}, "properties": {}}
         )
 

@@ -63,11 +63,15 @@ def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None)
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.where(all_present("item_id", "bid_time"))
+        timed = timed.withColumn("hour_start", hour_start(F.col("bid_time")))
         # Stored files cover narrow spans of hours, so this bound lets the scans skip most of them.
-        in_reach = F.col("hour_start") >= timed.agg(hour_start(F.min("bid_time"))).scalar()
-        counted = tables.read("hour_bidders", _HOUR_BIDDERS).where(in_reach)
+        in_reach = F.col("hour_start") >= timed.agg(F.min("hour_start")).scalar()
+        counted, stored = (
+            narrowed_to(tables.read(*table).where(in_reach), timed, *_HOUR)
+            for table in (("hour_bidders", _HOUR_BIDDERS), ("hourly_activity", HOURLY_ACTIVITY))
+        )
         by_user = materialize(
-            timed.groupBy("item_id", hour_start(F.col("bid_time")).alias("hour_start"), "user_id")
+            timed.groupBy(_HOUR_BIDDERS.names)
             .agg(F.count("*").alias("attempts"), F.max("amount").alias("top_amount"))
             .join(counted.withColumn("counted", F.lit(True)), _HOUR_BIDDERS.names, "left")
         )
@@ -78,7 +82,6 @@ def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None)
             F.count_if(is_new).alias("bidders"),
             F.max("top_amount").alias("top_amount"),
         )
-        stored = tables.read("hourly_activity", HOURLY_ACTIVITY).where(in_reach)
         merges = {"attempts": plus, "bidders": plus, "top_amount": F.greatest}
         change.upsert("hourly_activity", with_stored_totals(partials, stored, _HOUR, merges), _HOUR)
 

@@ -1,4 +1,4 @@
-"""Deciding and cleaning bids as they arrive. Both streams must deliver attempts in `seq` order."""
+"""Deciding and cleaning bids as they arrive. The streams must deliver their rows in `seq` order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import running
 from gavelmart.operators.keys import first_per_key
 from gavelmart.operators.skew import lookup
-from gavelmart.plans.bidding import admission
-from gavelmart.plans.bidding.admission import Rules, StoredTables
+from gavelmart.plans.bidding import admission, jobs
+from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, TIME, struct_of
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
@@ -49,6 +49,23 @@ def admit_bids(
     return start_stream(attempts, output_dir, step, every)
 
 
+def apply_feed(
+    feed: DataFrame, database_dir: str, rules: Rules = ALL_RULES, every: str | None = None
+) -> StreamingQuery:
+    """Keep a database's bids, prices, counts and clock up to date, as `apply_delivery` does.
+
+    The clock decides verdicts that can't be taken back, so attempts and ticks must come through
+    one ordered `feed`, in the layout of `with_ticks`.
+    """
+
+    def step(batch: DataFrame, database: Warehouse, change: Change) -> None:
+        is_tick = F.col("is_tick")
+        attempts, ticks = jobs.unapplied(database, batch.where(~is_tick), batch.where(is_tick))
+        jobs.write_delivery(database, change, attempts, ticks, rules)
+
+    return start_stream(feed, database_dir, step, every)
+
+
 def unique_bids(
     attempts: DataFrame, output_dir: str, delay_minutes: int = 10, every: str | None = None
 ) -> StreamingQuery:

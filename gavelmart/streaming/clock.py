@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.functions.times import hour_start, whole_seconds
-from gavelmart.plans.bidding.clock import CLOCK_START, with_clock_time
+from gavelmart.plans.bidding.clock import CLOCK_START, with_clock_time, with_ticks
 from gavelmart.schemas import COUNT, TIME, struct_of
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
@@ -31,9 +31,7 @@ def clock_lag(
     point that both have reached are kept in `waiting`: their attempts count provisionally, and are
     counted again once more ticks are known. All earlier ticks shrink to one row there.
     """
-    events = attempts.select("seq", "bid_time", F.lit(False).alias("is_tick")).unionByName(
-        ticks.select("seq", "tick_time", F.lit(True).alias("is_tick")), allowMissingColumns=True
-    )
+    events = with_ticks(attempts.select("seq", "bid_time"), ticks)
     is_tick, seq = F.col("is_tick"), F.col("seq")
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:

@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.operators.skew import cut_points, with_range_number
 from gavelmart.plans.bidding.admission import StoredTables, verdicts
+from gavelmart.plans.bidding.clock import with_ticks
+from gavelmart.plans.bidding.jobs import bidding_summary
 from gavelmart.session import MANY_SMALL_FILES, temporary_settings
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.scratch import working_folder
@@ -23,60 +25,67 @@ from gavelmart.streaming.runner import watch_table
 
 DELIVERIES = 3
 
+Job = Callable[..., StreamingQuery]
+
 
 def stream_admit_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every incoming bid, decided batch by batch without a clock."""
-    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    job = partial(admission.admit_bids, attempts, StoredTables.load(spark, data_dir))
-    return verdicts(_run(spark, replay, job))
+    job = partial(admission.admit_bids, stored=StoredTables.load(spark, data_dir))
+    return verdicts(_on_attempts(spark, data_dir, job))
+
+
+def stream_apply_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every auction of a live copy of the database, once all bids and ticks have arrived."""
+    feed = with_ticks(*load_tables(spark, data_dir, "bid_attempts", "clock_ticks"))
+
+    def job(events: DataFrame, output_dir: str) -> StreamingQuery:
+        StoredTables.load(spark, data_dir).copy_to(output_dir)
+        return admission.apply_feed(events, output_dir)
+
+    return bidding_summary(_replayed(job, F.col("seq"), feed))
 
 
 def stream_unique_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incoming bids without stale ones, and only one for each auction and instant."""
-    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    tables = _run(spark, replay, partial(admission.unique_bids, attempts))
+    tables = _on_attempts(spark, data_dir, admission.unique_bids)
     return tables.read("unique_bids", admission.UNIQUE_BIDS)
 
 
 def stream_clock_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour, how many bids arrived on, behind or ahead of the clock."""
-    replay, *feeds = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts", "clock_ticks")
-    tables = _run(spark, replay, partial(clock.clock_lag, *feeds))
-    return tables.read("hourly_lag", clock.HOURLY_LAG)
+    feeds = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")
+    return _replayed(clock.clock_lag, F.col("seq"), *feeds).read("hourly_lag", clock.HOURLY_LAG)
 
 
 def stream_leading_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each auction's best offer and who made it."""
-    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    job = partial(activity.leading_bids, attempts, load_table(spark, data_dir, "auctions"))
-    return _run(spark, replay, job).read("leading_bids", activity.LEADING_BIDS)
+    job = partial(activity.leading_bids, auctions=load_table(spark, data_dir, "auctions"))
+    return _on_attempts(spark, data_dir, job).read("leading_bids", activity.LEADING_BIDS)
 
 
 def stream_bid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each auction's bidding by the hour, with late bids in their own hour."""
-    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    tables = _run(spark, replay, partial(activity.bid_activity, attempts))
+    tables = _on_attempts(spark, data_dir, activity.bid_activity)
     return tables.read("hourly_activity", activity.HOURLY_ACTIVITY)
 
 
 def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of bidding without a pause of more than 30 minutes."""
-    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    tables = _run(spark, replay, partial(sessions.bidder_sessions, attempts))
+    tables = _on_attempts(spark, data_dir, sessions.bidder_sessions)
     return tables.read("sessions", sessions.SESSIONS)
 
 
 def stream_bid_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which an auction drew five or more bids."""
-    replay, attempts = _replay_tables(spark, data_dir, F.col("seq"), "bid_attempts")
-    return _run(spark, replay, partial(surges.bid_surges, attempts)).read("surges", surges.SURGES)
+    return _on_attempts(spark, data_dir, surges.bid_surges).read("surges", surges.SURGES)
 
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by store type and department, kept up as the weeks arrive."""
-    replay, weekly = _replay_tables(spark, data_dir, F.unix_date("weekdate"), "weekly_sales")
-    job = partial(sales.monthly_sales, weekly, *load_tables(spark, data_dir, "stores", "holidays"))
-    return _run(spark, replay, job).read("monthly_sales", sales.MONTHLY_SALES)
+    weekly, stores, holidays = load_tables(spark, data_dir, "weekly_sales", "stores", "holidays")
+    job = partial(sales.monthly_sales, stores=stores, holidays=holidays)
+    tables = _replayed(job, F.unix_date("weekdate"), weekly)
+    return tables.read("monthly_sales", sales.MONTHLY_SALES)
 
 
 def stream_ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,24 +100,23 @@ def stream_ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.ingested_items(tables)
 
 
-def _replay_tables(spark: SparkSession, data_dir: str, position: Column, *names: str) -> tuple:
-    """A replay of the tables in the same consecutive ranges of `position`, and a stream of each."""
-    tables = load_tables(spark, data_dir, *names)
+def _on_attempts(spark: SparkSession, data_dir: str, job: Job) -> Warehouse:
+    return _replayed(job, F.col("seq"), load_table(spark, data_dir, "bid_attempts"))
+
+
+def _replayed(job: Job, position: Column, *tables: DataFrame) -> Warehouse:
+    """Run a job on a stream of each table, all delivered in the same ranges of `position`."""
+    spark = tables[0].sparkSession
     cuts = cut_points(tables[0], position, DELIVERIES, tables[0].count())
-    replay = Replay(spark)
-    streams = [
-        watch_table(
-            spark,
-            replay.add_table(name, with_range_number(rows, "delivery", position, cuts)),
-            rows.schema,
-        )
-        for name, rows in zip(names, tables)
-    ]
-    return replay, *streams
-
-
-def _run(spark: SparkSession, replay: Replay, start: Callable[[str], StreamingQuery]) -> Warehouse:
+    replay, streams = Replay(spark), []
+    for number, rows in enumerate(tables):
+        numbered = with_range_number(rows, "delivery", position, cuts)
+        streams.append(watch_table(spark, replay.add_table(f"feed{number}", numbered), rows.schema))
+    return _run(spark, replay, partial(job, *streams))
+
+
+def _run(spark: SparkSession, replay: Replay, job: Job) -> Warehouse:
     output_dir = working_folder(spark, "stream")
     for _ in replay.release():
-        start(output_dir).awaitTermination()
+        job(output_dir=output_dir).awaitTermination()
     return Warehouse(spark, output_dir)

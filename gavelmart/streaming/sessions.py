@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.functions.times import as_instant
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.schemas import COUNT, TEXT, TIME, struct_of
 from gavelmart.sources.scratch import materialize
@@ -41,7 +42,7 @@ def bidder_sessions(
         change.append("slot_items", timed.select("user_id", "slot", "item_id").distinct())
         slots = timed.groupBy("user_id", "slot").agg(*_span("bid_time", "bid_time", F.count("*")))
         in_reach = F.col("session_end") >= timed.agg(F.min("bid_time") - gap).scalar()
-        stored = tables.read("sessions", SESSIONS).where(in_reach)
+        stored = narrowed_to(tables.read("sessions", SESSIONS).where(in_reach), timed, "user_id")
         changed = materialize(_changed_sessions(slots, stored, gap))
 
         covered = F.explode(F.sequence(slot_of("session_start"), slot_of("session_end")))

@@ -171,10 +171,7 @@ def test_applying_deliveries_equals_one_admission(spark, sample_dir):
 
 def test_a_delivery_is_applied_once_despite_stops(spark, rough_dir, folder, monkeypatch):
     attempts, ticks = load_tables(spark, rough_dir, "bid_attempts", "clock_ticks")
-    stored = StoredTables.load(spark, rough_dir)
-    Warehouse(spark, folder).seed(
-        auctions=stored.auctions, auction_users=stored.users, auction_bids=stored.bids
-    )
+    StoredTables.load(spark, rough_dir).copy_to(folder)
     early = F.col("seq") < 10**11
 
     def deliver(part):

@@ -88,15 +88,24 @@ def test_admission_in_batches_equals_one_loop(spark, sample_dir):
     assert_same_rows(queries.stream_admit_bids(spark, sample_dir), expected)
 
 
+def test_a_live_database_ends_as_after_one_admission(spark, rough_dir):
+    live = queries.stream_apply_bids(spark, rough_dir)
+    assert_same_rows(live, by_hand.bidding_summary(rough_dir))
+
+
 def test_admission_survives_stops(spark, rough_dir, stream_of, run_with_stops):
     attempts, stored = stream_of("bid_attempts", IN_SEQ_ORDER), StoredTables.load(spark, rough_dir)
     tables = run_with_stops(partial(admission.admit_bids, attempts, stored))
     assert_same_rows(verdicts(tables), by_hand.admit(rough_dir, ["clock_match"]))
 
 
-def test_unique_bids_survive_stops_and_forget_old_instants(rough_dir, stream_of, run_with_stops):
+def test_unique_bids_survive_stops_and_forget_old_instants(
+    rough_dir, stream_of, run_with_stops, monkeypatch
+):
+    monkeypatch.setattr("gavelmart.streaming.runner.MAX_FOLDERS", 2)
     tables = run_with_stops(partial(admission.unique_bids, stream_of("bid_attempts", IN_SEQ_ORDER)))
     assert_matches_sql(tables.read("unique_bids"), rough_dir, sql.STREAM_UNIQUE_BIDS)
+    assert len(tables.paths("unique_bids")) == 1
     still_open = f"""
         SELECT item_id, bid_time FROM ({sql.STREAM_UNIQUE_BIDS})
         QUALIFY bid_time >= max(bid_time) OVER (PARTITION BY item_id) - INTERVAL 10 MINUTES
