@@ -4,60 +4,98 @@ A hot auction is cut into consecutive segments, which are walked side by side fr
 they inherit: the price, the bid count, and those of their times and keys that are taken earlier.
 What they really inherit follows from the outcome, and segments that guessed wrong are walked again
 until none did. Each pass settles at least one more segment, so the result is exactly that of one
-walk. In practice a few passes settle all segments, however many there are.
+walk. A few passes usually settle all of them; only an unbroken chain of collisions through the
+whole auction needs one for each segment.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import skew
-from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, is_undecided, walk, with_placed
+from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, walk, with_placed
 from gavelmart.operators.running import earlier_rows
-from gavelmart.schemas import AUCTION_BIDS, MONEY, TEXT, TIME
+from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, MONEY, TEXT, TIME
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.tables import empty_table
 
 _SEGMENT = ["item_id", "_segment"]
 _CLAIM = [*_SEGMENT, "_claim"]
 _STORED_SEGMENT = -1
+_STORED_STATE = ["currently", "number_of_bids", "buy_price"]
+
+
+@dataclass(frozen=True)
+class Setting:
+    """What offers meet: the stored auctions and bids, and the rules.
+
+    `refusal` gives the reason, if any, for an offer joined to its auction before it is walked.
+    """
+
+    auctions: DataFrame
+    bids: DataFrame
+    refusal: Column
+    rules: PriceRules
+
+    @classmethod
+    def blank(cls, spark: SparkSession) -> "Setting":
+        """Nothing stored and no rules."""
+        tables = (empty_table(spark, schema) for schema in (AUCTIONS, AUCTION_BIDS))
+        return cls(*tables, F.col("reason"), PriceRules())
 
 
 def decide_in_order(
     offers: DataFrame,
     order: Sequence[str],
-    rules: PriceRules,
     sized_by: DataFrame,
-    stored_bids: DataFrame | None = None,
+    setting: Setting | None = None,
 ) -> DataFrame:
     """Fill in the `reason` of refused offers, and number each auction's accepted ones as `nth`.
 
-    Beside a bid's columns, offers carry their auction's stored `currently`, `number_of_bids` and
-    `buy_price`, and a `reason` that is set if they are refused already. The reasons given here are
-    closed, too_low, dup_time and dup_key; a key that holds a null collides with nothing. `order`
-    names the columns that rank an auction's offers, nulls last. Segments are planned from
-    `sized_by`, a cheap table with `item_id` and the first of those for every offer and stored bid.
+    Beside a bid's columns, offers carry a `reason` that is set if they are refused already. The
+    reasons given here are closed, too_low, dup_time and dup_key; a key that holds a null collides
+    with nothing. Without a `setting`, only the keys apply. The result also has the auction's stored
+    `currently`, `number_of_bids` and `buy_price`.
+
+    `order` names the columns that rank an auction's offers, nulls last. Segments are planned from
+    `sized_by`, a cheap table with those columns and `item_id` for every offer and stored bid.
     """
-    if stored_bids is None:
-        stored_bids = empty_table(offers.sparkSession, AUCTION_BIDS)
-    as_stored = {"_price": F.col("currently"), "_count": F.col("number_of_bids")}
+    setting = setting or Setting.blank(offers.sparkSession)
+    stored_bids, rules = setting.bids.select(AUCTION_BIDS.names), setting.rules
     hot = skew.find_hot_keys(sized_by, "item_id")
     if hot is None:
-        rows = with_placed(offers.withColumns(as_stored), stored_bids)
-        return walk(rows, ["item_id"], order, rules)
+        rows = with_placed(offers, stored_bids)
+        return _first_walk(rows, ["item_id"], order, setting).drop("_undecided")
 
     # The first walk is final for ordinary auctions, and a first guess for the hot ones.
-    segmented = skew.with_segments(offers, order, sized_by, hot)
     rows = with_placed(
-        segmented.withColumns({**as_stored, "_guessed": hot.mask & is_undecided()}),
+        skew.with_segments(offers, order, sized_by, hot),
         stored_bids.where(~hot.mask).withColumn("_segment", F.lit(0)),
     )
-    walked = materialize(walk(rows, _SEGMENT, order, rules))
-    corrected = _correct(walked.where("_guessed"), stored_bids.where(hot.mask), order, rules)
-    return walked.where(~F.col("_guessed")).unionByName(corrected).drop("_segment", "_guessed")
+    by_segment = replace(setting, auctions=skew.in_every_segment(setting.auctions, hot))
+    walked = materialize(_first_walk(rows, _SEGMENT, order, by_segment))
+    is_guess = hot.mask & F.col("_undecided")
+    corrected = _correct(walked.where(is_guess), stored_bids.where(hot.mask), order, rules)
+    return walked.where(~is_guess).unionByName(corrected).drop("_segment", "_undecided")
+
+
+def _first_walk(
+    rows: DataFrame, group: list[str], order: Sequence[str], setting: Setting
+) -> DataFrame:
+    """Walk each group from its auction's stored state. One shuffle serves the join and the walk."""
+    screened = rows.join(setting.auctions, group, "left").withColumn("reason", setting.refusal)
+    opened = screened.select(
+        *rows.columns,
+        *_STORED_STATE,
+        (F.isnull("reason") & all_present("item_id")).alias("_undecided"),
+        F.col("currently").alias("_price"),
+        F.col("number_of_bids").alias("_count"),
+    )
+    return walk(opened, group, order, setting.rules)
 
 
 def _correct(
@@ -147,7 +185,7 @@ def _inheritance(decided: DataFrame, contested: DataFrame, rules: PriceRules) ->
 
 
 def _openings(decided: DataFrame, rules: PriceRules) -> DataFrame:
-    outcomes = decided.groupBy(*_SEGMENT, "currently", "number_of_bids", "buy_price").agg(
+    outcomes = decided.groupBy(*_SEGMENT, *_STORED_STATE).agg(
         F.count("nth").alias("accepted"), F.max_by("amount", "nth").alias("last")
     )
     earlier = earlier_rows(["item_id"], ["_segment"])

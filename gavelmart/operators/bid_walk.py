@@ -11,7 +11,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The reasons that are given before a bid's time or key is looked at.
@@ -28,11 +28,6 @@ class PriceRules:
     set_price: bool = False
 
 
-def is_undecided() -> Column:
-    """Whether the walk has a say in an offer. One without an auction collides with nothing."""
-    return F.col("reason").isNull() & F.col("item_id").isNotNull()
-
-
 def with_placed(offers: DataFrame, placed: DataFrame) -> DataFrame:
     """The input of `walk`: offers, and bids whose times and keys are taken from the start."""
     return offers.withColumn("_placed", F.lit(False)).unionByName(
@@ -45,15 +40,14 @@ def walk(
 ) -> DataFrame:
     """The offers with their `reason`, or else with `nth`, their place among the group's accepted.
 
-    Each group starts from the `_price` and `_count` that its offers carry.
+    Only `_undecided` offers are decided; the others pass through. Each group starts from the
+    `_price` and `_count` that its offers carry.
     """
     kept = [column for column in rows.dtypes if column[0] not in ("_price", "_count", "_placed")]
     schema = ", ".join(f"{name} {kind}" for name, kind in [*kept, ("nth", "bigint")])
     # The window obliges Spark to bring each group together, in order, right before the walk.
     in_order = Window.partitionBy(*group).orderBy(F.desc("_placed"), *map(F.asc_nulls_last, order))
-    marked = rows.withColumns(
-        {"_opens": F.row_number().over(in_order) == 1, "_undecided": is_undecided()}
-    )
+    marked = rows.withColumn("_opens", F.row_number().over(in_order) == 1)
     return marked.mapInArrow(partial(_walk_batches, rules, [name for name, _ in kept]), schema)
 
 

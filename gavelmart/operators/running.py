@@ -66,9 +66,9 @@ def with_earlier(
 ) -> DataFrame:
     """Add to each row the `figures` of the rows before it that have its `key`.
 
-    `order` must tell a key's rows apart, and neither of them may be null.
-    Without a key, the whole table is one sequence. Segments are planned from a scan of `rows`, or
-    of `sized_by`, a cheaper table with at least the same values of the key and first order column.
+    `order` must tell a key's rows apart, and neither of them may be null. Without a key, the whole
+    table is one sequence. Segments are planned from a scan of `rows`, or of `sized_by`, a cheaper
+    table with at least the same values of the key and the first order column.
     """
     sized_by = rows if sized_by is None else sized_by
     hot = None if key is None else skew.find_hot_keys(sized_by, key)

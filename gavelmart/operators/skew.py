@@ -57,9 +57,13 @@ def lookup(
     partitioning of its own. A table that Spark measures to be small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys).alias("_route")
-    joined = rows.select("*", route).join(table.select("*", route), ["_route", *keys], how)
-    return joined.drop("_route")
+    kinds = dict(rows.dtypes)
+
+    def routed(side: DataFrame) -> DataFrame:
+        # Equal numbers of different types would hash differently.
+        return side.withColumn("_route", F.hash(*(F.col(key).try_cast(kinds[key]) for key in keys)))
+
+    return routed(rows).join(routed(table), ["_route", *keys], how).drop("_route")
 
 
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
@@ -93,11 +97,14 @@ def with_segments(
     """Add a `_segment` that never falls as `order` rises, and cuts the rows into small parts.
 
     Given `hot` keys, only their rows are cut, and all others are in segment 0. An order that starts
-    with a number or a time is cut at values found in `sized_by`, which costs no shuffle. Any other
-    is range-partitioned once.
+    with a number or a time, which should seldom repeat, is cut at values found in `sized_by`. That
+    costs no shuffle. Any other order is range-partitioned once.
     """
-    row_count = sized_by.count() if hot is None else hot.rows
-    is_cut = F.lit(True) if hot is None else hot.mask
+    if hot is None:
+        row_count, is_cut = sized_by.count(), F.lit(True)
+    else:
+        row_count, is_cut = hot.rows, hot.mask
+        order = [name for name in order if name != hot.column]
     parts = _segment_count(rows.sparkSession, row_count)
     first, kind = F.col(order[0]), rows.schema[order[0]].dataType
     if kind == TIME or isinstance(kind, NumericType):
@@ -109,6 +116,13 @@ def with_segments(
     return numbered.union(rows.where(~is_cut).withColumn("_segment", F.lit(0)))
 
 
+def in_every_segment(table: DataFrame, hot: HotKeys) -> DataFrame:
+    """The other side of a join on key and `_segment`: a hot key's row is repeated for each."""
+    segments = F.sequence(F.lit(0), F.lit(_segment_count(table.sparkSession, hot.rows) - 1))
+    own = F.when(hot.mask, segments).otherwise(F.lit([0]))
+    return table.withColumn("_segment", F.explode(own))
+
+
 def cut_points(rows: DataFrame, position: Column, parts: int, row_count: int) -> list[float]:
     """Rising values of the number `position` that cut the rows into about equal parts."""
     if parts < 2:

@@ -7,11 +7,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, first_true
-from gavelmart.operators.bid_order import decide_in_order
+from gavelmart.operators.bid_order import Setting, decide_in_order
 from gavelmart.operators.bid_walk import PriceRules
 from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
@@ -105,12 +105,12 @@ def decide(
     """
     attempts = attempts.select(BID_ATTEMPTS.names)
     stored = stored.concerning(attempts)
+    auctions = stored.auctions.withColumn("listed", F.lit(True))
     decided = decide_in_order(
-        _screen(attempts, ticks, stored, rules),
-        ["seq"],
-        rules.on_price,
+        _check_user_and_clock(attempts, ticks, stored, rules),
+        order=["seq"],
         sized_by=attempts.unionByName(stored.bids, allowMissingColumns=True),
-        stored_bids=stored.bids.select(AUCTION_BIDS.names),
+        setting=Setting(auctions, stored.bids, _refusal(rules), rules.on_price),
     )
     accepted = F.col("reason").isNull()
     count = F.col("number_of_bids") + (F.col("nth") if rules.count_bids else 0)
@@ -137,30 +137,26 @@ def verdicts(tables: Warehouse) -> DataFrame:
     return decided.select(_DECISION.names).withColumnRenamed("reason", "verdict")
 
 
-def _screen(
+def _check_user_and_clock(
     attempts: DataFrame, ticks: DataFrame | None, stored: StoredTables, rules: Rules
 ) -> DataFrame:
-    """Attach each auction's stored state, and a `reason` where no other attempt has a say in it."""
-    tests = {
-        "malformed": ~all_present(*AUCTION_BIDS.names),
-        "unknown_item": F.col("listed").isNull(),
-        "unknown_user": F.col("registered").isNull(),
-    }
+    tests = {"unknown_user": F.isnull("registered")}
     if rules.clock_match:
         if ticks is None:
             raise ValueError("the rule clock_match needs the clock's ticks")
         attempts = with_clock_time(attempts, ticks, stored.clock_time, rules.forward_only_clock)
         tests["clock_mismatch"] = F.col("bid_time") != F.col("clock_time")
-    if rules.not_before_start:
-        tests["before_start"] = guards.before_start()
-    if rules.not_after_end:
-        tests["after_end"] = guards.after_end()
-    if rules.no_self_bid:
-        tests["self_bid"] = guards.self_bid()
     users = stored.users.select("user_id", F.lit(True).alias("registered"))
-    auctions = stored.auctions.withColumn("listed", F.lit(True))
-    return (
-        lookup(lookup(attempts, users, "user_id", "left"), auctions, "item_id", "left")
-        .withColumn("reason", first_true(tests))
-        .select(*BID_ATTEMPTS.names, "currently", "number_of_bids", "buy_price", "reason")
-    )
+    checked = lookup(attempts, users, "user_id", "left")
+    return checked.select(*BID_ATTEMPTS.names, first_true(tests).alias("reason"))
+
+
+def _refusal(rules: Rules) -> Column:
+    """The first reason in which no other attempt has a say, for an attempt beside its auction."""
+    basics = {"malformed": ~all_present(*AUCTION_BIDS.names), "unknown_item": F.isnull("listed")}
+    on_auction = {
+        "before_start": guards.before_start() & rules.not_before_start,
+        "after_end": guards.after_end() & rules.not_after_end,
+        "self_bid": guards.self_bid() & rules.no_self_bid,
+    }
+    return F.coalesce(first_true(basics), "reason", first_true(on_auction))

@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import nulls_last
 from gavelmart.operators.bid_order import decide_in_order
-from gavelmart.operators.bid_walk import PriceRules
 from gavelmart.operators.keys import mark_first
 from gavelmart.plans.auctions.integrity import PRIMARY_KEYS
-from gavelmart.schemas import AUCTIONS
 from gavelmart.sources.scratch import materialize
 
-_AUCTION_STATE = ("currently", "number_of_bids", "buy_price")
-
 
 def refuse_key_conflicts(rows: DataFrame, entity: str, order: Sequence[str]) -> DataFrame:
     """Give a `reason` to each row whose key is held by a row that loaded before it.
@@ -23,19 +19,12 @@ def refuse_key_conflicts(rows: DataFrame, entity: str, order: Sequence[str]) ->
     with a reason keep it and hold no key, and a key with a null in it collides with nothing.
     """
     if entity == "bid":
-        return _refuse_bid_conflicts(rows, order)
+        # Bids have two keys, and one that loses on either leaves the other free for a later bid.
+        bids = materialize(rows)
+        return decide_in_order(bids, order, sized_by=bids).select(rows.columns)
     key = PRIMARY_KEYS[entity]
     if set(order) <= set(key):
         return rows
     marked = mark_first(rows, key, F.when(F.isnull("reason"), nulls_last(*order)))
     reason = F.when(F.col("kept"), F.col("reason")).otherwise("dup_key")
     return marked.withColumn("reason", reason).select(rows.columns)
-
-
-def _refuse_bid_conflicts(bids: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Bids have two keys, and one that loses on either leaves the other free for a later bid."""
-    bids = materialize(bids)
-    offers = bids.withColumns(
-        {name: F.lit(None).cast(AUCTIONS[name].dataType) for name in _AUCTION_STATE}
-    )
-    return decide_in_order(offers, order, PriceRules(), sized_by=bids).select(bids.columns)

@@ -8,7 +8,7 @@ import uuid
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +52,11 @@ def listing_features(auctions: DataFrame, categories: DataFrame) -> DataFrame:
 
 def fit_price_model(training: DataFrame) -> PipelineModel:
     """Learn the positive `currently` of `listing_features`, in one pass after counting terms."""
+    # Fitting a CountVectorizer would break ties between terms differently from run to run.
+    counted = training.select(F.explode("terms").alias("term")).groupBy("term").count()
+    commonest = counted.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+        CountVectorizerModel.from_vocabulary([row.term for row in commonest], "terms", "counts"),
         VectorAssembler(inputCols=[*_NUMBERS, "counts"], outputCol="features"),
         LinearRegression(
             labelCol="log_price",

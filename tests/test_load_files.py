@@ -119,6 +119,17 @@ def test_a_batch_is_added_only_without_violations(spark, folder):
     assert_same_rows(ratings, [("old", 5), ("new", 1)])
 
 
+def test_a_hot_auctions_stored_bids_are_not_added_again(spark, folder, splitting):
+    stored = [(1, "u", amount) for amount in range(0, 100, 2)]
+    database = Warehouse(spark, folder).seed(
+        auctions=table(spark, schemas.AUCTIONS, [(1,)]),
+        auction_users=table(spark, schemas.AUCTION_USERS, [("u",)]),
+        auction_bids=table(spark, schemas.AUCTION_BIDS, stored),
+    )
+    staging.add_batch(database, feed(spark, *(("bid", f"1|u|{n % 100}|") for n in range(150))))
+    assert_same_rows(database.read("auction_bids"), [(1, "u", n, None) for n in range(100)])
+
+
 def test_merging_users_again_changes_nothing(spark, folder):
     stored = table(spark, schemas.AUCTION_USERS, [("a", 1, "Rome"), ("b", 2)])
     database = Warehouse(spark, folder).seed(auction_users=stored)

@@ -1,6 +1,7 @@
 """The skew-safe operators agree with the plain constructs that they stand in for."""
 
 import statistics
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -38,6 +39,16 @@ def test_ranges_are_even_however_the_values_are_spaced(skewed):
     assert sizes.count() == 10 and max(size for _, size in rows_of(sizes)) < 400
 
 
+@pytest.mark.parametrize("order", [["seq"], ["key", "seq"], ["key", "text", "seq"]], ids=str)
+def test_a_hot_key_is_cut_into_small_consecutive_segments(skewed, splitting, order):
+    rows = skewed.withColumn("text", F.col("value").cast("string"))
+    segmented = skew.with_segments(rows, order, rows, skew.find_hot_keys(rows, "key"))
+    in_order = rows_of(segmented.orderBy(*map(F.asc_nulls_last, order)), "key", "_segment")
+    of_hot_key = [segment for key, segment in in_order if key == 0]
+    assert of_hot_key == sorted(of_hot_key) and max(Counter(of_hot_key).values()) < 100
+    assert {segment for key, segment in in_order if key != 0} == {0} and len(in_order) == 3000
+
+
 @pytest.mark.parametrize("key", ["key", None])
 def test_running_figures_equal_a_window(skewed, splitting, key):
     value = F.col("value")
@@ -57,8 +68,9 @@ def test_medians_equal_sparks_own(skewed, splitting):
     assert_same_rows(found, skewed.dropna().groupBy("key").agg(F.median("value")))
 
 
-def test_a_chain_of_collisions_through_all_segments_is_resolved(spark, splitting):
+def test_a_chain_of_collisions_through_all_segments_is_resolved(spark, splitting, monkeypatch):
     """Every bid shares one key with the bid before it, so the first one decides all the others."""
+    monkeypatch.setattr(skew, "MAX_SEGMENTS", 8)
     start = datetime(2001, 12, 1)
     chain = [(1, "u", n // 2, start + timedelta(seconds=(n + 1) // 2)) for n in range(201)]
     bids = table(spark, schemas.AUCTION_BIDS, chain)

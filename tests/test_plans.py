@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from gavelmart.catalog import all_queries
 from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
+from gavelmart.plans.bidding.admission import StoredTables, decide
 from gavelmart.session import temporary_settings
 from gavelmart.sources.scratch import materialize
+from gavelmart.sources.tables import load_tables
 from tests.support import assert_same_rows, plan_of, rows_of
 
 QUERIES = all_queries()
@@ -38,6 +40,20 @@ def test_a_lookup_is_split_where_a_plain_join_is_not(spark):
         assert largest_task(lookup(rows, sizes, "key")) < 15_000
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    wide = spark.range(3).withColumn("id", F.expr("if(id = 2, 1L << 40, id)"))
+    narrow = spark.range(1, 3).select(F.col("id").cast("int"))
+    assert rows_of(lookup(wide, narrow, "id")) == rows_of(lookup(narrow, wide, "id")) == [(1,)]
+
+
+def test_admission_shuffles_attempts_by_auction_only_once(spark, sample_dir):
+    attempts, ticks = load_tables(spark, sample_dir, "bid_attempts", "clock_ticks")
+    with temporary_settings(spark, TOO_LARGE_TO_BROADCAST):
+        plan = plan_of(decide(attempts, ticks, StoredTables.load(spark, sample_dir)))
+    # One exchange for the attempts and stored bids, and one for the auctions.
+    assert plan.count("hashpartitioning(item_id") == 2
+
+
 def test_only_a_much_larger_table_is_narrowed(spark):
     stored, delivery = (materialize(spark.range(size, numPartitions=1)) for size in (50_000, 3))
     assert_same_rows(narrowed_to(stored, delivery, "id"), delivery)
