@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     report = options.run(SparkSession.getActiveSession() or build_session(), options)
     if report is not None:
-        report.show(options.rows)
+        report.show(options.rows, truncate=40)
 
 
 def _query(spark: SparkSession, options: Options) -> DataFrame:

@@ -37,6 +37,11 @@ def greatest(value: Column) -> Running:
     return Running(value, F.max, lambda each, _order: F.max(each), F.greatest)
 
 
+def least(value: Column) -> Running:
+    """The least non-null value; null if there is none."""
+    return Running(value, F.min, lambda each, _order: F.min(each), F.least)
+
+
 def total(value: Column) -> Running:
     """The sum of the values; 0 if there are none."""
     return Running(

@@ -26,7 +26,7 @@ DEFAULT_HOT_KEY_ROWS = 500_000
 MAX_SEGMENTS = 2**17
 
 _PROBES_PER_SEGMENT = 100
-# About what a narrow row takes in Parquet; an input too small for one hot key isn't even scanned.
+# About what a narrow row takes in Parquet.
 _BYTES_PER_ROW = 10
 
 
@@ -66,16 +66,21 @@ def lookup(
     return routed(rows).join(routed(table), ["_route", *keys], how).drop("_route")
 
 
+def may_be_hot(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are large enough to be worth searching for a hot key."""
+    return input_bytes(rows) >= _hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
 def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
     """The values of `column`, null included, that need splitting; None if there are none.
 
     A hot value has more rows than the setting `spark.gavelmart.hotKeyRows`, and more than one
     segment's share of all rows. So fewer than `MAX_SEGMENTS` values are ever collected.
     """
+    if not may_be_hot(rows):
+        return None
     spark = rows.sparkSession
     floor = _hot_key_rows(spark)
-    if input_bytes(rows) < floor * _BYTES_PER_ROW:
-        return None
     fraction = min(1.0, _PROBES_PER_SEGMENT / floor)
     sizes = (
         rows.select(column)

@@ -10,6 +10,7 @@ from gavelmart.functions.nulls import all_present
 from gavelmart.functions.numbers import cents, from_cents
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.market import filings
+from gavelmart.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -101,9 +102,10 @@ def approx_range_boundaries(attempts: DataFrame, ranges: int = 16) -> DataFrame:
         .where(F.kll_sketch_get_n_bigint("sketch") > 0)
     )
     in_cents = F.kll_sketch_get_quantile_bigint("sketch", shares)
-    cuts = merged.select(F.transform(in_cents, from_cents)).scalar()
+    # A sketch is random, so the boundaries are fixed before rows are counted against them.
+    boundaries = materialize(merged.select(F.transform(in_cents, from_cents).alias("cuts")))
     rows_up_to = [F.count_if(F.col("amount") <= F.col("cuts")[at]) for at in range(ranges - 1)]
-    counted = amounts.withColumn("cuts", cuts).agg(F.array(rows_up_to).alias("counts"))
-    return counted.select("counts", F.posexplode(cuts).alias("at", "amount")).select(
-        (F.col("at") + 1).alias("boundary_no"), "amount", F.get("counts", "at").alias("rows_up_to")
+    counts = amounts.withColumn("cuts", boundaries.scalar()).agg(F.array(rows_up_to)).scalar()
+    return boundaries.select(F.posexplode("cuts").alias("at", "amount")).select(
+        (F.col("at") + 1).alias("boundary_no"), "amount", F.get(counts, "at").alias("rows_up_to")
     )

@@ -12,16 +12,19 @@ from gavelmart.schemas import AUCTION_BIDS
 
 def audit_loaded_bids(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     """Stored bids with a flag for each rule they break. Simultaneous bids don't see each other."""
-    placed = lookup(_complete(bids).distinct(), auctions, "item_id")
-    amount = F.col("amount")
-    instants = placed.groupBy("item_id", "bid_time").agg(
-        F.max(amount).alias("top"), F.max(amount == F.col("buy_price")).alias("buys")
-    )
-    before = running.with_earlier(
-        instants,
+    amount, time = F.col("amount"), F.col("bid_time")
+    terms = auctions.select("item_id", "started", "ends", "seller_id", "first_bid", "buy_price")
+    placed = lookup(_complete(bids).distinct(), terms, "item_id")
+    # Within an instant lower amounts come first. So if any earlier instant reached a bid's amount,
+    # the earliest of the highest amounts before that bid is from an earlier instant too.
+    in_context = running.with_earlier(
+        placed.withColumn("place", F.struct(time, amount, "user_id")),
         "item_id",
-        ["bid_time"],
-        {"best": running.greatest(F.col("top")), "bought": running.greatest(F.col("buys"))},
+        ["place"],
+        {
+            "best": running.least(F.struct((-amount).alias("minus_amount"), time)),
+            "bought_at": running.least(F.when(amount == F.col("buy_price"), time)),
+        },
         sized_by=bids,
     )
     tests = {
@@ -29,10 +32,9 @@ def audit_loaded_bids(bids: DataFrame, auctions: DataFrame) -> DataFrame:
         "after_end": guards.after_end(),
         "self_bid": guards.self_bid(),
         "below_opening": amount < F.col("first_bid"),
-        "not_rising": amount <= F.col("best"),
-        "after_purchase": F.col("bought"),
+        "not_rising": (-F.col("best.minus_amount") >= amount) & (F.col("best.bid_time") < time),
+        "after_purchase": F.col("bought_at") < time,
     }
-    in_context = lookup(placed, before, ["item_id", "bid_time"])
     return guards.flagged(in_context, AUCTION_BIDS.names, tests)
 
 

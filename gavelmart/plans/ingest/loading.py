@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.nulls import nulls_last
 from gavelmart.operators.bid_order import decide_in_order
 from gavelmart.operators.keys import mark_first
+from gavelmart.operators.skew import may_be_hot
 from gavelmart.plans.auctions.integrity import PRIMARY_KEYS
 from gavelmart.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def refuse_key_conflicts(rows: DataFrame, entity: str, order: Sequence[str]) ->
     """
     if entity == "bid":
         # Bids have two keys, and one that loses on either leaves the other free for a later bid.
-        bids = materialize(rows)
+        bids = materialize(rows) if may_be_hot(rows) else rows
         return decide_in_order(bids, order, sized_by=bids).select(rows.columns)
     key = PRIMARY_KEYS[entity]
     if set(order) <= set(key):

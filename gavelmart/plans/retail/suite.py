@@ -1,5 +1,6 @@
 """One job that publishes all ten retail reports."""
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,12 @@ def publish_reports(spark: SparkSession, input_dir: str, output_dir: str) -> Dat
 
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """The row count and control total of every published report."""
+    # Adding a decimal makes the sum of whole numbers one too, which can't overflow.
     summaries = (
         warehouse.read(name).select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            F.sum(F.col(column).cast("double")).alias("control_total"),
+            F.sum(F.col(column) + Decimal(0)).cast("double").alias("control_total"),
         )
         for name, column in CONTROL_COLUMNS.items()
     )

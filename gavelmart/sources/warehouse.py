@@ -143,7 +143,7 @@ class Change:
         self.append(table, rows, quarantine)
 
     def append(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
-        """Add `rows`, leaving the stored files as they are."""
+        """Add `rows` in new files. In a table that has had upserts, they must have new keys."""
         if quarantine is None:
             self._declare(table, rows.dtypes)
             self._write(table, rows)
