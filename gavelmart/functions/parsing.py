@@ -13,6 +13,14 @@ _TIME_OF_DAY = r"\d\d:\d\d:[0-5]\d"
 _LISTING_TIME = rf"\A\s*((?:{'|'.join(MONTHS)}|\d\d)-\d\d-\d\d {_TIME_OF_DAY})(?: |\s*\z)"
 
 
+def once(costly: Column) -> Column:
+    """A value that later filters use as it is, where Spark would compute it again for each.
+
+    Filters are pushed through a projection by copying its expressions, but not through a generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def _cast_if(text: Column, form: str, kind: DataType) -> Column:
     return F.when(text.rlike(rf"\A(?:{form})\z"), text.try_cast(kind))
 

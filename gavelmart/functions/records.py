@@ -79,17 +79,16 @@ def format_record(entity: str, dialect: Dialect) -> Column:
     return F.concat_ws("|", *fields)
 
 
-def is_well_formed(payload: Column, entity: str) -> Column:
-    """Whether a record has just its entity's fields, each bare or properly quoted."""
-    others = len(entity_schema(entity)) - 1
-    return payload.rlike(rf"\A{FIELD}(?:\|{FIELD}){{{others}}}\z")
-
-
 def split_fields(payload: Column) -> Column:
-    """The fields of a well-formed record, still in their quotes."""
+    """A record's fields, still in their quotes, up to the first that is quoted wrongly."""
     return F.regexp_extract_all(F.concat(payload, F.lit("|")), F.lit(rf"\G({FIELD})\|"), 1)
 
 
+def is_well_formed(payload: Column, fields: Column, entity: str) -> Column:
+    """Whether the split fields are the whole record, and as many as its entity has."""
+    return (F.size(fields) == len(entity_schema(entity))) & (F.array_join(fields, "|") == payload)
+
+
 def typed_fields(fields: Column, entity: str, dialect: Dialect) -> list[Column]:
     """The entity's columns, taken by position. Markers and unreadable values are null."""
     order = dialect.fields[entity]

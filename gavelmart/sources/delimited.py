@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions import records
 from gavelmart.functions.nulls import certainly
-from gavelmart.functions.parsing import parse_integer
+from gavelmart.functions.parsing import once, parse_integer
 from gavelmart.functions.records import FIELD, OPEN_QUOTE, Dialect
 from gavelmart.operators import running
 from gavelmart.schemas import ID, TEXT, struct_of
@@ -52,11 +52,10 @@ def read_records(
 
 def parse_records(rows: DataFrame, entity: str, dialect: Dialect) -> DataFrame:
     """Add `well_formed` and the entity's typed columns, all null for a malformed `payload`."""
-    payload = F.col("payload")
-    fields = F.when(records.is_well_formed(payload, entity), records.split_fields(payload))
-    # Filters can't be pushed through a generator, so none of them repeats the splitting.
-    split = rows.withColumn("_fields", F.explode(F.array(fields)))
-    return split.select(
+    payload, pieces = F.col("payload"), F.col("_pieces")
+    fields = F.when(records.is_well_formed(payload, pieces, entity), pieces)
+    split = rows.withColumn("_pieces", once(records.split_fields(payload)))
+    return split.withColumn("_fields", once(fields)).select(
         *rows.columns,
         F.col("_fields").isNotNull().alias("well_formed"),
         *records.typed_fields(F.col("_fields"), entity, dialect),

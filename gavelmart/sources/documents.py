@@ -6,15 +6,13 @@ refuses a file as a unit, so a cut-off delivery never contributes its first few
 
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gavelmart.functions.parsing import parse_integer
+from gavelmart.functions.parsing import once, parse_integer
 from gavelmart.schemas import ID, TEXT, struct_of
-from gavelmart.session import BackgroundActions
-from gavelmart.sources.files import Folder, input_bytes
+from gavelmart.sources.files import input_bytes, listed_files
 from gavelmart.sources.scratch import materialize
 
 # A folder of files, or a table of `file_name` and `body` where there are too many files to list.
@@ -72,10 +70,8 @@ def read_delivery(spark: SparkSession, documents: Documents) -> Delivery:
         parsed = materialize(parse_documents(documents))
         return Delivery(listings_of(parsed), broken_documents(parsed))
     files = spark.read.text(documents, wholetext=True, pathGlobFilter=DOCUMENT_NAMES)
-    with BackgroundActions(spark) as background:
-        empty = background.start(lambda: empty_documents(spark, documents))
-        parsed = parse_files(_named(files))
-    return Delivery(listings_of(parsed), broken_documents(parsed).unionByName(empty.result()))
+    parsed = parse_files(_named(files))
+    return Delivery(listings_of(parsed), broken_documents(parsed).union(_unread(files, parsed)))
 
 
 def watch_documents(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -96,10 +92,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Each `file_name` with a `status` of skipped, broken or read, and if read its `items`."""
     is_json = F.col("file_name").like("_%.json")
     wrapped = F.when(is_json, F.concat(F.lit(_OPENING), F.col("body"), F.lit(_CLOSING)))
-    # Filters can't be pushed through a generator, so none of them repeats the parsing.
-    envelopes = documents.select(
-        "file_name", F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
-    )
+    envelope = once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)).alias("envelope")
+    envelopes = documents.select("file_name", envelope).select("file_name", "envelope.*")
     items = F.get("parts", 0)["Items"]
     complete = F.col("_misshapen").isNull() & F.get("parts", 1)["_closing"].isNotNull()
     readable = complete & items.isNotNull()
@@ -129,13 +123,22 @@ def broken_documents(parsed: DataFrame) -> DataFrame:
 
 
 def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.json` files without any content, for quarantine."""
-    names = pa.array(Folder(spark, folder).empty_files(DOCUMENT_NAMES), pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names})).coalesce(1)
-    return listed.withColumn("reason", F.lit("empty"))
+    """The `.json` files without any content, for quarantine. No file is opened."""
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=DOCUMENT_NAMES)
+    with_content = files.select(_name("_metadata.file_name"))
+    return _unread(files, with_content.coalesce(spark.sparkContext.defaultParallelism))
+
+
+def _unread(files: DataFrame, read: DataFrame) -> DataFrame:
+    listed = listed_files(files).select(_name("path"))
+    return listed.exceptAll(read.select("file_name")).withColumn("reason", F.lit("empty"))
 
 
 def _named(files: DataFrame) -> DataFrame:
-    # Spark reports a name as part of a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return files.select(name.alias("file_name"), F.col("value").alias("body"))
+    return files.select(_name("_metadata.file_name"), F.col("value").alias("body"))
+
+
+def _name(uri: str) -> Column:
+    # In a URI's path, unlike in a form, a plus sign stands for itself.
+    encoded = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

@@ -1,4 +1,7 @@
-"""Small file operations on whatever file system the session's Hadoop settings reach."""
+"""Small file operations on whatever file system the session's Hadoop settings reach.
+
+PySpark has no API for these, so this is the one module that calls into the JVM.
+"""
 
 import uuid
 
@@ -35,12 +38,6 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def empty_files(self, pattern: str) -> list[str]:
-        """The names of the files that match a glob and hold nothing, which Spark's scans omit."""
-        matches = self._fs.globStatus(self._at(pattern)) or []
-        entries = (matches[at] for at in range(len(matches)))
-        return [e.getPath().getName() for e in entries if e.getLen() == 0 and e.isFile()]
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -84,6 +81,15 @@ class TemporaryFolder(Folder):
         self._fs.cancelDeleteOnExit(self._at(""))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of each file that Spark listed for a scan, empty ones too, which it won't read."""
+    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
+    # `inputFiles()` would fetch the names from the JVM one call at a time.
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind a DataFrame, as Spark found it on listing them."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
