@@ -45,37 +45,60 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     so the loop leaves it out and the scores are scaled at the end. It stops once every score is
     sure to be within the relative `tolerance` of the exact solution.
     """
-    nodes = materialize(_degrees(edges))
-    shares = nodes.select("node", F.try_divide(F.lit(damping), "out_degree").alias("weight"))
-    # A weightless link to itself keeps a node without incoming edges in the result of each step.
-    links = materialize(
-        lookup(edges.select("source", "target").toDF("node", "target"), shares, "node").union(
-            nodes.select("node", "node", F.lit(0.0))
+    nodes = materialize(_degrees(edges).withColumn("id", F.monotonically_increasing_id()))
+    sources = nodes.select(
+        F.col("node").alias("source"),
+        "id",
+        F.try_divide(F.lit(damping), "out_degree").alias("weight"),
+        (F.col("in_degree") > 0).alias("from_inner"),
+    )
+    targets = nodes.select("node", "id", F.col("out_degree") > 0).toDF("target", "to", "to_inner")
+    links = lookup(lookup(edges, sources, "source"), targets, "target").drop("source", "target")
+    links = materialize(links)
+
+    # Only inner nodes, which have edges both in and out, need the loop. The rest follow from them.
+    own = F.lit(1 - damping)
+    before_scaling = tolerance / (2 + tolerance)
+    inner = _inner_scores(links.where("to_inner"), own, before_scaling)
+    received = (
+        lookup(links, inner, "id", "left")
+        .groupBy(F.col("to").alias("id"))
+        .agg(F.sum(F.col("weight") * F.coalesce("score", own)).alias("received"))
+    )
+    scores = nodes.join(received, "id", "left").withColumn("score", own + F.zeroifnull("received"))
+    mean = scores.agg(F.avg("score")).scalar()
+    return scores.select("node", (F.col("score") / mean).alias("score"), "in_degree")
+
+
+def _inner_scores(links: DataFrame, own: Column, tolerance: float) -> DataFrame:
+    """The unscaled `score` of each `id` that the links lead to."""
+    from_outside = F.sum(F.when(F.col("from_inner"), 0.0).otherwise(F.col("weight")))
+    fixed = links.groupBy("to").agg((own * (1 + from_outside)).alias("fixed"))
+    # What a node gets in every step anyway rides on a weightless link to itself.
+    terms = materialize(
+        fixed.select(F.col("to").alias("id"), "to", F.lit(0.0).alias("weight"), "fixed").union(
+            links.where("from_inner").select("id", "to", "weight", F.lit(0.0))
         )
     )
 
     def advance(scores: DataFrame) -> DataFrame:
-        names = scores.columns[1:]
-        sums = [(1 - damping + F.sum(F.col("weight") * F.col(name))).alias(name) for name in names]
+        sums = [F.expr(f"sum(fixed + weight * {name}) AS {name}") for name in scores.columns[1:]]
         for _ in range(_STEPS_PER_PASS):
-            scores = lookup(links, scores, "node").groupBy(F.col("target").alias("node")).agg(*sums)
+            scores = lookup(terms, scores, "id").groupBy(F.col("to").alias("id")).agg(*sums)
         return scores
 
     # `floor` is what one pass makes of all zeros. If no score moves by more than some share of its
-    # floor in a pass, none is off by more than that share. Scaling by their sum can double that.
-    start = nodes.select("node", F.lit(1.0).alias("score"), F.lit(0.0).alias("floor"))
+    # floor in a pass, none is off by more than that share.
+    start = terms.where(F.col("fixed") > 0).selectExpr("id", "1D AS score", "0D AS floor")
     scores, moved = materialize(advance(start)), 1.0
-    while moved is not None and moved > tolerance / (2 + tolerance):
-        before = scores.select("node", "floor", F.col("score").alias("before"))
+    while moved is not None and moved > tolerance:
+        before = scores.withColumnRenamed("score", "before")
         scores, moved = materialize_measured(
-            advance(scores.select("node", "score")).join(before, "node"),
+            advance(scores.drop("floor")).join(before, "id"),
             F.max(F.abs(F.col("score") - F.col("before")) / F.col("floor")),
         )
-
-    mean = scores.agg(F.avg("score")).scalar()
-    return scores.join(nodes, "node").select(
-        "node", (F.col("score") / mean).alias("score"), "in_degree"
-    )
+        scores = scores.drop("before")
+    return scores.drop("floor")
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
