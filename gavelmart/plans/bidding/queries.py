@@ -32,11 +32,11 @@ def admit_bids_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.admit_atomically(attempts, ticks, StoredTables.load(spark, data_dir), output_dir)
 
 
-def apply_admitted_bids(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def apply_admitted_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every auction after the incoming bids were applied to a copy, delivery by delivery."""
     attempts, ticks = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")
     database = StoredTables.load(spark, data_dir).copy_to(working_folder(spark, "database"))
-    jobs.apply_in_deliveries(database, attempts, ticks, deliveries)
+    jobs.apply_in_deliveries(database, attempts, ticks, deliveries=2)
     return jobs.bidding_summary(database)
 
 

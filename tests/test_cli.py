@@ -1,9 +1,12 @@
 """The command line, from documents to a database that has taken bids."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from gavelmart import schemas
+from gavelmart.catalog import all_queries
 from gavelmart.cli import main
 from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.sources.warehouse import Warehouse
@@ -20,6 +23,11 @@ def test_listing_and_running_queries(spark, sample_dir, folder, capsys):
         main(["query", "no_such_query", sample_dir])
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []
+
+
 def test_converting_and_loading_equals_building(spark, tmp_path):
     documents = deliver(tmp_path / "documents", GLOBE, LAMP)
     built, files, loaded = (str(tmp_path / name) for name in ("built", "files", "loaded"))
