@@ -3,7 +3,7 @@
 import io
 import math
 import os
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gavelmart import schemas
-from gavelmart.sources.files import Folder
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
@@ -54,25 +53,6 @@ def table(spark: SparkSession, schema: StructType, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
-@contextmanager
-def stopping_before_publishing(monkeypatch, after: int = 0):
-    """Let jobs write their files, but fail just before publishing any but the first `after`."""
-    publish, allowed = Folder.write_text, iter(range(after))
-
-    def stop(*arguments):
-        if next(allowed, None) is None:
-            raise Stopped
-        publish(*arguments)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(Folder, "write_text", stop)
-        yield
-
-
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order that Spark returns them."""
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]

@@ -14,14 +14,8 @@ from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.sources.tables import load_tables
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand
-from tests.support import (
-    Stopped,
-    assert_same_rows,
-    rows_of,
-    stopping_before_publishing,
-    stored_rows,
-    table,
-)
+from tests.stopping import Stopped, stopping_before_publishing
+from tests.support import assert_same_rows, rows_of, stored_rows, table
 
 REPLAY = ["clock_match", "min_amount", "no_self_bid"]
 

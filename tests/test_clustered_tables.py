@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gavelmart.plans.layout import queries, ranges
 from gavelmart.sources.clustered import ClusteredTable, KeyRange
-from tests.support import Stopped, assert_same_rows, database, rows_of, stopping_before_publishing
+from tests.stopping import Stopped, stopping_before_publishing
+from tests.support import assert_same_rows, database, rows_of
 
 
 def numbers(spark, start, end):

@@ -16,7 +16,8 @@ from gavelmart.sources.tables import load_entities, load_table
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand, support
 from tests.listings import GLOBE, LAMP, SHREDS, deliver
-from tests.support import Stopped, assert_same_rows, rows_of, stopping_before_publishing, table
+from tests.stopping import Stopped, stopping_before_publishing
+from tests.support import assert_same_rows, rows_of, table
 
 
 def offered_rows(data_dir: str) -> dict[str, list]:

@@ -26,14 +26,8 @@ from gavelmart.streaming import (
 from gavelmart.streaming.runner import watch_table
 from tests import by_hand
 from tests.listings import SHREDS
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    rows_of,
-    stopping_before_publishing,
-    table,
-    typed,
-)
+from tests.stopping import stopping_before_publishing
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table, typed
 
 IN_SEQ_ORDER = "int(seq > 0) + int(seq > 2e11)"
 IN_ANY_ORDER = "pmod(hash(*), 3)"
