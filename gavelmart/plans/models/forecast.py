@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import certainly
 from gavelmart.functions.numbers import clamp
+from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.plans.retail.trends import week_totals
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
@@ -74,7 +75,7 @@ def publish_forecasts(
 
 def _with_week(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     """Place each date in a retail year of 52 whole weeks, and mark the holidays."""
-    return rows.join(holidays, "weekdate", "left").withColumns(
+    return with_holiday_flag(rows, holidays).withColumns(
         {
             "week_no": F.pmod(F.floor(F.unix_date("weekdate") / 7), 52),
             "isholiday": certainly(F.col("isholiday")),

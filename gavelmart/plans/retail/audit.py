@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import certainly
+from gavelmart.plans.retail.calendar import with_holiday_flag
 
 
 def audit_retail_tables(
@@ -29,7 +30,7 @@ def audit_retail_tables(
     }
     return (
         weeks.join(measured, ["store", "weekdate"], "left")
-        .join(holidays, "weekdate", "left")
+        .transform(with_holiday_flag, holidays)
         .groupBy("store")
         .agg(*(finding.alias(name) for name, finding in findings.items()))
         .join(stores.select("store", F.lit(True).alias("listed")), "store", "left")

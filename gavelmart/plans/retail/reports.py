@@ -15,6 +15,7 @@ from gavelmart.functions.numbers import ratio, repeatable_sum, rounded_percent
 from gavelmart.operators.moments import centred, covariance_name, pair_moments, summarize
 from gavelmart.operators.ranking import extremes
 from gavelmart.operators.skew import lookup
+from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.schemas import COUNT, MONEY_TOTAL
 
 # The label that the correlation report gives to each column of store_weeks.
@@ -29,13 +30,15 @@ CONDITIONS_AS_WRITTEN = {**CONDITIONS, "CPI": "fuelprice"}
 STORE_TYPES = ("A", "B", "C")
 
 _ALL_MONTHS = 2**12 - 1
+# A correlation this small is zero, and must not take its sign from the order of additions.
+_FLOAT_NOISE = 1e-14
 
 
 def holiday_sales_extremes(sales: DataFrame, holidays: DataFrame) -> DataFrame:
     """The stores with the highest and the lowest total in holiday weeks, ties included."""
     totals = (
-        sales.where(F.col("weeklysales").isNotNull())
-        .join(holidays.where("isholiday"), "weekdate", "left_semi")
+        with_holiday_flag(sales, holidays)
+        .where(F.col("isholiday") & F.col("weeklysales").isNotNull())
         .groupBy("store")
         .agg(F.sum("weeklysales").cast(MONEY_TOTAL).alias("hol_sales"))
     )
@@ -60,7 +63,7 @@ def weeks_above_holiday_avg(sales: DataFrame, holidays: DataFrame) -> DataFrame:
         sales.where(F.col("weeklysales").isNotNull())
         .groupBy("weekdate")
         .agg(F.sum("weeklysales").alias("total"))
-        .join(holidays, "weekdate")
+        .transform(with_holiday_flag, holidays)
     )
     holiday = (
         weeks.where("isholiday")
@@ -129,7 +132,8 @@ def sales_correlations(
     )
     moments = pair_moments(readings, "attribute", ["reading"], ["weeklysales"])
     spreads = [F.sqrt(covariance_name(name, name)) for name in ("reading", "weeklysales")]
-    correlation = F.try_divide(covariance_name("reading", "weeklysales"), spreads[0] * spreads[1])
+    computed = F.try_divide(covariance_name("reading", "weeklysales"), spreads[0] * spreads[1])
+    correlation = F.when(F.abs(computed) < _FLOAT_NOISE, 0.0).otherwise(computed)
     # A global aggregate always gives a row, so attributes without any pairs are reported too.
     by_label = moments.agg(
         *(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.numbers import ratio
+from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.schemas import MONEY_TOTAL
 
 
@@ -44,8 +45,8 @@ def holiday_uplift_by_department(
 ) -> DataFrame:
     """Mean weekly sales in holiday weeks against ordinary weeks, by store type and department."""
     per_store = (
-        week_totals(sales)
-        .join(holidays.where(F.col("isholiday").isNotNull()), "weekdate")
+        with_holiday_flag(week_totals(sales), holidays)
+        .where(F.col("isholiday").isNotNull())
         .groupBy("store", "dept", "isholiday")
         .agg(F.sum("week_sales").alias("sales"), F.count("*").alias("weeks"))
         .join(stores.where(F.col("store_type").isNotNull()), "store")

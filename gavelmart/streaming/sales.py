@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.operators.skew import lookup
+from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.schemas import COUNT, DATE, ID, MONEY_TOTAL, TEXT, WEEKLY_SALES, struct_of
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import plus, start_stream, with_stored_totals
@@ -46,8 +47,7 @@ def monthly_sales(
         unplaced = placed.where(F.isnull("store_type")).select(*WEEKLY_SALES.names, reason)
         change.append("unplaced_sales", unplaced)
         partials = (
-            placed.where(all_present("store_type"))
-            .join(holidays, "weekdate", "left")
+            with_holiday_flag(placed.where(all_present("store_type")), holidays)
             .groupBy("store_type", "dept", F.trunc("weekdate", "month").alias("month_start"))
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
