@@ -20,13 +20,15 @@ from gavelmart.operators import skew
 from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, walk, with_placed
 from gavelmart.operators.running import earlier_rows
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, MONEY, TEXT, TIME
-from gavelmart.sources.scratch import materialize
+from gavelmart.sources.scratch import materialize, materialize_measured
 from gavelmart.sources.tables import empty_table
 
 _SEGMENT = ["item_id", "_segment"]
 _CLAIM = [*_SEGMENT, "_claim"]
 _STORED_SEGMENT = -1
 _STORED_STATE = ["currently", "number_of_bids", "buy_price"]
+# Up to this many rows of opening state, about 20 MB, are broadcast; more are joined by a shuffle.
+_MAX_BROADCAST_OPENINGS = 400_000
 
 
 @dataclass(frozen=True)
@@ -105,16 +107,25 @@ def _correct(
     offers = guessed.drop("nth").withColumn("reason", F.lit(None).cast(TEXT))
     contested = materialize(_contested_claims(guessed, stored_bids))
     decided, walks = guessed, []
-    inherited = materialize(_inheritance(decided, contested, rules))
+    inherited, opening_count = materialize_measured(
+        _inheritance(decided, contested, rules), F.count_if(F.isnull("_claim"))
+    )
+
+    def with_opening(rows: DataFrame, *columns: str) -> DataFrame:
+        openings = inherited.where(F.isnull("_claim")).select(*_SEGMENT, *columns)
+        is_small = opening_count <= _MAX_BROADCAST_OPENINGS
+        return rows.join(F.broadcast(openings) if is_small else openings, _SEGMENT)
+
     stale = _segments_of(inherited)
     while stale:
-        walked = materialize(_walk_again(offers, inherited, stale, order, rules))
+        opened = with_opening(offers, "_price", "_count")
+        walked = materialize(_walk_again(opened, inherited, stale, order, rules))
         walks = [(rows, valid - stale) for rows, valid in walks if valid - stale]
         walks.append((walked, stale))
         decided = reduce(DataFrame.unionByName, (_only(rows, valid) for rows, valid in walks))
         assumed, inherited = inherited, materialize(_inheritance(decided, contested, rules))
         stale = _segments_of(_wrong_assumptions(assumed, inherited))
-    numbered = decided.join(inherited.where(F.isnull("_claim")), _SEGMENT)
+    numbered = with_opening(decided, "_before")
     return numbered.withColumn("nth", F.col("nth") + F.col("_before")).select(guessed.columns)
 
 
@@ -133,12 +144,8 @@ def _walk_again(
     order: Sequence[str],
     rules: PriceRules,
 ) -> DataFrame:
-    inherited = _only(inherited, segments)
-    openings = inherited.where(F.isnull("_claim")).select(*_SEGMENT, "_price", "_count")
-    rows = with_placed(
-        _only(offers, segments).join(openings, _SEGMENT),
-        inherited.where("_taken").select(*_SEGMENT, "_claim.*"),
-    )
+    taken = inherited.where("_taken").select(*_SEGMENT, "_claim.*")
+    rows = _only(with_placed(offers, taken), segments)
     return walk(rows.repartitionById(max(segments) + 1, F.col("_segment")), _SEGMENT, order, rules)
 
 
