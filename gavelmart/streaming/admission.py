@@ -50,9 +50,9 @@ def admit_bids(
 
 
 def apply_feed(
-    feed: DataFrame, database_dir: str, rules: Rules = ALL_RULES, every: str | None = None
+    feed: DataFrame, output_dir: str, rules: Rules = ALL_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a database's bids, prices, counts and clock up to date, as `apply_delivery` does.
+    """Apply each batch to the database in `output_dir`, as `apply_delivery` would.
 
     The clock decides verdicts that can't be taken back, so attempts and ticks must come through
     one ordered `feed`, in the layout of `with_ticks`.
@@ -63,7 +63,7 @@ def apply_feed(
         attempts, ticks = jobs.unapplied(database, batch.where(~is_tick), batch.where(is_tick))
         jobs.write_delivery(database, change, attempts, ticks, rules)
 
-    return start_stream(feed, database_dir, step, every)
+    return start_stream(feed, output_dir, step, every)
 
 
 def unique_bids(

@@ -37,12 +37,9 @@ def stream_admit_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every auction of a live copy of the database, once all bids and ticks have arrived."""
     feed = with_ticks(*load_tables(spark, data_dir, "bid_attempts", "clock_ticks"))
-
-    def job(events: DataFrame, output_dir: str) -> StreamingQuery:
-        StoredTables.load(spark, data_dir).copy_to(output_dir)
-        return admission.apply_feed(events, output_dir)
-
-    return bidding_summary(_replayed(job, F.col("seq"), feed))
+    database = StoredTables.load(spark, data_dir).copy_to(working_folder(spark, "database"))
+    live = _replayed(admission.apply_feed, F.col("seq"), feed, output_dir=database.folder.uri)
+    return bidding_summary(live)
 
 
 def stream_unique_bids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +101,9 @@ def _on_attempts(spark: SparkSession, data_dir: str, job: Job) -> Warehouse:
     return _replayed(job, F.col("seq"), load_table(spark, data_dir, "bid_attempts"))
 
 
-def _replayed(job: Job, position: Column, *tables: DataFrame) -> Warehouse:
+def _replayed(
+    job: Job, position: Column, *tables: DataFrame, output_dir: str | None = None
+) -> Warehouse:
     """Run a job on a stream of each table, all delivered in the same ranges of `position`."""
     spark = tables[0].sparkSession
     cuts = cut_points(tables[0], position, DELIVERIES, tables[0].count())
@@ -112,11 +111,11 @@ def _replayed(job: Job, position: Column, *tables: DataFrame) -> Warehouse:
     for number, rows in enumerate(tables):
         numbered = with_range_number(rows, "delivery", position, cuts)
         streams.append(watch_table(spark, replay.add_table(f"feed{number}", numbered), rows.schema))
-    return _run(spark, replay, partial(job, *streams))
+    return _run(spark, replay, partial(job, *streams), output_dir)
 
 
-def _run(spark: SparkSession, replay: Replay, job: Job) -> Warehouse:
-    output_dir = working_folder(spark, "stream")
+def _run(spark: SparkSession, replay: Replay, job: Job, output_dir: str | None = None) -> Warehouse:
+    output_dir = output_dir or working_folder(spark, "stream")
     for _ in replay.release():
         job(output_dir=output_dir).awaitTermination()
     return Warehouse(spark, output_dir)
