@@ -1,17 +1,21 @@
 """Working space under `spark.checkpoint.dir`, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from gavelmart.session import temporary_settings
 from gavelmart.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step is written, nothing reads its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 
@@ -52,10 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint()`, it lets
     later steps prune columns and gives the planner the real size for choosing joins.
     """
-    spark = rows.sparkSession
-    path = working_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, working_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -63,3 +64,15 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
     observation = Observation()
     written = materialize(rows.observe(observation, measure.alias("measure")))
     return written, observation.get["measure"]
+
+
+def distill(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `steps` returns, and free the tables and shuffles made on the way."""
+    path = working_folder(spark, "step")
+    with short_lived_folders(), temporary_settings(spark, _RELEASE_SHUFFLES):
+        return _written(steps(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
