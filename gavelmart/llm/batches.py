@@ -17,11 +17,16 @@ from gavelmart.llm.expressions import or_empty
 _SLICE_BYTES = 2**19
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], schema: str, text: Column) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    schema: str,
+    text: Column,
+    slice_bytes: int = _SLICE_BYTES,
+) -> Column:
     """One value for each text, from a function on small Arrow arrays of texts without nulls."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in _slices(texts)])
+        return pa.concat_arrays([function(part) for part in _slices(texts, slice_bytes)])
 
     return F.arrow_udf(over_slices, schema)(F.make_valid_utf8(or_empty(text)))
 
@@ -110,8 +115,8 @@ def records(**fields: Iterable) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(run_starts(ends // _SLICE_BYTES))[1:]
+    starts = np.flatnonzero(run_starts(ends // size))[1:]
     for start, stop in pairwise([0, *starts.tolist(), len(texts)]):
         yield texts[start:stop]

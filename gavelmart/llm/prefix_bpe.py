@@ -51,25 +51,26 @@ class PrefixBpe:
             self._compatible.clear()
         compatible, size = self._compatible, self._size
 
-        # For each prefix: its last token, and where the prefix before that token ends.
-        last: list[tuple[int, int]] = []
-        for end, (token, length) in self._automaton.iter(word):
-            if end < len(last):
+        # For each prefix: its last token, and that token's length, which points back.
+        last: list[tuple[int, int] | None] = [None] * len(word)
+        for end, match in self._automaton.iter(word):
+            if last[end]:
                 continue
-            before = end - length
-            if before >= 0:
-                previous = last[before][0]
+            token, length = match
+            if length <= end:
+                previous = last[end - length][0]
                 fits = compatible.get(pair := previous * size + token)
                 if fits is None:
                     fits = compatible[pair] = self._stay_apart(previous, token)
                 if not fits:
                     continue
-            last.append((token, before))
+            last[end] = match
 
         ids, end = [], len(word) - 1
         while end >= 0:
-            token, end = last[end]
+            token, length = last[end]
             ids.append(token)
+            end -= length
         return ids[::-1]
 
     def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:

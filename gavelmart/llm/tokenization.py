@@ -1,20 +1,20 @@
 """Encoding documents to token ids and back, with a word-end BPE tokenizer in a `tokenizer.json`.
 
-Merges are applied by `PrefixBpe`. The file's normaliser and splitting pattern are run by the
-tokenizers library, because their results depend on the Unicode tables that it was built with.
-Nothing is shuffled: each task encodes its distinct words once, and spreads the ids over its texts.
+Nothing is shuffled: each task encodes its distinct words once, by `PrefixBpe`, and spreads their
+ids over its texts. Words with characters beyond the Latin blocks are normalised and split by the
+tokenizers library, because there the results depend on the Unicode tables it was built with.
 """
 
 import json
 import os
-import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,27 +23,32 @@ from gavelmart.llm.batches import Words, map_texts, offsets_of, records
 from gavelmart.llm.corpus import unused_name
 from gavelmart.llm.prefix_bpe import PrefixBpe
 
-_MAX_REMEMBERED_WORDS = 300_000
-_ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
+# Larger slices than usual, as the work follows the number of distinct words in each.
+_SLICE_BYTES = 2**21
+_MAX_REMEMBERED_PIECES = 500_000
+
+# This piece follows every word, and gives an id that no token has.
+_END_OF_WORD, _END_ID = "\n", -1
 
 
 class WordTokenizer:
-    """A byte-level BPE tokenizer that drops white space and marks the ends of words."""
+    """A lower-casing, byte-level BPE tokenizer that drops white space and marks word ends."""
 
     def __init__(self, definition: str):
-        spec, library = json.loads(definition), tokenizers.Tokenizer.from_str(definition)
-        _check_supported(spec, library)
-        model = spec["model"]
-        merges = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
-        self._bpe = PrefixBpe(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        spec = json.loads(definition)
+        _check_supported(spec)
+        model, pattern = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self._pieces = _PieceIds(_merges_on_bytes(model))
+        self._latin_splitter = regex.compile(f"{_END_OF_WORD}|{pattern}")
+        self._normalizer = tokenizers.Tokenizer.from_str(definition).normalizer
+        self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", True)
+
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        added = [regex.escape(token) for token in sorted(self._added, key=len, reverse=True)]
+        self._around_added = regex.compile(f"({'|'.join(added) or '(?!)'})")
+        self._unusual = "|".join([r"[^\x00-\x{024F}]", *added])
         tokens = {id_: token for token, id_ in (model["vocab"] | self._added).items()}
         self._tokens = pa.array([tokens.get(id_) for id_ in range(max(tokens) + 1)])
-        self._known_words: dict[str, bytes] = {}
-        self._known_pieces: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "WordTokenizer":
@@ -54,10 +59,16 @@ class WordTokenizer:
         """The ids of each text."""
         words = Words.of(texts)
         entries = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = _remembered(self._known_words, self._encode_word, entries)
-        lengths = np.fromiter(map(len, packed), np.int64) // 4
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        by_word = pa.ListArray.from_arrays(offsets_of(lengths), ids).take(words.codes)
+        unusual = np.asarray(pc.match_substring_regex(words.vocabulary, self._unusual), bool)
+        pieces = self._latin_splitter.findall(_END_OF_WORD.join([*entries[~unusual], ""]).lower())
+        for entry in entries[unusual]:
+            pieces += self._split_unusual(entry)
+
+        ids = np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), np.int32)
+        lengths = np.diff(np.flatnonzero(ids == _END_ID), prepend=-1) - 1
+        by_entry = pa.ListArray.from_arrays(offsets_of(lengths), ids[ids != _END_ID])
+        places = np.argsort(np.argsort(unusual, kind="stable"))
+        by_word = by_entry.take(places[words.codes])
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -66,23 +77,38 @@ class WordTokenizer:
         tokens = self._tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self._tokens))))
         borders = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         if tokens.null_count:
-            borders = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[borders]
+            borders = offsets_of(np.asarray(tokens.is_valid()))[borders]
             tokens = tokens.drop_null()
         return pc.binary_join(pa.ListArray.from_arrays(borders, tokens), " ")
 
-    def _encode_word(self, word: str) -> bytes:
-        packed = []
+    def _split_unusual(self, word: str) -> Iterator[str | int]:
         for part in self._around_added.split(word):
             if part in self._added:
-                packed.append(array("i", [self._added[part]]).tobytes())
-                continue
-            normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
-            pieces = [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
-            packed += _remembered(self._known_pieces, self._encode_piece, pieces)
-        return b"".join(packed)
+                yield self._added[part]
+            else:
+                normal = self._normalizer.normalize_str(part)
+                yield from (piece for piece, _ in self._splitter.pre_tokenize_str(normal))
+        yield _END_OF_WORD
+
+
+class _PieceIds(dict):
+    """The packed ids of the pieces that a task has met; an int stands for itself."""
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return array("i", self._bpe.encode(piece)).tobytes()
+    def __init__(self, bpe: PrefixBpe):
+        super().__init__()
+        self._bpe = bpe
+
+    def __missing__(self, piece: str | int) -> bytes:
+        if len(self) >= _MAX_REMEMBERED_PIECES:
+            self.clear()
+        if isinstance(piece, int):
+            ids = [piece]
+        elif piece == _END_OF_WORD:
+            ids = [_END_ID]
+        else:
+            ids = self._bpe.encode(piece.encode().decode("latin-1"))
+        self[piece] = packed = array("i", ids).tobytes()
+        return packed
 
 
 def encode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
@@ -90,11 +116,12 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
 
     No special token is added, but one that a text spells out gets its id.
     """
-    return docs.withColumn("ids", map_texts(tokenizer.encode, "array<int>", F.col("text")))
+    ids = map_texts(tokenizer.encode, "array<int>", F.col("text"), _SLICE_BYTES)
+    return docs.withColumn("ids", ids)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
-    """Add the `decoded` text of the `ids`. Null and unknown ids are skipped; null gives no text."""
+    """Add the `decoded` text of the `ids`. Null and unknown ids are skipped, as is a null list."""
 
     def decode(ids: pa.Array) -> pa.Array:
         return tokenizer.decode(ids)
@@ -110,29 +137,35 @@ def round_trip_documents(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame
         return records(ids=ids, decoded=tokenizer.decode(ids))
 
     name = unused_name()
-    both = map_texts(round_trip, "ids array<int>, decoded string", F.col("text"))
+    both = map_texts(round_trip, "ids array<int>, decoded string", F.col("text"), _SLICE_BYTES)
     fields = {field: F.col(name)[field] for field in ("ids", "decoded")}
     return docs.withColumn(name, both).withColumns(fields).drop(name)
 
 
-def _remembered(known: dict[str, bytes], compute: Callable[[str], bytes], keys) -> list[bytes]:
-    """`compute` of each key, by way of a table of earlier results that is emptied when full."""
-    if len(known) > _MAX_REMEMBERED_WORDS:
-        known.clear()
-    return [known.get(key) or known.setdefault(key, compute(key)) for key in keys]
-
-
-def _check_supported(spec: dict, library: tokenizers.Tokenizer) -> None:
-    model, splitter = spec["model"], library.pre_tokenizer
-    pieces = [] if splitter is None else splitter.pre_tokenize_str("a é\nb")
+def _merges_on_bytes(model: dict) -> PrefixBpe:
+    """Byte-level files spell unprintable bytes as the characters from U+0100; undo that."""
+    printable = {ord(symbol) for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet()}
+    to_byte = dict(enumerate((byte for byte in range(256) if byte not in printable), start=256))
+    merges = [each.split(" ") if isinstance(each, str) else each for each in model["merges"]]
+    return PrefixBpe(
+        {token.translate(to_byte): id_ for token, id_ in model["vocab"].items()},
+        [(left.translate(to_byte), right.translate(to_byte)) for left, right in merges],
+        model["end_of_word_suffix"] or "",
+    )
+
+
+def _check_supported(spec: dict) -> None:
+    model = spec["model"]
+    normalizers = [step["type"] for step in (spec["normalizer"] or {}).get("normalizers", [])]
+    splitters = [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    variants = map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
+    options = ("single_word", "lstrip", "rstrip", "normalized")
     needs = {
-        "a plain BPE model": model["type"] == "BPE"
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))),
-        "byte-level words without white space": [piece for piece, _ in pieces] == ["a", "Ã©", "b"],
+        "a plain BPE model": model["type"] == "BPE" and not any(variants),
+        "a lower-casing NFC normaliser": normalizers == ["NFC", "Replace", "Lowercase"],
+        "a split pattern before byte-level symbols": splitters == ["Split", "ByteLevel"],
         "no decoder": spec["decoder"] is None,
-        "added tokens without options": not any(
-            token[option] for token in spec["added_tokens"] for option in _ADDED_TOKEN_OPTIONS
-        ),
+        "plain added tokens": not any(any(map(each.get, options)) for each in spec["added_tokens"]),
     }
     if unmet := [need for need, is_met in needs.items() if not is_met]:
         raise ValueError(f"the tokenizer must have {' and '.join(unmet)}")
