@@ -4,24 +4,23 @@ Plain MinHash sees a text as a set, so it misses both repetition and reordering.
 numbered by its occurrence, the few with the least hashes are picked, and they are hashed together
 in the order in which the text has them (Marçais, DeBlasio, Pandey and Kingsford, 2019).
 
-A fingerprint is one column expression, so it needs no shuffle. A k-mer is one long, with a hash in
-the high bits and its position in the low ones, so that sorting works on plain numbers.
+Everything happens within a row, so there is no shuffle. A k-mer is one long, with a hash in the
+high bits and its position in the low ones, so that sorting works on plain numbers.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.llm.expressions import count_below, let, matches
+from gavelmart.llm.corpus import unused_name
+from gavelmart.llm.expressions import count_below, let, long_array, matches
 
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 WORDS = r"[^\s\x{2E80}-\x{9FFF}]+|\S"
 CHARACTERS = r"(?s)."
 
-_POSITION_BITS = 30
-_POSITION = 2**_POSITION_BITS - 1
+_POSITION = 2**30 - 1
 
 
 @dataclass(frozen=True)
@@ -33,71 +32,39 @@ class OrderMinHash:
     bin is the method as published. More bins give more entries for the same work.
     """
 
-    k: int = 3
+    k: int = 2
     tuple_size: int = 2
     permutations: int = 4
     bins: int = 16
     unit: str = WORDS
-    seed: int = 0
 
     def __post_init__(self):
         if min(self.k, self.tuple_size, self.permutations) < 1 or self.bins.bit_count() != 1:
             raise ValueError("sizes must be positive, and bins a power of two")
 
-    def fingerprint(self, text: Column) -> Column:
-        """An array of ints, with null for a bin into which no k-mer fell.
 
-        A text of fewer than `k` units is one k-mer. Null and empty texts share a fingerprint.
-        """
-        permutations = F.sequence(F.lit(1), F.lit(self.permutations))
-
-        def entries(kmers: Column) -> Column:
-            return F.flatten(F.transform(permutations, lambda each: self._entries(kmers, each)))
-
-        kmers = let(matches(text, self.unit), self._sorted_kmers)
-        return let(let(kmers, _numbered_by_occurrence), entries)
-
-    def _sorted_kmers(self, units: Column) -> Column:
-        def kmer(at: Column) -> Column:
-            return _packed(F.xxhash64(*(F.get(units, at + step) for step in range(self.k))), at)
-
-        starts = F.sequence(F.lit(0), F.greatest(F.size(units) - self.k, F.lit(0)))
-        return F.sort_array(F.transform(starts, kmer))
-
-    def _entries(self, kmers: Column, permutation: Column) -> Column:
-        width = 2**64 // self.bins
-        bounds = F.array(
-            *(
-                F.array(F.lit(least).cast("long"), F.lit(least + width - 1).cast("long"))
-                for least in range(-(2**63), 2**63, width)
-            )
-        )
-
-        def rehashed(kmer: Column) -> Column:
-            return _packed(F.xxhash64(_hash(kmer), permutation, F.lit(self.seed)), _position(kmer))
-
-        def entry(ranked: Column, bound: Column) -> Column:
-            def least_from(first: Column) -> Column:
-                return F.array(*(F.get(ranked, first + step) for step in range(self.tuple_size)))
-
-            least = let(count_below(ranked, bound[0]), least_from)
-            return let(F.filter(least, lambda kmer: kmer <= bound[1]), _hash_in_text_order)
-
-        return let(
-            F.sort_array(F.transform(kmers, rehashed)),
-            lambda ranked: F.transform(bounds, lambda bound: entry(ranked, bound)),
-        )
-
-
-def with_fingerprints(
-    docs: DataFrame, texts: Mapping[str, str] | None = None, kind: OrderMinHash = OrderMinHash()
+def with_fingerprint(
+    docs: DataFrame,
+    kind: OrderMinHash = OrderMinHash(),
+    text: str = "text",
+    name: str = "fingerprint",
 ) -> DataFrame:
-    """Add the `fingerprint` of each `text`, or one under each name in `texts` of the column given.
+    """Add each whole text's fingerprint: an array of ints, with null for a bin without a k-mer.
 
-    Every row is fingerprinted by itself, and equal texts have equal fingerprints.
+    Every row is fingerprinted by itself, and equal texts have equal fingerprints. A text of fewer
+    than `k` units is one k-mer; so null, empty and blank texts share a fingerprint.
     """
-    texts = texts or {"fingerprint": "text"}
-    return docs.withColumns({name: kind.fingerprint(F.col(text)) for name, text in texts.items()})
+    # Each step is a projection of its own. Inside a lambda, Spark would sort boxed numbers.
+    units, kmers, numbered, *ranked = (unused_name() for _ in range(3 + kind.permutations))
+    permuted = {each: _permuted(F.col(numbered), salt) for salt, each in enumerate(ranked)}
+    return (
+        docs.withColumn(units, matches(F.col(text), kind.unit))
+        .withColumn(kmers, _sorted_kmers(F.col(units), kind.k))
+        .withColumn(numbered, _numbered_by_occurrence(F.col(kmers)))
+        .withColumns(permuted)
+        .withColumn(name, F.concat(*(_entries(F.col(each), kind) for each in ranked)))
+        .drop(units, kmers, numbered, *ranked)
+    )
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -119,17 +86,48 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.array_join(digits, "", "-" * 8))
 
 
+def _sorted_kmers(units: Column, k: int) -> Column:
+    def kmer(at: Column) -> Column:
+        return _packed(F.xxhash64(*(F.get(units, at + step) for step in range(k))), at)
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(units) - k, F.lit(0)))
+    return F.sort_array(F.transform(starts, kmer))
+
+
 def _numbered_by_occurrence(kmers: Column) -> Column:
-    """Hash each k-mer with the number of equal ones before it, which sorting has put next to it."""
+    """Hash a repeated k-mer with the number of equal ones before it, which now stand next to it."""
 
     def numbered(kmer: Column, index: Column) -> Column:
         is_repeat = _hash(F.get(kmers, index - 1)) == _hash(kmer)
-        earlier = F.when(is_repeat, index - count_below(kmers, _hash(kmer))).otherwise(0)
-        return _packed(F.xxhash64(_hash(kmer), earlier), _position(kmer))
+        earlier = index - count_below(kmers, _hash(kmer))
+        repeat = _packed(F.xxhash64(_hash(kmer), earlier), _position(kmer))
+        return F.when(is_repeat, repeat).otherwise(kmer)
 
     return F.transform(kmers, numbered)
 
 
+def _permuted(kmers: Column, salt: int) -> Column:
+    def rehashed(kmer: Column) -> Column:
+        return _packed(F.xxhash64(_packed(kmer, F.lit(salt))), _position(kmer))
+
+    return F.sort_array(F.transform(kmers, rehashed))
+
+
+def _entries(ranked: Column, kind: OrderMinHash) -> Column:
+    """For each bin, the hash of its least k-mers in text order."""
+    width = 2**64 // kind.bins
+    lowest = range(-(2**63), 2**63, width)
+
+    def from_index(first: Column) -> Column:
+        return F.array(*(F.get(ranked, first + step) for step in range(kind.tuple_size)))
+
+    def entry(low: Column, high: Column) -> Column:
+        least = F.filter(let(count_below(ranked, low), from_index), lambda kmer: kmer <= high)
+        return let(least, _hash_in_text_order)
+
+    return F.zip_with(long_array(lowest), long_array(low + width - 1 for low in lowest), entry)
+
+
 def _hash_in_text_order(kmers: Column) -> Column:
     placed = F.transform(
         kmers, lambda kmer: F.struct(_position(kmer).alias("at"), _hash(kmer).alias("hash"))
