@@ -5,8 +5,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+from pyspark.sql.types import StructType
+
+DOCUMENTS = (
+    StructType()
+    .add("doc_id", "long")
+    .add("text", "string")
+    .add("lang", "string")
+    .add("source", "string")
+    .add("n_chars", "long")
+)
 
 # A word is what stands between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
