@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from gavelmart.llm.corpus import load_documents, load_labels
 from gavelmart.llm.expressions import or_empty
+from gavelmart.llm.jaccard_join import Similarity, similar_groups
 from gavelmart.llm.license_scan import scan_licenses
+from gavelmart.llm.line_dedup import dedup_lines
 from gavelmart.llm.mixing import Mixture, plan_mix
 from gavelmart.llm.quality_classifier import score_quality, train_classifier
 from gavelmart.llm.quality_rules import judge_documents
 from gavelmart.llm.sharding import assign_shards
+from gavelmart.llm.substring_dedup import dedup_passages
 from gavelmart.llm.tokenization import WordTokenizer, round_trip_documents
 from gavelmart.sources.scratch import materialize
 
@@ -55,6 +58,16 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one exactly or nearly."""
+    return dedup_lines(load_documents(spark, data_dir)).select(
+        "doc_id",
+        "text",
+        F.size("removed_lines").cast("long").alias("n_removed_lines"),
+        "removed_lines",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learnt without the labels of a held-out fifth."""
     docs, labels = load_documents(spark, data_dir), load_labels(spark, data_dir)
@@ -67,6 +80,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links between those that share 90% of their 3-word shingles."""
+    return similar_groups(load_documents(spark, data_dir), Similarity(width=3, min_percent=90))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that occur earlier, and where those stood."""
+    spans = F.col("removed_spans")
+    cut = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return dedup_passages(load_documents(spark, data_dir)).select(
+        "doc_id", "text", cut.cast("long").alias("n_removed_chars"), spans
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, with checksums of their ids and of their decoding."""
     tokenizer = WordTokenizer.load(TOKENIZER_FILE)
