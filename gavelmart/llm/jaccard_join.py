@@ -129,6 +129,7 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     groups = materialize(
         sharing.groupBy("prefix_digest").agg(
             F.min("node").alias("group"),
+            F.count("*").alias("texts"),
             *(F.any_value(name).alias(name) for name in ("size", "unshared", "shared")),
         )
     )
@@ -145,17 +146,17 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
 
 def _viable_postings(groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each group under the shingles of its prefix, where some other group might be its partner."""
+    """Each group under the shingles of its prefix, where one of its texts might find a partner."""
     position = (F.col("unshared") + F.col("at")).alias("position")
     postings = groups.select("*", F.posexplode("shared").alias("at", "bucket")).select(
-        "group", "bucket", F.struct(position, "size").alias("traits")
+        "group", "texts", "bucket", F.struct(position, "size").alias("traits")
     )
     # No posting of a bucket has a smaller set or more of it to come than this made-up partner.
     smallest, most_left = F.min("traits.size"), F.max(F.expr("traits.size - traits.position"))
     ideal = F.struct((smallest - most_left).alias("position"), smallest.alias("size"))
-    buckets = postings.groupBy("bucket").agg(ideal.alias("ideal"), F.count("*").alias("groups"))
+    buckets = postings.groupBy("bucket").agg(ideal.alias("ideal"), F.sum("texts").alias("in_bucket"))
     return (
-        lookup(postings, buckets.where(F.col("groups") > 1), "bucket")
+        lookup(postings, buckets.where(F.col("in_bucket") > 1), "bucket")
         .where(similarity.may_link(F.col("traits"), F.col("ideal")))
-        .select(postings.columns)
+        .select("group", "bucket", "traits")
     )

@@ -109,12 +109,13 @@ class Candidates:
             .join(outsiders, ["bucket", "tile"])
             .where((component == F.col("main")) | (component < F.col("outsider.component")))
             .where(self.may_link(F.col("outsider_traits"), F.col("traits")))
-            .select("outsider", "cell")
+            .select(F.least("outsider", "cell"), F.greatest("outsider", "cell"))
+            .toDF("one", "other")
             .distinct()
         )
         nodes = labelled.select(cell, "node")
-        sources = lookup(cell_pairs, nodes.toDF("outsider", "source"), "outsider")
-        return lookup(sources, nodes.toDF("cell", "target"), "cell").select("source", "target")
+        sources = lookup(cell_pairs, nodes.toDF("one", "source"), "one")
+        return lookup(sources, nodes.toDF("other", "target"), "other").select("source", "target")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         contents = self.contents.select("node", "content")
