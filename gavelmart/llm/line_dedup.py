@@ -17,6 +17,7 @@ from gavelmart.llm.edit_distance import are_alike
 from gavelmart.llm.expressions import let
 from gavelmart.llm.line_signatures import BLOCKS, line_signatures, normal_form
 from gavelmart.llm.links import Candidates
+from gavelmart.llm.sieve import sieved_lookup
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize
 
@@ -94,7 +95,7 @@ def _candidates(texts: DataFrame, forms: DataFrame, likeness: LineLikeness) -> C
         "node", F.explode(keys).alias("bucket")
     )
     shared = postings.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    in_buckets = materialize(lookup(postings, shared, "bucket"))
+    in_buckets = materialize(sieved_lookup(postings, materialize(shared), ["bucket"]))
     nodes = materialize(
         forms.select("node", "first", "occurrences", "length").join(
             in_buckets.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "node"
@@ -133,7 +134,7 @@ def _line_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
             "of", lambda one: F.struct(one["node"], F.get(lines, one["at"]).alias("line"))
         )
 
-    picked = texts.join(wanted, list(KEY)).select(F.inline(let(F.split("text", "\n"), pick)))
+    picked = sieved_lookup(texts, wanted, KEY).select(F.inline(let(F.split("text", "\n"), pick)))
     return picked.toDF("node", "line").distinct().select(
         "node", normal_form(F.col("line")).alias("content")
     )

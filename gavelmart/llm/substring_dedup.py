@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gavelmart.llm import batches
 from gavelmart.llm.batches import Words
 from gavelmart.llm.corpus import KEY, apply_findings, document_key, recounted
+from gavelmart.llm.sieve import sieved_lookup
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize
 
@@ -80,7 +81,7 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
 
     # Most units are unique. Counting bare digests sets them aside at the least cost.
     repeated = materialize(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
-    rivals = materialize(lookup(units, repeated, "high"))
+    rivals = materialize(sieved_lookup(units, repeated, ["high"]))
     rank = F.struct(*KEY, "word")
     keepers = rivals.groupBy(*_DIGEST).agg(F.min(rank).alias("keeper"))
     repeats = lookup(rivals, keepers, _DIGEST).where(rank != F.col("keeper"))
