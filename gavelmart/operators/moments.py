@@ -1,47 +1,35 @@
 """Means and covariances over all pairs of a many-to-many join, without forming the pairs.
 
-One side is reduced to sums for each join key, and the other side's rows look those up. A key that
-repeats on both sides therefore costs no more than its rows.
+One side is reduced to its count, means and covariances for each join key, and the other side's rows
+look those up. A key that repeats on both sides therefore costs no more than its rows. Only central
+moments are ever merged, so a large mean cancels no digits and a row without a partner has no say.
 """
 
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 
 
 def covariance_name(first: str, second: str) -> str:
-    """The column of `pair_moments` that holds the covariance of two measures."""
+    """The column that holds the covariance of two measures."""
     return "cov_" + "_".join(sorted((first, second)))
 
 
-def overall_means(rows: DataFrame, measures: Sequence[str]) -> dict[str, Column]:
-    """Each measure's mean over the whole table, as a scalar subquery."""
-    means = (F.avg(F.col(name).cast("double")).alias(name) for name in measures)
-    together = rows.agg(F.struct(*means)).scalar()
-    return {name: together[name] for name in measures}
-
-
-def centred(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The measures less their overall means, so that sums of squares keep a small spread."""
-    means = overall_means(rows, measures)
-    return rows.withColumns({name: F.col(name).cast("double") - means[name] for name in measures})
-
-
 def summarize(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """For each key, the count, sums, products and range of the rows that have all measures."""
+    """For each key, the count, means, covariances and range of the rows that have all measures."""
     figures = [F.count("*").alias("weight")]
     for name in measures:
         figures += [
-            F.sum(name).alias(f"sum_{name}"),
+            F.avg(F.col(name).cast("double")).alias(name),
             F.min(name).alias(f"min_{name}"),
             F.max(name).alias(f"max_{name}"),
         ]
-    for first, second in combinations_with_replacement(measures, 2):
-        figures.append(F.sum(F.col(first) * F.col(second)).alias(f"sum_{first}_{second}"))
+    for pair in combinations_with_replacement(measures, 2):
+        figures.append(F.covar_pop(*pair).alias(covariance_name(*pair)))
     return rows.where(all_present(*measures)).groupBy(*keys).agg(*figures)
 
 
@@ -53,22 +41,41 @@ def pair_moments(
     The columns are `pairs`, `mean_<measure>` and a population covariance for every two measures. A
     measure that never varies has covariances of exactly zero.
     """
-
-    def mean_of_product(*names: str) -> Column:
-        theirs = [name for name in names if name in summarized]
-        product = F.col("_".join(["sum", *theirs]) if theirs else "weight")
-        for name in names:
-            product = product * F.col(name) if name in own else product
-        return F.sum(product) / F.sum("weight")
-
-    measures = [*own, *summarized]
-    means = {name: mean_of_product(name) for name in measures}
-    varies = {name: F.min(name) < F.max(name) for name in own}
-    varies |= {name: F.min(f"min_{name}") < F.max(f"max_{name}") for name in summarized}
-    figures = [mean.alias(f"mean_{name}") for name, mean in means.items()]
+    measures, pairs, whole = [*own, *summarized], F.col("pairs"), Window.partitionBy(group)
+    parts = _moments_by_weight(joined, group, own, summarized).withColumns(
+        {
+            f"mean_{name}": F.sum(pairs * F.col(name)).over(whole) / F.sum(pairs).over(whole)
+            for name in measures
+        }
+    )
+    offset = {name: F.col(name) - F.col(f"mean_{name}") for name in measures}
+    varies = {name: F.min(f"min_{name}") < F.max(f"max_{name}") for name in measures}
+    figures = [F.max(f"mean_{name}").alias(f"mean_{name}") for name in measures]
     for first, second in combinations_with_replacement(measures, 2):
-        covariance = mean_of_product(first, second) - means[first] * means[second]
+        name = covariance_name(first, second)
+        covariance = F.sum(pairs * (F.col(name) + offset[first] * offset[second])) / F.sum(pairs)
         exact = F.when(varies[first] & varies[second], covariance).otherwise(0.0)
-        figures.append(exact.alias(covariance_name(first, second)))
-    complete = joined.where(all_present(*own))
-    return complete.groupBy(group).agg(F.sum("weight").alias("pairs"), *figures)
+        figures.append(exact.alias(name))
+    return parts.groupBy(group).agg(F.sum(pairs).alias("pairs"), *figures)
+
+
+def _moments_by_weight(
+    joined: DataFrame, group: str, own: Sequence[str], summarized: Sequence[str]
+) -> DataFrame:
+    """Spark's stable covariance takes no weights, so it runs over the rows of each weight apart.
+
+    There are few: n rows can't make more than √(2n) different counts.
+    """
+    figures = [F.sum("weight").alias("pairs")]
+    for name in *own, *summarized:
+        least, greatest = (name, name) if name in own else (f"min_{name}", f"max_{name}")
+        figures += [
+            F.avg(F.col(name).cast("double")).alias(name),
+            F.min(least).alias(f"min_{name}"),
+            F.max(greatest).alias(f"max_{name}"),
+        ]
+    for pair in combinations_with_replacement([*own, *summarized], 2):
+        name = covariance_name(*pair)
+        within_keys = F.avg(name) if set(pair) <= set(summarized) else 0.0
+        figures.append((F.covar_pop(*pair) + within_keys).alias(name))
+    return joined.where(all_present(*own)).groupBy(group, "weight").agg(*figures)

@@ -7,13 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.operators.moments import (
-    centred,
-    covariance_name,
-    overall_means,
-    pair_moments,
-    summarize,
-)
+from gavelmart.operators.moments import covariance_name, pair_moments, summarize
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.retail.reports import CONDITIONS
 
@@ -32,12 +26,8 @@ def fit_conditions(sales: DataFrame, store_weeks: DataFrame, min_pairs: int = 10
     department. If that has no unique solution, the coefficients and `rmse` are null.
     """
     week = ["store", "weekdate"]
-    conditions = summarize(centred(store_weeks, _INPUTS), week, _INPUTS)
-    joined = lookup(centred(sales, [_TARGET]), conditions, week)
-    origins = overall_means(sales, [_TARGET]) | overall_means(store_weeks, _INPUTS)
-    moments = pair_moments(joined, "dept", [_TARGET], _INPUTS).withColumns(
-        {f"mean_{name}": F.col(f"mean_{name}") + origin for name, origin in origins.items()}
-    )
+    joined = lookup(sales, summarize(store_weeks, week, _INPUTS), week)
+    moments = pair_moments(joined, "dept", [_TARGET], _INPUTS)
     schema = ", ".join(["dept bigint", "pairs bigint", *(f"{name} double" for name in _RESULTS)])
     return moments.where(F.col("pairs") >= min_pairs).mapInPandas(_solve_all, schema)
 
@@ -51,7 +41,7 @@ def _solve_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _solve(moments: dict[str, float]) -> list[float]:
     among = np.array([[moments[covariance_name(a, b)] for b in _INPUTS] for a in _INPUTS])
     with_target = np.array([moments[covariance_name(name, _TARGET)] for name in _INPUTS])
-    if among.diagonal().min() <= 0:
+    if not np.isfinite(among).all() or among.diagonal().min() <= 0:
         return [np.nan] * len(_RESULTS)
     spread = np.sqrt(among.diagonal())
     correlations = among / np.outer(spread, spread)

@@ -5,14 +5,15 @@ meet `stores`, so a very large store reaches the join as a few rows. Windows run
 whose number is bounded by the departments and the calendar.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavelmart.functions.numbers import ratio, repeatable_sum, rounded_percent
-from gavelmart.operators.moments import centred, covariance_name, pair_moments, summarize
+from gavelmart.functions.numbers import clamp, ratio, repeatable_sum, rounded_percent
+from gavelmart.operators.moments import covariance_name, pair_moments, summarize
 from gavelmart.operators.ranking import extremes
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.retail.calendar import with_holiday_flag
@@ -120,11 +121,11 @@ def sales_correlations(
     """Pearson correlation of each local condition with the sales rows of its store and week.
 
     `attributes` maps labels to columns of `store_weeks`. The correlation is null, and its sign `-`,
-    where there are no pairs or one side never varies.
+    where there are no pairs, one side never varies, or its variance is beyond a double.
     """
     week = ["store", "weekdate"]
-    sold = summarize(centred(sales, ["weeklysales"]), week, ["weeklysales"])
-    readings = lookup(centred(store_weeks, sorted(set(attributes.values()))), sold, week).unpivot(
+    sold = summarize(sales, week, ["weeklysales"])
+    readings = lookup(store_weeks, sold, week).unpivot(
         sold.columns,
         [F.col(column).alias(label) for label, column in attributes.items()],
         "attribute",
@@ -132,8 +133,12 @@ def sales_correlations(
     )
     moments = pair_moments(readings, "attribute", ["reading"], ["weeklysales"])
     spreads = [F.sqrt(covariance_name(name, name)) for name in ("reading", "weeklysales")]
-    computed = F.try_divide(covariance_name("reading", "weeklysales"), spreads[0] * spreads[1])
-    correlation = F.when(F.abs(computed) < _FLOAT_NOISE, 0.0).otherwise(computed)
+    scale = spreads[0] * spreads[1]
+    finite_scale = F.when(scale < math.inf, scale)
+    computed = F.try_divide(covariance_name("reading", "weeklysales"), finite_scale)
+    correlation = F.when(F.abs(computed) < _FLOAT_NOISE, 0.0).when(
+        F.abs(computed) < math.inf, clamp(computed, -1.0, 1.0)
+    )
     # A global aggregate always gives a row, so attributes without any pairs are reported too.
     by_label = moments.agg(
         *(

@@ -93,7 +93,7 @@ def test_moments_keep_a_small_spread_around_a_large_mean(spark):
 
     def side(name, rows):
         schema = schemas.struct_of(key=schemas.ID, **{name: schemas.DOUBLE})
-        return moments.centred(table(spark, schema, rows), [name])
+        return table(spark, schema, rows)
 
     joined = side("x", left).join(moments.summarize(side("y", right), ["key"], ["y"]), "key")
     found = moments.pair_moments(joined.withColumn("all", F.lit(0)), "all", ["x"], ["y"]).first()
