@@ -1,83 +1,139 @@
 """Predicting an auction's final price from what is known when it is listed.
 
-The model is a ridge regression of the price's logarithm on the opening price, the duration, and
-the commonest name words, categories and sellers.
+Every name word, category and seller is a term. Its effect is how far the prices of its auctions lie
+from the mean, on a logarithmic scale and shrunk for a rare term. The effects are a table of any
+size, applied by a join. A small ridge regression weighs their sums with the opening price and the
+duration. It learns from effects that leave out an auction's own fold, as those it will later meet
+leave out the auction itself.
 """
 
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.numbers import clamp
 from gavelmart.functions.text import distinct_words
 from gavelmart.functions.times import time_literal, whole_seconds
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.market import filings
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
 
 _NUMBERS = ["log_opening", "has_opening", "log_days"]
-_VOCABULARY_SIZE = 512
-_CATEGORY_BITS = 16
-# The penalty weighs as much as this many auctions in which a term made no difference.
+_FAMILIES = ["word", "category", "seller"]
+# A term's effect on opening prices tells how much of that on final prices is known already.
+_EFFECTS = ["on_price", "on_opening"]
+_FOLDS = 10
+# Shrinkage weighs as much as this many auctions in which a term made no difference.
 _PRIOR_AUCTIONS = 3.0
 # The logarithms of a cent and of the greatest amount that a price can hold.
 _LOG_PRICE_BOUNDS = (-4.7, 36.9)
 
 
-def listing_features(auctions: DataFrame, categories: DataFrame) -> DataFrame:
-    """The auctions with the model's inputs added. Missing values leave no row out."""
-    # Categories are hashed to a fixed width, which bounds what one item can gather.
-    code = F.concat(F.lit("category:"), F.shiftright(F.hash("category"), 32 - _CATEGORY_BITS))
-    filed = filings(categories).groupBy("item_id").agg(F.collect_set(code).alias("codes"))
+@dataclass(frozen=True)
+class Listings:
+    """Auctions with their numeric inputs, and a row with `family` and `term` for each of theirs."""
+
+    auctions: DataFrame
+    terms: DataFrame
+
+    def where(self, test: Column) -> "Listings":
+        """The listings whose auctions pass a test."""
+        chosen = self.auctions.where(test)
+        return Listings(chosen, lookup(self.terms, chosen, "item_id", "left_semi"))
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    """The `effects` of every term that occurred in training, and the regression on their sums."""
+
+    effects: DataFrame
+    regression: PipelineModel
+
+
+def listing_features(auctions: DataFrame, categories: DataFrame) -> Listings:
+    """The model's inputs. Missing values leave no auction out."""
+    terms = (
+        auctions.select("item_id", F.lit("word"), F.explode(distinct_words(F.col("item_name")))),
+        filings(categories).select("item_id", F.lit("category"), "category"),
+        auctions.select("item_id", F.lit("seller"), "seller_id").dropna(),
+    )
     opening = F.when(F.col("first_bid") > 0, F.log("first_bid"))
     days = whole_seconds(F.col("started"), F.col("ends")) / 86400
-    terms = F.concat(
-        distinct_words(F.col("item_name")),
-        F.coalesce("codes", F.array()),
-        F.array(F.concat_ws(":", F.lit("seller"), "seller_id")),
+    numbers = {
+        "log_opening": F.zeroifnull(opening),
+        "has_opening": opening.isNotNull(),
+        "log_days": F.log1p(F.greatest(days, F.lit(0.0))),
+    }
+    return Listings(
+        auctions.withColumns(numbers),
+        reduce(DataFrame.union, terms).toDF("item_id", "family", "term"),
     )
-    return auctions.join(filed, "item_id", "left").select(
-        *auctions.columns,
-        terms.alias("terms"),
-        F.zeroifnull(opening).alias("log_opening"),
-        opening.isNotNull().alias("has_opening"),
-        F.log1p(F.greatest(days, F.lit(0.0))).alias("log_days"),
+
+
+def fit_price_model(training: Listings) -> PriceModel:
+    """Learn the positive `currently` of some listings."""
+    fold = F.pmod(F.xxhash64("item_id"), F.lit(_FOLDS))
+    auctions = training.auctions.withColumns({"log_price": F.log("currently"), "fold": fold})
+    outcomes = F.col("log_price"), F.when(F.col("has_opening"), F.col("log_opening"))
+    count, *means = auctions.agg(F.count("*"), *map(F.avg, outcomes)).first()
+    departures = (
+        F.zeroifnull(outcome - F.lit(mean)).alias(name)
+        for name, outcome, mean in zip(_EFFECTS, outcomes, means)
+    )
+    uses = lookup(training.terms, auctions.select("item_id", "fold", *departures), "item_id")
+    uses = materialize(uses)
+    by_fold = materialize(
+        uses.groupBy("family", "term", "fold").agg(
+            F.count("*").alias("auctions"), *(F.sum(name).alias(name) for name in _EFFECTS)
+        )
     )
 
+    def in_other_folds(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy("family", "term")) - F.col(name)
 
-def fit_price_model(training: DataFrame) -> PipelineModel:
-    """Learn the positive `currently` of `listing_features`, in one pass after counting terms."""
-    # Fitting a CountVectorizer would break ties between terms differently from run to run.
-    counted = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counted.orderBy(F.desc("count"), "term").take(_VOCABULARY_SIZE)
+    def effects_of(total: Callable[[str], Column]) -> list[Column]:
+        weight = total("auctions") + _PRIOR_AUCTIONS
+        return [(total(name) / weight).alias(name) for name in _EFFECTS]
+
+    key = ["family", "term", "fold"]
+    unseen = lookup(uses.drop(*_EFFECTS), by_fold.select(*key, *effects_of(in_other_folds)), key)
     stages = [
-        CountVectorizerModel.from_vocabulary([row.term for row in commonest], "terms", "counts"),
-        VectorAssembler(inputCols=[*_NUMBERS, "counts"], outputCol="features"),
+        VectorAssembler(inputCols=[*_NUMBERS, *_term_inputs()], outputCol="features"),
         LinearRegression(
             labelCol="log_price",
             solver="normal",
-            regParam=_PRIOR_AUCTIONS / training.count(),
+            regParam=_PRIOR_AUCTIONS / count,
             standardization=False,
         ),
     ]
-    return Pipeline(stages=stages).fit(training.withColumn("log_price", F.log("currently")))
+    return PriceModel(
+        by_fold.groupBy("family", "term").agg(*effects_of(F.sum)),
+        Pipeline(stages=stages).fit(materialize(_with_term_inputs(auctions, unseen))),
+    )
 
 
-def predict_prices(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Add a positive, finite `predicted_price` to `listing_features`."""
+def predict_prices(model: PriceModel, listings: Listings) -> DataFrame:
+    """The auctions with a positive, finite `predicted_price`. An unknown term has no effect."""
+    known = lookup(listings.terms, model.effects, ["family", "term"])
+    predicted = model.regression.transform(_with_term_inputs(listings.auctions, known))
     price = F.exp(clamp(F.col("prediction"), *_LOG_PRICE_BOUNDS))
-    return model.transform(features).select(*features.columns, price.alias("predicted_price"))
+    return predicted.select(*listings.auctions.columns, price.alias("predicted_price"))
 
 
-def load_price_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+def load_price_model(spark: SparkSession, output_dir: str) -> PriceModel:
     """The model that `publish_price_model` saved last."""
     warehouse = Warehouse(spark, output_dir)
-    return PipelineModel.load(f"{warehouse.folder.uri}/{warehouse.properties['model']}")
+    regression = PipelineModel.load(f"{warehouse.folder.uri}/{warehouse.properties['model']}")
+    return PriceModel(warehouse.read("term_effects"), regression)
 
 
 def publish_price_model(
@@ -90,12 +146,12 @@ def publish_price_model(
     """
     has_price = (F.col("number_of_bids") > 0) & (F.col("currently") > 0)
     sold = auctions.drop("description").where(has_price & (F.col("ends") < time_literal(now)))
-    features = materialize(listing_features(sold, categories))
+    listings = listing_features(sold, categories)
     is_training = F.col("ends") < time_literal(split)
-    training, held_out = features.where(is_training), features.where(~is_training)
-    model = None if training.isEmpty() else fit_price_model(training)
+    training, held_out = listings.where(is_training), listings.where(~is_training)
+    model = None if training.auctions.isEmpty() else fit_price_model(training)
     predicted = (
-        held_out.withColumn("predicted_price", F.lit(None).cast("double"))
+        held_out.auctions.withColumn("predicted_price", F.lit(None).cast("double"))
         if model is None
         else predict_prices(model, held_out)
     ).select("item_id", F.col("currently").alias("actual_price"), "predicted_price")
@@ -103,13 +159,28 @@ def publish_price_model(
     warehouse = Warehouse(auctions.sparkSession, output_dir)
     with warehouse.change() as change:
         change.replace("predictions", predicted)
-        change.replace("errors", _errors(predicted, training))
         if model is not None:
+            change.replace("term_effects", model.effects)
             change.properties["model"] = f"model/{uuid.uuid4().hex}"
-            model.save(f"{warehouse.folder.uri}/{change.properties['model']}")
+            model.regression.save(f"{warehouse.folder.uri}/{change.properties['model']}")
+        change.replace("errors", _errors(change.read("predictions"), training.auctions))
     return warehouse.read("predictions")
 
 
+def _term_inputs() -> dict[str, Column]:
+    return {
+        f"{family}_{effect}": F.sum(F.when(F.col("family") == family, F.col(effect)))
+        for family in _FAMILIES
+        for effect in _EFFECTS
+    }
+
+
+def _with_term_inputs(auctions: DataFrame, term_effects: DataFrame) -> DataFrame:
+    inputs = _term_inputs()
+    sums = term_effects.groupBy("item_id").agg(*(inputs[name].alias(name) for name in inputs))
+    return auctions.join(sums, "item_id", "left").fillna(0.0, list(inputs))
+
+
 def _errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
     """Mean absolute errors in the logarithm, for the model and for always naming the median."""
     median = training.agg(F.percentile_approx("currently", 0.5)).scalar()

@@ -13,14 +13,22 @@ from gavelmart.session import run_together
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
 
+# A centre that moves less than this has only had its sums added in another order.
+_AT_REST = 1e-12
+
 
 def segment_stores(
-    sales: DataFrame, output_dir: str, segments: int = 4, restarts: int = 4
+    sales: DataFrame,
+    output_dir: str,
+    segments: int = 4,
+    restarts: int = 4,
+    max_iterations: int = 10_000,
 ) -> DataFrame:
     """Cluster the stores with positive sales by each department's share of them.
 
     Publishes `store_segments`, which is returned, and `segment_centres`. K-means can end in a poor
-    local optimum, so it is started several times and the tightest result is kept.
+    local optimum, so it is started several times and the tightest result is kept. Raises
+    `RuntimeError`, and publishes nothing, if a start hasn't converged after `max_iterations`.
     """
     spark = sales.sparkSession
     profiles = materialize(_profiles(sales))
@@ -28,8 +36,8 @@ def segment_stores(
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(1))
     else:
-        fits = run_together(spark, (partial(_fit, profiles, segments, n) for n in range(restarts)))
-        model = min(fits, key=lambda fit: fit.summary.trainingCost)
+        starts = (partial(_fit, profiles, segments, n, max_iterations) for n in range(restarts))
+        model = min(run_together(spark, starts), key=lambda fit: fit.summary.trainingCost)
         assigned = model.transform(profiles).withColumn("segment", F.col("prediction") + 1)
     centres = (
         assigned.select("segment", F.inline("mix"))
@@ -63,5 +71,10 @@ def _profiles(sales: DataFrame) -> DataFrame:
     )
 
 
-def _fit(profiles: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, seed=seed, initSteps=segments, tol=0.0, maxIter=100).fit(profiles)
+def _fit(profiles: DataFrame, segments: int, seed: int, max_iterations: int) -> KMeansModel:
+    """K-means, run until no centre moves, so that every store is nearest to its own."""
+    kmeans = KMeans(k=segments, seed=seed, initSteps=segments, tol=_AT_REST)
+    model = kmeans.setMaxIter(max_iterations + 1).fit(profiles)
+    if model.summary.numIter > max_iterations:
+        raise RuntimeError(f"the segments did not settle within {max_iterations} iterations")
+    return model

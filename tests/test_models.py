@@ -10,6 +10,7 @@ from gavelmart import schemas
 from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.plans.models import categories, forecast, prices, queries, regression, segments
 from gavelmart.plans.models.shills import publish_shill_scores
+from gavelmart.plans.retail import reports
 from gavelmart.sources.tables import load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, database, rows_of, table
@@ -46,6 +47,32 @@ def test_regression_without_a_unique_solution_is_null(spark):
     assert_same_rows(fits, [(dept, 100, *[None] * 6) for dept in (1, 2)])
 
 
+def test_extreme_rows_without_a_partner_change_no_fit_or_correlation(spark, larger_dir):
+    sales, weeks = load_tables(spark, larger_dir, "weekly_sales", "store_weeks")
+    huge_sale = table(spark, schemas.WEEKLY_SALES, [(-1, 2, "2010-01-01", "9999999999999999.99")])
+    huge_reading = table(spark, schemas.STORE_WEEKS, [(-2, "2010-01-01", 1e13, 1e12, 1e300, 1)])
+    spoiled = sales.union(huge_sale), weeks.union(huge_reading)
+    assert_same_rows(regression.fit_conditions(*spoiled), regression.fit_conditions(sales, weeks))
+
+    joined = "FROM weekly_sales JOIN store_weeks USING (store, weekdate)"
+    pairs = database(larger_dir).sql(joined).df()
+    expected = [
+        (label, float(np.corrcoef(pairs[[column, "weeklysales"]].dropna().T)[0, 1]))
+        for label, column in reports.CONDITIONS.items()
+    ]
+    assert_same_rows(reports.sales_correlations(*spoiled).drop("corr_sign"), expected)
+
+
+def test_readings_too_large_to_square_give_nulls_and_no_nan(spark):
+    weeks = [(n, date(2010, 1, 1) + timedelta(weeks=n)) for n in range(100)]
+    sales = table(spark, schemas.WEEKLY_SALES, [(1, 1, week, n * n) for n, week in weeks])
+    readings = [(1, week, 1e300 * n, 1.7e308 * (-1) ** n, n % 7, n % 3) for n, week in weeks]
+    conditions = table(spark, schemas.STORE_WEEKS, readings)
+    assert rows_of(regression.fit_conditions(sales, conditions)) == [(1, 100, *[None] * 6)]
+    found = rows_of(reports.sales_correlations(sales, conditions), "corr_sign", "correlation")
+    assert found[:2] == [("-", None)] * 2 and all(abs(value) < 1 for _, value in found[2:])
+
+
 def test_forecasts_beat_the_recent_mean(spark, larger_dir, folder):
     sales, holidays = load_tables(spark, larger_dir, "weekly_sales", "holidays")
     forecasts = rows_of(forecast.publish_forecasts(sales, holidays, folder, queries.SALES_CUTOFF))
@@ -94,6 +121,30 @@ def test_segments_are_tight_and_stores_sit_by_their_centre(spark, request, table
     assert_same_rows(written, [(*key, share) for key, share in centres.stack().items()])
 
 
+def test_segments_that_have_not_settled_are_not_published(spark, folder):
+    sales = spark.range(2000).selectExpr(
+        "id DIV 10 AS store", "id % 10 AS dept", "1 + pmod(hash(id), 100) AS weeklysales"
+    )
+    with pytest.raises(RuntimeError, match="settle"):
+        segments.segment_stores(sales, folder, restarts=1, max_iterations=1)
+    assert not Warehouse(spark, folder).tables
+
+
+def test_every_one_of_many_sellers_has_an_effect_on_prices(spark, folder):
+    ends = ["2001-12-01"] * 6 + ["2001-12-15"]
+    rows = [
+        dict(item_id=7 * n + at, currently=2 + n % 50, number_of_bids=1, ends=end, seller_id=str(n))
+        for n in range(2000)
+        for at, end in enumerate(ends)
+    ]
+    tables = table(spark, schemas.AUCTIONS, rows), table(spark, schemas.AUCTION_CATEGORIES, [])
+    prices.publish_price_model(*tables, folder, queries.PRICE_SPLIT, CLOCK_START)
+    published = Warehouse(spark, folder)
+    errors = published.read("errors").first()
+    assert published.read("term_effects").count() == 2000
+    assert errors.model_error < 0.2 * errors.baseline_error
+
+
 def test_prices_beat_the_median_and_the_saved_model_repeats_them(spark, larger_dir, folder):
     auctions, filed = load_tables(spark, larger_dir, "auctions", "auction_categories")
     period = queries.PRICE_SPLIT, CLOCK_START
