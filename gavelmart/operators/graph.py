@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.operators.skew import lookup
-from gavelmart.sources.scratch import materialize, materialize_measured
+from gavelmart.sources.scratch import LoopTable, materialize
 
 _HOPS_PER_PASS = 4
 _STEPS_PER_PASS = 6
@@ -22,12 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     only the edges between different merged nodes. The graph shrinks by a constant factor on
     average, so even a long chain needs few passes (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    merges = []
-    remaining = None
+    merges, shrinking, remaining = [], LoopTable(), None
     while remaining != 0:
         merge = materialize(_first_nearby(edges, salt=len(merges)))
         merges.append(merge)
-        edges, remaining = materialize_measured(_merge_nodes(edges, merge), F.count("*"))
+        edges, remaining = shrinking.advance(_merge_nodes(edges, merge), F.count("*"))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -90,10 +89,11 @@ def _inner_scores(links: DataFrame, own: Column, tolerance: float) -> DataFrame:
     # `floor` is what one pass makes of all zeros. If no score moves by more than some share of its
     # floor in a pass, none is off by more than that share.
     start = terms.where(F.col("fixed") > 0).selectExpr("id", "1D AS score", "0D AS floor")
-    scores, moved = materialize(advance(start)), 1.0
+    passes = LoopTable()
+    scores, moved = passes.advance(advance(start), F.max(F.lit(1.0)))
     while moved is not None and moved > tolerance:
         before = scores.withColumnRenamed("score", "before")
-        scores, moved = materialize_measured(
+        scores, moved = passes.advance(
             advance(scores.drop("floor")).join(before, "id"),
             F.max(F.abs(F.col("score") - F.col("before")) / F.col("floor")),
         )

@@ -9,11 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import all_of
 from gavelmart.operators.skew import lookup
+from gavelmart.schemas import TIME
 from gavelmart.sources.files import input_bytes
 
 _MUCH_LARGER = 4
+# A smaller table is read whole in less time than it takes to find out what to skip.
+_WORTH_SKIPPING_BYTES = 2**20
+# A delivery's keys are described by at most this many ranges.
+_KEY_RANGES = 32
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], rank: Column) -> DataFrame:
@@ -51,11 +55,53 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, *key: str) -> DataFrame:
     """
     if input_bytes(table) <= _MUCH_LARGER * input_bytes(delivery):
         return table
-    return lookup(table, delivery.select(*key).distinct(), key, "left_semi")
+    nearby = within_reach(table, delivery, *key)
+    return lookup(nearby, delivery.select(*key).distinct(), key, "left_semi")
+
+
+def within_reach(
+    table: DataFrame, delivery: DataFrame, *key: str, onward: str | None = None
+) -> DataFrame:
+    """At least the stored rows with a delivered `key`, and no less than its value of `onward`.
+
+    The delivered keys are cut into a few ranges, whose bounds go into the scan as plain values.
+    Parquet then skips the files and pages outside them, which are most of a table that is sorted
+    by the key. A stray key, such as a late bid's, widens only its own range.
+    """
+    if input_bytes(table) < _WORTH_SKIPPING_BYTES:
+        return table
+    columns, kinds = [*key, onward] if onward else key, dict(delivery.dtypes)
+    limits = [(name, ">=", F.min) for name in columns] + [(name, "<=", F.max) for name in key]
+    ranges = (
+        delivery.select(*columns)
+        .dropna()
+        .distinct()
+        .repartitionByRange(_KEY_RANGES, *columns)
+        .groupBy(F.spark_partition_id())
+        .agg(*(F.hex(extreme(name).cast("string")) for name, _, extreme in limits))
+        .collect()
+    )
+    tests = (
+        " AND ".join(
+            f"{name} {sign} cast(string(X'{value}') AS {kinds[name]})"
+            for (name, sign, _), value in zip(limits, bounds)
+        )
+        for _, *bounds in ranges
+    )
+    return table.where(" OR ".join(tests) or "false")
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
-    """The rows that equal no stored row, two nulls counting as equal. `identity` is never null."""
-    same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in rows.columns)
-    related = narrowed_to(stored, rows, identity).alias("stored")
-    return rows.alias("new").join(related, same, "left_anti")
+    """The rows that equal no stored row, two nulls counting as equal. `identity` is never null.
+
+    Rows are compared by a digest, so no long text of a stored row is shuffled.
+    """
+    values = F.struct(*(_exact(rows, name).alias(name) for name in rows.columns))
+    digest = F.unhex(F.sha2(F.to_json(values), 256)).alias("_digest")
+    seen = narrowed_to(stored, rows, identity).select(digest)
+    return rows.select("*", digest).join(seen, "_digest", "left_anti").select(rows.columns)
+
+
+def _exact(rows: DataFrame, name: str) -> Column:
+    """A column in a form that loses nothing in JSON, which cuts times to milliseconds."""
+    return F.col(name).cast("string") if rows.schema[name].dataType == TIME else F.col(name)

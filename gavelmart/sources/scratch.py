@@ -20,22 +20,22 @@ _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints; only a local session may name none."""
+    """The folder that the cluster names for checkpoints.
+
+    Only a local session may name none. Its one machine's temporary folder then serves.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gavelmart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = TemporaryFolder(spark, shared_folder(spark), f"gavelmart-{purpose}")
-    _short_lived.get([]).append(folder)
-    return folder.uri
+    return _new_folder(spark, purpose).uri
 
 
 @contextmanager
@@ -61,9 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """`materialize`, also returning an aggregate of the rows that is taken as they are written."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")))
-    return written, observation.get["measure"]
+    return LoopTable().advance(rows, measure)
 
 
 def distill(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -73,6 +71,28 @@ def distill(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
         return _written(steps(), path)
 
 
+class LoopTable:
+    """The working table of a loop. Each version frees the one that it supersedes."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """`materialize_measured`, after which the version before can't be read any more."""
+        superseded, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
+        observation = Observation()
+        written = _written(rows.observe(observation, measure.alias("measure")), self._folder.uri)
+        if superseded is not None:
+            superseded.remove()
+        return written, observation.get["measure"]
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), f"gavelmart-{purpose}")
+    _short_lived.get([]).append(folder)
+    return folder
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,9 @@ adding one small manifest that says which folders make up each table. Readers fo
 manifest, so they don't see what an unfinished run wrote. Nothing is overwritten or deleted, and a
 warehouse takes one writer at a time.
 
+The small folders of later changes are merged with each other, so that a row is rewritten only a
+logarithmic number of times. The folder that a table began with is left alone.
+
     <root>/<table>/<version>-<token>/part-*.parquet
     <root>/_manifests/<version>.json
 """
@@ -14,9 +17,9 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,10 +27,12 @@ from gavelmart.session import BackgroundActions
 from gavelmart.sources.files import Folder
 from gavelmart.sources.tables import empty_table
 
-# A table is rewritten as one folder after this many upserts, to keep reads cheap.
-MAX_UPSERTS = 16
+# This many recent folders, each of as many changes, are merged into one.
+MERGE_WIDTH = 8
 
 _MANIFESTS = "_manifests"
+# A page is the least that a look for one key reads of a sorted file.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
 class Warehouse:
@@ -56,6 +61,11 @@ class Warehouse:
         """What changes have recorded about the tables."""
         return dict(self._manifest["properties"])
 
+    @property
+    def applied(self) -> dict[str, int]:
+        """The last batch of each source that is in the tables."""
+        return dict(self._manifest["applied"])
+
     def has_applied(self, source: str, batch: int = 0) -> bool:
         """Whether a delivery, or this or a later batch of a stream, is already in the tables."""
         return self._manifest["applied"].get(source, -1) >= batch
@@ -128,39 +138,60 @@ class Change:
         self._warehouse = warehouse
         self._version = manifest["version"]
         self._tables = manifest["tables"]
+        self._applied = manifest["applied"]
         self._writes = writes
         self._added: dict[str, list[str]] = {}
 
     def clear(self) -> None:
         """Start from nothing, so that no table or property of an earlier run stays published."""
         self._tables.clear()
+        self._applied.clear()
         self.properties.clear()
 
+    def drop(self, *tables: str | None) -> None:
+        """Stop publishing those of the tables that exist."""
+        for table in tables:
+            self._tables.pop(table, None)
+
     def replace(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._tables.pop(table, None)
-        self._tables.pop(quarantine, None)
+        self.drop(table, quarantine)
         self.append(table, rows, quarantine)
 
-    def append(self, table: str, rows: DataFrame, quarantine: str | None = None) -> None:
-        """Add `rows` in new files. In a table that has had upserts, they must have new keys."""
+    def append(
+        self, table: str, rows: DataFrame, quarantine: str | None = None, by: Sequence[str] = ()
+    ) -> None:
+        """Add `rows` in new files. In a table that has had upserts, they must have new keys.
+
+        Files are sorted `by` the given columns, so that a later look for a few keys skips the rest.
+        """
         if quarantine is None:
-            self._declare(table, rows.dtypes)
-            self._write(table, rows)
+            self._declare(table, rows.dtypes, by)
+            self._write(table, rows.sortWithinPartitions(*by) if by else rows)
             return
         folder, path = self._new_folder(table)
 
         def write_both() -> None:
             routed = rows.withColumn("refused", F.col("reason").isNotNull())
-            routed.write.partitionBy("refused").parquet(path)
+            writer = _writer(routed.sortWithinPartitions("refused", *by), self._tables[table])
+            writer.partitionBy("refused").parquet(path)
             for name, part in ((table, "refused=false"), (quarantine, "refused=true")):
                 if self._warehouse.folder.has(f"{folder}/{part}"):
                     self._attach(name, f"{folder}/{part}")
 
-        self._declare(table, [column for column in rows.dtypes if column[0] != "reason"])
+        self._declare(table, [column for column in rows.dtypes if column[0] != "reason"], by)
         self._declare(quarantine, rows.dtypes)
+        for name in table, quarantine:
+            self._merge_recent(name)
         self._writes.start(write_both)
 
+    def append_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
+        """Add `rows` with a subfolder for each value of `column`, which isn't part of the table."""
+        self._declare(table, rows.drop(column).dtypes)
+        folder, path = self._new_folder(table)
+        self._attach(table, folder)
+        self._writes.start(lambda: rows.write.partitionBy(column).parquet(path))
+
     def upsert(
         self, table: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None
     ) -> None:
@@ -170,21 +201,15 @@ class Change:
         """
         stored = self._tables.get(table)
         if stored is None:
-            self.replace(table, rows)
+            self.append(table, rows, by=key)
             return
-        self._declare(table, rows.dtypes)
-        stored.setdefault("settled", len(stored["folders"]))
-        stored["key"] = list(key)
+        self._declare(table, rows.dtypes, key)
+        if "key" not in stored:
+            stored.update(key=list(key), settled=len(stored["folders"]), recent=[])
         if removing is not None:
             marks = removing.select(*key, F.lit(True).alias("_removed"))
             rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._write(table, rows)
-        if len(stored["folders"]) - stored["settled"] >= MAX_UPSERTS:
-            self.compact(table)
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small changes have built up as one folder."""
-        self.replace(table, self.read(table))
+        self._write(table, rows.sortWithinPartitions(*key))
 
     def export(self, table: str, lines: DataFrame) -> None:
         """Replace a table by text files of the one column of `lines`, for other programs."""
@@ -209,23 +234,48 @@ class Change:
         self._writes.wait()
         return _scan(self._warehouse, self._tables[table], self._added.get(table, []))
 
+    def _merge_recent(self, table: str) -> None:
+        """`recent` holds the number of changes in each of a table's last folders."""
+        entry = self._tables[table]
+        recent, count = entry.setdefault("recent", []), 1
+        if table in self._added:
+            return
+        while len(recent) >= MERGE_WIDTH and recent[-MERGE_WIDTH] == recent[-1]:
+            recent[-MERGE_WIDTH:] = [MERGE_WIDTH * recent[-1]]
+            count += MERGE_WIDTH - 1
+        if count == 1:
+            return
+        read = _newest if "key" in entry else _scan
+        rows = read(self._warehouse, entry, entry["folders"][-count:])
+        if by := entry.get("by"):
+            rows = rows.repartitionByRange(*by, F.hash(*rows.columns)).sortWithinPartitions(*by)
+        folder, path = self._new_folder(table)
+        entry["folders"][-count:] = [folder]
+        self._writes.start(lambda: _writer(rows, entry).parquet(path))
+
     def _write(self, table: str, rows: DataFrame) -> None:
+        self._merge_recent(table)
         folder, path = self._new_folder(table)
         self._attach(table, folder)
-        self._writes.start(lambda: rows.write.parquet(path))
+        self._writes.start(partial(_writer(rows, self._tables[table]).parquet, path))
 
     def _new_folder(self, table: str) -> tuple[str, str]:
         folder = f"{table}/{self._version:06d}-{uuid.uuid4().hex[:12]}"
         return folder, f"{self._warehouse.folder.uri}/{folder}"
 
-    def _declare(self, table: str, columns: list[tuple[str, str]]) -> None:
+    def _declare(self, table: str, columns: list[tuple[str, str]], by: Sequence[str] = ()) -> None:
         new = {"format": "parquet", "columns": columns, "folders": []}
         declared = self._tables.setdefault(table, new)["columns"]
         if dict(declared) != dict(columns):
             raise ValueError(f"{table} has the columns {dict(declared)}, not {dict(columns)}")
+        if by:
+            self._tables[table]["by"] = list(by)
 
     def _attach(self, table: str, folder: str) -> None:
-        self._tables[table]["folders"].append(folder)
+        entry = self._tables[table]
+        if entry["folders"]:
+            entry.setdefault("recent", []).append(1)
+        entry["folders"].append(folder)
         self._added.setdefault(table, []).append(folder)
 
 
@@ -233,11 +283,16 @@ def _ddl(entry: dict) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in entry["columns"])
 
 
+def _writer(rows: DataFrame, entry: dict) -> DataFrameWriter:
+    return rows.write.options(**_SMALL_PAGES) if "by" in entry else rows.write
+
+
 def _scan(warehouse: Warehouse, entry: dict, folders: list[str]) -> DataFrame:
     if not folders:
         return empty_table(warehouse.spark, StructType.fromDDL(_ddl(entry)))
     paths = [f"{warehouse.folder.uri}/{name}" for name in folders]
-    return warehouse.spark.read.load(paths, format=entry["format"], schema=_ddl(entry))
+    reader = warehouse.spark.read.option("recursiveFileLookup", True)
+    return reader.load(paths, format=entry["format"], schema=_ddl(entry))
 
 
 def _read(warehouse: Warehouse, entry: dict) -> DataFrame:
@@ -247,14 +302,20 @@ def _read(warehouse: Warehouse, entry: dict) -> DataFrame:
     base = _scan(warehouse, entry, folders[:settled])
     if settled == len(folders):
         return base
-    marked = {**entry, "columns": [*entry["columns"], ("_removed", "boolean")]}
-    upserts = [
-        _scan(warehouse, marked, [folder]).withColumn("_age", F.lit(-at))
-        for at, folder in enumerate(folders[settled:])
-    ]
-    newest = changed = reduce(DataFrame.union, upserts)
-    if len(upserts) > 1:
-        youngest = F.min("_age").over(Window.partitionBy(*entry["key"]))
-        newest = changed.withColumn("_newest", F.col("_age") == youngest).where("_newest")
-    untouched = base.join(changed, entry["key"], "left_anti")
+    untouched = base.join(_scan(warehouse, entry, folders[settled:]), entry["key"], "left_anti")
+    newest = _newest(warehouse, entry, folders[settled:])
     return newest.where(F.isnull("_removed")).select(base.columns).unionByName(untouched)
+
+
+def _newest(warehouse: Warehouse, entry: dict, folders: list[str]) -> DataFrame:
+    """For each key, its rows or `_removed` marks in the last of the folders that has any."""
+    marked = {**entry, "columns": [*entry["columns"], ("_removed", "boolean")]}
+    if len(folders) == 1:
+        return _scan(warehouse, marked, folders)
+    upserts = (
+        _scan(warehouse, marked, [folder]).withColumn("_change", F.lit(at))
+        for at, folder in enumerate(folders)
+    )
+    is_newest = F.col("_change") == F.max("_change").over(Window.partitionBy(*entry["key"]))
+    changed = reduce(DataFrame.union, upserts).withColumn("_newest", is_newest)
+    return changed.where("_newest").drop("_change", "_newest")

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gavelmart import schemas
+from gavelmart.session import temporary_settings
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
@@ -65,6 +66,16 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scanned(frame: DataFrame, metric: str) -> int:
+    """Run a query, and add up `numFiles` or `numOutputRows` over its file scans."""
+    with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = frame.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    metrics = (leaves.apply(at).metrics() for at in range(leaves.size()))
+    return sum(each.apply(metric).value() for each in metrics if each.contains("numFiles"))
+
+
 @cache
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""

@@ -39,16 +39,32 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, folder)
     assert_same_rows(Warehouse(spark, folder).read("notes"), [(1, "new")])
 
 
-def test_upserts_replace_whole_keys_also_across_a_rewrite(spark, folder, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_UPSERTS", 3)
+def test_upserts_replace_whole_keys_also_across_merges(spark, folder, monkeypatch):
+    monkeypatch.setattr(warehouse, "MERGE_WIDTH", 2)
     tables, expected = Warehouse(spark, folder), []
-    first, third = [(1, "a"), (1, "b"), (2, "c")], [(1, "d"), (1, "e"), (3, "f")]
-    for rows in first, [(1, None)], third, [], [(2, "g")]:
+    first, third = [(1, "a"), (1, "b"), (2, "c"), (9, "z")], [(1, "d"), (1, "e"), (3, "f")]
+    for rows in first, [(1, None)], third, [], [(2, "g")], [(4, "h")]:
+        removed = [(9, None)] if rows is third else []
         with tables.change() as change:
-            change.upsert("notes", notes(spark, *rows), ["id"])
-        expected = [row for row in expected if row[0] not in dict(rows)] + rows
+            change.upsert("notes", notes(spark, *rows), ["id"], removing=notes(spark, *removed))
+        expected = [row for row in expected if row[0] not in dict(rows + removed)] + rows
         assert_same_rows(tables.read("notes"), expected)
-        assert len(tables.paths("notes")) <= 3
+    assert len(tables.paths("notes")) == 3
+
+
+def test_small_changes_merge_with_each_other_and_leave_settled_rows_alone(
+    spark, folder, monkeypatch
+):
+    monkeypatch.setattr(warehouse, "MERGE_WIDTH", 3)
+    tables = Warehouse(spark, folder).seed(numbers=spark.range(-1000, 0))
+    settled = tables.paths("numbers")
+    for number in range(10):
+        with tables.change() as change:
+            change.append("numbers", spark.range(number, number + 1, numPartitions=1), by=["id"])
+    assert tables.paths("numbers")[:-2] == settled
+    assert_same_rows(tables.read("numbers"), spark.range(-1000, 10))
+    ever_written = spark.read.parquet(f"{folder}/numbers/*").count()
+    assert ever_written == 1000 + 10 + (3 + 3 + 9)
 
 
 def test_appending_other_columns_or_reading_an_unknown_table_fails(spark, folder):
@@ -78,6 +94,23 @@ def test_only_folders_made_within_a_short_life_are_removed(spark):
     assert lasting.exists() and not any(path.exists() for path in brief)
 
 
+def test_superseded_working_tables_are_freed(spark):
+    def is_stored(rows):
+        return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+    loop, on_the_way = scratch.LoopTable(), []
+    first, _ = loop.advance(spark.range(4), F.count("*"))
+    second, count = loop.advance(first.where("id > 0"), F.count("*"))
+    assert count == 3 and is_stored(second) and not is_stored(first)
+
+    def steps():
+        on_the_way.append(scratch.materialize(second))
+        return on_the_way[0].groupBy().sum()
+
+    assert_same_rows(scratch.distill(spark, steps), [(6,)])
+    assert is_stored(second) and not is_stored(on_the_way[0])
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "spark://localhost:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
