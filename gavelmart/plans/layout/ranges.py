@@ -32,20 +32,14 @@ def summarize_ranges(table: ClusteredTable, ranges: Sequence[KeyRange], identity
 
 def key_placement(table: ClusteredTable, order: str) -> DataFrame:
     """For each key of a table in one run: its rows, their span of `order`, and its files."""
-    first, last = f"first_{order}", f"last_{order}"
-    in_files = (
+    return (
         table.read_with_files()
         .where(all_present(table.key))
-        .groupBy(table.key, "file")
-        .agg(F.count("*").alias("rows"), F.min(order).alias(first), F.max(order).alias(last))
-    )
-    return (
-        in_files.join(table.files(), "file")
         .groupBy(table.key)
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.min(first).alias(first),
-            F.max(last).alias(last),
+            F.count("*").alias("row_count"),
+            F.min(order).alias(f"first_{order}"),
+            F.max(order).alias(f"last_{order}"),
             F.min("file_no").alias("first_file"),
             F.max("file_no").alias("last_file"),
         )

@@ -1,17 +1,18 @@
 """Tables laid out by one key, so that reading a range of it touches little data.
 
-Rows are range-partitioned and sorted into ordinary Parquet files. A small side table holds each
-file's least and greatest key: a scan opens only the files whose range it meets, and within them
-Parquet's statistics skip row groups and pages.
+A build or an append writes one run: rows sorted into ordinary Parquet files, partitioned by their
+`file_no` in key order. A small side table holds each file's least and greatest key. A scan takes
+from it the first and last number that it needs of each run, and Spark prunes the other partitions.
+Within a file, Parquet's statistics skip row groups and pages.
 """
 
 import math
 import operator
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import any_of
@@ -76,7 +77,7 @@ class ClusteredTable:
         if not store.tables:
             with store.change() as change:
                 change.properties.update(wanted)
-                _write_run(change, change.replace, rows, key)
+                _write_run(change, rows, key)
         elif store.properties != wanted:
             raise ValueError(f"{root} holds {store.properties}, not {wanted}")
         return cls(rows.sparkSession, root)
@@ -86,37 +87,39 @@ class ClusteredTable:
         source = f"append {delivery}"
         if not self._store.has_applied(source):
             with self._store.change(source) as change:
-                _write_run(change, change.append, rows, self.key)
+                _write_run(change, rows, self.key)
 
     def reorganize(self) -> None:
         """Rewrite all rows as one sorted run, after appends have made file ranges overlap."""
         with self._store.change() as change:
-            _write_run(change, change.replace, self.read(), self.key)
+            change.drop("rows", "file_ranges")
+            _write_run(change, self.read(), self.key)
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._store.read("rows")
 
     def read_with_files(self) -> DataFrame:
-        """All rows, with the `file` that holds each."""
-        return self.read().withColumn("file", _file())
+        """All rows, with the `run` and `file_no` that hold each."""
+        return self.read().select("*", *_place())
 
     def files(self) -> DataFrame:
-        """Each `file` with `min_key`, `max_key` and a `file_no` from 1 in its run's key order."""
-        part = F.regexp_extract("file", r"/part-(\d+)", 1).cast("int")
-        run = Window.partitionBy(F.substring_index("file", "/", 2)).orderBy(part)
-        return self._store.read("file_ranges").withColumn("file_no", F.row_number().over(run))
+        """The `min_key` and `max_key` of each `run` and `file_no`, which counts from 1."""
+        return self._store.read("file_ranges")
 
     def scan(self, *ranges: KeyRange) -> DataFrame:
         """The rows in any of the ranges, in no particular order."""
-        needed = any_of(span.meets(F.col("min_key"), F.col("max_key")) for span in ranges)
-        # One name per file to read, which Spark would otherwise gather by listing the folders.
-        files = self._store.read("file_ranges").where(needed).select("file").collect()
-        spark, schema = self._store.spark, self._store.schema("rows")
-        if not files:
-            return empty_table(spark, schema)
-        paths = [f"{self._store.folder.uri}/{name}" for (name,) in files]
-        rows = spark.read.schema(schema).parquet(*paths)
+        spark, schema, file_no = self._store.spark, self._store.schema("rows"), F.col("file_no")
+        keys = F.col("min_key"), F.col("max_key")
+        needed = (F.when(span.meets(*keys), file_no) for span in ranges)
+        ends = F.array(*(F.array(F.min(numbers), F.max(numbers)) for numbers in needed))
+        by_run, scans = dict(self.files().groupBy("run").agg(ends).collect()), []
+        for path in self._store.paths("rows"):
+            pairs = by_run.get(path.rpartition("/")[2], [])
+            if tests := [file_no.between(*pair) for pair in pairs if None not in pair]:
+                run = spark.read.schema(schema).parquet(path)
+                scans.append(run.where(any_of(tests)).drop(file_no))
+        rows = reduce(DataFrame.union, scans) if scans else empty_table(spark, schema)
         return rows.where(any_of(span.contains(F.col(self.key)) for span in ranges))
 
     def scan_in_order(self, span: KeyRange) -> DataFrame:
@@ -124,21 +127,26 @@ class ClusteredTable:
         return self.scan(span).orderBy(self.key)
 
 
-def _file() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3)
+def _place() -> list[Column]:
+    run, number = (
+        F.regexp_extract("_metadata.file_path", r"/([^/]+)/file_no=(\d+)/[^/]+$", group)
+        for group in (1, 2)
+    )
+    return [run.alias("run"), number.cast("int").alias("file_no")]
 
 
-def _write_run(
-    change: Change, write: Callable[[str, DataFrame], None], rows: DataFrame, key: str
-) -> None:
+def _write_run(change: Change, rows: DataFrame, key: str) -> None:
+    if {"run", "file_no"} & set(rows.columns):
+        raise ValueError("a clustered table can have no column named run or file_no")
     files = max(MIN_FILES, math.ceil(rows.count() / ROWS_PER_FILE))
     # The second sort key spreads a hot key, even one of identical rows, over neighbouring files.
     spread = F.xxhash64(*rows.columns, F.spark_partition_id())
     ranged = rows.withColumn("_spread", spread).repartitionByRange(files, key, "_spread")
-    write("rows", ranged.drop("_spread").sortWithinPartitions(key))
+    numbered = ranged.drop("_spread").withColumn("file_no", F.spark_partition_id() + 1)
+    change.append_partitioned("rows", numbered.sortWithinPartitions("file_no", key), "file_no")
     ranges = (
         change.written("rows")
-        .groupBy(_file().alias("file"))
+        .groupBy(_place())
         .agg(F.min(key).alias("min_key"), F.max(key).alias("max_key"))
     )
-    write("file_ranges", ranges)
+    change.append("file_ranges", ranges)

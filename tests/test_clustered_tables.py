@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavelmart.plans.layout import queries, ranges
 from gavelmart.sources.clustered import ClusteredTable, KeyRange
 from tests.stopping import Stopped, stopping_before_publishing
-from tests.support import assert_same_rows, database, rows_of
+from tests.support import assert_same_rows, database, rows_of, scanned
 
 
 def numbers(spark, start, end):
@@ -33,9 +33,9 @@ def test_negative_keys_file_boundaries_and_skipping(spark, folder):
 
     edge = table.files().where("file_no = 3").first().max_key
     across = table.scan_in_order(KeyRange(">=", edge, "<=", edge + 1))
-    assert rows_of(across, "key") == [(edge,), (edge + 1,)] and len(across.inputFiles()) == 2
+    assert rows_of(across, "key") == [(edge,), (edge + 1,)] and scanned(across, "numFiles") == 2
     beyond = table.scan(KeyRange(">", edge, "<=", edge + 1))
-    assert rows_of(beyond, "key") == [(edge + 1,)] and len(beyond.inputFiles()) == 1
+    assert rows_of(beyond, "key") == [(edge + 1,)] and scanned(beyond, "numFiles") == 1
     nothing = table.scan(KeyRange(">", 5000, "<", 6000))
     assert nothing.columns == ["key", "id"] and nothing.isEmpty() and not nothing.inputFiles()
 
@@ -93,7 +93,7 @@ def test_files_meet_only_at_their_ends(spark, data_dir):
 def test_a_hot_key_of_identical_rows_is_spread_over_files(spark, folder):
     rows = spark.range(9000, numPartitions=24).select(F.greatest("id", F.lit(4500)).alias("key"))
     table = ClusteredTable.build(rows, folder, "n", "key")
-    sizes = [size for _, size in rows_of(table.read_with_files().groupBy("file").count())]
+    sizes = [size for _, size in rows_of(table.read_with_files().groupBy("file_no").count())]
     assert sum(sizes) == 9000 and max(sizes) < 2250
 
 
