@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
-from gavelmart.operators.keys import narrowed_to
+from gavelmart.operators.keys import narrowed_to, unseen_rows
 from gavelmart.sources.scratch import materialize
-from gavelmart.sources.warehouse import Warehouse
+from gavelmart.sources.warehouse import Change, Warehouse
 
 
 def merge_rows(
@@ -22,9 +22,9 @@ def merge_rows(
     """Insert the `incoming` rows with a new key, and let others replace the stored row whole.
 
     `incoming` has one row for each key. `supersedes` tells whether it replaces the stored one,
-    whose values are in the struct `stored`. Only changed rows are written, in one step with the
-    delivery's `quarantine` tables. Returns the merged table with an `outcome` of inserted, updated
-    or kept.
+    whose values are in the struct `stored`. Only changed rows are written, in one step with what
+    the delivery adds to the `quarantine` tables. Returns the merged table with an `outcome` of
+    inserted, updated or kept.
     """
     current = database.read(table)
     whole_row = F.struct(*current.columns).alias("stored")
@@ -32,9 +32,15 @@ def merge_rows(
     outcome = F.when(F.isnull(f"stored.{key}"), "inserted").when(supersedes, "updated")
     with database.change() as change:
         for name, rows in quarantine.items():
-            change.replace(name, rows)
+            append_unseen(database, change, name, rows)
         compared = incoming.join(stored, key, "left").withColumn("outcome", outcome)
         changes = materialize(compared.where(all_present("outcome")).drop("stored"))
         change.upsert(table, changes.select(current.columns), [key])
     merged = database.read(table).join(changes.select(key, "outcome"), key, "left")
     return merged.fillna("kept", ["outcome"])
+
+
+def append_unseen(database: Warehouse, change: Change, table: str, rows: DataFrame) -> None:
+    """Add those `rows` that a table doesn't hold yet. Their first column is never null."""
+    identity, stored = rows.columns[0], database.read(table, if_missing=rows.schema)
+    change.append(table, unseen_rows(rows, stored, identity), by=[identity])

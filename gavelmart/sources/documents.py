@@ -4,21 +4,27 @@ Files are read whole and parsed under a declared schema. Unlike Spark's JSON sou
 refuses a file as a unit, so a cut-off delivery never contributes its first few listings.
 """
 
+import re
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
 
 from gavelmart.functions.parsing import once, parse_integer
 from gavelmart.schemas import ID, TEXT, struct_of
-from gavelmart.sources.files import input_bytes, listed_files
+from gavelmart.sources.files import Folder, arrow_storage, input_bytes, listed_files
 from gavelmart.sources.scratch import materialize
 
 # A folder of files, or a table of `file_name` and `body` where there are too many files to list.
 Documents = str | DataFrame
 
-DOCUMENT_NAMES = "?*.json"
+# Spark's readers pass over names that begin with a dot or an underscore, so those are read apart.
+DOCUMENT_NAMES = "[!._]*.json"
+HIDDEN_DOCUMENT_NAMES = "[._]*.json"
 
 _BYTES_PER_TASK = 32 * 2**20
 
@@ -40,12 +46,7 @@ LISTING = struct_of(
     Description=TEXT,
 )
 
-# Spark's parser stops after the first value. A body is therefore parsed as the first of two array
-# elements: the closing one is reached only if the body is exactly one complete value.
-_OPENING, _CLOSING = '{"parts": [', ', {"_closing": "yes"}]}'
-_ENVELOPE = struct_of(
-    parts=ArrayType(struct_of(Items=ArrayType(LISTING), _closing=TEXT)), _misshapen=TEXT
-)
+_JSON_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -62,18 +63,40 @@ class Delivery:
 
 
 def read_delivery(spark: SparkSession, documents: Documents) -> Delivery:
-    """Parse the `.json` documents into a working table that several outputs can share.
-
-    In a folder, names that begin with a dot or an underscore are hidden, as in any Spark scan.
-    """
+    """Parse the `.json` documents into a working table that several outputs can share."""
     if isinstance(documents, DataFrame):
         parsed = materialize(parse_documents(documents))
         return Delivery(listings_of(parsed), broken_documents(parsed))
     files = spark.read.text(documents, wholetext=True, pathGlobFilter=DOCUMENT_NAMES)
-    parsed = parse_files(_named(files))
+    hidden, named = hidden_paths(spark, documents), _named(files)
+    parsed = parse_files(named if hidden is None else named.union(read_by_path(hidden)))
     return Delivery(listings_of(parsed), broken_documents(parsed).union(_unread(files, parsed)))
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The `path` of each document that Spark's readers pass over; None if there is none."""
+    paths = Folder(spark, folder).paths_named(HIDDEN_DOCUMENT_NAMES)
+    return spark.createDataFrame(pa.table({"path": paths})) if paths else None
+
+
+def read_by_path(paths: DataFrame) -> DataFrame:
+    """The `file_name` and `body` of the file at each `path`, read by the executors."""
+
+    def read(path: str) -> bytes:
+        storage, name = arrow_storage(path)
+        with storage.open_input_stream(name, compression=None) as stream:
+            return stream.read()
+
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                name = path.rpartition("/")[2]
+                yield pa.record_batch({"file_name": [name], "body": [read(path)]})
+
+    files = paths.repartition("path").mapInArrow(bodies, "file_name string, body binary")
+    return files.withColumn("body", F.col("body").cast(TEXT))
+
+
 def watch_documents(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """A stream of `file_name` and `body` for the `.json` files that land in a folder."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -89,13 +112,23 @@ def parse_files(documents: DataFrame) -> DataFrame:
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Each `file_name` with a `status` of skipped, broken or read, and if read its `items`."""
-    is_json = F.col("file_name").like("_%.json")
-    wrapped = F.when(is_json, F.concat(F.lit(_OPENING), F.col("body"), F.lit(_CLOSING)))
-    envelope = once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)).alias("envelope")
-    envelopes = documents.select("file_name", envelope).select("file_name", "envelope.*")
-    items = F.get("parts", 0)["Items"]
-    complete = F.col("_misshapen").isNull() & F.get("parts", 1)["_closing"].isNotNull()
+    """Each `file_name` with a `status` of skipped, broken or read, and if read its `items`.
+
+    A body is read if it is exactly one JSON object of the declared shape, with strings as leaves.
+    """
+    # Spark's parser stops after the first value. A body is therefore parsed as the first of two
+    # array elements, under keys that it can't know: the second is reached only if it is one value.
+    parts, closing = (f"key_{uuid.uuid4().hex}" for _ in range(2))
+    document = struct_of(Items=ArrayType(LISTING), **{closing: TEXT})
+    schema = struct_of(**{parts: ArrayType(document)}, _misshapen=TEXT)
+    is_json, body = F.col("file_name").like("_%.json"), F.col("body")
+    wrapped = F.concat(F.lit(f'{{"{parts}": ['), body, F.lit(f', {{"{closing}": ""}}]}}'))
+    candidate = F.when(is_json & _has_string_leaves(body), wrapped)
+    envelope = F.from_json(candidate, schema, _STRICT_JSON)
+    envelopes = documents.select("file_name", once(envelope).alias("envelope"))
+    envelopes = envelopes.select("file_name", "envelope.*")
+    items = F.get(parts, 0)["Items"]
+    complete = F.col("_misshapen").isNull() & F.get(parts, 1)[closing].isNotNull()
     readable = complete & items.isNotNull()
     return envelopes.select(
         "file_name",
@@ -129,6 +162,34 @@ def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
     return _unread(files, with_content.coalesce(spark.sparkContext.defaultParallelism))
 
 
+def _has_string_leaves(body: Column) -> Column:
+    """Whether no leaf of a listing is a number, object or the like, which Spark would take as text.
+
+    Only a body that a pattern finds suspect is put to the exact test: with its strings emptied, it
+    must parse with binary leaves, which take nothing but a string.
+    """
+    leaves = "|".join(sorted(set(re.findall(r"(\w+):string", LISTING.simpleString()))))
+    only_strings = rf'(?:\s*+(?:"{_JSON_TEXT}"|null|,))*+\s*+\]'
+    escaped_letter = "u00[4-7]"
+    suspect = (
+        rf'["\\](?:(?=\w++"\s*+:\s*+[^"n])'
+        rf'(?:(?:{leaves})"|Category"\s*+:\s*+\[(?!{only_strings}))|{escaped_letter})'
+    )
+    emptied = F.regexp_replace(body, rf'("{_JSON_TEXT}"\s*+:)|("){_JSON_TEXT}(")', "$1$2$3")
+    schema = struct_of(Items=_with_binary_leaves(ArrayType(LISTING)), _misshapen=TEXT)
+    # Selecting the one field from the parser's result would let Spark skip parsing the others.
+    parsed = F.array(F.from_json(emptied, schema, _STRICT_JSON))
+    return ~body.rlike(suspect) | F.forall(parsed, lambda result: result["_misshapen"].isNull())
+
+
+def _with_binary_leaves(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_binary_leaves(kind.elementType))
+    if isinstance(kind, StructType):
+        return struct_of(**{field.name: _with_binary_leaves(field.dataType) for field in kind})
+    return BinaryType()
+
+
 def _unread(files: DataFrame, read: DataFrame) -> DataFrame:
     listed = listed_files(files).select(_name("path"))
     return listed.exceptAll(read.select("file_name")).withColumn("reason", F.lit("empty"))

@@ -4,7 +4,9 @@ PySpark has no API for these, so this is the one module that calls into the JVM.
 """
 
 import uuid
+from urllib.parse import quote, urlsplit
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -38,6 +40,14 @@ class Folder:
         matches = self._fs.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def paths_named(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob. The folder's own path may be one too."""
+        accepted, paths = self._jvm.org.apache.hadoop.fs.GlobFilter(pattern), []
+        for place in self._fs.globStatus(self._at("")) or []:
+            entries = self._fs.listStatus(place.getPath(), accepted)
+            paths += [entry.getPath().toString() for entry in entries if entry.isFile()]
+        return paths
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))
@@ -81,6 +91,13 @@ class TemporaryFolder(Folder):
         self._fs.cancelDeleteOnExit(self._at(""))
 
 
+def arrow_storage(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a full Hadoop path; Python tasks can't use Hadoop's own."""
+    if urlsplit(path).scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
+    return pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The `path` of each file that Spark listed for a scan, empty ones too, which it won't read."""
     spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm

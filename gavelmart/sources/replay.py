@@ -6,27 +6,27 @@ as consecutive deliveries to the folder that a stream watches.
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.records import DIALECTS
-from gavelmart.sources.files import Folder, input_bytes
+from gavelmart.sources.files import Folder, arrow_storage, input_bytes
 from gavelmart.sources.scratch import working_folder
 
 
 def unpack_documents(documents: DataFrame, folder: str, subfolder: Column | None = None) -> str:
     """Write each `body` to a file of its own from the executors, and return `folder`.
 
-    Names are percent-encoded where a file system would refuse or Spark would hide them;
-    `archived_name` undoes that. A task that is run again writes the same files again.
+    Names are percent-encoded where a file system would refuse them; `archived_name` undoes that.
+    A task that is run again writes the same files again.
     """
+    target = Folder(documents.sparkSession, folder).uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _arrow_storage(folder)
+        storage, root = arrow_storage(target)
         for batch in batches:
             for place in batch["place"].unique().to_pylist():
                 storage.create_dir(f"{root}{place}")
@@ -103,13 +103,4 @@ def _partitions(root: Folder, subfolder: str, column: str) -> list[str]:
 
 
 def _portable_name(name: str) -> str:
-    encoded = quote(name, safe="")
-    hidden = encoded.startswith((".", "_")) and name != ".json"
-    return f"%{ord(name[0]):02X}{encoded[1:]}" if hidden else encoded or "%00"
-
-
-def _arrow_storage(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path; Python tasks can't use Hadoop's own."""
-    if urlsplit(folder).scheme in ("", "file"):
-        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    return {"": "%00", ".": "%2E", "..": "%2E."}.get(name) or quote(name, safe="")
