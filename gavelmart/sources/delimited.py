@@ -5,7 +5,7 @@ put `<record_id>|` before each record and end it with a terminator that no recor
 a record with broken quoting stays one record under its sender's number.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions import records
@@ -14,16 +14,12 @@ from gavelmart.functions.parsing import once, parse_integer
 from gavelmart.functions.records import FIELD, OPEN_QUOTE, Dialect
 from gavelmart.operators import running
 from gavelmart.schemas import ID, TEXT, struct_of
-from gavelmart.sources.files import input_bytes
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.tables import empty_table
 from gavelmart.sources.warehouse import Warehouse
 
 RECORDS = struct_of(record_id=ID, payload=TEXT)
 
-# A plain file up to this size is read whole by one task; a larger one is split.
-WHOLE_FILE_BYTES = 128 * 2**20
-
 # A record is any run of proper fields up to a line end. Failing that it is one line, so that bad
 # quoting costs no more than the lines it is on.
 _PLAIN_RECORD = rf"\G({FIELD}(?:\|{FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
@@ -35,8 +31,9 @@ def read_records(
 ) -> DataFrame:
     """The `record_id` and `payload` of an entity's records; none if it has no files.
 
-    Files are numbered if a `terminator` is given. Otherwise they are plain, and a record's id is a
-    hash of its file and position.
+    Files are numbered if a `terminator` is given. Otherwise they are plain, and a record's id is
+    the number of its first line, counting from 1 through all files in the order of their names. A
+    byte order mark at the start of a file is no part of a record.
     """
     paths = _entity_paths(spark, folder, entity)
     if not paths:
@@ -78,47 +75,62 @@ def _entity_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
 
 
 def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    files = spark.read.text(paths, wholetext=True)
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    origin = F.xxhash64("_metadata.file_name").alias("origin")
-    texts = files.where(~is_large).select(origin, "value")
-    if input_bytes(files) > WHOLE_FILE_BYTES:
-        texts = texts.union(_whole_records(spark.read.text(paths, lineSep="\n").where(is_large)))
-    in_text = F.regexp_extract_all("value", F.lit(_PLAIN_RECORD), 1)
-    found = texts.select("origin", F.posexplode(in_text).alias("at", "payload"))
-    return found.where(F.col("payload") != "").select(
-        F.xxhash64("origin", "at").alias("record_id"), "payload"
+    """Nearly every line is a record as it stands. Only the others are brought together."""
+    lines = _numbered_lines(spark, paths)
+    placed = lines.join(materialize(_doubtful_lines(lines.drop("value"))), "line_no", "left")
+    without_return = F.regexp_replace("value", r"\r\z", "")
+    alone = placed.where(F.isnull("piece")).select("line_no", without_return)
+
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
+    pieces = placed.where(F.col("piece").isNotNull()).groupBy("piece")
+    found = pieces.agg(F.min("line_no").alias("first"), text.alias("text")).select(
+        "piece",
+        "first",
+        F.posexplode(F.regexp_extract_all("text", F.lit(_PLAIN_RECORD), 1)).alias("at", "payload"),
     )
+    height = F.regexp_count("payload", F.lit("\n")) + 1
+    above = F.zeroifnull(F.sum(height).over(running.earlier_rows(["piece"], ["at"])))
+    together = found.select(F.col("first") + above, "payload")
+    return alone.union(together).toDF(*RECORDS.names).where(F.col("payload") != "")
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Put lines that were read in parallel together again wherever a record might span them.
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line's `file`, `line_no` and `value`, and if it has quotes, whether one may stay `open`.
 
-    A line with quotes surely ends a record if it leaves none open, whether it began inside quotes
-    or not. Nearly all do. Lines without quotes are as sure as the last line with some.
+    Files of any size are read in splits, side by side. The window has one row for each split.
     """
     line = F.col("value")
     stays_open = line.rlike(_ENDS_IN_QUOTES) | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
-    numbered = materialize(
-        lines.select(
-            "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.concat(line, F.lit("\n")).alias("value"),
+    lines = materialize(
+        spark.read.text(paths, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            line,
             F.when(line.contains('"'), stays_open).alias("open"),
         )
     )
-    place = F.struct("block", "line_no")
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    last_line_no = F.sum(F.count("*")).over(Window.orderBy(name, "split"))
+    splits = lines.groupBy("file", "split").agg((last_line_no - F.max("row")).alias("shift"))
+    return lines.join(materialize(splits), ["file", "split"]).select(
+        "file", (F.col("row") + F.col("shift")).alias("line_no"), line, "open"
+    )
+
+
+def _doubtful_lines(lines: DataFrame) -> DataFrame:
+    """The `line_no` of each line that a longer record might span, with the `piece` it lies in.
+
+    A line with quotes surely ends a record if it leaves none open, whether it began inside quotes
+    or not. Lines without quotes are as sure as the last line with some.
+    """
     earlier = {
         "was_open": running.latest(F.col("open")),
-        "last_sure": running.latest(F.when(~F.col("open"), place)),
+        "last_sure": running.greatest(F.when(~F.col("open"), F.col("line_no"))),
     }
-    in_doubt = certainly(F.col("open") | F.col("was_open"))
-    piece = F.struct("file_name", in_doubt, F.when(in_doubt, F.col("last_sure")).otherwise(place))
-    in_order = F.sort_array(F.collect_list(F.struct(place, "value")))["value"]
     return (
-        running.with_earlier(numbered, "file_name", ["block", "line_no"], earlier)
-        .groupBy(piece.alias("piece"))
-        .agg(F.array_join(in_order, "").alias("value"))
-        .select(F.xxhash64("piece").alias("origin"), "value")
+        running.with_earlier(lines, "file", ["line_no"], earlier)
+        .where(certainly(F.col("open") | F.col("was_open")))
+        .select("line_no", F.struct("file", "last_sure").alias("piece"))
     )

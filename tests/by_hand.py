@@ -15,13 +15,18 @@ KEYS = {"item": [(0,)], "category": [(0, 1)], "bid": [(0, 1, 2), (0, 3)], "user"
 
 def admit(data_dir: str, off=()) -> list[tuple]:
     """The `seq`, verdict, price and count of every attempt, with the named rules switched off."""
+    return [verdict[1:] for verdict in admit_by_day(data_dir, lambda _day: off)]
+
+
+def admit_by_day(data_dir: str, rules_off) -> list[tuple]:
+    """`admit` with the day of the latest tick first, and the rules that are off on that day."""
     auctions = {row[0]: row for row in stored_rows(data_dir, "auctions")}
     users = {row[0] for row in stored_rows(data_dir, "auction_users")}
     standing = {item: (row[2], row[5]) for item, row in auctions.items()}
     bids = stored_rows(data_dir, "auction_bids")
     times, keys = {(bid[0], bid[3]) for bid in bids}, {bid[:3] for bid in bids}
     events = stored_rows(data_dir, "bid_attempts") + stored_rows(data_dir, "clock_ticks")
-    clock, verdicts = CLOCK_START, []
+    clock, latest, verdicts = CLOCK_START, CLOCK_START, []
 
     def refusal(item, user, time, amount) -> str | None:
         if None in (item, user, time, amount):
@@ -45,11 +50,13 @@ def admit(data_dir: str, off=()) -> list[tuple]:
         return next((reason for rule, reason, broken in checks if broken and rule not in off), None)
 
     for seq, *event in sorted(events, key=lambda row: row[0]):
+        off = rules_off(latest.date())
         if len(event) == 1:
+            latest = max(latest, event[0] or latest)
             if event[0] and (event[0] > clock or "forward_only_clock" in off):
                 clock = event[0]
         elif reason := refusal(*event):
-            verdicts.append((seq, reason, None, None))
+            verdicts.append((latest.date(), seq, reason, None, None))
         else:
             item, user, time, amount = event
             price, count = standing[item]
@@ -57,7 +64,7 @@ def admit(data_dir: str, off=()) -> list[tuple]:
             standing[item] = price if "set_price" in off else amount, count + 1 if counts else count
             times.add((item, time))
             keys.add((item, user, amount))
-            verdicts.append((seq, "accepted", *standing[item]))
+            verdicts.append((latest.date(), seq, "accepted", *standing[item]))
     return verdicts
 
 
@@ -125,6 +132,13 @@ def load_statuses(records) -> list[tuple]:
     return statuses
 
 
+def plain_records(text: str) -> Iterator[tuple[str, str]]:
+    """Each record of a whole load file, without and with its line end."""
+    field = r'(?:"(?:[^"]|"")*+"|[^"|\r\n]*+)'
+    for found in re.finditer(rf"({field}(?:\|{field})*+|[^\n]*?)\r?\n", text):
+        yield found[1], found[0]
+
+
 def _split(payload: str) -> list[str | None]:
     """The unquoted fields; none if the quoting is broken."""
     pieces = []

@@ -7,7 +7,6 @@ import pytest
 from gavelmart import schemas
 from gavelmart.plans.ingest import queries, staging
 from gavelmart.session import temporary_settings
-from gavelmart.sources import delimited
 from gavelmart.sources.delimited import read_records
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand
@@ -43,34 +42,35 @@ def test_bad_quoting_in_a_plain_file_costs_only_its_own_line(spark, tmp_path):
     assert found.select("record_id").distinct().count() == len(records)
 
 
-def test_a_large_plain_file_is_split_without_changing_its_records(
-    spark, rough_dir, tmp_path, splitting, monkeypatch
+def test_records_and_their_line_numbers_do_not_depend_on_how_files_are_split(
+    spark, rough_dir, tmp_path, splitting
 ):
     payloads = [record[3] for record in stored_rows(rough_dir, "staging_records")]
     payloads += ["no|quotes"] * 300 + ['1|"' + "a very long field\n" * 2000 + '"']
-    write_file(tmp_path / "item/large.dat", "\n".join(payloads))
-    write_file(tmp_path / "item/small.dat", '1|"two\nlines"\n')
-    whole = rows_of(read_records(spark, str(tmp_path), "item"), "payload")
-    assert (payloads[-1],) in whole
-
-    monkeypatch.setattr(delimited, "WHOLE_FILE_BYTES", 1000)
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        split = rows_of(read_records(spark, str(tmp_path), "item"))
-    assert_same_rows([row[1:] for row in split], whole)
-    assert len({row[0] for row in split}) == len(whole)
+    files = {"a.dat": '1|"two\nlines"\n', "b c.dat": "\n".join(payloads) + "\n", "b!.dat": "3|x\n"}
+    expected, line_no = [], 1
+    for name, text in files.items():
+        write_file(tmp_path / "item" / name, f"\ufeff{text}")
+        for payload, written in by_hand.plain_records(text):
+            expected += [(line_no, payload)] if payload else []
+            line_no += written.count("\n")
+    assert payloads[-1] in dict(expected).values()
+    for size in "128m", "4k":
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            assert_same_rows(read_records(spark, str(tmp_path), "item"), expected)
 
 
 def test_plain_files_load_into_typed_tables(spark, tmp_path, folder):
     write_file(tmp_path / "in/user/a.dat", '"u1"|"None"|"empty"|7\n"u1"|"Rome"|""|8\nu2\n')
-    write_file(tmp_path / "in/bid/a.dat", '1|"u1"|"2001-12-05 09:30:00"|1.005\n' * 2)
+    write_file(tmp_path / "in/bid/a.dat", "\ufeff" + '1|"u1"|"2001-12-05 09:30:00"|1.005\n' * 2)
     statuses = staging.load_files(spark, str(tmp_path / "in"), folder, "v1")
 
-    assert sorted(rows_of(statuses, "entity", "status")) == [
-        ("bid", "loaded"),
-        ("bid", "repeat"),
-        ("user", "key_conflict"),
-        ("user", "loaded"),
-        ("user", "malformed"),
+    assert sorted(rows_of(statuses, "entity", "record_id", "status")) == [
+        ("bid", 1, "loaded"),
+        ("bid", 2, "repeat"),
+        ("user", 1, "loaded"),
+        ("user", 2, "key_conflict"),
+        ("user", 3, "malformed"),
     ]
     loaded = Warehouse(spark, folder)
     assert rows_of(loaded.read("auction_users")) == [("u1", 7, None, "empty")]
@@ -141,6 +141,8 @@ def test_merging_users_again_changes_nothing(spark, folder):
     assert_same_rows(staging.merge_users(database, records), [(*row, "kept") for row in merged])
     refused = database.read("refused_user_records")
     assert rows_of(refused, "payload", "reason") == [("a|", "malformed")]
+    staging.merge_users(database, feed(spark, ("user", "b|")))
+    assert_same_rows(database.read("refused_user_records").select("payload"), [("a|",), ("b|",)])
 
 
 def test_malformed_items_are_quarantined_with_their_text(spark, folder):
