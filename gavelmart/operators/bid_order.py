@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import skew
-from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, walk, with_placed
+from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, with_placed
+from gavelmart.operators.bid_windows import decide_groups
 from gavelmart.operators.running import earlier_rows
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, MONEY, TEXT, TIME
 from gavelmart.sources.scratch import materialize, materialize_measured
@@ -97,7 +98,7 @@ def _first_walk(
         F.col("currently").alias("_price"),
         F.col("number_of_bids").alias("_count"),
     )
-    return walk(opened, group, order, setting.rules)
+    return decide_groups(opened, group, order, setting.rules)
 
 
 def _correct(
@@ -146,7 +147,8 @@ def _walk_again(
 ) -> DataFrame:
     taken = inherited.where("_taken").select(*_SEGMENT, "_claim.*")
     rows = _only(with_placed(offers, taken), segments)
-    return walk(rows.repartitionById(max(segments) + 1, F.col("_segment")), _SEGMENT, order, rules)
+    by_segment = rows.repartitionById(max(segments) + 1, F.col("_segment"))
+    return decide_groups(by_segment, _SEGMENT, order, rules)
 
 
 def _claims(bids: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """One ordered pass over each group of bids, in which a bid sees those accepted before it.
 
 Whether a bid stands depends on the auction's price and on the times and keys that are taken, and a
-refused bid takes nothing. No window can say that, so Spark groups and sorts the bids and a small
-Arrow function walks them batch by batch, holding only one group's accepted times and keys.
+refused bid takes nothing. Where bids collide on a time or key, no window can say that. So Spark
+groups and sorts them, and a small Arrow function walks them batch by batch, holding only one
+group's accepted times and keys.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,8 +41,7 @@ def walk(
 ) -> DataFrame:
     """The offers with their `reason`, or else with `nth`, their place among the group's accepted.
 
-    Only `_undecided` offers are decided; the others pass through. Each group starts from the
-    `_price` and `_count` that its offers carry.
+    Each group starts from the `_price` and `_count` that its offers carry.
     """
     kept = [column for column in rows.dtypes if column[0] not in ("_price", "_count", "_placed")]
     schema = ", ".join(f"{name} {kind}" for name, kind in [*kept, ("nth", "bigint")])
@@ -95,19 +95,19 @@ def _walk_batches(
     auction = None
     for batch in batches:
         reasons, places = [None] * len(batch), [None] * len(batch)
-        flags = (_values(batch[name]) for name in ("_opens", "_placed", "_undecided"))
+        flags = (_values(batch[name]) for name in ("_opens", "_placed"))
         bids = zip(*(_values(batch[name]) for name in ("user_id", "amount", "bid_time")))
         states = zip(*(_values(batch[name]) for name in ("_price", "_count", "buy_price")))
-        for at, (opens, placed, undecided, bid, state) in enumerate(zip(*flags, bids, states)):
+        for at, (opens, placed, bid, state) in enumerate(zip(*flags, bids, states)):
             if opens:
                 auction = _Auction(rules)
             if placed:
                 auction.place(*bid)
-            elif undecided:
+            else:
                 reasons[at] = reason = auction.offer(*bid, *state)
                 places[at] = None if reason else auction.accepted
         decided = {name: batch[name] for name in columns}
-        decided["reason"] = pc.coalesce(batch["reason"], pa.array(reasons, batch["reason"].type))
+        decided["reason"] = pa.array(reasons, batch["reason"].type)
         decided["nth"] = pa.array(places, pa.int64())
         yield pa.record_batch(decided).filter(pc.invert(batch["_placed"]))
 

@@ -1,0 +1,98 @@
+"""Deciding groups of bids with windows, and leaving only real collisions to the walk.
+
+As long as no bid with a good price loses on its time or key, the price is a running maximum and the
+count a running count. That is assumed first. A group's result stands if none of the bids that it
+accepts shares a time or key with another of them or with a placed bid.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from gavelmart.functions.nulls import all_present, certainly
+from gavelmart.operators.bid_walk import PriceRules, walk
+
+# Within an auction no two bids may agree in either of these, each under its reason for refusal.
+BID_KEYS = {"dup_time": ["bid_time"], "dup_key": ["amount", "user_id"]}
+
+
+def is_closed(price: Column, count: Column) -> Column:
+    """A bid has met the buy price exactly. One above it leaves the auction open."""
+    return (price == F.col("buy_price")) & (count != 0)
+
+
+def is_too_low(price: Column, count: Column) -> Column:
+    """The amount doesn't beat the price; only the first bid may equal it."""
+    amount = F.col("amount")
+    return F.when(count == 0, amount < price).when(count > 0, amount <= price)
+
+
+def decide_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], rules: PriceRules
+) -> DataFrame:
+    """What `walk` gives for the `_undecided` offers, together with the others as they are.
+
+    Python sees only the undecided offers of groups with a collision, and the placed bids that they
+    could collide with. All windows and the walk share one shuffle.
+    """
+    checked = _with_collisions(_assuming_no_collision(rows, group, order, rules), group)
+    is_walked = F.col("_collides") & F.col("_involved")
+    walked = walk(checked.where(is_walked).select(rows.columns), group, order, rules)
+    settled = checked.where(~is_walked & ~F.col("_placed")).withColumn(
+        "reason", F.coalesce("reason", "_price_reason")
+    )
+    return settled.select(walked.columns).union(walked)
+
+
+def _is_open() -> Column:
+    return ~F.col("_placed") & F.col("_undecided")
+
+
+def _assuming_no_collision(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], rules: PriceRules
+) -> DataFrame:
+    """Add each undecided offer's `_price_reason`, or else its place `nth` among the accepted."""
+    in_order = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    undecided, amount, step = _is_open(), F.col("amount"), int(rules.count_bids)
+    price = F.col("_price")
+    count = F.when(price.isNotNull(), F.col("_count").cast("bigint"))
+
+    # An earlier offer that was good enough at the start was accepted, or else outbid already.
+    good_at_start = undecided & ~certainly(is_too_low(price, count))
+    best = F.col("_best")
+    low = is_too_low(
+        F.greatest(price, best) if rules.set_price else price,
+        count + step * best.isNotNull().cast("int"),
+    )
+    good = undecided & ~certainly(low & rules.min_amount)
+    place = F.col("_place")
+    closes = F.col("_good") & is_closed(amount if rules.set_price else price, count + step * place)
+    closed = is_closed(price, count) | F.max(closes).over(earlier)
+    return (
+        rows.withColumn("_best", F.max(F.when(good_at_start, amount)).over(earlier))
+        .withColumns({"_good": good, "_place": F.count_if(good).over(earlier) + 1})
+        .withColumn("_closed", undecided & certainly(closed & rules.buy_price_closes))
+        .select(
+            *rows.columns,
+            F.when(F.col("_closed"), "closed")
+            .when(undecided & ~F.col("_good"), "too_low")
+            .alias("_price_reason"),
+            F.when(F.col("_good") & ~F.col("_closed"), place).alias("nth"),
+        )
+    )
+
+
+def _with_collisions(guessed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add whether a row's group `_collides`, and whether the row is `_involved` in a walk of it."""
+    undecided, accepted = _is_open(), F.col("nth").isNotNull()
+    # Under a negative count a price may fall, which no running maximum can follow.
+    collides, involved = undecided & certainly(F.col("_count") < 0), undecided
+    for key in BID_KEYS.values():
+        rivals, is_complete = Window.partitionBy(*group, *key), all_present(*key)
+        holders = F.count_if(accepted | F.col("_placed")).over(rivals)
+        collides |= is_complete & accepted & (holders > 1)
+        involved |= is_complete & F.col("_placed") & F.max(undecided).over(rivals)
+    marked = guessed.withColumns({"_collides": collides, "_involved": involved})
+    return marked.withColumn("_collides", F.max("_collides").over(Window.partitionBy(*group)))

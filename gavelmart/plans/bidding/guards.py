@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import any_of, certainly
+from gavelmart.operators.bid_windows import is_closed, is_too_low
 
 
 def before_start() -> Column:
@@ -24,14 +25,13 @@ def self_bid() -> Column:
 
 
 def closed() -> Column:
-    """A bid has met the buy price exactly. One above it leaves the auction open."""
-    return (F.col("currently") == F.col("buy_price")) & (F.col("number_of_bids") != 0)
+    """The auction is closed as it is stored."""
+    return is_closed(F.col("currently"), F.col("number_of_bids"))
 
 
 def too_low() -> Column:
-    """The amount doesn't beat the price; only the first bid may equal it."""
-    amount, price, count = F.col("amount"), F.col("currently"), F.col("number_of_bids")
-    return F.when(count == 0, amount < price).when(count > 0, amount <= price)
+    """The amount is too low for the auction as it is stored."""
+    return is_too_low(F.col("currently"), F.col("number_of_bids"))
 
 
 def flagged(rows: DataFrame, columns: Sequence[str], tests: dict[str, Column]) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import nulls_last
+from gavelmart.functions.nulls import any_of, nulls_last
 from gavelmart.operators.bid_order import decide_in_order
+from gavelmart.operators.bid_windows import BID_KEYS
 from gavelmart.operators.keys import mark_first
-from gavelmart.operators.skew import may_be_hot
+from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.integrity import PRIMARY_KEYS
 from gavelmart.sources.scratch import materialize
 
@@ -20,12 +21,26 @@ def refuse_key_conflicts(rows: DataFrame, entity: str, order: Sequence[str]) ->
     with a reason keep it and hold no key, and a key with a null in it collides with nothing.
     """
     if entity == "bid":
-        # Bids have two keys, and one that loses on either leaves the other free for a later bid.
-        bids = materialize(rows) if may_be_hot(rows) else rows
-        return decide_in_order(bids, order, sized_by=bids).select(rows.columns)
+        return _refuse_bid_conflicts(materialize(rows), order)
     key = PRIMARY_KEYS[entity]
     if set(order) <= set(key):
         return rows
     marked = mark_first(rows, key, F.when(F.isnull("reason"), nulls_last(*order)))
     reason = F.when(F.col("kept"), F.col("reason")).otherwise("dup_key")
     return marked.withColumn("reason", reason).select(rows.columns)
+
+
+def _refuse_bid_conflicts(bids: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Bids have two keys, and one that loses on either leaves the other free for a later bid.
+
+    So the order matters, but only among the few bids that share a key with some other.
+    """
+    marked, competing = bids, F.isnull("reason")
+    for name, columns in BID_KEYS.items():
+        key = ["item_id", *columns]
+        rivals = bids.where(competing).groupBy(key).agg(F.count("*").alias(name))
+        marked = lookup(marked, rivals.where(F.col(name) > 1), key, "left")
+    has_rival = competing & any_of(F.col(name).isNotNull() for name in BID_KEYS)
+    contested = materialize(marked.where(has_rival).select(bids.columns))
+    decided = decide_in_order(contested, order, sized_by=contested)
+    return marked.where(~has_rival).select(bids.columns).union(decided.select(bids.columns))
