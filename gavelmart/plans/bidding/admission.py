@@ -4,25 +4,28 @@ Rules that need only the stored rows are joins. The others are left to `decide_i
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, first_true
+from gavelmart.operators import running
 from gavelmart.operators.bid_order import Setting, decide_in_order
 from gavelmart.operators.bid_walk import PriceRules
-from gavelmart.operators.keys import narrowed_to
+from gavelmart.operators.bid_windows import BID_KEYS, is_closed, is_too_low
+from gavelmart.operators.keys import mark_first, narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.plans.bidding.clock import CLOCK_START, clock_table, with_clock_time
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, struct_of
-from gavelmart.sources.tables import load_tables
+from gavelmart.sources.tables import load_tables, one_row
 from gavelmart.sources.warehouse import Warehouse
 
 _STORED = ("auctions", "auction_users", "auction_bids")
-_DECISION = struct_of(seq=ID, reason=TEXT, price_after=MONEY, bids_after=INT)
+_DECISION = struct_of(seq=ID, reason=TEXT, price_after=MONEY, bids_after=INT, delivery=TEXT)
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,23 @@ class Rules:
             raise ValueError(f"unknown rules {sorted(names - known)}; choose from {sorted(known)}")
         return cls(**dict.fromkeys(names, False))
 
+    @classmethod
+    def published(cls, database: Warehouse) -> "Rules":
+        """The rules that a database stores; all of them if it stores none."""
+        if "rules" not in database:
+            return cls()
+        return cls.without(rule for rule, is_on in database.read("rules").collect() if not is_on)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The switches as a database stores them: each `rule` and whether it `is_on`."""
+        switches = (F.lit(value) for switch in asdict(self).items() for value in switch)
+        return one_row(spark, F.explode(F.create_map(*switches)).alias("rule", "is_on"))
+
+    @property
+    def off(self) -> list[str]:
+        """The names of the rules that aren't in force, sorted."""
+        return sorted(name for name, is_on in asdict(self).items() if not is_on)
+
     @property
     def on_price(self) -> PriceRules:
         """The rules that depend on earlier bids."""
@@ -77,18 +97,23 @@ class StoredTables:
         return cls(*map(database.read, _STORED), time)
 
     def copy_to(self, output_dir: str) -> Warehouse:
-        """A database that starts with these tables, unless the folder holds one already."""
-        copies = dict(zip(_STORED, (self.auctions, self.users, self.bids)))
-        return Warehouse(self.auctions.sparkSession, output_dir).seed(
-            **copies, clock=clock_table(self.auctions.sparkSession, self.clock_time)
+        """A database that starts with these tables and all rules, unless the folder holds one."""
+        spark = self.auctions.sparkSession
+        return Warehouse(spark, output_dir).seed(
+            **dict(zip(_STORED, (self.auctions, self.users, self.bids))),
+            clock=clock_table(spark, self.clock_time),
+            rules=ALL_RULES.as_table(spark),
         )
 
     def concerning(self, attempts: DataFrame) -> "StoredTables":
         """The part of the state that can matter to some attempts, or more."""
+        by_time, by_key = (
+            narrowed_to(self.bids, attempts, "item_id", *key) for key in BID_KEYS.values()
+        )
         return StoredTables(
             narrowed_to(self.auctions, attempts, "item_id"),
             narrowed_to(self.users, attempts, "user_id"),
-            narrowed_to(self.bids, attempts, "item_id"),
+            self.bids if by_time is self.bids else by_time.unionByName(by_key),
             self.clock_time,
         )
 
@@ -122,6 +147,47 @@ def decide(
     )
 
 
+def first_refusals(
+    attempts: DataFrame, ticks: DataFrame | None, stored: StoredTables, rules: Rules = ALL_RULES
+) -> DataFrame:
+    """The `failed_seq` and `reason` of the first attempt that `decide` refuses, for each `item_id`.
+
+    Up to that attempt all were accepted. So each can be judged as if all before it were, which
+    takes only the last amount, a count and the first use of each key.
+    """
+    attempts = attempts.select(BID_ATTEMPTS.names).where(all_present("item_id"))
+    stored = stored.concerning(attempts)
+    earlier = {"last": running.latest(F.col("amount")), "before": running.total(F.lit(1))}
+    checked = _check_user_and_clock(attempts, ticks, stored, rules)
+    ordered = running.with_earlier(checked, "item_id", ["seq"], earlier, sized_by=attempts)
+
+    price = F.coalesce("last", "currently") if rules.set_price else F.col("currently")
+    count = F.col("number_of_bids") + F.col("before") * int(rules.count_bids)
+    count = F.when(all_present("currently"), count)
+    on_price = {
+        "closed": is_closed(price, count) & rules.buy_price_closes,
+        "too_low": is_too_low(price, count) & rules.min_amount,
+    }
+    beside = lookup(ordered, stored.auctions.withColumn("listed", F.lit(True)), "item_id", "left")
+    findings = [beside.withColumn("reason", F.coalesce(_refusal(rules), first_true(on_price)))]
+
+    claims = attempts.unionByName(stored.bids.select(AUCTION_BIDS.names), allowMissingColumns=True)
+    for reason, key in BID_KEYS.items():
+        # A stored bid has no seq, and so comes first.
+        marked = mark_first(claims, ["item_id", *key], F.struct("seq"))
+        findings.append(marked.where(~F.col("kept")).withColumn("reason", F.lit(reason)))
+    ranked = (
+        found.select("item_id", "seq", F.lit(rank).alias("rank"), "reason").dropna()
+        for rank, found in enumerate(findings)
+    )
+    first = F.min(F.struct("seq", "rank", "reason"))
+    return (
+        reduce(DataFrame.union, ranked)
+        .groupBy("item_id")
+        .agg(first["seq"].alias("failed_seq"), first["reason"].alias("reason"))
+    )
+
+
 def standings(accepted: DataFrame) -> DataFrame:
     """The `currently` and `number_of_bids` that accepted bids leave each of their auctions with."""
     return accepted.groupBy("item_id").agg(
@@ -130,11 +196,15 @@ def standings(accepted: DataFrame) -> DataFrame:
     )
 
 
-def verdicts(tables: Warehouse) -> DataFrame:
-    """One row for each attempt decided so far, whose `verdict` is `accepted` or the reason."""
+def verdicts(tables: Warehouse, with_delivery: bool = False) -> DataFrame:
+    """One row for each attempt decided so far, whose `verdict` is `accepted` or the reason.
+
+    A database that takes deliveries also knows the name of each attempt's `delivery`.
+    """
     accepted = tables.read("accepted_bids", _DECISION).withColumn("reason", F.lit("accepted"))
     decided = accepted.unionByName(tables.read("refused_attempts", _DECISION))
-    return decided.select(_DECISION.names).withColumnRenamed("reason", "verdict")
+    columns = [name for name in _DECISION.names if with_delivery or name != "delivery"]
+    return decided.select(columns).withColumnRenamed("reason", "verdict")
 
 
 def _check_user_and_clock(

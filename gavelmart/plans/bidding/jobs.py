@@ -2,16 +2,18 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import cut_points, lookup
 from gavelmart.plans.bidding import admission
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
 from gavelmart.plans.bidding.clock import final_clock, with_ticks
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS
-from gavelmart.sources.scratch import materialize
+from gavelmart.sources.scratch import short_lived_folders
+from gavelmart.sources.tables import one_row
 from gavelmart.sources.warehouse import Change, Warehouse
 
 _LAST_SEQ = "last_seq"
@@ -33,7 +35,11 @@ def admit_bids(
 
 
 def apply_delivery(
-    database: Warehouse, attempts: DataFrame, ticks: DataFrame, rules: Rules = ALL_RULES
+    database: Warehouse,
+    attempts: DataFrame,
+    ticks: DataFrame,
+    rules: Rules | None = None,
+    name: str | None = None,
 ) -> bool:
     """Decide the next attempts and ticks against a database, and apply them to it.
 
@@ -41,45 +47,65 @@ def apply_delivery(
     in one step with the greatest `seq` so far. A delivery that is repeated, in whole or in part,
     thus places no bid twice. Returns whether there was anything new, and raises `ValueError` if
     the delivery has undecided attempts that later ones have overtaken.
+
+    The database's own rules apply unless `rules` are given. Either way, `deliveries` records which
+    were off, under the `name` that the verdicts carry too.
     """
     attempts, ticks = unapplied(database, attempts, ticks)
     if attempts.isEmpty() and ticks.isEmpty():
         return False
-    with database.change() as change:
-        write_delivery(database, change, attempts, ticks, rules)
+    with short_lived_folders(), database.change() as change:
+        write_delivery(database, change, attempts, ticks, rules, name)
     return True
 
 
-def unapplied(
-    database: Warehouse, attempts: DataFrame, ticks: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The attempts and ticks after the last applied one. All earlier attempts must be repeats."""
+def unapplied(database: Warehouse, attempts: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """The attempts, and the rows of other feeds, after the last applied `seq`.
+
+    Raises `ValueError` unless all earlier attempts are repeats of decided ones.
+    """
     if _LAST_SEQ not in database.properties:
-        return attempts, ticks
+        return [attempts, *others]
     is_new = F.col("seq") > int(database.properties[_LAST_SEQ])
     repeated = attempts.where(~is_new)
     if not repeated.isEmpty():
-        overtaken = repeated.join(admission.verdicts(database), "seq", "left_anti")
-        if not overtaken.isEmpty():
+        decided = narrowed_to(admission.verdicts(database), repeated, "seq")
+        if not repeated.join(decided, "seq", "left_anti").isEmpty():
             raise ValueError("deliveries must be applied in the order of their seq")
-    return attempts.where(is_new), ticks.where(is_new)
+    return [feed.where(is_new) for feed in (attempts, *others)]
+
+
+def record_progress(change: Change, events: DataFrame) -> int | None:
+    """Note the greatest `seq` of `unapplied` events, if there are any, and return it."""
+    last_seq = events.agg(F.max("seq")).first()[0]
+    if last_seq is not None:
+        change.properties[_LAST_SEQ] = str(last_seq)
+    return last_seq
 
 
 def write_delivery(
-    database: Warehouse, change: Change, attempts: DataFrame, ticks: DataFrame, rules: Rules
+    database: Warehouse,
+    change: Change,
+    attempts: DataFrame,
+    ticks: DataFrame,
+    rules: Rules | None = None,
+    name: str | None = None,
 ) -> None:
     """Add to a change everything that follows from `unapplied` attempts and ticks."""
-    stored = StoredTables.published(database)
-    decided = admission.decide(attempts, ticks, stored, rules)
-    change.append("accepted_bids", decided, quarantine="refused_attempts")
+    last_seq = record_progress(change, with_ticks(attempts, ticks))
+    if last_seq is None:
+        return
+    stored, rules = StoredTables.published(database), rules or Rules.published(database)
+    delivery = F.lit(name or f"up to {last_seq}").alias("delivery")
+    rules_off = F.lit(rules.off).cast("array<string>").alias("rules_off")
+    change.append("deliveries", one_row(database.spark, delivery, rules_off))
     change.replace("clock", final_clock(ticks, stored.clock_time, rules.forward_only_clock))
-    last_seq = with_ticks(attempts, ticks).agg(F.max("seq")).first()[0]
-    if last_seq is not None:
-        change.properties[_LAST_SEQ] = str(last_seq)
+    decided = admission.decide(attempts, ticks, stored, rules).select("*", delivery)
+    change.append("accepted_bids", decided, quarantine="refused_attempts")
     accepted = change.written("accepted_bids")
-    listed = stored.auctions.drop("currently", "number_of_bids")
+    listed = narrowed_to(stored.auctions, attempts, "item_id").drop("currently", "number_of_bids")
     changed = listed.join(admission.standings(accepted), "item_id")
-    change.append("auction_bids", accepted.select(AUCTION_BIDS.names))
+    change.append("auction_bids", accepted.select(AUCTION_BIDS.names), by=["item_id"])
     change.upsert("auctions", changed.select(AUCTIONS.names), ["item_id"])
 
 
@@ -88,7 +114,7 @@ def apply_in_deliveries(
     attempts: DataFrame,
     ticks: DataFrame,
     deliveries: int,
-    rules: Rules = ALL_RULES,
+    rules: Rules | None = None,
 ) -> None:
     """Apply a backlog in consecutive ranges of `seq` of about equal size.
 
@@ -125,35 +151,28 @@ def admit_atomically(
     Publishes `transactions` with the first refusal of each, and the `committed_bids` and
     `auction_updates` of those without one. Returns the transactions.
     """
-    decided = materialize(
-        admission.decide(attempts.where(all_present("item_id")), ticks, stored, rules)
-    )
-    refused = F.col("reason").isNotNull()
-    outcomes = decided.groupBy("item_id").agg(
-        F.count("*").alias("attempts"),
-        F.min(F.when(refused, F.struct("seq", "reason"))).alias("failure"),
-        F.max_by("price_after", "seq").alias("price_after"),
-        F.max("bids_after").alias("bids_after"),
+    sizes = (
+        attempts.where(all_present("item_id"))
+        .groupBy("item_id")
+        .agg(F.count("*").alias("attempts"), F.max_by("amount", "seq").alias("last_amount"))
     )
-    committed = F.col("failure").isNull()
-
-    def new_or_stored(new: str, old: str) -> Column:
-        return F.when(committed, F.col(new)).otherwise(F.col(old)).alias(old)
-
-    transactions = outcomes.join(stored.auctions, "item_id", "left").select(
-        "item_id",
-        "attempts",
-        committed.alias("committed"),
-        F.col("failure.seq").alias("failed_seq"),
-        "failure.reason",
-        new_or_stored("price_after", "currently"),
-        new_or_stored("bids_after", "number_of_bids"),
+    committed = F.isnull("reason")
+    price = F.when(committed & rules.set_price, F.col("last_amount")).otherwise(F.col("currently"))
+    added = F.when(committed & rules.count_bids, F.col("attempts")).otherwise(0)
+    transactions = (
+        sizes.join(admission.first_refusals(attempts, ticks, stored, rules), "item_id", "left")
+        .join(stored.auctions, "item_id", "left")
+        .select(
+            *("item_id", "attempts", committed.alias("committed"), "failed_seq", "reason"),
+            price.alias("currently"),
+            (F.col("number_of_bids") + added).cast("int").alias("number_of_bids"),
+        )
     )
     warehouse = Warehouse(attempts.sparkSession, output_dir)
     with warehouse.change() as change:
         change.replace("transactions", transactions)
         passed = change.read("transactions").where("committed")
-        bids = lookup(decided.where(~refused), passed, "item_id", "left_semi")
+        bids = lookup(attempts, passed, "item_id", "left_semi")
         change.replace("committed_bids", bids.select(AUCTION_BIDS.names))
         change.replace("auction_updates", passed.select("item_id", "currently", "number_of_bids"))
     return warehouse.read("transactions")

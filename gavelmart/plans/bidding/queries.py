@@ -1,14 +1,30 @@
 """The bidding jobs, run on a folder of tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavelmart.plans.bidding import attempts as incoming
-from gavelmart.plans.bidding import clock, jobs, oversight
+from gavelmart.plans.bidding import clock, jobs, oversight, rule_changes
 from gavelmart.plans.bidding.admission import Rules, StoredTables, decide
+from gavelmart.plans.bidding.rule_changes import RuleChange
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
 
+PLANNED_RULE_CHANGES = (
+    RuleChange(date(2001, 12, 21), drop=["no_self_bid", "count_bids"]),
+    RuleChange(date(2001, 12, 23), drop=["forward_only_clock"], add=["count_bids"]),
+    RuleChange(date(2001, 12, 24), add=["forward_only_clock"]),
+)
+# What the report on those changes calls the rules.
+RULE_LABELS = {
+    "no_self_bid": "self_bid",
+    "count_bids": "count_update",
+    "forward_only_clock": "forward_clock",
+}
+
 
 def admit_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every incoming bid under all rules."""
@@ -40,6 +56,21 @@ def apply_admitted_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.bidding_summary(database)
 
 
+def apply_rule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts of daily deliveries to a copy, as its stored rules are dropped and added."""
+    attempts, ticks = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")
+    database = StoredTables.load(spark, data_dir).copy_to(working_folder(spark, "database"))
+    rule_changes.apply_day_by_day(database, attempts, ticks, PLANNED_RULE_CHANGES)
+    labels = F.create_map(*(F.lit(name) for pair in RULE_LABELS.items() for name in pair))
+    labelled = F.transform("rules_off", lambda rule: F.coalesce(labels[rule], rule))
+    return rule_changes.verdicts_with_rules(database).select(
+        "seq",
+        F.col("delivery").cast("date"),
+        F.array_join(F.sort_array(labelled), ",").alias("rules_off"),
+        *("verdict", "price_after", "bids_after"),
+    )
+
+
 def daily_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's incoming bids divide among the verdicts."""
     attempts, ticks = load_tables(spark, data_dir, "bid_attempts", "clock_ticks")

@@ -2,13 +2,14 @@
 
 from collections import Counter, defaultdict
 from dataclasses import fields
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from gavelmart import schemas
-from gavelmart.plans.bidding import admission, clock, jobs, queries
+from gavelmart.operators import bid_walk, bid_windows
+from gavelmart.plans.bidding import admission, clock, jobs, queries, rule_changes
 from gavelmart.plans.bidding.admission import Rules, StoredTables
 from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.sources.tables import load_tables
@@ -182,3 +183,67 @@ def test_a_delivery_is_applied_once_despite_stops(spark, rough_dir, folder, monk
         jobs.apply_delivery(Warehouse(spark, folder), overtaken, ticks)
     applied = jobs.bidding_summary(Warehouse(spark, folder))
     assert_same_rows(applied, by_hand.bidding_summary(rough_dir))
+
+
+def test_only_the_open_offers_of_auctions_with_a_collision_are_walked(spark, monkeypatch):
+    offers = [(1, "u", 1, 11), (1, "u", 1, 5), (1, "u", 2, 12)]
+    offers += [(2, "u", 1, 11), (2, "u", 1, 30), (2, "stranger", 2, 12), (2, "u", 3, 13)]
+    attempts = [(n, *row[:2], f"2001-12-2{row[2]}", row[3]) for n, row in enumerate(offers)]
+    stored = StoredTables(
+        auctions=table(spark, schemas.AUCTIONS, [(item, "", 10, 10, None, 0) for item in (1, 2)]),
+        users=table(spark, schemas.AUCTION_USERS, [("u",)]),
+        bids=table(spark, schemas.AUCTION_BIDS, [(2, "u", 7, "2001-12-01")]),
+    )
+    walked = []
+
+    def watched(rows, *arguments):
+        walked.extend(seq for (seq,) in rows_of(rows, "seq"))
+        return bid_walk.walk(rows, *arguments)
+
+    monkeypatch.setattr(bid_windows, "walk", watched)
+    incoming = table(spark, schemas.BID_ATTEMPTS, attempts)
+    decided = admission.decide(incoming, None, stored, Rules(clock_match=False))
+    refused = [(1, "too_low"), (4, "dup_time"), (5, "unknown_user")]
+    assert_same_rows(decided.select("seq", "reason").dropna(), refused)
+    assert sorted(walked) == [3, 4, 6]
+
+
+@pytest.mark.parametrize("off", [REPLAY, ["clock_match", "set_price", "count_bids"]], ids=str)
+def test_first_refusals_under_fewer_rules_and_in_segments(spark, rough_dir, splitting, off):
+    attempts = load_tables(spark, rough_dir, "bid_attempts")[0]
+    item_of, expected = dict(rows_of(attempts, "seq", "item_id")), {}
+    for seq, verdict, *_ in by_hand.admit(rough_dir, off):
+        if verdict != "accepted" and item_of[seq] is not None:
+            expected.setdefault(item_of[seq], (item_of[seq], seq, verdict))
+    stored = StoredTables.load(spark, rough_dir)
+    found = admission.first_refusals(attempts, None, stored, Rules.without(off))
+    assert_same_rows(found, expected.values())
+
+
+def test_dropped_rules_stay_dropped_across_deliveries_and_stops(
+    spark, sample_dir, folder, monkeypatch
+):
+    def rules_off(day: date) -> list[str]:
+        since = {21: ["count_bids"], 22: ["count_bids"], 23: ["forward_only_clock"]}
+        return [] if day < date(2001, 12, 21) else [*since.get(day.day, []), "no_self_bid"]
+
+    feeds = load_tables(spark, sample_dir, "bid_attempts", "clock_ticks")
+    database = StoredTables.load(spark, sample_dir).copy_to(folder)
+    with stopping_before_publishing(monkeypatch, after=2), pytest.raises(Stopped):
+        rule_changes.apply_day_by_day(database, *feeds, queries.PLANNED_RULE_CHANGES)
+    database = Warehouse(spark, folder)
+    rule_changes.apply_day_by_day(database, *feeds, queries.PLANNED_RULE_CHANGES)
+
+    by_day = by_hand.admit_by_day(sample_dir, rules_off)
+    expected = [(str(day), *verdict, rules_off(day)) for day, *verdict in by_day]
+    assert_same_rows(rule_changes.verdicts_with_rules(database), expected)
+    assert Rules.published(database).off == ["no_self_bid"]
+
+
+def test_a_rule_can_be_added_twice_but_not_dropped_twice(spark, folder):
+    database = Warehouse(spark, folder)
+    rule_changes.switch_rules(database, drop=["min_amount"], add=["set_price"])
+    for wrong in {"drop": ["min_amount"]}, {"drop": ["nothing"]}, {"add": ["nothing"]}:
+        with pytest.raises(ValueError):
+            rule_changes.switch_rules(database, **wrong)
+    assert Rules.published(Warehouse(spark, folder)) == Rules(min_amount=False)

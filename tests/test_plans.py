@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavelmart.catalog import all_queries
 from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
-from gavelmart.plans.bidding.admission import StoredTables, decide
+from gavelmart.plans.bidding.admission import StoredTables, decide, first_refusals
 from gavelmart.session import temporary_settings
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.tables import load_tables
@@ -49,9 +49,17 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
 def test_admission_shuffles_attempts_by_auction_only_once(spark, sample_dir):
     attempts, ticks = load_tables(spark, sample_dir, "bid_attempts", "clock_ticks")
     with temporary_settings(spark, TOO_LARGE_TO_BROADCAST):
-        plan = plan_of(decide(attempts, ticks, StoredTables.load(spark, sample_dir)))
+        decided = decide(attempts, ticks, StoredTables.load(spark, sample_dir))
+        decided.collect()
+    plan = decided._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
     # One exchange for the attempts and stored bids, and one for the auctions.
-    assert plan.count("hashpartitioning(item_id") == 2
+    assert plan.count("- Exchange hashpartitioning(item_id") == 2
+
+
+def test_transactions_are_decided_without_python(spark, sample_dir):
+    attempts, ticks = load_tables(spark, sample_dir, "bid_attempts", "clock_ticks")
+    plan = plan_of(first_refusals(attempts, ticks, StoredTables.load(spark, sample_dir)))
+    assert not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_only_a_much_larger_table_is_narrowed(spark):
@@ -85,4 +93,6 @@ def test_work_is_cut_down_before_the_shuffle(spark, sample_dir, name, expected):
 
 @pytest.mark.parametrize("name", ["shred_items", "shred_bids", "auction_file_intake"])
 def test_a_document_is_parsed_once(spark, sample_dir, name):
-    assert plan_of(QUERIES[name](spark, sample_dir)).count("from_json(") == 1
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    # The one other parser sees only the emptied outline of a body with a suspect leaf.
+    assert plan.count("from_json(") == 2 and plan.count("from_json(StructField(key_") == 1
