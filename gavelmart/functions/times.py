@@ -30,13 +30,21 @@ def whole_seconds(earlier: Column, later: Column) -> Column:
 
 
 def as_instant(time: Column) -> Column:
-    """A zoneless time read as UTC, for what takes only instants, such as a watermark."""
+    """A zoneless time read as UTC, for functions that take only instants."""
     return F.timestamp_seconds((time - time_literal(_EPOCH)).cast("decimal(18,6)"))
 
 
-def as_zoneless(instant: Column) -> Column:
-    """The reverse of `as_instant`."""
-    return time_literal(_EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+def slot_number(time: Column, minutes: int) -> Column:
+    """The number of the slot of so many minutes that a time lies in, counted from 1970.
+
+    Spark passes filters on such a number to Parquet, but not those on a zoneless time.
+    """
+    return F.floor(F.unix_seconds(as_instant(time)) / (60 * minutes))
+
+
+def slot_start(number: Column, minutes: int) -> Column:
+    """The time at which a slot begins."""
+    return time_literal(_EPOCH) + number * F.lit(timedelta(minutes=minutes))
 
 
 def time_text(time: Column) -> Column:

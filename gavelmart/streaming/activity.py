@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present, certainly
-from gavelmart.functions.times import hour_start
+from gavelmart.functions.times import slot_number, slot_start
 from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
@@ -19,8 +19,8 @@ HOURLY_ACTIVITY = struct_of(
     item_id=ID, hour_start=TIME, attempts=COUNT, bidders=COUNT, top_amount=MONEY
 )
 
-_HOUR = ["item_id", "hour_start"]
-_HOUR_BIDDERS = struct_of(item_id=ID, hour_start=TIME, user_id=TEXT)
+_HOUR = ["item_id", "hour_no"]
+_HOUR_BIDDERS = struct_of(item_id=ID, hour_no=COUNT, user_id=TEXT)
 
 
 def leading_bids(
@@ -63,26 +63,24 @@ def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None)
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.where(all_present("item_id", "bid_time"))
-        timed = timed.withColumn("hour_start", hour_start(F.col("bid_time")))
-        # Stored files cover narrow spans of hours, so this bound lets the scans skip most of them.
-        in_reach = F.col("hour_start") >= timed.agg(F.min("hour_start")).scalar()
-        counted, stored = (
-            narrowed_to(tables.read(*table).where(in_reach), timed, *_HOUR)
-            for table in (("hour_bidders", _HOUR_BIDDERS), ("hourly_activity", HOURLY_ACTIVITY))
-        )
+        timed = timed.withColumn("hour_no", slot_number(F.col("bid_time"), 60))
+        counted = narrowed_to(tables.read("hour_bidders", _HOUR_BIDDERS), timed, *_HOUR)
         by_user = materialize(
             timed.groupBy(_HOUR_BIDDERS.names)
             .agg(F.count("*").alias("attempts"), F.max("amount").alias("top_amount"))
             .join(counted.withColumn("counted", F.lit(True)), _HOUR_BIDDERS.names, "left")
         )
         is_new = all_present("user_id") & F.isnull("counted")
-        change.append("hour_bidders", by_user.where(is_new).select(_HOUR_BIDDERS.names))
+        change.append("hour_bidders", by_user.where(is_new).select(_HOUR_BIDDERS.names), by=_HOUR)
         partials = by_user.groupBy(*_HOUR).agg(
             F.sum("attempts").alias("attempts"),
             F.count_if(is_new).alias("bidders"),
             F.max("top_amount").alias("top_amount"),
         )
         merges = {"attempts": plus, "bidders": plus, "top_amount": F.greatest}
-        change.upsert("hourly_activity", with_stored_totals(partials, stored, _HOUR, merges), _HOUR)
+        stored = narrowed_to(tables.read("hourly_activity", partials.schema), timed, *_HOUR)
+        hours = with_stored_totals(partials, stored, _HOUR, merges)
+        hours = hours.withColumn("hour_start", slot_start(F.col("hour_no"), 60))
+        change.upsert("hourly_activity", hours.select(*HOURLY_ACTIVITY.names, "hour_no"), _HOUR)
 
     return start_stream(attempts, output_dir, step, every)

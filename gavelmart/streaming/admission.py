@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import running
-from gavelmart.operators.keys import first_per_key
+from gavelmart.operators.keys import first_per_key, within_reach
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import admission, jobs
-from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
+from gavelmart.plans.bidding.admission import Rules, StoredTables
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, TIME, struct_of
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
@@ -32,9 +32,13 @@ def admit_bids(
     """Append each attempt to `accepted_bids` or `refused_attempts`, as the batch job would.
 
     The `stored` tables stay as they are; prices and counts that have moved are kept in `standings`.
+    Attempts that were decided before are skipped. The stream fails rather than decide one that
+    later attempts have overtaken.
     """
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
+        (batch,) = jobs.unapplied(tables, batch)
+        jobs.record_progress(change, batch)
         placed = tables.read("accepted_bids", if_missing=AUCTION_BIDS).select(AUCTION_BIDS.names)
         current = StoredTables(
             auctions=_with_standings(stored.auctions, tables.read("standings", _STANDINGS)),
@@ -42,7 +46,7 @@ def admit_bids(
             bids=placed.unionByName(stored.bids),
         )
         decided = admission.decide(batch, None, current, rules)
-        change.append("accepted_bids", decided, quarantine="refused_attempts")
+        change.append("accepted_bids", decided, quarantine="refused_attempts", by=["item_id"])
         moved = admission.standings(change.written("accepted_bids"))
         change.upsert("standings", moved, ["item_id"])
 
@@ -50,7 +54,7 @@ def admit_bids(
 
 
 def apply_feed(
-    feed: DataFrame, output_dir: str, rules: Rules = ALL_RULES, every: str | None = None
+    feed: DataFrame, output_dir: str, rules: Rules | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Apply each batch to the database in `output_dir`, as `apply_delivery` would.
 
@@ -79,7 +83,7 @@ def unique_bids(
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.select(BID_ATTEMPTS.names).where(all_present(*_INSTANTS.names))
-        remembered = tables.read("recent_instants", if_missing=_INSTANTS)
+        remembered = within_reach(tables.read("recent_instants", _INSTANTS), timed, "item_id")
         earlier = _of_auctions(remembered, timed).withColumn("seq", F.lit(_BEFORE_ALL))
         all_seen = timed.unionByName(earlier, allowMissingColumns=True)
         firsts = first_per_key(all_seen, _INSTANTS.names, F.col("seq"))

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.records import entity_schema
-from gavelmart.operators.keys import unseen_rows
 from gavelmart.plans.ingest import shredding
+from gavelmart.plans.ingest.merging import append_unseen
 from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.sources import documents
+from gavelmart.sources.scratch import short_lived_folders
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
 
@@ -18,21 +19,19 @@ def ingest_listings(
 ) -> StreamingQuery:
     """Append to the four tables every row of a new document that they don't hold yet.
 
-    Differing rows of one key are all kept. Broken files go to `unreadable_files` and listings
-    without an id to `set_aside_listings`. Spark never hands an empty file to a batch, so
-    `empty_files` is drawn up each time the stream starts.
+    Differing rows of one key are all kept. Broken and empty files go to `unreadable_files`, and
+    listings without an id to `set_aside_listings`. A file whose name begins with a dot or an
+    underscore starts no batch, so it is taken with the next one, or when the stream is started.
     """
-    Warehouse(spark, output_dir).publish("empty_files", documents.empty_documents(spark, input_dir))
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
-        parsed = documents.parse_files(batch)
-        listings = documents.listings_of(parsed)
-        change.append("unreadable_files", documents.broken_documents(parsed))
-        change.append("set_aside_listings", shredding.set_aside(listings))
-        for entity, rows in shredding.shred(listings).items():
-            stored = tables.read(ENTITY_TABLES[entity], if_missing=rows.schema)
-            change.append(ENTITY_TABLES[entity], unseen_rows(rows, stored, rows.columns[0]))
+        hidden = _take_hidden(input_dir, tables, change)
+        _ingest(batch if hidden is None else batch.union(hidden), input_dir, tables, change)
 
+    at_start = Warehouse(spark, output_dir)
+    with short_lived_folders(), at_start.change() as first:
+        if (waiting := _take_hidden(input_dir, at_start, first)) is not None:
+            _ingest(waiting, input_dir, at_start, first)
     return start_stream(documents.watch_documents(spark, input_dir), output_dir, step, every)
 
 
@@ -52,3 +51,27 @@ def ingested_items(tables: Warehouse) -> DataFrame:
         .join(bids, "item_id", "left")
         .fillna(0, ["categories", "bids"])
     )
+
+
+def _take_hidden(input_dir: str, tables: Warehouse, change: Change) -> DataFrame | None:
+    """The documents under hidden names that `hidden_files` doesn't list yet, if there are any."""
+    paths = documents.hidden_paths(tables.spark, input_dir)
+    if paths is None:
+        return None
+    new = paths.join(tables.read("hidden_files", if_missing=paths.schema), "path", "left_anti")
+    if new.isEmpty():
+        return None
+    change.append("hidden_files", new)
+    return documents.read_by_path(new)
+
+
+def _ingest(files: DataFrame, input_dir: str, tables: Warehouse, change: Change) -> None:
+    parsed = documents.parse_files(files)
+    listings = documents.listings_of(parsed)
+    # An empty file starts a batch, but gives it no row.
+    empty = documents.empty_documents(tables.spark, input_dir)
+    unreadable = documents.broken_documents(parsed).union(empty)
+    append_unseen(tables, change, "unreadable_files", unreadable)
+    change.append("set_aside_listings", shredding.set_aside(listings))
+    for entity, rows in shredding.shred(listings).items():
+        append_unseen(tables, change, ENTITY_TABLES[entity], rows)

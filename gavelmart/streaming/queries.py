@@ -63,13 +63,13 @@ def stream_leading_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bid_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each auction's bidding by the hour, with late bids in their own hour."""
     tables = _on_attempts(spark, data_dir, activity.bid_activity)
-    return tables.read("hourly_activity", activity.HOURLY_ACTIVITY)
+    return tables.read("hourly_activity", activity.HOURLY_ACTIVITY).drop("hour_no")
 
 
 def stream_bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sessions of bidding without a pause of more than 30 minutes."""
     tables = _on_attempts(spark, data_dir, sessions.bidder_sessions)
-    return tables.read("sessions", sessions.SESSIONS)
+    return tables.read("sessions", sessions.SESSIONS).drop("end_slot")
 
 
 def stream_bid_surges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 Each micro-batch publishes all of its tables in one step together with its batch number. A batch
 that Spark repeats after a stop is recognised by that number, so no row is lost or counted twice.
+The numbers belong to one checkpoint, and a stream refuses to start on tables fed from another.
 
-Most jobs keep their state in those tables rather than in a grouped state function, which would send
-all rows of a hot auction or user through one task.
+The jobs keep their state in those tables rather than in a grouped state function, which would send
+all rows of a hot auction or user through one task. State is sorted by its key, with times as whole
+numbers, so that a batch reads only the part around its own keys.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +22,8 @@ from gavelmart.sources.warehouse import Change, Warehouse
 
 BatchStep = Callable[[DataFrame, Warehouse, Change], None]
 
-# Every batch adds a folder to an appended table; at this many they are rewritten as one.
-MAX_FOLDERS = 256
-
-_SOURCE = "stream"
+_CHECKPOINT = "_checkpoint"
+_STREAM = "stream"
 
 
 def watch_table(
@@ -36,35 +37,27 @@ def watch_table(
 
 
 def start_stream(
-    stream: DataFrame,
-    output_dir: str,
-    step: BatchStep,
-    every: str | None = None,
-    mode: str = "append",
+    stream: DataFrame, output_dir: str, step: BatchStep, every: str | None = None
 ) -> StreamingQuery:
     """Call `step` with each batch, the tables as they stand, and the change to write to.
 
     With an interval such as "1 minute" in `every` the stream keeps running; otherwise it ends once
-    it has caught up. Its checkpoint lies in `output_dir`, so starting it again resumes it.
+    it has caught up. Its checkpoint lies in `output_dir`, so starting it again resumes it. Raises
+    `RuntimeError` if the tables hold batches that this checkpoint doesn't know.
     """
     tables = Warehouse(stream.sparkSession, output_dir)
+    _check_checkpoint(tables)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if tables.has_applied(_SOURCE, number):
-            # Spark's own state only advances when the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        with short_lived_folders(), tables.change(_SOURCE, number) as change:
-            step(batch, tables, change)
-            for table in tables.tables:
-                if len(tables.paths(table)) >= MAX_FOLDERS:
-                    change.compact(table)
+        source = _source_name(tables)
+        if not tables.has_applied(source, number):
+            with short_lived_folders(), tables.change(source, number) as change:
+                step(batch, tables, change)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .outputMode(mode)
-        .option("checkpointLocation", f"{output_dir}/_checkpoint")
+        .option("checkpointLocation", f"{output_dir}/{_CHECKPOINT}")
         .trigger(**trigger)
         .start()
     )
@@ -88,3 +81,22 @@ def with_stored_totals(
         for name, merge in merges.items()
     )
     return partials.join(before, list(key), "left").select(*key, *merged)
+
+
+def _source_name(tables: Warehouse) -> str | None:
+    """The stream's name in the tables: the id that Spark gave it on making its checkpoint."""
+    metadata = f"{_CHECKPOINT}/metadata"
+    if not tables.folder.has(metadata):
+        return None
+    return f"{_STREAM} {json.loads(tables.folder.read_text(metadata))['id']}"
+
+
+def _check_checkpoint(tables: Warehouse) -> None:
+    for source, number in tables.applied.items():
+        if source.startswith(_STREAM) and not (
+            source == _source_name(tables) and tables.folder.has(f"{_CHECKPOINT}/offsets/{number}")
+        ):
+            raise RuntimeError(
+                f"{tables.folder.uri} holds batch {number} of {source}, which its checkpoint lacks;"
+                " restore the checkpoint, or replay the input into a new folder"
+            )

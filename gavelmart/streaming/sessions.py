@@ -8,10 +8,11 @@ user then has at most one row for each slot of the calendar, however much they b
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from gavelmart.functions.nulls import all_present, certainly
-from gavelmart.functions.times import as_instant
-from gavelmart.operators.keys import narrowed_to
+from gavelmart.functions.times import slot_number
+from gavelmart.operators.keys import within_reach
 from gavelmart.operators.skew import lookup
 from gavelmart.schemas import COUNT, TEXT, TIME, struct_of
 from gavelmart.sources.scratch import materialize
@@ -22,6 +23,10 @@ SESSIONS = struct_of(
     user_id=TEXT, session_start=TIME, session_end=TIME, attempts=COUNT, item_count=COUNT
 )
 
+# No two sessions of a user end in one slot.
+_KEY = ["user_id", "end_slot"]
+_STORED = StructType([*SESSIONS, StructField("end_slot", COUNT)])
+
 
 def bidder_sessions(
     attempts: DataFrame, output_dir: str, gap_minutes: int = 30, every: str | None = None
@@ -34,27 +39,30 @@ def bidder_sessions(
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
     def slot_of(time: str) -> Column:
-        return F.floor(F.unix_seconds(as_instant(F.col(time))) / (60 * gap_minutes))
+        return slot_number(F.col(time), gap_minutes)
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.where(all_present("user_id", "bid_time"))
         timed = timed.withColumn("slot", slot_of("bid_time"))
-        change.append("slot_items", timed.select("user_id", "slot", "item_id").distinct())
+        new_items = timed.select("user_id", "slot", "item_id").distinct()
+        change.append("slot_items", new_items, by=["user_id", "slot"])
         slots = timed.groupBy("user_id", "slot").agg(*_span("bid_time", "bid_time", F.count("*")))
-        in_reach = F.col("session_end") >= timed.agg(F.min("bid_time") - gap).scalar()
-        stored = narrowed_to(tables.read("sessions", SESSIONS).where(in_reach), timed, "user_id")
-        changed = materialize(_changed_sessions(slots, stored, gap))
+        reach = timed.groupBy("user_id").agg((F.min("slot") - 1).alias("end_slot"))
+        nearby = within_reach(tables.read("sessions", _STORED), reach, "user_id", onward="end_slot")
+        stored = lookup(nearby, reach.toDF("user_id", "reach"), "user_id")
+        changed = materialize(_changed_sessions(slots, stored.where("end_slot >= reach"), gap))
 
         covered = F.explode(F.sequence(slot_of("session_start"), slot_of("session_end")))
-        first_slot = changed.agg(F.min(slot_of("session_start"))).scalar()
-        items = change.read("slot_items").where(F.col("slot") >= first_slot)
+        by_slot = changed.withColumn("slot", covered)
+        items = within_reach(change.read("slot_items"), by_slot, "user_id", "slot")
         counted = (
-            lookup(items, changed.withColumn("slot", covered), ["user_id", "slot"])
+            lookup(items, by_slot, ["user_id", "slot"])
             .groupBy(*SESSIONS.names[:-1])
             .agg(F.count_distinct("item_id").alias("item_count"))
+            .withColumn("end_slot", slot_of("session_end"))
         )
-        superseded = changed.select("user_id", F.explode("absorbs").alias("session_end"))
-        change.upsert("sessions", counted, ["user_id", "session_end"], removing=superseded)
+        superseded = changed.select("user_id", F.explode("absorbs").alias("end_slot"))
+        change.upsert("sessions", counted, _KEY, removing=superseded)
 
     return start_stream(attempts, output_dir, step, every)
 
@@ -68,7 +76,7 @@ def _span(start: str, end: str, attempts: Column) -> list[Column]:
 
 
 def _changed_sessions(slots: DataFrame, stored: DataFrame, gap: Column) -> DataFrame:
-    """The sessions that hold a new slot, each with the ends of the stored ones it `absorbs`."""
+    """The sessions that hold a new slot, each with the last slots of those it `absorbs`."""
     in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -78,7 +86,7 @@ def _changed_sessions(slots: DataFrame, stored: DataFrame, gap: Column) -> DataF
         .groupBy("user_id", "session")
         .agg(
             *_span("session_start", "session_end", F.sum("attempts")),
-            F.collect_list(F.when(F.isnull("slot"), F.col("session_end"))).alias("absorbs"),
+            F.collect_list("end_slot").alias("absorbs"),
             F.count("slot").alias("new_slots"),
         )
         .where(F.col("new_slots") > 0)

@@ -5,51 +5,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present
-from gavelmart.functions.times import as_instant, as_zoneless
+from gavelmart.functions.times import slot_number, slot_start
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.schemas import COUNT, ID, MONEY, TIME, struct_of
-from gavelmart.session import temporary_settings
 from gavelmart.sources.warehouse import Change, Warehouse
-from gavelmart.streaming.runner import start_stream
+from gavelmart.streaming.runner import plus, start_stream, with_stored_totals
 
 SURGES = struct_of(
     item_id=ID, window_start=TIME, attempts=COUNT, low_amount=MONEY, top_amount=MONEY
 )
 
+_WINDOW = ["item_id", "window_no"]
+
 
 def bid_surges(
     attempts: DataFrame,
     output_dir: str,
-    window: str = "10 minutes",
+    window_minutes: int = 10,
     min_attempts: int = 5,
-    lateness: str = "4 days",
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `surges`: the windows in which an auction drew at least `min_attempts`.
 
-    This is a windowed aggregate in Spark's state store, whose watermark frees the windows that lie
-    more than `lateness` before the latest time claimed by any attempt. The default allows for bids
-    that are three days late. Tasks aggregate before the shuffle, so a hot auction does no harm.
+    All windows are counted in `window_counts`, so every bid counts, however late. A watermark would
+    follow the times that bids only claim, and one false claim would make it drop true bids.
     """
-    surges = (
-        attempts.where(all_present("item_id", "bid_time"))
-        .withColumn("instant", as_instant(F.col("bid_time")))
-        .withWatermark("instant", lateness)
-        .groupBy("item_id", F.window("instant", window))
-        .agg(
+    merges = {"attempts": plus, "low_amount": F.least, "top_amount": F.greatest}
+
+    def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
+        timed = batch.where(all_present("item_id", "bid_time"))
+        timed = timed.withColumn("window_no", slot_number(F.col("bid_time"), window_minutes))
+        partials = timed.groupBy(*_WINDOW).agg(
             F.count("*").alias("attempts"),
             F.min("amount").alias("low_amount"),
             F.max("amount").alias("top_amount"),
         )
-        .where(F.col("attempts") >= min_attempts)
-        .withColumn("window_start", as_zoneless(F.col("window.start")))
-        .select(SURGES.names)
-    )
-
-    def step(changed: DataFrame, _tables: Warehouse, change: Change) -> None:
-        change.upsert("surges", changed, ["item_id", "window_start"])
-
-    # The state's partitions are never coalesced and each is saved in every batch, so keep them few.
-    spark = attempts.sparkSession
-    one_for_each_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, one_for_each_core):
-        return start_stream(surges, output_dir, step, every, mode="update")
+        stored = narrowed_to(tables.read("window_counts", partials.schema), timed, *_WINDOW)
+        counts = with_stored_totals(partials, stored, _WINDOW, merges)
+        change.upsert("window_counts", counts, _WINDOW)
+        surges = (
+            change.written("window_counts")
+            .where(F.col("attempts") >= min_attempts)
+            .withColumn("window_start", slot_start(F.col("window_no"), window_minutes))
+        )
+        change.upsert("surges", surges.select(SURGES.names), ["item_id", "window_start"])
+
+    return start_stream(attempts, output_dir, step, every)

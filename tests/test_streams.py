@@ -1,5 +1,7 @@
 """Streams end with the same tables wherever batches are cut and whenever they are stopped."""
 
+import json
+import shutil
 from functools import partial
 from pathlib import Path
 
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gavelmart import schemas
+from gavelmart.operators.keys import narrowed_to
 from gavelmart.plans.bidding.admission import StoredTables, verdicts
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.tables import load_table, load_tables
@@ -25,9 +28,9 @@ from gavelmart.streaming import (
 )
 from gavelmart.streaming.runner import watch_table
 from tests import by_hand
-from tests.listings import SHREDS
+from tests.listings import GLOBE, LAMP, SHREDS
 from tests.stopping import stopping_before_publishing
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table, typed
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, scanned, table, typed
 
 IN_SEQ_ORDER = "int(seq > 0) + int(seq > 2e11)"
 IN_ANY_ORDER = "pmod(hash(*), 3)"
@@ -93,13 +96,9 @@ def test_admission_survives_stops(spark, rough_dir, stream_of, run_with_stops):
     assert_same_rows(verdicts(tables), by_hand.admit(rough_dir, ["clock_match"]))
 
 
-def test_unique_bids_survive_stops_and_forget_old_instants(
-    rough_dir, stream_of, run_with_stops, monkeypatch
-):
-    monkeypatch.setattr("gavelmart.streaming.runner.MAX_FOLDERS", 2)
+def test_unique_bids_survive_stops_and_forget_old_instants(rough_dir, stream_of, run_with_stops):
     tables = run_with_stops(partial(admission.unique_bids, stream_of("bid_attempts", IN_SEQ_ORDER)))
     assert_matches_sql(tables.read("unique_bids"), rough_dir, sql.STREAM_UNIQUE_BIDS)
-    assert len(tables.paths("unique_bids")) == 1
     still_open = f"""
         SELECT item_id, bid_time FROM ({sql.STREAM_UNIQUE_BIDS})
         QUALIFY bid_time >= max(bid_time) OVER (PARTITION BY item_id) - INTERVAL 10 MINUTES
@@ -122,18 +121,20 @@ def test_leaders_in_any_order(spark, rough_dir, stream_of, run_with_stops):
 
 def test_hourly_activity_in_any_order(rough_dir, stream_of, run_with_stops):
     tables = run_with_stops(partial(activity.bid_activity, stream_of("bid_attempts", IN_ANY_ORDER)))
-    assert_matches_sql(tables.read("hourly_activity"), rough_dir, sql.STREAM_BID_ACTIVITY)
+    hours = tables.read("hourly_activity").drop("hour_no")
+    assert_matches_sql(hours, rough_dir, sql.STREAM_BID_ACTIVITY)
 
 
-def test_surges_keep_sparks_state_across_stops(rough_dir, stream_of, run_with_stops):
-    tables = run_with_stops(partial(surges.bid_surges, stream_of("bid_attempts", IN_SEQ_ORDER)))
+def test_surges_in_any_order(rough_dir, stream_of, run_with_stops):
+    tables = run_with_stops(partial(surges.bid_surges, stream_of("bid_attempts", IN_ANY_ORDER)))
     assert_matches_sql(tables.read("surges"), rough_dir, sql.STREAM_BID_SURGES)
 
 
 def test_sessions_in_any_order(rough_dir, stream_of, run_with_stops):
     attempts = stream_of("bid_attempts", IN_ANY_ORDER)
     tables = run_with_stops(partial(sessions.bidder_sessions, attempts))
-    assert_matches_sql(tables.read("sessions"), rough_dir, sql.STREAM_BIDDER_SESSIONS)
+    found = tables.read("sessions").drop("end_slot")
+    assert_matches_sql(found, rough_dir, sql.STREAM_BIDDER_SESSIONS)
 
 
 def test_a_late_bid_joins_two_sessions_of_a_running_stream(spark, replay, folder):
@@ -146,7 +147,7 @@ def test_a_late_bid_joins_two_sessions_of_a_running_stream(spark, replay, folder
         for _ in replay.release():
             running.processAllAvailable()
             running.processAllAvailable()
-            seen.append(rows_of(Warehouse(spark, folder).read("sessions")))
+            seen.append(rows_of(Warehouse(spark, folder).read("sessions").drop("end_slot")))
     finally:
         running.stop()
     assert len(seen[0]) == 2
@@ -168,5 +169,88 @@ def test_listings_end_as_the_distinct_shredded_rows(spark, rough_dir, replay, ru
     tables = run_with_stops(partial(listings.ingest_listings, spark, inbox))
     for entity, statement in SHREDS.items():
         assert_matches_sql(tables.read(schemas.ENTITY_TABLES[entity]), rough_dir, statement)
-    assert tables.read("unreadable_files").count() == 11
-    assert rows_of(tables.read("empty_files"), "file_name") == [("part-0.json",)]
+    unreadable = tables.read("unreadable_files")
+    assert unreadable.where("reason = 'broken'").count() == 11
+    assert rows_of(unreadable.where("reason = 'empty'"), "file_name") == [("part-0.json",)]
+
+
+def test_a_running_stream_quarantines_empty_files_and_reads_hidden_ones(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "_early.json").write_text(json.dumps({"Items": [GLOBE]}))
+    running = listings.ingest_listings(spark, str(inbox), folder, every="100 milliseconds")
+    try:
+        (inbox / ".late.json").write_text(json.dumps({"Items": [LAMP]}))
+        (inbox / "nothing.json").touch()
+        running.processAllAvailable()
+        running.processAllAvailable()
+        tables = Warehouse(spark, folder)
+        assert rows_of(tables.read("unreadable_files")) == [("nothing.json", "empty")]
+        assert_same_rows(tables.read("auctions").select("item_id"), [(1,), (2,)])
+    finally:
+        running.stop()
+
+
+def test_a_bid_dated_a_year_ahead_hides_no_surge(spark, larger_dir, replay, folder):
+    early = table(spark, schemas.BID_ATTEMPTS, [(-1, -1, "u", "2002-12-20 00:00:00", 1)])
+    attempts = load_table(spark, larger_dir, "bid_attempts").union(early)
+    delivery = F.expr("if(seq < 0, 0, 1 + seq % 2)")
+    path = replay.add_table("attempts", attempts.withColumn("delivery", delivery))
+    for _ in replay.release():
+        surges.bid_surges(watch_table(spark, path, schemas.BID_ATTEMPTS), folder).awaitTermination()
+    assert_matches_sql(Warehouse(spark, folder).read("surges"), larger_dir, sql.STREAM_BID_SURGES)
+
+
+def test_a_stream_refuses_tables_that_are_ahead_of_its_checkpoint(
+    stream_of, replay, folder, tmp_path
+):
+    start = partial(surges.bid_surges, stream_of("bid_attempts", "0"))
+    list(replay.release())
+    start(folder).awaitTermination()
+    for lost in "_checkpoint", "offsets", "metadata":
+        copy = shutil.copytree(folder, tmp_path / f"no{lost}", ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(RuntimeError, match="restore the checkpoint"):
+            start(str(copy))
+
+
+def test_admission_skips_a_repeated_delivery_and_refuses_an_overtaken_one(
+    spark, rough_dir, replay, folder
+):
+    attempts = load_table(spark, rough_dir, "bid_attempts")
+    later_first = F.expr("explode(if(seq > 0, array(0, 1), array(2)))")
+    path = replay.add_table("attempts", attempts.withColumn("delivery", later_first))
+    inputs = watch_table(spark, path, schemas.BID_ATTEMPTS), StoredTables.load(spark, rough_dir)
+    with pytest.raises(StreamingQueryException, match="order of their seq"):
+        for number in replay.release():
+            admission.admit_bids(*inputs, folder).awaitTermination()
+    assert number == 2
+    decided = verdicts(Warehouse(spark, folder)).select("seq")
+    assert_same_rows(decided, attempts.where("seq > 0").select("seq"))
+
+
+def test_a_small_batch_reads_little_state_and_rewrites_none(spark, replay, folder, monkeypatch):
+    history = spark.range(600_000).selectExpr(
+        "id AS seq",
+        "id DIV 3 AS item_id",
+        "'u' AS user_id",
+        "timestamp_ntz '2001-01-01' + make_dt_interval(0, 0, 10 * int(id)) AS bid_time",
+        "cast(id AS decimal(18, 2)) AS amount",
+    )
+    late_and_new = F.expr("explode(if(seq IN (7, 599999), array(0, 1), array(0)))")
+    path = replay.add_table("attempts", history.withColumn("delivery", late_and_new))
+    rows_read = []
+
+    def measured(stored, *arguments):
+        narrowed = narrowed_to(stored, *arguments)
+        rows_read.append(scanned(narrowed, "numOutputRows"))
+        return narrowed
+
+    monkeypatch.setattr(surges, "narrowed_to", measured)
+    for _ in replay.release():
+        attempts = watch_table(spark, path, schemas.BID_ATTEMPTS)
+        surges.bid_surges(attempts, folder, min_attempts=2).awaitTermination()
+    tables = Warehouse(spark, folder)
+    assert 2 <= rows_read[1] < 60_000
+    written = [spark.read.parquet(each).count() for each in tables.paths("window_counts")]
+    assert written == [600_000, 2]
+    assert_same_rows(tables.read("surges").select("item_id", "attempts"), [(2, 2), (199_999, 2)])
