@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import all_present, nulls_last
+from gavelmart.functions.nulls import nulls_last
 from gavelmart.operators.keys import first_per_key, mark_first
 from gavelmart.plans.auctions import counts, integrity
+from gavelmart.plans.bidding.admission import ALL_RULES
 from gavelmart.plans.bidding.clock import clock_table
 from gavelmart.plans.ingest import shredding
 from gavelmart.plans.ingest.loading import refuse_key_conflicts
@@ -39,31 +40,33 @@ def build_auction_tables(spark: SparkSession, documents: Documents, output_dir:
 def build_constrained_database(
     spark: SparkSession, documents: Documents, output_dir: str
 ) -> Warehouse:
-    """A stricter build that is ready for bidding, with a `clock` and a table of `orphans`.
+    """A stricter build, of the `strict_listings`, that ends ready for bids.
 
-    A listing must say where its seller is, an auction must end after it starts, and a stated bid
-    count of zero is believed. Orphans are reported but stay loaded.
+    An auction must end after it starts. See `prepare_for_bids` for the further tables.
     """
     delivery = read_delivery(spark, documents)
-    located = all_present("Location", "Country")
-    unplaced = shredding.set_aside(delivery.listings, F.when(~located, "no_location"))
-    bids = F.when(~F.col("Number_of_Bids").eqNullSafe("0"), F.col("Bids"))
+    listings, set_aside = shredding.strict_listings(delivery.listings)
     database = Warehouse(spark, output_dir)
     with database.change() as change:
         change.clear()
         change.replace("unreadable_files", delivery.unreadable_files)
-        change.replace("set_aside_listings", unplaced)
-        change.replace("clock", clock_table(spark))
-        _load(
-            change,
-            delivery.listings.where(located).withColumn("Bids", bids),
-            refusals={"item": F.when(~integrity.ends_after_start(), "check_failed")},
-        )
-        loaded = {entity: change.read(table) for entity, table in ENTITY_TABLES.items()}
-        change.replace("orphans", integrity.audit_foreign_keys(loaded))
+        change.replace("set_aside_listings", set_aside)
+        _load(change, listings, {"item": F.when(~integrity.ends_after_start(), "check_failed")})
+        prepare_for_bids(spark, change)
     return database
 
 
+def prepare_for_bids(spark: SparkSession, change: Change) -> None:
+    """Give four newly loaded tables a `clock` at its start and `rules` that are all on.
+
+    Rows without a parent are listed in `orphans`, but stay loaded.
+    """
+    loaded = {entity: change.read(table) for entity, table in ENTITY_TABLES.items()}
+    change.replace("orphans", integrity.audit_foreign_keys(loaded))
+    change.replace("clock", clock_table(spark))
+    change.replace("rules", ALL_RULES.as_table(spark))
+
+
 def report_from_files(spark: SparkSession, documents: Documents, output_dir: str) -> DataFrame:
     """Build the tables, then publish and return the marketplace's `headline_report`."""
     database = build_auction_tables(spark, documents, output_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.records import DIALECTS
 from gavelmart.plans.bidding.jobs import apply_delivery, bidding_summary
-from gavelmart.plans.ingest import database, intake, repair, shredding, staging
+from gavelmart.plans.ingest import database, intake, repair, shredding, staged_build, staging
 from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.session import run_together
 from gavelmart.sources import replay
@@ -35,6 +35,12 @@ def build_constrained_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.load_summary(database.build_constrained_database(spark, *folders))
 
 
+def build_database_from_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the strict database by way of plain load files, and account for every record."""
+    folders = _document_folder(spark, data_dir), working_folder(spark, "database")
+    return staged_build.load_ledger(staged_build.build_through_load_files(spark, *folders))
+
+
 def bid_on_built_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the strict database from the documents, then apply all incoming bids to it."""
     folders = _document_folder(spark, data_dir), working_folder(spark, "database")

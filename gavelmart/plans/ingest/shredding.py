@@ -80,5 +80,16 @@ def set_aside(listings: DataFrame, reason: Column | None = None) -> DataFrame:
     return listings.withColumn("reason", why).where(all_present("reason"))
 
 
+def strict_listings(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The listings that a constrained database takes, and those that it sets aside.
+
+    A listing must say where its seller is, and a stated bid count of zero is believed.
+    """
+    located = all_present("Location", "Country")
+    bids = F.when(~F.col("Number_of_Bids").eqNullSafe("0"), F.col("Bids"))
+    taken = listings.where(located).withColumn("Bids", bids)
+    return taken, set_aside(listings, F.when(~located, "no_location"))
+
+
 def _identified(listings: DataFrame) -> DataFrame:
     return listings.where(all_present("item_id"))

@@ -1,7 +1,7 @@
 """Jobs on pipe-delimited load files: writing, loading, validating and merging them."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from gavelmart.plans.ingest import shredding
 from gavelmart.plans.ingest.loading import refuse_key_conflicts
 from gavelmart.plans.ingest.merging import merge_rows
 from gavelmart.schemas import AUCTION_USERS, ENTITY_TABLES, STAGING_RECORDS
+from gavelmart.session import run_together
 from gavelmart.sources.delimited import format_records, parse_records, read_records
 from gavelmart.sources.documents import Documents, read_delivery
-from gavelmart.sources.warehouse import Warehouse
+from gavelmart.sources.warehouse import Change, Warehouse
 
 
 def convert_documents(
@@ -29,8 +30,13 @@ def convert_documents(
     delivery = read_delivery(spark, documents)
     with Warehouse(spark, output_dir).change() as change:
         change.replace("unreadable_files", delivery.unreadable_files)
-        for entity, rows in shredding.shred(delivery.listings).items():
-            change.export(entity, format_records(rows, entity, form).distinct().orderBy("payload"))
+        export_listings(change, delivery.listings, form)
+
+
+def export_listings(change: Change, listings: DataFrame, dialect: Dialect) -> None:
+    """Add to a change the four sorted load files of some listings."""
+    for entity, rows in shredding.shred(listings).items():
+        change.export(entity, format_records(rows, entity, dialect).distinct().orderBy("payload"))
 
 
 def export_table(rows: DataFrame, entity: str, output_dir: str, dialect: str) -> None:
@@ -67,20 +73,44 @@ def load_files(
     database = Warehouse(spark, output_dir)
     with database.change() as change:
         change.clear()
-        for entity, table in ENTITY_TABLES.items():
-            records = read_records(spark, input_dir, entity, terminator)
-            checked = _check_records(records, entity, form)
-            change.replace(f"loaded_{table}", checked, quarantine=f"refused_{table}")
-        for entity, table in ENTITY_TABLES.items():
-            change.project(table, f"loaded_{table}", entity_schema(entity).names)
+        load_records(spark, change, input_dir, form, terminator)
     ledger = (
-        database.read(f"{fate}_{table}").select("record_id", F.lit(entity), status)
-        for entity, table in ENTITY_TABLES.items()
-        for fate, status in (("loaded", F.lit("loaded")), ("refused", F.col("reason")))
+        record_statuses(database, entity).select("record_id", F.lit(entity), "status")
+        for entity in ENTITY_TABLES
     )
     return reduce(DataFrame.union, ledger).toDF("record_id", "entity", "status")
 
 
+def load_records(
+    spark: SparkSession,
+    change: Change,
+    input_dir: str,
+    dialect: Dialect,
+    terminator: str | None = None,
+    keep_payloads: bool = False,
+) -> None:
+    """Add the tables of `load_files` to a change. Loaded records keep their text only if asked."""
+
+    def checked(entity: str) -> DataFrame:
+        records = read_records(spark, input_dir, entity, terminator)
+        text = F.when(F.col("reason").isNotNull() | keep_payloads, F.col("payload"))
+        return _check_records(records, entity, dialect).withColumn("payload", text)
+
+    results = run_together(spark, (partial(checked, entity) for entity in ENTITY_TABLES))
+    for table, records in zip(ENTITY_TABLES.values(), results):
+        change.replace(f"loaded_{table}", records, quarantine=f"refused_{table}")
+    for entity, table in ENTITY_TABLES.items():
+        change.project(table, f"loaded_{table}", entity_schema(entity).names)
+
+
+def record_statuses(database: Warehouse, entity: str) -> DataFrame:
+    """An entity's typed records from the last load, each with its `status`."""
+    table = ENTITY_TABLES[entity]
+    loaded = database.read(f"loaded_{table}").withColumn("reason", F.lit("loaded"))
+    refused = database.read(f"refused_{table}")
+    return loaded.unionByName(refused).withColumnRenamed("reason", "status")
+
+
 def parse_feed(feed: DataFrame, entity: str) -> DataFrame:
     """`parse_records` for an entity's part of a feed whose records each name their `dialect`."""
     own = feed.where(F.col("entity") == entity)
@@ -142,7 +172,7 @@ def add_batch(database: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def _check_records(records: DataFrame, entity: str, dialect: Dialect) -> DataFrame:
-    """Typed records with the `reason` for refusing them; only refused ones keep their text."""
+    """Typed records with the `reason` for refusing them, if any."""
     parsed = parse_records(mark_first(records, ["payload"], F.col("record_id")), entity, dialect)
     tests = {
         "malformed": ~F.col("well_formed"),
@@ -155,9 +185,8 @@ def _check_records(records: DataFrame, entity: str, dialect: Dialect) -> DataFra
     checked = parsed.select(*columns, "payload", first_true(tests).alias("reason"))
     reason = F.col("reason")
     status = F.when(reason.isin("dup_key", "dup_time"), "key_conflict").otherwise(reason)
-    text = F.when(reason.isNotNull(), F.col("payload"))
     keyed = refuse_key_conflicts(checked, entity, ["payload", "record_id"])
-    return keyed.select(*columns, text.alias("payload"), status.alias("reason"))
+    return keyed.select(*columns, "payload", status.alias("reason"))
 
 
 def _missing_parents(batch: Mapping[str, DataFrame], stored: Mapping[str, DataFrame]) -> DataFrame:

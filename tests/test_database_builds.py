@@ -10,8 +10,10 @@ import pytest
 
 from gavelmart import schemas
 from gavelmart.plans.auctions import integrity
+from gavelmart.plans.bidding.admission import ALL_RULES, Rules
 from gavelmart.plans.bidding.clock import CLOCK_START
-from gavelmart.plans.ingest import database, queries, repair
+from gavelmart.plans.ingest import database, queries, repair, sql, staged_build
+from gavelmart.sources.documents import parse_documents
 from gavelmart.sources.tables import load_entities, load_table
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand, support
@@ -183,3 +185,67 @@ def test_merging_twice_or_stopping_midway_does_no_harm(spark, tmp_path, folder,
     assert_same_rows(first.select("item_id", "outcome"), outcomes)
     second = database.merge_listings(Warehouse(spark, folder), delivery)
     assert_same_rows(second, [(*row[:-1], "kept") for row in rows_of(first)])
+
+
+def test_merges_add_to_the_quarantine_and_read_hidden_names(spark, tmp_path, folder):
+    built = database.build_auction_tables(spark, deliver(tmp_path / "a", {"Name": "first"}), folder)
+    later = tmp_path / "b"
+    later.mkdir()
+    files = {"_b.json": [GLOBE], ".c.json": [LAMP, {"Name": "second"}], ".json": [{"ItemID": "3"}]}
+    for name, listings in files.items():
+        (later / name).write_text(json.dumps({"Items": listings}))
+    (later / "_day=1.json").write_text("{")
+    for _ in range(2):
+        merged = database.merge_listings(built, str(later))
+    assert_same_rows(merged.select("item_id"), [(1,), (2,)])
+    assert_same_rows(built.read("set_aside_listings").select("Name"), [("first",), ("second",)])
+    unreadable = [("cut off.json",), ("nothing.json",), ("_day=1.json",)]
+    assert_same_rows(built.read("unreadable_files").select("file_name"), unreadable)
+
+
+def test_only_one_object_with_string_leaves_is_read(spark):
+    # Made up, and most of them corrupted on purpose.
+    statuses = {
+        '{"Items":[{"ItemID":"1","Currently": 12500000.0}]}': "broken",
+        '{"Items":[{"ItemID":"1","Name": {"a":[1]}}]}': "broken",
+        '{"Items":[{"Category":["a", null, 7]}]}': "broken",
+        '{"Items":[{"Category":["a", ["b"]]}]}': "broken",
+        '{"Items":[{"Bids":[{"Bid":{"Bidder":{"Rating"\n:\ntrue}}}]}]}': "broken",
+        '{"Items":[{"\\u004eame":5}]}': "broken",
+        '{"Items":[{"ItemID":"1"}]},{"_closing":"x"}]} junk': "broken",
+        '{"Items":[]}], "parts": [{"Items":[]}': "broken",
+        '{"Items":[{"Name":"\\"Name\\": 5","Category":["a\\"]", null],"Ends":null}]}': "read",
+        '{"Items":[{"Name":"x","Other":{"Name":5,"Category":[1]},"Rating":3}],"Time":1}': "read",
+        '{"Items":[{"\\u004eame":"5"}]}': "read",
+    }
+    files = [(f"{number}.json", body) for number, body in enumerate(statuses)]
+    parsed = parse_documents(table(spark, schemas.AUCTION_FILES, files).repartition(2))
+    assert_same_rows(parsed.drop("items"), [(name, statuses[body]) for name, body in files])
+
+
+def test_a_build_through_load_files_loads_what_a_sorted_loop_would(spark, data_dir, tmp_path):
+    converted = support.database(strict_copy(data_dir, tmp_path)).sql(sql.CONVERT_JSON_TO_STAGING)
+    records = [(n, *row) for n, row in enumerate(converted.fetchall()) if row[0] == "v2"]
+    payloads = {record[0]: record[3] for record in records}
+    expected = [(row[2], payloads[row[0]], row[3]) for row in by_hand.load_statuses(records)]
+
+    documents = load_table(spark, data_dir, "auction_files")
+    built = staged_build.build_through_load_files(spark, documents, str(tmp_path / "built"))
+    ledger = staged_build.load_ledger(built).collect()
+    assert_same_rows([row[:3] for row in ledger], expected)
+    assert all(row[3:] == (None, None) for row in ledger if row.status != "loaded")
+
+    loaded = {entity: rows_of(built.read(name)) for entity, name in schemas.ENTITY_TABLES.items()}
+    items, users = ({None, *(row[0] for row in loaded[name])} for name in ("item", "user"))
+    parents = {"item": {8: users}, "category": {0: items}, "bid": {0: items, 1: users}, "user": {}}
+    assert_same_rows(
+        [(row.entity, *row[3:]) for row in ledger if row.status == "loaded"],
+        [
+            (name, row.count(None), any(row[at] not in ids for at, ids in parents[name].items()))
+            for name, rows in loaded.items()
+            for row in rows
+        ],
+    )
+    assert built.read("orphans").isEmpty() != any(row.orphan for row in ledger)
+    assert rows_of(built.read("clock")) == [(CLOCK_START,)]
+    assert built.read("rules").count() == 9 and Rules.published(built) == ALL_RULES
