@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelmart.plans.retail import audit, reports, suite, trends
+from gavelmart.plans.retail import audit, mart, reports, suite, trends
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_table, load_tables
 
@@ -12,6 +12,11 @@ def retail_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.publish_reports(spark, data_dir, working_folder(spark, "reports"))
 
 
+def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish weekly department sales with their store, holiday and local conditions."""
+    return mart.publish_sales_mart(spark, data_dir, working_folder(spark, "mart"))
+
+
 def holiday_sales_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that sell the most and the least in holiday weeks."""
     return reports.holiday_sales_extremes(*load_tables(spark, data_dir, "weekly_sales", "holidays"))

@@ -213,3 +213,18 @@ LEFT JOIN (SELECT DISTINCT store, weekdate, true AS measured FROM store_weeks)
     USING (store, weekdate)
 GROUP BY store
 """
+
+BUILD_SALES_MART = """
+SELECT totals.*, store_type, store_size, isholiday, temperature, fuelprice, cpi, unemploymentrate
+FROM (
+    SELECT store, dept, weekdate, count(*) AS sales_rows,
+           sum(weeklysales)::DECIMAL(28, 2) AS week_sales
+    FROM weekly_sales GROUP BY ALL
+) AS totals
+LEFT JOIN stores USING (store)
+LEFT JOIN holidays USING (weekdate)
+LEFT JOIN (
+    SELECT DISTINCT ON (store, weekdate) * FROM store_weeks
+    ORDER BY temperature, fuelprice, cpi, unemploymentrate
+) USING (store, weekdate)
+"""
