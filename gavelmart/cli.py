@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelmart.catalog import all_queries
 from gavelmart.functions.records import DIALECTS
-from gavelmart.plans.bidding import admission, jobs
-from gavelmart.plans.ingest import database, staging
-from gavelmart.plans.retail import suite
+from gavelmart.plans.bidding import admission, jobs, rule_changes
+from gavelmart.plans.ingest import database, staged_build, staging
+from gavelmart.plans.retail import mart, suite
 from gavelmart.session import build_session
 from gavelmart.sources.tables import load_tables
 from gavelmart.sources.warehouse import Warehouse
@@ -40,6 +40,9 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 
 def _build(spark: SparkSession, options: Options) -> DataFrame:
     """build the auction tables from JSON documents"""
+    if options.through_load_files:
+        built = staged_build.build_through_load_files(spark, options.documents, options.database)
+        return database.load_summary(built)
     if options.constrained:
         built = database.build_constrained_database(spark, options.documents, options.database)
         return database.load_summary(built)
@@ -67,11 +70,24 @@ def _admit(spark: SparkSession, options: Options) -> DataFrame:
     """apply a folder with bid_attempts and clock_ticks to a database, once"""
     target = Warehouse(spark, options.database)
     attempts, ticks = load_tables(spark, options.delivery, "bid_attempts", "clock_ticks")
-    rules = admission.Rules.without(options.without)
+    rules = admission.Rules.without([*admission.Rules.published(target).off, *options.without])
     jobs.apply_delivery(target, attempts, ticks, rules)
     return admission.verdicts(target).groupBy("verdict").count().orderBy("verdict")
 
 
+def _rules(spark: SparkSession, options: Options) -> DataFrame:
+    """drop or add a database's bidding rules for all later deliveries, and list them"""
+    target = Warehouse(spark, options.database)
+    if options.drop or options.add:
+        rule_changes.switch_rules(target, options.drop, options.add)
+    return admission.Rules.published(target).as_table(spark)
+
+
+def _mart(spark: SparkSession, options: Options) -> DataFrame:
+    """publish the weekly sales with their stores and conditions as one table"""
+    return mart.publish_sales_mart(spark, options.tables, options.output)
+
+
 def _retail(spark: SparkSession, options: Options) -> DataFrame:
     """publish the ten retail reports"""
     return suite.publish_reports(spark, options.tables, options.reports)
@@ -100,15 +116,25 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("tables")
     query.add_argument("--output", help="a folder in which to publish the whole result")
-    add(_build, "documents", "database").add_argument(
+    build = add(_build, "documents", "database")
+    build.add_argument(
+        "--through-load-files",
+        action="store_true",
+        help="make a constrained build by way of plain load files, which are kept",
+    )
+    build.add_argument(
         "--constrained", action="store_true", help="check dates, audit links and start the clock"
     )
     add(_merge, "documents", "database")
     for command in add(_convert, "documents", "load_files"), add(_load, "load_files", "database"):
         command.add_argument("--dialect", choices=DIALECTS, required=True)
     add(_admit, "delivery", "database").add_argument(
-        "--without", nargs="+", default=[], metavar="rule", help="rules to switch off"
+        "--without", nargs="+", default=[], metavar="rule", help="rules to leave out this time"
     )
+    rules = add(_rules, "database")
+    for option in "--drop", "--add":
+        rules.add_argument(option, nargs="+", default=[], metavar="rule")
+    add(_mart, "tables", "output")
     add(_retail, "tables", "reports")
     add(_sql, "database", "statement")
     return parser

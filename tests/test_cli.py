@@ -43,7 +43,10 @@ def test_bidding_on_a_built_database_and_rebuilding_it(spark, tmp_path, folder,
     for name, rows in ("bid_attempts", [(1, 2, "u2", CLOCK_START, 7.25)]), ("clock_ticks", []):
         pq.write_table(arrow_table(schemas.TABLES[name], rows), tmp_path / f"{name}.parquet")
     main(["build", documents, folder, "--constrained"])
-    main(["admit", str(tmp_path), folder, "--without", "not_after_end"])
+    main(["rules", folder, "--drop", "not_after_end"])
+    main(["admit", str(tmp_path), folder, "--without", "min_amount"])
+    judged_without = rows_of(Warehouse(spark, folder).read("deliveries"), "rules_off")
+    assert judged_without == [(["min_amount", "not_after_end"],)]
     capsys.readouterr()
     main(["sql", folder, "SELECT currently FROM auctions WHERE item_name = 'Lamp'"])
     assert "7.25" in capsys.readouterr().out
