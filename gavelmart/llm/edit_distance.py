@@ -18,7 +18,7 @@ def are_alike(one: str, other: str, min_percent: int) -> bool:
     longest = max(len(one), len(other))
     if longest <= allowed:
         return True
-    # Edits piece by piece are one way to edit the whole, so if those are few enough, so are its own.
+    # Editing piece by piece is one way to edit the whole, which bounds its distance from above.
     count = math.ceil(longest / _PIECE)
     if count > 1 and sum(map(edit_distance, _pieces(one, count), _pieces(other, count))) <= allowed:
         return True
@@ -26,7 +26,7 @@ def are_alike(one: str, other: str, min_percent: int) -> bool:
 
 
 def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, with a column of its table held in two bit vectors (Myers, 1999)."""
+    """The Levenshtein distance, with a column of its table as two bit vectors (Myers, 1999)."""
     places: dict[str, int] = {}
     for at, character in enumerate(one):
         places[character] = places.get(character, 0) | 1 << at

@@ -35,7 +35,7 @@ def scan_licenses(
     phrases: Notices = PHRASES,
     min_percent: int = 85,
 ) -> DataFrame:
-    """The licenses that each row of `docs` mentions. Words count from 0, and case is ignored in A-Z.
+    """The licenses that each row of `docs` mentions. Words count from 0, and A-Z equal a-z.
 
     Beside `doc_id` and `n_words`, a result has:
 
@@ -82,7 +82,7 @@ def _words_of(wording: str) -> list[str]:
 
 
 def _scanned(docs: DataFrame, vocabulary: list[str], phrases: Notices) -> DataFrame:
-    """The one pass over the texts. A token of no template can add to no overlap, and is left out."""
+    """The one pass over the texts. Tokens of no template add to no overlap, and are left out."""
     wordings = [(label, _words_of(text)) for label, text in phrases]
     openers = {token.split(" ")[0] for token in vocabulary} | {words[0] for _, words in wordings}
 
@@ -125,7 +125,7 @@ def _matching_blocks(
     stride: int,
     min_percent: int,
 ) -> DataFrame:
-    """The `row`, first `word`, `label` and `containment` of each match of a block and a template."""
+    """The `row`, first `word`, `label` and `containment` of each block's matching templates."""
     spark = scanned.sparkSession
     hits = scanned.select("row", "n_words", F.inline("hits"))
     frequency = dict(hits.groupBy("token").count().collect())
@@ -156,7 +156,8 @@ def _matching_blocks(
     )
     shared = F.array_intersect("tokens", "template")
     # A pair meets at every token that its prefixes share, and counts at the first.
-    return candidates.where((F.size(shared) >= needed) & (F.get(shared, 0) == F.col("rank"))).select(
+    is_first = F.get(shared, 0) == F.col("rank")
+    return candidates.where(is_first & (F.size(shared) >= needed)).select(
         "row", "word", "label", (F.size(shared) / F.size("template")).alias("containment")
     )
 

@@ -101,7 +101,7 @@ def _plan(docs: DataFrame, mixture: Mixture, preference: Column | None) -> DataF
         sources = with_targets(_weighed(sized, mixture), mixture.volume, mixture.max_copies)
         ranked = _ranked(lookup(sized, sources.drop("source"), "stratum"), mixture)
         drawn = _with_draws(materialize(ranked))
-        copies = F.when(F.col("size") > 0, F.col("certain") + F.col("drawn").cast("int")).otherwise(0)
+        copies = F.col("certain") + F.col("drawn").cast("int")
         return drawn.select(
             *(*KEY, "rows", "doc_id", "source", "size", "source_size", "target", "inclusion"),
             copies.alias("copies"),
@@ -112,7 +112,7 @@ def _plan(docs: DataFrame, mixture: Mixture, preference: Column | None) -> DataF
 
 
 def _sized(docs: DataFrame, preference: Column | None) -> DataFrame:
-    """One narrow row for each document. Its `stratum` is the source in a form that joins if null."""
+    """One narrow row for each document. Its `stratum` is the source, but never null."""
     size, given = F.col("size"), F.nanvl("preference", F.lit(0.0))
     measured = docs.select(
         *document_key(F.col("source")),
@@ -146,7 +146,7 @@ def _weighed(sized: DataFrame, mixture: Mixture) -> DataFrame:
     if isinstance(mixture.weights, Mapping):
         given = [(source, float(weight)) for source, weight in mixture.weights.items()]
         weights = sized.sparkSession.createDataFrame(given, "name string, weight double")
-        named = sources.join(F.broadcast(weights), F.col("source").eqNullSafe(F.col("name")), "left")
+        named = sources.join(F.broadcast(weights), F.equal_null("source", "name"), "left")
         return named.fillna({"weight": 0.0}).drop("name")
     cycle = [float(weight) for weight in mixture.weights]
     numbered, _ = with_row_numbers(sources, [F.col("source")], "turn")
@@ -169,7 +169,7 @@ def _ranked(docs: DataFrame, mixture: Mixture) -> DataFrame:
     unit = F.col("size") if mixture.fixed_in == "words" else F.signum("size").cast("long")
     return docs.withColumn("inclusion", inclusion).withColumns(
         {
-            "certain": F.floor(rate).cast("int"),
+            "certain": F.when(F.col("size") > 0, F.floor(rate).cast("int")).otherwise(0),
             "rank": rank,
             "band": F.floor(spread * F.sqrt("source_docs")),
             "amount": F.col("rows") * unit,
@@ -186,7 +186,8 @@ def _with_draws(ranked: DataFrame) -> DataFrame:
     amount, source = F.col("amount"), Window.partitionBy("stratum")
     expected = F.sum((amount * F.col("inclusion")).cast("decimal(28,9)"))
     used = F.sum(F.sum(amount)).over(source.orderBy("band")) - F.sum(amount)
-    bands = ranked.groupBy("stratum", "band").agg((F.sum(expected).over(source) - used).alias("room"))
+    room = F.sum(expected).over(source) - used
+    bands = ranked.groupBy("stratum", "band").agg(room.alias("room"))
     so_far = F.sum(amount).over(Window.partitionBy("stratum", "band").orderBy("rank", *KEY))
     fits = so_far - amount / 2 < F.col("room")
     return ranked.join(bands, ["stratum", "band"]).withColumn("drawn", fits)

@@ -70,7 +70,8 @@ def keep_passing(
 ) -> DataFrame:
     """The rows of `docs` that `judge_documents` keeps, with all their columns."""
     host = _host_or_source(host)
-    rejected = materialize(_verdicts(docs, host, rules).where(~F.col("kept")).select(*KEY).distinct())
+    verdicts = _verdicts(docs, host, rules)
+    rejected = materialize(verdicts.where(~F.col("kept")).select(*KEY).distinct())
     return apply_findings(docs, rejected, lambda rows, found: rows.where(found.isNull()), [host])
 
 
@@ -93,7 +94,7 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The beta distribution of the hosts' true failure rates, by the method of moments.
 
     Every host counts once, however large. The spread that chance alone gives to the rates of small
-    hosts is taken out first; if none is left, the hosts are alike and the prior is at its strongest.
+    hosts is taken out first; if none is left, the hosts are alike and the prior is strongest.
     """
     rate = F.col("host_failures") / F.col("host_docs")
     moments = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("host_docs"))).first()
@@ -111,19 +112,19 @@ def _host_or_source(host: Column | None) -> Column:
 
 def _verdicts(docs: DataFrame, host: Column, rules: QualityRules) -> DataFrame:
     """Texts are read once. Only their counts are stored, summed by host and joined again."""
-    counted = docs.select(
-        *document_key(host), "doc_id", host.alias("host"), text_counts(F.col("text")).alias("counts")
-    ).select(*KEY, "doc_id", "host", "counts.*")
+    counts = text_counts(F.col("text")).alias("counts")
+    counted = docs.select(*document_key(host), "doc_id", host.alias("host"), counts)
     base = rules.base_failures()
     names = [F.when(fails, name) for name, fails in (base | rules.warning_signs()).items()]
-    checked = materialize(counted).withColumns(
+    checked = materialize(counted.select(*KEY, "doc_id", "host", "counts.*")).withColumns(
         {
             "failed_rules": F.array_compact(F.array(*names)),
             "base_failed": F.greatest(*base.values()),
         }
     )
     host_rejected = F.coalesce("host_rejected", F.lit(False))
-    return lookup(checked, judge_hosts(checked, rules.max_host_failure_rate), "host", "left").select(
+    hosts = judge_hosts(checked, rules.max_host_failure_rate)
+    return lookup(checked, hosts, "host", "left").select(
         *checked.columns,
         "host_failure_rate",
         host_rejected.alias("host_rejected"),

@@ -115,7 +115,7 @@ def _block_counts(width: int, ranges: int, block: pa.Table) -> pa.Table:
 
 
 def _range_totals(counted: pa.Table) -> pa.Table:
-    """For each shingle that a block named, in the same order, a byte that is 0 if it occurs once."""
+    """A byte for each shingle that a block named, in the same order; 0 if only one text has it."""
     cells = pa.array(_unpacked(counted["cells"], np.uint32)).dictionary_encode().indices.to_numpy()
     totals = np.bincount(cells, _unpacked(counted["counts"], np.uint32))
     commonness = np.ceil(_STEPS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)

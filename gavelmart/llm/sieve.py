@@ -18,10 +18,9 @@ def sieved_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> Data
     beyond that; the join decides either way. `table` is read twice.
     """
     hashed = F.xxhash64(*key)
-    one, other = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, skipped).cast("int"))
-        for skipped in (40, 50)
-    )
+    # A shift takes only the low six bits of its distance.
+    places = (F.shiftright(hashed, skipped).cast("int") for skipped in (40, 50))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     word, bits = hashed.bitwiseAND(_WORDS - 1), one.bitwiseOR(other)
     sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)

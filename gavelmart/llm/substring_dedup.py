@@ -35,8 +35,8 @@ class Passages:
     Repeated units that touch or overlap form one span, which is removed if it has `min_words`.
     Shorter repeats, such as a heading, are ordinary language and stay.
 
-    A repeated passage of `sure_words` is always found, wherever in a line it lies; at either end, up
-    to `sure_words - min_words` of its words may stay. With None, only whole units are compared.
+    A repeated passage of `sure_words` is always found, wherever in a line it lies; at either end,
+    up to `sure_words - min_words` of its words may stay. With None, only whole units are compared.
     """
 
     unit: Literal["line", "paragraph"] = "line"

@@ -37,7 +37,8 @@ class WordTokenizer:
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _check_supported(spec)
-        model, pattern = spec["model"], spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        model = spec["model"]
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = _PieceIds(_merges_on_bytes(model))
         self._latin_splitter = regex.compile(f"{_END_OF_WORD}|{pattern}")
         self._normalizer = tokenizers.Tokenizer.from_str(definition).normalizer

@@ -32,7 +32,8 @@ def tuples_by_hand(text: str, kind: OrderMinHash) -> list[tuple]:
         seen[kmer] += 1
     tuples = []
     for salt in range(kind.permutations):
-        ranked = sorted((spark_hash(struct.pack("q", kmer | salt)), at) for at, kmer in enumerate(kmers))
+        hashes = [spark_hash(struct.pack("q", kmer | salt)) for kmer in kmers]
+        ranked = sorted((hashed, at) for at, hashed in enumerate(hashes))
         for number in range(kind.bins):
             in_bin = [(at, h) for h, at in ranked if (h + 2**63) * kind.bins >> 64 == number]
             tuples.append(tuple(h for _, h in sorted(in_bin[: kind.tuple_size])))
@@ -61,10 +62,11 @@ def test_likeness_equals_that_of_a_plain_loop(spark, kind):
 
 def test_likeness_falls_with_edits_and_notices_order_and_repetition(spark):
     words = prose(1, 2000).split()
-    edited = [[word if at % every else "x" for at, word in enumerate(words)] for every in (200, 20, 5)]
+    edited = [[word if at % n else "x" for at, word in enumerate(words)] for n in (200, 20, 5)]
     reordered = [word for start in range(1900, -1, -100) for word in words[start : start + 100]]
     others = [words, *edited, prose(2, 2000).split(), reordered, words * 4]
-    *falling, by_order, by_repeats = likenesses(spark, [(" ".join(words), " ".join(o)) for o in others])
+    pairs = [(" ".join(words), " ".join(other)) for other in others]
+    *falling, by_order, by_repeats = likenesses(spark, pairs)
     assert falling == sorted(set(falling), reverse=True) and (falling[0], falling[-1]) == (1, 0)
     assert by_order < 0.3 and by_repeats < 0.3
 

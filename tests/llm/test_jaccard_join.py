@@ -40,7 +40,8 @@ def families(seed: int) -> list[str]:
             words = list(chance.choice(variants[-4:]))
             for _ in range(chance.randint(0, 2)):
                 at = chance.choice([0, len(words), chance.randint(0, len(words))])
-                words[at : at + chance.randint(0, 1)] = chance.choices(vocabulary, k=chance.randint(0, 1))
+                added = chance.choices(vocabulary, k=chance.randint(0, 1))
+                words[at : at + chance.randint(0, 1)] = added
             variants.append(words)
         some += [" ".join(words) for words in variants]
     chance.shuffle(some)

@@ -55,13 +55,18 @@ def test_matching_blocks_are_those_of_trying_every_template(spark, percent):
 
 
 def test_the_query_finds_all_phrases_in_given_and_odd_rows(spark, larger_dir, tmp_path):
-    tricky = ["CC-BY-NC cc_by\nnc; UNDER THE MİT LICENSE", "écc by nc, cc by ncx", "(Apache License/version 2)"]
+    tricky = [
+        "CC-BY-NC cc_by\nnc; UNDER THE MİT LICENSE",
+        "écc by nc, cc by ncx",
+        "(Apache License/version 2)",
+    ]
     rows = texts.stored_documents(larger_dir) + odd_rows() + list(enumerate(tricky, start=5000))
     expected = []
     for doc_id, text, *_ in rows:
         starts, labels = ([place[part] for place in places_by_hand(text)] for part in (0, 1))
         ends = min(starts, default=None), max(starts, default=None)
-        expected.append((doc_id, len(words_of(text)), len(starts), *ends, ",".join(sorted(set(labels)))))
+        joined = ",".join(sorted(set(labels)))
+        expected.append((doc_id, len(words_of(text)), len(starts), *ends, joined))
     result = queries.license_scan(spark, texts.write_documents(tmp_path, rows)).collect()
     assert_same_rows([row[:6] for row in result], expected)
     for row in result:

@@ -22,7 +22,8 @@ def distance_by_hand(one: str, other: str) -> int:
     for at, character in enumerate(one, start=1):
         before, row = row, [at]
         for place, theirs in enumerate(other):
-            row.append(min(row[-1] + 1, before[place + 1] + 1, before[place] + (character != theirs)))
+            replacing = before[place] + (character != theirs)
+            row.append(min(row[-1] + 1, before[place + 1] + 1, replacing))
     return row[-1]
 
 

@@ -39,7 +39,10 @@ def assert_meets_training_mixture(plan, rows):
     in_order = sorted(sizes, key=lambda source: (source is None, source))
     weights = {source: (3, 1, 2)[at % 3] for at, source in enumerate(in_order)}
     targets = targets_by_hand(sizes, weights, Fraction(3, 2))
-    expected = [(row[0], len(words_of(row[1])), sizes[row[3]], float(targets[row[3]])) for row in rows]
+    expected = [
+        (doc_id, len(words_of(text)), sizes[source], float(targets[source]))
+        for doc_id, text, _, source, *_ in rows
+    ]
     assert_same_rows(plan.select("doc_id", "size", "source_size", "target"), expected)
     planned = plan.collect()
     assert all(row.taken == row.copies * row.size and 0 <= row.copies <= 2 for row in planned)
@@ -55,7 +58,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, larger_d
 
 
 def test_odd_rows_and_a_hot_source_are_mixed_alike_in_any_row_order(spark):
-    rows = odd_rows() + [(n, prose(n, 5 + n), "en", "hot" if n % 3 else f"s{n % 7}") for n in range(400)]
+    rows = [(n, prose(n, 5 + n), "en", "hot" if n % 3 else f"s{n % 7}") for n in range(400)]
+    rows += odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
     plan = plan_mix(docs, queries.TRAINING_MIXTURE).select(
         "doc_id", "size", "source_size", "target", "source", "copies", "taken"

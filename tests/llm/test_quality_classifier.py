@@ -1,7 +1,6 @@
 """The additive model learns shapes and interactions, and scores held-out documents well."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from gavelmart.llm import queries
@@ -38,7 +37,7 @@ def test_held_out_documents_are_scored_well(spark, larger_dir):
     scored = queries.quality_scores(spark, larger_dir).where("held_out")
     pairs = rows_of(scored.join(load_labels(spark, larger_dir), "doc_id"), "predicted", "quality")
     for label in 0, 1:
-        assert np.mean([predicted == label for predicted, actual in pairs if actual == label]) >= 0.9
+        assert np.mean([guess == label for guess, actual in pairs if actual == label]) >= 0.9
 
 
 def test_held_out_labels_languages_and_sources_change_no_score(spark, sample_dir, tmp_path):
@@ -46,7 +45,8 @@ def test_held_out_labels_languages_and_sources_change_no_score(spark, sample_dir
     flipped = F.when(F.col("held_out"), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels = load_labels(spark, sample_dir).join(before, "doc_id").withColumn("quality", flipped)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
-    bare = texts.write_documents(tmp_path, (row[:2] for row in texts.stored_documents(sample_dir)[::-1]))
+    backwards = texts.stored_documents(sample_dir)[::-1]
+    bare = texts.write_documents(tmp_path, (row[:2] for row in backwards))
     assert_same_rows(queries.quality_scores(spark, bare), before)
 
 
@@ -66,4 +66,4 @@ def test_odd_rows_and_labels_are_scored_from_a_bounded_sample(spark):
 def test_without_labels_every_score_is_a_half(spark):
     docs = documents(spark, [(1, prose(1)), (2, None)])
     model = train_classifier(docs, spark.createDataFrame([], "doc_id long, quality int"))
-    assert [score for (score,) in rows_of(score_quality(docs, model), "score")] == pytest.approx([0.5] * 2)
+    assert_same_rows(score_quality(docs, model).select("score"), [(0.5,)] * 2)

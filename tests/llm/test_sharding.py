@@ -1,6 +1,5 @@
 """Shards are even, slots are gapless, and the shuffle is a reproducible permutation."""
 
-from collections import Counter
 from pathlib import Path
 from zlib import crc32
 
@@ -14,7 +13,7 @@ from gavelmart.llm.numbering import with_row_numbers
 from gavelmart.llm.sharding import assign_shards, shuffled_position, write_shards
 from gavelmart.session import temporary_settings
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, write_documents
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -71,4 +70,4 @@ def test_written_shards_hold_their_rows_by_slot_whatever_the_input_order(spark,
     placed = assign_shards(docs.orderBy("text").coalesce(1), shards=3)
     assert placed.columns == docs.columns
     columns = ["doc_id", "text", "shard", "slot"]
-    assert Counter(rows_of(spark.read.parquet(folder), *columns)) == Counter(rows_of(placed, *columns))
+    assert_same_rows(spark.read.parquet(folder).select(columns), placed.select(columns))

@@ -42,8 +42,8 @@ def assert_agree(tokenizer: WordTokenizer, library: Tokenizer, texts: list[str])
 
 def merged_by_hand(word: str, merges: list[tuple[str, str]]) -> list[str]:
     parts = list(word)
-    while found := [(merges.index(pair), at) for at, pair in enumerate(pairwise(parts)) if pair in merges]:
-        at = min(found)[1]
+    while possible := set(pairwise(parts)) & set(merges):
+        at = list(pairwise(parts)).index(min(possible, key=merges.index))
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
     return parts
 
@@ -81,7 +81,8 @@ def test_the_query_gives_the_checksums_of_the_library(spark, larger_dir, library
     expected = []
     for doc_id, text, *_ in stored_documents(larger_dir):
         ids, decoded = by_library(library, text)
-        checksums = (sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), decoded))
+        joined = " ".join(map(str, ids))
+        checksums = (sha256(each.encode()).hexdigest() for each in (joined, decoded))
         expected.append((doc_id, len(ids), *checksums))
     assert_same_rows(queries.bpe_round_trip(spark, larger_dir), expected)
 

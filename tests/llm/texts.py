@@ -25,7 +25,8 @@ _CLASHING = (
 def prose(seed: int, words: int = 80) -> str:
     """One line of made-up words, which has next to nothing in common with that of another seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(2, 4))) for _ in range(words))
+    made_up = (chance.choices(_SYLLABLES, k=chance.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, made_up))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -77,7 +78,8 @@ def write_documents(folder, rows: Iterable[tuple]) -> str:
 
 def stored_documents(data_dir: str) -> list[tuple]:
     """All rows of a folder's documents."""
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()]
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def assert_matches_corpus_sql(result: DataFrame, data_dir: str, sql: str) -> None:
