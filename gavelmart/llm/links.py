@@ -1,6 +1,6 @@
 """Finding the connected groups of similar items that meet in buckets, without trying all pairs.
 
-Each item is first compared with one hub of each of its buckets. That joins up a family of near
+Each item is first compared with the hub of each of its buckets. That joins up a family of near
 copies at a cost in proportion to its size. After that only pairs from different components can
 change anything, and every one of those is tried. So the groups are exactly those that comparing all
 pairs in all buckets would give.
@@ -18,6 +18,8 @@ from gavelmart.sources.scratch import distill, materialize
 
 # A bucket's pairs are spread over one join key for so many of its postings.
 _POSTINGS_PER_TILE = 64
+# A larger bucket also has hubs picked by chance, in case its first hub is an outlier.
+_CHANCE_HUBS = 2
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,10 @@ class Candidates:
 
     def _hub_pairs(self) -> DataFrame:
         """Each member with the namesake of its own group, and of each hub that its group fits."""
-        hubs = self.postings.groupBy("bucket").agg(F.min(F.struct("traits", "group")).alias("hub"))
+        posting, is_large = F.struct("traits", "group"), F.count("*") > _POSTINGS_PER_TILE
+        draws = (F.xxhash64("group", F.lit(salt)) for salt in range(_CHANCE_HUBS))
+        chosen = F.array(F.min(posting), *(F.when(is_large, F.min_by(posting, by)) for by in draws))
+        hubs = self.postings.groupBy("bucket").agg(F.explode(F.array_compact(chosen)).alias("hub"))
         fitting = (
             lookup(self.postings, hubs, "bucket")
             .where(F.col("group") != F.col("hub.group"))
