@@ -30,6 +30,8 @@ _GRAM_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.ui
 _BLOCK_SHIFT = 32 - (len(BLOCKS) - 1).bit_length()
 # A block with fewer features would be shared by chance. It takes the votes of the whole line.
 _MIN_VOTERS = 4
+# A line's tally takes two kilobytes, however short the line.
+_LINES_PER_TALLY = 512
 _BYTE_ONES = np.uint64(0x0101010101010101)
 _NEWLINE, _SPACE = ord("\n"), ord(" ")
 
@@ -87,11 +89,18 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _simhashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A row of blocks for each of the lines that make up `codes`."""
-    features, cells = _features(codes, starts, ends)
-    ones, voters = _tally(batches.scramble(features.astype(np.uint64)), cells, len(starts))
-    line, block = np.nonzero(voters < _MIN_VOTERS)
-    ones[line, block], voters[line, block] = ones[line].sum(axis=1), voters[line].sum(axis=1)
-    return np.packbits(ones > voters[:, :, None] // 2).view(np.int64).reshape(-1, len(BLOCKS))
+    hashes = np.empty((len(starts), len(BLOCKS)), np.int64)
+    for first in range(0, len(starts), _LINES_PER_TALLY):
+        some, origin = slice(first, first + _LINES_PER_TALLY), starts[first]
+        own = codes[origin : ends[some][-1]]
+        features, cells = _features(own, starts[some] - origin, ends[some] - origin)
+        votes = batches.scramble(features.astype(np.uint64))
+        ones, voters = _tally(votes, cells, len(hashes[some]))
+        bits = ones > voters[:, :, None] // 2
+        line, block = np.nonzero(voters < _MIN_VOTERS)
+        bits[line, block] = (ones.sum(1, np.int32) > voters.sum(1)[:, None] // 2)[line]
+        hashes[some] = np.packbits(bits).view(np.int64).reshape(-1, len(BLOCKS))
+    return hashes
 
 
 def _features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:

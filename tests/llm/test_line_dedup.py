@@ -73,6 +73,11 @@ def test_a_simhash_does_not_depend_on_the_neighbouring_lines(spark):
     assert (simhashes(spark, lines) == simhashes(spark, lines[::-1])[::-1]).all()
 
 
+def test_a_text_of_very_many_short_lines_is_hashed(spark):
+    blocks = simhashes(spark, ["a", "b c"] * 30_000)
+    assert len(blocks) == 60_000 and len(np.unique(blocks, axis=0)) == 2
+
+
 def test_removed_lines_are_those_of_comparing_all_pairs(spark):
     chance, pool = random.Random(2), ["", "* * *", "Chapter 1", "Chapter 2", "CHAPTER 1!"]
     for family in range(12):
