@@ -42,7 +42,7 @@ class Candidates:
     is_link: Callable[[Column, Column], Column]
 
     def components(self) -> DataFrame:
-        """A `component` for each linked `node`, equal just where a path of links joins two."""
+        """A `component` for at least each linked `node`, equal just where links connect two."""
         tried = materialize(self._hub_pairs())
         links = materialize(self._verified(tried))
         labels = distill(links.sparkSession, lambda: connected_components(links))
@@ -57,7 +57,13 @@ class Candidates:
         bridges = materialize(self._verified(rest))
         if bridges.isEmpty():
             return labels
-        return connected_components(bridges.union(labels.select("node", "component")))
+        ends = labelled.select("node", "component")
+        one_end = lookup(bridges, ends.toDF("source", "one"), "source")
+        between = lookup(one_end, ends.toDF("target", "other"), "target").select("one", "other")
+        merged = connected_components(materialize(between.toDF("source", "target")))
+        return lookup(ends, merged.toDF("component", "merged"), "component", "left").select(
+            "node", F.coalesce("merged", "component").alias("component")
+        )
 
     def links(self) -> DataFrame:
         """Every linked pair once, as `source` and `target`. A family of n gives up to n²/2."""
