@@ -25,8 +25,9 @@ def map_texts(
 ) -> Column:
     """One value for each text, from a function on small Arrow arrays of texts without nulls."""
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in _slices(texts, slice_bytes)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, _slices(texts, slice_bytes))
 
     return F.arrow_udf(over_slices, schema)(F.make_valid_utf8(or_empty(text)))
 

@@ -9,6 +9,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,24 +33,25 @@ _END_OF_WORD, _END_ID = "\n", -1
 
 
 class WordTokenizer:
-    """A lower-casing, byte-level BPE tokenizer that drops white space and marks word ends."""
+    """A lower-casing, byte-level BPE tokenizer that drops white space and marks word ends.
+
+    Only its definition travels to the tasks. Each builds the tables that it needs on first use.
+    """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         _check_supported(spec)
-        model = spec["model"]
+        self._definition = definition
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self._pieces = _PieceIds(_merges_on_bytes(model))
         self._latin_splitter = regex.compile(f"{_END_OF_WORD}|{pattern}")
-        self._normalizer = tokenizers.Tokenizer.from_str(definition).normalizer
         self._splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", True)
+        without_vocabulary = spec | {"model": spec["model"] | {"vocab": {}, "merges": []}}
+        self._normalizer = tokenizers.Tokenizer.from_str(json.dumps(without_vocabulary)).normalizer
 
         self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         added = [regex.escape(token) for token in sorted(self._added, key=len, reverse=True)]
         self._around_added = regex.compile(f"({'|'.join(added) or '(?!)'})")
         self._unusual = "|".join([r"[^\x00-\x{024F}]", *added])
-        tokens = {id_: token for token, id_ in (model["vocab"] | self._added).items()}
-        self._tokens = pa.array([tokens.get(id_) for id_ in range(max(tokens) + 1)])
 
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "WordTokenizer":
@@ -82,6 +84,16 @@ class WordTokenizer:
             tokens = tokens.drop_null()
         return pc.binary_join(pa.ListArray.from_arrays(borders, tokens), " ")
 
+    @cached_property
+    def _pieces(self) -> "_PieceIds":
+        return _PieceIds(_merges_on_bytes(json.loads(self._definition)["model"]))
+
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        ids = json.loads(self._definition)["model"]["vocab"] | self._added
+        tokens = {id_: token for token, id_ in ids.items()}
+        return pa.array([tokens.get(id_) for id_ in range(max(tokens) + 1)])
+
     def _split_unusual(self, word: str) -> Iterator[str | int]:
         for part in self._around_added.split(word):
             if part in self._added:
