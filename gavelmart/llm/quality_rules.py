@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.llm.corpus import KEY, apply_findings, document_key
+from gavelmart.llm.corpus import KEY, document_key, unused_name
+from gavelmart.llm.sieve import sieve
 from gavelmart.llm.text_counts import text_counts
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import materialize
@@ -70,9 +71,11 @@ def keep_passing(
 ) -> DataFrame:
     """The rows of `docs` that `judge_documents` keeps, with all their columns."""
     host = _host_or_source(host)
-    verdicts = _verdicts(docs, host, rules)
-    rejected = materialize(verdicts.where(~F.col("kept")).select(*KEY).distinct())
-    return apply_findings(docs, rejected, lambda rows, found: rows.where(found.isNull()), [host])
+    verdicts, keys = _verdicts(docs, host, rules), [unused_name() for _ in KEY]
+    rejected = materialize(verdicts.where(~F.col("kept")).select(*KEY).distinct()).toDF(*keys)
+    # Most documents pass, and their texts needn't be shuffled to learn that.
+    suspects, others = sieve(docs.withColumns(dict(zip(keys, document_key(host)))), rejected, keys)
+    return others.drop(*keys).union(suspects.join(rejected, keys, "left_anti").drop(*keys))
 
 
 def judge_hosts(checked: DataFrame, max_failure_rate: float) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavelmart.llm.corpus import unused_name
 from gavelmart.operators.skew import lookup
 
 # The filter has at most so many words of 64 bits, however many keys are put into it.
@@ -12,16 +13,21 @@ _WORDS = 2**20
 
 
 def sieved_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner `lookup`, after `rows` have passed a Bloom filter of the keys in `table`.
+    """An inner `lookup` of only those `rows` that pass `sieve`."""
+    return lookup(sieve(rows, table, key)[0], table, key)
 
-    The filter is broadcast. It stops most other rows up to some ten million keys, and ever fewer
-    beyond that; the join decides either way. `table` is read twice.
+
+def sieve(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in `table`, and those whose key surely isn't.
+
+    A Bloom filter of a fixed size is broadcast for this. Up to some ten million keys it lets few
+    other rows pass, and ever more beyond that.
     """
-    hashed = F.xxhash64(*key)
+    hashed, number, held = F.xxhash64(*key), unused_name(), unused_name()
     # A shift takes only the low six bits of its distance.
     places = (F.shiftright(hashed, skipped).cast("int") for skipped in (40, 50))
     one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
     word, bits = hashed.bitwiseAND(_WORDS - 1), one.bitwiseOR(other)
-    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return lookup(rows.join(F.broadcast(sieve), passes, "left_semi"), table, key)
+    words = F.broadcast(table.groupBy(word.alias(number)).agg(F.bit_or(bits).alias(held)))
+    passes = (word == F.col(number)) & (F.col(held).bitwiseAND(bits) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
