@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gavelmart.functions.nulls import all_present
 from gavelmart.functions.times import hour_start, whole_seconds
 from gavelmart.plans.bidding.clock import CLOCK_START, with_clock_time, with_ticks
 from gavelmart.schemas import COUNT, TIME, struct_of
@@ -17,6 +16,8 @@ HOURLY_LAG = struct_of(
     clock_hour=TIME, on_time=COUNT, behind=COUNT, ahead=COUNT, max_lag_seconds=COUNT
 )
 
+_LAST_TICK, _LAST_ATTEMPT = _FEEDS = "last_tick_seq", "last_attempt_seq"
+
 
 def clock_lag(
     attempts: DataFrame,
@@ -29,30 +30,45 @@ def clock_lag(
 
     Each stream must come in `seq` order, but either may run ahead of the other. Events beyond the
     point that both have reached are kept in `waiting`: their attempts count provisionally, and are
-    counted again once more ticks are known. All earlier ticks shrink to one row there.
+    counted again once more ticks are known. All earlier ticks shrink to one row there. While one
+    feed stalls, a batch only adds its own events and their counts.
     """
     events = with_ticks(attempts.select("seq", "bid_time"), ticks)
     is_tick, seq = F.col("is_tick"), F.col("seq")
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
+        ends = batch.agg(F.max(F.when(is_tick, seq)), F.max(F.when(~is_tick, seq))).first()
+        arrived = {feed: str(end) for feed, end in zip(_FEEDS, ends) if end is not None}
+        change.properties.update(arrived)
+        reached = _reached(change.properties)
         known = batch.unionByName(tables.read("waiting", if_missing=batch.schema))
-        reached = known.agg(F.max(F.when(is_tick, seq)), F.max(F.when(~is_tick, seq))).first()
-        settled = F.lit(False) if None in tuple(reached) else seq <= min(reached)
-
-        past_ticks = known.where(settled & is_tick).groupBy("is_tick")
-        clock = past_ticks.agg(F.max("seq").alias("seq"), F.max("tick_time").alias("tick_time"))
-        waiting = known.where(~settled).unionByName(clock, allowMissingColumns=True)
-        change.replace("waiting", waiting)
+        is_stalled = reached == _reached(tables.properties)
+        settled = F.lit(False) if is_stalled else seq <= reached
+        if is_stalled:
+            change.append("waiting", batch)
+            if _LAST_ATTEMPT not in arrived:
+                return
+        else:
+            past_ticks = known.where(settled & is_tick).groupBy("is_tick")
+            clock = past_ticks.agg(*(F.max(name).alias(name) for name in ("seq", "tick_time")))
+            waiting = known.where(~settled).unionByName(clock, allowMissingColumns=True)
+            change.replace("waiting", waiting)
 
-        timed = known.where(all_present("bid_time")).select("seq", "bid_time")
+        timed = (batch if is_stalled else known).select("seq", "bid_time").dropna()
         hours = _lag_by_hour(with_clock_time(timed, known.where(is_tick), start), settled)
-        before = tables.read("hour_parts", if_missing=hours.schema).where("settled")
+        before = tables.read("hour_parts", hours.schema).where(F.col("settled") | is_stalled)
         change.replace("hour_parts", _add_up(hours.union(before), "clock_hour", "settled"))
         change.replace("hourly_lag", _add_up(change.read("hour_parts"), "clock_hour"))
 
     return start_stream(events, output_dir, step, every)
 
 
+def _reached(properties: dict[str, str]) -> int | None:
+    """The `seq` that both feeds have come to, once both have begun."""
+    ends = [properties.get(feed) for feed in _FEEDS]
+    return None if None in ends else min(map(int, ends))
+
+
 def _lag_by_hour(stamped: DataFrame, settled: Column) -> DataFrame:
     claimed, actual = F.col("bid_time"), F.col("clock_time")
     return stamped.select(

@@ -106,7 +106,7 @@ def test_unique_bids_survive_stops_and_forget_old_instants(rough_dir, stream_of,
     assert_matches_sql(tables.read("recent_instants"), rough_dir, still_open)
 
 
-@pytest.mark.parametrize("tick_delivery", ["int(seq > 4e11)", "1 + 2 * int(seq > 1e11)"])
+@pytest.mark.parametrize("tick_delivery", ["int(seq > 4e11)", "1 + 2 * int(seq > 1e11)", "3"])
 def test_the_clock_may_run_ahead_or_behind(rough_dir, stream_of, run_with_stops, tick_delivery):
     feeds = stream_of("bid_attempts", IN_SEQ_ORDER), stream_of("clock_ticks", tick_delivery)
     tables = run_with_stops(partial(clock.clock_lag, *feeds))
