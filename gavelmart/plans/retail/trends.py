@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.numbers import ratio
+from gavelmart.operators.skew import find_hot_keys
 from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.schemas import MONEY_TOTAL
 
@@ -27,9 +28,13 @@ def running_store_sales(sales: DataFrame) -> DataFrame:
     series = Window.partitionBy("store", "dept").orderBy("day")
     four_weeks = series.rangeBetween(-27, 0)
     store_total = F.sum(amount).over(Window.partitionBy("store", "weekdate"))
-    # One shuffle by store serves the windows of both shapes.
-    weeks = week_totals(sales).withColumn("day", F.unix_date("weekdate")).repartition("store")
-    return weeks.select(
+    # One shuffle by store serves the totals and both windows. Only a hot store's rows must be
+    # summed before it, in a shuffle of their own.
+    if find_hot_keys(sales, "store") is None:
+        weeks = week_totals(sales.repartition("store"))
+    else:
+        weeks = week_totals(sales).repartition("store")
+    return weeks.withColumn("day", F.unix_date("weekdate")).select(
         "store",
         "dept",
         "weekdate",

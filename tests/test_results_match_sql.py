@@ -20,6 +20,7 @@ SPLIT_WHEN_HOT = [
     "bid_history",
     "audit_loaded_bids",
     "category_market_summary",
+    "running_store_sales",
     "stream_unique_bids",
 ]
 
