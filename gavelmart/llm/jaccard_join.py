@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelmart.functions.parsing import once
 from gavelmart.llm.corpus import KEY, apply_findings, document_key, unused_name
 from gavelmart.llm.links import Candidates
 from gavelmart.llm.shingle_prefixes import rarest_prefixes, shingle_set, text_digest
+from gavelmart.llm.sieve import sieved_lookup
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize, materialize_measured
 
@@ -136,8 +138,9 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     postings = materialize(_viable_postings(groups, similarity))
     posted = groups.join(postings.select("group").distinct(), "group")
     members = materialize(lookup(sharing, posted, "prefix_digest").select("node", "group"))
+    digested = docs.select(once(node).alias("node"), "text")
     contents = materialize(
-        lookup(docs.select(node, "text"), members.select("node"), "node")
+        sieved_lookup(digested, members.select("node"), ["node"])
         .distinct()
         .select("node", shingle_set(F.col("text"), similarity.width).alias("content"))
     )
