@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.parsing import once
 from gavelmart.llm.corpus import KEY, apply_findings, document_key, unused_name
 from gavelmart.llm.links import Candidates
-from gavelmart.llm.shingle_prefixes import rarest_prefixes, shingle_set, text_digest
+from gavelmart.llm.shingle_prefixes import PARITY_WORDS, rarest_prefixes, shingle_set, text_digest
 from gavelmart.llm.sieve import sieved_lookup
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize, materialize_measured
@@ -39,6 +39,15 @@ class Similarity:
         return 100 * overlap >= self.min_percent * (size + other_size - overlap)
 
     def may_link(self, one: Column, other: Column) -> Column:
+        """`has_room`, and a bitmap filter: sets differ in no fewer shingles than `parity` bits.
+
+        A group whose members differ in their parity has none, and passes.
+        """
+        words = (one["parity"][at].bitwiseXOR(other["parity"][at]) for at in range(PARITY_WORDS))
+        most = (one["size"] + other["size"] - F.zeroifnull(sum(map(F.bit_count, words)))) / 2
+        return self.has_room(one, other) & self.is_reached(most, one["size"], other["size"])
+
+    def has_room(self, one: Column, other: Column) -> Column:
         """The length and positional filters, on the `size` of two sets and a shingle's `position`.
 
         From the first shingle that they share, no more than the rest of either can overlap.
@@ -103,7 +112,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = prefixes.select("node", "size").join(candidates.components(), "node", "left")
     alone = text_digest(F.concat_ws(" ", *KEY))
     component = F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(alone)
-    placed = materialize(lookup(texts, sets, "node").withColumn("component", component).drop("node"))
+    placed = materialize(lookup(texts, sets, "node").withColumn("component", component))
     components = placed.groupBy("component").agg(
         F.min("doc_id").alias("component_id"),
         F.count("*").alias("component_size"),
@@ -133,6 +142,7 @@ def _prepared(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
             F.min("node").alias("group"),
             F.count("*").alias("texts"),
             *(F.any_value(name).alias(name) for name in ("size", "unshared", "shared")),
+            F.when(F.min("parity") == F.max("parity"), F.min("parity")).alias("parity"),
         )
     )
     postings = materialize(_viable_postings(groups, similarity))
@@ -152,14 +162,14 @@ def _viable_postings(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Each group under the shingles of its prefix, where one of its texts might find a partner."""
     position = (F.col("unshared") + F.col("at")).alias("position")
     postings = groups.select("*", F.posexplode("shared").alias("at", "bucket")).select(
-        "group", "texts", "bucket", F.struct(position, "size").alias("traits")
+        "group", "texts", "bucket", F.struct(position, "size", "parity").alias("traits")
     )
     # No posting of a bucket has a smaller set or more of it to come than this made-up partner.
     smallest, most_left = F.min("traits.size"), F.max(F.expr("traits.size - traits.position"))
     ideal = F.struct((smallest - most_left).alias("position"), smallest.alias("size"))
-    buckets = postings.groupBy("bucket").agg(ideal.alias("ideal"), F.sum("texts").alias("in_bucket"))
+    buckets = postings.groupBy("bucket").agg(ideal.alias("ideal"), F.sum("texts").alias("rivals"))
     return (
-        lookup(postings, buckets.where(F.col("in_bucket") > 1), "bucket")
-        .where(similarity.may_link(F.col("traits"), F.col("ideal")))
+        lookup(postings, buckets.where(F.col("rivals") > 1), "bucket")
+        .where(similarity.has_room(F.col("traits"), F.col("ideal")))
         .select("group", "bucket", "traits")
     )

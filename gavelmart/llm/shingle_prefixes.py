@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from gavelmart.llm.batches import Words, map_texts, offsets_of, run_starts, scramble
 from gavelmart.llm.expressions import or_empty
 
+# A set's `parity` has so many longs.
+PARITY_WORDS = 8
+
 _BLOCK_BYTES = 2**22
 # Counts are compared on a logarithmic scale with so many steps for each doubling.
 _STEPS_PER_DOUBLING = 4
@@ -48,7 +51,8 @@ def rarest_prefixes(docs: DataFrame, text_bytes: int, width: int, min_percent: i
     A prefix is so long that two sets with a Jaccard similarity of `min_percent` must share a part
     of theirs. A row has the text's digest as `node`, the `size` of its set, a `prefix_digest` that
     covers the size too, and as `shared` the end of the prefix: the shingles that other texts have
-    as well. `unshared` is the number of those before it.
+    as well. `unshared` is the number of those before it. In the `parity`, each shingle of the set
+    has flipped one bit.
     """
     spark = docs.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -73,7 +77,8 @@ def rarest_prefixes(docs: DataFrame, text_bytes: int, width: int, min_percent: i
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, totals: choose(block, totals),
-        "node binary, size long, prefix_digest binary, unshared long, shared array<long>",
+        "node binary, size long, prefix_digest binary, unshared long, shared array<long>,"
+        " parity array<long>",
     )
 
 
@@ -144,10 +149,18 @@ def _prefixes(width: int, min_percent: int, block: pa.Table, totals: pa.Table) -
             "prefix_digest": digests,
             "unshared": unshared,
             "shared": pa.ListArray.from_arrays(borders, np.concatenate(shared)),
+            "parity": _parities(offsets, shingles),
         }
     )
 
 
+def _parities(offsets: np.ndarray, shingles: np.ndarray) -> pa.Array:
+    sets, bits = len(offsets) - 1, 64 * PARITY_WORDS
+    flipped = np.repeat(np.arange(sets) * bits, np.diff(offsets)) + (shingles & (bits - 1))
+    words = np.packbits(np.bincount(flipped, minlength=sets * bits) & 1).view(np.int64)
+    return pa.ListArray.from_arrays(np.arange(sets + 1) * PARITY_WORDS, words)
+
+
 def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     """Each stretch of an array as one binary value."""
     offsets = (borders * values.itemsize).astype(np.int32)
