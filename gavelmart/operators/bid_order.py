@@ -8,7 +8,7 @@ walk. A few passes usually settle all of them; only an unbroken chain of collisi
 whole auction needs one for each segment.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import skew
-from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, with_placed
+from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, walk, with_placed
 from gavelmart.operators.bid_windows import decide_groups
 from gavelmart.operators.running import earlier_rows
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, MONEY, TEXT, TIME
@@ -37,18 +37,20 @@ class Setting:
     """What offers meet: the stored auctions and bids, and the rules.
 
     `refusal` gives the reason, if any, for an offer joined to its auction before it is walked.
+    `decide` is `decide_groups`, or `walk` where every offer is open and known to collide.
     """
 
     auctions: DataFrame
     bids: DataFrame
     refusal: Column
     rules: PriceRules
+    decide: Callable[..., DataFrame] = decide_groups
 
     @classmethod
     def blank(cls, spark: SparkSession) -> "Setting":
-        """Nothing stored and no rules."""
+        """Nothing stored and no rules, for offers that each share a key with another."""
         tables = (empty_table(spark, schema) for schema in (AUCTIONS, AUCTION_BIDS))
-        return cls(*tables, F.col("reason"), PriceRules())
+        return cls(*tables, F.col("reason"), PriceRules(), walk)
 
 
 def decide_in_order(
@@ -61,14 +63,14 @@ def decide_in_order(
 
     Beside a bid's columns, offers carry a `reason` that is set if they are refused already. The
     reasons given here are closed, too_low, dup_time and dup_key; a key that holds a null collides
-    with nothing. Without a `setting`, only the keys apply. The result also has the auction's stored
-    `currently`, `number_of_bids` and `buy_price`.
+    with nothing. Without a `setting`, only the keys apply, and every offer must be open. The result
+    also has the auction's stored `currently`, `number_of_bids` and `buy_price`.
 
     `order` names the columns that rank an auction's offers, nulls last. Segments are planned from
     `sized_by`, a cheap table with those columns and `item_id` for every offer and stored bid.
     """
     setting = setting or Setting.blank(offers.sparkSession)
-    stored_bids, rules = setting.bids.select(AUCTION_BIDS.names), setting.rules
+    stored_bids = setting.bids.select(AUCTION_BIDS.names)
     hot = skew.find_hot_keys(sized_by, "item_id")
     if hot is None:
         rows = with_placed(offers, stored_bids)
@@ -82,7 +84,7 @@ def decide_in_order(
     by_segment = replace(setting, auctions=skew.in_every_segment(setting.auctions, hot))
     walked = materialize(_first_walk(rows, _SEGMENT, order, by_segment))
     is_guess = hot.mask & F.col("_undecided")
-    corrected = _correct(walked.where(is_guess), stored_bids.where(hot.mask), order, rules)
+    corrected = _correct(walked.where(is_guess), stored_bids.where(hot.mask), order, setting)
     return walked.where(~is_guess).unionByName(corrected).drop("_segment", "_undecided")
 
 
@@ -98,16 +100,16 @@ def _first_walk(
         F.col("currently").alias("_price"),
         F.col("number_of_bids").alias("_count"),
     )
-    return decide_groups(opened, group, order, setting.rules)
+    return setting.decide(opened, group, order, setting.rules)
 
 
 def _correct(
-    guessed: DataFrame, stored_bids: DataFrame, order: Sequence[str], rules: PriceRules
+    guessed: DataFrame, stored_bids: DataFrame, order: Sequence[str], setting: Setting
 ) -> DataFrame:
     """Walk segments again until each has begun from what the ones before it really leave."""
     offers = guessed.drop("nth").withColumn("reason", F.lit(None).cast(TEXT))
     contested = materialize(_contested_claims(guessed, stored_bids))
-    decided, walks = guessed, []
+    decided, walks, rules = guessed, [], setting.rules
     inherited, opening_count = materialize_measured(
         _inheritance(decided, contested, rules), F.count_if(F.isnull("_claim"))
     )
@@ -120,7 +122,7 @@ def _correct(
     stale = _segments_of(inherited)
     while stale:
         opened = with_opening(offers, "_price", "_count")
-        walked = materialize(_walk_again(opened, inherited, stale, order, rules))
+        walked = materialize(_walk_again(opened, inherited, stale, order, setting))
         walks = [(rows, valid - stale) for rows, valid in walks if valid - stale]
         walks.append((walked, stale))
         decided = reduce(DataFrame.unionByName, (_only(rows, valid) for rows, valid in walks))
@@ -143,12 +145,12 @@ def _walk_again(
     inherited: DataFrame,
     segments: set[int],
     order: Sequence[str],
-    rules: PriceRules,
+    setting: Setting,
 ) -> DataFrame:
     taken = inherited.where("_taken").select(*_SEGMENT, "_claim.*")
     rows = _only(with_placed(offers, taken), segments)
     by_segment = rows.repartitionById(max(segments) + 1, F.col("_segment"))
-    return decide_groups(by_segment, _SEGMENT, order, rules)
+    return setting.decide(by_segment, _SEGMENT, order, setting.rules)
 
 
 def _claims(bids: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ HOURLY_LAG = struct_of(
     clock_hour=TIME, on_time=COUNT, behind=COUNT, ahead=COUNT, max_lag_seconds=COUNT
 )
 
-_LAST_TICK, _LAST_ATTEMPT = _FEEDS = "last_tick_seq", "last_attempt_seq"
+_LAST_ATTEMPT = "last_attempt_seq"
+_FEEDS = ("last_tick_seq", _LAST_ATTEMPT)
 
 
 def clock_lag(
