@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from gavelmart.operators.skew import lookup
 from gavelmart.schemas import TIME
@@ -16,7 +17,7 @@ from gavelmart.sources.files import input_bytes
 _MUCH_LARGER = 4
 # A smaller table is read whole in less time than it takes to find out what to skip.
 _WORTH_SKIPPING_BYTES = 2**20
-# A delivery's keys are described by at most this many ranges.
+# A delivery's keys are described by this many ranges, and at most 128 more for stray ones.
 _KEY_RANGES = 32
 
 
@@ -66,29 +67,35 @@ def within_reach(
 
     The delivered keys are cut into a few ranges, whose bounds go into the scan as plain values.
     Parquet then skips the files and pages outside them, which are most of a table that is sorted
-    by the key. A stray key, such as a late bid's, widens only its own range.
+    by the key. Numbers are also cut by their distance from the median, so that a stray key, such as
+    a late bid's, doesn't stretch a range over all that lies between.
     """
     if input_bytes(table) < _WORTH_SKIPPING_BYTES:
         return table
     columns, kinds = [*key, onward] if onward else key, dict(delivery.dtypes)
     limits = [(name, ">=", F.min) for name in columns] + [(name, "<=", F.max) for name in key]
+    keys = delivery.select(*columns).dropna().distinct()
     ranges = (
-        delivery.select(*columns)
-        .dropna()
-        .distinct()
-        .repartitionByRange(_KEY_RANGES, *columns)
-        .groupBy(F.spark_partition_id())
+        keys.repartitionByRange(_KEY_RANGES, *columns)
+        .withColumn("_range", F.struct(F.spark_partition_id(), _remoteness(keys, key[0])))
+        .groupBy("_range")
         .agg(*(F.hex(extreme(name).cast("string")) for name, _, extreme in limits))
         .collect()
     )
-    tests = (
-        " AND ".join(
-            f"{name} {sign} cast(string(X'{value}') AS {kinds[name]})"
-            for (name, sign, _), value in zip(limits, bounds)
+
+    def in_some_range(names: Sequence[str]) -> str:
+        tests = (
+            " AND ".join(
+                f"{name} {sign} cast(string(X'{value}') AS {kinds[name]})"
+                for (name, sign, _), value in zip(limits, bounds)
+                if name in names
+            )
+            for _, *bounds in ranges
         )
-        for _, *bounds in ranges
-    )
-    return table.where(" OR ".join(tests) or "false")
+        return " OR ".join(tests) or "false"
+
+    # Spark carries a filter to the other side of a join only if it is on a single column.
+    return table.where(in_some_range(key[:1])).where(in_some_range(columns))
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
@@ -102,6 +109,14 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:
     return rows.select("*", digest).join(seen, "_digest", "left_anti").select(rows.columns)
 
 
+def _remoteness(rows: DataFrame, name: str) -> Column:
+    """The signed number of bits in a number's distance from the median; 0 for any other type."""
+    if not isinstance(rows.schema[name].dataType, IntegralType):
+        return F.lit(0)
+    distance = F.col(name).cast("double") - rows.agg(F.percentile_approx(name, 0.5)).scalar()
+    return F.signum(distance) * F.ceil(F.log2(F.abs(distance) + 1))
+
+
 def _exact(rows: DataFrame, name: str) -> Column:
     """A column in a form that loses nothing in JSON, which cuts times to milliseconds."""
     return F.col(name).cast("string") if rows.schema[name].dataType == TIME else F.col(name)

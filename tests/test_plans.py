@@ -12,7 +12,7 @@ from gavelmart.plans.bidding.admission import StoredTables, decide, first_refusa
 from gavelmart.session import temporary_settings
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.tables import load_tables
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, scanned
 
 QUERIES = all_queries()
 
@@ -68,6 +68,14 @@ def test_only_a_much_larger_table_is_narrowed(spark):
     assert narrowed_to(delivery, stored, "id") is delivery
 
 
+def test_one_stray_key_does_not_make_a_delivery_read_all_that_lies_between(spark):
+    stored = materialize(spark.range(1_000_000, numPartitions=2))
+    delivery = materialize(spark.range(995_000, 1_000_000).union(spark.range(1)).coalesce(1))
+    narrowed = narrowed_to(stored, delivery, "id")
+    assert narrowed.count() == 5001
+    assert scanned(narrowed, "numOutputRows") < 60_000
+
+
 def test_a_hot_auctions_history_is_spread_over_tasks(spark, rough_dir, splitting):
     with temporary_settings(spark, TOO_LARGE_TO_BROADCAST):
         history = QUERIES["bid_history"](spark, rough_dir)
