@@ -54,6 +54,12 @@ def splitting(spark):
         yield
 
 
+@pytest.fixture
+def skipping(monkeypatch):
+    """Read even small stored tables by the key ranges of a delivery."""
+    monkeypatch.setattr("gavelmart.operators.keys._WORTH_SKIPPING_BYTES", 0)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelmart.catalog import all_queries
-from gavelmart.operators.keys import narrowed_to
+from gavelmart.operators.keys import narrowed_to, within_reach
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding.admission import StoredTables, decide, first_refusals
 from gavelmart.session import temporary_settings
@@ -76,6 +76,14 @@ def test_one_stray_key_does_not_make_a_delivery_read_all_that_lies_between(spark
     assert scanned(narrowed, "numOutputRows") < 60_000
 
 
+@pytest.mark.parametrize("key", [["item_id", "bid_time"], ["user_id", "amount"]], ids=str)
+def test_key_ranges_of_any_type_lose_no_row(spark, rough_dir, skipping, key):
+    (attempts,) = load_tables(spark, rough_dir, "bid_attempts")
+    delivery = attempts.where("hash(seq) % 20 = 0")
+    nearby = within_reach(attempts, delivery, *key)
+    assert_same_rows(nearby.join(delivery, key, "semi"), attempts.join(delivery, key, "semi"))
+
+
 def test_a_hot_auctions_history_is_spread_over_tasks(spark, rough_dir, splitting):
     with temporary_settings(spark, TOO_LARGE_TO_BROADCAST):
         history = QUERIES["bid_history"](spark, rough_dir)

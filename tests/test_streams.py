@@ -130,7 +130,7 @@ def test_surges_in_any_order(rough_dir, stream_of, run_with_stops):
     assert_matches_sql(tables.read("surges"), rough_dir, sql.STREAM_BID_SURGES)
 
 
-def test_sessions_in_any_order(rough_dir, stream_of, run_with_stops):
+def test_sessions_in_any_order(rough_dir, stream_of, run_with_stops, skipping):
     attempts = stream_of("bid_attempts", IN_ANY_ORDER)
     tables = run_with_stops(partial(sessions.bidder_sessions, attempts))
     found = tables.read("sessions").drop("end_slot")
