@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.llm.expressions import or_empty
 
 # Working arrays are many times the size of their text, so a batch is taken in slices.
 _SLICE_BYTES = 2**19
+# A batch is held several times over outside the JVM's heap, which Spark's 64 MB would strain.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def map_texts(
@@ -23,7 +25,13 @@ def map_texts(
     text: Column,
     slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """One value for each text, from a function on small Arrow arrays of texts without nulls."""
+    """One value for each text, from a function on small Arrow arrays of texts without nulls.
+
+    A session that doesn't limit the bytes of its Arrow batches is given a low limit.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

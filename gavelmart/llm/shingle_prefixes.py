@@ -23,7 +23,7 @@ from gavelmart.llm.expressions import or_empty
 # A set's `parity` has so many longs.
 PARITY_WORDS = 8
 
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 # Counts are compared on a logarithmic scale with so many steps for each doubling.
 _STEPS_PER_DOUBLING = 4
 
