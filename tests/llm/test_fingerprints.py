@@ -51,6 +51,7 @@ def likenesses(spark, pairs, kind=OrderMinHash()) -> list[float]:
 def test_likeness_equals_that_of_a_plain_loop(spark, kind):
     chance = random.Random(1)
     some = [" ".join(chance.choices("abcde", k=size)) for size in (0, 1, 2, 9, 40, 41, 300, 310)]
+    some += [some[-1][:length] for length in (300, 450, 550, 600)]
     pairs = list(combinations(some, 2))
     expected = []
     for pair in pairs:

@@ -43,7 +43,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert passed - trimmed == {101: 1}
     assert results[1].where(results[1].text.contains(footer)).count() == 1
     assert trimmed - distinct == {102: 1, 9004: 1}
-    assert mixed <= distinct + distinct and {1, 2} <= {mixed[doc_id] for doc_id in range(60)}
+    assert {mixed[doc_id] / distinct[doc_id] for doc_id in mixed} == {1, 2}
     assert encoded == mixed
 
 
