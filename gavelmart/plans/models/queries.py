@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.plans.models import categories, forecast, prices, regression, segments, shills
+from gavelmart.plans.models.reviewed_shills import publish_review_scores
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_table, load_tables
 
@@ -52,3 +53,9 @@ def score_shill_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
     names = "bid_attempts", "auction_bids", "auctions", "auction_users"
     output_dir = working_folder(spark, "shills")
     return shills.publish_shill_scores(*load_tables(spark, data_dir, *names), output_dir)
+
+
+def learn_shills_from_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bidder of the archived season, scored by what the moderators' findings teach."""
+    season = load_tables(spark, data_dir, "past_bids", "past_auctions", "bidder_reviews")
+    return publish_review_scores(*season, working_folder(spark, "reviewed-shills"))

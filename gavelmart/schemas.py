@@ -51,6 +51,9 @@ STAGING_RECORDS = struct_of(record_id=ID, dialect=TEXT, entity=TEXT, payload=TEX
 BID_ATTEMPTS = struct_of(seq=ID, item_id=ID, user_id=TEXT, bid_time=TIME, amount=MONEY)
 CLOCK_TICKS = struct_of(seq=ID, tick_time=TIME)
 
+PAST_AUCTIONS = struct_of(item_id=ID, seller_id=TEXT, first_bid=MONEY, started=TIME, ends=TIME)
+BIDDER_REVIEWS = struct_of(review_id=ID, user_id=TEXT, reviewed_on=DATE, is_shill=BooleanType())
+
 WEEKLY_SALES = struct_of(store=ID, dept=ID, weekdate=DATE, weeklysales=MONEY)
 STORES = struct_of(store=ID, store_type=TEXT, store_size=INT)
 STORE_WEEKS = struct_of(
@@ -72,6 +75,9 @@ TABLES = {
     "staging_records": STAGING_RECORDS,
     "bid_attempts": BID_ATTEMPTS,
     "clock_ticks": CLOCK_TICKS,
+    "past_auctions": PAST_AUCTIONS,
+    "past_bids": AUCTION_BIDS,
+    "bidder_reviews": BIDDER_REVIEWS,
     "weekly_sales": WEEKLY_SALES,
     "stores": STORES,
     "store_weeks": STORE_WEEKS,

@@ -32,7 +32,7 @@ NUMBERS = [None, "0", "0", "00", "1", "2", "-3", "1001", "+4", " 5", "5\n", "214
 
 
 def write(folder: Path, seed: int) -> str:
-    """Write all twelve tables into the folder."""
+    """Write all fifteen tables into the folder."""
     random = Random(seed)
     attempts, ticks = _attempts_and_ticks(random)
     tables = {
@@ -42,6 +42,7 @@ def write(folder: Path, seed: int) -> str:
         "clock_ticks": ticks,
         **_stored_tables(random),
         **_retail_tables(random),
+        **_archived_season(Random(seed)),
     }
     for name, rows in tables.items():
         random.shuffle(rows)
@@ -87,6 +88,22 @@ def _stored_tables(random: Random) -> dict[str, list]:
     }
 
 
+def _archived_season(random: Random) -> dict[str, list]:
+    pick, days = random.choice, [None, date(2001, 11, 12), date(2001, 12, 19)]
+    return {
+        "past_auctions": [
+            (item, _user(random), pick(AMOUNTS), _moment(random), _moment(random))
+            for item in range(1, 44)
+        ],
+        "past_bids": [
+            (_item(random), _user(random), pick(AMOUNTS), _moment(random)) for _ in range(400)
+        ],
+        "bidder_reviews": [
+            (review, _user(random), pick(days), pick([None, True, False])) for review in range(60)
+        ],
+    }
+
+
 def _attempts_and_ticks(random: Random) -> tuple[list, list]:
     attempts, ticks, clock, seq = [], [], CLOCK_START, -50
     for step in range(2400):
