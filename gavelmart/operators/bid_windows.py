@@ -56,8 +56,7 @@ def _assuming_no_collision(
     in_order = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     undecided, amount, step = _is_open(), F.col("amount"), int(rules.count_bids)
-    price = F.col("_price")
-    count = F.when(price.isNotNull(), F.col("_count").cast("bigint"))
+    price, count = F.col("_price"), F.col("_count").cast("bigint")
 
     # An earlier offer that was good enough at the start was accepted, or else outbid already.
     good_at_start = undecided & ~certainly(is_too_low(price, count))

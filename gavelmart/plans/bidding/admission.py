@@ -163,7 +163,6 @@ def first_refusals(
 
     price = F.coalesce("last", "currently") if rules.set_price else F.col("currently")
     count = F.col("number_of_bids") + F.col("before") * int(rules.count_bids)
-    count = F.when(all_present("currently"), count)
     on_price = {
         "closed": is_closed(price, count) & rules.buy_price_closes,
         "too_low": is_too_low(price, count) & rules.min_amount,
