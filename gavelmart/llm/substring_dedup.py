@@ -73,11 +73,16 @@ def dedup_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFram
     return recounted(apply_findings(docs, spans, remove))
 
 
+def hashed_units(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
+    """A row for each unit of each document, with its place in the text and its digest."""
+    split = batches.map_texts(partial(_units, passages), _UNITS, F.col("text"))
+    # Were the array a column of its own, Spark would compute it twice to filter out empty ones.
+    return docs.select(*document_key(), F.inline(split))
+
+
 def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     """The sorted `spans` to remove, for each document that has any."""
-    split = batches.map_texts(partial(_units, passages), _UNITS, F.col("text"))
-    keyed = docs.select(*document_key(), split.alias("units"))
-    units = materialize(keyed.select(*KEY, F.inline("units")))
+    units = materialize(hashed_units(docs, passages))
 
     # Most units are unique. Counting bare digests sets them aside at the least cost.
     repeated = materialize(units.groupBy("high").count().where(F.col("count") > 1).select("high"))

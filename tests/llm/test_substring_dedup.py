@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from gavelmart.llm.substring_dedup import Passages, dedup_passages
+from gavelmart.llm.substring_dedup import Passages, dedup_passages, hashed_units
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def cleaned(spark, some: list[str], passages: Passages = Passages()) -> list[str]:
@@ -67,3 +67,8 @@ def test_odd_rows_stay_as_they_are_and_a_null_id_ranks_last(spark):
     assert result.columns == docs.columns
     expected = [(*row[:2], []) for row in odd_rows()] + [(None, "😀\n", [(2, 2 + len(prose(9004)))])]
     assert_same_rows(result.select("doc_id", "text", "removed_spans"), expected)
+
+
+def test_each_text_is_hashed_once(spark):
+    units = hashed_units(documents(spark, odd_rows()))
+    assert plan_of(units).count("ArrowEvalPython (") == 1
