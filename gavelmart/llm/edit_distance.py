@@ -1,9 +1,16 @@
 """Testing two texts for a small Levenshtein distance, at a cost that very long lines can bear."""
 
 import math
+from functools import lru_cache
+from itertools import product
+
+import numpy as np
 
 # Longer texts are first compared in pieces of this many characters.
 _PIECE = 2000
+# How many words to skip in either text, the fewest first, in looking where they agree again.
+_SKIPS = sorted(product(range(4), repeat=2), key=sum)[1:]
+_RUN_FACTORS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
 
 
 def are_alike(one: str, other: str, min_percent: int) -> bool:
@@ -11,6 +18,11 @@ def are_alike(one: str, other: str, min_percent: int) -> bool:
     allowed = max(len(one), len(other)) * (100 - min_percent) // 100
     if abs(len(one) - len(other)) > allowed:
         return False
+    # An edit destroys at most four runs of four characters, which bounds the distance from below.
+    if _unmatched_runs(one, other) > 4 * allowed:
+        return False
+    if _suffice_word_by_word(allowed, one, other):
+        return True
     # Equal starts and ends take no edits, and the distance is the same read backwards.
     for _ in range(2):
         same = _common_start(one, other)
@@ -52,5 +64,40 @@ def _common_start(one: str, other: str) -> int:
     return known
 
 
+def _unmatched_runs(one: str, other: str) -> int:
+    """At least so many runs of four characters of the longer text have no partner in the other."""
+    bits = min((8 * len(one) + 1).bit_length(), 20)
+    counts = np.bincount(_run_hashes(one) >> 32 - bits, minlength=1 << bits)
+    counts -= np.bincount(_run_hashes(other) >> 32 - bits, minlength=1 << bits)
+    return int(np.abs(counts).sum() + abs(counts.sum())) // 2
+
+
+@lru_cache(maxsize=4)
+def _run_hashes(text: str) -> np.ndarray:
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    twos = codes[:-1] * _RUN_FACTORS[0] + codes[1:]
+    return (twos[:-2] * _RUN_FACTORS[1] + twos[2:]) * _RUN_FACTORS[0]
+
+
+def _suffice_word_by_word(edits: int, one: str, other: str) -> bool:
+    """Whether so many edits are enough even if every word that differs is rewritten as a whole."""
+    ours, theirs = one.split(" "), other.split(" ")
+    at = place = 0
+    while edits >= 0 and at < len(ours) and place < len(theirs):
+        few = some = 1
+        if ours[at] != theirs[place]:
+            for own, their in _SKIPS:
+                if ours[at + own : at + own + 2] == theirs[place + their : place + their + 2]:
+                    few, some = own, their
+                    break
+            edits -= max(_spaced(ours[at : at + few]), _spaced(theirs[place : place + some]))
+        at, place = at + few, place + some
+    return max(_spaced(ours[at:]), _spaced(theirs[place:])) <= edits
+
+
+def _spaced(words: list[str]) -> int:
+    return sum(map(len, words)) + len(words)
+
+
 def _pieces(text: str, count: int) -> list[str]:
     return [text[len(text) * at // count : len(text) * (at + 1) // count] for at in range(count)]

@@ -1,12 +1,12 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or with small changes.
 
-Lines with one normal form are collapsed first. The distinct ones are joined on the eight blocks of
-their SimHash. By the pigeonhole principle that finds every pair that differs in up to seven bits,
-and also any pair that differs in more but agrees on a block. Pairs are verified by edit distance,
-and of each connected group only the earliest occurrence stays.
+Lines with one normal form are collapsed first. The distinct ones meet on short runs of characters,
+sized to outlast as many edits as are allowed (see `line_seeds`). Pairs are verified by edit
+distance, and of each connected group only the earliest occurrence stays.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from gavelmart.llm.corpus import KEY, apply_findings, document_key, recounted
 from gavelmart.llm.edit_distance import are_alike
 from gavelmart.llm.expressions import let
-from gavelmart.llm.line_signatures import BLOCKS, line_signatures, normal_form
+from gavelmart.llm.line_seeds import may_be_alike, seed_buckets
+from gavelmart.llm.line_signatures import TALLIES, line_digests, line_signatures
 from gavelmart.llm.links import Candidates
 from gavelmart.llm.sieve import sieved_lookup
 from gavelmart.operators.skew import lookup
@@ -27,7 +28,7 @@ _DIGEST = ("high", "low")
 
 @dataclass(frozen=True)
 class LineLikeness:
-    """Lines that share a block link if their normal forms have an edit similarity of `min_percent`.
+    """Lines that share a seed link if their normal forms have an edit similarity of `min_percent`.
 
     That is one minus their edit distance over the greater length. In a line of fewer than
     `min_fuzzy_length` characters one edit changes the meaning, so it links only with equal ones.
@@ -61,18 +62,18 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
 def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The sorted numbers of the `lines` to remove, for each document that has any."""
-    lines = materialize(texts.select(*KEY, F.inline(line_signatures(F.col("text")))))
     place = F.struct(*_PLACE)
     forms = materialize(
-        lines.groupBy(*_DIGEST)
+        texts.select(*KEY, F.inline(line_signatures(F.col("text"))))
+        .groupBy(*_DIGEST)
         .agg(
             F.min(place).alias("first"),
             F.count("*").alias("occurrences"),
-            *(F.min(name).alias(name) for name in ("length", *BLOCKS)),
+            *(F.first(name).alias(name) for name in ("content", "length", *TALLIES)),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _candidates(texts, forms, likeness).components()
+    components = _candidates(forms, likeness).components()
     repeated = materialize(
         forms.join(components, "node", "left")
         .where(F.col("component").isNotNull() | (F.col("occurrences") > 1))
@@ -80,6 +81,7 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     )
     keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
     verdicts = lookup(repeated, keepers, "component").select(*_DIGEST, "keeper")
+    lines = texts.select(*KEY, F.inline(line_digests(F.col("text"))))
     return (
         lookup(lines, verdicts, _DIGEST)
         .where(place != F.col("keeper"))
@@ -88,25 +90,18 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, forms: DataFrame, likeness: LineLikeness) -> Candidates:
-    """The normal forms that share a block with another. Only their texts are ever fetched."""
-    keys = F.array(*(F.xxhash64(F.lit(name), name) for name in BLOCKS))
-    postings = forms.where(F.col("length") >= likeness.min_fuzzy_length).select(
-        "node", F.explode(keys).alias("bucket")
-    )
-    shared = postings.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    in_buckets = materialize(sieved_lookup(postings, materialize(shared), ["bucket"]))
-    nodes = materialize(
-        forms.select("node", "first", "occurrences", "length").join(
-            in_buckets.groupBy("node").agg(F.collect_list("bucket").alias("buckets")), "node"
-        )
+def _candidates(forms: DataFrame, likeness: LineLikeness) -> Candidates:
+    """The normal forms that share a seed with another one that they may be alike to."""
+    in_buckets = materialize(
+        seed_buckets(forms, likeness.min_percent, likeness.min_fuzzy_length)
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("bucket", "shift")).alias("buckets"))
     )
+    nodes = materialize(sieved_lookup(forms.drop("first", *_DIGEST), in_buckets, ["node"]))
     # The line that the others are variants of tends to occur most and share most, so it is the hub.
-    traits = F.struct((-F.col("occurrences") * F.size("buckets")).alias("rarity"), "length")
-
-    def may_link(one: Column, other: Column) -> Column:
-        lengths = one["length"], other["length"]
-        return 100 * F.least(*lengths) >= likeness.min_percent * F.greatest(*lengths)
+    rarity = -F.col("occurrences") * F.size("buckets")
+    posted = nodes.select("node", rarity.alias("rarity"), "length", *TALLIES, "buckets")
+    traits = F.struct("rarity", "length", *TALLIES, "shift").alias("traits")
 
     @F.arrow_udf("boolean")
     def is_link(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -116,25 +111,8 @@ def _candidates(texts: DataFrame, forms: DataFrame, likeness: LineLikeness) -> C
     group = F.col("node").alias("group")
     return Candidates(
         members=nodes.select("node", group),
-        postings=nodes.select(group, F.explode("buckets").alias("bucket"), traits.alias("traits")),
-        may_link=may_link,
-        contents=materialize(_line_texts(texts, nodes)),
+        postings=posted.select("*", F.inline("buckets")).select(group, "bucket", traits),
+        may_link=partial(may_be_alike, min_percent=likeness.min_percent),
+        contents=nodes,
         is_link=is_link,
     )
-
-
-def _line_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The normal form of each `node` as its `content`, cut from its `first` occurrence."""
-    wanted = nodes.groupBy(*(f"first.{name}" for name in KEY)).agg(
-        F.collect_list(F.struct("node", F.col("first.line_no").cast("int").alias("at"))).alias("of")
-    )
-
-    def pick(lines: Column) -> Column:
-        return F.transform(
-            "of", lambda one: F.struct(one["node"], F.get(lines, one["at"]).alias("line"))
-        )
-
-    picked = sieved_lookup(texts, wanted, KEY).select(F.inline(let(F.split("text", "\n"), pick)))
-    return picked.toDF("node", "line").distinct().select(
-        "node", normal_form(F.col("line")).alias("content")
-    )

@@ -1,0 +1,253 @@
+"""Finding the lines that may be a few edits apart, by the short runs of characters that they share.
+
+Edits leave unchanged stretches between them, and the longer a line, the longer its longest one. So
+lines are posted under seeds whose width follows their length and the share of edits allowed. Of
+some neighbouring seeds only the one of least hash is posted (winnowing: Schleimer, Wilkerson and
+Aiken, 2003). Two alike lines are sure to meet if the edits spare `Scale.sure` characters in a row.
+They can be missed only if edits are strewn so evenly that they spare no such stretch anywhere.
+
+There is a seed for about every second character. They travel packed, to one task for each range of
+hashes, and only those that bring two fitting lines together become rows.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gavelmart.llm.batches import code_points, offsets_of, run_starts, scramble
+from gavelmart.llm.line_signatures import TALLIES
+from gavelmart.sources.scratch import materialize
+
+_POSTING = np.dtype(
+    [("seed", "u4"), ("place", "i4"), ("length", "i4"), ("node", "i8"), ("tallies", "i8", 2)]
+)
+_BUCKETS = "bucket long, node long, shift int"
+# The place of a seed that a line has more than once. Other places count from 1.
+_ANYWHERE = 0
+# Seeds are sized for about this chance of a miss in a scale's worst case: its shortest line, with
+# as many single characters replaced as are allowed. With fewer edits the chance falls steeply.
+_MAX_LOSS = 0.015
+_WIDEST = 32
+# Beyond this length the tallies rule out too few pairs to be worth sending with every seed.
+_TALLIED_LENGTH = 160
+_SLICE_CHARACTERS, _RANGE_CHARACTERS, _TURN_CHARACTERS = 2**18, 2**20, 2**25
+# A seed with more lines is passed on as one bucket, so that many tasks share its pairs.
+_PAIRED_IN_ONE_TASK = 2**14
+_BYTE_ONES = 0x0101010101010101
+
+
+@dataclass(frozen=True)
+class Scale:
+    """The seeds for pairs whose shorter line has from `shortest` to under twice that length.
+
+    A seed has `width` characters, and is chosen among `choices` neighbouring ones.
+    """
+
+    shortest: int
+    min_percent: int
+    width: int
+    choices: int
+
+    @classmethod
+    def of(cls, shortest: int, min_percent: int) -> "Scale":
+        """The widest seeds that edits at random places, as many as allowed, rarely all destroy."""
+        edits = shortest * (100 - min_percent) // 100
+        certain = math.ceil((shortest - edits) / (edits + 1))
+        widths = range(min(shortest // 2, _WIDEST), certain, -1)
+        rarely_lost = (each for each in widths if _loss(shortest, edits, each) <= _MAX_LOSS)
+        stretch = max(next(rarely_lost, min(certain, shortest // 2, _WIDEST)), 1)
+        choices = max(stretch // 4, 1)
+        return cls(shortest, min_percent, stretch - choices // 3, choices)
+
+    @property
+    def sure(self) -> int:
+        """Lines that have so many characters in a row in common share a seed."""
+        return self.width + self.choices - 1
+
+    def covers(self, length: Column) -> Column:
+        """Whether a line of this length can be in one of the scale's pairs."""
+        return (length >= self.shortest) & (length * self.min_percent < 200 * self.shortest)
+
+
+def seed_buckets(forms: DataFrame, min_percent: int, min_length: int) -> DataFrame:
+    """The `bucket`s in which each `node` meets others, with its `shift` for `may_be_alike`.
+
+    `forms` has the `node`, `content`, `length` and `TALLIES` of distinct lines. Large scales are
+    searched in turn, so that only one's seeds are on disk at a time.
+    """
+    spark = forms.sparkSession
+    scales = [Scale.of(max(min_length, 1) << doublings, min_percent) for doublings in range(31)]
+    length = F.col("length")
+    sizes = forms.agg(*(F.sum(F.when(scale.covers(length), length)) for scale in scales)).first()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    turns, room = [], 0
+    for scale, size in zip(scales, [sizes[0] or 1, *sizes[1:]]):
+        if size:
+            search = _search(forms, scale, max(math.ceil(size / _RANGE_CHARACTERS), tasks))
+            turns.append(turns.pop().union(search) if size <= room else search)
+            room = (room if size <= room else _TURN_CHARACTERS) - size
+    return reduce(DataFrame.union, map(materialize, turns)).distinct()
+
+
+def may_be_alike(one: Column, other: Column, min_percent: int) -> Column:
+    """Whether the edits that two lines' `length`, `shift` and `TALLIES` prove are few enough."""
+    allowed = F.floor(F.greatest(one["length"], other["length"]) * (100 - min_percent) / 100)
+    growth, shift = one["length"] - other["length"], one["shift"] - other["shift"]
+    moves = F.coalesce(F.abs(shift) + F.abs(growth - shift), F.abs(growth))
+    changes = sum(_apart(one[name], other[name], bit) for name in TALLIES for bit in (0, 4))
+    return (moves <= allowed) & (changes + F.abs(growth) <= 2 * allowed)
+
+
+def _apart(one: Column, other: Column, bit: int) -> Column:
+    """The summed distances, modulo 16, of the eight counts that begin at this bit of a byte."""
+    own, theirs = (F.shiftright(tally, bit).bitwiseAND(15 * _BYTE_ONES) for tally in (one, other))
+    steps = (own + 16 * _BYTE_ONES - theirs).bitwiseAND(15 * _BYTE_ONES)
+    backwards = F.shiftright(steps, 3).bitwiseAND(_BYTE_ONES)
+    return (steps.bitwiseXOR(15 * backwards) + backwards) % 255
+
+
+def _loss(length: int, edits: int, width: int) -> float:
+    """The chance that replacing `edits` characters at random spares no `width` of them in a row."""
+    gaps = edits + 1
+
+    def all_wide(count: int) -> float:
+        return math.prod(max(1 - edits / max(length - at, 1), 0) for at in range(count * width))
+
+    # Gaps compete for the characters, so taking them as independent gives an upper bound.
+    if (bound := (1 - all_wide(1)) ** gaps) < 1e-4:
+        return bound
+    return sum((-1) ** n * math.comb(gaps, n) * all_wide(n) for n in range(min(gaps, 40) + 1))
+
+
+def _search(forms: DataFrame, scale: Scale, ranges: int) -> DataFrame:
+    return (
+        forms.where(scale.covers(F.col("length")))
+        .select("node", "content", "length", *TALLIES)
+        .mapInArrow(lambda lines: _packed(scale, ranges, lines), "range long, postings binary")
+        .groupBy("range")
+        .applyInArrow(lambda packs: _buckets(scale, packs), _BUCKETS)
+    )
+
+
+def _packed(scale: Scale, ranges: int, forms: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The postings of some lines at a time, as one value for each range of seeds."""
+    for batch in forms:
+        slices = run_starts(np.cumsum(batch["length"].to_numpy()) // _SLICE_CHARACTERS)
+        for first, stop in pairwise([*np.flatnonzero(slices).tolist(), len(batch)]):
+            lines = batch[first:stop]
+            lengths = lines["length"].to_numpy()
+            seeds, owners, places = _seeds(scale, lines["content"], lengths)
+            in_range = ((seeds >> 32) * ranges >> 32).astype(np.min_scalar_type(ranges))
+            order = np.argsort(in_range, kind="stable")
+            in_range, owners = in_range[order], owners[order]
+
+            postings = np.zeros(len(order), _POSTING)
+            postings["seed"], postings["place"] = seeds[order], places[order]
+            postings["length"], postings["node"] = lengths[owners], lines["node"].to_numpy()[owners]
+            if scale.shortest < _TALLIED_LENGTH:
+                postings["tallies"] = np.column_stack([lines[name] for name in TALLIES])[owners]
+            # Column by column the bytes compress well, since most are nearly constant.
+            rows = postings.view(np.uint8).reshape(-1, _POSTING.itemsize)
+            starts = np.flatnonzero(run_starts(in_range))
+            packs = [part.tobytes("F") for part in np.split(rows, starts[1:])]
+            yield pa.record_batch({"range": in_range[starts].astype(np.int64), "postings": packs})
+
+
+def _seeds(scale: Scale, contents: pa.Array, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The hash of each line's distinct seeds, the line's index, and the seed's place in it."""
+    codes = code_points(contents).astype(np.uint64)
+    hashes = codes.copy()
+    for step in range(1, scale.width):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes[:-step] += codes[step:]
+    hashes = scramble(hashes)
+    placed = hashes << 32 | np.arange(len(codes), dtype=np.uint64)
+    least = placed.copy()
+    for step in range(1, scale.choices):
+        np.minimum(least[:-step], placed[step:], out=least[:-step])
+
+    offsets, within = offsets_of(lengths + 1), np.ones(len(codes), bool)
+    for back in range(1, scale.sure + 1):
+        within[offsets[1:] - back] = False
+    chosen = least[within].astype(np.uint32)
+    chosen = chosen[run_starts(chosen)].astype(np.int64)
+    owners = np.repeat(np.arange(len(lengths)), np.diff(np.searchsorted(chosen, offsets)))
+    chosen = chosen[np.argsort(owners << 40 | (hashes[chosen] >> 24).view(np.int64))]
+    seeds, places = hashes[chosen], chosen - offsets[owners] + 1
+    is_new = run_starts(seeds) | run_starts(owners)
+    places[:-1][~is_new[1:]] = _ANYWHERE
+    return seeds[is_new], owners[is_new], places[is_new]
+
+
+def _buckets(scale: Scale, packs: pa.Table) -> pa.Table:
+    """A bucket for each fitting pair under a seed, or one for all its lines if many pairs fit.
+
+    A bucket is named after what it holds, so that the many seeds of the same lines give only one.
+    """
+    columns = [np.frombuffer(pack.as_buffer(), np.uint8) for pack in packs["postings"]]
+    rows = np.empty((sum(map(len, columns)) // _POSTING.itemsize, _POSTING.itemsize), np.uint8)
+    np.concatenate([each.reshape(_POSTING.itemsize, -1).T for each in columns], out=rows)
+    postings = rows.view(_POSTING).ravel()
+    order = np.argsort(postings["seed"].astype(np.int64) << 31 | postings["place"])
+    opens = run_starts(postings["seed"][order])
+    postings = postings.take(order[~(opens & np.roll(opens, -1))])
+
+    ones, others, is_crowded = _fitting_pairs(scale, postings)
+    paired = np.column_stack([postings["node"][ones], postings["node"][others]]).ravel()
+    crowd = postings[is_crowded]
+    firsts = np.flatnonzero(run_starts(crowd["seed"]))
+    sizes = np.diff(firsts, append=len(crowd))
+    shifts = crowd["place"] - np.repeat(crowd["place"][firsts + sizes - 1], sizes) - 1
+
+    nodes, sizes = np.append(paired, crowd["node"]), np.append(np.full(len(ones), 2), sizes)
+    shifts = np.append(np.zeros_like(paired), np.where(crowd["place"] == _ANYWHERE, 0, shifts))
+    marks = scramble(scramble(~nodes.view(np.uint64)) + shifts.view(np.uint64)).view(np.int64)
+    names = np.diff(offsets_of(marks)[offsets_of(sizes)])
+    known = pa.array(shifts, pa.int32(), mask=shifts == 0)
+    return pa.table({"bucket": np.repeat(names, sizes), "node": nodes, "shift": known})
+
+
+def _fitting_pairs(scale: Scale, postings: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The pairs of postings that pass `may_be_alike`, and whose seed is too crowded to list them.
+
+    Postings are sorted by seed and place. Each looks ahead until the places are too far apart.
+    """
+    groups = np.cumsum(run_starts(postings["seed"])) - 1
+    sizes = np.bincount(groups)
+    ends, is_crowded = np.cumsum(sizes)[groups], sizes > _PAIRED_IN_ONE_TASK
+    places, lengths = postings["place"].astype(np.int64), postings["length"].astype(np.int64)
+    tallies = np.ascontiguousarray(postings["tallies"]).view(np.uint8)
+    spare = 100 - scale.min_percent
+    reach = np.where(places == _ANYWHERE, 2**31, places + lengths * spare // max(100 - spare, 1))
+
+    pairs, counts = [np.empty((2, 0), np.int64)], np.zeros_like(sizes)
+    looking, step = np.arange(len(postings)), 0
+    while len(looking):
+        step += 1
+        looking = looking[(looking + step < ends[looking]) & ~is_crowded[groups[looking]]]
+        looking = looking[places[looking + step] <= reach[looking]]
+        own, theirs, place = lengths[looking], lengths[looking + step], places[looking]
+        allowed, growth = np.maximum(own, theirs) * spare // 100, theirs - own
+        shift = (places[looking + step] - place) * (place != _ANYWHERE)
+        fits = abs(shift) + abs(growth - shift) <= allowed
+        fits = np.flatnonzero(fits & (np.minimum(own, theirs) < 2 * scale.shortest))
+        ones = looking[fits]
+        one, other = tallies.take(ones, 0), tallies.take(ones + step, 0)
+        steps = np.hstack([one - other, (one >> 4) - (other >> 4)]) & 15
+        changes = np.minimum(steps, 16 - steps).sum(1, np.int64)
+        ones = ones[changes + abs(growth[fits]) <= 2 * allowed[fits]]
+        pairs.append(np.stack([ones, ones + step]))
+        # In a family of near copies most pairs fit. As one bucket it is joined up through a hub.
+        hit = groups[ones]
+        np.add.at(counts, hit, 1)
+        is_crowded[hit] = 16 * counts[hit] > sizes[hit] * (8 + step)
+    ones, others = np.hstack(pairs)
+    is_listed = ~is_crowded[groups[ones]]
+    return ones[is_listed], others[is_listed], is_crowded[groups]

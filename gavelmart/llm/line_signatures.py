@@ -1,13 +1,12 @@
-"""The normal form of a line, and its SimHash (Charikar, 2002).
+"""The normal form of a line, its digest, and a tally of its characters.
 
-The features are a line's distinct runs of four characters, and each bit of the SimHash is their
-majority vote. A feature votes on one of the blocks only. A small edit changes few features and so
-tends to leave whole blocks untouched, where with votes on all bits it would flip a bit in each.
-That allows blocks so wide that unrelated lines all but never share one, however large the corpus.
+The normal form is a line's runs of letters, marks and digits, in lower case and with single spaces
+between. An edit lowers at most one count of the tally and raises at most one, so two tallies give
+a lower bound on the edit distance.
 """
 
 import unicodedata
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,59 +15,46 @@ from pyspark.sql import Column
 
 from gavelmart.llm import batches
 
-# The SimHash has one block of 64 bits under each of these names.
-BLOCKS = tuple(f"block_{number}" for number in range(8))
+# Each holds the counts of 16 classes of characters, in four bits and so modulo 16.
+TALLIES = ("tally_0", "tally_1")
 
-_SCHEMA = (
-    "array<struct<line_no: long, length: long, high: long, low: long, "
-    + ", ".join(f"{name}: long" for name in BLOCKS)
-    + ">>"
+_DIGESTS = "line_no: long, high: long, low: long"
+_SIGNATURES = ", ".join(
+    [_DIGESTS, "content: string", *(f"{name}: long" for name in ("length", *TALLIES))]
 )
-
-# An odd multiplier for each character of a feature.
-_GRAM_FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
-_BLOCK_SHIFT = 32 - (len(BLOCKS) - 1).bit_length()
-# A block with fewer features would be shared by chance. It takes the votes of the whole line.
-_MIN_VOTERS = 4
-# A line's tally takes two kilobytes, however short the line.
-_LINES_PER_TALLY = 512
-_BYTE_ONES = np.uint64(0x0101010101010101)
+_CLASSES = 16 * len(TALLIES)
 _NEWLINE, _SPACE = ord("\n"), ord(" ")
 
 
-def line_signatures(text: Column) -> Column:
-    """An array with a struct for each line of a text whose `normal_form` isn't empty.
+def line_digests(text: Column) -> Column:
+    """An array with a struct for each line of a text whose normal form isn't empty.
 
-    It has the `line_no` from 0, and the `length`, the digest (`high`, `low`) and the SimHash
-    (`BLOCKS`) of the normal form.
+    It has the `line_no` from 0, and the digest (`high`, `low`) of the normal form.
     """
-    return batches.map_texts(_signatures, _SCHEMA, text)
-
-
-def normal_form(line: Column) -> Column:
-    """A line's runs of letters, marks and digits, in lower case and with single spaces between."""
+    return batches.map_texts(partial(_lines, in_full=False), f"array<struct<{_DIGESTS}>>", text)
 
-    def normal_forms(lines: pa.Array) -> pa.Array:
-        codes, offsets = _normalised(lines)
-        joined = codes.tobytes().decode("utf-32-le")
-        return pa.array([joined[start:end][:-1] for start, end in pairwise(offsets.tolist())])
 
-    return batches.map_texts(normal_forms, "string", line)
+def line_signatures(text: Column) -> Column:
+    """`line_digests`, with the normal form as `content`, its `length` and its `TALLIES`."""
+    return batches.map_texts(partial(_lines, in_full=True), f"array<struct<{_SIGNATURES}>>", text)
 
 
-def _signatures(texts: pa.Array) -> pa.Array:
+def _lines(texts: pa.Array, in_full: bool) -> pa.Array:
     codes, offsets = _normalised(texts)
     lines = np.flatnonzero(np.diff(offsets))
     starts, ends = offsets[lines], offsets[lines + 1]
     first_lines = batches.offsets_of(pc.count_substring(texts, "\n").to_numpy() + 1)
     borders = np.searchsorted(lines, first_lines)
-    signatures = batches.records(
-        line_no=lines - np.repeat(first_lines[:-1], np.diff(borders)),
-        length=ends - starts - 1,
+    fields = {
+        "line_no": lines - np.repeat(first_lines[:-1], np.diff(borders)),
         **batches.span_digests(codes, starts, ends),
-        **dict(zip(BLOCKS, _simhashes(codes, starts, ends).T)),
-    )
-    return pa.ListArray.from_arrays(borders, signatures)
+    }
+    if in_full:
+        joined = codes.tobytes().decode("utf-32-le")
+        forms = [joined[start : end - 1] for start, end in zip(starts.tolist(), ends.tolist())]
+        fields |= {"content": pa.array(forms, pa.string()), "length": ends - starts - 1}
+        fields |= zip(TALLIES, _tallies(codes, ends - starts).T)
+    return pa.ListArray.from_arrays(borders, batches.records(**fields))
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,59 +73,9 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept], np.append(0, line_ends - dropped)
 
 
-def _simhashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A row of blocks for each of the lines that make up `codes`."""
-    hashes = np.empty((len(starts), len(BLOCKS)), np.int64)
-    for first in range(0, len(starts), _LINES_PER_TALLY):
-        some, origin = slice(first, first + _LINES_PER_TALLY), starts[first]
-        own = codes[origin : ends[some][-1]]
-        features, cells = _features(own, starts[some] - origin, ends[some] - origin)
-        votes = batches.scramble(features.astype(np.uint64))
-        ones, voters = _tally(votes, cells, len(hashes[some]))
-        bits = ones > voters[:, :, None] // 2
-        line, block = np.nonzero(voters < _MIN_VOTERS)
-        bits[line, block] = (ones.sum(1, np.int32) > voters.sum(1)[:, None] // 2)[line]
-        hashes[some] = np.packbits(bits).view(np.int64).reshape(-1, len(BLOCKS))
-    return hashes
-
-
-def _features(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct features of each line, and the rising number of the block that each votes on."""
-    grams = codes * _GRAM_FACTORS[0]
-    for step, factor in enumerate(_GRAM_FACTORS[1:], start=1):
-        following = codes * factor
-        # A feature at the end of a line is shorter: it doesn't reach into the next line.
-        for within in range(step):
-            following[np.minimum(starts + within, ends - 1)] = 0
-        grams[:-step] += following[step:]
-    grams ^= grams >> 15
-    grams *= _GRAM_FACTORS[0]
-    for start, end in zip(starts.tolist(), ends.tolist()):
-        grams[start:end].sort()
-    is_new = batches.run_starts(grams)
-    is_new[starts] = True
-    first_cells = np.arange(len(starts), dtype=np.uint32) * len(BLOCKS)
-    features, counts = grams[is_new], np.add.reduceat(is_new, starts)
-    return features, np.repeat(first_cells, counts) + (features >> _BLOCK_SHIFT)
-
-
-def _tally(votes: np.ndarray, cells: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each block of each line, the votes for 1 on each of its bits, and its number of voters.
-
-    One addition counts eight bits, each in a byte of its own. So it may run over 255 votes at most.
-    """
-    is_first = batches.run_starts(cells)
-    is_border = is_first.copy()
-    is_border[::255] = True
-    runs = np.flatnonzero(is_border)
-    sums = [np.add.reduceat((votes >> bit) & _BYTE_ONES, runs) for bit in range(8)]
-    counts, sizes = np.stack(sums, axis=1).view(np.uint8), np.diff(runs, append=len(votes))
-
-    ones = np.zeros((lines * len(BLOCKS), 64), np.int32)
-    owners, pending = cells[runs], np.arange(len(runs))
-    while len(pending):
-        now = batches.run_starts(owners[pending])
-        ones[owners[pending[now]]] += counts[pending[now]]
-        pending = pending[~now]
-    voters = np.bincount(owners, sizes, len(ones)).astype(np.int32)
-    return ones.reshape(lines, len(BLOCKS), 64), voters.reshape(lines, len(BLOCKS))
+def _tallies(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of `TALLIES` for each of the lines that make up `codes`."""
+    counts = np.zeros(len(sizes) * _CLASSES, np.uint8)
+    cells = np.repeat(np.arange(len(sizes)) * _CLASSES, sizes) + codes % _CLASSES
+    np.add.at(counts, cells, np.uint8(1))
+    return (counts[::2] & 15 | counts[1::2] << 4).view(np.int64).reshape(-1, len(TALLIES))

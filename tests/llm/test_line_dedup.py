@@ -1,18 +1,20 @@
-"""Line dedup equals a comparison of all pairs, and its SimHash finds small edits."""
+"""Line dedup equals a comparison of all pairs, and its seeds outlast the allowed edits."""
 
 import random
 import unicodedata
+from collections import defaultdict
 from itertools import combinations
 
-import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.llm.edit_distance import are_alike, edit_distance
 from gavelmart.llm.line_dedup import dedup_lines
-from gavelmart.llm.line_signatures import BLOCKS, line_signatures
+from gavelmart.llm.line_seeds import seed_buckets
+from gavelmart.llm.line_signatures import line_signatures
 from tests.llm.texts import connected, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -32,9 +34,35 @@ def form_by_hand(line: str) -> str:
     return " ".join("".join(kept).split())
 
 
-def simhashes(spark, lines: list[str]) -> np.ndarray:
-    text = spark.createDataFrame([("\n".join(lines),)], "text string")
-    return np.array(text.select(F.inline(line_signatures(F.col("text")))).select(*BLOCKS).collect())
+def signatures(spark, lines: list[str]) -> DataFrame:
+    text = spark.createDataFrame([("\n".join(lines),)], "text string").coalesce(1)
+    forms = text.select(F.inline(line_signatures(F.col("text"))))
+    return forms.withColumnRenamed("line_no", "node")
+
+
+def meetings(spark, lines: list[str]) -> set[tuple[int, int]]:
+    """The numbers of the lines that share a bucket, the lesser first."""
+    buckets = defaultdict(set)
+    for row in seed_buckets(signatures(spark, lines), 85, 20).collect():
+        buckets[row.bucket].add(row.node)
+    return {pair for nodes in buckets.values() for pair in combinations(sorted(nodes), 2)}
+
+
+def alike_by_distance(one: str, other: str) -> bool:
+    longest = max(len(one), len(other))
+    near_enough = 100 * abs(len(one) - len(other)) <= 15 * longest
+    return near_enough and 100 * edit_distance(one, other) <= 15 * longest
+
+
+def reworded_to_the_limit(line: str, chance: random.Random) -> tuple[str, str]:
+    """Made-up copies with words changed, added or dropped: the last alike one, and the next."""
+    last = edited = line
+    while alike_by_distance(line, edited):
+        last, words = edited, edited.split()
+        at, new = chance.randrange(len(words)), prose(chance.randrange(10**6), 1)
+        words[at : at + 1] = chance.choice([[], [new], [new, words[at]]])
+        edited = " ".join(words)
+    return last, edited
 
 
 def with_typos(line: str, typos: int, chance: random.Random) -> str:
@@ -53,29 +81,56 @@ def test_edit_distance_equals_the_full_table(one, other, percent):
     assert are_alike(one, other, percent) == (100 * (longest - distance) >= percent * longest)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.text("ab ", max_size=30), st.text("ab ", max_size=30), st.integers(30, 100))
+def test_texts_of_several_words_are_alike_just_by_their_distance(one, other, percent):
+    distance, longest = distance_by_hand(one, other), max(len(one), len(other))
+    assert are_alike(one, other, percent) == (100 * (longest - distance) >= percent * longest)
+
+
 def test_very_long_lines_are_compared():
     line = prose(1, 30_000)
     assert are_alike(line, with_typos(line, 200, random.Random(1)), 85)
     assert not are_alike(line[:9000], prose(2, 30_000)[:9000], 85)
 
 
-@pytest.mark.parametrize(("words", "typos", "recall"), [(12, 1, 0.9), (50, 1, 0.97), (50, 2, 0.6)])
-def test_lines_with_typos_share_a_block_and_unrelated_ones_do_not(spark, words, typos, recall):
+@pytest.mark.parametrize(("words", "typos", "recall"), [(12, 1, 1), (50, 1, 1), (50, 2, 1)])
+def test_lines_with_typos_share_a_bucket_and_unrelated_ones_do_not(spark, words, typos, recall):
     chance, lines = random.Random(0), [prose(n, words) for n in range(500)]
-    plain = simhashes(spark, lines)
-    edited = simhashes(spark, [with_typos(line, typos, chance) for line in lines])
-    assert (plain == edited).any(axis=1).mean() >= recall
-    assert all(len(set(block)) == len(lines) for block in plain.T)
+    met = meetings(spark, lines + [with_typos(line, typos, chance) for line in lines])
+    assert sum((n, n + 500) in met for n in range(500)) / 500 >= recall
+    assert not [pair for pair in met if max(pair) < 500]
 
 
-def test_a_simhash_does_not_depend_on_the_neighbouring_lines(spark):
-    lines = ["a", prose(1, 3000), "bc", prose(2, 3), prose(3, 40), "d e", prose(4, 900)]
-    assert (simhashes(spark, lines) == simhashes(spark, lines[::-1])[::-1]).all()
+def test_seeds_do_not_depend_on_the_neighbouring_lines(spark):
+    lines = ["a", prose(1, 3000), "bc", prose(2, 4), prose(3, 40), "d e", prose(4, 900)]
+    rows = signatures(spark, lines + lines[::-1]).drop("node").collect()
+    assert rows == rows[::-1]
+    assert meetings(spark, lines + lines[::-1]) == {(n, 13 - n) for n in (1, 3, 4, 6)}
 
 
 def test_a_text_of_very_many_short_lines_is_hashed(spark):
-    blocks = simhashes(spark, ["a", "b c"] * 30_000)
-    assert len(blocks) == 60_000 and len(np.unique(blocks, axis=0)) == 2
+    rows = signatures(spark, ["a", "b c"] * 30_000).drop("node").collect()
+    assert len(rows) == 60_000 and len(set(rows)) == 2
+
+
+def test_copies_go_down_to_the_threshold_and_stay_below_it(spark):
+    chance, lines = random.Random(3), []
+    for seed, words in enumerate([*range(4, 60), 80, 100, 150, 200, 400]):
+        line, other = prose(seed, words), prose(1000 + seed, words)
+        lines += [line, reworded_to_the_limit(line, chance)[0]]
+        lines += [other, reworded_to_the_limit(other, chance)[1]]
+        lines.append(form_by_hand(with_typos(line, len(line) * 15 // 100, chance)))
+    looping = " ".join([prose(2000, 3)] * 30)
+    lines += [looping, reworded_to_the_limit(looping, chance)[0]]
+
+    pairs = combinations([line for line in lines if len(line) >= 20], 2)
+    groups = connected(lines, (pair for pair in pairs if alike_by_distance(*pair)))
+    firsts = {min(map(lines.index, group)) for group in groups.values()}
+    expected = [(n, line if n in firsts else "") for n, line in enumerate(lines)]
+    result = dedup_lines(documents(spark, enumerate(lines)))
+    assert 170 < len(firsts) < 200
+    assert_same_rows(result.select("doc_id", "text"), expected)
 
 
 def test_removed_lines_are_those_of_comparing_all_pairs(spark):
@@ -88,12 +143,10 @@ def test_removed_lines_are_those_of_comparing_all_pairs(spark):
     texts = ["\n".join(chance.choices(pool, k=8)) for _ in range(60)]
 
     forms = sorted({form_by_hand(line) for text in texts for line in text.split("\n")} - {""})
-    blocks = dict(zip(forms, simhashes(spark, forms)))
     links = [
         (one, other)
         for one, other in combinations([form for form in forms if len(form) >= 20], 2)
-        if (blocks[one] == blocks[other]).any()
-        and 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+        if 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
     ]
     groups, seen, expected = connected(forms, links), set(), []
     for doc_id, text in enumerate(texts):
