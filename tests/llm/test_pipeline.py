@@ -1,5 +1,6 @@
 """Every stage's decisions take effect, and all queries and stages bear empty and odd tables."""
 
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from gavelmart.llm.corpus import DOCUMENTS
 from gavelmart.llm.fingerprints import with_fingerprint
 from gavelmart.sources.scratch import materialize
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, write_documents
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 JOBS = [
     queries.quality_rules,
@@ -47,6 +48,19 @@ def test_each_stage_works_on_what_the_one_before_kept(spark):
     assert encoded == mixed
 
 
+def test_a_copy_with_some_changed_words_in_each_long_line_loses_all_those_lines(spark):
+    chance, lines, copies = random.Random(0), [prose(n, 60) for n in range(40)], []
+    # The changed copies are made up for this test.
+    for n, line in enumerate(lines):
+        words = line.split()
+        for at in chance.sample(range(len(words)), 2 + n % 4):
+            words[at] = prose(chance.randrange(100, 10**6), 1)
+        copies.append(" ".join(words))
+    texts = ["\n".join(some) for some in (lines, copies[:20], [*copies[20:], prose(99)])]
+    result = corpus_pipeline.remove_repeated_lines(spark, documents(spark, enumerate(texts)), "")
+    assert_same_rows(result.select("doc_id", "text"), [(0, texts[0]), (2, prose(99))])
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     labels = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}).empty_table()
