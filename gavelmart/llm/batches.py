@@ -35,7 +35,7 @@ def map_texts(
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(function, _slices(texts, slice_bytes))
+            yield from map(function, slices(texts, slice_bytes))
 
     return F.arrow_udf(over_slices, schema)(F.make_valid_utf8(or_empty(text)))
 
@@ -124,7 +124,8 @@ def records(**fields: Iterable) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, about `size` bytes at a time."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     starts = np.flatnonzero(run_starts(ends // size))[1:]
     for start, stop in pairwise([0, *starts.tolist(), len(texts)]):

@@ -2,10 +2,14 @@
 
 Lines or paragraphs are normalised and hashed, equal digests are grouped over the whole corpus, and
 all but the earliest occurrence are cut out. That alone would miss a passage pasted into the middle
-of a line. So some runs of words are units too. They start at words chosen by their content
-(winnowing: Schleimer, Wilkerson and Aiken, 2003), which every copy of a passage chooses alike.
+of a line, so every run of `min_words` is compared too.
+
+To save a row for each word, a run chooses a core by its content (winnowing: Schleimer, Wilkerson
+and Aiken, 2003), and the neighbouring runs with one core form one unit, a stretch. Equal runs have
+equal cores. So runs need hashing one by one only where stretches with equal cores differ.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Literal
@@ -24,7 +28,8 @@ from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize
 
 _DIGEST = ("high", "low")
-_UNITS = "array<struct<word: int, words: int, start: int, length: int, high: long, low: int>>"
+_PLACE = (*KEY, "word", "words")
+_UNITS = "array<struct<word: int, words: int, start: int, length: int, high: long, low: long>>"
 _BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 
 
@@ -35,8 +40,9 @@ class Passages:
     Repeated units that touch or overlap form one span, which is removed if it has `min_words`.
     Shorter repeats, such as a heading, are ordinary language and stay.
 
-    A repeated passage of `sure_words` is always found, wherever in a line it lies; at either end,
-    up to `sure_words - min_words` of its words may stay. With None, only whole units are compared.
+    A repeated passage of `min_words` is removed whole, wherever in a line it lies. Its runs are
+    hashed in stretches of at most `sure_words`, a number that bears on the cost but not on the
+    result. With None, only whole lines or paragraphs are compared.
     """
 
     unit: Literal["line", "paragraph"] = "line"
@@ -87,9 +93,11 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     # Most units are unique. Counting bare digests sets them aside at the least cost.
     repeated = materialize(units.groupBy("high").count().where(F.col("count") > 1).select("high"))
     rivals = materialize(sieved_lookup(units, repeated, ["high"]))
-    rank = F.struct(*KEY, "word")
-    keepers = rivals.groupBy(*_DIGEST).agg(F.min(rank).alias("keeper"))
-    repeats = lookup(rivals, keepers, _DIGEST).where(rank != F.col("keeper"))
+    keepers = materialize(_keepers(rivals))
+    repeats = _repeats(rivals, keepers)
+    if passages.sure_words is not None:
+        runs = materialize(_disputed_runs(docs, keepers, passages))
+        repeats = repeats.unionByName(_repeats(runs, _keepers(runs)))
 
     in_text = Window.partitionBy(*KEY).orderBy("word")
     next_word = F.col("word") + F.col("words")
@@ -109,48 +117,106 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     )
 
 
+def _keepers(units: DataFrame) -> DataFrame:
+    """The earliest unit with each digest, as its `keeper`."""
+    return units.groupBy(*_DIGEST).agg(F.min(F.struct(*_PLACE)).alias("keeper"))
+
+
+def _repeats(units: DataFrame, keepers: DataFrame) -> DataFrame:
+    return lookup(units, keepers, _DIGEST).where(F.struct(*_PLACE) != F.col("keeper"))
+
+
+def _disputed_runs(docs: DataFrame, keepers: DataFrame, passages: Passages) -> DataFrame:
+    """A unit for every run of each kept stretch that has its core in common with another one."""
+    stretches = keepers.select("high", "keeper.*").where(F.col("words") >= passages.min_words)
+    cores = materialize(stretches.groupBy("high").count().where(F.col("count") > 1).select("high"))
+    disputed = materialize(
+        sieved_lookup(stretches, cores, ["high"])
+        .groupBy(*KEY)
+        .agg(F.collect_list(F.struct("word", "words")).alias("stretches"))
+    )
+
+    @F.arrow_udf(_UNITS)
+    def runs(batches_of: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, wanted in batches_of:
+            for some in batches.slices(texts):
+                yield _runs(passages, some, wanted[: len(some)])
+                wanted = wanted[len(some) :]
+
+    texts = sieved_lookup(docs.select(*document_key(), "text"), disputed, KEY)
+    return texts.select(*KEY, F.inline(runs(F.make_valid_utf8("text"), "stretches")))
+
+
 def _units(passages: Passages, texts: pa.Array) -> pa.Array:
-    """Each text's units: first `word` and `words`, `start` and `length` in code points, digest."""
-    words = Words.of(texts)
-    hashes = words.hashes(lambda entries: pc.utf8_lower(pc.utf8_normalize(entries, "NFKC")))
-    codes = batches.code_points(texts)
-    is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
-    word_starts, word_ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
-
-    breaks = np.diff(np.searchsorted(np.flatnonzero(codes == ord("\n")), word_starts), prepend=0)
-    opens = (breaks >= _BREAKS_BETWEEN[passages.unit]) | batches.run_starts(words.owners)
+    """Each text's lines or paragraphs and its stretches. A stretch's `high` is that of its core."""
+    layout = _Layout(texts)
+    newlines = np.flatnonzero(layout.codes == ord("\n"))
+    breaks = np.diff(np.searchsorted(newlines, layout.starts), prepend=0)
+    opens = (breaks >= _BREAKS_BETWEEN[passages.unit]) | batches.run_starts(layout.words.owners)
     firsts = np.flatnonzero(opens)
-    sizes = np.diff(firsts, append=len(hashes))
+    sizes = np.diff(firsts, append=len(layout.hashes))
+    units = [firsts, sizes, *layout.digests(firsts, sizes)]
     if passages.sure_words is not None:
-        anchors = _anchors(hashes, words.remaining, passages)
-        firsts = np.append(firsts, anchors)
-        sizes = np.append(sizes, np.full(len(anchors), passages.min_words))
-    in_order = np.argsort(firsts, kind="stable")
-    firsts, sizes = firsts[in_order], sizes[in_order]
-
-    owners = words.owners[firsts]
-    text_starts = batches.offsets_of(pc.utf8_length(texts).to_numpy() + 1)
-    digests = batches.span_digests(hashes, firsts, firsts + sizes)
-    units = batches.records(
-        word=(firsts - words.offsets[owners]).astype(np.int32),
-        words=sizes.astype(np.int32),
-        start=(word_starts[firsts] - text_starts[owners]).astype(np.int32),
-        length=(word_ends[firsts + sizes - 1] - word_starts[firsts]).astype(np.int32),
-        high=digests["high"],
-        low=digests["low"].astype(np.int32),
-    )
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.offsets), units)
+        units = list(map(np.append, units, _stretches(layout, passages)))
+    return layout.units(*units)
 
 
-def _anchors(hashes: np.ndarray, remaining: np.ndarray, passages: Passages) -> np.ndarray:
-    """Where runs of `min_words` start, so that any `sure_words` hold one that their words decide.
+def _stretches(layout: "_Layout", passages: Passages) -> tuple[np.ndarray, ...]:
+    """The first word, size, core's digest and own digest of the stretches, which hold all runs.
 
-    Among the possible starts, the one whose first and last word have the least hash is chosen.
+    Among a run's possible cores, the one whose first and last word have the least hash is chosen.
     """
-    choices = passages.sure_words - passages.min_words + 1
-    windows = np.flatnonzero(remaining >= passages.sure_words)
-    draws = batches.scramble(batches.scramble(hashes) + np.roll(hashes, 1 - passages.min_words))
+    hashes = layout.hashes
+    choices = min(passages.sure_words - passages.min_words + 1, passages.min_words // 2)
+    core_words = passages.min_words - choices + 1
+    runs = np.flatnonzero(layout.words.remaining >= passages.min_words)
+    draws = batches.scramble(batches.scramble(hashes) + np.roll(hashes, 1 - core_words))
     placed = draws >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64)
     least = reduce(np.minimum, (np.roll(placed, -step) for step in range(choices)))
-    anchors = least[windows].astype(np.uint32).astype(np.int64)
-    return anchors[batches.run_starts(anchors)]
+    cores = least[runs].astype(np.uint32).astype(np.int64)
+    opening = np.flatnonzero(batches.run_starts(cores))
+    firsts, sizes = runs[opening], np.diff(opening, append=len(runs)) + passages.min_words - 1
+    of_cores = layout.digests(cores[opening], core_words)[0]
+    return firsts, sizes, of_cores, layout.digests(firsts, sizes)[1]
+
+
+def _runs(passages: Passages, texts: pa.Array, stretches: pa.Array) -> pa.Array:
+    """Each text's runs of `min_words` that lie in one of its `stretches`."""
+    layout = _Layout(texts)
+    starts, sizes = (field.to_numpy() for field in stretches.flatten().flatten())
+    origins = np.repeat(layout.words.offsets[:-1], stretches.value_lengths().to_numpy())
+    counts = sizes - passages.min_words + 1
+    offsets = batches.offsets_of(counts)
+    firsts = np.repeat(origins + starts - offsets[:-1], counts) + np.arange(offsets[-1])
+    sizes = np.full(len(firsts), passages.min_words)
+    return layout.units(firsts, sizes, *layout.digests(firsts, sizes))
+
+
+class _Layout:
+    """The `words` of some texts, their `hashes`, and their `starts` and `ends` in the `codes`."""
+
+    def __init__(self, texts: pa.Array):
+        self.words = Words.of(texts)
+        self.hashes = self.words.hashes(lambda some: pc.utf8_lower(pc.utf8_normalize(some, "NFKC")))
+        self.codes = codes = batches.code_points(texts)
+        is_space = (codes == ord(" ")) | ((codes >= ord("\t")) & (codes <= ord("\r")))
+        self.starts, self.ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T
+        self._text_starts = batches.offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+
+    def digests(self, firsts: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, ...]:
+        """The two halves of the digest of so many words from each of the `firsts`."""
+        return tuple(batches.span_digests(self.hashes, firsts, firsts + sizes).values())
+
+    def units(self, firsts: np.ndarray, sizes: np.ndarray, *digest: np.ndarray) -> pa.Array:
+        """Each text's units: first `word`, `words`, `start` and `length` in code points, digest."""
+        in_order = np.argsort(firsts, kind="stable")
+        firsts, sizes = firsts[in_order], sizes[in_order]
+        owners = self.words.owners[firsts]
+        units = batches.records(
+            word=(firsts - self.words.offsets[owners]).astype(np.int32),
+            words=sizes.astype(np.int32),
+            start=(self.starts[firsts] - self._text_starts[owners]).astype(np.int32),
+            length=(self.ends[firsts + sizes - 1] - self.starts[firsts]).astype(np.int32),
+            **{name: half[in_order] for name, half in zip(_DIGEST, digest)},
+        )
+        return pa.ListArray.from_arrays(np.searchsorted(firsts, self.words.offsets), units)

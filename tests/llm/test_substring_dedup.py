@@ -45,7 +45,25 @@ def test_a_passage_of_fifty_words_is_found_in_the_middle_of_any_line(spark):
     assert remaining[:40] == some[:40]
     for (before, after), text in zip(hosts[40:], remaining[40:]):
         assert text.startswith(before) and text.endswith(after)
-        assert len(words_of(text[len(before) : -len(after)])) <= 20
+        assert not words_of(text[len(before) : -len(after)])
+
+
+def test_just_the_words_in_a_repeated_run_of_forty_go(spark):
+    chance, source = random.Random(4), words_of(prose(1, 1500))
+    some = [" ".join([prose(2, 7)] * 20)]
+    for n in range(150):
+        at = chance.randrange(1400)
+        pasted = source[at : at + chance.choice([39, 40, 41, 45, 49, 50, 90])]
+        some.append(" ".join([prose(100 + n, n % 13), *pasted, prose(300 + n, 1 + n % 7)]))
+    seen, expected = set(), []
+    for words in map(words_of, some):
+        gone = set()
+        for at in range(len(words) - 39):
+            if (run := tuple(words[at : at + 40])) in seen:
+                gone.update(range(at, at + 40))
+            seen.add(run)
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+    assert list(map(words_of, cleaned(spark, some))) == expected
 
 
 def test_short_repeats_stay_but_copies_and_runs_of_known_lines_go(spark):
