@@ -14,11 +14,15 @@ T = TypeVar("T")
 # Without this, Spark starts a task for every single file that a micro-batch has to look up.
 MANY_SMALL_FILES = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 
+# An Arrow batch is held several times over outside the JVM's heap, which Spark's 64 MB strains.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Results never depend on these settings, only speed and memory.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     **MANY_SMALL_FILES,
+    **SMALL_BATCHES,
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -37,6 +41,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session the recommended limit on its Arrow batches, unless it has one of its own."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Session settings that last for a block."""
