@@ -1,5 +1,6 @@
 """Array helpers for the steps that look at every word or character of the texts in a task."""
 
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -8,15 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gavelmart.llm.expressions import or_empty
 
 # Working arrays are many times the size of their text, so a batch is taken in slices.
 _SLICE_BYTES = 2**19
-# A batch is held several times over outside the JVM's heap, which Spark's 64 MB would strain.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def map_texts(
@@ -25,13 +24,7 @@ def map_texts(
     text: Column,
     slice_bytes: int = _SLICE_BYTES,
 ) -> Column:
-    """One value for each text, from a function on small Arrow arrays of texts without nulls.
-
-    A session that doesn't limit the bytes of its Arrow batches is given a low limit.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    """One value for each text, from a function on small Arrow arrays of texts without nulls."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -87,6 +80,23 @@ def code_points(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32)
 
 
+def folded(codes: np.ndarray) -> np.ndarray:
+    """Letters, marks and digits in lower case, and a space for every other character."""
+    table = np.zeros(codes.max() + 1, np.uint32)
+    table[codes] = ord(" ")
+    for code in np.flatnonzero(table).tolist():
+        if unicodedata.category(chr(code))[0] in "LMN":
+            table[code] = ord(chr(code).lower()[0])
+    return table.take(codes)
+
+
+def folded_texts(texts: pa.Array) -> pa.Array:
+    """The texts with their characters `folded`, each still in its place."""
+    codes = folded(code_points(texts))
+    codes[offsets_of(pc.utf8_length(texts).to_numpy() + 1)[1:] - 1] = ord("\n")
+    return pa.array(codes[:-1].tobytes().decode("utf-32-le").split("\n"), pa.string())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of these lengths begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -34,6 +34,11 @@ def load_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def load_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `conversations` of a folder: the `role` and `text` of each `conv_id` and `turn`."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def document_key(*others: Column) -> list[Column]:
     """The `KEY` columns, which are never null, identify a document and give its rank.
 

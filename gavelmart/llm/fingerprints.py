@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelmart.functions.arrays import count_below, long_array
 from gavelmart.llm.corpus import unused_name
-from gavelmart.llm.expressions import count_below, let, long_array, matches
+from gavelmart.llm.expressions import let, matches
 
 # Chinese and Japanese are written without spaces, so each of their characters counts as a word.
 WORDS = r"[^\s\x{2E80}-\x{9FFF}]+|\S"

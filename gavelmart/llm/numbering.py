@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.llm.expressions import long_array
+from gavelmart.functions.arrays import long_array
 from gavelmart.sources.scratch import distill
 
 # `monotonically_increasing_id` puts the partition's number above this many bits of row number.

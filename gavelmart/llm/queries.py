@@ -1,6 +1,9 @@
-"""The corpus operators with their usual settings, each on the `documents` of a folder of tables."""
+"""The corpus operators with their usual settings, each on a folder of tables.
 
-from pyspark.sql import DataFrame, SparkSession
+A job that passes texts to Python first calls `prefer_small_batches` on the session it is given.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.llm.corpus import load_documents, load_labels
@@ -9,11 +12,14 @@ from gavelmart.llm.jaccard_join import Similarity, similar_groups
 from gavelmart.llm.license_scan import scan_licenses
 from gavelmart.llm.line_dedup import dedup_lines
 from gavelmart.llm.mixing import Mixture, plan_mix
+from gavelmart.llm.personal_data import KINDS
 from gavelmart.llm.quality_classifier import score_quality, train_classifier
 from gavelmart.llm.quality_rules import judge_documents
+from gavelmart.llm.sanitising import find_private_spans
 from gavelmart.llm.sharding import assign_shards
 from gavelmart.llm.substring_dedup import dedup_passages
 from gavelmart.llm.tokenization import WordTokenizer, round_trip_documents
+from gavelmart.session import prefer_small_batches
 from gavelmart.sources.scratch import materialize
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), volume=1.5, max_copies=2)
@@ -25,6 +31,7 @@ _PASS_MARK = 0.3
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether its own rules and its source's record let it stay."""
+    prefer_small_batches(spark)
     return judge_documents(load_documents(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "host", "host_failure_rate", "host_rejected"),
@@ -60,6 +67,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one exactly or nearly."""
+    prefer_small_batches(spark)
     return dedup_lines(load_documents(spark, data_dir)).select(
         "doc_id",
         "text",
@@ -70,6 +78,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learnt without the labels of a held-out fifth."""
+    prefer_small_batches(spark)
     docs, labels = load_documents(spark, data_dir), load_labels(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS).eqNullSafe(0)
     return score_quality(docs, train_classifier(docs, labels.where(~held_out))).select(
@@ -82,11 +91,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links between those that share 90% of their 3-word shingles."""
+    prefer_small_batches(spark)
     return similar_groups(load_documents(spark, data_dir), Similarity(width=3, min_percent=90))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the long passages that occur earlier, and where those stood."""
+    prefer_small_batches(spark)
     spans = F.col("removed_spans")
     cut = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return dedup_passages(load_documents(spark, data_dir)).select(
@@ -96,6 +107,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's tokens, with checksums of their ids and of their decoding."""
+    prefer_small_batches(spark)
     tokenizer = WordTokenizer.load(TOKENIZER_FILE)
     return round_trip_documents(load_documents(spark, data_dir), tokenizer).select(
         "doc_id",
@@ -119,3 +131,25 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         F.size("blocks").cast("long").alias("n_block_matches"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has personal data, and terms that would give that away."""
+    prefer_small_batches(spark)
+    spans = F.col("private_spans")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    def listed(some: Column) -> Column:
+        places = F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(places, ",")
+
+    return find_private_spans(load_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.size(of_kinds("term")).cast("long").alias("n_terms"),
+    )

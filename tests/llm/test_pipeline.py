@@ -19,10 +19,13 @@ JOBS = [
     queries.quality_rules,
     queries.source_mix,
     queries.shuffled_shards,
+    queries.line_dedup,
     queries.quality_scores,
+    queries.jaccard_groups,
     queries.substring_dedup,
     queries.bpe_round_trip,
     queries.license_scan,
+    queries.personal_data,
     corpus_pipeline.run,
 ]
 
