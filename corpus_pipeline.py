@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-`documents`, so other columns are dropped, and an empty table passes through as an empty one.
+`documents`, so other columns are dropped, and an empty table passes through as an empty one. A stage
+that hands texts to Python first calls `prefer_small_batches` on the session.
 """
 
 from functools import partial
@@ -16,11 +17,13 @@ from gavelmart.llm.mixing import mix_sources
 from gavelmart.llm.quality_rules import keep_passing
 from gavelmart.llm.queries import TOKENIZER_FILE, TRAINING_MIXTURE
 from gavelmart.llm.tokenization import WordTokenizer, round_trip_documents
+from gavelmart.session import prefer_small_batches
 from gavelmart.sources.scratch import distill
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null and empty ones too, and those of bad sources."""
+    prefer_small_batches(spark)
     return keep_passing(docs.select(DOCUMENTS.names))
 
 
@@ -29,6 +32,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that had no words stays. Repeated rows are one document, and all keep its lines.
     """
+    prefer_small_batches(spark)
     cleaned = dedup_lines(docs.select(DOCUMENTS.names))
     stays = (F.size("removed_lines") == 0) | F.col("text").rlike(WORD)
     return cleaned.where(stays).select(DOCUMENTS.names)
@@ -39,6 +43,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document without words is a group of its own.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs.select(DOCUMENTS.names))
 
 
@@ -52,6 +57,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of every row, none for a null text, and a checksum of their decoding."""
+    prefer_small_batches(spark)
     tokenizer = WordTokenizer.load(TOKENIZER_FILE)
     return round_trip_documents(docs.select(DOCUMENTS.names), tokenizer).select(
         "doc_id",
