@@ -1,103 +1,131 @@
-"""Testing two texts for a small Levenshtein distance, at a cost that very long lines can bear."""
+"""Testing many pairs of texts at once for a small Levenshtein distance.
 
-import math
-from functools import lru_cache
-from itertools import product
+Only a band of diagonals of the distance table is computed, a column at a time as two bit vectors
+(Myers, 1999; Hyyrö, 2003). The bands of all pairs lie side by side in one long integer, so that a
+step advances them together. A narrow band is tried first, since near copies stay in step.
+"""
 
 import numpy as np
-
-# Longer texts are first compared in pieces of this many characters.
-_PIECE = 2000
-# How many words to skip in either text, the fewest first, in looking where they agree again.
-_SKIPS = sorted(product(range(4), repeat=2), key=sum)[1:]
-_RUN_FACTORS = np.array([0x9E3779B1, 0x85EBCA77], np.uint32)
-
-
-def are_alike(one: str, other: str, min_percent: int) -> bool:
-    """Whether at least `min_percent` of the longer text's length needs no edit."""
-    allowed = max(len(one), len(other)) * (100 - min_percent) // 100
-    if abs(len(one) - len(other)) > allowed:
-        return False
-    # An edit destroys at most four runs of four characters, which bounds the distance from below.
-    if _unmatched_runs(one, other) > 4 * allowed:
-        return False
-    if _suffice_word_by_word(allowed, one, other):
-        return True
-    # Equal starts and ends take no edits, and the distance is the same read backwards.
-    for _ in range(2):
-        same = _common_start(one, other)
-        one, other = one[same:][::-1], other[same:][::-1]
-    longest = max(len(one), len(other))
-    if longest <= allowed:
-        return True
-    # Editing piece by piece is one way to edit the whole, which bounds its distance from above.
-    count = math.ceil(longest / _PIECE)
-    if count > 1 and sum(map(edit_distance, _pieces(one, count), _pieces(other, count))) <= allowed:
-        return True
-    return edit_distance(one, other) <= allowed
-
-
-def edit_distance(one: str, other: str) -> int:
-    """The Levenshtein distance, with a column of its table as two bit vectors (Myers, 1999)."""
-    places: dict[str, int] = {}
-    for at, character in enumerate(one):
-        places[character] = places.get(character, 0) | 1 << at
-    everywhere = (1 << len(one)) - 1
-    rises, falls = everywhere, 0
-    for character in other:
-        free = places.get(character, 0) | falls
-        level = ((free & rises) + rises) ^ rises | free
-        grows = (falls | (level | rises) ^ everywhere) << 1 | 1
-        shrinks = (level & rises) << 1
-        rises, falls = (shrinks | ~(level | grows)) & everywhere, level & grows & everywhere
-    return len(other) + rises.bit_count() - falls.bit_count()
-
-
-def _common_start(one: str, other: str) -> int:
-    known, most = 0, min(len(one), len(other))
-    while known < most:
-        middle = (known + most + 1) // 2
-        if one[known:middle] == other[known:middle]:
-            known = middle
-        else:
-            most = middle - 1
-    return known
-
-
-def _unmatched_runs(one: str, other: str) -> int:
-    """At least so many runs of four characters of the longer text have no partner in the other."""
-    bits = min((8 * len(one) + 1).bit_length(), 20)
-    counts = np.bincount(_run_hashes(one) >> 32 - bits, minlength=1 << bits)
-    counts -= np.bincount(_run_hashes(other) >> 32 - bits, minlength=1 << bits)
-    return int(np.abs(counts).sum() + abs(counts.sum())) // 2
-
-
-@lru_cache(maxsize=4)
-def _run_hashes(text: str) -> np.ndarray:
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    twos = codes[:-1] * _RUN_FACTORS[0] + codes[1:]
-    return (twos[:-2] * _RUN_FACTORS[1] + twos[2:]) * _RUN_FACTORS[0]
-
-
-def _suffice_word_by_word(edits: int, one: str, other: str) -> bool:
-    """Whether so many edits are enough even if every word that differs is rewritten as a whole."""
-    ours, theirs = one.split(" "), other.split(" ")
-    at = place = 0
-    while edits >= 0 and at < len(ours) and place < len(theirs):
-        few = some = 1
-        if ours[at] != theirs[place]:
-            for own, their in _SKIPS:
-                if ours[at + own : at + own + 2] == theirs[place + their : place + their + 2]:
-                    few, some = own, their
-                    break
-            edits -= max(_spaced(ours[at : at + few]), _spaced(theirs[place : place + some]))
-        at, place = at + few, place + some
-    return max(_spaced(ours[at:]), _spaced(theirs[place:])) <= edits
-
-
-def _spaced(words: list[str]) -> int:
-    return sum(map(len, words)) + len(words)
-
-
-def _pieces(text: str, count: int) -> list[str]:
-    return [text[len(text) * at // count : len(text) * (at + 1) // count] for at in range(count)]
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
+
+from gavelmart.llm.batches import code_points, offsets_of, run_starts
+
+# The diagonals first tried beyond those that the lengths call for, and the factor on each retry.
+_FIRST_SLACK, _WIDENING = 160, 8
+_BITS_AT_ONCE, _CHARACTERS_AT_ONCE = 2**15, 2**19
+# Matches are counted in so many bits, and read off before those overflow.
+_COUNTER_BITS = 7
+_TALLY_BITS = 11
+
+
+def allowed_edits(length: int | np.ndarray, min_percent: int) -> int | np.ndarray:
+    """How many edits leave a text of this length alike to one that is no longer."""
+    return length * (100 - min_percent) // 100
+
+
+class Texts:
+    """Some texts, of which pairs are named by two arrays of indices."""
+
+    def __init__(self, texts: pa.Array):
+        codes = code_points(texts)
+        self._outside = int(codes.max(initial=0)) + 1
+        self._codes = codes.astype(np.min_scalar_type(self._outside + 1))
+        self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
+        self._starts = offsets_of(self.lengths + 1)
+
+    def are_alike(self, ones: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
+        """For each pair, whether `min_percent` or more of the greater length needs no edit."""
+        is_swapped = self.lengths[ones] < self.lengths[others]
+        longer, shorter = np.where(is_swapped, others, ones), np.where(is_swapped, ones, others)
+        allowed = allowed_edits(self.lengths[longer], min_percent)
+        growth = self.lengths[longer] - self.lengths[shorter]
+        is_alike, slack = np.zeros(len(ones), bool), _FIRST_SLACK
+        undecided = np.flatnonzero(growth <= allowed)
+        while len(undecided):
+            widths = np.minimum(allowed, growth + slack) + 1
+            for some in _batches(undecided, self.lengths[longer], widths):
+                pairs, width = (longer[some], shorter[some]), int(widths[some].max())
+                is_alike[some] = self._within_band(*pairs, allowed[some], width)
+            undecided = undecided[(~is_alike & (widths <= allowed))[undecided]]
+            slack *= _WIDENING
+        return is_alike
+
+    def may_be_alike(self, ones: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
+        """A quick test that no alike pair fails: an edit changes at most six counts of triples."""
+        codes, factor = self._codes.astype(np.uint32), np.uint32(0x9E3779B1)
+        triples = ((codes * factor + np.roll(codes, -1)) * factor + np.roll(codes, -2)) * factor
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths + 1)
+        cells = owners << _TALLY_BITS | triples >> 32 - _TALLY_BITS
+        # Counts wrap around, which can only make two of them look closer.
+        tallies = np.zeros((len(self.lengths), 2**_TALLY_BITS), np.int8)
+        is_whole = np.arange(len(codes)) + 3 < self._starts[1:][owners]
+        np.add.at(tallies.ravel(), cells[is_whole], np.int8(1))
+
+        changes = np.empty(len(ones), np.int64)
+        for start in range(0, len(ones), 128):
+            some = slice(start, start + 128)
+            apart = np.abs(tallies[ones[some]] - tallies[others[some]])
+            changes[some] = apart.view(np.uint8).sum(1, np.uint32)
+        longest = np.maximum(self.lengths[ones], self.lengths[others])
+        return changes <= 6 * allowed_edits(longest, min_percent)
+
+    def _within_band(
+        self, longer: np.ndarray, shorter: np.ndarray, allowed: np.ndarray, width: int
+    ) -> np.ndarray:
+        """Whether the `allowed` edits suffice on `width` or more diagonals.
+
+        The distance never falls along the diagonal that ends in the table's last cell. It is
+        followed there, until it is too great for all pairs.
+        """
+        lane = max(width // 8 + 1, 3) * 8
+        distance = self.lengths[longer] - self.lengths[shorter]
+        above, steps = (lane - 2 - distance) // 2, int(self.lengths[shorter].max())
+        rows = sliding_window_view(self._padded(longer, above, steps + lane), lane, axis=1)
+        columns = self._padded(shorter, np.zeros_like(above), steps)
+
+        # The last bit of each lane stays clear, to take a carry.
+        bits, last = np.arange(lane), above + distance
+        band = _as_integer(np.tile(bits < lane - 1, len(longer)))
+        falls, followed = _as_integer(bits < above[:, None]), _as_integer(bits == last[:, None])
+        rises = band ^ falls
+        counters = (np.arange(len(longer)) * lane + last)[:, None] + np.arange(_COUNTER_BITS)
+        for start in range(0, steps, 2**_COUNTER_BITS - 1):
+            some = slice(start, min(start + 2**_COUNTER_BITS - 1, steps))
+            equal = np.packbits(rows[:, some] == columns[:, some, None], bitorder="little")
+            matches = 0
+            for column in equal.reshape(len(longer), -1, lane // 8).transpose(1, 0, 2).copy():
+                free = int.from_bytes(column, "little") | falls
+                level = (((free & rises) + rises) ^ rises | free) & band
+                grows, below = falls | (level | rises) ^ band, level >> 1 & band
+                rises, falls = level & rises | (below | grows) ^ band, below & grows
+                matches += level & followed
+            counted = matches.to_bytes(len(longer) * lane // 8 + 1, "little")
+            digits = np.unpackbits(np.frombuffer(counted, np.uint8), bitorder="little")[counters]
+            distance = distance + some.stop - start - digits @ 2 ** np.arange(_COUNTER_BITS)
+            if (distance > allowed).all():
+                break
+        return distance <= allowed
+
+    def _padded(self, chosen: np.ndarray, before: np.ndarray, size: int) -> np.ndarray:
+        """A row for each text. What is put before it matches nothing; what follows, only itself."""
+        places = np.arange(size) - before[:, None]
+        rows = self._codes.take(self._starts[chosen, None] + places, mode="clip")
+        rows[places < 0] = self._outside + 1
+        rows[places >= self.lengths[chosen, None]] = self._outside
+        return rows
+
+
+def _batches(pairs: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
+    """The pairs in small batches of similar lengths."""
+    pairs, batches = pairs[np.argsort(lengths[pairs])], []
+    classes = np.floor(4 * np.log2(lengths[pairs] + 32))
+    for some in np.split(pairs, np.flatnonzero(run_starts(classes))[1:]):
+        load = max(widths[some].sum() // _BITS_AT_ONCE, lengths[some].sum() // _CHARACTERS_AT_ONCE)
+        batches += np.array_split(some, min(load + 1, len(some)))
+    return batches
+
+
+def _as_integer(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")

@@ -1,23 +1,26 @@
 """Removing the lines that repeat an earlier line of the corpus, exactly or with small changes.
 
-Lines with one normal form are collapsed first. The distinct ones meet on short runs of characters,
-sized to outlast as many edits as are allowed (see `line_seeds`). Pairs are verified by edit
-distance, and of each connected group only the earliest occurrence stays.
+Lines with one normal form are collapsed first. The distinct ones meet on the blocks of their
+SimHash signatures, pairs are verified by edit distance, and of each connected group only the
+earliest occurrence stays.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gavelmart.llm import simhash
 from gavelmart.llm.corpus import KEY, apply_findings, document_key, recounted
-from gavelmart.llm.edit_distance import are_alike
+from gavelmart.llm.edit_distance import Texts
 from gavelmart.llm.expressions import let
-from gavelmart.llm.line_seeds import may_be_alike, seed_buckets
-from gavelmart.llm.line_signatures import TALLIES, line_digests, line_signatures
+from gavelmart.llm.line_forms import line_digests, line_forms
+from gavelmart.llm.line_tiles import links_across
 from gavelmart.llm.links import Candidates
+from gavelmart.llm.shared_keys import shared_buckets
 from gavelmart.llm.sieve import sieved_lookup
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize
@@ -28,14 +31,24 @@ _DIGEST = ("high", "low")
 
 @dataclass(frozen=True)
 class LineLikeness:
-    """Lines that share a seed link if their normal forms have an edit similarity of `min_percent`.
+    """Two lines link if they are alike and share one of their `simhash.line_keys`.
 
-    That is one minus their edit distance over the greater length. In a line of fewer than
-    `min_fuzzy_length` characters one edit changes the meaning, so it links only with equal ones.
+    They are alike if their normal forms have an edit similarity of `min_percent`, which is one
+    minus their edit distance over the greater length. Every pair that links is found.
+
+    Alike lines under 20 characters always share a key. Longer ones do so by a chance that is above
+    90% even right at a threshold of 85%, whether words were changed, added or dropped or single
+    characters replaced. It falls steeply where single characters were added or dropped all over a
+    line, in more than about one place in 20. An `exhaustive` search needs no shared key and misses
+    no alike pair, but its cost grows with the square of the lines.
     """
 
     min_percent: int = 85
-    min_fuzzy_length: int = 20
+    exhaustive: bool = False
+
+    def __post_init__(self):
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
 
 
 def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -64,16 +77,16 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The sorted numbers of the `lines` to remove, for each document that has any."""
     place = F.struct(*_PLACE)
     forms = materialize(
-        texts.select(*KEY, F.inline(line_signatures(F.col("text"))))
+        texts.select(*KEY, F.inline(line_forms(F.col("text"))))
         .groupBy(*_DIGEST)
         .agg(
             F.min(place).alias("first"),
             F.count("*").alias("occurrences"),
-            *(F.first(name).alias(name) for name in ("content", "length", *TALLIES)),
+            *(F.first(name).alias(name) for name in ("content", "length")),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _candidates(forms, likeness).components()
+    components = _components(forms, likeness)
     repeated = materialize(
         forms.join(components, "node", "left")
         .where(F.col("component").isNotNull() | (F.col("occurrences") > 1))
@@ -90,29 +103,39 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     )
 
 
-def _candidates(forms: DataFrame, likeness: LineLikeness) -> Candidates:
-    """The normal forms that share a seed with another one that they may be alike to."""
-    in_buckets = materialize(
-        seed_buckets(forms, likeness.min_percent, likeness.min_fuzzy_length)
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("bucket", "shift")).alias("buckets"))
-    )
-    nodes = materialize(sieved_lookup(forms.drop("first", *_DIGEST), in_buckets, ["node"]))
+def _components(forms: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """A `component` for at least each `node` that links with another one."""
+    percent = likeness.min_percent
+    met = _buckets(forms, likeness).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    lines = materialize(sieved_lookup(forms.drop("first", *_DIGEST), materialize(met), ["node"]))
     # The line that the others are variants of tends to occur most and share most, so it is the hub.
     rarity = -F.col("occurrences") * F.size("buckets")
-    posted = nodes.select("node", rarity.alias("rarity"), "length", *TALLIES, "buckets")
-    traits = F.struct("rarity", "length", *TALLIES, "shift").alias("traits")
+    group, traits = F.col("node").alias("group"), F.struct(rarity, "length").alias("traits")
+
+    def lengths_fit(one: Column, other: Column) -> Column:
+        lengths = one["length"], other["length"]
+        return 100 * F.least(*lengths) >= percent * F.greatest(*lengths)
 
     @F.arrow_udf("boolean")
     def is_link(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(ones.to_pylist(), others.to_pylist())
-        return pa.array([are_alike(*pair, likeness.min_percent) for pair in pairs], pa.bool_())
-
-    group = F.col("node").alias("group")
-    return Candidates(
-        members=nodes.select("node", group),
-        postings=posted.select("*", F.inline("buckets")).select(group, "bucket", traits),
-        may_link=partial(may_be_alike, min_percent=likeness.min_percent),
-        contents=nodes,
+        pairs = np.arange(2 * len(ones)).reshape(2, -1)
+        return pa.array(Texts(pa.concat_arrays([ones, others])).are_alike(*pairs, percent))
+
+    candidates = Candidates(
+        members=lines.select("node", group),
+        postings=lines.select(group, traits, F.explode("buckets").alias("bucket")),
+        may_link=lengths_fit,
+        contents=lines,
         is_link=is_link,
     )
+    return candidates.components(lambda labelled: links_across(lines, labelled, percent))
+
+
+def _buckets(forms: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each `node` under the `bucket`s in which it meets the lines that it may link with."""
+    if likeness.exhaustive:
+        ends = F.ceil(F.col("length") * likeness.min_percent / 100), F.col("length")
+        length_classes = F.sequence(*(F.floor(4 * F.log2(length)) for length in ends))
+        return forms.select("node", F.explode(length_classes).alias("bucket"))
+    keys_of = partial(simhash.line_keys, min_percent=likeness.min_percent)
+    return shared_buckets(forms, keys_of, expected_keys=forms.count() * simhash.TYPICAL_KEYS)

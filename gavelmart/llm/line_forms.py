@@ -1,11 +1,5 @@
-"""The normal form of a line, its digest, and a tally of its characters.
+"""The normal form of a line: its runs of letters, marks and digits, lower-cased, singly spaced."""
 
-The normal form is a line's runs of letters, marks and digits, in lower case and with single spaces
-between. An edit lowers at most one count of the tally and raises at most one, so two tallies give
-a lower bound on the edit distance.
-"""
-
-import unicodedata
 from functools import partial
 
 import numpy as np
@@ -15,15 +9,8 @@ from pyspark.sql import Column
 
 from gavelmart.llm import batches
 
-# Each holds the counts of 16 classes of characters, in four bits and so modulo 16.
-TALLIES = ("tally_0", "tally_1")
-
 _DIGESTS = "line_no: long, high: long, low: long"
-_SIGNATURES = ", ".join(
-    [_DIGESTS, "content: string", *(f"{name}: long" for name in ("length", *TALLIES))]
-)
-_CLASSES = 16 * len(TALLIES)
-_NEWLINE, _SPACE = ord("\n"), ord(" ")
+_FORMS = f"{_DIGESTS}, content: string, length: long"
 
 
 def line_digests(text: Column) -> Column:
@@ -34,9 +21,9 @@ def line_digests(text: Column) -> Column:
     return batches.map_texts(partial(_lines, in_full=False), f"array<struct<{_DIGESTS}>>", text)
 
 
-def line_signatures(text: Column) -> Column:
-    """`line_digests`, with the normal form as `content`, its `length` and its `TALLIES`."""
-    return batches.map_texts(partial(_lines, in_full=True), f"array<struct<{_SIGNATURES}>>", text)
+def line_forms(text: Column) -> Column:
+    """`line_digests`, with the normal form as `content` and its `length`."""
+    return batches.map_texts(partial(_lines, in_full=True), f"array<struct<{_FORMS}>>", text)
 
 
 def _lines(texts: pa.Array, in_full: bool) -> pa.Array:
@@ -53,29 +40,15 @@ def _lines(texts: pa.Array, in_full: bool) -> pa.Array:
         joined = codes.tobytes().decode("utf-32-le")
         forms = [joined[start : end - 1] for start, end in zip(starts.tolist(), ends.tolist())]
         fields |= {"content": pa.array(forms, pa.string()), "length": ends - starts - 1}
-        fields |= zip(TALLIES, _tallies(codes, ends - starts).T)
     return pa.ListArray.from_arrays(borders, batches.records(**fields))
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The normal forms of all lines, with a space after every word, and where each begins."""
     raw = batches.code_points(texts)
-    table = np.zeros(raw.max() + 1, np.uint32)
-    table[raw] = _SPACE
-    for code in np.flatnonzero(table).tolist():
-        if unicodedata.category(chr(code))[0] in "LMN":
-            table[code] = ord(chr(code).lower()[0])
-    codes = table.take(raw)
-    in_word = codes != _SPACE
+    codes = batches.folded(raw)
+    in_word = codes != ord(" ")
     kept = in_word | np.roll(in_word, 1)
-    line_ends = np.flatnonzero(raw == _NEWLINE) + 1
+    line_ends = np.flatnonzero(raw == ord("\n")) + 1
     dropped = np.searchsorted(np.flatnonzero(~kept), line_ends)
     return codes[kept], np.append(0, line_ends - dropped)
-
-
-def _tallies(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A row of `TALLIES` for each of the lines that make up `codes`."""
-    counts = np.zeros(len(sizes) * _CLASSES, np.uint8)
-    cells = np.repeat(np.arange(len(sizes)) * _CLASSES, sizes) + codes % _CLASSES
-    np.add.at(counts, cells, np.uint8(1))
-    return (counts[::2] & 15 | counts[1::2] << 4).view(np.int64).reshape(-1, len(TALLIES))

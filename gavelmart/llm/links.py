@@ -41,8 +41,12 @@ class Candidates:
     contents: DataFrame
     is_link: Callable[[Column, Column], Column]
 
-    def components(self) -> DataFrame:
-        """A `component` for at least each linked `node`, equal just where links connect two."""
+    def components(self, search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """A `component` for at least each linked `node`, equal just where links connect two.
+
+        A `search` replaces the join of all pairs across components. It gets each `node` with its
+        `component` so far, and returns the links between different ones.
+        """
         tried = materialize(self._hub_pairs())
         links = materialize(self._verified(tried))
         labels = distill(links.sparkSession, lambda: connected_components(links))
@@ -52,9 +56,7 @@ class Candidates:
                 "component", F.coalesce("component", "node")
             )
         )
-        both_ways = tried.union(tried.select("target", "source"))
-        rest = self._pairs_across(labelled).join(both_ways, ["source", "target"], "left_anti")
-        bridges = materialize(self._verified(rest))
+        bridges = materialize(search(labelled) if search else self._untried_links(labelled, tried))
         if bridges.isEmpty():
             return labels
         ends = labelled.select("node", "component")
@@ -87,6 +89,11 @@ class Candidates:
         pairs = to_hubs.union(self.members.select("node", "group")).toDF("source", "target")
         return pairs.where(F.col("source") != F.col("target"))
 
+    def _untried_links(self, labelled: DataFrame, tried: DataFrame) -> DataFrame:
+        both_ways = tried.union(tried.select("target", "source"))
+        rest = self._pairs_across(labelled).join(both_ways, ["source", "target"], "left_anti")
+        return self._verified(rest)
+
     def _pairs_across(self, labelled: DataFrame) -> DataFrame:
         """All pairs of members that pass the filters and differ in their `component`.
 

@@ -1,22 +1,28 @@
-"""Line dedup equals a comparison of all pairs, and its seeds outlast the allowed edits."""
+"""Line dedup equals a comparison of all pairs, and its blocks outlast the allowed edits."""
 
 import random
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.llm.edit_distance import are_alike, edit_distance
-from gavelmart.llm.line_dedup import dedup_lines
-from gavelmart.llm.line_seeds import seed_buckets
-from gavelmart.llm.line_signatures import line_signatures
+from gavelmart.llm import line_tiles, queries
+from gavelmart.llm.edit_distance import Texts
+from gavelmart.llm.line_dedup import LineLikeness, dedup_lines
+from gavelmart.llm.line_forms import line_forms
+from gavelmart.llm.shared_keys import shared_buckets
+from gavelmart.llm.simhash import line_keys
+from gavelmart.session import temporary_settings
+from tests.llm import texts as corpus
 from tests.llm.texts import connected, documents, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def distance_by_hand(one: str, other: str) -> int:
@@ -29,23 +35,74 @@ def distance_by_hand(one: str, other: str) -> int:
     return row[-1]
 
 
+def edit_distance(one: str, other: str) -> int:
+    """`distance_by_hand`, with each whole column of its table as two bit vectors."""
+    places: dict[str, int] = {}
+    for at, character in enumerate(one):
+        places[character] = places.get(character, 0) | 1 << at
+    everywhere = (1 << len(one)) - 1
+    rises, falls = everywhere, 0
+    for character in other:
+        free = places.get(character, 0) | falls
+        level = ((free & rises) + rises) ^ rises | free
+        grows = (falls | (level | rises) ^ everywhere) << 1 | 1
+        shrinks = (level & rises) << 1
+        rises, falls = (shrinks | ~(level | grows)) & everywhere, level & grows & everywhere
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
 def form_by_hand(line: str) -> str:
     kept = (each.lower()[0] if unicodedata.category(each)[0] in "LMN" else " " for each in line)
     return " ".join("".join(kept).split())
 
 
-def signatures(spark, lines: list[str]) -> DataFrame:
-    text = spark.createDataFrame([("\n".join(lines),)], "text string").coalesce(1)
-    forms = text.select(F.inline(line_signatures(F.col("text"))))
-    return forms.withColumnRenamed("line_no", "node")
+def are_alike(pairs: list[tuple[str, str]], percent: int) -> list[bool]:
+    """What the operator's tests say of some pairs, having checked that the quick one loses none."""
+    texts = Texts(pa.array([text for pair in pairs for text in pair]))
+    ones, others = np.arange(2 * len(pairs)).reshape(-1, 2).T
+    found = texts.are_alike(ones, others, percent)
+    assert texts.may_be_alike(ones, others, percent)[found].all()
+    return found.tolist()
+
+
+def keys_of(lines: list[str]) -> list[set[int]]:
+    keys = [set() for _ in lines]
+    for owner, key in zip(*(found.tolist() for found in line_keys(pa.array(lines), 85))):
+        keys[owner].add(key)
+    return keys
+
 
+def share_a_key(forms: list[str]) -> list[tuple[str, str]]:
+    """The pairs of lines that have a key in common."""
+    holders = defaultdict(list)
+    for form, keys in zip(forms, keys_of(forms)):
+        for key in keys:
+            holders[key].append(form)
+    return list({pair for some in holders.values() for pair in combinations(some, 2)})
 
-def meetings(spark, lines: list[str]) -> set[tuple[int, int]]:
-    """The numbers of the lines that share a bucket, the lesser first."""
-    buckets = defaultdict(set)
-    for row in seed_buckets(signatures(spark, lines), 85, 20).collect():
-        buckets[row.bucket].add(row.node)
-    return {pair for nodes in buckets.values() for pair in combinations(sorted(nodes), 2)}
+
+def all_pairs(forms: list[str]) -> list[tuple[str, str]]:
+    return list(combinations(forms, 2))
+
+
+def deduplicated_by_hand(texts: list[str], pairs_of: Callable) -> list[tuple]:
+    """What stays of each text and which lines go, if the alike ones of some pairs link."""
+    lines = [text.split("\n") for text in texts]
+    forms = {line: form_by_hand(line) for some in lines for line in some}
+    distinct = sorted(set(forms.values()) - {""})
+    groups = connected(distinct, (pair for pair in pairs_of(distinct) if alike_by_distance(*pair)))
+    seen, results = set(), []
+    for some in lines:
+        kept, removed = [], []
+        for number, line in enumerate(some):
+            group = groups.get(forms[line])
+            if group and group in seen:
+                removed.append(number)
+            else:
+                kept.append(line)
+            seen.add(group)
+        results.append(("\n".join(kept), removed))
+    return results
 
 
 def alike_by_distance(one: str, other: str) -> bool:
@@ -73,48 +130,101 @@ def with_typos(line: str, typos: int, chance: random.Random) -> str:
     return line
 
 
-@settings(deadline=None)
-@given(st.text("abé", max_size=90), st.text("abé", max_size=90), st.integers(30, 100))
-def test_edit_distance_equals_the_full_table(one, other, percent):
-    distance, longest = distance_by_hand(one, other), max(len(one), len(other))
-    assert edit_distance(one, other) == distance
-    assert are_alike(one, other, percent) == (100 * (longest - distance) >= percent * longest)
+def with_replacements(line: str, places) -> str:
+    """Deliberately corrupted text, made up for these tests."""
+    return "".join("x" if at in places else character for at, character in enumerate(line))
+
+
+EDITS = {
+    "words, to the limit": lambda line, chance: reworded_to_the_limit(line, chance)[0],
+    "15% replaced": lambda line, chance: with_replacements(
+        line, set(chance.sample(range(len(line)), len(line) * 15 // 100))
+    ),
+    "every eighth replaced": lambda line, _: with_replacements(line, range(7, len(line), 8)),
+    "5% typos": lambda line, chance: with_typos(line, len(line) // 20, chance),
+}
+
 
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.tuples(*[st.text("ab é😀", max_size=90)] * 2), min_size=1, max_size=6),
+    st.integers(1, 100),
+)
+def test_pairs_are_alike_just_by_the_full_table(pairs, percent):
+    distances = [distance_by_hand(*pair) for pair in pairs]
+    assert [edit_distance(*pair) for pair in pairs] == distances
+    allowed = (max(map(len, pair)) * (100 - percent) / 100 for pair in pairs)
+    assert are_alike(pairs, percent) == [d <= most for d, most in zip(distances, allowed)]
 
-@settings(deadline=None, max_examples=500)
-@given(st.text("ab ", max_size=30), st.text("ab ", max_size=30), st.integers(30, 100))
-def test_texts_of_several_words_are_alike_just_by_their_distance(one, other, percent):
-    distance, longest = distance_by_hand(one, other), max(len(one), len(other))
-    assert are_alike(one, other, percent) == (100 * (longest - distance) >= percent * longest)
+
+def test_longer_pairs_on_either_side_of_the_threshold():
+    chance, pairs = random.Random(6), []
+    for seed in range(300):
+        line = prose(seed, chance.choice([10, 40, 150, 600]))
+        cut, typos = (len(line) * chance.randint(*ends) // 100 for ends in [(5, 9), (14, 19)])
+        pairs += [(line, line[cut:] + line[:cut]), (line, with_typos(line, typos, chance))]
+    expected = [alike_by_distance(*pair) for pair in pairs]
+    assert 200 < sum(expected) < 400 and are_alike(pairs, 85) == expected
 
 
 def test_very_long_lines_are_compared():
     line = prose(1, 30_000)
-    assert are_alike(line, with_typos(line, 200, random.Random(1)), 85)
-    assert not are_alike(line[:9000], prose(2, 30_000)[:9000], 85)
+    others = with_typos(line, 200, random.Random(1)), line[100_000:] + line[:100_000]
+    pairs = [*((line, other) for other in others), (line[:9000], prose(2, 30_000)[:9000])]
+    assert are_alike(pairs, 85) == [True, False, False]
 
 
 @pytest.mark.parametrize(("words", "typos", "recall"), [(12, 1, 1), (50, 1, 1), (50, 2, 1)])
-def test_lines_with_typos_share_a_bucket_and_unrelated_ones_do_not(spark, words, typos, recall):
+def test_lines_with_typos_share_a_bucket_and_unrelated_ones_do_not(words, typos, recall):
     chance, lines = random.Random(0), [prose(n, words) for n in range(500)]
-    met = meetings(spark, lines + [with_typos(line, typos, chance) for line in lines])
-    assert sum((n, n + 500) in met for n in range(500)) / 500 >= recall
-    assert not [pair for pair in met if max(pair) < 500]
+    copies = keys_of([with_typos(line, typos, chance) for line in lines])
+    assert sum(bool(own & other) for own, other in zip(keys_of(lines), copies)) / 500 >= recall
+    assert not share_a_key(lines)
+
+
+@pytest.mark.parametrize("edit", EDITS)
+@pytest.mark.parametrize("words", [4, 10, 20, 60])
+def test_nine_in_ten_alike_lines_share_a_key(edit, words):
+    chance, lines = random.Random(0), [prose(n, words) for n in range(300)]
+    copies = keys_of([EDITS[edit](line, chance) for line in lines])
+    assert sum(bool(own & other) for own, other in zip(keys_of(lines), copies)) >= 270
+
+
+def test_all_alike_lines_under_twenty_characters_share_a_key():
+    chance, lines = random.Random(0), ["all rights reserved", "all rights reservd"]
+    for seed in range(150):
+        line = prose(seed, 4)[: 1 + seed % 17]
+        lines += [line, *(with_typos(line + "z", typos, chance) for typos in (1, 1, 2))]
+    lines = sorted({line for line in lines if 0 < len(line) < 20})
+    alike = {pair for pair in all_pairs(lines) if alike_by_distance(*pair)}
+    assert len(alike) > 100 and alike <= set(share_a_key(lines))
 
 
-def test_seeds_do_not_depend_on_the_neighbouring_lines(spark):
+def test_keys_do_not_depend_on_the_neighbouring_lines():
     lines = ["a", prose(1, 3000), "bc", prose(2, 4), prose(3, 40), "d e", prose(4, 900)]
-    rows = signatures(spark, lines + lines[::-1]).drop("node").collect()
-    assert rows == rows[::-1]
-    assert meetings(spark, lines + lines[::-1]) == {(n, 13 - n) for n in (1, 3, 4, 6)}
+    assert keys_of(lines) == keys_of(lines[::-1])[::-1] == [keys_of([line])[0] for line in lines]
+
+
+def test_a_key_of_a_third_of_all_items_is_one_bucket_made_by_many_tasks(spark):
+    def keys(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spread = contents.cast(pa.uint64()).to_numpy() * np.uint64(0x9E3779B97F4A7C15)
+        return np.arange(len(contents)), spread
+
+    content = "string(if(id % 3 = 0, 7, if(id < 600, 10 + id DIV 3, id))) AS content"
+    items = spark.range(30_000, numPartitions=12).selectExpr("2 * id AS node", content)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows_of(shared_buckets(items, keys, 30_000).select("*", F.spark_partition_id()))
+    assert Counter(Counter(bucket for bucket, *_ in set(placed)).values()) == {10_000: 1, 2: 200}
+    assert max(Counter(task for *_, task in placed).values()) < 5000
 
 
 def test_a_text_of_very_many_short_lines_is_hashed(spark):
-    rows = signatures(spark, ["a", "b c"] * 30_000).drop("node").collect()
+    docs = documents(spark, [(1, "\n".join(["a", "b c"] * 30_000))])
+    rows = docs.select(F.inline(line_forms(F.col("text")))).drop("line_no").collect()
     assert len(rows) == 60_000 and len(set(rows)) == 2
 
 
-def test_copies_go_down_to_the_threshold_and_stay_below_it(spark):
+def test_an_exhaustive_search_removes_copies_down_to_the_threshold_and_none_below(spark):
     chance, lines = random.Random(3), []
     for seed, words in enumerate([*range(4, 60), 80, 100, 150, 200, 400]):
         line, other = prose(seed, words), prose(1000 + seed, words)
@@ -124,11 +234,10 @@ def test_copies_go_down_to_the_threshold_and_stay_below_it(spark):
     looping = " ".join([prose(2000, 3)] * 30)
     lines += [looping, reworded_to_the_limit(looping, chance)[0]]
 
-    pairs = combinations([line for line in lines if len(line) >= 20], 2)
-    groups = connected(lines, (pair for pair in pairs if alike_by_distance(*pair)))
+    groups = connected(lines, (pair for pair in all_pairs(lines) if alike_by_distance(*pair)))
     firsts = {min(map(lines.index, group)) for group in groups.values()}
     expected = [(n, line if n in firsts else "") for n, line in enumerate(lines)]
-    result = dedup_lines(documents(spark, enumerate(lines)))
+    result = dedup_lines(documents(spark, enumerate(lines)), LineLikeness(exhaustive=True))
     assert 170 < len(firsts) < 200
     assert_same_rows(result.select("doc_id", "text"), expected)
 
@@ -142,28 +251,30 @@ def test_removed_lines_are_those_of_comparing_all_pairs(spark):
         pool += [*variants, variants[0].upper(), f"{variants[0]} {prose(family + 50, 2 + family)}"]
     texts = ["\n".join(chance.choices(pool, k=8)) for _ in range(60)]
 
-    forms = sorted({form_by_hand(line) for text in texts for line in text.split("\n")} - {""})
-    links = [
-        (one, other)
-        for one, other in combinations([form for form in forms if len(form) >= 20], 2)
-        if 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
-    ]
-    groups, seen, expected = connected(forms, links), set(), []
-    for doc_id, text in enumerate(texts):
-        kept, removed = [], []
-        for number, line in enumerate(text.split("\n")):
-            group = groups.get(form_by_hand(line))
-            if group and group in seen:
-                removed.append(number)
-            else:
-                kept.append(line)
-            seen.add(group)
-        expected.append((doc_id, "\n".join(kept), len("\n".join(kept)), removed))
+    by_hand = enumerate(deduplicated_by_hand(texts, all_pairs))
+    expected = [(doc_id, text, len(text), removed) for doc_id, (text, removed) in by_hand]
     result = dedup_lines(documents(spark, enumerate(texts)))
-    assert len(links) > 100
+    assert sum(alike_by_distance(*pair) for pair in all_pairs(pool)) > 100
     assert_same_rows(result.select("doc_id", "text", "n_chars", "removed_lines"), expected)
 
 
+def test_lines_that_merely_share_a_passage_are_compared_tile_by_tile(spark, monkeypatch):
+    monkeypatch.setattr(line_tiles, "_SIDE", 2**14)
+    chance, passage = random.Random(7), prose(0, 16)
+    lines = [f"{prose(n, 1 + n % 5)} {passage} {prose(500 + n, 6 - n % 5)}" for n in range(1, 120)]
+    lines += [with_typos(line, 2, chance) for line in lines[::3]]
+    expected = deduplicated_by_hand(lines, share_a_key)
+    assert len(share_a_key(lines)) > 10_000 and 40 <= sum(not text for text, _ in expected) < 100
+    result = dedup_lines(documents(spark, enumerate(lines))).orderBy("doc_id")
+    assert rows_of(result, "text", "removed_lines") == expected
+
+
+def test_the_query_finds_every_link_among_the_given_rows(spark, larger_dir):
+    texts = [text for _, text, *_ in sorted(corpus.stored_documents(larger_dir))]
+    result = queries.line_dedup(spark, larger_dir).orderBy("doc_id")
+    assert rows_of(result, "text", "removed_lines") == deduplicated_by_hand(texts, share_a_key)
+
+
 def test_odd_rows_stay_as_they_are_and_a_null_id_ranks_last(spark):
     late = [(None, f"{prose(9004)}\nown"), (9500, "ONE.\r\n\r\nnew")]
     docs = with_clashing_columns(documents(spark, odd_rows() + late))
