@@ -96,12 +96,20 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the long passages that occur earlier, and where those stood."""
+    """Each document without the lines and long passages that occur earlier, and their places."""
     prefer_small_batches(spark)
-    spans = F.col("removed_spans")
-    cut = F.aggregate(spans, F.lit(0), lambda total, span: total + span["end"] - span["start"])
+
+    def characters(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
+
     return dedup_passages(load_documents(spark, data_dir)).select(
-        "doc_id", "text", cut.cast("long").alias("n_removed_chars"), spans
+        "doc_id",
+        "text",
+        characters("removed_spans").alias("n_removed_chars"),
+        "removed_spans",
+        F.size("removed_passages").cast("long").alias("n_passages"),
+        characters("removed_passages").alias("n_passage_chars"),
+        "removed_passages",
     )
 
 

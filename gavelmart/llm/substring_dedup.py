@@ -37,8 +37,7 @@ _BREAKS_BETWEEN = {"line": 1, "paragraph": 2}
 class Passages:
     """What is removed. Units are compared by their words, in NFKC form and lower case.
 
-    Repeated units that touch or overlap form one span, which is removed if it has `min_words`.
-    Shorter repeats, such as a heading, are ordinary language and stay.
+    Every line or paragraph that occurs earlier is removed, however short it is.
 
     A repeated passage of `min_words` is removed whole, wherever in a line it lies. Its runs are
     hashed in stretches of at most `sure_words`, a number that bears on the cost but not on the
@@ -57,9 +56,10 @@ class Passages:
 
 
 def dedup_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """All rows of `docs` without their repeated passages, which are listed in `removed_spans`.
+    """All rows of `docs` without their repeats, which are listed in `removed_spans`.
 
-    A span has the `start` and the exclusive `end` of a passage in code points of the original text.
+    Repeats that touch or overlap form one span, with a `start` and an exclusive `end` in code
+    points of the original text. Spans of `min_words` or more are also in `removed_passages`.
     Everything outside the spans stays as it was, white space too. The earliest occurrence is in the
     document of least rank, and there the first; a text that repeats itself over and over keeps what
     stands before its first repeat. A null text stays null. `n_chars` is updated if there is one.
@@ -74,7 +74,8 @@ def dedup_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFram
             lambda start, end: F.substring("text", start + 1, end - start),
         )
         text = F.when(found.isNull(), F.col("text")).otherwise(F.array_join(between, ""))
-        return rows.withColumns({"text": text, "removed_spans": removed})
+        long = F.coalesce(found["passages"], F.array())
+        return rows.withColumns({"text": text, "removed_spans": removed, "removed_passages": long})
 
     return recounted(apply_findings(docs, spans, remove))
 
@@ -87,7 +88,7 @@ def hashed_units(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
-    """The sorted `spans` to remove, for each document that has any."""
+    """The sorted `spans` to remove and the long `passages` among them, for documents with any."""
     units = materialize(hashed_units(docs, passages))
 
     # Most units are unique. Counting bare digests sets them aside at the least cost.
@@ -102,6 +103,7 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
     in_text = Window.partitionBy(*KEY).orderBy("word")
     next_word = F.col("word") + F.col("words")
     reached = F.max(next_word).over(in_text.rangeBetween(Window.unboundedPreceding, -1))
+    ends, is_long = F.struct("start", "end"), F.expr("next_word - span") >= passages.min_words
     return (
         repeats.withColumn("opens", F.coalesce(F.col("word") > reached, F.lit(True)))
         .withColumn("span", F.max(F.when(F.col("opens"), F.col("word"))).over(in_text))
@@ -111,9 +113,11 @@ def _repeated_spans(docs: DataFrame, passages: Passages) -> DataFrame:
             F.max(F.col("start") + F.col("length")).alias("end"),
             F.max(next_word).alias("next_word"),
         )
-        .where(F.col("next_word") - F.col("span") >= passages.min_words)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(
+            F.sort_array(F.collect_list(ends)).alias("spans"),
+            F.sort_array(F.collect_list(F.when(is_long, ends))).alias("passages"),
+        )
     )
 
 

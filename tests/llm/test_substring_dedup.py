@@ -2,10 +2,14 @@
 
 import random
 import re
+import unicodedata
+from itertools import accumulate, pairwise
 
 import pytest
 
+from gavelmart.llm import queries
 from gavelmart.llm.substring_dedup import Passages, dedup_passages, hashed_units
+from tests.llm import texts
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, plan_of
 
@@ -66,7 +70,7 @@ def test_just_the_words_in_a_repeated_run_of_forty_go(spark):
     assert list(map(words_of, cleaned(spark, some))) == expected
 
 
-def test_short_repeats_stay_but_copies_and_runs_of_known_lines_go(spark):
+def test_known_lines_go_but_short_repeats_within_a_line_stay(spark):
     lines = [prose(n, 12) for n in range(8)]
     some = [
         "\n".join(lines),
@@ -75,8 +79,32 @@ def test_short_repeats_stay_but_copies_and_runs_of_known_lines_go(spark):
         "\n".join([prose(21), *lines[::-2]]),
         f"{prose(22, 60)}\n{prose(23)}\n{prose(22, 60)}",
     ]
-    expected = [*some[:2], "", f"{prose(21)}\n", f"{prose(22, 60)}\n{prose(23)}\n"]
-    assert cleaned(spark, some) == expected
+    expected = [some[0], some[1].removeprefix(lines[0]), "", f"{prose(21)}\n"]
+    assert cleaned(spark, some) == [*expected, f"{prose(22, 60)}\n{prose(23)}\n"]
+
+
+def test_the_query_equals_a_plain_loop_over_the_given_rows(spark, larger_dir):
+    seen_lines, seen_runs, expected = set(), set(), []
+    for doc_id, text, *_ in sorted(texts.stored_documents(larger_dir)):
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        forms = tuple(unicodedata.normalize("NFKC", word[0]).lower() for word in words)
+        ends = list(accumulate((len(words_of(line)) for line in text.split("\n")), initial=0))
+        runs = ((at, at + 40) for at in range(len(words) - 39))
+        marks = bytearray(len(words))
+        for seen, units in (seen_lines, pairwise(ends)), (seen_runs, runs):
+            for first, stop in units:
+                if forms[first:stop] in seen:
+                    marks[first:stop] = b"x" * (stop - first)
+                seen.add(forms[first:stop])
+        gone = [words[slice(*found.span())] for found in re.finditer(b"x+", marks)]
+        spans, long = (
+            [(some[0].start(), some[-1].end()) for some in gone if len(some) >= least]
+            for least in (1, 40)
+        )
+        sizes = [sum(end - start for start, end in each) for each in (spans, long)]
+        expected.append((doc_id, sizes[0], spans, len(long), sizes[1], long))
+    assert any(row[2] != row[5] and row[5] for row in expected)
+    assert_same_rows(queries.substring_dedup(spark, larger_dir).drop("text"), expected)
 
 
 def test_odd_rows_stay_as_they_are_and_a_null_id_ranks_last(spark):

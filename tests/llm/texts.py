@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za ön ße ña çu".s
 _CLASHING = (
     "doc_rank doc_hash node size rank rows host kept count component lines spans units place"
     " column_0 key_0 copies copy shard slot row_number score ids decoded fingerprint labels"
-    " removed_lines removed_spans n_words _route a.b"
+    " removed_lines removed_spans removed_passages n_words _route a.b"
 ).split()
 
 
@@ -103,3 +104,11 @@ def connected(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Hashabl
                 reached |= edge
             groups |= dict.fromkeys(reached, frozenset(reached))
     return groups
+
+
+def spark_hash(*fields: tuple[int, int]) -> int:
+    """Spark's `xxhash64` of integers, each given with its number of bytes, as an unsigned value."""
+    state = 42
+    for value, size in fields:
+        state = xxhash.xxh64_intdigest(value.to_bytes(size, "little", signed=True), state)
+    return state
