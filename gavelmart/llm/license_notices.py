@@ -1,5 +1,7 @@
 """What license scans look for by default, as pairs of a label and a wording."""
 
+from collections.abc import Iterator
+
 # Phrases that count wherever their words stand one after another.
 PHRASES = (
     ("mit", "under the mit license"),
@@ -7,56 +9,185 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# The customary notices of common licenses, and telling sentences from their texts. Where versions
-# of a license differ by a word or two, the label names the family.
-TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
+# The conditions of Creative Commons licenses, how they are combined, and the versions.
+_CC_CONDITIONS = {
+    "by": "Attribution",
+    "nc": "NonCommercial",
+    "nd": "NoDerivatives",
+    "sa": "ShareAlike",
+}
+_CC_LICENSES = ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+# Each family of GNU licenses with its name and versions.
+_GNU_LICENSES = {
+    "agpl": ("GNU Affero General Public License", ["3"]),
+    "gpl": ("GNU General Public License", ["2", "3"]),
+    "lgpl": ("GNU Lesser General Public License", ["2.1", "3"]),
+}
+
+# How the SPDX identifier of each label begins.
+_SPDX = {
+    "agpl-3": "AGPL-3.0",
+    "apache-2": "Apache-2.0",
+    "bsd-2-clause": "BSD-2-Clause",
+    "bsd-3-clause": "BSD-3-Clause",
+    "bsl-1": "BSL-1.0",
+    "cc0": "CC0-1.0",
+    "epl-1": "EPL-1.0",
+    "epl-2": "EPL-2.0",
+    "gfdl": "GFDL",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "isc": "ISC",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "mit": "MIT",
+    "mpl-2": "MPL-2.0",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+
+
+def _creative_commons_names() -> Iterator[tuple[str, str]]:
+    for short in _CC_LICENSES:
+        conditions = "-".join(_CC_CONDITIONS[part] for part in short.split("-"))
+        for version in _CC_VERSIONS:
+            spelt = conditions if version == "4.0" else conditions.replace("Derivatives", "Derivs")
+            yield f"cc-{short}", f"CC {short} {version}"
+            yield f"cc-{short}", f"Creative Commons {spelt} {version}"
+            yield f"cc-{short}", f"creativecommons.org/licenses/{short}/{version}"
+
+
+def _gnu_names() -> Iterator[tuple[str, str]]:
+    for family, (name, versions) in _GNU_LICENSES.items():
+        yield family, name
+        for version in versions:
+            yield f"{family}-{version}", f"{name}, version {version}"
+            yield f"{family}-{version}", f"{name} v{version}"
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    for family, (name, versions) in _GNU_LICENSES.items():
+        for version in versions:
+            grant = (
+                "This program is free software: you can redistribute it and/or modify it under the"
+                f" terms of the [{name}] as published by the Free Software Foundation, either"
+                f" [version {version} of] the License, or (at your option) any later version."
+            )
+            disclaimer = (
+                "This program is distributed in the hope that it will be useful, but WITHOUT ANY"
+                " WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A"
+                f" PARTICULAR PURPOSE. See the {name} for more details."
+            )
+            yield f"{family}-{version}", grant
+            yield f"{family}-{version}", f"{grant} {disclaimer}"
+
+
+# Names of licenses. They are too short to be matched loosely, so they count only word for word.
+IDENTIFIERS = (
     ("all-rights-reserved", "All rights reserved"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("apache-2", "SPDX-License-Identifier: Apache-2.0"),
+    ("apache-2", "Apache License 2.0"),
+    ("bsl-1", "Boost Software License, Version 1.0"),
+    ("cc0", "CC0 1.0"),
+    ("epl", "Eclipse Public License"),
+    ("gfdl", "GNU Free Documentation License"),
+    ("mit", "MIT License"),
+    ("mpl-2", "Mozilla Public License, Version 2.0"),
+    *_creative_commons_names(),
+    *_gnu_names(),
+    *((label, f"SPDX-License-Identifier: {name}") for label, name in _SPDX.items()),
+)
+
+_APACHE_GRANT = (
+    'Licensed under the [Apache License], Version 2.0 (the "License"); you may not use this file'
+    " except in compliance with the License."
+)
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    " provided that the following conditions are met:"
+)
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    ' and associated documentation files (the "Software"), to deal in the Software without'
+    " restriction,"
+)
+
+# The standard notices of common licenses, and the opening sentences that often stand alone. Words
+# in square brackets tell a license from its relatives, so no match may lack them.
+TEMPLATES = (
+    ("apache-2", _APACHE_GRANT),
     (
         "apache-2",
-        "Unless required by applicable law or agreed to in writing, software distributed under the"
-        ' License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND,'
-        " either express or implied.",
+        f"{_APACHE_GRANT} You may obtain a copy of the License at"
+        " http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to"
+        ' in writing, software distributed under the License is distributed on an "AS IS" BASIS,'
+        " WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License"
+        " for the specific language governing permissions and limitations under the License.",
     ),
+    ("bsd", _BSD_GRANT),
     (
         "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
-    ),
-    ("cc-by", "CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution 4.0 International"),
-    ("cc-by-nc", "CC BY-NC 4.0"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND 4.0"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA 4.0"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0 Universal"),
-    ("epl", "terms of the Eclipse Public License"),
-    ("gfdl", "GNU Free Documentation License"),
-    ("gpl", "the GNU General Public License"),
-    ("gpl-2", "GNU General Public License, version 2"),
-    ("gpl-3", "GNU General Public License, version 3"),
+        f"{_BSD_GRANT} Redistributions of source code must retain the above copyright notice, this"
+        " list of conditions and the following disclaimer. Redistributions in binary form must"
+        " reproduce the above copyright notice, this list of conditions and the following"
+        " disclaimer in the documentation and/or other materials provided with the distribution.",
+    ),
+    (
+        "bsd-3-clause",
+        "nor the names of its contributors may be used to endorse or promote products derived from"
+        " this software without specific prior written permission.",
+    ),
+    (
+        "cc0",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related"
+        " and neighboring rights to this software to the [public domain] worldwide.",
+    ),
+    (
+        "epl-2",
+        "This program and the accompanying materials are made available under the terms of the"
+        " [Eclipse Public License 2.0] which is available at",
+    ),
+    (
+        "gfdl",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of"
+        " the GNU [Free Documentation] License, Version 1.3 or any later version published by the"
+        " Free Software Foundation; with no Invariant Sections, no Front-Cover Texts, and no"
+        " Back-Cover Texts.",
+    ),
+    *_gnu_notices(),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies.",
     ),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mit", _MIT_GRANT),
     (
         "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        ' software and associated documentation files (the "Software"), to deal in the Software'
-        " without restriction",
+        f"{_MIT_GRANT} including without limitation the rights to use, copy, modify, merge,"
+        " publish, distribute, sublicense, and/or sell copies of the Software, and to permit"
+        " persons to whom the Software is furnished to do so, subject to the following conditions:"
+        " The above copyright notice and this permission notice shall be included in all copies or"
+        " substantial portions of the Software.",
     ),
     (
         "mpl-2",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the [Mozilla Public] License, v. 2.0.",
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,"
+        " either in source code form or as a compiled binary, for any purpose, commercial or"
+        " non-commercial, and by any means.",
+    ),
+    (
+        "zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event"
+        " will the authors be held liable for any damages arising from the use of this software."
+        " Permission is granted to anyone to use this software for any purpose, including"
+        " commercial applications, and to alter it and redistribute it freely, subject to the"
+        " following restrictions:",
+    ),
 )

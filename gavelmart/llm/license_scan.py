@@ -6,16 +6,18 @@ prefix, length and positional filters of PPJoin (Xiao, Wang, Lin and Yu, 2008) l
 verify. None of them can lose a match. Only the templates and their tokens are broadcast.
 """
 
+import json
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import all_of
 from gavelmart.llm.expressions import ascii_lower, let, matches
-from gavelmart.llm.license_notices import PHRASES, TEMPLATES
+from gavelmart.llm.license_notices import IDENTIFIERS, PHRASES, TEMPLATES
 from gavelmart.sources.scratch import materialize
 
 # A word is what stands between ASCII characters other than digits and lower-case letters.
@@ -23,16 +25,35 @@ LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # This bounds what is broadcast and collected.
 MAX_TEMPLATE_TOKENS = 200_000
-
-_LEAST_STRIDE = 32
+# Fewer tokens than these turn up together by chance.
+MIN_TEMPLATE_TOKENS = 10
 
 Notices = Sequence[tuple[str, str]]
 
 
+@dataclass(frozen=True)
+class _Template:
+    """A match has `needed` of the `tokens` and all `telling` ones, within twice the `stride`."""
+
+    label: str
+    tokens: frozenset[str]
+    telling: frozenset[str]
+    needed: int
+    stride: int
+
+    @classmethod
+    def of(cls, label: str, wording: str, min_percent: int) -> "_Template":
+        tokens = _tokens_of(wording)
+        telling = frozenset().union(*map(_tokens_of, re.findall(r"\[(.*?)]", wording)))
+        stride = 1 << (len(_words_of(wording)) - 1).bit_length()
+        return cls(label, tokens, telling, -(-len(tokens) * min_percent // 100), stride)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Notices = TEMPLATES,
     phrases: Notices = PHRASES,
+    identifiers: Notices = IDENTIFIERS,
     min_percent: int = 85,
 ) -> DataFrame:
     """The licenses that each row of `docs` mentions. Words count from 0, and A-Z equal a-z.
@@ -40,40 +61,41 @@ def scan_licenses(
     Beside `doc_id` and `n_words`, a result has:
 
     - `places`: each `word` at which one of the exact `phrases` starts, with its `label`
-    - `blocks`: each block that contains at least `min_percent` of a template's tokens, with its
-      first `word`, the template's `label` and the `containment`. Blocks overlap by half, and a half
-      is as long as the longest template, so every notice lies wholly within one of them.
-    - `labels`: those of both, distinct and sorted
-    - `score`: 1 with a phrase, else the best containment, else 0
+    - `names`: the same for the `identifiers`
+    - `blocks`: each block that contains at least `min_percent` of a template's tokens, and all that
+      the template has in square brackets, with its first `word`, the `label` and the `containment`.
+      Blocks overlap by half. For each template a half is the power of two that just holds its
+      words, so a notice lies wholly within a block, but can't be strewn over much more text.
+    - `labels`: those of all three, distinct and sorted
+    - `score`: 1 with a phrase or identifier, else the best containment, else 0
 
     A null or empty text has no words and no findings. Every row is scanned by itself.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    wordings = [(label, _words_of(text)) for label, text in templates]
-    if not wordings or min(len(words) for _, words in wordings) < 2:
-        raise ValueError("there must be templates, of two words or more")
-    if sum(len(words) for _, words in wordings) > MAX_TEMPLATE_TOKENS:
-        raise ValueError(f"the templates have more than {MAX_TEMPLATE_TOKENS} tokens")
-    token_sets = [(label, set(map(" ".join, pairwise(words)))) for label, words in wordings]
-    vocabulary = sorted(set().union(*(tokens for _, tokens in token_sets)))
-    stride = max(_LEAST_STRIDE, *(len(words) for _, words in wordings))
-
-    scanned = materialize(_scanned(docs, vocabulary, phrases))
+    known = [_Template.of(*template, min_percent) for template in templates]
+    sizes = [len(template.tokens) for template in known]
+    if not known or min(sizes) < MIN_TEMPLATE_TOKENS or sum(sizes) > MAX_TEMPLATE_TOKENS:
+        raise ValueError(
+            f"need templates of {MIN_TEMPLATE_TOKENS} tokens or more, {MAX_TEMPLATE_TOKENS} in all"
+        )
+    if not all(_tokens_of(wording) for _, wording in (*phrases, *identifiers)):
+        raise ValueError("phrases and identifiers must have two words or more")
+
+    vocabulary = frozenset().union(*(template.tokens for template in known))
+    scanned = materialize(_scanned(docs, vocabulary, places=phrases, names=identifiers))
     found = (
-        _matching_blocks(scanned, token_sets, vocabulary, stride, min_percent)
+        _matching_blocks(scanned, known, vocabulary)
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct("word", "label", "containment"))).alias("blocks"))
     )
-    places, blocks = F.col("places"), F.coalesce("blocks", F.array())
+    exact, blocks = F.concat("places", "names"), F.coalesce("blocks", F.array())
     best = F.coalesce(F.array_max(blocks["containment"]), F.lit(0.0))
     return scanned.join(found, "row", "left").select(
-        "doc_id",
-        "n_words",
-        "places",
+        *("doc_id", "n_words", "places", "names"),
         blocks.alias("blocks"),
-        F.sort_array(F.array_union(places["label"], blocks["label"])).alias("labels"),
-        F.when(F.size(places) > 0, 1.0).otherwise(best).alias("score"),
+        F.sort_array(F.array_union(exact["label"], blocks["label"])).alias("labels"),
+        F.when(F.size(exact) > 0, 1.0).otherwise(best).alias("score"),
     )
 
 
@@ -81,36 +103,49 @@ def _words_of(wording: str) -> list[str]:
     return re.findall(LICENSE_WORD, wording.encode().lower().decode())
 
 
-def _scanned(docs: DataFrame, vocabulary: list[str], phrases: Notices) -> DataFrame:
+def _tokens_of(wording: str) -> frozenset[str]:
+    return frozenset(map(" ".join, pairwise(_words_of(wording))))
+
+
+def _scanned(docs: DataFrame, vocabulary: frozenset[str], **exact: Notices) -> DataFrame:
     """The one pass over the texts. Tokens of no template add to no overlap, and are left out."""
-    wordings = [(label, _words_of(text)) for label, text in phrases]
-    openers = {token.split(" ")[0] for token in vocabulary} | {words[0] for _, words in wordings}
 
-    def place(words: Column, at: Column, label: str, phrase: list[str]) -> Column:
-        stands = all_of(F.get(words, at + step) == word for step, word in enumerate(phrase))
-        return F.when(stands, F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
+    def first_tokens(notices: Notices) -> set[str]:
+        return {" ".join(_words_of(wording)[:2]) for _, wording in notices}
+
+    wanted = vocabulary.union(*map(first_tokens, exact.values()))
+
+    def places(words: Column, hits: Column, notices: Notices) -> Column:
+        listed = json.dumps([{"label": label, "words": _words_of(text)} for label, text in notices])
+        wordings = F.from_json(F.lit(listed), "array<struct<label: string, words: array<string>>>")
+
+        def starting(at: Column) -> Column:
+            def stands(wording: Column) -> Column:
+                return F.slice(words, at + 1, F.size(wording["words"])) == wording["words"]
+
+            return F.transform(
+                F.filter(wordings, stands)["label"],
+                lambda label: F.struct(at.cast("long").alias("word"), label.alias("label")),
+            )
 
-    def findings(words: Column, starts: Column) -> Column:
+        leads = F.filter(hits, lambda hit: hit["token"].isin(sorted(first_tokens(notices))))
+        return F.flatten(F.transform(leads["at"], starting))
+
+    def findings(words: Column, hits: Column) -> Column:
+        found = (places(words, hits, notices).alias(name) for name, notices in exact.items())
+        return F.struct(F.size(words).cast("long").alias("n_words"), *found, hits.alias("hits"))
+
+    def scan(words: Column) -> Column:
         def token(at: Column) -> Column:
             return F.concat(F.get(words, at), F.lit(" "), F.get(words, at + 1))
 
-        def places_at(at: Column) -> Column:
-            each = F.array(*(place(words, at, *wording) for wording in wordings))
-            return each.cast("array<struct<word: long, label: string>>")
-
-        hits = F.filter(starts, lambda at: token(at).isin(vocabulary))
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.array_compact(F.flatten(F.transform(starts, places_at))).alias("places"),
-            F.transform(hits, lambda at: F.struct(at.alias("at"), token(at).alias("token"))).alias(
-                "hits"
-            ),
+        openers = sorted({each.split(" ")[0] for each in wanted})
+        starts = F.filter(
+            F.sequence(F.lit(0), F.size(words)),
+            lambda at: F.get(words, at).isin(openers) & token(at).isin(sorted(wanted)),
         )
-
-    def scan(words: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(words))
-        starts = F.filter(positions, lambda at: F.get(words, at).isin(sorted(openers)))
-        return let(starts, lambda bound: findings(words, bound))
+        hits = F.transform(starts, lambda at: F.struct(at.alias("at"), token(at).alias("token")))
+        return let(hits, lambda bound: findings(words, bound))
 
     found = let(matches(ascii_lower(F.col("text")), LICENSE_WORD), scan)
     return docs.select("doc_id", F.inline(F.array(found))).withColumn(
@@ -119,63 +154,71 @@ def _scanned(docs: DataFrame, vocabulary: list[str], phrases: Notices) -> DataFr
 
 
 def _matching_blocks(
-    scanned: DataFrame,
-    token_sets: list[tuple[str, set[str]]],
-    vocabulary: list[str],
-    stride: int,
-    min_percent: int,
+    scanned: DataFrame, templates: list[_Template], vocabulary: frozenset[str]
 ) -> DataFrame:
     """The `row`, first `word`, `label` and `containment` of each block's matching templates."""
-    spark = scanned.sparkSession
-    hits = scanned.select("row", "n_words", F.inline("hits"))
+    hits = scanned.withColumn("variety", F.size(F.array_distinct("hits.token")))
+    hits = hits.select("row", "n_words", "variety", F.inline("hits"))
     frequency = dict(hits.groupBy("token").count().collect())
-    rarest_first = sorted(vocabulary, key=lambda token: frequency.get(token, 0))
+    rarest_first = sorted(vocabulary, key=lambda token: (frequency.get(token, 0), token))
     ranks = {token: rank for rank, token in enumerate(rarest_first)}
 
-    ranked = hits.join(
-        F.broadcast(spark.createDataFrame(list(ranks.items()), "token string, rank int")), "token"
-    )
+    def broadcast(rows: list[tuple], *names: str) -> DataFrame:
+        return F.broadcast(scanned.sparkSession.createDataFrame(pa.table(list(zip(*rows)), names)))
+
+    uses = broadcast(_token_uses(templates, ranks), "token", "rank", "stride", "least")
+    stride, least = F.col("stride"), F.col("least")
     latest = F.col("at") - F.col("at") % stride
     # A last half block would only repeat what the block before it has.
     is_needed = (F.col("word") == 0) | F.col("word").between(0, F.col("n_words") - stride - 1)
     blocks = (
-        ranked.withColumn("word", F.explode(F.array(latest - stride, latest)))
+        hits.join(uses, "token")
+        .where(F.col("variety") >= least)
+        .withColumn("word", F.explode(F.array(latest - stride, latest)))
         .where(is_needed)
-        .groupBy("row", F.col("word").cast("long").alias("word"))
+        .groupBy("row", "stride", "least", "word")
         .agg(F.sort_array(F.collect_set("rank")).alias("tokens"))
     )
 
-    least_needed = min(_needed(tokens, min_percent) for _, tokens in token_sets)
+    entries = _template_prefixes(templates, ranks)
+    prefixes = broadcast(entries, "stride", "rank", "label", "needed", "template", "telling")
     size, needed = F.size("tokens"), F.col("needed")
-    prefix = F.slice("tokens", 1, F.greatest(size - least_needed + 1, F.lit(0)))
+    prefix = F.slice("tokens", 1, F.greatest(size - least + 1, F.lit(0)).cast("int"))
     candidates = (
         blocks.select("*", F.posexplode(prefix).alias("position", "rank"))
-        .join(F.broadcast(_template_prefixes(spark, token_sets, ranks, min_percent)), "rank")
+        .join(prefixes, ["stride", "rank"])
         .where(size >= needed)
         .where(size - F.col("position") >= needed)
     )
     shared = F.array_intersect("tokens", "template")
+    lacking = F.array_except(F.slice("template", 1, F.col("telling").cast("int")), "tokens")
     # A pair meets at every token that its prefixes share, and counts at the first.
     is_first = F.get(shared, 0) == F.col("rank")
-    return candidates.where(is_first & (F.size(shared) >= needed)).select(
+    return candidates.where(is_first & (F.size(shared) >= needed) & (F.size(lacking) == 0)).select(
         "row", "word", "label", (F.size(shared) / F.size("template")).alias("containment")
     )
 
 
-def _template_prefixes(
-    spark: SparkSession,
-    token_sets: list[tuple[str, set[str]]],
-    ranks: dict[str, int],
-    min_percent: int,
-) -> DataFrame:
-    """Each template under its rarest tokens: so many that a block without any can't match."""
-    entries = []
-    for label, tokens in token_sets:
-        template, needed = sorted(ranks[token] for token in tokens), _needed(tokens, min_percent)
-        prefix = template[: len(template) - needed + 1]
-        entries += [(rank, label, template, needed) for rank in prefix]
-    return spark.createDataFrame(entries, "rank int, label string, template array<int>, needed int")
+def _token_uses(templates: list[_Template], ranks: dict[str, int]) -> list[tuple]:
+    """Each token and its rank, under every stride that has it, with the fewest needed there."""
+    uses = []
+    for stride in {template.stride for template in templates}:
+        alike = [template for template in templates if template.stride == stride]
+        tokens = frozenset().union(*(template.tokens for template in alike))
+        least = min(template.needed for template in alike)
+        uses += [(token, ranks[token], stride, least) for token in tokens]
+    return uses
 
 
-def _needed(tokens: set[str], min_percent: int) -> int:
-    return -(-len(tokens) * min_percent // 100)
+def _template_prefixes(templates: list[_Template], ranks: dict[str, int]) -> list[tuple]:
+    """Each template under its rarest tokens: so many that a block without any can't match.
+
+    An entry ends with the ranks of all tokens, the telling ones first, and the number of those.
+    """
+    entries = []
+    for each in templates:
+        tokens = [ranks[token] for token in (*each.telling, *(each.tokens - each.telling))]
+        described = each.label, each.needed, tokens, len(each.telling)
+        prefix = sorted(tokens)[: len(tokens) - each.needed + 1]
+        entries += [(each.stride, rank, *described) for rank in prefix]
+    return entries

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from gavelmart.llm import queries
-from gavelmart.llm.license_notices import PHRASES, TEMPLATES
+from gavelmart.llm.license_notices import IDENTIFIERS, PHRASES, TEMPLATES
 from gavelmart.llm.license_scan import scan_licenses
 from tests.llm import texts
 from tests.llm.texts import ascii_lower, documents, odd_rows, prose
@@ -18,25 +18,27 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
 
 
-def places_by_hand(text: str | None) -> list[tuple[int, str]]:
-    words = words_of(text)
+def places_by_hand(text: str | None, notices=PHRASES) -> list[tuple[int, str]]:
+    words, phrases = words_of(text), [(label, words_of(wording)) for label, wording in notices]
     return [
         (at, label)
         for at in range(len(words))
-        for label, phrase in PHRASES
-        if words[at : at + len(phrase.split())] == phrase.split()
+        for label, phrase in phrases
+        if words[at : at + len(phrase)] == phrase
     ]
 
 
 def blocks_by_hand(text: str, percent: int) -> list[tuple]:
     words, found = words_of(text), set()
-    stride = max(len(words_of(wording)) for _, wording in TEMPLATES)
-    for start in range(0, max(len(words) - stride, 1), stride):
-        block = set(pairwise(words[start : start + 2 * stride + 1]))
-        for label, wording in TEMPLATES:
-            template = set(pairwise(words_of(wording)))
-            if 100 * len(block & template) >= percent * len(template):
-                found.add((start, label, len(block & template) / len(template)))
+    for label, wording in TEMPLATES:
+        template = set(pairwise(words_of(wording)))
+        telling = [set(pairwise(words_of(part))) for part in re.findall(r"\[.*?]", wording)]
+        stride = next(2**bits for bits in range(20) if 2**bits >= len(words_of(wording)))
+        for start in range(0, max(len(words) - stride, 1), stride):
+            block = set(pairwise(words[start : start + 2 * stride + 1]))
+            shared = len(block & template)
+            if 100 * shared >= percent * len(template) and all(map(block.issuperset, telling)):
+                found.add((start, label, shared / len(template)))
     return sorted(found)
 
 
@@ -46,11 +48,13 @@ def test_matching_blocks_are_those_of_trying_every_template(spark, percent):
     for number in range(200):
         # Notices with words dropped or changed at random, made up for this test.
         notices = " ".join(wording for _, wording in chance.sample(TEMPLATES, 2)).split()
-        worn = [chance.choices([word, "", "other"], [30, 1, 1])[0] for word in notices]
+        worn = [chance.choices([word, "", "other"], [30 + number, 1, 1])[0] for word in notices]
         some.append(" ".join([prose(number, number % 90), *worn, prose(number, number % 7 * 9)]))
     scanned = scan_licenses(documents(spark, enumerate(some)), min_percent=percent)
     expected = [blocks_by_hand(text, percent) for text in some]
-    assert [row.blocks for row in scanned.orderBy("doc_id").collect()] == expected
+    rows = scanned.orderBy("doc_id").collect()
+    assert [row.blocks for row in rows] == expected
+    assert [row.names for row in rows] == [places_by_hand(text, IDENTIFIERS) for text in some]
     assert sum(map(bool, expected)) > 100
 
 
@@ -84,6 +88,29 @@ def test_a_reworded_notice_over_several_lines_gets_its_label(spark):
     assert rows_of(scanned.orderBy("score"), "labels", "score") == [([], 0.0), (["bsd"], 0.9)]
 
 
+def test_names_count_word_for_word_and_notices_get_their_own_version(spark):
+    grant = (
+        "Frobnicate is free software; you can redistribute it and/or modify it under the terms of"
+        " the GNU {}General Public License as published by the Free Software Foundation; either"
+        " version {} of the License, or (at your option) any later version."
+    )
+    cases = {
+        "Send a cc by mail. We won by 4 goals, 4 0 at home.": [],
+        "All rights belong to the people, and the rights reserved to the states are few.": [],
+        "Photo: CC BY-SA 3.0": ["cc-by-sa"],
+        "(CC BY 3.0)": ["cc-by"],
+        "Creative Commons Attribution-NoDerivs 2.5": ["cc-by-nd"],
+        "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3"],
+        "# SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+        grant.format("", 3): ["gpl", "gpl-3"],
+        grant.format("", 2): ["gpl", "gpl-2"],
+        grant.format("Lesser ", 2.1): ["lgpl", "lgpl-2.1"],
+        grant.format("Affero ", 3): ["agpl", "agpl-3"],
+    }
+    scanned = scan_licenses(documents(spark, enumerate(cases))).orderBy("doc_id")
+    assert [row.labels for row in scanned.collect()] == list(cases.values())
+
+
 def test_templates_too_short_for_a_token_are_refused(spark):
     with pytest.raises(ValueError):
         scan_licenses(documents(spark, []), templates=[("mit", "MIT")])
