@@ -189,7 +189,7 @@ def _with_draws(ranked: DataFrame) -> DataFrame:
     room = F.sum(expected).over(source) - used
     bands = ranked.groupBy("stratum", "band").agg(room.alias("room"))
     so_far = F.sum(amount).over(Window.partitionBy("stratum", "band").orderBy("rank", *KEY))
-    fits = so_far - amount / 2 < F.col("room")
+    fits = (F.col("inclusion") > 0) & (so_far - amount / 2 < F.col("room"))
     return ranked.join(bands, ["stratum", "band"]).withColumn("drawn", fits)
 
 

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelmart.llm import queries
+from gavelmart.llm.corpus import document_key
 from gavelmart.llm.mixing import Mixture, mix_sources, plan_mix
 from tests.llm.texts import (
     documents,
     odd_rows,
     prose,
+    spark_hash,
     stored_documents,
     with_clashing_columns,
     words_of,
@@ -82,6 +84,32 @@ def test_a_sample_of_a_fixed_count_follows_the_inclusion_probabilities(spark):
     assert found == pytest.approx(stated, abs=0.02)
 
 
+@pytest.mark.parametrize("fixed_in", ["words", "documents"])
+def test_the_draw_equals_a_plain_pareto_sample_and_takes_no_wordless_text(spark, fixed_in):
+    rows = [(n, prose(n, n % 70) if n % 5 else None, "en", "ab"[n % 2]) for n in range(600)]
+    docs = documents(spark, rows)
+    hashes = dict(rows_of(docs.select(document_key(F.col("source")))))
+    words = {doc_id: len(words_of(text)) for doc_id, text, *_ in rows}
+    expected = dict.fromkeys(words, 0)
+    for source in "ab":
+        sizes = {row[0]: words[row[0]] for row in rows if row[3] == source and words[row[0]]}
+        certain, share = divmod(1.4 * sum(words.values()) / 2 / sum(sizes.values()), 1)
+        liking = {doc_id: size / (size + 250) for doc_id, size in sizes.items()}
+        mean = sum(sizes[doc_id] * liking[doc_id] for doc_id in sizes) / sum(sizes.values())
+        ranks, amounts, room = {}, {}, 0
+        for doc_id, size in sizes.items():
+            chance = share + share * (1 - share) * (liking[doc_id] - mean)
+            draw = ((spark_hash((0, 4), (doc_id, 8), (hashes[doc_id], 8)) >> 12) + 0.5) / 2**52
+            ranks[doc_id] = draw / (1 - draw) / (chance / (1 - chance))
+            amounts[doc_id] = size if fixed_in == "words" else 1
+            room += chance * amounts[doc_id]
+        for doc_id in sorted(ranks, key=ranks.get):
+            expected[doc_id] = int(certain) + (amounts[doc_id] / 2 < room)
+            room -= amounts[doc_id]
+    plan = plan_mix(docs, Mixture({"a": 1, "b": 1}, volume=1.4, fixed_in=fixed_in))
+    assert dict(rows_of(plan, "doc_id", "copies")) == expected
+
+
 def test_unnamed_sources_are_left_out_and_the_others_stop_at_their_limit(spark):
     docs = documents(spark, [(n, prose(n), "en", ("a", None, "c")[n % 3]) for n in range(9)])
     plan = plan_mix(docs, Mixture({"a": 5, None: 1}, volume=10))

@@ -1,14 +1,20 @@
 """The additive model learns shapes and interactions, and scores held-out documents well."""
 
+import math
+
 import numpy as np
+import pyarrow as pa
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from gavelmart.llm import queries
 from gavelmart.llm.additive_model import AdditiveModel, Boosting
 from gavelmart.llm.corpus import load_labels
-from gavelmart.llm.quality_classifier import score_quality, train_classifier
+from gavelmart.llm.quality_classifier import score_quality, text_features, train_classifier
 from tests.llm import texts
-from tests.llm.texts import documents, odd_rows, prose
+from tests.llm.test_quality_rules import counts_by_hand
+from tests.llm.texts import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, rows_of
 
 
@@ -19,6 +25,71 @@ def held_out_accuracy(rule, boosting: Boosting) -> tuple[float, AdditiveModel]:
     return ((model.probabilities(features[4000:]) > 0.5) == labels[4000:]).mean(), model
 
 
+def features_by_hand(text: str) -> list[float]:
+    words, lines = words_of(text), max(sum(bool(words_of(line)) for line in text.split("\n")), 1)
+    count, characters, symbols, repeated_lines, repeated_words = counts_by_hand(text)
+    tests = (
+        lambda word: len(word) <= 3,
+        lambda word: bool(regex.search(r"\p{Lu}{2}", word)),
+        lambda word: any(digit in word for digit in "0123456789"),
+        lambda word: not any(map(str.isalpha, word)),
+        lambda word: word[-1] in ".?!",
+    )
+    matching = (sum(map(test, words)) for test in tests)
+    totals = characters, symbols, repeated_words, len(set(words)), *matching
+    length, symbols, *shares = (total / max(count, 1) for total in totals)
+    return [math.log(1 + count), length, count / lines, symbols, repeated_lines / lines, *shares]
+
+
+def tree_by_hand(rows: list[tuple], depth: int) -> dict[int, float]:
+    """The leaf value for each row of an index, its values, its error and its curvature."""
+
+    def value(some: list[tuple]) -> float:
+        return sum(row[2] for row in some) / (sum(row[3] for row in some) + 1)
+
+    def fit(*parts: list[tuple]) -> float:
+        return sum(value(some) * sum(row[2] for row in some) for some in parts)
+
+    splits = [
+        ([row for row in rows if row[1][axis] <= cut], [row for row in rows if row[1][axis] > cut])
+        for axis in range(len(rows[0][1]) if depth else 0)
+        for cut in sorted({row[1][axis] for row in rows})[:-1]
+    ]
+    best = max(splits, key=lambda halves: fit(*halves), default=None)
+    if best is None or fit(*best) <= fit(rows):
+        return dict.fromkeys((row[0] for row in rows), value(rows))
+    return tree_by_hand(best[0], depth - 1) | tree_by_hand(best[1], depth - 1)
+
+
+def test_features_and_scores_equal_plain_counts_and_table_sums(spark, sample_dir):
+    rows = texts.stored_documents(sample_dir) + odd_rows()
+    some = [text or "" for _, text, *_ in rows]
+    features = np.array(list(map(features_by_hand, some)))
+    assert text_features(pa.array(some)) == pytest.approx(features)
+
+    model, expected = AdditiveModel.fit(features, (features[:, 1] > 5).astype(float)), []
+    for (doc_id, *_), values in zip(rows, features):
+        bins = [sum(edge < value for edge in edges) for value, edges in zip(values, model.edges)]
+        added = sum(table[tuple(bins[at] for at in term)] for term, table in model.tables.items())
+        expected.append((doc_id, 1 / (1 + math.exp(-model.intercept - added))))
+    scored = score_quality(documents(spark, rows), model)
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+
+
+def test_the_tables_are_those_of_boosting_plain_trees_in_a_cycle():
+    chance = np.random.default_rng(1)
+    features = chance.integers(0, 7, (300, 2)).astype(float)
+    labels = (features.prod(1) + chance.normal(0, 5, 300) > 9).astype(float)
+    log_odds = [math.log((labels.sum() + 1) / (301 - labels.sum()))] * 300
+    for term in [[0], [1]] * 3 + [[0, 1]] * 3:
+        chances = enumerate(1 / (1 + math.exp(-each)) for each in log_odds)
+        rows = [(n, features[n, term], labels[n] - p, p * (1 - p)) for n, p in chances]
+        for n, step in tree_by_hand(rows, depth=2).items():
+            log_odds[n] += 0.5 * step
+    model = AdditiveModel.fit(features, labels, Boosting(cycles=3, learning_rate=0.5))
+    assert model.probabilities(features) == pytest.approx(1 / (1 + np.exp(-np.array(log_odds))))
+
+
 def test_a_single_table_learns_a_band():
     accuracy, _ = held_out_accuracy(lambda rows: abs(rows[:, 2]) < 0.4, Boosting(pairs=0))
     assert accuracy > 0.95

@@ -1,6 +1,7 @@
 """Rule counts equal those of plain loops, and hosts are judged on the evidence they give."""
 
 from collections import Counter
+from statistics import fmean, variance
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,16 @@ def test_a_bad_host_loses_its_good_pages_but_an_unlucky_small_one_does_not(spark
     assert 0.25 < next(row.host_failure_rate for row in verdicts if row.host == "small") < 0.5
     assert keep_passing(docs).count() == len(pages) - 40
 
+    rates = [bad / (good + bad) for good, bad in plan.values()]
+    mean, by_chance = fmean(rates), fmean(1 / sum(counts) for counts in plan.values())
+    correlation = (variance(rates) / (mean * (1 - mean)) - by_chance) / (1 - by_chance)
+    strength = 1 / correlation - 1
+    shrunk = {
+        host: (bad + mean * strength) / (good + bad + strength)
+        for host, (good, bad) in plan.items()
+    }
+    assert {row.host: row.host_failure_rate for row in verdicts} == pytest.approx(shrunk)
+
 
 def test_the_prior_recovers_the_spread_of_the_hosts(spark):
     chance = np.random.default_rng(0)

@@ -12,6 +12,7 @@ from gavelmart.llm import queries
 from gavelmart.llm.numbering import with_row_numbers
 from gavelmart.llm.sharding import assign_shards, shuffled_position, write_shards
 from gavelmart.session import temporary_settings
+from tests.llm import texts
 from tests.llm.texts import documents, odd_rows, prose, with_clashing_columns, write_documents
 from tests.support import assert_same_rows
 
@@ -28,6 +29,17 @@ def test_the_shuffle_is_a_permutation(spark, count):
     assert sorted(positions(spark, count)) == list(range(count))
 
 
+@pytest.mark.parametrize(("count", "highs", "lows"), [(3, 2, 2), (65, 16, 8), (1000, 32, 32)])
+def test_the_permutation_equals_a_plain_feistel_walk(spark, count, highs, lows):
+    def walked(value: int) -> int:
+        for number in range(1, 9):
+            high, low = divmod(value, lows)
+            value = low * highs + (high ^ texts.spark_hash((7, 8), (number, 4), (low, 8)) % highs)
+        return value if value < count else walked(value)
+
+    assert positions(spark, count, seed=7) == list(map(walked, range(count)))
+
+
 def test_the_shuffle_looks_random_and_follows_the_seed(spark):
     first, second = positions(spark, 20_000), positions(spark, 20_000, seed=1)
     for one, other in (range(20_000), first), (first, second), (first[1:], first[:-1]):
