@@ -8,7 +8,7 @@ walk. A few passes usually settle all of them; only an unbroken chain of collisi
 whole auction needs one for each segment.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import skew
-from gavelmart.operators.bid_walk import PRICE_REASONS, PriceRules, walk, with_placed
-from gavelmart.operators.bid_windows import decide_groups
+from gavelmart.operators.bid_rounds import decide_groups, with_placed
+from gavelmart.operators.bid_rules import PRICE_REASONS, PriceRules
 from gavelmart.operators.running import earlier_rows
 from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, MONEY, TEXT, TIME
 from gavelmart.sources.scratch import materialize, materialize_measured
@@ -37,20 +37,18 @@ class Setting:
     """What offers meet: the stored auctions and bids, and the rules.
 
     `refusal` gives the reason, if any, for an offer joined to its auction before it is walked.
-    `decide` is `decide_groups`, or `walk` where every offer is open and known to collide.
     """
 
     auctions: DataFrame
     bids: DataFrame
     refusal: Column
     rules: PriceRules
-    decide: Callable[..., DataFrame] = decide_groups
 
     @classmethod
     def blank(cls, spark: SparkSession) -> "Setting":
-        """Nothing stored and no rules, for offers that each share a key with another."""
+        """Nothing stored and no rules, so that only the keys apply."""
         tables = (empty_table(spark, schema) for schema in (AUCTIONS, AUCTION_BIDS))
-        return cls(*tables, F.col("reason"), PriceRules(), walk)
+        return cls(*tables, F.col("reason"), PriceRules())
 
 
 def decide_in_order(
@@ -100,7 +98,7 @@ def _first_walk(
         F.col("currently").alias("_price"),
         F.col("number_of_bids").alias("_count"),
     )
-    return setting.decide(opened, group, order, setting.rules)
+    return decide_groups(opened, group, order, setting.rules)
 
 
 def _correct(
@@ -150,7 +148,7 @@ def _walk_again(
     taken = inherited.where("_taken").select(*_SEGMENT, "_claim.*")
     rows = _only(with_placed(offers, taken), segments)
     by_segment = rows.repartitionById(max(segments) + 1, F.col("_segment"))
-    return setting.decide(by_segment, _SEGMENT, order, setting.rules)
+    return decide_groups(by_segment, _SEGMENT, order, setting.rules)
 
 
 def _claims(bids: DataFrame) -> DataFrame:

@@ -1,58 +1,36 @@
-"""One ordered pass over each group of bids, in which a bid sees those accepted before it.
+"""One ordered pass over the offers that rounds of windows left open: the ends of long chains.
 
-Whether a bid stands depends on the auction's price and on the times and keys that are taken, and a
-refused bid takes nothing. Where bids collide on a time or key, no window can say that. So Spark
-groups and sorts them, and a small Arrow function walks them batch by batch, holding only one
-group's accepted times and keys.
+Spark groups and sorts them, and a small Arrow function walks them batch by batch, holding only the
+times and keys that it has accepted in one group.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The reasons that are given before a bid's time or key is looked at.
-PRICE_REASONS = ("closed", "too_low")
+from gavelmart.operators.bid_rules import PriceRules
 
-
-@dataclass(frozen=True)
-class PriceRules:
-    """The rules that read or change an auction's price and count. The two keys always apply."""
-
-    min_amount: bool = False
-    buy_price_closes: bool = False
-    count_bids: bool = False
-    set_price: bool = False
-
-
-def with_placed(offers: DataFrame, placed: DataFrame) -> DataFrame:
-    """The input of `walk`: offers, and bids whose times and keys are taken from the start."""
-    return offers.withColumn("_placed", F.lit(False)).unionByName(
-        placed.withColumn("_placed", F.lit(True)), allowMissingColumns=True
-    )
+_OFFER = ("user_id", "amount", "bid_time", "_price_met", "_count_met")
 
 
 def walk(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], rules: PriceRules
+    offers: DataFrame, group: Sequence[str], order: Sequence[str], rules: PriceRules
 ) -> DataFrame:
-    """The offers with their `reason`, or else with `nth`, their place among the group's accepted.
+    """The `offers` with `_won` filled in. No winner outside them has the time or key of one.
 
-    Each group starts from the `_price` and `_count` that its offers carry.
+    `_price_met` and `_count_met` are what those other winners leave to each offer.
     """
-    kept = [column for column in rows.dtypes if column[0] not in ("_price", "_count", "_placed")]
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*kept, ("nth", "bigint")])
     # The window obliges Spark to bring each group together, in order, right before the walk.
-    in_order = Window.partitionBy(*group).orderBy(F.desc("_placed"), *map(F.asc_nulls_last, order))
-    marked = rows.withColumn("_opens", F.row_number().over(in_order) == 1)
-    return marked.mapInArrow(partial(_walk_batches, rules, [name for name, _ in kept]), schema)
+    in_order = Window.partitionBy(*group).orderBy(*map(F.asc_nulls_last, order))
+    marked = offers.withColumn("_opens", F.row_number().over(in_order) == 1)
+    return marked.mapInArrow(partial(_walk_batches, rules), offers.schema)
 
 
 class _Auction:
-    """One auction's state during a walk. Amounts are in cents and times in microseconds."""
+    """What a walk has accepted in one auction. Amounts are in cents and times in microseconds."""
 
     def __init__(self, rules: PriceRules):
         self.rules = rules
@@ -60,66 +38,45 @@ class _Auction:
         self.accepted = 0
         self.last_amount = None
 
-    def place(self, user, amount, time) -> None:
-        """Take a bid's time and key, as far as it has them."""
+    def accepts(self, user, amount, time, price, count) -> bool:
+        """Take an offer's time and key, unless one of them is taken or the amount is too low."""
+        if time in self.times or (user, amount) in self.keys or self._is_low(amount, price, count):
+            return False
         if time is not None:
             self.times.add(time)
         if user is not None and amount is not None:
             self.keys.add((user, amount))
-
-    def offer(self, user, amount, time, price, count, buy_price) -> str | None:
-        """Accept a bid, or say why not. `price` and `count` are those the walk began with."""
-        rules = self.rules
-        if rules.set_price and self.accepted:
-            price = self.last_amount
-        if price is not None and count is not None:
-            if rules.count_bids:
-                count += self.accepted
-            if rules.buy_price_closes and count != 0 and price == buy_price:
-                return "closed"
-            if rules.min_amount and count >= 0 and (amount <= price if count else amount < price):
-                return "too_low"
-        if time in self.times:
-            return "dup_time"
-        if (user, amount) in self.keys:
-            return "dup_key"
-        self.place(user, amount, time)
         self.accepted += 1
         self.last_amount = amount
-        return None
+        return True
+
+    def _is_low(self, amount, price, count) -> bool:
+        if not self.rules.min_amount or count is None:
+            return False
+        if self.rules.set_price and self.accepted:
+            # Prices fall only under a negative count, and then there are no other winners.
+            is_last = price is None or count < 0
+            price = self.last_amount if is_last else max(price, self.last_amount)
+        count += self.accepted * self.rules.count_bids
+        return price is not None and count >= 0 and (amount <= price if count else amount < price)
 
 
-def _walk_batches(
-    rules: PriceRules, columns: list[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _walk_batches(rules: PriceRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     auction = None
     for batch in batches:
-        reasons, places = [None] * len(batch), [None] * len(batch)
-        flags = (_values(batch[name]) for name in ("_opens", "_placed"))
-        bids = zip(*(_values(batch[name]) for name in ("user_id", "amount", "bid_time")))
-        states = zip(*(_values(batch[name]) for name in ("_price", "_count", "buy_price")))
-        for at, (opens, placed, bid, state) in enumerate(zip(*flags, bids, states)):
+        won = []
+        for opens, *offer in zip(*(_values(batch[name]) for name in ("_opens", *_OFFER))):
             if opens:
                 auction = _Auction(rules)
-            if placed:
-                auction.place(*bid)
-            else:
-                reasons[at] = reason = auction.offer(*bid, *state)
-                places[at] = None if reason else auction.accepted
-        decided = {name: batch[name] for name in columns}
-        decided["reason"] = pa.array(reasons, batch["reason"].type)
-        decided["nth"] = pa.array(places, pa.int64())
-        yield pa.record_batch(decided).filter(pc.invert(batch["_placed"]))
+            won.append(auction.accepts(*offer))
+        place = batch.schema.get_field_index("_won")
+        yield batch.set_column(place, "_won", pa.array(won, pa.bool_())).drop_columns("_opens")
 
 
 def _values(column: pa.Array) -> list:
-    """Like `to_pylist`, but many times faster, and with times and amounts as integers."""
+    """A column's values, with times and amounts as integers."""
     if pa.types.is_decimal(column.type):
         column = column.view(pa.decimal128(column.type.precision, 0)).cast(pa.int64())
     elif pa.types.is_timestamp(column.type):
         column = column.cast(pa.int64())
-    if not (pa.types.is_integer(column.type) and column.null_count):
-        return column.to_numpy(zero_copy_only=False).tolist()
-    values = column.fill_null(0).to_numpy().astype(object)
-    values[column.is_null().to_numpy(zero_copy_only=False)] = None
-    return values.tolist()
+    return column.to_pylist()

@@ -60,10 +60,8 @@ def narrowed_to(table: DataFrame, delivery: DataFrame, *key: str) -> DataFrame:
     return lookup(nearby, delivery.select(*key).distinct(), key, "left_semi")
 
 
-def within_reach(
-    table: DataFrame, delivery: DataFrame, *key: str, onward: str | None = None
-) -> DataFrame:
-    """At least the stored rows with a delivered `key`, and no less than its value of `onward`.
+def within_reach(table: DataFrame, delivery: DataFrame, *key: str) -> DataFrame:
+    """At least the stored rows with a delivered `key`.
 
     The delivered keys are cut into a few ranges, whose bounds go into the scan as plain values.
     Parquet then skips the files and pages outside them, which are most of a table that is sorted
@@ -72,11 +70,11 @@ def within_reach(
     """
     if input_bytes(table) < _WORTH_SKIPPING_BYTES:
         return table
-    columns, kinds = [*key, onward] if onward else key, dict(delivery.dtypes)
-    limits = [(name, ">=", F.min) for name in columns] + [(name, "<=", F.max) for name in key]
-    keys = delivery.select(*columns).dropna().distinct()
+    kinds = dict(delivery.dtypes)
+    limits = [(name, ">=", F.min) for name in key] + [(name, "<=", F.max) for name in key]
+    keys = delivery.select(*key).dropna().distinct()
     ranges = (
-        keys.repartitionByRange(_KEY_RANGES, *columns)
+        keys.repartitionByRange(_KEY_RANGES, *key)
         .withColumn("_range", F.struct(F.spark_partition_id(), _remoteness(keys, key[0])))
         .groupBy("_range")
         .agg(*(F.hex(extreme(name).cast("string")) for name, _, extreme in limits))
@@ -95,7 +93,7 @@ def within_reach(
         return " OR ".join(tests) or "false"
 
     # Spark carries a filter to the other side of a join only if it is on a single column.
-    return table.where(in_some_range(key[:1])).where(in_some_range(columns))
+    return table.where(in_some_range(key[:1])).where(in_some_range(key))
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame, identity: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.nulls import all_present, first_true
 from gavelmart.operators import running
 from gavelmart.operators.bid_order import Setting, decide_in_order
-from gavelmart.operators.bid_walk import PriceRules
-from gavelmart.operators.bid_windows import BID_KEYS, is_closed, is_too_low
+from gavelmart.operators.bid_rules import BID_KEYS, PriceRules, is_closed, is_too_low
 from gavelmart.operators.keys import mark_first, narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
@@ -24,6 +23,8 @@ from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT,
 from gavelmart.sources.tables import load_tables, one_row
 from gavelmart.sources.warehouse import Warehouse
 
+VERDICT_TABLES = ("accepted_bids", "refused_attempts")
+
 _STORED = ("auctions", "auction_users", "auction_bids")
 _DECISION = struct_of(seq=ID, reason=TEXT, price_after=MONEY, bids_after=INT, delivery=TEXT)
 
@@ -200,8 +201,8 @@ def verdicts(tables: Warehouse, with_delivery: bool = False) -> DataFrame:
 
     A database that takes deliveries also knows the name of each attempt's `delivery`.
     """
-    accepted = tables.read("accepted_bids", _DECISION).withColumn("reason", F.lit("accepted"))
-    decided = accepted.unionByName(tables.read("refused_attempts", _DECISION))
+    accepted, refused = (tables.read(name, _DECISION) for name in VERDICT_TABLES)
+    decided = accepted.withColumn("reason", F.lit("accepted")).unionByName(refused)
     columns = [name for name in _DECISION.names if with_delivery or name != "delivery"]
     return decided.select(columns).withColumnRenamed("reason", "verdict")
 

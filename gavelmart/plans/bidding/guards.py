@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import any_of, certainly
-from gavelmart.operators.bid_windows import is_closed, is_too_low
+from gavelmart.operators.bid_rules import is_closed, is_too_low
 
 
 def before_start() -> Column:

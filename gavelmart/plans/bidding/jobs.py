@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
-from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import cut_points, lookup
-from gavelmart.plans.bidding import admission
+from gavelmart.plans.bidding import admission, progress
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
 from gavelmart.plans.bidding.clock import final_clock, with_ticks
-from gavelmart.schemas import AUCTION_BIDS, AUCTIONS
+from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, CLOCK_TICKS
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.scratch import short_lived_folders
 from gavelmart.sources.tables import one_row
 from gavelmart.sources.warehouse import Change, Warehouse
 
-_LAST_SEQ = "last_seq"
+_AUCTIONS = KeyedTable("auctions", ["item_id"])
+_APPLIED_TICKS = "applied_ticks"
 
 
 def admit_bids(
@@ -46,7 +47,7 @@ def apply_delivery(
     The new bids, the auctions' prices and counts, the clock and the refused attempts are published
     in one step with the greatest `seq` so far. A delivery that is repeated, in whole or in part,
     thus places no bid twice. Returns whether there was anything new, and raises `ValueError` if
-    the delivery has undecided attempts that later ones have overtaken.
+    the delivery has attempts or ticks that later ones have overtaken.
 
     The database's own rules apply unless `rules` are given. Either way, `deliveries` records which
     were off, under the `name` that the verdicts carry too.
@@ -59,28 +60,12 @@ def apply_delivery(
     return True
 
 
-def unapplied(database: Warehouse, attempts: DataFrame, *others: DataFrame) -> list[DataFrame]:
-    """The attempts, and the rows of other feeds, after the last applied `seq`.
-
-    Raises `ValueError` unless all earlier attempts are repeats of decided ones.
-    """
-    if _LAST_SEQ not in database.properties:
-        return [attempts, *others]
-    is_new = F.col("seq") > int(database.properties[_LAST_SEQ])
-    repeated = attempts.where(~is_new)
-    if not repeated.isEmpty():
-        decided = narrowed_to(admission.verdicts(database), repeated, "seq")
-        if not repeated.join(decided, "seq", "left_anti").isEmpty():
-            raise ValueError("deliveries must be applied in the order of their seq")
-    return [feed.where(is_new) for feed in (attempts, *others)]
-
-
-def record_progress(change: Change, events: DataFrame) -> int | None:
-    """Note the greatest `seq` of `unapplied` events, if there are any, and return it."""
-    last_seq = events.agg(F.max("seq")).first()[0]
-    if last_seq is not None:
-        change.properties[_LAST_SEQ] = str(last_seq)
-    return last_seq
+def unapplied(
+    database: Warehouse, attempts: DataFrame, ticks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The attempts and ticks that are new to a database. All others must have been applied."""
+    new_attempts = progress.unapplied(database, attempts, *admission.VERDICT_TABLES)
+    return new_attempts, progress.unapplied(database, ticks, _APPLIED_TICKS)
 
 
 def write_delivery(
@@ -92,21 +77,22 @@ def write_delivery(
     name: str | None = None,
 ) -> None:
     """Add to a change everything that follows from `unapplied` attempts and ticks."""
-    last_seq = record_progress(change, with_ticks(attempts, ticks))
+    last_seq = progress.record(change, with_ticks(attempts, ticks))
     if last_seq is None:
         return
     stored, rules = StoredTables.published(database), rules or Rules.published(database)
     delivery = F.lit(name or f"up to {last_seq}").alias("delivery")
     rules_off = F.lit(rules.off).cast("array<string>").alias("rules_off")
     change.append("deliveries", one_row(database.spark, delivery, rules_off))
+    change.append(_APPLIED_TICKS, ticks.select(CLOCK_TICKS.names))
     change.replace("clock", final_clock(ticks, stored.clock_time, rules.forward_only_clock))
     decided = admission.decide(attempts, ticks, stored, rules).select("*", delivery)
     change.append("accepted_bids", decided, quarantine="refused_attempts")
     accepted = change.written("accepted_bids")
-    listed = narrowed_to(stored.auctions, attempts, "item_id").drop("currently", "number_of_bids")
+    listed = _AUCTIONS.near(database, accepted, AUCTIONS).drop("currently", "number_of_bids")
     changed = listed.join(admission.standings(accepted), "item_id")
     change.append("auction_bids", accepted.select(AUCTION_BIDS.names), by=["item_id"])
-    change.upsert("auctions", changed.select(AUCTIONS.names), ["item_id"])
+    _AUCTIONS.upsert(change, changed.select(AUCTIONS.names))
 
 
 def apply_in_deliveries(

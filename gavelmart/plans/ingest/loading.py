@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import any_of, nulls_last
 from gavelmart.operators.bid_order import decide_in_order
-from gavelmart.operators.bid_windows import BID_KEYS
+from gavelmart.operators.bid_rules import BID_KEYS
 from gavelmart.operators.keys import mark_first
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.auctions.integrity import PRIMARY_KEYS

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.operators.keys import narrowed_to, unseen_rows
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Change, Warehouse
 
@@ -22,11 +23,12 @@ def merge_rows(
     """Insert the `incoming` rows with a new key, and let others replace the stored row whole.
 
     `incoming` has one row for each key. `supersedes` tells whether it replaces the stored one,
-    whose values are in the struct `stored`. Only changed rows are written, in one step with what
-    the delivery adds to the `quarantine` tables. Returns the merged table with an `outcome` of
-    inserted, updated or kept.
+    whose values are in the struct `stored`. Only key ranges with a change are written, in one step
+    with what the delivery adds to the `quarantine` tables. Returns the merged table with an
+    `outcome` of inserted, updated or kept.
     """
-    current = database.read(table)
+    keyed = KeyedTable(table, [key])
+    current = keyed.near(database, incoming, database.schema(table))
     whole_row = F.struct(*current.columns).alias("stored")
     stored = narrowed_to(current, incoming, key).select(key, whole_row)
     outcome = F.when(F.isnull(f"stored.{key}"), "inserted").when(supersedes, "updated")
@@ -35,7 +37,7 @@ def merge_rows(
             append_unseen(database, change, name, rows)
         compared = incoming.join(stored, key, "left").withColumn("outcome", outcome)
         changes = materialize(compared.where(all_present("outcome")).drop("stored"))
-        change.upsert(table, changes.select(current.columns), [key])
+        keyed.upsert(change, changes.select(current.columns))
     merged = database.read(table).join(changes.select(key, "outcome"), key, "left")
     return merged.fillna("kept", ["outcome"])
 

@@ -65,12 +65,20 @@ class Delivery:
 def read_delivery(spark: SparkSession, documents: Documents) -> Delivery:
     """Parse the `.json` documents into a working table that several outputs can share."""
     if isinstance(documents, DataFrame):
-        parsed = materialize(parse_documents(documents))
-        return Delivery(listings_of(parsed), broken_documents(parsed))
+        return delivery_of(materialize(parse_documents(documents)))
     files = spark.read.text(documents, wholetext=True, pathGlobFilter=DOCUMENT_NAMES)
     hidden, named = hidden_paths(spark, documents), _named(files)
     parsed = parse_files(named if hidden is None else named.union(read_by_path(hidden)))
-    return Delivery(listings_of(parsed), broken_documents(parsed).union(_unread(files, parsed)))
+    return delivery_of(parsed, listed_files(files))
+
+
+def delivery_of(parsed: DataFrame, paths: DataFrame | None = None) -> Delivery:
+    """What parsed documents deliver. A file among the `paths` that gave no row was empty."""
+    unreadable = broken_documents(parsed)
+    if paths is not None:
+        empty = paths.select(_name("path")).exceptAll(parsed.select("file_name"))
+        unreadable = unreadable.union(empty.withColumn("reason", F.lit("empty")))
+    return Delivery(listings_of(parsed), unreadable)
 
 
 def hidden_paths(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -155,13 +163,6 @@ def broken_documents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.json` files without any content, for quarantine. No file is opened."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=DOCUMENT_NAMES)
-    with_content = files.select(_name("_metadata.file_name"))
-    return _unread(files, with_content.coalesce(spark.sparkContext.defaultParallelism))
-
-
 def _has_string_leaves(body: Column) -> Column:
     """Whether no leaf of a listing is a number, object or the like, which Spark would take as text.
 
@@ -190,11 +191,6 @@ def _with_binary_leaves(kind: DataType) -> DataType:
     return BinaryType()
 
 
-def _unread(files: DataFrame, read: DataFrame) -> DataFrame:
-    listed = listed_files(files).select(_name("path"))
-    return listed.exceptAll(read.select("file_name")).withColumn("reason", F.lit("empty"))
-
-
 def _named(files: DataFrame) -> DataFrame:
     return files.select(_name("_metadata.file_name"), F.col("value").alias("body"))
 

@@ -3,23 +3,20 @@
 Plain Parquet folders have no atomic replace. A job therefore writes to new folders and ends by
 adding one small manifest that says which folders make up each table. Readers follow the newest
 manifest, so they don't see what an unfinished run wrote. Nothing is overwritten or deleted, and a
-warehouse takes one writer at a time.
+warehouse takes one writer at a time. A table is just the rows of its folders.
 
-The small folders of later changes are merged with each other, so that a row is rewritten only a
-logarithmic number of times. The folder that a table began with is left alone.
-
-    <root>/<table>/<version>-<token>/part-*.parquet
+    <root>/<table>/<version>-<token>/[key_range=<end>/]part-*.parquet
     <root>/_manifests/<version>.json
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +24,7 @@ from gavelmart.session import BackgroundActions
 from gavelmart.sources.files import Folder
 from gavelmart.sources.tables import empty_table
 
-# This many recent folders, each of as many changes, are merged into one.
-MERGE_WIDTH = 8
+KEY_RANGE = "key_range"
 
 _MANIFESTS = "_manifests"
 # A page is the least that a look for one key reads of a sorted file.
@@ -78,11 +74,32 @@ class Warehouse:
         """A table's columns, without a look at its files."""
         return StructType.fromDDL(_ddl(self._entry(table)))
 
-    def read(self, table: str, if_missing: StructType | None = None) -> DataFrame:
-        """A published table, or no rows of the schema `if_missing` until it is first written."""
+    def key_ranges(self, table: str, key: Sequence[str]) -> list[int]:
+        """The partitions of a table that is wholly partitioned by ranges of `key`; else none."""
+        entry = self._manifest["tables"].get(table, {})
+        ranges = [_key_range(folder) for folder in entry.get("folders", [])]
+        return ranges if entry.get("by") == list(key) and None not in ranges else []
+
+    def read(
+        self,
+        table: str,
+        if_missing: StructType | None = None,
+        key_ranges: Collection[int] | None = None,
+    ) -> DataFrame:
+        """A table or some `key_ranges` of it; until it is written, no rows of `if_missing`."""
         if if_missing is not None and table not in self:
             return empty_table(self.spark, if_missing)
-        return _read(self, self._entry(table))
+        folders = self._entry(table)["folders"]
+        if key_ranges is not None:
+            folders = [folder for folder in folders if _key_range(folder) in key_ranges]
+        return _scan(self, self._entry(table), folders)
+
+    def read_partitioned(self, table: str) -> DataFrame:
+        """A table that has `key_ranges`, with `KEY_RANGE` as its partition column."""
+        reader = self.spark.read.schema(self.schema(table).add(KEY_RANGE, "long"))
+        # The partitions may lie in the folders of different versions.
+        reader.options(basePath=f"{self.folder.uri}/{table}", ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*self.paths(table))
 
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
@@ -127,7 +144,7 @@ class Warehouse:
 
 
 class Change:
-    """Writes that run side by side and are published together.
+    """Writes that run side by side and are published together, on top of the tables `before`.
 
     Where a write names a `quarantine` table, its rows carry a `reason` column. Those with a reason
     go there, and the others go to the table itself without that column, all in one pass.
@@ -135,7 +152,7 @@ class Change:
 
     def __init__(self, warehouse: Warehouse, manifest: dict, writes: BackgroundActions):
         self.properties: dict[str, str] = manifest["properties"]
-        self._warehouse = warehouse
+        self.before = warehouse
         self._version = manifest["version"]
         self._tables = manifest["tables"]
         self._applied = manifest["applied"]
@@ -161,7 +178,7 @@ class Change:
     def append(
         self, table: str, rows: DataFrame, quarantine: str | None = None, by: Sequence[str] = ()
     ) -> None:
-        """Add `rows` in new files. In a table that has had upserts, they must have new keys.
+        """Add `rows` in new files.
 
         Files are sorted `by` the given columns, so that a later look for a few keys skips the rest.
         """
@@ -176,13 +193,11 @@ class Change:
             writer = _writer(routed.sortWithinPartitions("refused", *by), self._tables[table])
             writer.partitionBy("refused").parquet(path)
             for name, part in ((table, "refused=false"), (quarantine, "refused=true")):
-                if self._warehouse.folder.has(f"{folder}/{part}"):
+                if self.before.folder.has(f"{folder}/{part}"):
                     self._attach(name, f"{folder}/{part}")
 
         self._declare(table, [column for column in rows.dtypes if column[0] != "reason"], by)
         self._declare(quarantine, rows.dtypes)
-        for name in table, quarantine:
-            self._merge_recent(name)
         self._writes.start(write_both)
 
     def append_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
@@ -192,24 +207,26 @@ class Change:
         self._attach(table, folder)
         self._writes.start(lambda: rows.write.partitionBy(column).parquet(path))
 
-    def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None
+    def replace_key_ranges(
+        self, table: str, rows: DataFrame, key: Sequence[str], replacing: Collection[int] | None
     ) -> None:
-        """Let `rows` supersede the stored rows with one of their keys or a key in `removing`.
-
-        Keys aren't null. Only the changes are written; reads leave the superseded rows out.
-        """
-        stored = self._tables.get(table)
-        if stored is None:
-            self.append(table, rows, by=key)
-            return
-        self._declare(table, rows.dtypes, key)
-        if "key" not in stored:
-            stored.update(key=list(key), settled=len(stored["folders"]), recent=[])
-        if removing is not None:
-            marks = removing.select(*key, F.lit(True).alias("_removed"))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        self._write(table, rows.sortWithinPartitions(*key))
+        """Write `rows` partitioned by their `KEY_RANGE`, in place of some ranges or else of all."""
+        if table in self._added:
+            raise ValueError(f"this change has written to {table} already")
+        self._declare(table, rows.drop(KEY_RANGE).dtypes, key)
+        entry, (folder, path) = self._tables[table], self._new_folder(table)
+        stored = [] if replacing is None else entry["folders"]
+        entry["folders"] = [name for name in stored if _key_range(name) not in replacing]
+        self._added[table] = []
+
+        def write() -> None:
+            in_order = rows.sortWithinPartitions(KEY_RANGE, *key)
+            _writer(in_order, entry).partitionBy(KEY_RANGE).parquet(path)
+            for name in self.before.folder.names(folder):
+                if _key_range(name) is not None:
+                    self._attach(table, f"{folder}/{name}")
+
+        self._writes.start(write)
 
     def export(self, table: str, lines: DataFrame) -> None:
         """Replace a table by text files of the one column of `lines`, for other programs."""
@@ -227,41 +244,21 @@ class Change:
     def read(self, table: str) -> DataFrame:
         """The whole table as this change would publish it."""
         self._writes.wait()
-        return _read(self._warehouse, self._tables[table])
+        return _scan(self.before, self._tables[table], self._tables[table]["folders"])
 
     def written(self, table: str) -> DataFrame:
         """Just the rows that this change wrote to the table."""
         self._writes.wait()
-        return _scan(self._warehouse, self._tables[table], self._added.get(table, []))
-
-    def _merge_recent(self, table: str) -> None:
-        """`recent` holds the number of changes in each of a table's last folders."""
-        entry = self._tables[table]
-        recent, count = entry.setdefault("recent", []), 1
-        if table in self._added:
-            return
-        while len(recent) >= MERGE_WIDTH and recent[-MERGE_WIDTH] == recent[-1]:
-            recent[-MERGE_WIDTH:] = [MERGE_WIDTH * recent[-1]]
-            count += MERGE_WIDTH - 1
-        if count == 1:
-            return
-        read = _newest if "key" in entry else _scan
-        rows = read(self._warehouse, entry, entry["folders"][-count:])
-        if by := entry.get("by"):
-            rows = rows.repartitionByRange(*by, F.hash(*rows.columns)).sortWithinPartitions(*by)
-        folder, path = self._new_folder(table)
-        entry["folders"][-count:] = [folder]
-        self._writes.start(lambda: _writer(rows, entry).parquet(path))
+        return _scan(self.before, self._tables[table], self._added.get(table, []))
 
     def _write(self, table: str, rows: DataFrame) -> None:
-        self._merge_recent(table)
         folder, path = self._new_folder(table)
         self._attach(table, folder)
         self._writes.start(partial(_writer(rows, self._tables[table]).parquet, path))
 
     def _new_folder(self, table: str) -> tuple[str, str]:
         folder = f"{table}/{self._version:06d}-{uuid.uuid4().hex[:12]}"
-        return folder, f"{self._warehouse.folder.uri}/{folder}"
+        return folder, f"{self.before.folder.uri}/{folder}"
 
     def _declare(self, table: str, columns: list[tuple[str, str]], by: Sequence[str] = ()) -> None:
         new = {"format": "parquet", "columns": columns, "folders": []}
@@ -272,10 +269,7 @@ class Change:
             self._tables[table]["by"] = list(by)
 
     def _attach(self, table: str, folder: str) -> None:
-        entry = self._tables[table]
-        if entry["folders"]:
-            entry.setdefault("recent", []).append(1)
-        entry["folders"].append(folder)
+        self._tables[table]["folders"].append(folder)
         self._added.setdefault(table, []).append(folder)
 
 
@@ -295,27 +289,6 @@ def _scan(warehouse: Warehouse, entry: dict, folders: list[str]) -> DataFrame:
     return reader.load(paths, format=entry["format"], schema=_ddl(entry))
 
 
-def _read(warehouse: Warehouse, entry: dict) -> DataFrame:
-    """The settled folders, overlaid with the newest upserted rows of each key."""
-    folders = entry["folders"]
-    settled = entry.get("settled", len(folders))
-    base = _scan(warehouse, entry, folders[:settled])
-    if settled == len(folders):
-        return base
-    untouched = base.join(_scan(warehouse, entry, folders[settled:]), entry["key"], "left_anti")
-    newest = _newest(warehouse, entry, folders[settled:])
-    return newest.where(F.isnull("_removed")).select(base.columns).unionByName(untouched)
-
-
-def _newest(warehouse: Warehouse, entry: dict, folders: list[str]) -> DataFrame:
-    """For each key, its rows or `_removed` marks in the last of the folders that has any."""
-    marked = {**entry, "columns": [*entry["columns"], ("_removed", "boolean")]}
-    if len(folders) == 1:
-        return _scan(warehouse, marked, folders)
-    upserts = (
-        _scan(warehouse, marked, [folder]).withColumn("_change", F.lit(at))
-        for at, folder in enumerate(folders)
-    )
-    is_newest = F.col("_change") == F.max("_change").over(Window.partitionBy(*entry["key"]))
-    changed = reduce(DataFrame.union, upserts).withColumn("_newest", is_newest)
-    return changed.where("_newest").drop("_change", "_newest")
+def _key_range(folder: str) -> int | None:
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return int(value) if column == KEY_RANGE else None

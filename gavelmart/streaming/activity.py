@@ -10,6 +10,7 @@ from gavelmart.operators.keys import narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.schemas import BID_ATTEMPTS, COUNT, ID, MONEY, TEXT, TIME, struct_of
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import plus, start_stream, with_stored_totals
@@ -34,6 +35,7 @@ def leading_bids(
     excluded = certainly(guards.before_start() | guards.after_end() | guards.self_bid())
     best_first = F.struct((-F.col("top_amount")).alias("minus_amount"), "leader_seq", "leader_id")
     as_leader = {"amount": "top_amount", "seq": "leader_seq", "user_id": "leader_id"}
+    table = KeyedTable("leading_bids", ["item_id"])
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         complete = batch.where(all_present(*BID_ATTEMPTS.names))
@@ -44,13 +46,12 @@ def leading_bids(
             .groupBy("item_id")
             .agg(F.count("*").alias("offers"), F.min(best_first).alias("best"))
         )
-        stored = narrowed_to(tables.read("leading_bids", LEADING_BIDS), batch, "item_id")
-        stored = stored.withColumn("best", best_first)
+        stored = table.near(tables, batch, LEADING_BIDS).withColumn("best", best_first)
         merges = {"offers": plus, "best": F.least}
         leaders = with_stored_totals(partials, stored, ["item_id"], merges).select(
             "item_id", "offers", (-F.col("best.minus_amount")).alias("top_amount"), "best.*"
         )
-        change.upsert("leading_bids", leaders.select(LEADING_BIDS.names), ["item_id"])
+        table.upsert(change, leaders.select(LEADING_BIDS.names))
 
     return start_stream(attempts, output_dir, step, every)
 
@@ -60,27 +61,29 @@ def bid_activity(attempts: DataFrame, output_dir: str, every: str | None = None)
 
     `hour_bidders` lists who has been counted, so that the number of bidders stays exact.
     """
+    hour_bidders = KeyedTable("hour_bidders", _HOUR_BIDDERS.names)
+    hourly_activity = KeyedTable("hourly_activity", _HOUR)
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.where(all_present("item_id", "bid_time"))
         timed = timed.withColumn("hour_no", slot_number(F.col("bid_time"), 60))
-        counted = narrowed_to(tables.read("hour_bidders", _HOUR_BIDDERS), timed, *_HOUR)
+        counted = hour_bidders.near(tables, timed, _HOUR_BIDDERS)
         by_user = materialize(
             timed.groupBy(_HOUR_BIDDERS.names)
             .agg(F.count("*").alias("attempts"), F.max("amount").alias("top_amount"))
             .join(counted.withColumn("counted", F.lit(True)), _HOUR_BIDDERS.names, "left")
         )
         is_new = all_present("user_id") & F.isnull("counted")
-        change.append("hour_bidders", by_user.where(is_new).select(_HOUR_BIDDERS.names), by=_HOUR)
+        hour_bidders.upsert(change, by_user.where(is_new).select(_HOUR_BIDDERS.names))
         partials = by_user.groupBy(*_HOUR).agg(
             F.sum("attempts").alias("attempts"),
             F.count_if(is_new).alias("bidders"),
             F.max("top_amount").alias("top_amount"),
         )
         merges = {"attempts": plus, "bidders": plus, "top_amount": F.greatest}
-        stored = narrowed_to(tables.read("hourly_activity", partials.schema), timed, *_HOUR)
+        stored = hourly_activity.near(tables, by_user, partials.schema)
         hours = with_stored_totals(partials, stored, _HOUR, merges)
         hours = hours.withColumn("hour_start", slot_start(F.col("hour_no"), 60))
-        change.upsert("hourly_activity", hours.select(*HOURLY_ACTIVITY.names, "hour_no"), _HOUR)
+        hourly_activity.upsert(change, hours.select(*HOURLY_ACTIVITY.names, "hour_no"))
 
     return start_stream(attempts, output_dir, step, every)

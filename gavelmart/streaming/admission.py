@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.operators import running
-from gavelmart.operators.keys import first_per_key, within_reach
+from gavelmart.operators.keys import first_per_key
 from gavelmart.operators.skew import lookup
-from gavelmart.plans.bidding import admission, jobs
+from gavelmart.plans.bidding import admission, jobs, progress
 from gavelmart.plans.bidding.admission import Rules, StoredTables
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, TIME, struct_of
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
 
@@ -31,24 +32,26 @@ def admit_bids(
 ) -> StreamingQuery:
     """Append each attempt to `accepted_bids` or `refused_attempts`, as the batch job would.
 
-    The `stored` tables stay as they are; prices and counts that have moved are kept in `standings`.
-    Attempts that were decided before are skipped. The stream fails rather than decide one that
-    later attempts have overtaken.
+    The `stored` tables stay as they are. Prices and counts that have moved are kept in `standings`,
+    and the times and keys that are taken in `placed_bids`. Attempts that were decided before are
+    skipped. The stream fails rather than decide one that later attempts have overtaken.
     """
+    standings = KeyedTable("standings", ["item_id"])
+    placed_bids = KeyedTable("placed_bids", ["item_id", "bid_time"])
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
-        (batch,) = jobs.unapplied(tables, batch)
-        jobs.record_progress(change, batch)
-        placed = tables.read("accepted_bids", if_missing=AUCTION_BIDS).select(AUCTION_BIDS.names)
+        batch = progress.unapplied(tables, batch, *admission.VERDICT_TABLES)
+        progress.record(change, batch)
         current = StoredTables(
-            auctions=_with_standings(stored.auctions, tables.read("standings", _STANDINGS)),
+            auctions=_with_standings(stored.auctions, standings.near(tables, batch, _STANDINGS)),
             users=stored.users,
-            bids=placed.unionByName(stored.bids),
+            bids=placed_bids.near(tables, batch, AUCTION_BIDS).unionByName(stored.bids),
         )
         decided = admission.decide(batch, None, current, rules)
-        change.append("accepted_bids", decided, quarantine="refused_attempts", by=["item_id"])
-        moved = admission.standings(change.written("accepted_bids"))
-        change.upsert("standings", moved, ["item_id"])
+        change.append("accepted_bids", decided, quarantine="refused_attempts")
+        accepted = change.written("accepted_bids")
+        placed_bids.upsert(change, accepted.select(AUCTION_BIDS.names))
+        standings.upsert(change, admission.standings(accepted))
 
     return start_stream(attempts, output_dir, step, every)
 
@@ -78,12 +81,19 @@ def unique_bids(
     An attempt is stale if it lies more than the delay before the latest time that its auction has
     seen. A watermark couldn't say that: it is one for all auctions and moves only between batches.
     `recent_instants` remembers just the instants that an attempt could still repeat.
+
+    An attempt that is delivered again is skipped, as `seen_attempts` lists it. The stream fails on
+    one that later attempts have overtaken, since what they left out can't be made good.
     """
     delay = F.make_dt_interval(mins=F.lit(delay_minutes))
+    recent_instants = KeyedTable("recent_instants", ["item_id"])
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
+        batch = progress.unapplied(tables, batch, "seen_attempts")
+        change.append("seen_attempts", batch.select("seq"), by=["seq"])
+        progress.record(change, batch)
         timed = batch.select(BID_ATTEMPTS.names).where(all_present(*_INSTANTS.names))
-        remembered = within_reach(tables.read("recent_instants", _INSTANTS), timed, "item_id")
+        remembered = recent_instants.near(tables, timed, _INSTANTS)
         earlier = _of_auctions(remembered, timed).withColumn("seq", F.lit(_BEFORE_ALL))
         all_seen = timed.unionByName(earlier, allowMissingColumns=True)
         firsts = first_per_key(all_seen, _INSTANTS.names, F.col("seq"))
@@ -97,7 +107,7 @@ def unique_bids(
         instants = kept.union(_of_auctions(remembered, kept))
         newest = instants.groupBy("item_id").agg(F.max("bid_time").alias("latest"))
         recent = lookup(instants, newest, "item_id").where(~stale)
-        change.upsert("recent_instants", recent.select(_INSTANTS.names), ["item_id"])
+        recent_instants.upsert(change, recent.select(_INSTANTS.names))
 
     return start_stream(attempts, output_dir, step, every)
 

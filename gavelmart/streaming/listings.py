@@ -11,7 +11,7 @@ from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.sources import documents
 from gavelmart.sources.scratch import short_lived_folders
 from gavelmart.sources.warehouse import Change, Warehouse
-from gavelmart.streaming.runner import start_stream
+from gavelmart.streaming.runner import batch_files, start_stream
 
 
 def ingest_listings(
@@ -26,12 +26,13 @@ def ingest_listings(
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         hidden = _take_hidden(input_dir, tables, change)
-        _ingest(batch if hidden is None else batch.union(hidden), input_dir, tables, change)
+        parsed = documents.parse_files(batch if hidden is None else batch.union(hidden))
+        _ingest(documents.delivery_of(parsed, batch_files(tables)), change)
 
     at_start = Warehouse(spark, output_dir)
     with short_lived_folders(), at_start.change() as first:
         if (waiting := _take_hidden(input_dir, at_start, first)) is not None:
-            _ingest(waiting, input_dir, at_start, first)
+            _ingest(documents.delivery_of(documents.parse_files(waiting)), first)
     return start_stream(documents.watch_documents(spark, input_dir), output_dir, step, every)
 
 
@@ -65,13 +66,8 @@ def _take_hidden(input_dir: str, tables: Warehouse, change: Change) -> DataFrame
     return documents.read_by_path(new)
 
 
-def _ingest(files: DataFrame, input_dir: str, tables: Warehouse, change: Change) -> None:
-    parsed = documents.parse_files(files)
-    listings = documents.listings_of(parsed)
-    # An empty file starts a batch, but gives it no row.
-    empty = documents.empty_documents(tables.spark, input_dir)
-    unreadable = documents.broken_documents(parsed).union(empty)
-    append_unseen(tables, change, "unreadable_files", unreadable)
-    change.append("set_aside_listings", shredding.set_aside(listings))
-    for entity, rows in shredding.shred(listings).items():
-        append_unseen(tables, change, ENTITY_TABLES[entity], rows)
+def _ingest(delivery: documents.Delivery, change: Change) -> None:
+    append_unseen(change.before, change, "unreadable_files", delivery.unreadable_files)
+    change.append("set_aside_listings", shredding.set_aside(delivery.listings))
+    for entity, rows in shredding.shred(delivery.listings).items():
+        append_unseen(change.before, change, ENTITY_TABLES[entity], rows)

@@ -5,8 +5,8 @@ that Spark repeats after a stop is recognised by that number, so no row is lost
 The numbers belong to one checkpoint, and a stream refuses to start on tables fed from another.
 
 The jobs keep their state in those tables rather than in a grouped state function, which would send
-all rows of a hot auction or user through one task. State is sorted by its key, with times as whole
-numbers, so that a batch reads only the part around its own keys.
+all rows of a hot auction or user through one task. State is partitioned by ranges of its key, and a
+batch reads and rewrites only the partitions of its own keys.
 """
 
 import json
@@ -63,6 +63,21 @@ def start_stream(
     )
 
 
+def batch_files(tables: Warehouse) -> DataFrame:
+    """Within a step of a stream from one folder: the `path` of each file of the batch.
+
+    An empty file starts a batch but gives it no row, so only the checkpoint can name it.
+    """
+    offsets = f"{_CHECKPOINT}/offsets"
+    running = max(int(name) for name in tables.folder.names(offsets) if name.isdigit())
+    *_, of_source = tables.folder.read_text(f"{offsets}/{running}").splitlines()
+    number = json.loads(of_source)["logOffset"]
+    log = tables.spark.read.schema("path string, batchId long").json(
+        f"{tables.folder.uri}/{_CHECKPOINT}/sources/0/{number}{{,.compact}}"
+    )
+    return log.where(F.col("batchId") == number).select("path")
+
+
 def plus(stored: Column, new: Column) -> Column:
     """The sum of two partial sums, null only if both are."""
     return F.coalesce(stored + new, stored, new)

@@ -8,6 +8,7 @@ from gavelmart.functions.nulls import all_present
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.schemas import COUNT, DATE, ID, MONEY_TOTAL, TEXT, WEEKLY_SALES, struct_of
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import plus, start_stream, with_stored_totals
 
@@ -21,6 +22,7 @@ MONTHLY_SALES = struct_of(
 )
 
 _MONTH = ["store_type", "dept", "month_start"]
+_TOTALS = KeyedTable("monthly_sales", _MONTH)
 
 
 def monthly_sales(
@@ -51,8 +53,8 @@ def monthly_sales(
             .groupBy("store_type", "dept", F.trunc("weekdate", "month").alias("month_start"))
             .agg(*(figure.alias(name) for name, figure in figures.items()))
         )
-        stored = tables.read("monthly_sales", if_missing=partials.schema)
+        stored = _TOTALS.near(tables, placed, partials.schema)
         months = with_stored_totals(partials, stored, _MONTH, dict.fromkeys(figures, plus))
-        change.upsert("monthly_sales", months, _MONTH)
+        _TOTALS.upsert(change, months)
 
     return start_stream(sales, output_dir, step, every)

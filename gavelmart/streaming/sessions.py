@@ -12,9 +12,9 @@ from pyspark.sql.types import StructField, StructType
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.functions.times import slot_number
-from gavelmart.operators.keys import within_reach
 from gavelmart.operators.skew import lookup
 from gavelmart.schemas import COUNT, TEXT, TIME, struct_of
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
@@ -24,7 +24,8 @@ SESSIONS = struct_of(
 )
 
 # No two sessions of a user end in one slot.
-_KEY = ["user_id", "end_slot"]
+_SESSIONS = KeyedTable("sessions", ["user_id", "end_slot"])
+_SLOT_ITEMS = KeyedTable("slot_items", ["user_id", "slot", "item_id"])
 _STORED = StructType([*SESSIONS, StructField("end_slot", COUNT)])
 
 
@@ -33,8 +34,8 @@ def bidder_sessions(
 ) -> StreamingQuery:
     """Keep `sessions`: each user's runs of attempts without a pause longer than the gap.
 
-    A batch reads only the stored sessions that are recent enough to meet it, and writes only those
-    it changes. `slot_items` lets the different items of a changed session be counted anew.
+    A batch looks only at its users' stored sessions that are recent enough to meet it.
+    `slot_items` lets the different items of a changed session be counted anew.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
@@ -44,25 +45,25 @@ def bidder_sessions(
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         timed = batch.where(all_present("user_id", "bid_time"))
         timed = timed.withColumn("slot", slot_of("bid_time"))
-        new_items = timed.select("user_id", "slot", "item_id").distinct()
-        change.append("slot_items", new_items, by=["user_id", "slot"])
+        new_items = _SLOT_ITEMS.upsert(change, timed.select(*_SLOT_ITEMS.key).dropna().distinct())
         slots = timed.groupBy("user_id", "slot").agg(*_span("bid_time", "bid_time", F.count("*")))
         reach = timed.groupBy("user_id").agg((F.min("slot") - 1).alias("end_slot"))
-        nearby = within_reach(tables.read("sessions", _STORED), reach, "user_id", onward="end_slot")
+        nearby = _SESSIONS.near(tables, timed, _STORED)
         stored = lookup(nearby, reach.toDF("user_id", "reach"), "user_id")
         changed = materialize(_changed_sessions(slots, stored.where("end_slot >= reach"), gap))
 
         covered = F.explode(F.sequence(slot_of("session_start"), slot_of("session_end")))
         by_slot = changed.withColumn("slot", covered)
-        items = within_reach(change.read("slot_items"), by_slot, "user_id", "slot")
+        items = _SLOT_ITEMS.near(tables, changed, new_items.schema).unionByName(new_items)
         counted = (
             lookup(items, by_slot, ["user_id", "slot"])
+            .unionByName(changed, allowMissingColumns=True)
             .groupBy(*SESSIONS.names[:-1])
             .agg(F.count_distinct("item_id").alias("item_count"))
             .withColumn("end_slot", slot_of("session_end"))
         )
         superseded = changed.select("user_id", F.explode("absorbs").alias("end_slot"))
-        change.upsert("sessions", counted, _KEY, removing=superseded)
+        _SESSIONS.upsert(change, counted, removing=superseded)
 
     return start_stream(attempts, output_dir, step, every)
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.functions.times import slot_number, slot_start
-from gavelmart.operators.keys import narrowed_to
 from gavelmart.schemas import COUNT, ID, MONEY, TIME, struct_of
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import plus, start_stream, with_stored_totals
 
@@ -16,6 +16,8 @@ SURGES = struct_of(
 )
 
 _WINDOW = ["item_id", "window_no"]
+_COUNTS = KeyedTable("window_counts", _WINDOW)
+_ALERTS = KeyedTable("surges", ["item_id", "window_start"])
 
 
 def bid_surges(
@@ -40,14 +42,11 @@ def bid_surges(
             F.min("amount").alias("low_amount"),
             F.max("amount").alias("top_amount"),
         )
-        stored = narrowed_to(tables.read("window_counts", partials.schema), timed, *_WINDOW)
-        counts = with_stored_totals(partials, stored, _WINDOW, merges)
-        change.upsert("window_counts", counts, _WINDOW)
-        surges = (
-            change.written("window_counts")
-            .where(F.col("attempts") >= min_attempts)
-            .withColumn("window_start", slot_start(F.col("window_no"), window_minutes))
+        stored = _COUNTS.near(tables, timed, partials.schema)
+        counts = _COUNTS.upsert(change, with_stored_totals(partials, stored, _WINDOW, merges))
+        surges = counts.where(F.col("attempts") >= min_attempts).withColumn(
+            "window_start", slot_start(F.col("window_no"), window_minutes)
         )
-        change.upsert("surges", surges.select(SURGES.names), ["item_id", "window_start"])
+        _ALERTS.upsert(change, surges.select(SURGES.names))
 
     return start_stream(attempts, output_dir, step, every)

@@ -4,6 +4,7 @@ import pytest
 
 from gavelmart.operators.skew import HOT_KEY_SETTING
 from gavelmart.session import build_session, temporary_settings
+from gavelmart.sources.keyed import RANGE_BYTES_SETTING
 from tests import rough_tables
 from tests.support import DATA_ROOT
 
@@ -60,6 +61,13 @@ def skipping(monkeypatch):
     monkeypatch.setattr("gavelmart.operators.keys._WORTH_SKIPPING_BYTES", 0)
 
 
+@pytest.fixture
+def narrow_ranges(spark):
+    """Cut even small keyed tables into several partitions."""
+    with temporary_settings(spark, {RANGE_BYTES_SETTING: "2000"}):
+        yield
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "output")

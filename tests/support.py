@@ -66,14 +66,24 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
-def scanned(frame: DataFrame, metric: str) -> int:
-    """Run a query, and add up `numFiles` or `numOutputRows` over its file scans."""
+def scans_of(frame: DataFrame) -> list[dict[str, int]]:
+    """Run a query, and give the partitions, files and rows that each of its file scans read."""
     with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         query = frame.select("*")
         query.collect()
     leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
     metrics = (leaves.apply(at).metrics() for at in range(leaves.size()))
-    return sum(each.apply(metric).value() for each in metrics if each.contains("numFiles"))
+    names = "numPartitions", "numFiles", "numOutputRows"
+    return [
+        {name: each.apply(name).value() if each.contains(name) else 0 for name in names}
+        for each in metrics
+        if each.contains("numFiles")
+    ]
+
+
+def scanned(frame: DataFrame, metric: str) -> int:
+    """Run a query, and add up one of the figures of `scans_of`."""
+    return sum(scan[metric] for scan in scans_of(frame))
 
 
 @cache

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelmart import schemas
-from gavelmart.operators import bid_walk, bid_windows
+from gavelmart.operators import bid_rounds, bid_walk
 from gavelmart.plans.bidding import admission, clock, jobs, queries, rule_changes
 from gavelmart.plans.bidding.admission import Rules, StoredTables
 from gavelmart.plans.bidding.clock import CLOCK_START
@@ -28,6 +28,19 @@ def decide(spark, data_dir, off):
     return decided.fillna("accepted", "reason").select("seq", "reason", "price_after", "bids_after")
 
 
+@pytest.fixture
+def walked(monkeypatch) -> list[int]:
+    """The `seq` of every attempt that reaches Python."""
+    seen = []
+
+    def watched(rows, *arguments):
+        seen.extend(seq for (seq,) in rows_of(rows, "seq"))
+        return bid_walk.walk(rows, *arguments)
+
+    monkeypatch.setattr(bid_rounds, "walk", watched)
+    return seen
+
+
 def test_each_rule_at_its_boundary(spark, folder):
     story = [
         (1, "u1", "18 23:59:59", 10, "before_start"),
@@ -181,31 +194,49 @@ def test_a_delivery_is_applied_once_despite_stops(spark, rough_dir, folder, monk
     with pytest.raises(ValueError, match="order"):
         overtaken = table(spark, schemas.BID_ATTEMPTS, [(-1000,)])
         jobs.apply_delivery(Warehouse(spark, folder), overtaken, ticks)
+    with pytest.raises(ValueError, match="order"):
+        overtaken = table(spark, schemas.CLOCK_TICKS, [(-1000,)])
+        jobs.apply_delivery(Warehouse(spark, folder), attempts, overtaken)
     applied = jobs.bidding_summary(Warehouse(spark, folder))
     assert_same_rows(applied, by_hand.bidding_summary(rough_dir))
 
 
-def test_only_the_open_offers_of_auctions_with_a_collision_are_walked(spark, monkeypatch):
-    offers = [(1, "u", 1, 11), (1, "u", 1, 5), (1, "u", 2, 12)]
-    offers += [(2, "u", 1, 11), (2, "u", 1, 30), (2, "stranger", 2, 12), (2, "u", 3, 13)]
-    attempts = [(n, *row[:2], f"2001-12-2{row[2]}", row[3]) for n, row in enumerate(offers)]
+def decide_offers(spark, offers: list[tuple], off: list[str]) -> list[str | None]:
+    """The reasons for offers of an item, a user, a minute and an amount, on auctions from 10."""
+    attempts = [
+        (seq, item, user, CLOCK_START + timedelta(minutes=minute), amount)
+        for seq, (item, user, minute, amount) in enumerate(offers)
+    ]
     stored = StoredTables(
         auctions=table(spark, schemas.AUCTIONS, [(item, "", 10, 10, None, 0) for item in (1, 2)]),
         users=table(spark, schemas.AUCTION_USERS, [("u",)]),
         bids=table(spark, schemas.AUCTION_BIDS, [(2, "u", 7, "2001-12-01")]),
     )
-    walked = []
+    incoming = table(spark, schemas.BID_ATTEMPTS, attempts)
+    decided = admission.decide(incoming, None, stored, Rules.without(off))
+    return [reason for _, reason in sorted(rows_of(decided, "seq", "reason"))]
 
-    def watched(rows, *arguments):
-        walked.extend(seq for (seq,) in rows_of(rows, "seq"))
-        return bid_walk.walk(rows, *arguments)
 
-    monkeypatch.setattr(bid_windows, "walk", watched)
-    incoming = table(spark, schemas.BID_ATTEMPTS, attempts)
-    decided = admission.decide(incoming, None, stored, Rules(clock_match=False))
-    refused = [(1, "too_low"), (4, "dup_time"), (5, "unknown_user")]
-    assert_same_rows(decided.select("seq", "reason").dropna(), refused)
-    assert sorted(walked) == [3, 4, 6]
+def test_a_lone_collision_is_settled_without_a_walk(spark, walked):
+    offers = [(1, "u", 1, 11), (1, "u", 1, 5), (1, "u", 2, 12)]
+    offers += [(2, "u", 1, 11), (2, "u", 1, 30), (2, "stranger", 2, 12), (2, "u", 3, 13)]
+    reasons = decide_offers(spark, offers, ["clock_match"])
+    assert reasons == [None, "too_low", None, None, "dup_time", "unknown_user", None]
+    assert not walked
+
+
+def test_only_the_rest_of_a_long_chain_is_walked(spark, walked):
+    chain = [(1, "u", link // 2, 11 + (link + 1) // 2) for link in range(12)]
+    reasons = decide_offers(spark, [*chain, (1, "u", 50, 99), (1, "u", 51, 99)], REPLAY)
+    assert reasons == [*[None, "dup_time"] * 6, None, "dup_key"]
+    assert sorted(walked) == list(range(6, 12))
+
+
+@pytest.mark.parametrize("off", [[], REPLAY], ids=str)
+def test_few_of_the_given_attempts_reach_python(spark, larger_dir, walked, off):
+    expected = by_hand.admit(larger_dir, off)
+    assert_same_rows(decide(spark, larger_dir, off), expected)
+    assert len(walked) < len(expected) / 100
 
 
 @pytest.mark.parametrize("off", [REPLAY, ["clock_match", "set_price", "count_bids"]], ids=str)

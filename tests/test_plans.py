@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelmart.catalog import all_queries
+from gavelmart.operators import bid_rounds
 from gavelmart.operators.keys import narrowed_to, within_reach
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding.admission import StoredTables, decide, first_refusals
 from gavelmart.session import temporary_settings
-from gavelmart.sources.scratch import materialize
+from gavelmart.sources.scratch import materialize, materialize_measured
 from gavelmart.sources.tables import load_tables
 from tests.support import assert_same_rows, plan_of, rows_of, scanned
 
@@ -46,14 +47,20 @@ def test_a_lookup_matches_keys_of_different_widths(spark):
     assert rows_of(lookup(wide, narrow, "id")) == rows_of(lookup(narrow, wide, "id")) == [(1,)]
 
 
-def test_admission_shuffles_attempts_by_auction_only_once(spark, sample_dir):
+def test_admission_shuffles_attempts_by_auction_only_once(spark, sample_dir, monkeypatch):
     attempts, ticks = load_tables(spark, sample_dir, "bid_attempts", "clock_ticks")
+    plans = []
+
+    def watched(rounds, measure):
+        rounds.collect()
+        plans.append(rounds._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString())
+        return materialize_measured(rounds, measure)
+
+    monkeypatch.setattr(bid_rounds, "materialize_measured", watched)
     with temporary_settings(spark, TOO_LARGE_TO_BROADCAST):
-        decided = decide(attempts, ticks, StoredTables.load(spark, sample_dir))
-        decided.collect()
-    plan = decided._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+        decide(attempts, ticks, StoredTables.load(spark, sample_dir))
     # One exchange for the attempts and stored bids, and one for the auctions.
-    assert plan.count("- Exchange hashpartitioning(item_id") == 2
+    assert [plan.count("- Exchange hashpartitioning(item_id") for plan in plans] == [2]
 
 
 def test_transactions_are_decided_without_python(spark, sample_dir):

@@ -1,8 +1,9 @@
 """Every run of three amounts from every kind of stored state, under every choice of price rules.
 
-No two bids share a time or a user, so windows decide all auctions whose count isn't negative.
+In those runs no two bids share a time or a user. Longer random ones collide all the time.
 """
 
+import random
 from datetime import timedelta
 from itertools import combinations, product
 
@@ -14,7 +15,7 @@ from gavelmart.plans.bidding.admission import Rules, StoredTables, decide, first
 from gavelmart.plans.bidding.clock import CLOCK_START
 from gavelmart.sources.tables import load_table
 from tests import by_hand
-from tests.support import arrow_table, assert_same_rows
+from tests.support import arrow_table, assert_same_rows, rows_of
 
 PRICE_RULES = ("min_amount", "buy_price_closes", "count_bids", "set_price")
 CHOICES = [off for size in range(len(PRICE_RULES) + 1) for off in combinations(PRICE_RULES, size)]
@@ -31,6 +32,13 @@ def runs_dir(tmp_path_factory) -> str:
         for user, amount in zip(USERS, amounts):
             seq = len(attempts)
             attempts.append((seq, item, user, CLOCK_START + timedelta(seconds=seq), amount))
+    chance = random.Random(0)
+    for item, (_, *stored) in enumerate(auctions[::8], start=len(auctions)):
+        auctions.append((item, *stored))
+        for step in range(40):
+            time = CLOCK_START + timedelta(seconds=step // 2 + chance.randrange(3))
+            user, amount = chance.choice(USERS[: 1 + item % 3]), step + chance.randrange(6)
+            attempts.append((len(attempts), item, user, time, amount))
     tables = {
         "auctions": auctions,
         "bid_attempts": attempts,
@@ -52,9 +60,9 @@ def test_verdicts_and_first_refusals_are_those_of_a_loop(spark, runs_dir, off):
     decided = decide(*arguments).fillna("accepted", "reason")
     assert_same_rows(decided.select("seq", "reason", "price_after", "bids_after"), expected)
 
-    firsts = {}
+    firsts, item_of = {}, dict(rows_of(attempts, "seq", "item_id"))
     for seq, verdict, *_ in expected:
         if verdict != "accepted":
-            firsts.setdefault(seq // len(USERS), (seq, verdict))
+            firsts.setdefault(item_of[seq], (seq, verdict))
     refused = first_refusals(*arguments).select("failed_seq", "reason")
     assert_same_rows(refused, list(firsts.values()))

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from gavelmart import schemas
-from gavelmart.operators.keys import narrowed_to
 from gavelmart.plans.bidding.admission import StoredTables, verdicts
+from gavelmart.session import temporary_settings
+from gavelmart.sources.keyed import RANGE_BYTES_SETTING, KeyedTable
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.tables import load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
@@ -90,13 +91,16 @@ def test_a_live_database_ends_as_after_one_admission(spark, rough_dir):
     assert_same_rows(live, by_hand.bidding_summary(rough_dir))
 
 
-def test_admission_survives_stops(spark, rough_dir, stream_of, run_with_stops):
+def test_admission_survives_stops(spark, rough_dir, stream_of, run_with_stops, narrow_ranges):
     attempts, stored = stream_of("bid_attempts", IN_SEQ_ORDER), StoredTables.load(spark, rough_dir)
     tables = run_with_stops(partial(admission.admit_bids, attempts, stored))
     assert_same_rows(verdicts(tables), by_hand.admit(rough_dir, ["clock_match"]))
+    assert len(tables.paths("placed_bids")) > 1
 
 
-def test_unique_bids_survive_stops_and_forget_old_instants(rough_dir, stream_of, run_with_stops):
+def test_unique_bids_survive_stops_and_forget_old_instants(
+    rough_dir, stream_of, run_with_stops, narrow_ranges
+):
     tables = run_with_stops(partial(admission.unique_bids, stream_of("bid_attempts", IN_SEQ_ORDER)))
     assert_matches_sql(tables.read("unique_bids"), rough_dir, sql.STREAM_UNIQUE_BIDS)
     still_open = f"""
@@ -130,7 +134,7 @@ def test_surges_in_any_order(rough_dir, stream_of, run_with_stops):
     assert_matches_sql(tables.read("surges"), rough_dir, sql.STREAM_BID_SURGES)
 
 
-def test_sessions_in_any_order(rough_dir, stream_of, run_with_stops, skipping):
+def test_sessions_in_any_order(rough_dir, stream_of, run_with_stops, narrow_ranges):
     attempts = stream_of("bid_attempts", IN_ANY_ORDER)
     tables = run_with_stops(partial(sessions.bidder_sessions, attempts))
     found = tables.read("sessions").drop("end_slot")
@@ -228,7 +232,21 @@ def test_admission_skips_a_repeated_delivery_and_refuses_an_overtaken_one(
     assert_same_rows(decided, attempts.where("seq > 0").select("seq"))
 
 
-def test_a_small_batch_reads_little_state_and_rewrites_none(spark, replay, folder, monkeypatch):
+def test_unique_bids_skip_a_repeated_delivery_and_refuse_an_overtaken_one(spark, replay, folder):
+    rows = [(seq, 7, "u", f"2001-12-20 10:0{minute}:00") for seq, minute in enumerate([0, 1, 1, 2])]
+    later_first = F.expr("explode(if(seq > 0, array(0, 1), array(2)))")
+    attempts = table(spark, schemas.BID_ATTEMPTS, rows).withColumn("delivery", later_first)
+    stream = watch_table(spark, replay.add_table("attempts", attempts), schemas.BID_ATTEMPTS)
+    with pytest.raises(StreamingQueryException, match="order of their seq"):
+        for number in replay.release():
+            admission.unique_bids(stream, folder).awaitTermination()
+    assert number == 2
+    assert_same_rows(Warehouse(spark, folder).read("unique_bids").select("seq"), [(1,), (3,)])
+
+
+def test_a_small_batch_reads_and_rewrites_only_the_touched_partitions(
+    spark, replay, folder, monkeypatch
+):
     history = spark.range(600_000).selectExpr(
         "id AS seq",
         "id DIV 3 AS item_id",
@@ -238,19 +256,19 @@ def test_a_small_batch_reads_little_state_and_rewrites_none(spark, replay, folde
     )
     late_and_new = F.expr("explode(if(seq IN (7, 599999), array(0, 1), array(0)))")
     path = replay.add_table("attempts", history.withColumn("delivery", late_and_new))
-    rows_read = []
+    rows_read, partitions, near = [], [], KeyedTable.near
 
-    def measured(stored, *arguments):
-        narrowed = narrowed_to(stored, *arguments)
-        rows_read.append(scanned(narrowed, "numOutputRows"))
-        return narrowed
+    def measured(*arguments):
+        rows_read.append(scanned(near(*arguments), "numOutputRows"))
+        return near(*arguments)
 
-    monkeypatch.setattr(surges, "narrowed_to", measured)
-    for _ in replay.release():
-        attempts = watch_table(spark, path, schemas.BID_ATTEMPTS)
-        surges.bid_surges(attempts, folder, min_attempts=2).awaitTermination()
-    tables = Warehouse(spark, folder)
-    assert 2 <= rows_read[1] < 60_000
-    written = [spark.read.parquet(each).count() for each in tables.paths("window_counts")]
-    assert written == [600_000, 2]
+    monkeypatch.setattr(KeyedTable, "near", measured)
+    with temporary_settings(spark, {RANGE_BYTES_SETTING: "500000"}):
+        for _ in replay.release():
+            attempts = watch_table(spark, path, schemas.BID_ATTEMPTS)
+            surges.bid_surges(attempts, folder, min_attempts=2).awaitTermination()
+            partitions.append(set(Warehouse(spark, folder).paths("window_counts")))
+    tables, (before, after) = Warehouse(spark, folder), partitions
+    assert 2 <= rows_read[1] < 60_000 and len(before - after) == 2
+    assert sum(spark.read.parquet(path).count() for path in after - before) == rows_read[1]
     assert_same_rows(tables.read("surges").select("item_id", "attempts"), [(2, 2), (199_999, 2)])

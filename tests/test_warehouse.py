@@ -3,15 +3,17 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from gavelmart.schemas import ID, TEXT, struct_of
 from gavelmart.session import run_together
-from gavelmart.sources import scratch, warehouse
+from gavelmart.sources import scratch
+from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, scanned, table
 
 NOTES = struct_of(id=ID, note=TEXT)
 
@@ -39,32 +41,43 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(spark, folder)
     assert_same_rows(Warehouse(spark, folder).read("notes"), [(1, "new")])
 
 
-def test_upserts_replace_whole_keys_also_across_merges(spark, folder, monkeypatch):
-    monkeypatch.setattr(warehouse, "MERGE_WIDTH", 2)
-    tables, expected = Warehouse(spark, folder), []
+def test_upserts_replace_whole_keys_and_leave_plain_parquet(spark, folder):
+    tables, keyed, expected = Warehouse(spark, folder), KeyedTable("notes", ["id"]), []
     first, third = [(1, "a"), (1, "b"), (2, "c"), (9, "z")], [(1, "d"), (1, "e"), (3, "f")]
     for rows in first, [(1, None)], third, [], [(2, "g")], [(4, "h")]:
         removed = [(9, None)] if rows is third else []
         with tables.change() as change:
-            change.upsert("notes", notes(spark, *rows), ["id"], removing=notes(spark, *removed))
+            keyed.upsert(change, notes(spark, *rows), removing=notes(spark, *removed))
         expected = [row for row in expected if row[0] not in dict(rows + removed)] + rows
         assert_same_rows(tables.read("notes"), expected)
-    assert len(tables.paths("notes")) == 3
+    (path,) = tables.paths("notes")
+    files = f"{path.removeprefix('file:')}/*.parquet"
+    assert_same_rows(duckdb.sql(f"SELECT id, note FROM '{files}'").fetchall(), expected)
 
 
-def test_small_changes_merge_with_each_other_and_leave_settled_rows_alone(
-    spark, folder, monkeypatch
-):
-    monkeypatch.setattr(warehouse, "MERGE_WIDTH", 3)
-    tables = Warehouse(spark, folder).seed(numbers=spark.range(-1000, 0))
-    settled = tables.paths("numbers")
-    for number in range(10):
+@pytest.mark.parametrize("key", ["id", "note"])
+def test_a_change_rewrites_only_the_ranges_that_it_touches(spark, folder, narrow_ranges, key):
+    def numbered(start: int, stop: int, version: int):
+        rows = spark.range(start, stop, numPartitions=1)
+        return rows.selectExpr("id", "string(id) AS note", f"{version} AS version")
+
+    def upsert(rows) -> set[str]:
         with tables.change() as change:
-            change.append("numbers", spark.range(number, number + 1, numPartitions=1), by=["id"])
-    assert tables.paths("numbers")[:-2] == settled
-    assert_same_rows(tables.read("numbers"), spark.range(-1000, 10))
-    ever_written = spark.read.parquet(f"{folder}/numbers/*").count()
-    assert ever_written == 1000 + 10 + (3 + 3 + 9)
+            keyed.upsert(change, rows)
+        return set(tables.paths("notes"))
+
+    tables = Warehouse(spark, folder).seed(notes=numbered(0, 1000, 0))
+    keyed = KeyedTable("notes", [key])
+    laid_out, after_one = upsert(numbered(5, 6, 1)), upsert(numbered(700, 701, 2))
+    assert len(laid_out) > 5 and len(laid_out - after_one) == 1
+    assert len(upsert(numbered(990, 2500, 3))) > len(after_one) + 5
+    versions = tables.read("notes").groupBy("version").agg(F.count("*"), F.min("id"))
+    assert_same_rows(versions, [(0, 988, 0), (1, 1, 5), (2, 1, 700), (3, 1510, 990)])
+
+    wanted = scratch.materialize(numbered(0, 2500, 0)).where("id IN (5, 700)").select(key)
+    assert 2 <= keyed.near(tables, wanted, NOTES).count() < 700
+    assert_same_rows(keyed.fetch(tables, wanted), [(5, "5", 1), (700, "700", 2)])
+    assert 1 <= scanned(keyed.fetch(tables, wanted), "numPartitions") <= 2
 
 
 def test_appending_other_columns_or_reading_an_unknown_table_fails(spark, folder):
