@@ -1,15 +1,18 @@
 """Folders of pipe-delimited load files, with one subfolder for each entity.
 
-Plain files end each record with a line break, which may also occur inside quotes. Numbered files
-put `<record_id>|` before each record and end it with a terminator that no record contains, so even
-a record with broken quoting stays one record under its sender's number.
+Plain files end each record with a line break, which may also occur inside quotes. A record is any
+run of proper fields up to a line end. Failing that it is one line, which is all that bad quoting
+costs.
+
+Numbered files put `<record_id>|` before each record and end it with a terminator that no record
+contains, so even a record with broken quoting stays one record under its sender's number.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions import records
-from gavelmart.functions.nulls import certainly
+from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.functions.parsing import once, parse_integer
 from gavelmart.functions.records import FIELD, OPEN_QUOTE, Dialect
 from gavelmart.operators import running
@@ -20,10 +23,8 @@ from gavelmart.sources.warehouse import Warehouse
 
 RECORDS = struct_of(record_id=ID, payload=TEXT)
 
-# A record is any run of proper fields up to a line end. Failing that it is one line, so that bad
-# quoting costs no more than the lines it is on.
-_PLAIN_RECORD = rf"\G({FIELD}(?:\|{FIELD})*+|[^\n]*?)(?:\r?\n|\z)"
 _ENDS_IN_QUOTES = rf"\A(?:{FIELD}\|)*+{OPEN_QUOTE}\z"
+_ENDS_PROPERLY = rf"\A(?:{FIELD}\|)*+{FIELD}\r?\z"
 
 
 def read_records(
@@ -75,62 +76,65 @@ def _entity_paths(spark: SparkSession, folder: str, entity: str) -> list[str]:
 
 
 def _plain_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Nearly every line is a record as it stands. Only the others are brought together."""
+    """Nearly every line is a record as it stands. Only the lines of one record are gathered."""
     lines = _numbered_lines(spark, paths)
-    placed = lines.join(materialize(_doubtful_lines(lines.drop("value"))), "line_no", "left")
-    without_return = F.regexp_replace("value", r"\r\z", "")
-    alone = placed.where(F.isnull("piece")).select("line_no", without_return)
-
+    spanned = F.explode(F.sequence("first", "last")).alias("line_no")
+    placed = lines.join(materialize(_spans(lines).select("first", spanned)), "line_no", "left")
+    alone = placed.where(F.isnull("first")).select("line_no", "value")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    text = F.concat(F.array_join(in_order, "\n"), F.lit("\n"))
-    pieces = placed.where(F.col("piece").isNotNull()).groupBy("piece")
-    found = pieces.agg(F.min("line_no").alias("first"), text.alias("text")).select(
-        "piece",
-        "first",
-        F.posexplode(F.regexp_extract_all("text", F.lit(_PLAIN_RECORD), 1)).alias("at", "payload"),
-    )
-    height = F.regexp_count("payload", F.lit("\n")) + 1
-    above = F.zeroifnull(F.sum(height).over(running.earlier_rows(["piece"], ["at"])))
-    together = found.select(F.col("first") + above, "payload")
-    return alone.union(together).toDF(*RECORDS.names).where(F.col("payload") != "")
+    together = placed.where(all_present("first")).groupBy("first").agg(F.array_join(in_order, "\n"))
+    found = alone.union(together).select("line_no", F.regexp_replace("value", r"\r\z", ""))
+    return found.toDF(*RECORDS.names).where(F.col("payload") != "")
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line's `file`, `line_no` and `value`, and if it has quotes, whether one may stay `open`.
+    """Each line's `file`, `line_no` and `value`, and what it does to quotes.
+
+    A line `is_stop` unless a quote that is open before it is still properly open after it. A stop
+    `opens` a quote if read from outside one, and `closes` the record if read from inside one.
 
     Files of any size are read in splits, side by side. The window has one row for each split.
     """
     line = F.col("value")
-    stays_open = line.rlike(_ENDS_IN_QUOTES) | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_odd, from_inside = quotes % 2 == 1, F.concat(F.lit('"'), line)
     lines = materialize(
         spark.read.text(paths, lineSep="\n").select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
             line,
-            F.when(line.contains('"'), stays_open).alias("open"),
+            (is_odd | (quotes > 0) & ~from_inside.rlike(_ENDS_IN_QUOTES)).alias("is_stop"),
+            (is_odd & line.rlike(_ENDS_IN_QUOTES)).alias("opens"),
+            (is_odd & from_inside.rlike(_ENDS_PROPERLY)).alias("closes"),
         )
     )
     name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     last_line_no = F.sum(F.count("*")).over(Window.orderBy(name, "split"))
     splits = lines.groupBy("file", "split").agg((last_line_no - F.max("row")).alias("shift"))
-    return lines.join(materialize(splits), ["file", "split"]).select(
-        "file", (F.col("row") + F.col("shift")).alias("line_no"), line, "open"
-    )
+    shifted = lines.join(materialize(splits), ["file", "split"])
+    return shifted.withColumn("line_no", F.col("row") + F.col("shift"))
 
 
-def _doubtful_lines(lines: DataFrame) -> DataFrame:
-    """The `line_no` of each line that a longer record might span, with the `piece` it lies in.
+def _spans(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has several.
 
-    A line with quotes surely ends a record if it leaves none open, whether it began inside quotes
-    or not. Lines without quotes are as sure as the last line with some.
+    What becomes of an open quote is decided by the next stop alone, in whichever split that lies.
+    A stop may fit as the end of one record and as the start of another, but can't be both. So in a
+    chain of such stops, every second span is a record.
     """
-    earlier = {
-        "was_open": running.latest(F.col("open")),
-        "last_sure": running.greatest(F.when(~F.col("open"), F.col("line_no"))),
+    stops = lines.where("is_stop").select("file", "line_no", "opens", "closes")
+    before = {
+        "first": running.latest(F.col("line_no")),
+        "was_open": running.latest(F.col("opens")),
+        "stop_no": running.total(F.lit(1)),
     }
+    fits = certainly(F.col("was_open") & F.col("closes"))
+    looked_back = running.with_earlier(stops, "file", ["line_no"], before)
+    chains = materialize(looked_back.where(fits | F.col("opens")))
+    head = {"head": running.greatest(F.when(~fits, F.col("stop_no")))}
     return (
-        running.with_earlier(lines, "file", ["line_no"], earlier)
-        .where(certainly(F.col("open") | F.col("was_open")))
-        .select("line_no", F.struct("file", "last_sure").alias("piece"))
+        running.with_earlier(chains, "file", ["line_no"], head)
+        .where(fits & ((F.col("stop_no") - F.col("head")) % 2 == 1))
+        .select("first", F.col("line_no").alias("last"))
     )

@@ -1,5 +1,6 @@
 """Writing, reading and loading pipe-delimited files. All records are made up, some corrupted."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from gavelmart import schemas
 from gavelmart.plans.ingest import queries, staging
 from gavelmart.session import temporary_settings
+from gavelmart.sources import delimited
 from gavelmart.sources.delimited import read_records
 from gavelmart.sources.warehouse import Warehouse
 from tests import by_hand
@@ -60,6 +62,36 @@ def test_records_and_their_line_numbers_do_not_depend_on_how_files_are_split(
             assert_same_rows(read_records(spark, str(tmp_path), "item"), expected)
 
 
+def test_lines_that_could_close_one_record_or_open_the_next(spark, tmp_path):
+    chance, expected, line_no = random.Random(0), [], 1
+    # Deliberately broken quoting, made up for this test.
+    pool = ['"', '"', '|"', 'a|"b', 'c"', '"|"', '"|d', '""', 'e"f', '"g"', "h", "", '"\r', '"\rx']
+    text = "\n".join([*chance.choices(pool, k=3000), ""])
+    write_file(tmp_path / "item/a.dat", text)
+    for payload, written in by_hand.plain_records(text):
+        expected += [(line_no, payload)] if payload else []
+        line_no += written.count("\n")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        assert_same_rows(read_records(spark, str(tmp_path), "item"), expected)
+
+
+def test_a_quote_that_never_closes_gathers_no_other_line(spark, tmp_path, monkeypatch):
+    plain = [f"{n}|no quotes" for n in range(25_000)]
+    records = ['1|"stray', *plain, '2|"three\nshort\nlines"', '3|"stray again', *plain]
+    write_file(tmp_path / "category/a.dat", "\n".join(records))
+    groups, spans = [], delimited._spans
+
+    def watched(lines):
+        groups.extend(rows_of(found := spans(lines)))
+        return found
+
+    monkeypatch.setattr(delimited, "_spans", watched)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        found = read_records(spark, str(tmp_path), "category").orderBy("record_id")
+        assert [payload for _, payload in rows_of(found)] == records
+    assert groups == [(25_002, 25_004)]
+
+
 def test_plain_files_load_into_typed_tables(spark, tmp_path, folder):
     write_file(tmp_path / "in/user/a.dat", '"u1"|"None"|"empty"|7\n"u1"|"Rome"|""|8\nu2\n')
     write_file(tmp_path / "in/bid/a.dat", "\ufeff" + '1|"u1"|"2001-12-05 09:30:00"|1.005\n' * 2)
