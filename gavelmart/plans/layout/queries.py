@@ -64,10 +64,9 @@ def range_scan_double_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def range_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The auctions priced between 25 and 40, found through a narrow table of prices and ids."""
-    auctions = load_table(spark, data_dir, "auctions")
-    prices = auctions.select("currently", "item_id")
-    keys = ClusteredTable.build(prices, working_folder(spark, "clustered"), "auctions", "currently")
-    return ranges.fetch_by_range(keys, PRICE_RANGE, auctions, "item_id")
+    auctions, root = load_table(spark, data_dir, "auctions"), working_folder(spark, "indexed")
+    indexed = ranges.IndexedTable.build(auctions, root, "auctions", "currently", "item_id")
+    return indexed.fetch(PRICE_RANGE)
 
 
 def _cluster(spark: SparkSession, data_dir: str, relation: str, key: str) -> ClusteredTable:

@@ -1,12 +1,15 @@
-"""Reports over clustered tables."""
+"""Reports over clustered tables, and fetching full records through a narrow one."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import all_present
 from gavelmart.sources.clustered import ClusteredTable, KeyRange
+from gavelmart.sources.keyed import KeyedTable
+from gavelmart.sources.warehouse import Warehouse
 
 
 def summarize_ranges(table: ClusteredTable, ranges: Sequence[KeyRange], identity: str) -> DataFrame:
@@ -46,8 +49,27 @@ def key_placement(table: ClusteredTable, order: str) -> DataFrame:
     )
 
 
-def fetch_by_range(
-    keys: ClusteredTable, span: KeyRange, records: DataFrame, identity: str
-) -> DataFrame:
-    """The full `records` whose `identity` the narrow table `keys` lists within the range."""
-    return records.join(keys.scan(span).select(identity), identity, "left_semi")
+@dataclass(frozen=True)
+class IndexedTable:
+    """Full records partitioned by ranges of their id, and a narrow table of `keys` and ids."""
+
+    keys: ClusteredTable
+    records: KeyedTable
+    store: Warehouse
+
+    @classmethod
+    def build(
+        cls, rows: DataFrame, root: str, relation: str, key: str, identity: str
+    ) -> "IndexedTable":
+        """Write both tables under a folder, or open those that are there already."""
+        keys = ClusteredTable.build(rows.select(key, identity), f"{root}/by_{key}", relation, key)
+        records = KeyedTable(relation, [identity])
+        store = Warehouse(rows.sparkSession, f"{root}/records")
+        if relation not in store:
+            with store.change() as change:
+                records.replace(change, rows)
+        return cls(keys, records, store)
+
+    def fetch(self, span: KeyRange) -> DataFrame:
+        """The records with a key in the range. Only the partitions that hold one are read."""
+        return self.records.fetch(self.store, self.keys.scan(span).select(*self.records.key))

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavelmart.plans.layout import queries, ranges
+from gavelmart.plans.layout.ranges import IndexedTable
+from gavelmart.session import temporary_settings
 from gavelmart.sources.clustered import ClusteredTable, KeyRange
+from gavelmart.sources.keyed import RANGE_BYTES_SETTING
+from gavelmart.sources.tables import load_table
 from tests.stopping import Stopped, stopping_before_publishing
-from tests.support import assert_same_rows, database, rows_of, scanned
+from tests.support import assert_same_rows, database, plan_of, rows_of, scanned, scans_of
 
 
 def numbers(spark, start, end):
@@ -90,6 +94,25 @@ def test_files_meet_only_at_their_ends(spark, data_dir):
     assert all(earlier[5] <= later[4] for earlier, later in pairwise(placed))
 
 
+def test_a_narrow_fetch_skips_most_files_of_the_records(spark, larger_dir, folder):
+    auctions = load_table(spark, larger_dir, "auctions")
+    arguments = folder, "auctions", "currently", "item_id"
+    with temporary_settings(spark, {RANGE_BYTES_SETTING: "10000"}):
+        built = IndexedTable.build(auctions, *arguments)
+    indexed = IndexedTable.build(auctions.limit(0), *arguments)
+    partitions = indexed.store.paths("auctions")
+    assert partitions == built.store.paths("auctions") and len(partitions) > 20
+
+    (top,) = auctions.agg(F.max("currently")).first()
+    dearest = indexed.fetch(KeyRange(">=", top, "<=", top))
+    assert_same_rows(dearest, auctions.where(F.col("currently") == top))
+    assert "dynamicpruningexpression(key_range" in plan_of(dearest)
+    of_records, *_ = scans_of(dearest)
+    assert 1 <= of_records["numFiles"] <= dearest.count() < len(partitions) / 4
+    nothing = indexed.fetch(KeyRange(">", top, "<", top + 1))
+    assert nothing.collect() == [] and scanned(nothing, "numFiles") == 0
+
+
 def test_a_hot_key_of_identical_rows_is_spread_over_files(spark, folder):
     rows = spark.range(9000, numPartitions=24).select(F.greatest("id", F.lit(4500)).alias("key"))
     table = ClusteredTable.build(rows, folder, "n", "key")
