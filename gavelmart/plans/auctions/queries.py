@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gavelmart.plans.auctions import baskets, counts, estimates, history, integrity, market, network
+from gavelmart.plans.auctions.rivalry import overlapping_auctions
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_entities, load_table, load_tables
 from gavelmart.sources.warehouse import Warehouse
@@ -105,6 +106,11 @@ def top_auctions_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.top_auctions_per_category(*tables)
 
 
+def overlapping_seller_auctions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many auctions of its seller each one competes with, and their lowest opening price."""
+    return overlapping_auctions(load_table(spark, data_dir, "auctions"))
+
+
 def mutual_bidding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users who bid on each other's auctions."""
     return network.mutual_bidding_pairs(*load_tables(spark, data_dir, "auction_bids", "auctions"))

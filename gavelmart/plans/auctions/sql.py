@@ -177,3 +177,13 @@ SELECT a.user_id AS user_a, b.user_id AS user_b, a.items AS a_on_b, b.items AS b
 FROM trade AS a JOIN trade AS b ON a.user_id = b.seller_id AND a.seller_id = b.user_id
 WHERE a.user_id < b.user_id
 """
+
+OVERLAPPING_SELLER_AUCTIONS = """
+WITH held AS (FROM auctions WHERE seller_id IS NOT NULL AND started < ends)
+SELECT own.item_id, own.seller_id, count(rival.item_id) AS rivals,
+       min(rival.first_bid) AS lowest_rival_opening
+FROM held AS own LEFT JOIN held AS rival
+  ON rival.seller_id = own.seller_id AND rival.item_id <> own.item_id
+ AND rival.started <= own.ends AND rival.ends >= own.started
+GROUP BY own.item_id, own.seller_id
+"""
