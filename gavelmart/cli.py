@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gavelmart.catalog import all_queries
 from gavelmart.functions.records import DIALECTS
 from gavelmart.plans.bidding import admission, jobs, rule_changes
-from gavelmart.plans.ingest import database, staged_build, staging
-from gavelmart.plans.retail import mart, suite
+from gavelmart.plans.ingest import database, export, staged_build, staging
+from gavelmart.plans.retail import mart, publishing, suite
 from gavelmart.session import build_session
+from gavelmart.sources.sql_schema import register_schema
 from gavelmart.sources.tables import load_tables
 from gavelmart.sources.warehouse import Warehouse
 
@@ -55,6 +56,11 @@ def _merge(spark: SparkSession, options: Options) -> DataFrame:
     return merged.groupBy("outcome").count()
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """write a folder's auction tables as JSON documents"""
+    print(export.export_documents(spark, options.tables, options.output))
+
+
 def _convert(spark: SparkSession, options: Options) -> None:
     """write JSON documents as pipe-delimited load files"""
     staging.convert_documents(spark, options.documents, options.load_files, options.dialect)
@@ -93,9 +99,17 @@ def _retail(spark: SparkSession, options: Options) -> DataFrame:
     return suite.publish_reports(spark, options.tables, options.reports)
 
 
+def _publish(spark: SparkSession, options: Options) -> DataFrame:
+    """publish the retail tables under a schema's name"""
+    return publishing.publish_retail_schema(spark, options.tables, options.output, options.schema)
+
+
 def _sql(spark: SparkSession, options: Options) -> DataFrame:
     """run a Spark SQL query on the tables that a job published"""
-    Warehouse(spark, options.database).create_views()
+    if options.schema is None:
+        Warehouse(spark, options.database).create_views()
+    else:
+        register_schema(spark, options.database, options.schema)
     return spark.sql(options.statement)
 
 
@@ -126,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         "--constrained", action="store_true", help="check dates, audit links and start the clock"
     )
     add(_merge, "documents", "database")
+    add(_export, "tables", "output")
     for command in add(_convert, "documents", "load_files"), add(_load, "load_files", "database"):
         command.add_argument("--dialect", choices=DIALECTS, required=True)
     add(_admit, "delivery", "database").add_argument(
@@ -136,5 +151,8 @@ def _parser() -> argparse.ArgumentParser:
         rules.add_argument(option, nargs="+", default=[], metavar="rule")
     add(_mart, "tables", "output")
     add(_retail, "tables", "reports")
-    add(_sql, "database", "statement")
+    add(_publish, "tables", "output").add_argument("--schema", default=publishing.DEFAULT_SCHEMA)
+    add(_sql, "database", "statement").add_argument(
+        "--schema", help="read the tables that were published under this name"
+    )
     return parser

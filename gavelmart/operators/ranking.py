@@ -41,10 +41,12 @@ def medians(histogram: DataFrame, key: str, value: str, weight: str) -> DataFram
     )
 
 
-def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add `name`: one plus the number of rows with a lower `value`, which is a non-null number."""
-    histogram = rows.groupBy(value).count()
-    ranks = running.with_earlier(
-        histogram, None, [value], {"below": running.total(F.col("count"))}, sized_by=rows
-    )
-    return lookup(rows, ranks.select(value, (F.col("below") + 1).alias(name)), value)
+def with_rank(rows: DataFrame, value: str, name: str, within: str | None = None) -> DataFrame:
+    """Add `name`: one plus the number of rows with a lower `value`, or null if that number is null.
+
+    Rows are ranked `within` their value of a column that is never null, or else all together.
+    """
+    key, valued = [within, value] if within else [value], rows.where(F.col(value).isNotNull())
+    below = {"below": running.total(F.col("count"))}
+    ranks = running.with_earlier(valued.groupBy(*key).count(), within, [value], below, valued)
+    return lookup(rows, ranks.select(*key, (F.col("below") + 1).alias(name)), key, "left")

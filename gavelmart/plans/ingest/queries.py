@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.records import DIALECTS
 from gavelmart.plans.bidding.jobs import apply_delivery, bidding_summary
 from gavelmart.plans.ingest import database, intake, repair, shredding, staged_build, staging
+from gavelmart.plans.ingest.export import export_documents, summarize_listings
 from gavelmart.schemas import ENTITY_TABLES
 from gavelmart.session import run_together
 from gavelmart.sources import replay
@@ -66,6 +67,12 @@ def merge_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.merge_listings(stored, _document_folder(spark, data_dir))
 
 
+def export_auction_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored tables as nested documents, and show each listing as it reads back."""
+    folder = export_documents(spark, data_dir, working_folder(spark, "export"))
+    return summarize_listings(read_delivery(spark, folder).listings)
+
+
 def read_auction_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing with its file and position; unreadable files are quarantined."""
     delivery = read_delivery(spark, _document_folder(spark, data_dir))

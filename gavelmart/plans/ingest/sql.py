@@ -253,3 +253,30 @@ SELECT record_id, link, missing_key
 FROM links ANTI JOIN parents USING (parent, missing_key)
 WHERE missing_key IS NOT NULL
 """
+
+
+def _shown_dollars(money: str) -> str:
+    parts = f"floor({money})::BIGINT, ({money} % 1 * 100)::BIGINT"
+    return f"if({money} >= 0, format('${{:,}}.{{:02d}}', {parts}), NULL)"
+
+
+EXPORT_AUCTION_JSON = f"""
+WITH filed AS (
+    SELECT item_id, list_sort(list(DISTINCT category)) AS categories
+    FROM auction_categories WHERE category IS NOT NULL GROUP BY item_id
+), placed AS (
+    SELECT item_id,
+           list(user_id ORDER BY bid_time, amount, user_id) AS bidders,
+           list(rating::VARCHAR ORDER BY bid_time, amount, user_id) AS ratings,
+           list({_shown_dollars("amount")} ORDER BY bid_time, amount, user_id) AS amounts
+    FROM (SELECT DISTINCT * FROM auction_bids) LEFT JOIN auction_users USING (user_id)
+    GROUP BY item_id
+)
+SELECT item_id, {_shown_dollars("currently")} AS currently_text,
+       if(year(ends) BETWEEN 2000 AND 2099, strftime(ends, '%b-%d-%y %H:%M:%S'), NULL) AS ends_text,
+       user_location AS seller_location, coalesce(categories, []) AS categories,
+       coalesce(bidders, []) AS bidders, coalesce(ratings, []) AS bidder_ratings,
+       coalesce(amounts, []) AS bid_amounts
+FROM auctions LEFT JOIN auction_users ON user_id = seller_id
+LEFT JOIN filed USING (item_id) LEFT JOIN placed USING (item_id)
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavelmart.plans.retail import audit, mart, reports, suite, trends
+from gavelmart.plans.retail import audit, mart, publishing, reports, suite, trends
 from gavelmart.sources.scratch import working_folder
 from gavelmart.sources.tables import load_table, load_tables
 
@@ -17,6 +17,11 @@ def build_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.publish_sales_mart(spark, data_dir, working_folder(spark, "mart"))
 
 
+def publish_retail_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four tables as the schema `retail`, and rank the stores of each holiday week."""
+    return publishing.publish_retail_schema(spark, data_dir, working_folder(spark, "schemas"))
+
+
 def holiday_sales_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores that sell the most and the least in holiday weeks."""
     return reports.holiday_sales_extremes(*load_tables(spark, data_dir, "weekly_sales", "holidays"))

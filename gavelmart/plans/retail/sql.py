@@ -228,3 +228,17 @@ LEFT JOIN (
     ORDER BY temperature, fuelprice, cpi, unemploymentrate
 ) USING (store, weekdate)
 """
+
+PUBLISH_RETAIL_SCHEMA = """
+WITH totals AS (
+    SELECT store, weekdate, sum(weeklysales)::DECIMAL(28, 2) AS week_sales
+    FROM weekly_sales SEMI JOIN (FROM holidays WHERE isholiday) USING (weekdate)
+    GROUP BY store, weekdate
+), coldest AS (
+    SELECT store, weekdate, min(temperature) AS temperature FROM store_weeks GROUP BY ALL
+)
+SELECT store, weekdate, store_type, week_sales,
+       if(week_sales IS NULL, NULL, rank() OVER among_rivals)::INTEGER AS sales_rank, temperature
+FROM totals LEFT JOIN stores USING (store) LEFT JOIN coldest USING (store, weekdate)
+WINDOW among_rivals AS (PARTITION BY weekdate, store_type ORDER BY week_sales DESC NULLS LAST)
+"""

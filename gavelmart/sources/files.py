@@ -4,6 +4,8 @@ PySpark has no API for these, so this is the one module that calls into the JVM.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, urlsplit
 
 import pyarrow.fs
@@ -73,6 +75,21 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"could not move {name} to {new_name} in {self.uri}")
 
+    @contextmanager
+    def replacing(self, subfolder: str) -> Iterator[str]:
+        """The path of a new folder, which takes a subfolder's place once the block has succeeded.
+
+        This is for outputs that other programs find by a fixed path. Nothing is deleted: what stood
+        there goes to `_superseded`, and a failed run's files stay in `_drafts`.
+        """
+        version = f"{subfolder}-{uuid.uuid4().hex[:12]}"
+        self.create(f"_drafts/{version}")
+        yield f"{self.uri}/_drafts/{version}"
+        if self.has(subfolder):
+            self.create("_superseded")
+            self.move(subfolder, f"_superseded/{version}")
+        self.move(f"_drafts/{version}", subfolder)
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 

@@ -12,6 +12,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(_path(data_dir, name))
 
 
+def load_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with all the columns that its files have, declared or not."""
+    return spark.read.parquet(_path(data_dir, name))
+
+
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
     return [load_table(spark, data_dir, name) for name in names]
@@ -26,7 +31,7 @@ def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Raise `ValueError`, naming every declared column that is missing or has another type."""
     problems = []
     for name in names:
-        found = dict(spark.read.parquet(_path(data_dir, name)).dtypes)
+        found = dict(load_whole_table(spark, data_dir, name).dtypes)
         for column in TABLES[name]:
             declared, actual = column.dataType.simpleString(), found.get(column.name, "missing")
             if actual != declared:
