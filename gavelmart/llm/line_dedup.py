@@ -10,18 +10,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.llm import simhash
 from gavelmart.llm.corpus import KEY, apply_findings, document_key, recounted
 from gavelmart.llm.edit_distance import Texts
 from gavelmart.llm.expressions import let
-from gavelmart.llm.line_forms import line_digests, line_forms
+from gavelmart.llm.line_forms import line_forms
 from gavelmart.llm.line_tiles import links_across
 from gavelmart.llm.links import Candidates
-from gavelmart.llm.shared_keys import shared_buckets
-from gavelmart.llm.sieve import sieved_lookup
+from gavelmart.llm.shared_keys import NODE_BITS, shared_buckets
+from gavelmart.llm.sieve import sieve, sieved_lookup
 from gavelmart.operators.skew import lookup
 from gavelmart.sources.scratch import distill, materialize
 
@@ -75,41 +75,59 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
 def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The sorted numbers of the `lines` to remove, for each document that has any."""
-    place = F.struct(*_PLACE)
-    forms = materialize(
-        texts.select(*KEY, F.inline(line_forms(F.col("text"))))
-        .groupBy(*_DIGEST)
-        .agg(
-            F.min(place).alias("first"),
-            F.count("*").alias("occurrences"),
-            *(F.first(name).alias(name) for name in ("content", "length")),
-        )
-        .withColumn("node", F.monotonically_increasing_id())
+    digest = (F.xxhash64(F.lit(half), "content").alias(half) for half in _DIGEST)
+    lines = materialize(
+        texts.select(*KEY, F.posexplode(line_forms(F.col("text"))).alias("line_no", "content"))
+        .where(F.col("content") != "")
+        .select("*", *digest, F.monotonically_increasing_id().alias("node"))
     )
-    components = _components(forms, likeness)
+    # Of the lines with one normal form, any one can stand for all in the search.
     repeated = materialize(
-        forms.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("occurrences") > 1))
-        .select(*_DIGEST, "first", F.coalesce("component", "node").alias("component"))
+        lines.groupBy(*_DIGEST)
+        .agg(F.min("node").alias("proxy"), F.count("*").alias("occurrences"))
+        .where(F.col("occurrences") > 1)
     )
-    keepers = repeated.groupBy("component").agg(F.min("first").alias("keeper"))
-    verdicts = lookup(repeated, keepers, "component").select(*_DIGEST, "keeper")
-    lines = texts.select(*KEY, F.inline(line_digests(F.col("text"))))
+    copies = materialize(sieved_lookup(lines, repeated, _DIGEST).select("node", "proxy"))
+    distinct = _without(lines.select("node", "content"), copies.where("node != proxy"))
+    buckets = _buckets(distinct, likeness, lines.count())
+    met = materialize(
+        buckets.groupBy("node")
+        .agg(F.collect_set("bucket").alias("buckets"))
+        .join(repeated.select(F.col("proxy").alias("node"), "occurrences"), "node", "left")
+    )
+    candidates = sieved_lookup(lines.select("node", "content"), met, ["node"])
+    components = _components(candidates, likeness.min_percent)
+
+    by_proxy = lookup(copies, components.toDF("proxy", "component"), "proxy", "left")
+    groups = by_proxy.select("node", F.coalesce("component", "proxy").alias("component"))
+    members = materialize(groups.unionByName(components))
+    places = lines.select("node", F.struct(*_PLACE).alias("place"))
+    placed = materialize(sieved_lookup(places, members, ["node"]))
+    keepers = placed.groupBy("component").agg(F.min("place").alias("keeper"))
     return (
-        lookup(lines, verdicts, _DIGEST)
-        .where(place != F.col("keeper"))
+        lookup(placed, keepers, "component")
+        .where("place != keeper")
+        .select("place.*")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.col("line_no").cast("int"))).alias("lines"))
+        .agg(F.sort_array(F.collect_set("line_no")).alias("lines"))
     )
 
 
-def _components(forms: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """A `component` for at least each `node` that links with another one."""
-    percent = likeness.min_percent
-    met = _buckets(forms, likeness).groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
-    lines = materialize(sieved_lookup(forms.drop("first", *_DIGEST), materialize(met), ["node"]))
+def _without(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """An anti-join on `node` that leaves neighbouring nodes together, for `shared_buckets`."""
+    suspects, others = sieve(lines, unwanted, ["node"])
+    neighbours = Window.partitionBy(F.shiftright("node", NODE_BITS))
+    same_node = neighbours.orderBy("node").rangeBetween(0, 0)
+    both = suspects.unionByName(unwanted.select("node"), allowMissingColumns=True)
+    cleared = both.withColumn("rows", F.count("*").over(same_node)).where(F.col("rows") == 1)
+    return others.union(cleared.drop("rows"))
+
+
+def _components(candidates: DataFrame, percent: int) -> DataFrame:
+    """A `component` for at least each `node` that links with another one in its `buckets`."""
+    lines = materialize(candidates.withColumn("length", F.length("content").cast("long")))
     # The line that the others are variants of tends to occur most and share most, so it is the hub.
-    rarity = -F.col("occurrences") * F.size("buckets")
+    rarity = -F.coalesce("occurrences", F.lit(1)) * F.size("buckets")
     group, traits = F.col("node").alias("group"), F.struct(rarity, "length").alias("traits")
 
     def lengths_fit(one: Column, other: Column) -> Column:
@@ -131,11 +149,12 @@ def _components(forms: DataFrame, likeness: LineLikeness) -> DataFrame:
     return candidates.components(lambda labelled: links_across(lines, labelled, percent))
 
 
-def _buckets(forms: DataFrame, likeness: LineLikeness) -> DataFrame:
+def _buckets(forms: DataFrame, likeness: LineLikeness, count: int) -> DataFrame:
     """Each `node` under the `bucket`s in which it meets the lines that it may link with."""
     if likeness.exhaustive:
-        ends = F.ceil(F.col("length") * likeness.min_percent / 100), F.col("length")
+        own = F.length("content").cast("long")
+        ends = F.ceil(own * likeness.min_percent / 100), own
         length_classes = F.sequence(*(F.floor(4 * F.log2(length)) for length in ends))
         return forms.select("node", F.explode(length_classes).alias("bucket"))
     keys_of = partial(simhash.line_keys, min_percent=likeness.min_percent)
-    return shared_buckets(forms, keys_of, expected_keys=forms.count() * simhash.TYPICAL_KEYS)
+    return shared_buckets(forms, keys_of, expected_keys=count * simhash.TYPICAL_KEYS)

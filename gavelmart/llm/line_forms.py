@@ -1,7 +1,5 @@
 """The normal form of a line: its runs of letters, marks and digits, lower-cased, singly spaced."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,46 +7,18 @@ from pyspark.sql import Column
 
 from gavelmart.llm import batches
 
-_DIGESTS = "line_no: long, high: long, low: long"
-_FORMS = f"{_DIGESTS}, content: string, length: long"
-
-
-def line_digests(text: Column) -> Column:
-    """An array with a struct for each line of a text whose normal form isn't empty.
-
-    It has the `line_no` from 0, and the digest (`high`, `low`) of the normal form.
-    """
-    return batches.map_texts(partial(_lines, in_full=False), f"array<struct<{_DIGESTS}>>", text)
-
 
 def line_forms(text: Column) -> Column:
-    """`line_digests`, with the normal form as `content` and its `length`."""
-    return batches.map_texts(partial(_lines, in_full=True), f"array<struct<{_FORMS}>>", text)
+    """An array with the normal form of each line of a text."""
+    return batches.map_texts(_forms, "array<string>", text, slice_bytes=2**17)
 
 
-def _lines(texts: pa.Array, in_full: bool) -> pa.Array:
-    codes, offsets = _normalised(texts)
-    lines = np.flatnonzero(np.diff(offsets))
-    starts, ends = offsets[lines], offsets[lines + 1]
-    first_lines = batches.offsets_of(pc.count_substring(texts, "\n").to_numpy() + 1)
-    borders = np.searchsorted(lines, first_lines)
-    fields = {
-        "line_no": lines - np.repeat(first_lines[:-1], np.diff(borders)),
-        **batches.span_digests(codes, starts, ends),
-    }
-    if in_full:
-        joined = codes.tobytes().decode("utf-32-le")
-        forms = [joined[start : end - 1] for start, end in zip(starts.tolist(), ends.tolist())]
-        fields |= {"content": pa.array(forms, pa.string()), "length": ends - starts - 1}
-    return pa.ListArray.from_arrays(borders, batches.records(**fields))
-
-
-def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The normal forms of all lines, with a space after every word, and where each begins."""
+def _forms(texts: pa.Array) -> pa.Array:
     raw = batches.code_points(texts)
     codes = batches.folded(raw)
-    in_word = codes != ord(" ")
-    kept = in_word | np.roll(in_word, 1)
-    line_ends = np.flatnonzero(raw == ord("\n")) + 1
-    dropped = np.searchsorted(np.flatnonzero(~kept), line_ends)
-    return codes[kept], np.append(0, line_ends - dropped)
+    in_word, breaks = codes != ord(" "), raw == ord("\n")
+    codes[breaks] = ord("\n")
+    joined = codes[in_word | np.roll(in_word, 1) | breaks].tobytes().decode("utf-32-le")
+    lines = pc.ascii_rtrim_whitespace(pa.array(joined.split("\n"), pa.string()))
+    first_lines = batches.offsets_of(pc.count_substring(texts, "\n").to_numpy() + 1)
+    return pa.ListArray.from_arrays(first_lines, lines)

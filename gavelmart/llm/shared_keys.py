@@ -4,24 +4,25 @@ A row for every key would outweigh the items. So keys travel packed, to one task
 hashes, and only those that several items share become rows.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gavelmart.llm.batches import offsets_of, run_starts, scramble, slices
+from gavelmart.llm.batches import offsets_of, run_starts, scramble
 
 Keys = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-# A range stands for the high bits of its keys, so that only the low ones are sent.
-_POSTING = np.dtype([("key", "u4"), ("node", "i8")])
-_POSTINGS_PER_RANGE = 2**19
-# A batch sends so many postings of one key to the task of its range. That shows the key to be
+# A posting is one integer: the high bits of a key, and below them so many low bits of a node.
+NODE_BITS = 16
+_POSTINGS_PER_RANGE = 2**20
+# A pack sends so many postings of one key to the task of its range. That shows the key to be
 # shared, so the others can go to any task.
 _CROWD = 16
+_PACKS = "range long, salt long, base long, postings binary"
 
 
 def shared_buckets(items: DataFrame, keys_of: Keys, expected_keys: int) -> DataFrame:
@@ -29,63 +30,61 @@ def shared_buckets(items: DataFrame, keys_of: Keys, expected_keys: int) -> DataF
 
     `keys_of` gives the index of a content for each of its distinct 64-bit keys, and the keys. A few
     items that share many keys get just one bucket, which may be listed many times. About one key
-    in 8000 also meets a stranger by chance.
+    in 4000 also meets a stranger by chance. Rows are packed together while their nodes differ only
+    in the low `NODE_BITS`.
     """
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(math.ceil(expected_keys / _POSTINGS_PER_RANGE), tasks)
+    range_bits = max(expected_keys // _POSTINGS_PER_RANGE, 2 * tasks).bit_length()
     return (
         items.select("node", "content")
-        .mapInArrow(partial(_packed, keys_of, ranges), "range long, salt long, postings binary")
+        .mapInArrow(partial(_packed, keys_of, range_bits), _PACKS)
         .groupBy("range", "salt")
-        .applyInArrow(_buckets, "bucket long, node long")
+        .applyInArrow(lambda packs: _buckets(range_bits, packs), "bucket long, node long")
     )
 
 
-def _packed(keys_of: Keys, ranges: int, items: Iterator[pa.RecordBatch]) -> Iterator:
+def _packed(keys_of: Keys, range_bits: int, items: Iterator[pa.RecordBatch]) -> Iterator:
+    # A key keeps 32 bits beyond those that name its range, as far as there is room.
+    unused_bits = max(32 - range_bits, NODE_BITS)
     for batch in items:
-        nodes, keys, done = [], [], 0
-        for contents in slices(batch["content"]):
-            owners, found = keys_of(contents)
-            nodes.append(batch["node"].to_numpy()[done + owners])
-            keys.append(found)
-            done += len(contents)
-        nodes, keys = np.concatenate(nodes), np.concatenate(keys)
-        order = np.argsort(keys)
-        keys = keys[order]
-        postings = np.empty(len(keys), _POSTING)
-        postings["key"], postings["node"] = keys, nodes[order]
-        in_range = ((keys >> 32) * ranges >> 32).astype(np.int64)
-        is_surplus = np.zeros(len(keys), bool)
-        is_surplus[_CROWD:] = keys[_CROWD:] == keys[:-_CROWD]
-        yield _packs(postings[~is_surplus], in_range[~is_surplus], salt=0)
-        if is_surplus.any():
-            yield _packs(postings[is_surplus], in_range[is_surplus], salt=nodes[0] | 1)
-
-
-def _packs(postings: np.ndarray, in_range: np.ndarray, salt: int) -> pa.RecordBatch:
-    """Column by column the bytes compress well, since most of a node's are nearly constant."""
+        bases, rests = np.divmod(batch["node"].to_numpy(), 2**NODE_BITS)
+        for start, stop in pairwise([*np.flatnonzero(run_starts(bases)), len(batch)]):
+            owners, keys = keys_of(batch["content"][start:stop])
+            postings = keys >> unused_bits << unused_bits | rests[start:stop].view("u8")[owners]
+            postings.sort()
+            is_surplus = np.zeros(len(postings), bool)
+            is_surplus[_CROWD:] = postings[_CROWD:] ^ postings[:-_CROWD] < 2**NODE_BITS
+            if is_surplus.any():
+                yield _packs(postings[is_surplus], range_bits, bases[start], 2 * bases[start] + 1)
+                postings = postings[~is_surplus]
+            yield _packs(postings, range_bits, bases[start], salt=0)
+
+
+def _packs(postings: np.ndarray, range_bits: int, base: int, salt: int) -> pa.RecordBatch:
+    """Sorted postings compress well if their first bytes stand together, then the second ones."""
+    in_range = (postings >> 64 - range_bits).view(np.int64)
     starts = np.flatnonzero(run_starts(in_range))
-    rows = postings.view(np.uint8).reshape(-1, _POSTING.itemsize)
-    packs = [part.tobytes("F") for part in np.split(rows, starts[1:])]
-    salts = np.full(len(packs), salt, np.int64)
-    return pa.record_batch({"range": in_range[starts], "salt": salts, "postings": packs})
+    planes = postings.view(np.uint8).reshape(-1, 8).T
+    packs = [planes[:, a:b].copy().tobytes() for a, b in pairwise([*starts, len(postings)])]
+    alike = {"salt": np.full(len(packs), salt), "base": np.full(len(packs), base)}
+    return pa.record_batch({"range": in_range[starts], **alike, "postings": packs})
 
 
-def _buckets(packs: pa.Table) -> pa.Table:
+def _buckets(range_bits: int, packs: pa.Table) -> pa.Table:
     """A bucket is named after its members if all of them are here, and otherwise after its key."""
-    columns = [np.frombuffer(pack.as_buffer(), np.uint8) for pack in packs["postings"]]
-    rows = np.empty((sum(map(len, columns)) // _POSTING.itemsize, _POSTING.itemsize), np.uint8)
-    np.concatenate([each.reshape(_POSTING.itemsize, -1).T for each in columns], out=rows)
-    postings = rows.view(_POSTING).ravel()
-    order = np.argsort(postings["key"])
-    keys, is_surplus = postings["key"][order], packs["salt"][0].as_py() != 0
-    opens = run_starts(keys)
-    is_shared = is_surplus | ~(opens & np.roll(opens, -1))
-    keys, nodes = keys[is_shared], postings["node"][order[is_shared]]
-
+    planes = [np.frombuffer(pack.as_buffer(), "u1").reshape(8, -1) for pack in packs["postings"]]
+    postings = np.stack(np.hstack(planes), axis=1).view(np.uint64).ravel()
+    keys = postings >> NODE_BITS << NODE_BITS + range_bits
+    in_order = np.sort(keys | np.arange(len(keys), dtype=np.uint64))
+    is_surplus, opens = packs["salt"][0].as_py() != 0, run_starts(in_order >> 32)
+    shared = in_order[is_surplus | ~(opens & np.roll(opens, -1))].astype(np.uint32)
+
+    ends = np.cumsum([pack.shape[1] for pack in planes])
+    keys, rests = (part.view(np.int64) for part in np.divmod(postings[shared], 2**NODE_BITS))
+    nodes = packs["base"].to_numpy()[np.searchsorted(ends, shared, "right")] << NODE_BITS | rests
     firsts = np.flatnonzero(run_starts(keys))
     sizes = np.diff(firsts, append=len(keys))
     marks = offsets_of(scramble(~nodes.view(np.uint64)).view(np.int64))
-    by_key = packs["range"][0].as_py() << 32 | keys[firsts].astype(np.int64)
-    names = np.where(is_surplus | (sizes >= _CROWD), by_key, marks[firsts + sizes] - marks[firsts])
+    by_members = marks[firsts + sizes] - marks[firsts]
+    names = np.where(is_surplus | (sizes >= _CROWD), keys[firsts], by_members)
     return pa.table({"bucket": np.repeat(names, sizes), "node": nodes})

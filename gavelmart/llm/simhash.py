@@ -14,18 +14,18 @@ all that deleting as many characters leaves of it.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from gavelmart.llm.batches import code_points, offsets_of, scramble
+from gavelmart.llm.batches import code_points, offsets_of, scramble, slices
 from gavelmart.llm.edit_distance import allowed_edits
 
 # For pairs whose shorter line has at least a given length: the width of runs, and their blocks.
 # Wide runs are seldom shared by chance. A short line keeps few of them, so it needs more blocks.
-_RUN_SCALES = {0: (8, 126), 40: (9, 126), 96: (10, 42)}
+_RUN_SCALES = {0: (8, 168), 64: (9, 84), 128: (10, 42)}
 _RUN_VOTERS = 3
 _PLACE_BLOCKS, _PLACE_VOTERS = 10, 7
 TYPICAL_KEYS = 70
@@ -33,82 +33,96 @@ TYPICAL_KEYS = 70
 _SEAT_BITS = 7
 _VACANT = 2**32 - 1
 _VERY_SHORT = 19
+_SLICE_BYTES = 2**17
 
 
 def line_keys(lines: pa.Array, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The index of a line for each of its distinct 64-bit keys, and the keys. No line is empty."""
-    owners, keys = [], []
-    for chosen, blocks in _keys_by_kind(lines, min_percent):
-        blocks = np.sort(blocks)
-        is_new = np.diff(blocks, prepend=blocks[:, :1] + 1) != 0
-        owners.append(np.repeat(chosen, is_new.sum(1)))
-        keys.append(blocks[is_new])
+    owners, keys = zip(*_keys_by_kind(lines, min_percent))
     return np.concatenate(owners), np.concatenate(keys)
 
 
 def _keys_by_kind(lines: pa.Array, min_percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The indices of the lines that need a kind of key, with a row of such keys for each."""
-    lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
-    exact = [size for size in range(_VERY_SHORT + 1) if allowed_edits(size, min_percent) <= 2]
-    for length in exact:
-        if len(chosen := np.flatnonzero(lengths == length)):
-            yield chosen, _remnants(lines.take(chosen), length, allowed_edits(length, min_percent))
-
-    shortest_partner = lengths - allowed_edits(lengths, min_percent)
-    is_signed = lengths * 100 // min_percent > exact[-1]
-    if len(chosen := np.flatnonzero(is_signed)):
-        yield chosen, _place_blocks(lines.take(chosen), lengths[chosen])
+    """A line gets every kind of key that it or any line alike to it is meant to have."""
+    lengths = _lengths(lines)
+    edits = allowed_edits(lengths, min_percent)
+    exact_up_to = max(n for n in range(_VERY_SHORT + 1) if allowed_edits(n, min_percent) <= 2)
+    if len(chosen := np.flatnonzero(lengths <= exact_up_to)):
+        keys = np.sort(_remnants(lines.take(chosen), edits[chosen, None]))
+        is_new = np.diff(keys, prepend=keys[:, :1] + 1) != 0
+        yield np.repeat(chosen, is_new.sum(1)), scramble(keys[is_new])
+
+    is_signed = lengths * 100 // min_percent > exact_up_to
     for low, high in pairwise([*_RUN_SCALES, np.inf]):
-        if len(chosen := np.flatnonzero(is_signed & (lengths >= low) & (shortest_partner < high))):
-            yield chosen, _run_blocks(lines.take(chosen), lengths[chosen], *_RUN_SCALES[low])
+        if len(chosen := np.flatnonzero(is_signed & (lengths >= low) & (lengths - edits < high))):
+            parts = slices(lines.take(chosen), _SLICE_BYTES)
+            keys = np.vstack([scramble(_signatures(some, *_RUN_SCALES[low])) for some in parts])
+            yield np.repeat(chosen, keys.shape[1]), keys.ravel()
 
 
-def _run_blocks(lines: pa.Array, lengths: np.ndarray, width: int, blocks: int) -> np.ndarray:
-    """Each voter has a seat on the circle of hashes, which goes to the first run after it.
-
-    A line is read as a ring, so that its ends count as much as its middle.
-    """
+def _signatures(lines: pa.Array, width: int, run_blocks: int) -> np.ndarray:
+    """A row of 64-bit blocks for each line. It is read as a ring, so that its ends count fully."""
     heads = pc.utf8_rpad(pc.utf8_slice_codeunits(lines, 0, width - 1), width - 1)
-    codes = code_points(pc.binary_join_element_wise(lines, heads, "\n"))
-    runs = codes.copy()
-    for step in range(1, width):
-        runs *= np.uint32(0x9E3779B1)
-        runs[:-step] += codes[step:]
+    codes, lengths = code_points(pc.binary_join_element_wise(lines, heads, "\n")), _lengths(lines)
+    offsets = offsets_of(lengths + width + 1)
+
+    # A vote is the voter's hash, spread over all bits by a factor of its own.
+    seats = _seated_runs(codes, offsets, width).T.astype(np.uint64, order="C")
+    factors = _odd_constants(width, _RUN_VOTERS, run_blocks)
+    by_runs = [seats[at] * factor[:, None] for at, factor in zip(_seating(factors), factors)]
+
+    by_places, starts, lengths = [], offsets[:-1, None], lengths[:, None]
+    for part, factor in enumerate(_odd_constants(-width, _PLACE_VOTERS, _PLACE_BLOCKS)):
+        marks = (part + np.argsort(factor) / _PLACE_BLOCKS) / _PLACE_VOTERS
+        characters = codes[starts + (lengths * marks).astype(np.int64)]
+        by_places.append((lengths << 21 | characters).view(np.uint64) * factor)
+    return np.hstack([_majority(by_runs).T, _majority(by_places)])
+
+
+def _seating(draws: np.ndarray) -> np.ndarray:
+    """The seat of each voter of each block. A block's lie far apart, to go to different runs."""
+    voters, blocks = draws.shape
+    nearly_in_order = np.argsort(np.arange(blocks) // 7 + draws / 2.0**64)
+    apart = np.arange(voters)[:, None] * (2**_SEAT_BITS // voters + 1)
+    return (voters * nearly_in_order + apart) % 2**_SEAT_BITS
+
+
+def _seated_runs(codes: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Voters have seats around the circle of hashes. Each goes to a line's first run after it."""
+    runs, covered = codes, 1
+    while covered < width:
+        step = min(covered, width - covered)
+        longer = runs * np.uint32(pow(0x9E3779B1, covered, 2**32))
+        longer[:-step] += runs[step:]
+        runs, covered = longer, covered + step
     runs ^= runs >> 15
     runs *= np.uint32(0x85EBCA77)
-    runs[offsets_of(lengths + width + 1)[1:, None] - np.arange(1, width + 1)] = _VACANT
-
-    seats = np.full((len(lines), 2**_SEAT_BITS), _VACANT, np.uint32)
-    rows = np.repeat(np.arange(len(lines)) << _SEAT_BITS, lengths + width + 1)
-    np.minimum.at(seats.ravel(), rows + (runs >> 32 - _SEAT_BITS), runs)
-    seats = np.minimum.accumulate(seats[:, ::-1], axis=1)[:, ::-1]
-    seats = np.where(seats == _VACANT, seats[:, :1], seats)
-
-    salts = _constants(width, _RUN_VOTERS, blocks)
-    seated = np.argsort(salts, axis=None).reshape(salts.shape) % 2**_SEAT_BITS
-    return _majority([scramble(seats[:, at] + salt) for at, salt in zip(seated, salts)])
+    runs[offsets[1:, None] - np.arange(1, width + 1)] = _VACANT
 
+    seats = np.full((len(offsets) - 1, 2**_SEAT_BITS), _VACANT, np.uint32)
+    places = np.repeat(np.arange(len(seats)) << _SEAT_BITS, np.diff(offsets))
+    places += ~runs >> 32 - _SEAT_BITS
+    np.minimum.at(seats.ravel(), places, runs)
+    np.minimum.accumulate(seats, axis=1, out=seats)
+    return np.where(seats == _VACANT, seats[:, -1:], seats)
 
-def _place_blocks(lines: pa.Array, lengths: np.ndarray) -> np.ndarray:
-    """Each voter is one character, with the line's length, from its own part of the line."""
-    starts, lengths = offsets_of(lengths + 1)[:-1, None], lengths[:, None]
-    codes, votes = code_points(lines), []
-    for part, salt in enumerate(_constants(0, _PLACE_VOTERS, _PLACE_BLOCKS)):
-        marks = part * _PLACE_BLOCKS + np.argsort(salt)
-        characters = codes[starts + lengths * marks // (_PLACE_VOTERS * _PLACE_BLOCKS)]
-        votes.append(scramble((lengths << 21 | characters).astype(np.uint64) + salt))
-    return _majority(votes)
 
+def _remnants(lines: pa.Array, edits: np.ndarray) -> np.ndarray:
+    """A hash of what is left of each line, for every way to delete up to its number of `edits`.
 
-def _remnants(lines: pa.Array, length: int, edits: int) -> np.ndarray:
-    """A hash of what is left of equally long lines, for each way to delete up to `edits`."""
-    factors = _constants(1, 1, _VERY_SHORT)[0]
-    ways = [way for gone in range(edits + 1) for way in combinations(range(length), length - gone)]
-    weights = np.zeros((length, len(ways)), np.uint64)
-    for column, kept in enumerate(ways):
-        weights[list(kept), column] = factors[: len(kept)]
-    codes = code_points(lines).reshape(-1, length + 1)[:, :length]
-    return scramble(codes.astype(np.uint64) @ weights)
+    Two characters are always deleted, but they may be of the padding, which adds nothing.
+    """
+    size = _VERY_SHORT + 2
+    codes = code_points(pc.utf8_rpad(lines, size, "\0")).reshape(len(lines), -1)[:, :size]
+    first, second = np.triu_indices(size, 1)
+    first, second = np.where(edits < 1, size - 2, first), np.where(edits < 2, size - 1, second)
+    stretches = (0 * first, first), (first + 1, second), (second + 1, 0 * second + size)
+    factors, hashes = _odd_constants(0, 1, size)[0], np.uint64(0)
+    for deleted, ends in enumerate(stretches):
+        sums = np.pad(np.cumsum(codes * np.roll(factors, deleted), axis=1), [(0, 0), (1, 0)])
+        before, after = (np.take_along_axis(sums, end, axis=1) for end in ends)
+        hashes = hashes + (after - before)
+    return hashes
 
 
 def _majority(votes: Sequence[np.ndarray]) -> np.ndarray:
@@ -121,6 +135,10 @@ def _majority(votes: Sequence[np.ndarray]) -> np.ndarray:
     return more_than[-1]
 
 
-def _constants(seed: int, rows: int, columns: int) -> np.ndarray:
-    numbers = np.arange(1, rows * columns + 1, dtype=np.uint64) + np.uint64(seed << 32)
-    return scramble(numbers).reshape(rows, columns)
+def _lengths(lines: pa.Array) -> np.ndarray:
+    return pc.utf8_length(lines).to_numpy().astype(np.int64)
+
+
+def _odd_constants(seed: int, rows: int, columns: int) -> np.ndarray:
+    numbers = (np.arange(1, rows * columns + 1) + (seed << 32)).view(np.uint64)
+    return (scramble(numbers) | 1).reshape(rows, columns)

@@ -179,7 +179,9 @@ def test_lines_with_typos_share_a_bucket_and_unrelated_ones_do_not(words, typos,
     chance, lines = random.Random(0), [prose(n, words) for n in range(500)]
     copies = keys_of([with_typos(line, typos, chance) for line in lines])
     assert sum(bool(own & other) for own, other in zip(keys_of(lines), copies)) / 500 >= recall
-    assert not share_a_key(lines)
+    by_chance = np.array([list(map(lines.index, pair)) for pair in share_a_key(lines)], int)
+    assert len(by_chance) <= 1
+    assert not Texts(pa.array(lines)).may_be_alike(*by_chance.reshape(-1, 2).T, 85).any()
 
 
 @pytest.mark.parametrize("edit", EDITS)
@@ -210,8 +212,9 @@ def test_a_key_of_a_third_of_all_items_is_one_bucket_made_by_many_tasks(spark):
         spread = contents.cast(pa.uint64()).to_numpy() * np.uint64(0x9E3779B97F4A7C15)
         return np.arange(len(contents)), spread
 
+    node = "monotonically_increasing_id() AS node"
     content = "string(if(id % 3 = 0, 7, if(id < 600, 10 + id DIV 3, id))) AS content"
-    items = spark.range(30_000, numPartitions=12).selectExpr("2 * id AS node", content)
+    items = spark.range(30_000, numPartitions=12).selectExpr(node, content)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = rows_of(shared_buckets(items, keys, 30_000).select("*", F.spark_partition_id()))
     assert Counter(Counter(bucket for bucket, *_ in set(placed)).values()) == {10_000: 1, 2: 200}
@@ -220,7 +223,7 @@ def test_a_key_of_a_third_of_all_items_is_one_bucket_made_by_many_tasks(spark):
 
 def test_a_text_of_very_many_short_lines_is_hashed(spark):
     docs = documents(spark, [(1, "\n".join(["a", "b c"] * 30_000))])
-    rows = docs.select(F.inline(line_forms(F.col("text")))).drop("line_no").collect()
+    rows = docs.select(F.explode(line_forms(F.col("text")))).collect()
     assert len(rows) == 60_000 and len(set(rows)) == 2
 
 
