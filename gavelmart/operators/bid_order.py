@@ -90,7 +90,8 @@ def _first_walk(
     rows: DataFrame, group: list[str], order: Sequence[str], setting: Setting
 ) -> DataFrame:
     """Walk each group from its auction's stored state. One shuffle serves the join and the walk."""
-    screened = rows.join(setting.auctions, group, "left").withColumn("reason", setting.refusal)
+    beside = rows.repartition(*group).join(setting.auctions, group, "left")
+    screened = beside.withColumn("reason", setting.refusal)
     opened = screened.select(
         *rows.columns,
         *_STORED_STATE,

@@ -19,9 +19,10 @@ from gavelmart.operators.bid_rules import BID_KEYS, PriceRules, is_closed, is_to
 from gavelmart.operators.bid_walk import walk
 from gavelmart.sources.scratch import materialize_measured
 
-_ROUNDS = 3
+_ROUNDS = 2
 # Whether an offer that isn't out is known to be safe from each reason for refusal.
 _SAFE = {reason: f"_no_{reason}" for reason in ("too_low", *BID_KEYS)}
+_WORKING = ("_placed", "_price", "_count", "_won", "_time_taken", "_price_met", "_count_met")
 
 
 def with_placed(offers: DataFrame, placed: DataFrame) -> DataFrame:
@@ -36,18 +37,21 @@ def decide_groups(
 ) -> DataFrame:
     """The offers, the `_undecided` ones with a `reason` or their place `nth` among the accepted.
 
-    Each group starts from the `_price` and `_count` that its offers carry. All rounds share one
-    shuffle and run once. Only a group with an open offer is numbered again after the walk.
+    Each group starts from the `_price` and `_count` that its offers carry. If the rows come
+    partitioned by group, the rounds need no shuffle. They run once, and only a group with an open
+    offer is numbered again after the walk.
     """
     contest = _Contest(group, order, rules)
-    kept = [*(name for name in rows.columns if name not in ("_price", "_count", "_placed")), "nth"]
-    judged = contest.with_verdicts(contest.after_rounds(rows)).where(~F.col("_placed"))
+    kept = [*(name for name in rows.columns if name not in _WORKING), "nth"]
+    judged = contest.with_verdicts(contest.after_rounds(rows).where(~F.col("_placed")))
+    if_unsettled = (F.when(F.col("_unsettled"), F.col(name)).alias(name) for name in _WORKING)
+    judged = judged.select(*kept, "_unsettled", *if_unsettled)
     judged, any_open = materialize_measured(judged, F.bool_or("_unsettled"))
     if not any_open:
         return judged.select(kept)
     unsettled, is_open = judged.where("_unsettled"), F.isnull("_won")
     walked = walk(unsettled.where(is_open), group, order, rules)
-    finished = contest.with_verdicts(unsettled.where(~is_open).union(walked))
+    finished = contest.with_verdicts(contest.after_walk(unsettled.where(~is_open).union(walked)))
     return judged.where(~F.col("_unsettled")).select(kept).union(finished.select(kept))
 
 
@@ -58,40 +62,52 @@ class _Contest:
     rules: PriceRules
 
     def after_rounds(self, rows: DataFrame) -> DataFrame:
-        """Add whether each row `_won`, which is null while that is open. A placed bid has won."""
-        placed, out = F.col("_placed"), F.col("_out")
+        """Add whether an offer `_won`, null while that is open, and if it found `_time_taken`."""
+        rules, placed = self.rules, F.col("_placed")
         low_at_start = certainly(is_too_low(F.col("_price"), F.col("_count")))
         known = rows.withColumns(
             {
-                "_out": ~placed & (~F.col("_undecided") | low_at_start & self.rules.min_amount),
+                "_out": ~placed & (~F.col("_undecided") | low_at_start & rules.min_amount),
                 **dict.fromkeys(_SAFE.values(), placed),
-                _SAFE["too_low"]: placed | (not self.rules.min_amount),
+                _SAFE["too_low"]: placed | (not rules.min_amount),
             }
         )
-        for number in range(_ROUNDS):
-            if number and self.rules.min_amount:
+        is_safe = all_of(map(F.col, _SAFE.values()))
+        amounts_rise = rules.min_amount and rules.set_price and rules.count_bids
+        if amounts_rise:
+            known = self._compare_rising_keys(known)
+        for _ in range(_ROUNDS):
+            known = self._compare_key(known, "dup_time")
+            if rules.min_amount:
                 known = self._compare_amounts(known)
-            for reason in BID_KEYS:
-                known = self._compare_key(known, reason)
-        won = F.when(out, False).when(all_of(map(F.col, _SAFE.values())), True)
-        return known.select(*rows.columns, won.alias("_won"), F.lit(False).alias("_time_taken"))
+            if not amounts_rise:
+                known = self._compare_key(known, "dup_key")
+        if not amounts_rise:
+            # An offer that won only now couldn't put out the rivals for its key any more.
+            known = known.withColumn(_SAFE["dup_key"], is_safe)
+        return self._compare_key(known, "dup_time").select(
+            *rows.columns,
+            F.when(F.col("_out"), False).when(is_safe, True).alias("_won"),
+            certainly(F.col("_leader")).alias("_time_taken"),
+        )
+
+    def after_walk(self, offers: DataFrame) -> DataFrame:
+        """Let the winners of the walk take their times too."""
+        taken = all_present("bid_time") & F.max("_won").over(self._earlier_rivals("dup_time"))
+        return offers.withColumn("_time_taken", F.col("_time_taken") | certainly(taken))
 
     def with_verdicts(self, rows: DataFrame) -> DataFrame:
         """Add what follows from the winners, and whether an open offer leaves that `_unsettled`."""
-        rules, won, is_offer = self.rules, F.col("_won"), F.col("_undecided") & ~F.col("_placed")
-        taken = all_present("bid_time") & F.max(won).over(self._earlier_rivals("dup_time"))
-        timed = rows.withColumn("_time_taken", F.col("_time_taken") | certainly(taken))
-
-        in_order = Window.partitionBy(*self.group).orderBy(*map(F.asc_nulls_last, self.order))
+        rules, won, is_offer = self.rules, F.col("_won"), F.col("_undecided")
+        in_order = self._in_order()
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        accepted, outcome = is_offer & certainly(won), won & ~F.col("_time_taken")
+        accepted = certainly(won)
         before = F.count_if(accepted).over(earlier)
         last = F.last(F.when(accepted & rules.set_price, F.col("amount")), ignorenulls=True)
-        counted = timed.withColumns(
+        counted = rows.withColumns(
             {
-                "_won": outcome,
-                "_unsettled": is_offer & F.max(outcome.isNull()).over(whole_group),
+                "_unsettled": is_offer & F.max(won.isNull()).over(whole_group),
                 "_price_met": F.coalesce(last.over(earlier), "_price"),
                 "_count_met": F.col("_count") + before * int(rules.count_bids),
                 "nth": before + 1,
@@ -123,6 +139,22 @@ class _Contest:
         led = rows.withColumn("_leader", leader)
         return led.withColumns({_SAFE[reason]: F.isnull("_leader"), "_out": is_out})
 
+    def _compare_rising_keys(self, rows: DataFrame) -> DataFrame:
+        """Settle the key of user and amount once and for all, as a repeated amount is too low.
+
+        That leaves the placed bids as rivals. Only without a proper count can an amount be accepted
+        twice, and there all rivals are left to the walk.
+        """
+        key, placed = BID_KEYS["dup_key"], F.col("_placed")
+        rivals = Window.partitionBy(*self.group, *key)
+        is_alone = F.count_if(~F.col("_out")).over(rivals) == 1
+        return rows.withColumns(
+            {
+                _SAFE["dup_key"]: placed | is_alone | certainly(F.col("_count") >= 0),
+                "_out": F.col("_out") | ~placed & all_present(*key) & F.max(placed).over(rivals),
+            }
+        )
+
     def _compare_amounts(self, rows: DataFrame) -> DataFrame:
         """Bound the price that each offer meets.
 
@@ -130,8 +162,7 @@ class _Contest:
         safe on both keys, for that was accepted or else outbid already.
         """
         rules, price, count = self.rules, F.col("_price"), F.col("_count").cast("bigint")
-        in_order = Window.partitionBy(*self.group).orderBy(*map(F.asc_nulls_last, self.order))
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = self._in_order().rowsBetween(Window.unboundedPreceding, -1)
         contends = ~F.col("_out") & ~F.col("_placed")
         has_keys = contends & all_of(F.col(_SAFE[reason]) for reason in BID_KEYS)
         bests = (F.max(F.when(test, F.col("amount"))) for test in (contends, has_keys))
@@ -152,6 +183,11 @@ class _Contest:
             }
         )
 
+    def _in_order(self) -> WindowSpec:
+        """Where times rise, the rivals for a time stand together, and one sort serves for both."""
+        by_time = ["bid_time", F.desc("_placed")] if self.rules.times_rise else []
+        return Window.partitionBy(*self.group).orderBy(*by_time, *map(F.asc_nulls_last, self.order))
+
     def _earlier_rivals(self, reason: str) -> WindowSpec:
         rivals = Window.partitionBy(*self.group, *BID_KEYS[reason])
         in_order = rivals.orderBy(F.desc("_placed"), *map(F.asc_nulls_last, self.order))

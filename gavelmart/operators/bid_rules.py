@@ -14,12 +14,16 @@ PRICE_REASONS = ("closed", "too_low")
 
 @dataclass(frozen=True)
 class PriceRules:
-    """The rules that read or change an auction's price and count. The two keys always apply."""
+    """The rules that read or change an auction's price and count. The two keys always apply.
+
+    `times_rise` promises that no offer that reaches these rules is dated before an earlier one.
+    """
 
     min_amount: bool = False
     buy_price_closes: bool = False
     count_bids: bool = False
     set_price: bool = False
+    times_rise: bool = False
 
 
 def is_closed(price: Column, count: Column) -> Column:

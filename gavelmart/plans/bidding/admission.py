@@ -18,7 +18,7 @@ from gavelmart.operators.bid_rules import BID_KEYS, PriceRules, is_closed, is_to
 from gavelmart.operators.keys import mark_first, narrowed_to
 from gavelmart.operators.skew import lookup
 from gavelmart.plans.bidding import guards
-from gavelmart.plans.bidding.clock import CLOCK_START, clock_table, with_clock_time
+from gavelmart.plans.bidding.clock import CLOCK_START, clock_table, with_punctuality
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, struct_of
 from gavelmart.sources.tables import load_tables, one_row
 from gavelmart.sources.warehouse import Warehouse
@@ -68,6 +68,11 @@ class Rules:
         """The names of the rules that aren't in force, sorted."""
         return sorted(name for name, is_on in asdict(self).items() if not is_on)
 
+    @property
+    def times_rise(self) -> bool:
+        """Whether the clock lets no bid through that is dated before an earlier one."""
+        return self.clock_match and self.forward_only_clock
+
     @property
     def on_price(self) -> PriceRules:
         """The rules that depend on earlier bids."""
@@ -214,8 +219,8 @@ def _check_user_and_clock(
     if rules.clock_match:
         if ticks is None:
             raise ValueError("the rule clock_match needs the clock's ticks")
-        attempts = with_clock_time(attempts, ticks, stored.clock_time, rules.forward_only_clock)
-        tests["clock_mismatch"] = F.col("bid_time") != F.col("clock_time")
+        attempts = with_punctuality(attempts, ticks, stored.clock_time, rules.forward_only_clock)
+        tests["clock_mismatch"] = ~F.col("is_punctual")
     users = stored.users.select("user_id", F.lit(True).alias("registered"))
     checked = lookup(attempts, users, "user_id", "left")
     return checked.select(*BID_ATTEMPTS.names, first_true(tests).alias("reason"))

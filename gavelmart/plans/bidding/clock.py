@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.nulls import certainly
-from gavelmart.functions.times import time_literal
+from gavelmart.functions.times import as_instant, time_literal
 from gavelmart.operators import running
+from gavelmart.operators.skew import lookup
 from gavelmart.sources.tables import one_row
 
 # The moment that the stored tables describe, and where the clock of a new database starts.
@@ -70,6 +71,32 @@ def with_clock_time(
     )
 
 
+def with_punctuality(
+    attempts: DataFrame, ticks: DataFrame, start: datetime = CLOCK_START, forward_only: bool = True
+) -> DataFrame:
+    """Add whether an attempt `is_punctual`: its `bid_time` is the `clock_time` at its arrival.
+
+    A clock that only moves forward shows each time just once, from its first tick until the first
+    tick of a later time. So only the ticks need sorting, and attempts look their time up.
+    """
+    if not forward_only:
+        stamped = with_clock_time(attempts, ticks, start, forward_only)
+        return stamped.withColumn("is_punctual", certainly(F.expr("bid_time = clock_time")))
+    first, shown = time_literal(start), F.col("bid_time")
+    at_start = one_row(ticks.sparkSession, first.alias("bid_time"), F.lit(None).alias("seq"))
+    settings = at_start.union(ticks.where(F.col("tick_time") > first).select("tick_time", "seq"))
+    settings = settings.withColumns({"clock": F.lit(0), "age": -F.unix_micros(as_instant(shown))})
+    later = {"until": running.least(F.col("seq")), "next_age": running.greatest(F.col("age"))}
+    spans = (
+        running.with_earlier(settings, "clock", ["age", "seq"], later)
+        .where(~F.equal_null("age", "next_age"))
+        .select(shown, "age", F.col("seq").alias("since"), "until")
+    )
+    is_missed = certainly(F.expr("seq <= since OR seq > until")) | F.isnull("age")
+    matched = lookup(attempts, spans, "bid_time", "left")
+    return matched.select(*attempts.columns, (~is_missed).alias("is_punctual"))
+
+
 def clock_mismatches(
     attempts: DataFrame, ticks: DataFrame, start: datetime = CLOCK_START
 ) -> DataFrame:

@@ -41,5 +41,7 @@ def _refuse_bid_conflicts(bids: DataFrame, order: Sequence[str]) -> DataFrame:
         rivals = bids.where(competing).groupBy(key).agg(F.count("*").alias(name))
         marked = lookup(marked, rivals.where(F.col(name) > 1), key, "left")
     has_rival = competing & any_of(F.col(name).isNotNull() for name in BID_KEYS)
-    decided = decide_in_order(marked.where(has_rival).select(bids.columns), order, sized_by=bids)
-    return marked.where(~has_rival).select(bids.columns).union(decided.select(bids.columns))
+    marked = materialize(marked.select(*bids.columns, has_rival.alias("_contested")))
+    contested = marked.where("_contested").select(bids.columns)
+    decided = decide_in_order(contested, order, sized_by=contested)
+    return marked.where("NOT _contested").select(bids.columns).union(decided.select(bids.columns))

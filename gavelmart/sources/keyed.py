@@ -51,7 +51,7 @@ class KeyedTable:
         Their ranges, of which there are no more than partitions, are broadcast. Spark prunes the
         partitions by them as the query runs.
         """
-        if not tables.key_ranges(self.name, self.key):
+        if len(self._ends(tables)) == 1:
             return lookup(tables.read(self.name), keys, self.key, "left_semi")
         ranges = F.broadcast(keys.select(self._range(keys, self._ends(tables))).distinct())
         nearby = tables.read_partitioned(self.name).join(ranges, KEY_RANGE, "left_semi")

@@ -229,7 +229,7 @@ def test_only_the_rest_of_a_long_chain_is_walked(spark, walked):
     chain = [(1, "u", link // 2, 11 + (link + 1) // 2) for link in range(12)]
     reasons = decide_offers(spark, [*chain, (1, "u", 50, 99), (1, "u", 51, 99)], REPLAY)
     assert reasons == [*[None, "dup_time"] * 6, None, "dup_key"]
-    assert sorted(walked) == list(range(6, 12))
+    assert sorted(walked) == list(range(4, 12))
 
 
 @pytest.mark.parametrize("off", [[], REPLAY], ids=str)
