@@ -6,7 +6,7 @@ earliest occurrence stays.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -151,10 +151,16 @@ def _components(candidates: DataFrame, percent: int) -> DataFrame:
 
 def _buckets(forms: DataFrame, likeness: LineLikeness, count: int) -> DataFrame:
     """Each `node` under the `bucket`s in which it meets the lines that it may link with."""
+    length = F.length("content").cast("long")
+    shortest_partner = F.ceil(length * likeness.min_percent / 100)
     if likeness.exhaustive:
-        own = F.length("content").cast("long")
-        ends = F.ceil(own * likeness.min_percent / 100), own
-        length_classes = F.sequence(*(F.floor(4 * F.log2(length)) for length in ends))
-        return forms.select("node", F.explode(length_classes).alias("bucket"))
-    keys_of = partial(simhash.line_keys, min_percent=likeness.min_percent)
-    return shared_buckets(forms, keys_of, expected_keys=count * simhash.TYPICAL_KEYS)
+        classes = F.sequence(*(F.floor(4 * F.log2(each)) for each in (shortest_partner, length)))
+        return forms.select("node", F.explode(classes).alias("bucket"))
+
+    def search(part: range) -> DataFrame:
+        concerned = forms.where((length >= part.start) & (shortest_partner < part.stop))
+        keys_of = partial(simhash.line_keys, min_percent=likeness.min_percent, part=part)
+        return materialize(shared_buckets(concerned, keys_of, count * simhash.KEYS_PER_PART))
+
+    # The parts are searched in turn, so that the keys of only one are on disk at a time.
+    return reduce(DataFrame.union, map(search, simhash.PARTS))

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,12 +102,16 @@ def _search_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _links(lines: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
-    nodes, firsts, distinct = np.unique(lines["node"], return_index=True, return_inverse=True)
-    texts = Texts(lines["content"].take(firsts))
-    pairs = distinct[np.hstack(list(_pairs_by_tile(lines, texts.lengths[distinct], min_percent)))]
-    for test in texts.may_be_alike, texts.are_alike:
-        pairs = pairs[:, test(*pairs, min_percent)]
-    return pa.record_batch({"source": nodes[pairs[0]], "target": nodes[pairs[1]]})
+    lengths = pc.utf8_length(lines["content"]).to_numpy().astype(np.int64)
+    ends = np.hstack(list(_pairs_by_tile(lines, lengths, min_percent))).ravel()
+    named = lines["node"].to_numpy()[ends]
+    nodes, firsts, distinct = np.unique(named, return_index=True, return_inverse=True)
+    texts, pairs = Texts(lines["content"].take(ends[firsts])), distinct.reshape(2, -1)
+    # The quick test has a cost for each line, which pays only if that is in several pairs.
+    if len(ends) > 8 * len(nodes):
+        pairs = pairs[:, texts.may_be_alike(*pairs, min_percent)]
+    sources, targets = nodes[pairs[:, texts.are_alike(*pairs, min_percent)]]
+    return pa.record_batch({"source": sources, "target": targets})
 
 
 def _pairs_by_tile(lines: pa.RecordBatch, lengths: np.ndarray, min_percent: int) -> Iterator:

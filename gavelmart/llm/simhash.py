@@ -28,7 +28,10 @@ from gavelmart.llm.edit_distance import allowed_edits
 _RUN_SCALES = {0: (8, 168), 64: (9, 84), 128: (10, 42)}
 _RUN_VOTERS = 3
 _PLACE_BLOCKS, _PLACE_VOTERS = 10, 7
-TYPICAL_KEYS = 70
+
+ANY_LENGTH = range(2**31)
+# Pairs fall into these two parts by their shorter line. Each has about so many keys for a line.
+PARTS, KEYS_PER_PART = (ANY_LENGTH[:128], ANY_LENGTH[128:]), 40
 
 _SEAT_BITS = 7
 _VACANT = 2**32 - 1
@@ -36,27 +39,30 @@ _VERY_SHORT = 19
 _SLICE_BYTES = 2**17
 
 
-def line_keys(lines: pa.Array, min_percent: int) -> tuple[np.ndarray, np.ndarray]:
+def line_keys(
+    lines: pa.Array, min_percent: int, part: range = ANY_LENGTH
+) -> tuple[np.ndarray, np.ndarray]:
     """The index of a line for each of its distinct 64-bit keys, and the keys. No line is empty."""
-    owners, keys = zip(*_keys_by_kind(lines, min_percent))
+    owners, keys = zip(*_keys_by_kind(lines, min_percent, part))
     return np.concatenate(owners), np.concatenate(keys)
 
 
-def _keys_by_kind(lines: pa.Array, min_percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _keys_by_kind(lines: pa.Array, min_percent: int, part: range) -> Iterator[tuple]:
     """A line gets every kind of key that it or any line alike to it is meant to have."""
     lengths = _lengths(lines)
     edits = allowed_edits(lengths, min_percent)
     exact_up_to = max(n for n in range(_VERY_SHORT + 1) if allowed_edits(n, min_percent) <= 2)
-    if len(chosen := np.flatnonzero(lengths <= exact_up_to)):
+    if 0 in part and len(chosen := np.flatnonzero(lengths <= exact_up_to)):
         keys = np.sort(_remnants(lines.take(chosen), edits[chosen, None]))
         is_new = np.diff(keys, prepend=keys[:, :1] + 1) != 0
         yield np.repeat(chosen, is_new.sum(1)), scramble(keys[is_new])
 
     is_signed = lengths * 100 // min_percent > exact_up_to
     for low, high in pairwise([*_RUN_SCALES, np.inf]):
-        if len(chosen := np.flatnonzero(is_signed & (lengths >= low) & (lengths - edits < high))):
-            parts = slices(lines.take(chosen), _SLICE_BYTES)
-            keys = np.vstack([scramble(_signatures(some, *_RUN_SCALES[low])) for some in parts])
+        chosen = np.flatnonzero(is_signed & (lengths >= low) & (lengths - edits < high))
+        if low in part and len(chosen):
+            pieces = slices(lines.take(chosen), _SLICE_BYTES)
+            keys = np.vstack([scramble(_signatures(some, *_RUN_SCALES[low])) for some in pieces])
             yield np.repeat(chosen, keys.shape[1]), keys.ravel()
 
 

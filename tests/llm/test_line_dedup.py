@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gavelmart.llm import line_tiles, queries
+from gavelmart.llm.corpus import load_documents
 from gavelmart.llm.edit_distance import Texts
 from gavelmart.llm.line_dedup import LineLikeness, dedup_lines
 from gavelmart.llm.line_forms import line_forms
@@ -276,6 +277,8 @@ def test_the_query_finds_every_link_among_the_given_rows(spark, larger_dir):
     texts = [text for _, text, *_ in sorted(corpus.stored_documents(larger_dir))]
     result = queries.line_dedup(spark, larger_dir).orderBy("doc_id")
     assert rows_of(result, "text", "removed_lines") == deduplicated_by_hand(texts, share_a_key)
+    of_all_pairs = dedup_lines(load_documents(spark, larger_dir), LineLikeness(exhaustive=True))
+    assert_same_rows(result.select("doc_id", "text"), of_all_pairs.select("doc_id", "text"))
 
 
 def test_odd_rows_stay_as_they_are_and_a_null_id_ranks_last(spark):
