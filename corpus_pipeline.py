@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes all that the one before it kept. All but the last return the columns of
-`documents`, so other columns are dropped, and an empty table passes through as an empty one. A stage
-that hands texts to Python first calls `prefer_small_batches` on the session.
+`documents`, so other columns are dropped, and an empty table passes through as an empty one.
+A stage that hands texts to Python first calls `prefer_small_batches` on the session.
 """
 
 from functools import partial
