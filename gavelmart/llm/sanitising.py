@@ -33,9 +33,9 @@ SPAN_KINDS = (*KINDS, "protected", "term")
 _TERM = re.compile("[^ ]+")
 _PLACE = {"start": pa.int32(), "end": pa.int32()}
 _MENTION = pa.struct(
-    {"kind": pa.string(), **_PLACE, "entity": pa.string(), "context": pa.list_(pa.string())}
+    {"kind": pa.string(), **_PLACE, "entity": pa.binary(), "context": pa.list_(pa.string())}
 )
-_MENTIONS = "array<struct<kind string, start int, end int, entity string, context array<string>>>"
+_MENTIONS = "array<struct<kind string, start int, end int, entity binary, context array<string>>>"
 _OCCURRENCES = "array<struct<start int, end int, term string>>"
 _COUNTED_BYTES = 2**21
 
@@ -130,14 +130,17 @@ def _giveaways(docs: DataFrame, mentions: DataFrame, policy: Policy) -> DataFram
     texts = docs.select(F.make_valid_utf8(or_empty(F.col("text"))).alias("text"))
     partials = texts.mapInArrow(partial(_count_terms, policy), "term string, documents long")
     terms = sieve(partials, pairs, ["term"])[0].groupBy("term").agg(F.sum("documents").alias("n"))
+    corpus_size = max(docs.count(), 1)
 
-    information = -F.log2(F.col("with_entity") / max(docs.count(), 1))
-    disclosed = information + F.log2(F.col("with_both") / F.col("n"))
-    return (
-        lookup(lookup(pairs, terms, "term"), entities, "entity")
-        .where((information > 0) & (disclosed >= policy.max_share * information))
-        .select("entity", "term")
-    )
+    def discloses(with_entity: Column) -> Column:
+        information = -F.log2(with_entity / corpus_size)
+        withheld = -F.log2(F.col("with_both") / F.col("n"))
+        return (information > 0) & (withheld <= (1 - policy.max_share) * information)
+
+    # Most terms wouldn't give away even the rarest entity possible, and need no second join.
+    suspects = lookup(pairs, terms, "term").where(discloses(F.col("with_both")))
+    telling = lookup(suspects, entities, "entity").where(discloses(F.col("with_entity")))
+    return telling.select("entity", "term")
 
 
 def _telling_terms(
@@ -191,7 +194,7 @@ def _mentions(policy: Policy, texts: pa.Array) -> pa.Array:
         at = bisect_left(terms, (mention.start,))
         near = terms[max(at - policy.reach, 0) : at + policy.reach]
         context = {form for *_, term in near for form in policy.forms_of(term)}
-        entity = xxhash.xxh3_128_hexdigest(f"{mention.kind} {mention.entity}".encode())
+        entity = xxhash.xxh3_128_digest(f"{mention.kind} {mention.entity}".encode())
         return mention.kind, mention.start, mention.end, entity, sorted(context)
 
     found = ([described(each, terms) for each in some] for some, terms in _read(policy, texts))
