@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.nulls import all_of, all_present, certainly, first_true
 from gavelmart.operators.bid_rules import BID_KEYS, PriceRules, is_closed, is_too_low
 from gavelmart.operators.bid_walk import walk
+from gavelmart.operators.rising_rounds import RisingContest
 from gavelmart.sources.scratch import materialize_measured
 
 _ROUNDS = 2
@@ -41,7 +42,8 @@ def decide_groups(
     partitioned by group, the rounds need no shuffle. They run once, and only a group with an open
     offer is numbered again after the walk.
     """
-    contest = _Contest(group, order, rules)
+    both_rise = rules.times_rise and rules.amounts_rise
+    contest = (RisingContest if both_rise else _Contest)(group, order, rules)
     kept = [*(name for name in rows.columns if name not in _WORKING), "nth"]
     judged = contest.with_verdicts(contest.after_rounds(rows).where(~F.col("_placed")))
     if_unsettled = (F.when(F.col("_unsettled"), F.col(name)).alias(name) for name in _WORKING)
@@ -73,16 +75,15 @@ class _Contest:
             }
         )
         is_safe = all_of(map(F.col, _SAFE.values()))
-        amounts_rise = rules.min_amount and rules.set_price and rules.count_bids
-        if amounts_rise:
+        if rules.amounts_rise:
             known = self._compare_rising_keys(known)
         for _ in range(_ROUNDS):
             known = self._compare_key(known, "dup_time")
             if rules.min_amount:
                 known = self._compare_amounts(known)
-            if not amounts_rise:
+            if not rules.amounts_rise:
                 known = self._compare_key(known, "dup_key")
-        if not amounts_rise:
+        if not rules.amounts_rise:
             # An offer that won only now couldn't put out the rivals for its key any more.
             known = known.withColumn(_SAFE["dup_key"], is_safe)
         return self._compare_key(known, "dup_time").select(

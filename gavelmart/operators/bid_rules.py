@@ -25,6 +25,11 @@ class PriceRules:
     set_price: bool = False
     times_rise: bool = False
 
+    @property
+    def amounts_rise(self) -> bool:
+        """Whether each accepted amount beats the last, given a count that isn't below zero."""
+        return self.min_amount and self.set_price and self.count_bids
+
 
 def is_closed(price: Column, count: Column) -> Column:
     """A bid has met the buy price exactly. One above it leaves the auction open."""

@@ -6,6 +6,7 @@ In those runs no two bids share a time or a user. Longer random ones collide all
 import random
 from datetime import timedelta
 from itertools import combinations, product
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ import pytest
 from gavelmart import schemas
 from gavelmart.plans.bidding.admission import Rules, StoredTables, decide, first_refusals
 from gavelmart.plans.bidding.clock import CLOCK_START
-from gavelmart.sources.tables import load_table
+from gavelmart.sources.tables import load_table, load_tables
 from tests import by_hand
 from tests.support import arrow_table, assert_same_rows, rows_of
 
@@ -46,7 +47,36 @@ def runs_dir(tmp_path_factory) -> str:
         "auction_bids": [],
         "clock_ticks": [],
     }
-    folder = tmp_path_factory.mktemp("runs")
+    return written(tmp_path_factory.mktemp("runs"), tables)
+
+
+@pytest.fixture(scope="module")
+def rivals_dir(tmp_path_factory) -> str:
+    """Punctual bids with several rivals in most instants, and stored bids in their way."""
+    chance, times = random.Random(1), [CLOCK_START + timedelta(seconds=n) for n in range(1, 25)]
+    states = list(product([None, 2, 9], [None, 3, 9, 20], [None, -2, -1, 0, 2])) * 4
+    auctions = [(item, "", state[0], *state) for item, state in enumerate(states)]
+    bids = [
+        (item, chance.choice(USERS), chance.randrange(25), chance.choice([None, *times]))
+        for item in chance.choices(range(len(auctions)), k=500)
+    ]
+    attempts, ticks = [], []
+    for step, time in enumerate(times):
+        ticks.append((len(attempts) + len(ticks), time))
+        for item in chance.choices(range(len(auctions)), k=2 * len(auctions)):
+            amount = step + chance.randrange(3 + item % 7 * 3)
+            attempts.append((len(attempts) + len(ticks), item, chance.choice(USERS), time, amount))
+    tables = {
+        "auctions": auctions,
+        "bid_attempts": attempts,
+        "auction_users": [(user,) for user in USERS],
+        "auction_bids": bids,
+        "clock_ticks": ticks,
+    }
+    return written(tmp_path_factory.mktemp("rivals"), tables)
+
+
+def written(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(schemas.TABLES[name], rows), folder / f"{name}.parquet")
     return str(folder)
@@ -66,3 +96,14 @@ def test_verdicts_and_first_refusals_are_those_of_a_loop(spark, runs_dir, off):
             firsts.setdefault(item_of[seq], (seq, verdict))
     refused = first_refusals(*arguments).select("failed_seq", "reason")
     assert_same_rows(refused, list(firsts.values()))
+
+
+@pytest.mark.parametrize("in_segments", [False, True])
+def test_rivals_for_an_instant_get_the_verdicts_of_a_loop(spark, rivals_dir, request, in_segments):
+    if in_segments:
+        request.getfixturevalue("splitting")
+    expected = by_hand.admit(rivals_dir)
+    assert {row[1] for row in expected} == {"accepted", "closed", "too_low", "dup_time", "dup_key"}
+    feeds = load_tables(spark, rivals_dir, "bid_attempts", "clock_ticks")
+    decided = decide(*feeds, StoredTables.load(spark, rivals_dir)).fillna("accepted", "reason")
+    assert_same_rows(decided.select("seq", "reason", "price_after", "bids_after"), expected)
