@@ -43,10 +43,10 @@ def build_database_from_load_files(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def bid_on_built_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the strict database from the documents, then apply all incoming bids to it."""
+    """Build the strict database from the documents, then apply the bids on their listings to it."""
     folders = _document_folder(spark, data_dir), working_folder(spark, "database")
     built = database.build_constrained_database(spark, *folders)
-    apply_delivery(built, *load_tables(spark, data_dir, "bid_attempts", "clock_ticks"))
+    apply_delivery(built, *load_tables(spark, data_dir, "listing_attempts", "clock_ticks"))
     return bidding_summary(built)
 
 

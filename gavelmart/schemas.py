@@ -74,6 +74,7 @@ TABLES = {
     "auction_files": AUCTION_FILES,
     "staging_records": STAGING_RECORDS,
     "bid_attempts": BID_ATTEMPTS,
+    "listing_attempts": BID_ATTEMPTS,
     "clock_ticks": CLOCK_TICKS,
     "past_auctions": PAST_AUCTIONS,
     "past_bids": AUCTION_BIDS,

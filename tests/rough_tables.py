@@ -32,7 +32,7 @@ NUMBERS = [None, "0", "0", "00", "1", "2", "-3", "1001", "+4", " 5", "5\n", "214
 
 
 def write(folder: Path, seed: int) -> str:
-    """Write all fifteen tables into the folder."""
+    """Write all sixteen tables into the folder."""
     random = Random(seed)
     attempts, ticks = _attempts_and_ticks(random)
     tables = {
@@ -43,6 +43,7 @@ def write(folder: Path, seed: int) -> str:
         **_stored_tables(random),
         **_retail_tables(random),
         **_archived_season(Random(seed)),
+        "listing_attempts": list(attempts),
     }
     for name, rows in tables.items():
         random.shuffle(rows)

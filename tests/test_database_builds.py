@@ -101,15 +101,16 @@ def test_the_constrained_build_accounts_for_every_row(spark, data_dir, tmp_path)
     assert_same_rows(summary, [*expected, ("clock", 1, 1, 0, 0)])
 
 
-def test_bids_on_a_built_database_are_those_a_loop_admits(spark, rough_dir, tmp_path):
-    documents = load_table(spark, rough_dir, "auction_files")
+def test_bids_on_a_built_database_are_those_a_loop_admits(spark, data_dir, tmp_path):
+    documents = load_table(spark, data_dir, "auction_files")
     built = database.build_constrained_database(spark, documents, str(tmp_path / "built"))
-    copy = shutil.copytree(rough_dir, tmp_path / "tables")
+    shutil.copyfile(f"{data_dir}/listing_attempts.parquet", tmp_path / "bid_attempts.parquet")
+    shutil.copyfile(f"{data_dir}/clock_ticks.parquet", tmp_path / "clock_ticks.parquet")
     for name in schemas.ENTITY_TABLES.values():
-        pq.write_table(built.read(name).toArrow(), copy / f"{name}.parquet")
-    expected = list(by_hand.bidding_summary(str(copy)))
+        pq.write_table(built.read(name).toArrow(), tmp_path / f"{name}.parquet")
+    expected = list(by_hand.bidding_summary(str(tmp_path)))
     assert any(accepted for *_, accepted, _ in expected)
-    assert_same_rows(queries.bid_on_built_database(spark, rough_dir), expected)
+    assert_same_rows(queries.bid_on_built_database(spark, data_dir), expected)
 
 
 def test_repaired_tables_pass_every_audit_and_lose_nothing(spark, rough_dir, folder):
