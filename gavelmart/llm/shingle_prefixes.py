@@ -1,9 +1,8 @@
 """The shingle set of each distinct text, and its prefix under a global rarest-first order.
 
 That order needs the number of texts with each shingle, for every word of the corpus. A row for each
-would be many times the corpus in size. So texts are hashed into blocks of a few megabytes, and a
-block sends its counts as one packed row to each range of the shingle hash. The range adds them up
-and answers with one byte for each shingle. Blocks and ranges stay small at any corpus size.
+would be many times the corpus in size. So texts are hashed into blocks of a few megabytes, which
+exchange their counts in packed rows (`packed_counts`).
 """
 
 import math
@@ -19,13 +18,12 @@ from pyspark.sql import functions as F
 
 from gavelmart.llm.batches import Words, map_texts, offsets_of, run_starts, scramble
 from gavelmart.llm.expressions import or_empty
+from gavelmart.llm.packed_counts import PACKS, Route, commonness
 
 # A set's `parity` has so many longs.
 PARITY_WORDS = 8
 
 _BLOCK_BYTES = 2**21
-# Counts are compared on a logarithmic scale with so many steps for each doubling.
-_STEPS_PER_DOUBLING = 4
 
 
 def text_digest(text: Column) -> Column:
@@ -67,15 +65,9 @@ def rarest_prefixes(docs: DataFrame, text_bytes: int, width: int, min_percent: i
         .toDF("block", "node", "text")
         .groupBy("block")
     )
-    count, choose = partial(_block_counts, width, parts), partial(_prefixes, width, min_percent)
-    answers = (
-        blocks.applyInArrow(
-            lambda block: count(block), "block long, range long, cells binary, counts binary"
-        )
-        .groupBy("range")
-        .applyInArrow(_range_totals, "block long, range long, commonness binary")
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+    route, choose = Route.among(parts), partial(_prefixes, width, min_percent)
+    packs = blocks.applyInArrow(lambda block: _block_counts(width, route, block), PACKS)
+    return blocks.cogroup(route.answers(packs)).applyInArrow(
         lambda block, totals: choose(block, totals),
         "node binary, size long, prefix_digest binary, unshared long, shared array<long>,"
         " parity array<long>",
@@ -97,45 +89,20 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of([len(each) for each in sets]), np.concatenate(sets)
 
 
-def _block_counts(width: int, ranges: int, block: pa.Table) -> pa.Table:
-    """For each range, the low halves of the block's shingles and how many of its texts have each.
-
-    Shingles that agree in range and low half are counted together. That can only make one of them
-    seem commoner, and the join is exact under any order.
-    """
+def _block_counts(width: int, route: Route, block: pa.Table) -> pa.Table:
+    """How many of the block's texts have each shingle. Totals that err upwards lose no link."""
     shingles = np.sort(_shingle_sets(block["text"].combine_chunks(), width)[1])
     firsts = np.flatnonzero(run_starts(shingles))
-    distinct, counts = shingles[firsts], np.diff(firsts, append=len(shingles))
-    in_range = ((distinct >> 32) + 2**31) * ranges >> 32
-    starts = np.flatnonzero(run_starts(in_range))
-    borders = np.append(starts, len(distinct))
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(starts)),
-            "range": in_range[starts],
-            "cells": _packed(distinct.astype(np.uint32), borders),
-            "counts": _packed(counts.astype(np.uint32), borders),
-        }
-    )
-
-
-def _range_totals(counted: pa.Table) -> pa.Table:
-    """A byte for each shingle that a block named, in the same order; 0 if only one text has it."""
-    cells = pa.array(_unpacked(counted["cells"], np.uint32)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(cells, _unpacked(counted["counts"], np.uint32))
-    commonness = np.ceil(_STEPS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)
-    borders = offsets_of(pc.binary_length(counted["cells"]).to_numpy() // 4)
-    answers = _packed(commonness[cells], borders)
-    return counted.select(["block", "range"]).append_column("commonness", answers)
+    counts = np.diff(firsts, append=len(shingles))
+    return route.packs(block["block"][0].as_py(), shingles[firsts], counts)
 
 
 def _prefixes(width: int, min_percent: int, block: pa.Table, totals: pa.Table) -> pa.Table:
     offsets, shingles = _shingle_sets(block["text"].combine_chunks(), width)
-    answered = _unpacked(totals.sort_by("range")["commonness"], np.uint8)
-    commonness = answered[np.unique(shingles, return_inverse=True)[1]]
+    answered = commonness(totals, shingles)
     digests, unshared, shared = [], [], []
     for start, end in pairwise(offsets.tolist()):
-        size, own = end - start, commonness[start:end]
+        size, own = end - start, answered[start:end]
         rarest = np.argsort(own, kind="stable")[: size * (100 - min_percent) // 100 + 1]
         prefix = shingles[start:end][rarest]
         digests.append(xxhash.xxh3_128_digest(prefix, seed=size))
@@ -159,14 +126,3 @@ def _parities(offsets: np.ndarray, shingles: np.ndarray) -> pa.Array:
     flipped = np.repeat(np.arange(sets) * bits, np.diff(offsets)) + (shingles & (bits - 1))
     words = np.packbits(np.bincount(flipped, minlength=sets * bits) & 1).view(np.int64)
     return pa.ListArray.from_arrays(np.arange(sets + 1) * PARITY_WORDS, words)
-
-
-def _packed(values: np.ndarray, borders: np.ndarray) -> pa.Array:
-    """Each stretch of an array as one binary value."""
-    offsets = (borders * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)
-
-
-def _unpacked(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy()), kind)

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from gavelmart.llm import queries, sql
+from gavelmart.llm import packed_counts, queries, sql
 from gavelmart.llm.jaccard_join import (
     Similarity,
     drop_near_duplicates,
@@ -59,6 +59,14 @@ def test_groups_are_those_of_comparing_all_pairs(spark, similarity):
     assert_same_rows(similar_groups(documents(spark, enumerate(some)), similarity), expected)
 
 
+def test_counting_through_relays_gives_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr(packed_counts, "_MAX_FAN_OUT", 3)
+    some = [*families(11), "", None]
+    groups = connected(range(len(some)), links_by_hand(some, Similarity()))
+    found = similar_groups(documents(spark, enumerate(some))).select("doc_id", "component_id")
+    assert_same_rows(found, [(n, min(groups[n])) for n in range(len(some))])
+
+
 def test_pairs_are_all_links_between_different_texts(spark):
     some, similarity = families(7), Similarity(2, 85)
     links, membership = similar_pairs(documents(spark, enumerate(some)), similarity)
