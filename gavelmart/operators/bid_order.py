@@ -69,10 +69,10 @@ def decide_in_order(
     """
     setting = setting or Setting.blank(offers.sparkSession)
     stored_bids = setting.bids.select(AUCTION_BIDS.names)
-    hot = skew.find_hot_keys(sized_by, "item_id")
+    hot, row_count = skew.find_hot_keys(sized_by, "item_id"), sized_by.count()
     if hot is None:
         rows = with_placed(offers, stored_bids)
-        return _first_walk(rows, ["item_id"], order, setting).drop("_undecided")
+        return _first_walk(rows, ["item_id"], order, setting, row_count).drop("_undecided")
 
     # The first walk is final for ordinary auctions, and a first guess for the hot ones.
     rows = with_placed(
@@ -80,17 +80,17 @@ def decide_in_order(
         stored_bids.where(~hot.mask).withColumn("_segment", F.lit(0)),
     )
     by_segment = replace(setting, auctions=skew.in_every_segment(setting.auctions, hot))
-    walked = materialize(_first_walk(rows, _SEGMENT, order, by_segment))
+    walked = materialize(_first_walk(rows, _SEGMENT, order, by_segment, row_count))
     is_guess = hot.mask & F.col("_undecided")
     corrected = _correct(walked.where(is_guess), stored_bids.where(hot.mask), order, setting)
     return walked.where(~is_guess).unionByName(corrected).drop("_segment", "_undecided")
 
 
 def _first_walk(
-    rows: DataFrame, group: list[str], order: Sequence[str], setting: Setting
+    rows: DataFrame, group: list[str], order: Sequence[str], setting: Setting, row_count: int
 ) -> DataFrame:
     """Walk each group from its auction's stored state. One shuffle serves the join and the walk."""
-    beside = rows.repartition(*group).join(setting.auctions, group, "left")
+    beside = skew.spread(rows, group, row_count).join(setting.auctions, group, "left")
     screened = beside.withColumn("reason", setting.refusal)
     opened = screened.select(
         *rows.columns,

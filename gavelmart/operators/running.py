@@ -85,7 +85,8 @@ def with_earlier(
 
     keys = [] if key is None else [key]
     segment = [*keys, "_segment"]
-    segmented = skew.with_segments(rows, order, sized_by, hot)
+    row_count = sized_by.count()
+    segmented = skew.with_segments(rows, order, sized_by, hot, row_count)
     place = F.struct(*order) if len(order) > 1 else F.col(order[0])
     # Without a key this window has a single partition, of at most `skew.MAX_SEGMENTS` rows.
     before = earlier_rows(keys, ["_segment"])
@@ -95,7 +96,8 @@ def with_earlier(
     if hot is not None:
         inherited = inherited.where(hot.mask)
     frame = earlier_rows(segment, order)
-    return segmented.join(inherited, segment, "left").select(
+    by_segment = skew.spread(segmented, segment, row_count)
+    return by_segment.join(inherited, segment, "left").select(
         *rows.columns,
         *(figure.so_far(F.col(f"_{name}"), frame).alias(name) for name, figure in figures.items()),
     )

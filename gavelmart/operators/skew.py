@@ -21,6 +21,8 @@ from gavelmart.sources.scratch import materialize
 
 HOT_KEY_SETTING = "spark.gavelmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.gavelmart.taskRows"
+DEFAULT_TASK_ROWS = 250_000
 
 # This bounds the hot keys, the cut points in a plan and the summary rows of one key.
 MAX_SEGMENTS = 2**17
@@ -66,6 +68,19 @@ def lookup(
     return routed(rows).join(routed(table), ["_route", *keys], how).drop("_route")
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about `row_count` rows by `keys`, in tasks of about `spark.gavelmart.taskRows`.
+
+    Spark has a fixed number of partitions and merges them by their compressed size, which says
+    little about a task that sorts its rows many times over. Here more rows make more tasks instead.
+    """
+    spark = rows.sparkSession
+    tasks = _task_count(spark, row_count)
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def may_be_hot(rows: DataFrame) -> bool:
     """Whether the files behind `rows` are large enough to be worth searching for a hot key."""
     return input_bytes(rows) >= _hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
@@ -88,7 +103,8 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
         .groupBy(column)
         .agg((F.count("*") / fraction).alias("size"))
     )
-    fair_share = sizes.agg(F.sum("size") / _most_segments(spark)).scalar()
+    segment_rows = F.least(F.sum("size") / _most_segments(spark), F.lit(_task_rows(spark)))
+    fair_share = sizes.agg(F.greatest(segment_rows, F.sum("size") / MAX_SEGMENTS)).scalar()
     hot = sizes.where(F.col("size") > F.greatest(F.lit(floor), fair_share)).collect()
     if not hot:
         return None
@@ -97,16 +113,21 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys | None:
 
 
 def with_segments(
-    rows: DataFrame, order: Sequence[str], sized_by: DataFrame, hot: HotKeys | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    sized_by: DataFrame,
+    hot: HotKeys | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a `_segment` that never falls as `order` rises, and cuts the rows into small parts.
 
     Given `hot` keys, only their rows are cut, and all others are in segment 0. An order that starts
     with a number or a time, which should seldom repeat, is cut at values found in `sized_by`. That
-    costs no shuffle. Any other order is range-partitioned once.
+    costs no shuffle. Any other order is range-partitioned once. A known `row_count` of `sized_by`
+    spares counting it.
     """
     if hot is None:
-        row_count, is_cut = sized_by.count(), F.lit(True)
+        row_count, is_cut = sized_by.count() if row_count is None else row_count, F.lit(True)
     else:
         row_count, is_cut = hot.rows, hot.mask
         order = [name for name in order if name != hot.column]
@@ -157,8 +178,16 @@ def _hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    return min(math.ceil(rows / _task_rows(spark)), MAX_SEGMENTS)
+
+
 def _most_segments(spark: SparkSession) -> int:
-    """Several segments for each task of a shuffle; more would gain nothing."""
+    """Several segments for each task of a shuffle; more gain nothing while each fits a task."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(8 * max(partitions, spark.sparkContext.defaultParallelism), MAX_SEGMENTS)
 
@@ -166,4 +195,4 @@ def _most_segments(spark: SparkSession) -> int:
 def _segment_count(spark: SparkSession, rows: int) -> int:
     """Segments are hashed to tasks, which evens out only if each core gets several."""
     wanted = max(math.ceil(rows / _hot_key_rows(spark)), 4 * spark.sparkContext.defaultParallelism)
-    return min(wanted, _most_segments(spark))
+    return max(min(wanted, _most_segments(spark)), _task_count(spark, rows))
