@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.records import DIALECTS
+from gavelmart.session import temporary_settings
 from gavelmart.sources.files import Folder, arrow_storage, input_bytes
 from gavelmart.sources.scratch import working_folder
 
+# With a file open for each delivery, a task needn't hold and sort all of its rows first.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def unpack_documents(documents: DataFrame, folder: str, subfolder: Column | None = None) -> str:
     """Write each `body` to a file of its own from the executors, and return `folder`.
@@ -73,7 +77,8 @@ class Replay:
 
     def add_table(self, feed: str, rows: DataFrame) -> str:
         """Hold back rows by their column `delivery`, and return the path for a stream to watch."""
-        rows.write.partitionBy("delivery").parquet(f"{self._root.uri}/held/{feed}")
+        with temporary_settings(rows.sparkSession, _OPEN_FILES):
+            rows.write.partitionBy("delivery").parquet(f"{self._root.uri}/held/{feed}")
         return self._open(feed)
 
     def add_documents(self, feed: str, documents: DataFrame) -> str:

@@ -7,7 +7,10 @@ import pytest
 from gavelmart import schemas
 from gavelmart.plans.bidding import admission, clock
 from gavelmart.session import temporary_settings
+from gavelmart.sources.replay import Replay
 from gavelmart.sources.scratch import materialize
+from gavelmart.streaming import admission as live
+from gavelmart.streaming.runner import watch_table
 from tests.costs import stages_run
 from tests.support import table
 
@@ -70,3 +73,23 @@ def test_the_clock_and_the_rounds_get_more_tasks(spark, small_tasks, attempts, t
     with stages_run(spark) as stages:
         assert admission.decide(attempts, ticks, stored, rules).count() == ROWS
     assert_small_tasks(stages)
+
+
+def stream_of(rows, tmp_path):
+    path = str(tmp_path / "feed")
+    rows.coalesce(1).write.mode("append").parquet(path)
+    return watch_table(rows.sparkSession, path, rows.schema)
+
+
+def test_a_large_batch_of_attempts_gets_more_tasks(
+    spark, small_tasks, attempts, stored, tmp_path, folder
+):
+    with stages_run(spark) as stages:
+        live.admit_bids(stream_of(attempts, tmp_path), stored, folder).awaitTermination()
+    assert_small_tasks(stages)
+
+
+def test_deliveries_are_held_back_without_a_sort(spark, attempts):
+    with stages_run(spark) as stages:
+        Replay(spark).add_table("feed", attempts.selectExpr("*", "seq % 3 AS delivery"))
+    assert [(stage.written, stage.memory) for stage in stages] == [(ROWS, 0)]
