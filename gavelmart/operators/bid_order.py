@@ -80,9 +80,10 @@ def decide_in_order(
         stored_bids.where(~hot.mask).withColumn("_segment", F.lit(0)),
     )
     by_segment = replace(setting, auctions=skew.in_every_segment(setting.auctions, hot))
-    walked = materialize(_first_walk(rows, _SEGMENT, order, by_segment, row_count))
+    walked = _first_walk(rows, _SEGMENT, order, by_segment, row_count)
     is_guess = hot.mask & F.col("_undecided")
-    corrected = _correct(walked.where(is_guess), stored_bids.where(hot.mask), order, setting)
+    guessed = materialize(walked.where(is_guess))
+    corrected = _correct(guessed, stored_bids.where(hot.mask), order, setting)
     return walked.where(~is_guess).unionByName(corrected).drop("_segment", "_undecided")
 
 

@@ -3,8 +3,10 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from gavelmart import schemas
+from gavelmart.operators.skew import HOT_KEY_SETTING
 from gavelmart.plans.bidding import admission, clock
 from gavelmart.session import temporary_settings
 from gavelmart.sources.replay import Replay
@@ -93,3 +95,12 @@ def test_deliveries_are_held_back_without_a_sort(spark, attempts):
     with stages_run(spark) as stages:
         Replay(spark).add_table("feed", attempts.selectExpr("*", "seq % 3 AS delivery"))
     assert [(stage.written, stage.memory) for stage in stages] == [(ROWS, 0)]
+
+
+def test_beside_a_hot_auction_the_others_are_written_once(spark, small_tasks, attempts, stored):
+    skewed = attempts.withColumn("item_id", F.expr("if(item_id < 30, 0, item_id)"))
+    rules = admission.Rules.without(["clock_match", "min_amount", "no_self_bid"])
+    with temporary_settings(spark, {HOT_KEY_SETTING: "100"}), stages_run(spark) as stages:
+        assert admission.decide(skewed, None, stored, rules).count() == ROWS
+    assert_small_tasks(stages)
+    assert sum(stage.written >= ROWS for stage in stages) == 1
