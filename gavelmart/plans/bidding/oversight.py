@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gavelmart.operators.skew import spread
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables, decide
 
 
@@ -28,10 +29,12 @@ def rule_change_impact(
 
     Both runs are complete, so this includes the bids that a newly accepted one would outbid.
     """
+    row_count = attempts.count()
 
     def verdicts(rules: Rules, name: str) -> DataFrame:
         decided = decide(attempts, ticks, stored, rules)
-        return decided.select("seq", F.coalesce("reason", F.lit("accepted")).alias(name))
+        verdict = F.coalesce("reason", F.lit("accepted")).alias(name)
+        return spread(decided.select("seq", verdict), ["seq"], row_count)
 
     return (
         verdicts(current, "verdict")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gavelmart import schemas
 from gavelmart.operators.skew import HOT_KEY_SETTING
 from gavelmart.plans.bidding import admission, clock
+from gavelmart.plans.bidding.oversight import rule_change_impact
 from gavelmart.session import temporary_settings
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.scratch import materialize
@@ -104,3 +105,10 @@ def test_beside_a_hot_auction_the_others_are_written_once(spark, small_tasks, at
         assert admission.decide(skewed, None, stored, rules).count() == ROWS
     assert_small_tasks(stages)
     assert sum(stage.written >= ROWS for stage in stages) == 1
+
+
+def test_two_sets_of_verdicts_meet_in_small_tasks(spark, small_tasks, attempts, ticks, stored):
+    proposed = admission.Rules.without(["buy_price_closes"])
+    with stages_run(spark) as stages:
+        assert rule_change_impact(attempts, ticks, stored, proposed).collect() == []
+    assert_small_tasks(stages)
