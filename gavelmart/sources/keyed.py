@@ -9,7 +9,7 @@ setting `spark.gavelmart.keyRangeBytes` are cut anew.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -84,6 +84,22 @@ class KeyedTable:
             self._write(change, kept.unionByName(rows), ends, replacing)
         return rows
 
+    def revise(
+        self, change: Change, cause: DataFrame, revised: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the stored rows `near` those of `cause` by what `revised` makes of them.
+
+        Unlike `upsert`, this writes no row twice. The table must exist, and any new row must have
+        the first key column of some row in `cause`, whose size stands for that of the new rows.
+        """
+        tables, ends = change.before, self._ends(change.before)
+        if touched := self._touched(cause, ends):
+            replacing = touched if len(ends) > 1 else None
+            stored = tables.read(self.name, key_ranges=replacing)
+            keys = stored.select(self.key[0]).union(cause.select(self.key[0]))
+            rows = revised(stored).select(stored.columns)
+            self._write(change, rows, self._cut_anew(keys, ends, touched), replacing)
+
     def _ends(self, tables: Warehouse) -> list[int]:
         return sorted({*tables.key_ranges(self.name, self.key), _TOP})
 

@@ -1,19 +1,20 @@
 """Each user's sessions of bidding, corrected whenever a late bid bridges two of them.
 
-Spark's `session_window` can't emit updates and brings all of a user's rows into one task. Here
-attempts are first reduced to slots as long as the gap, since one slot can't hold two sessions. A
-user then has at most one row for each slot of the calendar, however much they bid.
+Spark's `session_window` can't emit updates and brings all of a user's rows into one task. Here one
+shuffle by user both finds the sessions and counts their items. The attempts of a hot user are first
+reduced to slots as long as the gap, since one slot can't hold two sessions. Such a user then has at
+most one row for each slot of the calendar, however much they bid.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
 
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.functions.times import slot_number
-from gavelmart.operators.skew import lookup
-from gavelmart.schemas import COUNT, TEXT, TIME, struct_of
+from gavelmart.operators.keys import narrowed_to
+from gavelmart.operators.skew import find_hot_keys, lookup, spread
+from gavelmart.schemas import COUNT, ID, TEXT, TIME, struct_of
 from gavelmart.sources.keyed import KeyedTable
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Change, Warehouse
@@ -25,8 +26,7 @@ SESSIONS = struct_of(
 
 # No two sessions of a user end in one slot.
 _SESSIONS = KeyedTable("sessions", ["user_id", "end_slot"])
-_SLOT_ITEMS = KeyedTable("slot_items", ["user_id", "slot", "item_id"])
-_STORED = StructType([*SESSIONS, StructField("end_slot", COUNT)])
+_VISITS = struct_of(user_id=TEXT, bid_time=TIME, item_id=ID)
 
 
 def bidder_sessions(
@@ -34,40 +34,85 @@ def bidder_sessions(
 ) -> StreamingQuery:
     """Keep `sessions`: each user's runs of attempts without a pause longer than the gap.
 
-    A batch looks only at its users' stored sessions that are recent enough to meet it.
-    `slot_items` lets the different items of a changed session be counted anew.
+    Each attempt is appended to `visits`, in files sorted by user. A batch works out the sessions of
+    its own users anew from there, and leaves those of all others as they are.
     """
-    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-
-    def slot_of(time: str) -> Column:
-        return slot_number(F.col(time), gap_minutes)
 
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
-        timed = batch.where(all_present("user_id", "bid_time"))
-        timed = timed.withColumn("slot", slot_of("bid_time"))
-        new_items = _SLOT_ITEMS.upsert(change, timed.select(*_SLOT_ITEMS.key).dropna().distinct())
-        slots = timed.groupBy("user_id", "slot").agg(*_span("bid_time", "bid_time", F.count("*")))
-        reach = timed.groupBy("user_id").agg((F.min("slot") - 1).alias("end_slot"))
-        nearby = _SESSIONS.near(tables, timed, _STORED)
-        stored = lookup(nearby, reach.toDF("user_id", "reach"), "user_id")
-        changed = materialize(_changed_sessions(slots, stored.where("end_slot >= reach"), gap))
-
-        covered = F.explode(F.sequence(slot_of("session_start"), slot_of("session_end")))
-        by_slot = changed.withColumn("slot", covered)
-        items = _SLOT_ITEMS.near(tables, changed, new_items.schema).unionByName(new_items)
-        counted = (
-            lookup(items, by_slot, ["user_id", "slot"])
-            .unionByName(changed, allowMissingColumns=True)
-            .groupBy(*SESSIONS.names[:-1])
-            .agg(F.count_distinct("item_id").alias("item_count"))
-            .withColumn("end_slot", slot_of("session_end"))
+        if _SESSIONS.name in tables and "visits" not in tables:
+            raise RuntimeError("these sessions have no visits; replay the input into a new folder")
+        timed = batch.where(all_present("user_id", "bid_time")).select(_VISITS.names)
+        change.append("visits", timed, by=["user_id", "bid_time"])
+        new = change.written("visits")
+        earlier = narrowed_to(tables.read("visits", new.schema), new, "user_id")
+        visits = new.withColumn("is_new", F.lit(True)).unionByName(
+            earlier.withColumn("is_new", F.lit(False))
         )
-        superseded = changed.select("user_id", F.explode("absorbs").alias("end_slot"))
-        _SESSIONS.upsert(change, counted, removing=superseded)
+        end_slot = slot_number(F.col("session_end"), gap_minutes)
+        current = _sessions(visits, gap_minutes).withColumn("end_slot", end_slot)
+
+        def revised(stored: DataFrame) -> DataFrame:
+            users = new.select("user_id").distinct()
+            return lookup(stored, users, "user_id", "left_anti").unionByName(current)
+
+        if _SESSIONS.name in tables:
+            _SESSIONS.revise(change, new, revised)
+        else:
+            _SESSIONS.upsert(change, current)
 
     return start_stream(attempts, output_dir, step, every)
 
 
+def _sessions(visits: DataFrame, gap_minutes: int) -> DataFrame:
+    """All sessions of the users who have a visit that `is_new`."""
+    hot, row_count = find_hot_keys(visits, "user_id"), visits.count()
+    if hot is None:
+        return _sessions_by_user(visits, gap_minutes, row_count)
+    ordinary = _sessions_by_user(visits.where(~hot.mask), gap_minutes, row_count)
+    return ordinary.unionByName(_sessions_by_slot(visits.where(hot.mask), gap_minutes))
+
+
+def _sessions_by_user(visits: DataFrame, gap_minutes: int, row_count: int) -> DataFrame:
+    by_user = spread(visits, ["user_id"], row_count)
+    return (
+        _numbered(by_user, "bid_time", "bid_time", gap_minutes)
+        .groupBy("user_id", "session")
+        .agg(*_span("bid_time", "bid_time", F.count("*")), _item_count())
+        .drop("session")
+    )
+
+
+def _sessions_by_slot(visits: DataFrame, gap_minutes: int) -> DataFrame:
+    def slot_of(time: str) -> Column:
+        return slot_number(F.col(time), gap_minutes)
+
+    visits = visits.withColumn("slot", slot_of("bid_time"))
+    slots = visits.groupBy("user_id", "slot").agg(
+        *_span("bid_time", "bid_time", F.count("*")), F.max("is_new").alias("is_new")
+    )
+    by_slot = materialize(
+        _numbered(slots, "session_start", "session_end", gap_minutes)
+        .groupBy("user_id", "session")
+        .agg(*_span("session_start", "session_end", F.sum("attempts")))
+        .withColumn("slot", F.explode(F.sequence(slot_of("session_start"), slot_of("session_end"))))
+    )
+    placed = lookup(visits, by_slot, ["user_id", "slot"])
+    return placed.groupBy(*SESSIONS.names[:-1]).agg(_item_count())
+
+
+def _numbered(spans: DataFrame, start: str, end: str, gap_minutes: int) -> DataFrame:
+    """The spans of users with a new one, each with the number of its `session`."""
+    in_order = Window.partitionBy("user_id").orderBy(start)
+    of_user = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    reach = F.lag(end).over(in_order) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    opens = certainly(F.col(start) > reach).cast("int")
+    return (
+        spans.withColumns({"opens": opens, "is_active": F.max("is_new").over(of_user)})
+        .where("is_active")
+        .withColumn("session", F.sum("opens").over(in_order))
+    )
+
+
 def _span(start: str, end: str, attempts: Column) -> list[Column]:
     return [
         F.min(start).alias("session_start"),
@@ -76,20 +121,5 @@ def _span(start: str, end: str, attempts: Column) -> list[Column]:
     ]
 
 
-def _changed_sessions(slots: DataFrame, stored: DataFrame, gap: Column) -> DataFrame:
-    """The sessions that hold a new slot, each with the last slots of those it `absorbs`."""
-    in_order = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        slots.unionByName(stored, allowMissingColumns=True)
-        .withColumn("opens", certainly(F.col("session_start") > reached + gap).cast("int"))
-        .withColumn("session", F.sum("opens").over(in_order))
-        .groupBy("user_id", "session")
-        .agg(
-            *_span("session_start", "session_end", F.sum("attempts")),
-            F.collect_list("end_slot").alias("absorbs"),
-            F.count("slot").alias("new_slots"),
-        )
-        .where(F.col("new_slots") > 0)
-        .drop("session", "new_slots")
-    )
+def _item_count() -> Column:
+    return F.count_distinct("item_id").alias("item_count")

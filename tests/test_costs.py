@@ -12,10 +12,12 @@ from gavelmart.plans.bidding.oversight import rule_change_impact
 from gavelmart.session import temporary_settings
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.scratch import materialize
+from gavelmart.sources.warehouse import Warehouse
 from gavelmart.streaming import admission as live
 from gavelmart.streaming.runner import watch_table
+from gavelmart.streaming.sessions import SESSIONS, bidder_sessions
 from tests.costs import stages_run
-from tests.support import table
+from tests.support import assert_same_rows, table
 
 ROWS, TASK_ROWS, AUCTIONS, USERS = 3000, 100, 150, 20
 START = clock.CLOCK_START
@@ -112,3 +114,28 @@ def test_two_sets_of_verdicts_meet_in_small_tasks(spark, small_tasks, attempts,
     with stages_run(spark) as stages:
         assert rule_change_impact(attempts, ticks, stored, proposed).collect() == []
     assert_small_tasks(stages)
+
+
+def keep_sessions(attempts, tmp_path, folder):
+    """Late attempts bridge the sessions of a first batch, for all users but one."""
+    is_late = "hour(bid_time) % 2 = 1 AND user_id != 'u3'"
+    with stages_run(attempts.sparkSession) as stages:
+        for batch in (attempts.where(f"NOT ({is_late})"), attempts.where(is_late)):
+            bidder_sessions(stream_of(batch, tmp_path), folder, 60).awaitTermination()
+    expected = attempts.groupBy("user_id").agg(
+        F.min("bid_time"), F.max("bid_time"), F.count("*"), F.count_distinct("item_id")
+    )
+    kept = Warehouse(attempts.sparkSession, folder).read("sessions")
+    assert_same_rows(kept.select(SESSIONS.names), expected)
+    return stages
+
+
+def test_a_batch_shuffles_its_users_attempts_once(large, attempts, tmp_path, folder):
+    assert sum(stage.shuffled for stage in keep_sessions(attempts, tmp_path, folder)) < 2 * ROWS
+
+
+def test_a_hot_users_sessions_are_bridged_too(spark, attempts, tmp_path, folder):
+    user = F.expr("CASE WHEN item_id < 40 THEN 'u0' WHEN item_id < 80 THEN 'u3' ELSE user_id END")
+    skewed = attempts.withColumns({"user_id": user, "item_id": F.expr("nullif(item_id, 7)")})
+    with temporary_settings(spark, {HOT_KEY_SETTING: "100"}):
+        keep_sessions(skewed, tmp_path, folder)
