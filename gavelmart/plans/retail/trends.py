@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavelmart.functions.numbers import ratio
-from gavelmart.operators.skew import find_hot_keys
+from gavelmart.operators.skew import find_hot_keys, spread
 from gavelmart.plans.retail.calendar import with_holiday_flag
 from gavelmart.schemas import MONEY_TOTAL
 
@@ -31,9 +31,9 @@ def running_store_sales(sales: DataFrame) -> DataFrame:
     # One shuffle by store serves the totals and both windows. Only a hot store's rows must be
     # summed before it, in a shuffle of their own.
     if find_hot_keys(sales, "store") is None:
-        weeks = week_totals(sales.repartition("store"))
+        weeks = week_totals(spread(sales, ["store"], sales.count()))
     else:
-        weeks = week_totals(sales).repartition("store")
+        weeks = spread(week_totals(sales), ["store"], sales.count())
     return weeks.withColumn("day", F.unix_date("weekdate")).select(
         "store",
         "dept",

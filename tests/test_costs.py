@@ -9,6 +9,7 @@ from gavelmart import schemas
 from gavelmart.operators.skew import HOT_KEY_SETTING
 from gavelmart.plans.bidding import admission, clock
 from gavelmart.plans.bidding.oversight import rule_change_impact
+from gavelmart.plans.retail.trends import running_store_sales
 from gavelmart.session import temporary_settings
 from gavelmart.sources.replay import Replay
 from gavelmart.sources.scratch import materialize
@@ -139,3 +140,10 @@ def test_a_hot_users_sessions_are_bridged_too(spark, attempts, tmp_path, folder)
     skewed = attempts.withColumns({"user_id": user, "item_id": F.expr("nullif(item_id, 7)")})
     with temporary_settings(spark, {HOT_KEY_SETTING: "100"}):
         keep_sessions(skewed, tmp_path, folder)
+
+
+def test_more_stores_get_more_tasks(spark, small_tasks):
+    rows = ((n % 100, 1, START.date() + timedelta(weeks=n // 100), n) for n in range(ROWS))
+    with stages_run(spark) as stages:
+        assert len(running_store_sales(table(spark, schemas.WEEKLY_SALES, rows)).collect()) == ROWS
+    assert_small_tasks(stages)
