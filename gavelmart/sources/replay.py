@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavelmart.functions.records import DIALECTS
-from gavelmart.session import temporary_settings
+from gavelmart.session import SMALL_BATCHES, temporary_settings
 from gavelmart.sources.files import Folder, arrow_storage, input_bytes
 from gavelmart.sources.scratch import working_folder
 
@@ -46,7 +46,9 @@ def unpack_documents(documents: DataFrame, folder: str, subfolder: Column | None
     # Creating files is slow, and Spark would read a small archive in very few tasks.
     if input_bytes(documents) < cores * 2**24:
         files = files.repartition(cores, "file_name")
-    files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
+    # A batch is copied several times before its first file is written, and documents are large.
+    with temporary_settings(documents.sparkSession, SMALL_BATCHES):
+        files.mapInArrow(write_files, "file_name string").write.format("noop").mode("append").save()
     return folder
 
 

@@ -11,7 +11,7 @@ from gavelmart.plans.bidding import admission, clock
 from gavelmart.plans.bidding.oversight import rule_change_impact
 from gavelmart.plans.retail.trends import running_store_sales
 from gavelmart.session import temporary_settings
-from gavelmart.sources.replay import Replay
+from gavelmart.sources.replay import Replay, unpack_documents
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
 from gavelmart.streaming import admission as live
@@ -147,3 +147,20 @@ def test_more_stores_get_more_tasks(spark, small_tasks):
     with stages_run(spark) as stages:
         assert len(running_store_sales(table(spark, schemas.WEEKLY_SALES, rows)).collect()) == ROWS
     assert_small_tasks(stages)
+
+
+def test_documents_reach_their_writers_in_small_batches(spark, tmp_path, monkeypatch):
+    frame, count = type(spark.range(0)), 24
+    map_in_arrow = frame.mapInArrow
+
+    def watched(rows, function, schema):
+        def small(batch):
+            assert batch.nbytes < 2**23
+            return batch
+
+        return map_in_arrow(rows.coalesce(1), lambda each: function(map(small, each)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    files = spark.range(count).selectExpr("string(id) AS file_name", "repeat('x', 1 << 19) AS body")
+    unpack_documents(files, str(tmp_path))
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [2**19] * count
