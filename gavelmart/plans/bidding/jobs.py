@@ -10,9 +10,9 @@ from gavelmart.operators.skew import cut_points, lookup
 from gavelmart.plans.bidding import admission, progress
 from gavelmart.plans.bidding.admission import ALL_RULES, Rules, StoredTables
 from gavelmart.plans.bidding.clock import final_clock, with_ticks
-from gavelmart.schemas import AUCTION_BIDS, AUCTIONS, CLOCK_TICKS
+from gavelmart.schemas import AUCTION_BIDS, CLOCK_TICKS
 from gavelmart.sources.keyed import KeyedTable
-from gavelmart.sources.scratch import short_lived_folders
+from gavelmart.sources.scratch import materialize, short_lived_folders
 from gavelmart.sources.tables import one_row
 from gavelmart.sources.warehouse import Change, Warehouse
 
@@ -89,10 +89,9 @@ def write_delivery(
     decided = admission.decide(attempts, ticks, stored, rules).select("*", delivery)
     change.append("accepted_bids", decided, quarantine="refused_attempts")
     accepted = change.written("accepted_bids")
-    listed = _AUCTIONS.near(database, accepted, AUCTIONS).drop("currently", "number_of_bids")
-    changed = listed.join(admission.standings(accepted), "item_id")
     change.append("auction_bids", accepted.select(AUCTION_BIDS.names), by=["item_id"])
-    _AUCTIONS.upsert(change, changed.select(AUCTIONS.names))
+    standings = materialize(admission.standings(accepted))
+    _AUCTIONS.revise(change, standings, lambda auctions: _moved(auctions, standings))
 
 
 def apply_in_deliveries(
@@ -183,3 +182,12 @@ def roll_in_bids(auctions: DataFrame, bids: DataFrame) -> DataFrame:
         }
     )
     return updated.drop("last_amount")
+
+
+def _moved(auctions: DataFrame, standings: DataFrame) -> DataFrame:
+    """All `auctions`, with the price and count of their `standings` if they have any."""
+    figures, new = ("currently", "number_of_bids"), F.col("_standing")
+    packed = standings.select("item_id", F.struct(*figures).alias("_standing"))
+    return auctions.join(packed, "item_id", "left").withColumns(
+        {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in figures}
+    )

@@ -12,6 +12,7 @@ from gavelmart.plans.bidding import admission, jobs, progress
 from gavelmart.plans.bidding.admission import Rules, StoredTables
 from gavelmart.schemas import AUCTION_BIDS, BID_ATTEMPTS, ID, INT, MONEY, TEXT, TIME, struct_of
 from gavelmart.sources.keyed import KeyedTable
+from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Change, Warehouse
 from gavelmart.streaming.runner import start_stream
 
@@ -67,7 +68,10 @@ def apply_feed(
 
     def step(batch: DataFrame, database: Warehouse, change: Change) -> None:
         is_tick = F.col("is_tick")
-        attempts, ticks = jobs.unapplied(database, batch.where(~is_tick), batch.where(is_tick))
+        # Every look at a batch reads all of its rows and columns, and a delivery takes many.
+        attempts = materialize(batch.where(~is_tick).select(BID_ATTEMPTS.names))
+        ticks = materialize(batch.where(is_tick).select("seq", "tick_time"))
+        attempts, ticks = jobs.unapplied(database, attempts, ticks)
         jobs.write_delivery(database, change, attempts, ticks, rules)
 
     return start_stream(feed, output_dir, step, every)

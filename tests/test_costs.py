@@ -164,3 +164,19 @@ def test_documents_reach_their_writers_in_small_batches(spark, tmp_path, monkeyp
     files = spark.range(count).selectExpr("string(id) AS file_name", "repeat('x', 1 << 19) AS body")
     unpack_documents(files, str(tmp_path))
     assert [path.stat().st_size for path in tmp_path.iterdir()] == [2**19] * count
+
+
+def test_a_feed_moves_the_stored_auctions_twice(
+    spark, large, attempts, ticks, stored, tmp_path, folder
+):
+    """Once to meet their new prices, and once into their files."""
+    count = 2 * ROWS
+    auctions = stored.auctions.limit(1).withColumn(
+        "item_id", F.explode(F.expr(f"sequence(0L, {count - 1})"))
+    )
+    admission.StoredTables(auctions, stored.users, stored.bids).copy_to(folder)
+    feed = stream_of(clock.with_ticks(attempts, ticks), tmp_path)
+    with stages_run(spark) as stages:
+        live.apply_feed(feed, folder).awaitTermination()
+    judged = next(at for at, stage in enumerate(stages) if stage.received >= count + ROWS)
+    assert sum(stage.shuffled >= count - AUCTIONS for stage in stages[judged:]) == 2
