@@ -180,3 +180,15 @@ def test_a_feed_moves_the_stored_auctions_twice(
         live.apply_feed(feed, folder).awaitTermination()
     judged = next(at for at, stage in enumerate(stages) if stage.received >= count + ROWS)
     assert sum(stage.shuffled >= count - AUCTIONS for stage in stages[judged:]) == 2
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [(1, 2), (0, 3)])
+def test_attempts_are_shuffled_by_user_only_if_many_users_are_unknown(
+    spark, large, attempts, ticks, stored, monkeypatch, broadcast_limit, shuffles
+):
+    monkeypatch.setattr(admission, "_MAX_BROADCAST_STRANGERS", broadcast_limit, raising=False)
+    with stages_run(spark) as stages:
+        decided = admission.decide(attempts, ticks, stored)
+    assert sum(stage.shuffled >= ROWS for stage in stages) == shuffles
+    expected = attempts.where(F.col("user_id") == f"u{USERS}").select("seq", F.lit("unknown_user"))
+    assert_same_rows(decided.select("seq", "reason").dropna(), expected)
