@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavelmart.functions.nulls import all_present, first_true
+from gavelmart.functions.nulls import all_present, certainly, first_true
 from gavelmart.operators import running
 from gavelmart.operators.bid_order import Setting, decide_in_order
 from gavelmart.operators.bid_rules import BID_KEYS, PriceRules, is_closed, is_too_low
@@ -162,13 +162,19 @@ def first_refusals(
     """The `failed_seq` and `reason` of the first attempt that `decide` refuses, for each `item_id`.
 
     Up to that attempt all were accepted. So each can be judged as if all before it were, which
-    takes only the last amount, a count and the first use of each key.
+    takes only the last amount, a count and the first use of each key. An attempt that comes after
+    one which the stored rows alone refuse can't be the first, and needs none of those.
     """
     attempts = attempts.select(BID_ATTEMPTS.names).where(all_present("item_id"))
     stored = stored.concerning(attempts)
     earlier = {"last": running.latest(F.col("amount")), "before": running.total(F.lit(1))}
     checked = _check_user_and_clock(attempts, ticks, stored, rules)
-    ordered = running.with_earlier(checked, "item_id", ["seq"], earlier, sized_by=attempts)
+    auctions = stored.auctions.withColumn("listed", F.lit(True))
+    by_auction = lookup(checked, auctions, "item_id", "left").groupBy("item_id")
+    bounds = by_auction.agg(F.min(F.when(_refusal(rules).isNotNull(), F.col("seq"))).alias("bound"))
+    bounded = lookup(checked, bounds, "item_id", "left").where(~certainly(F.expr("seq > bound")))
+    leading = materialize(bounded.select(checked.columns))
+    ordered = running.with_earlier(leading, "item_id", ["seq"], earlier)
 
     price = F.coalesce("last", "currently") if rules.set_price else F.col("currently")
     count = F.col("number_of_bids") + F.col("before") * int(rules.count_bids)
@@ -176,10 +182,10 @@ def first_refusals(
         "closed": is_closed(price, count) & rules.buy_price_closes,
         "too_low": is_too_low(price, count) & rules.min_amount,
     }
-    beside = lookup(ordered, stored.auctions.withColumn("listed", F.lit(True)), "item_id", "left")
+    beside = lookup(ordered, auctions, "item_id", "left")
     findings = [beside.withColumn("reason", F.coalesce(_refusal(rules), first_true(on_price)))]
 
-    claims = attempts.unionByName(stored.bids.select(AUCTION_BIDS.names), allowMissingColumns=True)
+    claims = leading.unionByName(stored.bids.select(AUCTION_BIDS.names), allowMissingColumns=True)
     for reason, key in BID_KEYS.items():
         # A stored bid has no seq, and so comes first.
         marked = mark_first(claims, ["item_id", *key], F.struct("seq"))

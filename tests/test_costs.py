@@ -192,3 +192,12 @@ def test_attempts_are_shuffled_by_user_only_if_many_users_are_unknown(
     assert sum(stage.shuffled >= ROWS for stage in stages) == shuffles
     expected = attempts.where(F.col("user_id") == f"u{USERS}").select("seq", F.lit("unknown_user"))
     assert_same_rows(decided.select("seq", "reason").dropna(), expected)
+
+
+def test_attempts_after_a_sure_refusal_are_not_compared(spark, large, attempts, ticks, stored):
+    user = F.expr("if(hour(bid_time) = 1, 'nobody', 'u1')")
+    with stages_run(spark) as stages:
+        refusals = admission.first_refusals(attempts.withColumn("user_id", user), ticks, stored)
+        expected = ((n, 2 * (AUCTIONS + n) + 1, "unknown_user") for n in range(AUCTIONS))
+        assert_same_rows(refusals, expected)
+    assert sum(stage.shuffled >= ROWS for stage in stages) == 2
