@@ -81,6 +81,16 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in the small tasks of `spread`. A hot key's rows are cut by `order`."""
+    hot, row_count = find_hot_keys(rows, key), rows.count()
+    if hot is None:
+        return spread(rows, [key], row_count).join(table, key)
+    segment = [key, "_segment"]
+    by_segment = spread(with_segments(rows, order, rows, hot), segment, row_count)
+    return by_segment.join(in_every_segment(table, hot), segment).drop("_segment")
+
+
 def may_be_hot(rows: DataFrame) -> bool:
     """Whether the files behind `rows` are large enough to be worth searching for a hot key."""
     return input_bytes(rows) >= _hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gavelmart.functions.nulls import all_present, certainly
 from gavelmart.functions.times import slot_number, slot_start
 from gavelmart.operators.keys import narrowed_to
-from gavelmart.operators.skew import lookup
+from gavelmart.operators.skew import spread_lookup
 from gavelmart.plans.bidding import guards
 from gavelmart.schemas import BID_ATTEMPTS, COUNT, ID, MONEY, TEXT, TIME, struct_of
 from gavelmart.sources.keyed import KeyedTable
@@ -40,7 +40,7 @@ def leading_bids(
     def step(batch: DataFrame, tables: Warehouse, change: Change) -> None:
         complete = batch.where(all_present(*BID_ATTEMPTS.names))
         partials = (
-            lookup(complete, narrowed_to(auctions, batch, "item_id"), "item_id")
+            spread_lookup(complete, narrowed_to(auctions, batch, "item_id"), "item_id", ["seq"])
             .where(~excluded)
             .withColumnsRenamed(as_leader)
             .groupBy("item_id")

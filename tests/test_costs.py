@@ -15,6 +15,7 @@ from gavelmart.sources.replay import Replay, unpack_documents
 from gavelmart.sources.scratch import materialize
 from gavelmart.sources.warehouse import Warehouse
 from gavelmart.streaming import admission as live
+from gavelmart.streaming.activity import leading_bids
 from gavelmart.streaming.runner import watch_table
 from gavelmart.streaming.sessions import SESSIONS, bidder_sessions
 from tests.costs import stages_run
@@ -201,3 +202,17 @@ def test_attempts_after_a_sure_refusal_are_not_compared(spark, large, attempts,
         expected = ((n, 2 * (AUCTIONS + n) + 1, "unknown_user") for n in range(AUCTIONS))
         assert_same_rows(refusals, expected)
     assert sum(stage.shuffled >= ROWS for stage in stages) == 2
+
+
+@pytest.mark.parametrize("item", ["item_id", "if(item_id < 50, 0, item_id)"])
+def test_a_large_batch_of_offers_gets_more_tasks(
+    spark, small_tasks, attempts, stored, tmp_path, folder, item
+):
+    offers = attempts.withColumn("item_id", F.expr(item))
+    with temporary_settings(spark, {HOT_KEY_SETTING: "100"}), stages_run(spark) as stages:
+        leading_bids(stream_of(offers, tmp_path), stored.auctions, folder).awaitTermination()
+    assert_small_tasks(stages)
+    expected = offers.groupBy("item_id").agg(
+        F.count("*"), F.max("amount"), F.max_by("user_id", "amount"), F.max_by("seq", "amount")
+    )
+    assert_same_rows(Warehouse(spark, folder).read("leading_bids"), expected)
