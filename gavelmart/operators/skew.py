@@ -81,14 +81,19 @@ def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
-def spread_lookup(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """An inner `lookup` in the small tasks of `spread`. A hot key's rows are cut by `order`."""
-    hot, row_count = find_hot_keys(rows, key), rows.count()
-    if hot is None:
-        return spread(rows, [key], row_count).join(table, key)
-    segment = [key, "_segment"]
-    by_segment = spread(with_segments(rows, order, rows, hot), segment, row_count)
-    return by_segment.join(in_every_segment(table, hot), segment).drop("_segment")
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, key: str, order: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left `lookup` in the small tasks of `spread`. A hot key is cut by `order`."""
+    # Hot keys are named by their hash, as a zoneless time doesn't survive a trip through Python.
+    route = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    rows, table = rows.withColumn("_route", route), table.withColumn("_route", route)
+    keys, row_count = [key], rows.count()
+    if hot := find_hot_keys(rows, "_route"):
+        rows, table = with_segments(rows, order, rows, hot), in_every_segment(table, hot)
+        keys.append("_segment")
+    by_key = spread(rows.drop("_route"), keys, row_count)
+    return by_key.join(table.drop("_route"), keys, how).drop("_segment")
 
 
 def may_be_hot(rows: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavelmart.functions.nulls import certainly
 from gavelmart.functions.times import as_instant, time_literal
 from gavelmart.operators import running
-from gavelmart.operators.skew import lookup
+from gavelmart.operators.skew import spread_lookup
 from gavelmart.sources.tables import one_row
 
 # The moment that the stored tables describe, and where the clock of a new database starts.
@@ -93,7 +93,7 @@ def with_punctuality(
         .select(shown, "age", F.col("seq").alias("since"), "until")
     )
     is_missed = certainly(F.expr("seq <= since OR seq > until")) | F.isnull("age")
-    matched = lookup(attempts, spans, "bid_time", "left")
+    matched = spread_lookup(attempts, spans, "bid_time", ["seq"], "left")
     return matched.select(*attempts.columns, (~is_missed).alias("is_punctual"))
 
 
