@@ -80,6 +80,7 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
         texts.select(*KEY, F.posexplode(line_forms(F.col("text"))).alias("line_no", "content"))
         .where(F.col("content") != "")
         .select("*", *digest, F.monotonically_increasing_id().alias("node"))
+        .withColumn("length", F.length("content").cast("long"))
     )
     # Of the lines with one normal form, any one can stand for all in the search.
     repeated = materialize(
@@ -88,14 +89,15 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
         .where(F.col("occurrences") > 1)
     )
     copies = materialize(sieved_lookup(lines, repeated, _DIGEST).select("node", "proxy"))
-    distinct = _without(lines.select("node", "content"), copies.where("node != proxy"))
+    forms = lines.select("node", "content", "length")
+    distinct = _without(forms, copies.where("node != proxy"))
     buckets = _buckets(distinct, likeness, lines.count())
     met = materialize(
         buckets.groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"))
         .join(repeated.select(F.col("proxy").alias("node"), "occurrences"), "node", "left")
     )
-    candidates = sieved_lookup(lines.select("node", "content"), met, ["node"])
+    candidates = sieved_lookup(forms, met, ["node"])
     components = _components(candidates, likeness.min_percent)
 
     by_proxy = lookup(copies, components.toDF("proxy", "component"), "proxy", "left")
@@ -125,7 +127,7 @@ def _without(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def _components(candidates: DataFrame, percent: int) -> DataFrame:
     """A `component` for at least each `node` that links with another one in its `buckets`."""
-    lines = materialize(candidates.withColumn("length", F.length("content").cast("long")))
+    lines = materialize(candidates)
     # The line that the others are variants of tends to occur most and share most, so it is the hub.
     rarity = -F.coalesce("occurrences", F.lit(1)) * F.size("buckets")
     group, traits = F.col("node").alias("group"), F.struct(rarity, "length").alias("traits")
@@ -151,7 +153,8 @@ def _components(candidates: DataFrame, percent: int) -> DataFrame:
 
 def _buckets(forms: DataFrame, likeness: LineLikeness, count: int) -> DataFrame:
     """Each `node` under the `bucket`s in which it meets the lines that it may link with."""
-    length = F.length("content").cast("long")
+    # Counting characters takes a pass over the text, which each use of the length would repeat.
+    length = F.col("length")
     shortest_partner = F.ceil(length * likeness.min_percent / 100)
     if likeness.exhaustive:
         classes = F.sequence(*(F.floor(4 * F.log2(each)) for each in (shortest_partner, length)))
