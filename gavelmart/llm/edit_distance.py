@@ -3,12 +3,13 @@
 Only a band of diagonals of the distance table is computed, a column at a time as two bit vectors
 (Myers, 1999; Hyyrö, 2003). The bands of all pairs lie side by side in one long integer, so that a
 step advances them together. A narrow band is tried first, since near copies stay in step.
+What a pair has in common at both ends is skipped, and it leaves its batch once it is decided.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
+from numpy.lib.stride_tricks import as_strided, sliding_window_view
 
 from gavelmart.llm.batches import code_points, offsets_of, run_starts
 
@@ -16,7 +17,7 @@ from gavelmart.llm.batches import code_points, offsets_of, run_starts
 _FIRST_SLACK, _WIDENING = 160, 8
 _BITS_AT_ONCE, _CHARACTERS_AT_ONCE = 2**15, 2**19
 # Matches are counted in so many bits, and read off before those overflow.
-_COUNTER_BITS = 7
+_COUNTER_BITS = 6
 _TALLY_BITS = 11
 
 
@@ -31,9 +32,12 @@ class Texts:
     def __init__(self, texts: pa.Array):
         codes = code_points(texts)
         self._outside = int(codes.max(initial=0)) + 1
-        self._codes = codes.astype(np.min_scalar_type(self._outside + 1))
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-        self._starts = offsets_of(self.lengths + 1)
+        # The margins let a window reach beyond the first text and the last.
+        margin = 2 * int(self.lengths.max(initial=0)) + 64
+        self._codes = np.zeros(len(codes) + 2 * margin, np.min_scalar_type(self._outside + 1))
+        self._codes[margin:-margin] = codes
+        self._starts = margin + offsets_of(self.lengths + 1)
 
     def are_alike(self, ones: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
         """For each pair, whether `min_percent` or more of the greater length needs no edit."""
@@ -41,27 +45,31 @@ class Texts:
         longer, shorter = np.where(is_swapped, others, ones), np.where(is_swapped, ones, others)
         allowed = allowed_edits(self.lengths[longer], min_percent)
         growth = self.lengths[longer] - self.lengths[shorter]
-        is_alike, slack = np.zeros(len(ones), bool), _FIRST_SLACK
-        undecided = np.flatnonzero(growth <= allowed)
+        starts, rest = self._cores(longer, shorter)
+        is_alike, slack = growth + rest <= allowed, _FIRST_SLACK
+        undecided = np.flatnonzero((growth <= allowed) & ~is_alike)
         while len(undecided):
             widths = np.minimum(allowed, growth + slack) + 1
             for some in _batches(undecided, self.lengths[longer], widths):
-                pairs, width = (longer[some], shorter[some]), int(widths[some].max())
-                is_alike[some] = self._within_band(*pairs, allowed[some], width)
+                cores, width = (starts[:, some], rest[some], growth[some]), int(widths[some].max())
+                is_alike[some] = self._within_band(*cores, allowed[some], width)
             undecided = undecided[(~is_alike & (widths <= allowed))[undecided]]
             slack *= _WIDENING
         return is_alike
 
     def may_be_alike(self, ones: np.ndarray, others: np.ndarray, min_percent: int) -> np.ndarray:
         """A quick test that no alike pair fails: an edit changes at most six counts of triples."""
-        codes, factor = self._codes.astype(np.uint32), np.uint32(0x9E3779B1)
-        triples = ((codes * factor + np.roll(codes, -1)) * factor + np.roll(codes, -2)) * factor
-        owners = np.repeat(np.arange(len(self.lengths)), self.lengths + 1)
-        cells = owners << _TALLY_BITS | triples >> 32 - _TALLY_BITS
+        first, count = self._starts[0], len(self.lengths)
+        codes = self._codes[first : self._starts[-1] + 2].astype(np.uint32)
+        factor, starts = np.uint32(0x9E3779B1), self._starts[:, None] - first
+        triples = ((codes[:-2] * factor + codes[1:-1]) * factor + codes[2:]) * factor
+        cells = np.repeat(np.arange(count) << _TALLY_BITS, self.lengths + 1)
+        cells |= triples >> 32 - _TALLY_BITS
+        # Triples that reach past the end of their text are counted in a spare row.
+        cells[np.maximum(starts[1:] - [1, 2, 3], starts[:-1])] = count << _TALLY_BITS
         # Counts wrap around, which can only make two of them look closer.
-        tallies = np.zeros((len(self.lengths), 2**_TALLY_BITS), np.int8)
-        is_whole = np.arange(len(codes)) + 3 < self._starts[1:][owners]
-        np.add.at(tallies.ravel(), cells[is_whole], np.int8(1))
+        tallies = np.zeros((count + 1, 2**_TALLY_BITS), np.int8)
+        np.add.at(tallies.ravel(), cells, np.int8(1))
 
         changes = np.empty(len(ones), np.int64)
         for start in range(0, len(ones), 128):
@@ -71,56 +79,98 @@ class Texts:
         longest = np.maximum(self.lengths[ones], self.lengths[others])
         return changes <= 6 * allowed_edits(longest, min_percent)
 
+    def _cores(self, longer: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the texts of each pair begin to differ, and for how long the shorter one does."""
+        pairs = np.stack([longer, shorter])
+        starts, from_end = self._starts[pairs], len(self._codes) + 1 - self._starts[pairs + 1]
+        head = _agreement(self._codes, starts, self.lengths[shorter])
+        tail = _agreement(self._codes[::-1].copy(), from_end, self.lengths[shorter] - head)
+        return starts + head, self.lengths[shorter] - head - tail
+
     def _within_band(
-        self, longer: np.ndarray, shorter: np.ndarray, allowed: np.ndarray, width: int
+        self,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        growth: np.ndarray,
+        allowed: np.ndarray,
+        width: int,
     ) -> np.ndarray:
         """Whether the `allowed` edits suffice on `width` or more diagonals.
 
-        The distance never falls along the diagonal that ends in the table's last cell. It is
-        followed there, until it is too great for all pairs.
+        A pair is two stretches from its `starts`, the first longer by `growth` than the `lengths`
+        of the second. The distance never falls along the diagonal that ends in the table's last
+        cell. It is followed there, until it is too great or can't become so any more.
         """
         lane = max(width // 8 + 1, 3) * 8
-        distance = self.lengths[longer] - self.lengths[shorter]
-        above, steps = (lane - 2 - distance) // 2, int(self.lengths[shorter].max())
-        rows = sliding_window_view(self._padded(longer, above, steps + lane), lane, axis=1)
-        columns = self._padded(shorter, np.zeros_like(above), steps)
+        above, steps = (lane - 2 - growth) // 2, int(lengths.max())
+        rows = self._padded(starts[0], lengths + growth, above, steps + lane)
+        columns = self._padded(starts[1], lengths, np.zeros_like(above), steps)
 
         # The last bit of each lane stays clear, to take a carry.
-        bits, last = np.arange(lane), above + distance
-        band = _as_integer(np.tile(bits < lane - 1, len(longer)))
+        bits, last = np.arange(lane), above + growth
+        band = _as_integer(np.tile(bits < lane - 1, len(growth)))
         falls, followed = _as_integer(bits < above[:, None]), _as_integer(bits == last[:, None])
         rises = band ^ falls
-        counters = (np.arange(len(longer)) * lane + last)[:, None] + np.arange(_COUNTER_BITS)
+        spare, pending = allowed - growth, np.arange(len(growth))
         for start in range(0, steps, 2**_COUNTER_BITS - 1):
-            some = slice(start, min(start + 2**_COUNTER_BITS - 1, steps))
-            equal = np.packbits(rows[:, some] == columns[:, some, None], bitorder="little")
+            stop = min(start + 2**_COUNTER_BITS - 1, steps)
+            near = np.ascontiguousarray(rows[pending, start : stop + lane - 1])
+            strides = near.itemsize, near.strides[0], near.itemsize
+            windows = as_strided(near, (stop - start, len(pending), lane), strides)
+            equal = np.equal(windows, columns[pending, start:stop].T[:, :, None], order="C")
             matches = 0
-            for column in equal.reshape(len(longer), -1, lane // 8).transpose(1, 0, 2).copy():
+            for column in np.packbits(equal, bitorder="little").reshape(stop - start, -1):
                 free = int.from_bytes(column, "little") | falls
                 level = (((free & rises) + rises) ^ rises | free) & band
                 grows, below = falls | (level | rises) ^ band, level >> 1 & band
                 rises, falls = level & rises | (below | grows) ^ band, below & grows
                 matches += level & followed
-            counted = matches.to_bytes(len(longer) * lane // 8 + 1, "little")
-            digits = np.unpackbits(np.frombuffer(counted, np.uint8), bitorder="little")[counters]
-            distance = distance + some.stop - start - digits @ 2 ** np.arange(_COUNTER_BITS)
-            if (distance > allowed).all():
+            counted = np.frombuffer(matches.to_bytes(len(pending) * lane // 8 + 1, "little"), "u1")
+            byte, bit = np.divmod(np.arange(len(pending)) * lane + last[pending], 8)
+            counts = (counted[byte + 1].astype(np.int64) << 8 | counted[byte]) >> bit
+            spare[pending] -= stop - start - counts % 2**_COUNTER_BITS
+            goes_on = (spare[pending] >= 0) & (spare[pending] < lengths[pending] - stop)
+            if not goes_on.any():
                 break
-        return distance <= allowed
-
-    def _padded(self, chosen: np.ndarray, before: np.ndarray, size: int) -> np.ndarray:
-        """A row for each text. What is put before it matches nothing; what follows, only itself."""
-        places = np.arange(size) - before[:, None]
-        rows = self._codes.take(self._starts[chosen, None] + places, mode="clip")
-        rows[places < 0] = self._outside + 1
-        rows[places >= self.lengths[chosen, None]] = self._outside
+            if not goes_on.all():
+                vectors, pending = (band, followed, rises, falls), pending[goes_on]
+                band, followed, rises, falls = (_lanes(each, lane, goes_on) for each in vectors)
+        return spare >= 0
+
+    def _padded(
+        self, starts: np.ndarray, lengths: np.ndarray, before: np.ndarray, size: int
+    ) -> np.ndarray:
+        """A row for each stretch. What is put before it matches nothing; what follows, itself."""
+        rows, places = sliding_window_view(self._codes, size)[starts - before], np.arange(size)
+        rows[:, : before.max()][places[: before.max()] < before[:, None]] = self._outside + 1
+        rows[places >= (before + lengths)[:, None]] = self._outside
         return rows
 
 
+def _agreement(codes: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For how many characters, up to `most`, the codes are equal from each pair of `starts` on."""
+    agreed, pending, size = np.zeros_like(most), np.flatnonzero(most), 8
+    while len(pending):
+        size = min(2 * size, _CHARACTERS_AT_ONCE // len(pending) + 1)
+        ones, others = sliding_window_view(codes, size)[starts[:, pending] + agreed[pending]]
+        differs = ones != others
+        first = differs.argmax(1)
+        is_equal = (first == 0) & ~differs[:, 0]
+        agreed[pending] += np.where(is_equal, size, first)
+        pending = pending[is_equal & (agreed[pending] < most[pending])]
+    return np.minimum(agreed, most)
+
+
+def _lanes(vector: int, lane: int, kept: np.ndarray) -> int:
+    """The integer that has only the `kept` lanes of another one, side by side."""
+    lanes = np.frombuffer(vector.to_bytes(len(kept) * lane // 8, "little"), np.uint8)
+    return int.from_bytes(lanes.reshape(len(kept), -1)[kept].tobytes(), "little")
+
+
 def _batches(pairs: np.ndarray, lengths: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
     """The pairs in small batches of similar lengths."""
     pairs, batches = pairs[np.argsort(lengths[pairs])], []
-    classes = np.floor(4 * np.log2(lengths[pairs] + 32))
+    classes = np.floor(2 * np.log2(lengths[pairs] + 32))
     for some in np.split(pairs, np.flatnonzero(run_starts(classes))[1:]):
         load = max(widths[some].sum() // _BITS_AT_ONCE, lengths[some].sum() // _CHARACTERS_AT_ONCE)
         batches += np.array_split(some, min(load + 1, len(some)))

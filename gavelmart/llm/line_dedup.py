@@ -7,6 +7,7 @@ earliest occurrence stays.
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,17 @@ from gavelmart.llm.links import Candidates
 from gavelmart.llm.shared_keys import NODE_BITS, shared_buckets
 from gavelmart.llm.sieve import sieve, sieved_lookup
 from gavelmart.operators.skew import lookup
+from gavelmart.session import temporary_settings
 from gavelmart.sources.scratch import distill, materialize
 
 _PLACE = (*KEY, "line_no")
 _DIGEST = ("high", "low")
+# A normal form is stored in the column of the first of `simhash.PARTS` that concerns it.
+_FORMS = ("short_form", "long_form")
+# Up to so many lines, a bit for each is broadcast: 32 MB, in pages of 16 words of 64 bits.
+_MOST_MAPPED_LINES, _PAGE_BITS = 2**28, 10
+# The working tables hold mostly hashes, ids and texts, for which dictionaries are built in vain.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,8 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
     that loses all lines becomes empty. `n_chars` is updated if there is such a column.
     """
     texts = docs.select(*document_key(), "text")
-    repeats = distill(docs.sparkSession, lambda: _repeated_lines(texts, likeness))
+    with temporary_settings(docs.sparkSession, _NO_DICTIONARIES):
+        repeats = distill(docs.sparkSession, lambda: _repeated_lines(texts, likeness))
 
     def remove(rows: DataFrame, found: Column) -> DataFrame:
         def others(lines: Column) -> Column:
@@ -75,36 +84,32 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
 def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     """The sorted numbers of the `lines` to remove, for each document that has any."""
-    digest = (F.xxhash64(F.lit(half), "content").alias(half) for half in _DIGEST)
-    lines = materialize(
-        texts.select(*KEY, F.posexplode(line_forms(F.col("text"))).alias("line_no", "content"))
-        .where(F.col("content") != "")
-        .select("*", *digest, F.monotonically_increasing_id().alias("node"))
-        .withColumn("length", F.length("content").cast("long"))
-    )
+    lines = materialize(_lines(texts, likeness)).withColumn("content", F.coalesce(*_FORMS))
     # Of the lines with one normal form, any one can stand for all in the search.
     repeated = materialize(
         lines.groupBy(*_DIGEST)
         .agg(F.min("node").alias("proxy"), F.count("*").alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
-    copies = materialize(sieved_lookup(lines, repeated, _DIGEST).select("node", "proxy"))
-    forms = lines.select("node", "content", "length")
-    distinct = _without(forms, copies.where("node != proxy"))
-    buckets = _buckets(distinct, likeness, lines.count())
+    copies = materialize(sieved_lookup(lines, repeated, _DIGEST).select("node", "proxy", *_PLACE))
+    forms, count = lines.select("node", "length", *_FORMS), lines.count()
+    without = _without_mapped if count <= _MOST_MAPPED_LINES else _without
+    buckets = _buckets(without(forms, copies.where("node != proxy")), likeness, count)
     met = materialize(
         buckets.groupBy("node")
         .agg(F.collect_set("bucket").alias("buckets"))
         .join(repeated.select(F.col("proxy").alias("node"), "occurrences"), "node", "left")
     )
-    candidates = sieved_lookup(forms, met, ["node"])
+    candidates = materialize(sieved_lookup(lines.drop(*_DIGEST, *_FORMS), met, ["node"]))
     components = _components(candidates, likeness.min_percent)
 
-    by_proxy = lookup(copies, components.toDF("proxy", "component"), "proxy", "left")
-    groups = by_proxy.select("node", F.coalesce("component", "proxy").alias("component"))
-    members = materialize(groups.unionByName(components))
-    places = lines.select("node", F.struct(*_PLACE).alias("place"))
-    placed = materialize(sieved_lookup(places, members, ["node"]))
+    singles = candidates.where(F.col("occurrences").isNull())
+    members = copies.select("proxy", *_PLACE).union(singles.select("node", *_PLACE))
+    placed = materialize(
+        lookup(members, components.toDF("proxy", "component"), "proxy", "left").select(
+            F.coalesce("component", "proxy").alias("component"), F.struct(*_PLACE).alias("place")
+        )
+    )
     keepers = placed.groupBy("component").agg(F.min("place").alias("keeper"))
     return (
         lookup(placed, keepers, "component")
@@ -115,6 +120,38 @@ def _repeated_lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     )
 
 
+def _lines(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each line that has a normal form, as a `node` with its place, `length`, digest and form."""
+    content, length = F.col("form.content"), F.col("form.length").cast("long")
+    is_short = _shortest_partner(length, likeness) < simhash.PARTS[0].stop
+    return (
+        texts.select(*KEY, F.posexplode(line_forms(F.col("text"))).alias("line_no", "form"))
+        .where(length > 0)
+        .select(
+            *_PLACE,
+            F.monotonically_increasing_id().alias("node"),
+            length.alias("length"),
+            *(F.xxhash64(F.lit(half), content).alias(half) for half in _DIGEST),
+            *(F.when(fits, content).alias(to) for fits, to in zip((is_short, ~is_short), _FORMS)),
+        )
+    )
+
+
+def _shortest_partner(length: Column, likeness: LineLikeness) -> Column:
+    return F.ceil(length * likeness.min_percent / 100)
+
+
+def _without_mapped(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """An anti-join on `node` that moves no line. Nodes come in long runs, so a bitmap is small."""
+    words = 2 ** (_PAGE_BITS - 6)
+    page, word = F.shiftright("node", _PAGE_BITS), (F.shiftright("node", 6) % words).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("node") % 64).cast("int"))
+    marks = F.array(*(F.bit_or(F.when(word == each, bit).otherwise(0)) for each in range(words)))
+    pages = F.broadcast(unwanted.groupBy(page.alias("page")).agg(marks.alias("marks")))
+    is_marked = (page == F.col("page")) & (F.get("marks", word).bitwiseAND(bit) != 0)
+    return lines.join(pages, is_marked, "left_anti")
+
+
 def _without(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     """An anti-join on `node` that leaves neighbouring nodes together, for `shared_buckets`."""
     suspects, others = sieve(lines, unwanted, ["node"])
@@ -125,15 +162,14 @@ def _without(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     return others.union(cleared.drop("rows"))
 
 
-def _components(candidates: DataFrame, percent: int) -> DataFrame:
+def _components(lines: DataFrame, percent: int) -> DataFrame:
     """A `component` for at least each `node` that links with another one in its `buckets`."""
-    lines = materialize(candidates)
     # The line that the others are variants of tends to occur most and share most, so it is the hub.
-    rarity = -F.coalesce("occurrences", F.lit(1)) * F.size("buckets")
-    group, traits = F.col("node").alias("group"), F.struct(rarity, "length").alias("traits")
+    weight = F.least(F.coalesce("occurrences", F.lit(1)) * F.size("buckets"), F.lit(2**22))
+    rarity = (F.shiftrightunsigned(F.xxhash64("node"), 24) - weight * 2**40).alias("rarity")
+    group, traits = F.col("node").alias("group"), F.col("length").alias("traits")
 
-    def lengths_fit(one: Column, other: Column) -> Column:
-        lengths = one["length"], other["length"]
+    def lengths_fit(*lengths: Column) -> Column:
         return 100 * F.least(*lengths) >= percent * F.greatest(*lengths)
 
     @F.arrow_udf("boolean")
@@ -143,10 +179,11 @@ def _components(candidates: DataFrame, percent: int) -> DataFrame:
 
     candidates = Candidates(
         members=lines.select("node", group),
-        postings=lines.select(group, traits, F.explode("buckets").alias("bucket")),
+        postings=lines.select(group, traits, rarity, F.explode("buckets").alias("bucket")),
         may_link=lengths_fit,
         contents=lines,
         is_link=is_link,
+        precedence=F.col("rarity"),
     )
     return candidates.components(lambda labelled: links_across(lines, labelled, percent))
 
@@ -155,15 +192,16 @@ def _buckets(forms: DataFrame, likeness: LineLikeness, count: int) -> DataFrame:
     """Each `node` under the `bucket`s in which it meets the lines that it may link with."""
     # Counting characters takes a pass over the text, which each use of the length would repeat.
     length = F.col("length")
-    shortest_partner = F.ceil(length * likeness.min_percent / 100)
+    shortest_partner = _shortest_partner(length, likeness)
     if likeness.exhaustive:
         classes = F.sequence(*(F.floor(4 * F.log2(each)) for each in (shortest_partner, length)))
         return forms.select("node", F.explode(classes).alias("bucket"))
 
-    def search(part: range) -> DataFrame:
+    def search(number: int, part: range) -> DataFrame:
         concerned = forms.where((length >= part.start) & (shortest_partner < part.stop))
+        lines = concerned.withColumn("content", F.coalesce(*_FORMS[: number + 1]))
         keys_of = partial(simhash.line_keys, min_percent=likeness.min_percent, part=part)
-        return materialize(shared_buckets(concerned, keys_of, count * simhash.KEYS_PER_PART))
+        return materialize(shared_buckets(lines, keys_of, count * simhash.KEYS_PER_PART))
 
     # The parts are searched in turn, so that the keys of only one are on disk at a time.
-    return reduce(DataFrame.union, map(search, simhash.PARTS))
+    return reduce(DataFrame.union, starmap(search, enumerate(simhash.PARTS)))

@@ -1,24 +1,88 @@
-"""The normal form of a line: its runs of letters, marks and digits, lower-cased, singly spaced."""
+"""The normal form of a line: its runs of letters, marks and digits, lower-cased, singly spaced.
+
+Texts are folded as UTF-8 bytes, and only their characters beyond ASCII are decoded.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from gavelmart.llm import batches
+from gavelmart.llm.expressions import or_empty
+
+_SLICE_BYTES = 2**18
+_FOLDED_BYTES = bytes(
+    byte if byte > 127 or byte == ord("\n") or chr(byte).isalnum() else ord(" ")
+    for byte in range(256)
+).lower()
 
 
 def line_forms(text: Column) -> Column:
-    """An array with the normal form of each line of a text."""
-    return batches.map_texts(_forms, "array<string>", text, slice_bytes=2**17)
+    """An array with the normal form of each line of a text, as its `content` and `length`."""
+
+    @F.arrow_udf("array<struct<content: string, length: int>>")
+    def forms(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in arrays:
+            yield from map(_forms, batches.slices(texts, _SLICE_BYTES))
+
+    return forms(or_empty(text).cast("binary"))
 
 
 def _forms(texts: pa.Array) -> pa.Array:
-    raw = batches.code_points(texts)
-    codes = batches.folded(raw)
-    in_word, breaks = codes != ord(" "), raw == ord("\n")
-    codes[breaks] = ord("\n")
-    joined = codes[in_word | np.roll(in_word, 1) | breaks].tobytes().decode("utf-32-le")
-    lines = pc.ascii_rtrim_whitespace(pa.array(joined.split("\n"), pa.string()))
-    first_lines = batches.offsets_of(pc.count_substring(texts, "\n").to_numpy() + 1)
-    return pa.ListArray.from_arrays(first_lines, lines)
+    raw = texts.to_numpy(zero_copy_only=False)
+    codes = np.frombuffer(bytearray(b"\n").join([*raw, b""]).translate(_FOLDED_BYTES), np.uint8)
+    if not (_is_utf8(texts) and _fold_in_place(codes)):
+        codes = _folded_anew(codes)
+    stays = codes != ord(" ")
+    stays[1:] |= codes[:-1] > ord(" ")
+    codes = codes[stays]
+    offsets = np.append(0, np.flatnonzero(codes == ord("\n")) + 1).astype(np.int32)
+    ended = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, codes)))
+    lines = pc.ascii_rtrim_whitespace(ended)
+    first_lines = batches.offsets_of([text.count(b"\n") + 1 for text in raw])
+    forms = batches.records(content=lines, length=pc.utf8_length(lines))
+    return pa.ListArray.from_arrays(first_lines, forms)
+
+
+def _is_utf8(texts: pa.Array) -> bool:
+    try:
+        texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
+def _fold_in_place(codes: np.ndarray) -> bool:
+    """Fold the characters beyond ASCII, unless a letter has another size in lower case."""
+    is_wide = codes > 127
+    if not is_wide.any():
+        return True
+    points = _decoded(codes[is_wide])
+    folded, sizes = batches.folded(points), _sizes(points)
+    is_space = folded == ord(" ")
+    if not (is_space | (_sizes(folded) == sizes)).all():
+        return False
+    codes[is_wide] = _encoded(np.repeat(folded, np.where(is_space, sizes, 1)))
+    return True
+
+
+def _folded_anew(codes: np.ndarray) -> np.ndarray:
+    points = _decoded(codes)
+    return _encoded(np.where(points > 127, batches.folded(points), points))
+
+
+def _sizes(points: np.ndarray) -> np.ndarray:
+    """How many bytes each code point takes in UTF-8."""
+    return np.uint8(1) + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    return np.frombuffer(codes.tobytes().decode(errors="replace").encode("utf-32-le"), np.uint32)
+
+
+def _encoded(points: np.ndarray) -> np.ndarray:
+    return np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)

@@ -7,12 +7,11 @@ task, and that compares them there. A pair is compared only in the first bucket
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavelmart.llm.batches import offsets_of, run_starts
@@ -22,6 +21,7 @@ from gavelmart.sources.scratch import materialize
 
 # The side of a tile has about so many characters, where a line counts for a least number.
 _SIDE, _LEAST_WEIGHT = 2**18, 2**10
+_ROWS_AT_ONCE = 2**9
 
 
 def links_across(lines: DataFrame, labelled: DataFrame, min_percent: int) -> DataFrame:
@@ -44,20 +44,23 @@ def links_across(lines: DataFrame, labelled: DataFrame, min_percent: int) -> Dat
     # All lines of a bucket have a column. Only those outside its main component have a row.
     row = F.when(F.col("component") != F.col("grid.main"), F.pmod(F.hash("node"), "grid.rows"))
     column = F.pmod(F.xxhash64("node"), "grid.columns")
-    down = F.transform(_below("grid.rows"), lambda each: _tile(each, column))
-    across = F.transform(_below("grid.columns"), lambda each: _tile(row, each))
-    tiles = F.when(row.isNull(), down).otherwise(F.array_union(down, across))
+    # A line steps down its column, and then along the rest of its row.
+    steps = F.col("grid.rows") + F.when(row.isNull(), 0).otherwise(F.col("grid.columns") - 1)
+    along = F.greatest(F.col("step") + 1 - F.col("grid.rows"), F.lit(0))
+    tile_row = F.when(along == 0, F.col("step")).otherwise(row)
+    tile_column = (column + along) % F.col("grid.columns")
     return (
         undecided.join(lines.select("node", "content"), "node")
+        .withColumn("buckets", F.col("grids.bucket"))
         .select("*", F.posexplode("grids").alias("at", "grid"))
-        .select("*", F.inline(tiles))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), steps - 1)))
         .select(
-            F.xxhash64("grid.bucket", "row", "column").alias("tile"),
+            F.xxhash64("grid.bucket", tile_row, tile_column).alias("tile"),
             *("node", "component", "content"),
-            F.slice("grids.bucket", 1, "at").alias("earlier"),
+            F.slice("buckets", 1, "at").alias("earlier"),
             row.isNull().alias("is_main"),
-            row.eqNullSafe(F.col("row")).alias("is_row"),
-            (column == F.col("column")).alias("is_column"),
+            row.eqNullSafe(tile_row).alias("is_row"),
+            (along == 0).alias("is_column"),
         )
         .repartition("tile")
         .sortWithinPartitions("tile")
@@ -67,12 +70,14 @@ def links_across(lines: DataFrame, labelled: DataFrame, min_percent: int) -> Dat
 
 def _grids(posted: DataFrame) -> DataFrame:
     """The `main` component of each bucket that has several, and its `rows` and `columns`."""
+    # One number orders the components by weight and settles ties, so that nothing is sorted.
+    units = F.least(F.floor(F.col("weight") / _LEAST_WEIGHT), F.lit(2**30))
     return (
         posted.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("lines"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("weight", "component"))["component"].alias("main"),
+            F.max_by("component", units * 2**32 + F.hash("component")).alias("main"),
             F.ceil((F.sum("weight") - F.max("weight")) / _SIDE).alias("rows"),
             F.ceil(F.sum("weight") / _SIDE).alias("columns"),
             F.sum("lines").alias("lines"),
@@ -81,14 +86,6 @@ def _grids(posted: DataFrame) -> DataFrame:
     )
 
 
-def _below(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
-def _tile(row: Column, column: Column) -> Column:
-    return F.struct(row.alias("row"), column.alias("column"))
-
-
 def _search_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A batch may end within a tile, which then waits for the next one."""
     waiting = []
@@ -102,36 +99,55 @@ def _search_tiles(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _links(lines: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
-    lengths = pc.utf8_length(lines["content"]).to_numpy().astype(np.int64)
-    ends = np.hstack(list(_pairs_by_tile(lines, lengths, min_percent))).ravel()
-    named = lines["node"].to_numpy()[ends]
+    pairs = _meeting_first(lines, _fitting_pairs(lines, min_percent))
+    paired = np.flatnonzero(np.bincount(pairs.ravel()))
+    named = lines["node"].to_numpy()[paired]
     nodes, firsts, distinct = np.unique(named, return_index=True, return_inverse=True)
-    texts, pairs = Texts(lines["content"].take(ends[firsts])), distinct.reshape(2, -1)
-    # The quick test has a cost for each line, which pays only if that is in several pairs.
-    if len(ends) > 8 * len(nodes):
-        pairs = pairs[:, texts.may_be_alike(*pairs, min_percent)]
+    numbers = np.zeros(len(lines), np.int64)
+    numbers[paired] = distinct
+    texts, pairs = Texts(lines["content"].take(paired[firsts])), numbers[pairs]
+    pairs = pairs[:, texts.may_be_alike(*pairs, min_percent)]
     sources, targets = nodes[pairs[:, texts.are_alike(*pairs, min_percent)]]
     return pa.record_batch({"source": sources, "target": targets})
 
 
-def _pairs_by_tile(lines: pa.RecordBatch, lengths: np.ndarray, min_percent: int) -> Iterator:
-    """For each tile, the indices of the pairs of fitting lengths that are its to compare."""
+def _fitting_pairs(lines: pa.RecordBatch, min_percent: int) -> np.ndarray:
+    """The indices of each row and column of one tile that differ in component and fit in length."""
     tiles, components, is_main, is_row, is_column = (
         lines[name].to_numpy(zero_copy_only=False)
         for name in ("tile", "component", "is_main", "is_row", "is_column")
     )
-    counts = lines["earlier"].value_lengths().to_numpy()
-    earlier, offsets = lines["earlier"].flatten().to_numpy(), offsets_of(counts)
+    lengths = pc.utf8_length(lines["content"]).to_numpy().astype(np.int64)
     shortest = lengths - allowed_edits(lengths, min_percent)
-    for start, stop in pairwise([*np.flatnonzero(run_starts(tiles)), len(lines)]):
-        rows, columns = (start + np.flatnonzero(side[start:stop]) for side in (is_row, is_column))
-        names, numbers = np.unique(earlier[offsets[start] : offsets[stop]], return_inverse=True)
-        holds = np.zeros((stop - start, len(names)), np.float32)
-        holds[np.repeat(np.arange(stop - start), counts[start:stop]), numbers] = 1
-        ones, others = np.nonzero(
-            (is_main[columns] | (components[rows, None] < components[columns]))
-            & (lengths[rows, None] >= shortest[columns])
-            & (shortest[rows, None] <= lengths[columns])
-            & (holds[rows - start] @ holds[columns - start].T == 0)
+    columns, found = np.flatnonzero(is_column), []
+    for rows in np.array_split(np.flatnonzero(is_row), is_row.sum() // _ROWS_AT_ONCE + 1):
+        starts = np.searchsorted(tiles[columns], tiles[rows])
+        counts = np.searchsorted(tiles[columns], tiles[rows], "right") - starts
+        ones = np.repeat(rows, counts)
+        others = columns[np.arange(len(ones)) + np.repeat(starts - offsets_of(counts)[:-1], counts)]
+        fits = (
+            (is_main[others] | (components[ones] < components[others]))
+            & (lengths[ones] >= shortest[others])
+            & (shortest[ones] <= lengths[others])
         )
-        yield np.stack([rows[ones], columns[others]])
+        found.append(np.stack([ones[fits], others[fits]]))
+    return np.hstack(found)
+
+
+def _meeting_first(lines: pa.RecordBatch, pairs: np.ndarray) -> np.ndarray:
+    """The pairs that share no `earlier` bucket. Each tile numbers those, and they become bits."""
+    tiles = np.cumsum(run_starts(lines["tile"].to_numpy())) - 1
+    holders = np.repeat(np.arange(len(lines)), lines["earlier"].value_lengths().to_numpy())
+    buckets = lines["earlier"].flatten().dictionary_encode().indices.to_numpy()
+    names, numbers = np.unique(tiles[holders] << 32 | buckets, return_inverse=True)
+    counts = np.bincount(names >> 32, minlength=tiles[-1] + 1)
+    words, bits = np.divmod(numbers - offsets_of(counts)[tiles[holders]], 64)
+    found = []
+    for word in range(counts.max() // 64 + 1):
+        held, some = np.zeros(len(lines), np.int64), np.flatnonzero(words == word)
+        np.bitwise_or.at(held, holders[some], 1 << bits[some])
+        pairs = pairs[:, held[pairs[0]] & held[pairs[1]] == 0]
+        has_more = counts[tiles[pairs[0]]] > 64 * (word + 1)
+        found.append(pairs[:, ~has_more])
+        pairs = pairs[:, has_more]
+    return np.hstack(found)

@@ -28,11 +28,13 @@ class Candidates:
 
     - `members` puts each `node` into a `group` of nodes that all filters treat alike. A group is
       named after one of its members.
-    - `postings` has each `group` once under every `bucket` it falls into, with the struct `traits`.
+    - `postings` has each `group` once under every `bucket` it falls into, with its `traits`.
       Only groups that share a bucket can link. The one with the least traits is the bucket's hub.
     - `may_link` is a cheap, symmetric filter on the traits of two postings.
     - `contents` has the `content` of each `node`.
     - `is_link` decides on the contents of two nodes.
+    - `precedence` is a number that tells the postings of a bucket apart. If it is given, the least
+      one makes the hub. With traits that are a number too, hubs are then found without sorting.
     """
 
     members: DataFrame
@@ -40,6 +42,7 @@ class Candidates:
     may_link: Callable[[Column, Column], Column]
     contents: DataFrame
     is_link: Callable[[Column, Column], Column]
+    precedence: Column | None = None
 
     def components(self, search: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """A `component` for at least each linked `node`, equal just where links connect two.
@@ -76,7 +79,14 @@ class Candidates:
         """Each member with the namesake of its own group, and of each hub that its group fits."""
         posting, is_large = F.struct("traits", "group"), F.count("*") > _POSTINGS_PER_TILE
         draws = (F.xxhash64("group", F.lit(salt)) for salt in range(_CHANCE_HUBS))
-        chosen = F.array(F.min(posting), *(F.when(is_large, F.min_by(posting, by)) for by in draws))
+        if self.precedence is None:
+            first, others = F.min(posting), [F.min_by(posting, by) for by in draws]
+        else:
+            first, *others = (
+                F.struct(*(F.min_by(name, by).alias(name) for name in ("traits", "group")))
+                for by in (self.precedence, *draws)
+            )
+        chosen = F.array(first, *(F.when(is_large, other) for other in others))
         hubs = self.postings.groupBy("bucket").agg(F.explode(F.array_compact(chosen)).alias("hub"))
         fitting = (
             lookup(self.postings, hubs, "bucket")

@@ -22,6 +22,8 @@ _POSTINGS_PER_RANGE = 2**20
 # A pack sends so many postings of one key to the task of its range. That shows the key to be
 # shared, so the others can go to any task.
 _CROWD = 16
+# A pack names its range and the high bits of its nodes once, so a posting travels in six bytes.
+_PACKED = np.dtype([("key", "<u4"), ("node", "<u2")])
 _PACKS = "range long, salt long, base long, postings binary"
 
 
@@ -31,7 +33,7 @@ def shared_buckets(items: DataFrame, keys_of: Keys, expected_keys: int) -> DataF
     `keys_of` gives the index of a content for each of its distinct 64-bit keys, and the keys. A few
     items that share many keys get just one bucket, which may be listed many times. About one key
     in 4000 also meets a stranger by chance. Rows are packed together while their nodes differ only
-    in the low `NODE_BITS`.
+    in the low `NODE_BITS`. The array of keys is overwritten.
     """
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     range_bits = max(expected_keys // _POSTINGS_PER_RANGE, 2 * tasks).bit_length()
@@ -39,49 +41,71 @@ def shared_buckets(items: DataFrame, keys_of: Keys, expected_keys: int) -> DataF
         items.select("node", "content")
         .mapInArrow(partial(_packed, keys_of, range_bits), _PACKS)
         .groupBy("range", "salt")
-        .applyInArrow(lambda packs: _buckets(range_bits, packs), "bucket long, node long")
+        .applyInArrow(_buckets, "bucket long, node long")
     )
 
 
 def _packed(keys_of: Keys, range_bits: int, items: Iterator[pa.RecordBatch]) -> Iterator:
-    # A key keeps 32 bits beyond those that name its range, as far as there is room.
-    unused_bits = max(32 - range_bits, NODE_BITS)
     for batch in items:
         bases, rests = np.divmod(batch["node"].to_numpy(), 2**NODE_BITS)
         for start, stop in pairwise([*np.flatnonzero(run_starts(bases)), len(batch)]):
-            owners, keys = keys_of(batch["content"][start:stop])
-            postings = keys >> unused_bits << unused_bits | rests[start:stop].view("u8")[owners]
+            owners, postings = keys_of(batch["content"][start:stop])
+            postings &= np.uint64(2**64 - 2 ** _unused_bits(range_bits))
+            postings |= rests[start:stop].astype(_PACKED["node"])[owners]
             postings.sort()
-            is_surplus = np.zeros(len(postings), bool)
-            is_surplus[_CROWD:] = postings[_CROWD:] ^ postings[:-_CROWD] < 2**NODE_BITS
-            if is_surplus.any():
-                yield _packs(postings[is_surplus], range_bits, bases[start], 2 * bases[start] + 1)
-                postings = postings[~is_surplus]
-            yield _packs(postings, range_bits, bases[start], salt=0)
+            packs = partial(_packs, range_bits=range_bits, base=bases[start])
+            if len(surplus := _surplus(postings)):
+                yield packs(postings[surplus], salt=2 * bases[start] + 1)
+                postings = np.delete(postings, surplus)
+            yield packs(postings, salt=0)
+
+
+def _unused_bits(range_bits: int) -> int:
+    """A key keeps 32 bits beyond those that name its range, as far as there is room."""
+    return max(32 - range_bits, NODE_BITS)
+
+
+def _tops(postings: np.ndarray) -> np.ndarray:
+    """The high 32 bits of each posting, without a copy."""
+    return postings.view("<u4")[1::2]
+
+
+def _surplus(postings: np.ndarray) -> np.ndarray:
+    """The indices of the postings that come after a crowd with the same key."""
+    near = np.flatnonzero(_tops(postings[_CROWD:]) == _tops(postings[:-_CROWD]))
+    return near[postings[near] ^ postings[near + _CROWD] < 2**NODE_BITS] + _CROWD
 
 
 def _packs(postings: np.ndarray, range_bits: int, base: int, salt: int) -> pa.RecordBatch:
-    """Sorted postings compress well if their first bytes stand together, then the second ones."""
-    in_range = (postings >> 64 - range_bits).view(np.int64)
+    """A row for each range that has any of the sorted postings."""
+    in_range = _tops(postings) >> 32 - range_bits
     starts = np.flatnonzero(run_starts(in_range))
-    planes = postings.view(np.uint8).reshape(-1, 8).T
-    packs = [planes[:, a:b].copy().tobytes() for a, b in pairwise([*starts, len(postings)])]
+    ranges = in_range[starts].astype(np.int64)
+    packed = np.empty(len(postings), _PACKED)
+    np.right_shift(postings, _unused_bits(range_bits), out=packed["key"], casting="unsafe")
+    packed["node"] = postings
+    offsets = (np.append(starts, len(postings)) * _PACKED.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed.view(np.uint8))]
+    packs = pa.Array.from_buffers(pa.binary(), len(ranges), buffers)
     alike = {"salt": np.full(len(packs), salt), "base": np.full(len(packs), base)}
-    return pa.record_batch({"range": in_range[starts], **alike, "postings": packs})
+    return pa.record_batch({"range": ranges, **alike, "postings": packs})
 
 
-def _buckets(range_bits: int, packs: pa.Table) -> pa.Table:
+def _buckets(packs: pa.Table) -> pa.Table:
     """A bucket is named after its members if all of them are here, and otherwise after its key."""
-    planes = [np.frombuffer(pack.as_buffer(), "u1").reshape(8, -1) for pack in packs["postings"]]
-    postings = np.stack(np.hstack(planes), axis=1).view(np.uint64).ravel()
-    keys = postings >> NODE_BITS << NODE_BITS + range_bits
-    in_order = np.sort(keys | np.arange(len(keys), dtype=np.uint64))
-    is_surplus, opens = packs["salt"][0].as_py() != 0, run_starts(in_order >> 32)
-    shared = in_order[is_surplus | ~(opens & np.roll(opens, -1))].astype(np.uint32)
-
-    ends = np.cumsum([pack.shape[1] for pack in planes])
-    keys, rests = (part.view(np.int64) for part in np.divmod(postings[shared], 2**NODE_BITS))
-    nodes = packs["base"].to_numpy()[np.searchsorted(ends, shared, "right")] << NODE_BITS | rests
+    buffers = [pack.as_buffer() for pack in packs["postings"]]
+    postings = np.frombuffer(b"".join(buffers), _PACKED)
+    in_order = np.arange(len(postings), dtype="<u8")
+    numbers, keys = in_order.view("<u4").reshape(-1, 2).T
+    keys[:] = postings["key"]
+    in_order.sort()
+    is_surplus, opens = packs["salt"][0].as_py() != 0, run_starts(keys)
+    shared = numbers if is_surplus else numbers[~(opens & np.roll(opens, -1))]
+
+    ends = np.cumsum([len(buffer) // _PACKED.itemsize for buffer in buffers])
+    keys = np.int64(packs["range"][0].as_py() << 32) | postings["key"][shared]
+    bases = packs["base"].to_numpy()[np.searchsorted(ends, shared, "right")]
+    nodes = bases << NODE_BITS | postings["node"][shared]
     firsts = np.flatnonzero(run_starts(keys))
     sizes = np.diff(firsts, append=len(keys))
     marks = offsets_of(scramble(~nodes.view(np.uint64)).view(np.int64))

@@ -14,6 +14,7 @@ all that deleting as many characters leaves of it.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -55,34 +56,56 @@ def _keys_by_kind(lines: pa.Array, min_percent: int, part: range) -> Iterator[tu
     if 0 in part and len(chosen := np.flatnonzero(lengths <= exact_up_to)):
         keys = np.sort(_remnants(lines.take(chosen), edits[chosen, None]))
         is_new = np.diff(keys, prepend=keys[:, :1] + 1) != 0
-        yield np.repeat(chosen, is_new.sum(1)), scramble(keys[is_new])
+        yield np.repeat(chosen.astype(np.int32), is_new.sum(1)), scramble(keys[is_new])
 
     is_signed = lengths * 100 // min_percent > exact_up_to
     for low, high in pairwise([*_RUN_SCALES, np.inf]):
         chosen = np.flatnonzero(is_signed & (lengths >= low) & (lengths - edits < high))
         if low in part and len(chosen):
-            pieces = slices(lines.take(chosen), _SLICE_BYTES)
-            keys = np.vstack([scramble(_signatures(some, *_RUN_SCALES[low])) for some in pieces])
-            yield np.repeat(chosen, keys.shape[1]), keys.ravel()
+            chosen, done = chosen.astype(np.int32), 0
+            for some in slices(lines.take(chosen), _SLICE_BYTES):
+                owners, done = chosen[done : done + len(some)], done + len(some)
+                for blocks in _signatures(some, lengths[owners], *_RUN_SCALES[low]):
+                    # An odd factor keeps blocks distinct, and lets all bits sway the top ones.
+                    blocks *= np.uint64(0xBF58476D1CE4E5B9)
+                    yield np.tile(owners, len(blocks)), blocks.ravel()
 
 
-def _signatures(lines: pa.Array, width: int, run_blocks: int) -> np.ndarray:
-    """A row of 64-bit blocks for each line. It is read as a ring, so that its ends count fully."""
-    heads = pc.utf8_rpad(pc.utf8_slice_codeunits(lines, 0, width - 1), width - 1)
-    codes, lengths = code_points(pc.binary_join_element_wise(lines, heads, "\n")), _lengths(lines)
+def _signatures(
+    lines: pa.Array, lengths: np.ndarray, width: int, run_blocks: int
+) -> Iterator[np.ndarray]:
+    """The 64-bit blocks voted by runs, and then by places, with a column for each line.
+
+    A line is read as a ring, so that its ends count fully.
+    """
+    head, texts = width - 1, lines.to_numpy(zero_copy_only=False)
+    rings = [f"{line}\n{line[:head].ljust(head)}\n" for line in texts]
+    codes = np.frombuffer("".join(rings).encode("utf-32-le"), np.uint32)
     offsets = offsets_of(lengths + width + 1)
 
     # A vote is the voter's hash, spread over all bits by a factor of its own.
     seats = _seated_runs(codes, offsets, width).T.astype(np.uint64, order="C")
-    factors = _odd_constants(width, _RUN_VOTERS, run_blocks)
-    by_runs = [seats[at] * factor[:, None] for at, factor in zip(_seating(factors), factors)]
+    yield _majority([seats[at] * factor for at, factor in zip(*_run_voters(width, run_blocks))])
+
+    marks, factors = _place_voters(width)
+    characters = codes[offsets[:-1] + (lengths.astype(float) * marks).astype(np.int64)]
+    yield _majority((lengths << 21 | characters).view(np.uint64) * factors)
+
+
+@cache
+def _run_voters(width: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The seat and the factor of each voter of each block."""
+    factors = _odd_constants(width, _RUN_VOTERS, blocks)
+    return _seating(factors), factors[:, :, None]
+
 
-    by_places, starts, lengths = [], offsets[:-1, None], lengths[:, None]
-    for part, factor in enumerate(_odd_constants(-width, _PLACE_VOTERS, _PLACE_BLOCKS)):
-        marks = (part + np.argsort(factor) / _PLACE_BLOCKS) / _PLACE_VOTERS
-        characters = codes[starts + (lengths * marks).astype(np.int64)]
-        by_places.append((lengths << 21 | characters).view(np.uint64) * factor)
-    return np.hstack([_majority(by_runs).T, _majority(by_places)])
+@cache
+def _place_voters(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """How far along a line each voter of each block stands, and its factor."""
+    factors = _odd_constants(-width, _PLACE_VOTERS, _PLACE_BLOCKS)
+    parts = np.arange(_PLACE_VOTERS)[:, None]
+    marks = (parts + np.argsort(factors) / _PLACE_BLOCKS) / _PLACE_VOTERS
+    return marks[:, :, None], factors[:, :, None]
 
 
 def _seating(draws: np.ndarray) -> np.ndarray:
@@ -133,11 +156,14 @@ def _remnants(lines: pa.Array, edits: np.ndarray) -> np.ndarray:
 
 def _majority(votes: Sequence[np.ndarray]) -> np.ndarray:
     """The bits that are set in more than half of the votes."""
-    more_than = [np.zeros_like(votes[0]) for _ in range(len(votes) // 2 + 1)]
-    for vote in votes:
-        for count in range(len(more_than) - 1, 0, -1):
-            more_than[count] |= more_than[count - 1] & vote
-        more_than[0] |= vote
+    needed, more_than = len(votes) // 2 + 1, [votes[0].copy()]
+    for seen, vote in enumerate(votes[1:], start=1):
+        highest = len(more_than) - 1
+        if seen < needed:
+            more_than.append(more_than[-1] & vote)
+        # A count that the remaining votes can't lift to a majority is not kept up.
+        for count in range(highest, max(needed + seen - len(votes), 0) - 1, -1):
+            more_than[count] |= more_than[count - 1] & vote if count else vote
     return more_than[-1]
 
 
