@@ -26,9 +26,13 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     yield stages
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
-    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
-    for number in sorted({number for job in jobs for number in job.stageIds}):
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # A long session forgets its skipped stages first, even recent ones.
+    for number in filter(tracker.getStageInfo, sorted(numbers)):
         stage = context.statusStore().lastStageAttempt(number)
         rows = stage.shuffleReadRecords(), stage.shuffleWriteRecords(), stage.outputRecords()
         if stage.numCompleteTasks():
             stages.append(Stage(stage.numCompleteTasks(), *rows, stage.peakExecutionMemory()))
+    tasks = sum(context.statusStore().job(job).numCompletedTasks() for job in jobs)
+    assert sum(stage.tasks for stage in stages) >= tasks, "a stage that ran was forgotten"
